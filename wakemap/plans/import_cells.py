@@ -1,0 +1,27 @@
+"""Turning the cell table of earlier runs into one run folder that can be post-processed."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from wakemap.functions.grid import TILE_SIZE
+from wakemap.sources.cells import invalid_cell_report, valid_cells
+from wakemap.sources.run_folder import RunFolder
+from wakemap.sources.tables import write_table
+
+
+def import_cells(
+    spark: SparkSession, source: str, output_dir: str, base_zoom: int, *, other_zooms: bool = False
+) -> RunFolder:
+    """Sum the valid cells of ``base_zoom``, and of ``other_zooms`` if asked, into a new run under ``output_dir``.
+
+    Invalid cells are skipped, and counted by tile name and reason in the run's ``skipped_cells`` table.
+    """
+    cells = spark.read.parquet(source)
+    run = RunFolder.create(spark, output_dir, source, {"visualization": {"zoom": base_zoom, "tile_size": TILE_SIZE}})
+    valid = valid_cells(cells, None if other_zooms else base_zoom)
+    counts = valid.groupBy("zoom", "gx", "gy", "category").agg(F.sum("hits").alias("hits"))
+    run.counts.write_levels(counts)
+    if base_zoom not in run.counts.zooms():
+        run.counts.write_empty_levels(counts, [base_zoom])
+    write_table(invalid_cell_report(cells), f"{run.path}/skipped_cells")
+    return run

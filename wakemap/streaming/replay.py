@@ -1,0 +1,36 @@
+"""Reading arriving files as a stream, and backfilling a streaming job from an archived table."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from wakemap.sources import files
+from wakemap.sources.deliveries import split_by_arrival
+
+Job = Callable[[DataFrame], DataStreamWriter]
+
+
+def arriving_files(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """A stream of the Parquet files, of a declared schema, that appear anywhere under a folder."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Start from the saved progress, work off everything that has arrived, and stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(table: DataFrame, arrival: str, job: Job, folder: str, deliveries: int = 3) -> None:
+    """Feed a whole table to a streaming job in the order of its ``arrival`` column, using ``folder`` as workspace.
+
+    The job is stopped after each delivery and restarted from its saved progress, as under a scheduler.
+    """
+    spark, inbox = table.sparkSession, f"{folder}/inbox"
+    waiting = split_by_arrival(table, arrival, f"{folder}/waiting", deliveries)
+    files.make_folder(spark, inbox)
+    writer = job(arriving_files(spark, inbox, table.schema))
+    for number, delivery in enumerate(waiting):
+        files.move(spark, delivery, f"{inbox}/{number:08}")
+        catch_up(writer)
