@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Bringing results into forms that can be compared."""
 
 from pathlib import Path
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over a folder's tables."""
     with duckdb.connect() as connection:
+        connection.execute("SET enable_geoparquet_conversion = false")
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
@@ -33,6 +34,14 @@ def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{found.slice(row, 1).to_pylist()} instead of {expected.slice(row, 1).to_pylist()}")
 
 
+def by_pixel(frame: DataFrame, *values: str) -> dict:
+    """The one value, or tuple of values, of each pixel; no pixel may occur twice."""
+    rows = frame.select("gx", "gy", *values).collect()
+    pixels = {(gx, gy): tuple(rest) if len(rest) > 1 else rest[0] for gx, gy, *rest in rows}
+    assert len(pixels) == len(rows)
+    return pixels
+
+
 def _normalised(table: pa.Table) -> pa.Table:
     table = pa.table({name: pc.cast(table[name], _plain(table[name].type)) for name in table.column_names})
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]

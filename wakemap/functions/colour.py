@@ -1,13 +1,10 @@
 """From density to colour. Channels are interpolated in whole numbers, so results never depend on rounding."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wakemap.functions.columns import Value, as_column
-
-LAST_INDEX = 255
+from wakemap.palettes import LAST_INDEX, ramp_steps
 
 # Keeps a share that is exactly on a step from slipping below it by a floating-point error.
 _STEP_TOLERANCE = 1e-9
@@ -42,13 +39,7 @@ def palette_channels(colours: Value, min_alpha: Value, max_alpha: Value, index:
 
 def ramp_colour(count: Value, stops: dict[int, str]) -> Column:
     """``#rrggbbaa`` of a count on a ramp that starts transparent at 0; counts beyond the last stop get its colour."""
-    rgba = {value: (*bytes.fromhex(colour[1:]), 255 if value else 0) for value, colour in stops.items()}
-    steps = [
-        [(a * (high - value) + b * (value - low)) // (high - low) for a, b in zip(rgba[low], rgba[high], strict=True)]
-        for low, high in pairwise(sorted(stops))
-        for value in range(low, high)
-    ]
-    table = " ".join(f"#{bytes(step).hex()}" for step in [*steps, rgba[max(stops)]])
+    table = " ".join(f"#{step.hex()}" for step in ramp_steps(stops))
     return F.split(F.lit(table), " ")[F.least(as_column(count), F.lit(max(stops))).cast("int")]
 
 

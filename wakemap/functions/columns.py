@@ -16,3 +16,11 @@ def as_column(value: Value) -> Column:
 def category_of(label: Value) -> Column:
     """The exact text of a label, with null as a category of its own so that categories add up to the total."""
     return F.coalesce(as_column(label).cast("string"), F.lit(UNKNOWN_CATEGORY))
+
+
+def evaluated_once(struct: Column) -> Column:
+    """The fields of a costly struct as columns, for use in ``select``.
+
+    Spark copies an ordinary expression into every filter on its result, but moves none past a generator.
+    """
+    return F.inline(F.array(struct))

@@ -37,16 +37,6 @@ def colour_with_each(pixels: DataFrame, palettes: DataFrame) -> DataFrame:
     return lookup_join(pixels, colour_table(valid_palettes(palettes)), ["colour_index"])
 
 
-def colour_with(pixels: DataFrame, palette: Palette) -> DataFrame:
-    """Pixels with a ``colour_index``, with their channels from the 256 steps of one palette."""
-    row = pixels.sparkSession.range(1, numPartitions=1).select(
-        F.lit(list(palette.colours)).alias("colours"),
-        F.lit(palette.min_alpha).alias("min_alpha"),
-        F.lit(palette.max_alpha).alias("max_alpha"),
-    )
-    return pixels.join(F.broadcast(colour_table(row)), "colour_index")
-
-
 def tile_images(
     totals: DataFrame, palette: Palette, tile_size: int = grid.TILE_SIZE, *, log_scale: bool = True
 ) -> DataFrame:
@@ -56,18 +46,18 @@ def tile_images(
     A task holds one tile at a time, which has at most ``tile_size`` squared rows however busy it is.
     """
     share = colour.log_share if log_scale else colour.linear_share
-    coloured = colour_with(totals.withColumn("colour_index", colour.colour_index(share("total", "scale"))), palette)
+    steps = np.array([list(step) for step in palette.steps()], np.uint8)
     tile = ["zoom", "tx", "ty"]
 
     def paint(pixels: pa.Table) -> pa.Table:
-        rgba = np.column_stack([pixels[channel].to_numpy() for channel in CHANNELS])
+        rgba = steps[pixels["colour_index"].to_numpy()]
         image = png.encode(tile_size, pixels["gy"].to_numpy() % tile_size, pixels["gx"].to_numpy() % tile_size, rgba)
         return pa.table(
             {
                 **{name: pixels[name][:1] for name in (*tile, "scale")},
                 "pixels": [pixels.num_rows],
                 "hits": [pc.sum(pixels["total"]).as_py()],
-                "alpha_sum": [pc.sum(pixels["alpha"]).as_py()],
+                "alpha_sum": [int(rgba[:, 3].sum())],
                 "png": [image],
             }
         )
@@ -75,8 +65,8 @@ def tile_images(
     amount = totals.schema["total"].dataType.simpleString()
     schema = f"zoom int, tx int, ty int, scale double, pixels bigint, hits {amount}, alpha_sum bigint, png binary"
     return (
-        coloured.withColumns(grid.tile_of_pixel(tile_size))
-        .select(*tile, "gx", "gy", "total", "scale", *CHANNELS)
+        totals.withColumns(grid.tile_of_pixel(tile_size))
+        .select(*tile, "gx", "gy", "total", "scale", colour.colour_index(share("total", "scale")).alias("colour_index"))
         .repartition(task_count(totals.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(paint, schema)

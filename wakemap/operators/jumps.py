@@ -1,18 +1,29 @@
 """Removing the false straight lines that position glitches and crossings of longitude 180 draw."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_SEGMENT_M = 50_000
 
 
-def flag_jumps(ground_segments: DataFrame, max_m: float = MAX_SEGMENT_M) -> DataFrame:
-    """Add ``is_jump``: the segment is longer than a vessel sails between positions, or wraps around the map."""
+def find_jumps(ground_segments: DataFrame, track_key: str, max_m: float = MAX_SEGMENT_M) -> DataFrame:
+    """The segments that are longer than a vessel sails between two positions, or that wrap around the map."""
     wraps = F.abs(F.col("lon1") - F.col("lon0")) > 180
-    return ground_segments.withColumn("is_jump", (F.col("ground_m") > max_m) | wraps)
+    jumps = ground_segments.where((F.col("ground_m") > max_m) | wraps)
+    return jumps.select(track_key, "line_no", "segment_no", "lon0", "lat0", "lon1", "lat1", "ground_m")
 
 
-def split_at_jumps(flagged: DataFrame, track_key: str) -> DataFrame:
-    """The segments that are no jumps; each one that follows a jump opens a line of its own."""
-    along_line = Window.partitionBy(track_key, "line_no").orderBy("segment_no")
-    return flagged.withColumn("opens_line", F.lag("is_jump", 1, True).over(along_line)).where("NOT is_jump")
+def split_at(segments: DataFrame, jumps: DataFrame, track_key: str) -> DataFrame:
+    """The segments that are not among ``jumps``; each one that follows a jump opens a line of its own.
+
+    Jumps are rare. Given as a written table, they are broadcast while Spark finds them small enough,
+    and the segments need no shuffle.
+    """
+    key = [track_key, "line_no", "segment_no"]
+    marks = (
+        jumps.selectExpr(track_key, "line_no", "stack(2, segment_no, true, segment_no + 1, false) AS (segment_no, is_jump)")
+        .groupBy(*key)
+        .agg(F.bool_or("is_jump").alias("is_jump"))
+    )
+    kept = segments.join(marks, key, "left").where("is_jump IS NOT TRUE")
+    return kept.withColumn("opens_line", F.expr("opens_line OR is_jump IS NOT NULL")).drop("is_jump")

@@ -26,14 +26,18 @@ def zoomed_out(pixels: DataFrame, depth: int) -> DataFrame:
 
 
 def levels(base: DataFrame, base_zoom: int, zooms: Iterable[int], *by: str, value: str = "hits") -> DataFrame:
-    """The sums of ``value`` per ``zoom``, pixel and ``by`` columns, up to ``MAX_DEPTH`` levels below the base.
+    """The sums of ``value`` per ``zoom``, pixel and ``by`` columns, for any zooms up to that of the base.
 
-    All those ancestors of a pixel lie in its own block of 128 by 128 base pixels. One shuffle by block
-    therefore serves every level, and a block's size is bounded however busy it is.
+    A pixel's next ``MAX_DEPTH`` ancestors all lie in its own block of 128 by 128 base pixels. One shuffle
+    by block therefore serves all those levels, and a block's size is bounded however busy it is.
     """
-    zooms = list(zooms)
-    if not base_zoom - MAX_DEPTH <= min(zooms) <= max(zooms) <= base_zoom:
-        raise ValueError(f"zooms {zooms} must lie within {MAX_DEPTH} levels below zoom {base_zoom}")
+    zooms, reach = list(zooms), base_zoom - MAX_DEPTH
+    if not 0 <= min(zooms) <= max(zooms) <= base_zoom:
+        raise ValueError(f"zooms {zooms} must lie between 0 and {base_zoom}")
+    if further := [zoom for zoom in zooms if zoom < reach]:
+        rest = levels(levels(base, base_zoom, [reach], *by, value=value), reach, further, *by, value=value)
+        nearer = [zoom for zoom in zooms if zoom >= reach]
+        return levels(base, base_zoom, nearer, *by, value=value).unionByName(rest) if nearer else rest
     block = {"block_x": grid.ancestor("gx", MAX_DEPTH), "block_y": grid.ancestor("gy", MAX_DEPTH)}
     depth = base_zoom - F.col("zoom")
     return (

@@ -55,7 +55,7 @@ def sampled_level_scales(
     """
     tile = ["zoom", "tx", "ty"]
     pixels = totals.withColumns(grid.tile_of_pixel())
-    tiles = pixels.groupBy(*tile).agg(F.count("*").alias("pixels")).withColumn("name", grid.tile_name(*tile))
+    tiles = pixels.groupBy(*tile).agg(F.count("total").alias("pixels")).withColumn("name", grid.tile_name(*tile))
     draw = Window.partitionBy("zoom").orderBy(F.xxhash64("name", F.lit(seed)), "name")
     drawn = (
         tiles.withColumn("draw_no", F.row_number().over(draw))

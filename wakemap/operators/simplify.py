@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakemap.formats import wkb
 from wakemap.functions import shapes
+from wakemap.functions.columns import evaluated_once
 from wakemap.functions.mercator import Crs
 from wakemap.operators.tracks import GEOMETRY, crs_of, with_crs
 
@@ -30,7 +31,7 @@ def simplified(tracks: DataFrame, tolerance_m: float) -> DataFrame:
 
     result = F.arrow_udf(simplify_shapes, "geometry binary, kept_vertex_nos array<int>")("original")
     originals = tracks.drop(*shapes.MEASURES).withColumnRenamed(GEOMETRY, "original")
-    rows = originals.select("*", F.inline(F.array(result))).drop("original")
+    rows = originals.select("*", evaluated_once(result)).drop("original")
     return with_crs(rows.where(F.isnotnull(GEOMETRY)), Crs.MERCATOR)
 
 

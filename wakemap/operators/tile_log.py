@@ -24,10 +24,9 @@ def tile_states(log: DataFrame, **counted: str) -> DataFrame:
     )
 
 
-def manifest(log: DataFrame, valid_cells: DataFrame) -> DataFrame:
+def manifest(log: DataFrame, stored_tiles: DataFrame) -> DataFrame:
     """Log and store side by side. A tile ``is_committed`` only if it was last logged as written and has cells."""
-    stored = valid_cells.groupBy(*TILE).agg(F.count("*").alias("cells"), F.sum("hits").alias("hits"))
-    both = tile_states(log, attempts="started").drop("last_logged_at").join(stored, TILE, "full")
+    both = tile_states(log, attempts="started").drop("last_logged_at").join(stored_tiles, TILE, "full")
     filled = both.fillna({"attempts": 0, "cells": 0, "hits": 0})
     return filled.withColumn("is_committed", F.expr("last_status <=> 'written' AND cells > 0"))
 

@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions import grid, mercator
+from wakemap.functions.columns import UNKNOWN_CATEGORY, evaluated_once
 
 
-def tile_statistics(cells: DataFrame, *tile: str, value: str = "hits") -> DataFrame:
-    """Per tile: occupied ``pixels``, the sum of ``value``, ``categories``, ``max_count`` and ``max_total``.
+def tile_statistics(counts: DataFrame, *tile: str) -> DataFrame:
+    """Per tile: occupied ``pixels``, ``hits``, ``categories``, a category's ``max_count`` and a pixel's ``max_total``.
 
-    ``tile`` must identify one raster, which bounds its rows; all steps then share a single shuffle.
+    A pixel has one row per category, except for the unknown one, which null and its own name both feed.
     """
-    category = F.col("category") if "category" in cells.columns else F.lit(value)
-    counts = cells.repartition(*tile).groupBy(*tile, "gx", "gy", category.alias("category")).agg(F.sum(value).alias("n"))
-    pixel_or_band = counts.groupingSets([[*tile, "gx", "gy"], [*tile, "category"]], *tile, "gx", "gy", "category")
-    sums = pixel_or_band.agg(F.sum("n").alias("total"), F.max("n").alias("max_count"))
-    pixel_total = F.when(F.isnotnull("gx"), F.col("total"))
-    return sums.groupBy(*tile).agg(
-        F.count("gx").alias("pixels"),
-        F.sum(pixel_total).alias(value),
-        F.count("category").cast("int").alias("categories"),
+    unknown = f"category = '{UNKNOWN_CATEGORY}'"
+    max_count = F.expr(f"greatest(max(hits), sum(if({unknown}, hits, 0))) AS max_count")
+    pixels = counts.groupBy(*tile, "gx", "gy").agg(F.sum("hits").alias("total"), max_count)
+    sums = pixels.groupBy(*tile).agg(
+        F.count("*").alias("pixels"),
+        F.sum("total").alias("hits"),
         F.max("max_count").alias("max_count"),
-        F.max(pixel_total).alias("max_total"),
+        F.max("total").alias("max_total"),
     )
+    bands = counts.groupBy(*tile).agg(F.count_distinct("category").cast("int").alias("categories"))
+    return sums.join(bands, list(tile)).select(*tile, "pixels", "hits", "categories", "max_count", "max_total")
 
 
 def with_georeference(tiles: DataFrame, tile_size: int = grid.TILE_SIZE) -> DataFrame:
@@ -38,7 +38,7 @@ def with_georeference(tiles: DataFrame, tile_size: int = grid.TILE_SIZE) -> Data
 
 def parsed_names(tiles: DataFrame) -> DataFrame:
     """Add ``is_valid`` for each ``tile_name`` and, if it is, its ``zoom``, ``tx`` and ``ty``."""
-    checked = tiles.withColumn("is_valid", grid.is_tile_name("tile_name"))
+    checked = tiles.select("*", evaluated_once(F.struct(grid.is_tile_name("tile_name").alias("is_valid"))))
     numbers = grid.tile_name_numbers("tile_name")
     return checked.withColumns({name: F.when(F.col("is_valid"), number) for name, number in numbers.items()})
 

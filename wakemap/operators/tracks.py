@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions import mercator, shapes
+from wakemap.functions.columns import evaluated_once
 from wakemap.functions.mercator import Crs
 from wakemap.functions.planar import Rectangle, Segment, joint_extent, touches
 
@@ -99,5 +100,4 @@ def total_bounds(tracks: DataFrame) -> DataFrame:
 
 
 def _with_fields(tracks: DataFrame, findings: Column) -> DataFrame:
-    # Unpacking through a generator keeps later filters above the UDF, which would otherwise run twice.
-    return tracks.drop("reason", *shapes.MEASURES).select("*", F.inline(F.array(findings)))
+    return tracks.drop("reason", *shapes.MEASURES).select("*", evaluated_once(findings))

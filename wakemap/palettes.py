@@ -2,8 +2,10 @@
 
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 HEX_COLOUR = "#[0-9a-fA-F]{6}"
+LAST_INDEX = 255
 
 # The preset map styles: the colour at each count, from 0 to 100.
 RAMPS = {
@@ -37,9 +39,31 @@ class Palette:
         if not (0 <= self.min_alpha <= 255 and 0 <= self.max_alpha <= 255):
             raise ValueError("a palette's alphas must lie in 0..255")
 
+    def steps(self) -> list[bytes]:
+        """Red, green, blue and alpha at each colour index."""
+        stops = {place * LAST_INDEX: bytes.fromhex(colour[1:]) for place, colour in enumerate(self.colours)}
+        colours = _interpolated(stops)[:: len(self.colours) - 1]
+        alphas = _interpolated({0: bytes([self.min_alpha]), LAST_INDEX: bytes([self.max_alpha])})
+        return [colour + alpha for colour, alpha in zip(colours, alphas, strict=True)]
+
 
 PALETTES = {
     "ocean": Palette(("#10294a", "#1f4f8a", "#4a7cc2", "#8aa5d0", "#c6cfdf", "#ffffff")),
     **{name: Palette(tuple(stops.values())) for name, stops in RAMPS.items()},
 }
 DEFAULT_PALETTE = PALETTES["ocean"]
+
+
+def ramp_steps(stops: dict[int, str]) -> list[bytes]:
+    """Red, green, blue and alpha at each count of a ramp, which is transparent at 0 and opaque at its other stops."""
+    return _interpolated({count: bytes.fromhex(rgb[1:] + ("ff" if count else "00")) for count, rgb in stops.items()})
+
+
+def _interpolated(stops: dict[int, bytes]) -> list[bytes]:
+    """The channels at every whole number from the first stop to the last, rounded down."""
+    between = [
+        bytes((a * (high - at) + b * (at - low)) // (high - low) for a, b in zip(stops[low], stops[high], strict=True))
+        for low, high in pairwise(sorted(stops))
+        for at in range(low, high)
+    ]
+    return [*between, stops[max(stops)]]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakemap.canvas import Box, Canvas
 from wakemap.functions.columns import category_of
-from wakemap.functions.mercator import Crs
+from wakemap.functions.mercator import WORLD_M, Crs
 from wakemap.operators import coverage, raster
 from wakemap.operators.tracks import GEOMETRY, crs_of
 from wakemap.settings import Settings, read_config
@@ -19,19 +19,12 @@ from wakemap.sources.tracks import read_tracks
 
 log = logging.getLogger(__name__)
 
+LONG_TRACK_PX = 20_000
 
-def render_from_file(
-    spark: SparkSession,
-    settings_file: str,
-    output_dir: str,
-    *,
-    input_file: str | None = None,
-    box: Box | None = None,
-    zoom: int | None = None,
-) -> RunFolder:
-    """Render as a settings file says; ``input_file``, ``box`` and ``zoom`` override it."""
-    config = read_config(spark, settings_file)
-    return render(spark, Settings.from_config(config, input_file=input_file, box=box, zoom=zoom), output_dir)
+
+def render_from_file(spark: SparkSession, settings_file: str, output_dir: str, **overrides) -> RunFolder:
+    """Render as a settings file says, except for the given ``Settings`` fields, such as ``box`` and ``zoom``."""
+    return render(spark, Settings.from_config(read_config(spark, settings_file), **overrides), output_dir)
 
 
 def render(spark: SparkSession, settings: Settings, output_dir: str) -> RunFolder:
@@ -60,7 +53,7 @@ def draw(spark: SparkSession, settings: Settings, canvas: Canvas) -> DataFrame:
     if settings.category_column and not label:
         log.warning("the tracks have no column %r; drawing them as one band", settings.category_column)
     bands = {"category": category_of(quoted(label))} if label else {}
-    tracks = spread(tracks.withColumns(bands).select(GEOMETRY, *bands))
+    tracks = tracks.withColumns(bands).select(GEOMETRY, *bands)
 
     if not settings.draws_coverage:
         return raster.draw_counts(tracks, canvas, *bands)
@@ -83,8 +76,10 @@ def _draw_unfinished(run: RunFolder, settings: Settings) -> None:
 def _tracks_near(spark: SparkSession, settings: Settings, canvas: Canvas) -> DataFrame:
     store = TrackStore(spark, settings.input_file)
     if store.exists():
-        return store.tracks(near=canvas.in_metres(margin_px=coverage.reach_px(settings.line_width)))
+        # Tracks that jump across the ocean share files, and each draws thousands of times the usual pixels.
+        is_long = F.col("planar_length") > LONG_TRACK_PX * WORLD_M / canvas.map_pixels
+        return spread(store.tracks(near=canvas.in_metres(margin_px=coverage.reach_px(settings.line_width))), is_long)
     tracks = read_tracks(spark, settings.input_file)
-    if crs_of(tracks) is not Crs.MERCATOR:
-        log.warning("%s is in %s, not Web Mercator; projecting it while drawing", settings.input_file, crs_of(tracks).value)
-    return tracks
+    if (crs := crs_of(tracks)) is not Crs.MERCATOR:
+        log.warning("%s is in %s, not Web Mercator; projecting it while drawing", settings.input_file, crs.value)
+    return spread(tracks)

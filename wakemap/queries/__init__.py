@@ -3,3 +3,16 @@
 What they write goes to a new folder under ``spark.checkpoint.dir``. The ``*_sql`` module beside each
 module states the same results in DuckDB SQL, which the tests compare them with.
 """
+
+TOPICS = (
+    "preprocessing",
+    "geometry",
+    "rendering",
+    "levels",
+    "publishing",
+    "runs",
+    "density",
+    "feed",
+    "live",
+    "learning",
+)

@@ -205,8 +205,9 @@ def _tracks(name: str, key: str, in_degrees: bool) -> str:
 RAW_TRACKS = _tracks("raw", "record_id", in_degrees=True)
 GEO_TRACKS = _tracks("geo", "fid", in_degrees=False)
 
+# DuckDB may settle a range test from Parquet statistics, which ignore NaN; hence the test for finite values.
 VALID_BOX = """-180 <= west AND west < east AND east <= 180 AND -90 <= south AND south < north AND north <= 90
-    AND zoom BETWEEN 0 AND 14"""
+    AND isfinite(east) AND isfinite(north) AND zoom BETWEEN 0 AND 14"""
 
 REGIONS = f"regions AS MATERIALIZED (SELECT * FROM map_regions WHERE {VALID_BOX})"
 

@@ -47,3 +47,10 @@ WITH RECURSIVE {RAW_TRACKS}
 SELECT track_id, record_id, make_timestamp(epoch_us(received_at)) AS received_at, category, n_vertices, xmin, ymin, xmax, ymax
 FROM raw_valid WHERE id IN {NEWEST_RECORDS}
 """
+
+# The order along which ``balanced_spatial_layout`` is free to cut.
+TRACK_QUADKEYS = f"""
+WITH RECURSIVE {RAW_TRACKS}
+SELECT record_id, {quadkey("tx", "ty", 14)} AS quadkey
+FROM (SELECT *, {tx_of("(xmin + xmax) / 2", 14)} AS tx, {ty_of("(ymin + ymax) / 2", 14)} AS ty FROM raw_valid)
+"""

@@ -1,7 +1,5 @@
 """From counts to things that can be looked at: colours, map images, band rasters and vector tiles."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,9 @@ from wakemap.sources.tables import read_table, table_path, write_table
 
 def raw_tracks_to_map(spark: SparkSession, data_dir: str, zoom: int = 7) -> DataFrame:
     """Preprocess, render and post-process ``raw_tracks`` into a browsable map, and describe each of its images."""
-    settings = Settings.from_config(read_config(spark, preset("category_counts")), zoom=zoom)
-    return make_map(spark, replace(settings, input_file=table_path(data_dir, "raw_tracks")), new_folder(spark, "map"))
+    config = read_config(spark, preset("category_counts"))
+    settings = Settings.from_config(config, input_file=table_path(data_dir, "raw_tracks"), zoom=zoom)
+    return make_map(spark, settings, new_folder(spark, "map"))
 
 
 def post_process_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,17 +56,17 @@ def render_all_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "map_regions")
     write_table(requests.where(~regions.is_valid_request()), f"{folder}/invalid_regions")
     counts = regions.draw_regions(segments(inputs.tracks(spark, data_dir, "raw_tracks")), regions.valid_regions(requests))
-    by_tile = clustered(counts.withColumns(grid.tile_of_pixel()), ["region_id", "tx", "ty"], "gy", "gx")
+    by_tile = clustered(counts.withColumns(grid.tile_of_pixel()), ["region_id", "tx", "ty"])
     summary = band_summary(write_table(by_tile, f"{folder}/counts"), "region_id", "zoom")
     return summary.select("region_id", "zoom", "tx", "ty", "pixels", "hits", "max_hits")
 
 
 def render_without_jumps(spark: SparkSession, data_dir: str, zoom: int = 7) -> DataFrame:
     """Counts over the whole map without the false lines of position glitches, which are written aside."""
-    flagged = jumps.flag_jumps(ground_segments(inputs.tracks(spark, data_dir, "raw_tracks", "record_id")))
-    removed = flagged.where("is_jump").select("record_id", "line_no", "segment_no", "lon0", "lat0", "lon1", "lat1", "ground_m")
-    write_table(clustered(removed, ["record_id"]), new_folder(spark, "removed-segments"))
-    return raster.count_hits(jumps.split_at_jumps(flagged, "record_id"), Canvas.world(zoom))
+    tracks = inputs.tracks(spark, data_dir, "raw_tracks", "record_id")
+    found = clustered(jumps.find_jumps(ground_segments(tracks), "record_id"), ["record_id"])
+    removed = write_table(found, new_folder(spark, "removed-segments"))
+    return raster.count_hits(jumps.split_at(segments(tracks), removed, "record_id"), Canvas.world(zoom))
 
 
 def coverage_fair_width(spark: SparkSession, data_dir: str, zoom: int = 7) -> DataFrame:
@@ -110,7 +110,7 @@ def monthly_density(spark: SparkSession, data_dir: str, zoom: int = 5) -> DataFr
     """Write one density layer per month, all on one colour scale, for comparing and animating the seasons."""
     tracks = inputs.tracks(spark, data_dir, "raw_tracks", "start_time")
     layers = traffic_maps.monthly_layers(tracks, Canvas.covering(ALL_WATERS, zoom))
-    return write_table(clustered(layers, ["start_month"], "gy", "gx"), new_folder(spark, "monthly-layers"), "start_month")
+    return write_table(clustered(layers, ["start_month"]), new_folder(spark, "monthly-layers"), "start_month")
 
 
 def preview_density_sampled(spark: SparkSession, data_dir: str, zoom: int = 5, one_in: int = 10) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakemap.operators import tile_log, tiles
-from wakemap.sources.cells import valid_cells
+from wakemap.sources.cells import stored_tile_statistics, stored_tiles
 from wakemap.sources.run_records import catalogue
 from wakemap.sources.scratch import new_folder
 from wakemap.sources.tables import read_table, write_table
@@ -24,7 +24,7 @@ def tile_georeference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied pixels, sum, number of categories and maxima of every tile that each run stored."""
-    return tiles.tile_statistics(valid_cells(read_table(spark, data_dir, "tile_cells")), *tile_log.TILE)
+    return stored_tile_statistics(read_table(spark, data_dir, "tile_cells"))
 
 
 def tile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,5 +39,5 @@ def pending_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = valid_cells(read_table(spark, data_dir, "tile_cells"))
-    return tile_log.manifest(read_table(spark, data_dir, "tile_log"), cells)
+    stored = stored_tiles(read_table(spark, data_dir, "tile_cells"))
+    return tile_log.manifest(read_table(spark, data_dir, "tile_log"), stored)

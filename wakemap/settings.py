@@ -1,7 +1,6 @@
 """Render settings, as kept in a TOML file and in each run's record."""
 
 import logging
-import os
 import tomllib
 from dataclasses import astuple, dataclass
 from pathlib import Path
@@ -51,21 +50,19 @@ class Settings:
             raise ValueError(f"strips must be at least 1, not {self.strips}")
 
     @classmethod
-    def from_config(
-        cls, config: dict, *, input_file: str | None = None, box: Box | None = None, zoom: int | None = None
-    ) -> "Settings":
-        """Read the tables of a settings file. Arguments that are given override them, zoom 0 included."""
+    def from_config(cls, config: dict, **overrides) -> "Settings":
+        """Read the tables of a settings file. Any field given as something other than ``None`` overrides them."""
         drawing = config.get("visualization", {})
-        try:
-            chosen = {
-                "input_file": input_file or config["data"]["input_file"],
-                "box": box or Box(*drawing["bbox"]),
-                "zoom": drawing["zoom"] if zoom is None else zoom,
-            }
-        except KeyError as missing:
-            raise ValueError(f"the settings lack {missing}") from None
-        from_file = {key: drawing[key] for key in _DRAWING_KEYS if key in drawing}
-        return cls(**{**from_file, **chosen}, palette=palette_of(config))
+        from_file = {
+            "input_file": config.get("data", {}).get("input_file"),
+            "box": Box(*drawing["bbox"]) if "bbox" in drawing else None,
+            "palette": palette_of(config),
+            **{key: drawing.get(key) for key in _DRAWING_KEYS},
+        }
+        chosen = {name: value for name, value in (*from_file.items(), *overrides.items()) if value is not None}
+        if missing := [name for name in ("input_file", "box", "zoom") if name not in chosen]:
+            raise ValueError(f"the settings lack {', '.join(missing)}")
+        return cls(**chosen)
 
     def to_config(self) -> dict:
         """The effective settings in the layout of a settings file."""
@@ -87,7 +84,11 @@ class Settings:
 
 def read_config(spark: SparkSession, path: str) -> dict:
     """The tables of a TOML file on this machine or, failing that, on the cluster's file system."""
-    return tomllib.loads(Path(path).read_text("utf-8") if os.path.isfile(path) else files.read_text(spark, path))
+    if Path(path).is_file():
+        return tomllib.loads(Path(path).read_text("utf-8"))
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is no settings file {path}")
+    return tomllib.loads(files.read_text(spark, path))
 
 
 def preset(name: str) -> str:

@@ -1,33 +1,61 @@
 """Cell tables: count tiles exchanged as one row per ``tile_name``, band, ``cell_row`` and ``cell_col``.
 
 Cell rows count from a tile's south edge, whereas pixel rows count from the north edge of the map.
+Parsing a name costs far more than anything else done to a cell, so it is done per tile where possible.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions import grid
 from wakemap.functions.columns import category_of
+from wakemap.operators.tiles import parsed_names, tile_statistics
+
+# Up to this zoom, a list of all tile names has at most 65,536 rows and is broadcast.
+MAX_LISTED_ZOOM = 8
 
 _LAST_CELL = grid.TILE_SIZE - 1
+_HAS_HITS = "hits > 0"
+_IN_TILE = f"cell_row BETWEEN 0 AND {_LAST_CELL} AND cell_col BETWEEN 0 AND {_LAST_CELL}"
 
 
 def valid_cells(cells: DataFrame, zoom: int | None = None) -> DataFrame:
     """The usable cells, of one zoom or of all, with ``zoom``, tile, pixel and ``category`` added."""
-    if zoom is not None:
-        cells = cells.where(F.col("tile_name").startswith(f"tile_{zoom}_"))
-    for passes in _checks().values():
-        cells = cells.where(passes)
-    return cells.withColumns({**grid.tile_name_numbers("tile_name"), "category": category_of("vessel_group")}).selectExpr(
+    sound = _sound(cells if zoom is None else cells.where(F.col("tile_name").startswith(f"tile_{zoom}_")))
+    if zoom is None or zoom > MAX_LISTED_ZOOM:
+        placed = _validly_named(sound)
+    else:
+        tiles = cells.sparkSession.range(4**zoom, numPartitions=1).selectExpr(
+            f"{zoom} AS zoom", f"int(id div {2**zoom}) AS tx", f"int(id & {2**zoom - 1}) AS ty"
+        )
+        placed = sound.join(F.broadcast(tiles.withColumn("tile_name", grid.tile_name("zoom", "tx", "ty"))), "tile_name")
+    return placed.selectExpr(
         "*", f"tx * {grid.TILE_SIZE}L + cell_col AS gx", f"ty * {grid.TILE_SIZE}L + {_LAST_CELL} - cell_row AS gy"
     )
 
 
+def stored_tiles(cells: DataFrame) -> DataFrame:
+    """The number of valid ``cells`` and their ``hits`` per run and tile name."""
+    sums = _sound(cells).groupBy("run_id", "tile_name").agg(F.count("*").alias("cells"), F.sum("hits").alias("hits"))
+    return _validly_named(sums).select(*sums.columns)
+
+
+def stored_tile_statistics(cells: DataFrame) -> DataFrame:
+    """``tile_statistics`` of the valid cells per run and tile name."""
+    pixels = _sound(cells).withColumnsRenamed({"cell_col": "gx", "cell_row": "gy"})
+    statistics = tile_statistics(pixels, "run_id", "tile_name")
+    return _validly_named(statistics).select(*statistics.columns)
+
+
 def invalid_cell_report(cells: DataFrame) -> DataFrame:
     """How many ``cells`` of each tile name are unusable, by ``reason``."""
-    failures = (F.when(~passes.eqNullSafe(True), reason) for reason, passes in _checks().items())
-    rejected = cells.withColumn("reason", F.coalesce(*failures)).where("reason IS NOT NULL")
-    return rejected.groupBy("tile_name", "reason").agg(F.count("*").alias("cells"))
+    fault = F.expr(f"if({_IN_TILE}, if({_HAS_HITS}, NULL, 'no_hits'), 'outside_tile') AS fault")
+    return (
+        parsed_names(cells.groupBy("tile_name", fault).count())
+        .groupBy("tile_name", F.expr("if(is_valid, fault, 'stray_name') AS reason"))
+        .agg(F.sum("count").alias("cells"))
+        .where("reason IS NOT NULL")
+    )
 
 
 def as_cells(counts: DataFrame, zoom: int) -> DataFrame:
@@ -42,9 +70,9 @@ def as_cells(counts: DataFrame, zoom: int) -> DataFrame:
     )
 
 
-def _checks() -> dict[str, Column]:
-    return {
-        "no_hits": F.expr("hits > 0"),
-        "outside_tile": F.expr(f"cell_row BETWEEN 0 AND {_LAST_CELL} AND cell_col BETWEEN 0 AND {_LAST_CELL}"),
-        "stray_name": grid.is_tile_name("tile_name"),
-    }
+def _sound(cells: DataFrame) -> DataFrame:
+    return cells.where(f"{_HAS_HITS} AND {_IN_TILE}").withColumn("category", category_of("vessel_group"))
+
+
+def _validly_named(rows: DataFrame) -> DataFrame:
+    return parsed_names(rows).where("is_valid").drop("is_valid")

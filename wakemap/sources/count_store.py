@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wakemap.functions import grid
 from wakemap.sources import files
-from wakemap.sources.tables import COMPRESSION, clustered, read_paths, write_table
+from wakemap.sources.tables import COMPRESSION, read_paths, write_table
 
 _MARKER = "_committed.json"
 
@@ -101,4 +101,6 @@ class CountStore:
         columns = ["tx", "ty", "gx", "gy", *bands_of(pixels), value_of(pixels)]
         tiled = pixels.withColumns(grid.tile_of_pixel(self.tile_size)).select(*columns, *folder_keys)
         self._schema = StructType([*(tiled.schema[name] for name in columns), StructField("zoom", IntegerType())])
-        return clustered(tiled, [*folder_keys, "tx", "ty"], "gy", "gx")
+        # A single number as the key lets Spark use its radix sort.
+        tile_by_tile = F.expr("shiftleft(bigint(tx), 32) + ty")
+        return tiled.hint("rebalance", *folder_keys, "tx", "ty").sortWithinPartitions(*folder_keys, tile_by_tile)

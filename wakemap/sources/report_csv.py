@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions.clock import utc_time
+from wakemap.functions.columns import evaluated_once
 
 FIELDS = ("vessel_id", "reported_at", "lat", "lon", "speed_kn", "vessel_name", "vessel_group")
 
@@ -35,7 +36,7 @@ def parse_report_lines(lines: DataFrame, column: str = "raw_line") -> DataFrame:
         for cell in [f"cells[{place}]"]
         for inner in [f"substring({cell}, 2, length({cell}) - 2)"]
     }
-    split = lines.select("*", F.inline(F.array(layout))).withColumns(texts)
+    split = lines.select("*", evaluated_once(layout)).withColumns(texts)
 
     values = {
         "vessel_id": F.when(F.col("vessel_id").rlike(_VESSEL_ID), F.col("vessel_id").try_cast("bigint")),

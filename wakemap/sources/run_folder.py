@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from wakemap.canvas import Canvas
 from wakemap.functions import grid
-from wakemap.operators.tiles import tile_statistics, with_georeference
+from wakemap.operators.tiles import with_georeference
 from wakemap.sources import files
-from wakemap.sources.count_store import CountStore, value_of
+from wakemap.sources.count_store import CountStore, bands_of, value_of
 from wakemap.sources.tables import write_table
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
@@ -60,8 +60,7 @@ class RunFolder:
         """Store the pixels of one part of the map. It counts as finished only once everything is written."""
         number, attempt = len(self.finished_areas(canvas.zoom)), self.record["attempt"]
         written = self.counts.write_strip(pixels, canvas.zoom, number)
-        tiles = tile_statistics(written, "tx", "ty", value=value_of(written))
-        tiles = tiles.withColumns({"zoom": F.lit(canvas.zoom), "attempt": F.lit(attempt)})
+        tiles = _tile_summary(written).withColumns({"zoom": F.lit(canvas.zoom), "attempt": F.lit(attempt)})
         write_table(with_georeference(tiles, canvas.tile_size), self._tiles_folder(number))
         self.counts.commit_strip(canvas.zoom, number, {"canvas": asdict(canvas), "attempt": attempt})
 
@@ -74,6 +73,14 @@ class RunFolder:
         return f"{self.path}/tiles/strip-{strip:05}"
 
 
+def _tile_summary(pixels: DataFrame) -> DataFrame:
+    value = value_of(pixels)
+    bands = pixels.groupBy("tx", "ty", *bands_of(pixels)).agg(F.sum(value).alias("sum"), F.max(value).alias("max"))
+    return bands.groupBy("tx", "ty").agg(
+        F.count("*").cast("int").alias("bands"), F.sum("sum").alias("value_sum"), F.max("max").alias("value_max")
+    )
+
+
 def _record(spark: SparkSession, input_file: str, config: dict, attempt: int) -> dict:
     return {
         "timestamp": datetime.now(UTC).strftime(STAMP_FORMAT),

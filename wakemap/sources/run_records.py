@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions.clock import utc_time
+from wakemap.functions.columns import evaluated_once
 from wakemap.operators.regions import is_valid_request, with_cover
 
 DEFAULT_BATCH_SIZE = 20
@@ -20,7 +21,7 @@ def catalogue(runs: DataFrame) -> DataFrame:
     # The parser ignores text after the first value. Inside a wrapper, such text keeps it from reaching the end.
     wrapped = F.concat(F.lit('{"record":'), "run_record", F.lit(',"reached_end":true}'))
     parsed = F.from_json(wrapped, f"record struct<{_RECORD}>, reached_end boolean, corrupt string", _STRICT)
-    fields = runs.select("run_id", F.inline(F.array(parsed))).selectExpr(
+    fields = runs.select("run_id", evaluated_once(parsed)).selectExpr(
         "run_id",
         "coalesce(reached_end AND corrupt IS NULL, false) AS well_formed",
         "record.timestamp",
@@ -45,7 +46,7 @@ def catalogue(runs: DataFrame) -> DataFrame:
     }
     typed = fields.withColumns(values).withColumn("usable", F.col("well_formed") & is_valid_request())
     entry = F.struct("usable", *(F.when(F.col("usable"), F.col(name)).alias(name) for name in values))
-    covered = with_cover(typed.select("run_id", F.inline(F.array(entry))))
+    covered = with_cover(typed.select("run_id", evaluated_once(entry)))
     return covered.selectExpr("run_id", "usable", *values, "if(usable, cover_tiles, NULL) AS cover_tiles")
 
 

@@ -4,9 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wakemap.session import task_count
 from wakemap.sources import files
 
 COMPRESSION = "zstd"
@@ -43,17 +44,20 @@ def clustered(frame: DataFrame, keys: list[str], *then_by: str) -> DataFrame:
     return frame.hint("rebalance", *keys).sortWithinPartitions(*keys, *then_by)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Share a scan that is too small to occupy every core among all cores; larger scans are not shuffled.
+def spread(frame: DataFrame, heavy: Column | None = None) -> DataFrame:
+    """Even out a scan whose rows are about to unfold into many more.
 
-    A few megabytes of tracks are a single split, yet unfold into millions of pixels.
+    A scan too small to occupy every core is shared among all of them. Of a larger one, only the rows
+    marked ``heavy`` are dealt out, in case they sit together in a few files.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     inputs = frame.inputFiles()
-    if len(inputs) >= cores or sum(files.size_of(spark, unquote(uri)) for uri in inputs) >= cores * SPLIT_BYTES:
+    if len(inputs) < cores and sum(files.size_of(spark, unquote(uri)) for uri in inputs) < cores * SPLIT_BYTES:
+        return frame.repartition(cores)
+    if heavy is None:
         return frame
-    return frame.repartition(cores)
+    return frame.where(~heavy).unionByName(frame.where(heavy).repartition(task_count(spark)))
 
 
 @contextmanager

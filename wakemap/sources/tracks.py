@@ -1,4 +1,4 @@
-"""Reading delivered tracks: plain Parquet with WKB in degrees, or GeoParquet."""
+"""Reading delivered tracks: plain Parquet with WKB in degrees, GeoParquet or GeoPackage."""
 
 import json
 import re
@@ -10,16 +10,20 @@ from pyspark.sql.types import BinaryType
 from wakemap.functions.mercator import Crs
 from wakemap.operators.tracks import GEOMETRY, with_crs
 from wakemap.sources import files
+from wakemap.sources.geopackage import read_geopackage
 
 UNDECLARED_CRS = Crs.NAD83
 SHAPE_COLUMNS = ("shape", GEOMETRY)
 
 
 def read_tracks(spark: SparkSession, path: str, first_files: int | None = None) -> DataFrame:
-    """A Parquet file or folder as a track frame.
+    """A Parquet file or folder, or a ``.gpkg`` file, as a track frame.
 
     For a trial run, ``first_files`` reads only that many of a folder's files or subfolders, by name.
     """
+    if path.lower().endswith(".gpkg"):
+        frame, column, crs = read_geopackage(spark, path)
+        return as_tracks(frame, column, _crs_named_by(crs))
     frame = spark.read.parquet(path) if first_files is None else _read_first(spark, path, first_files)
     return as_tracks(frame, *_declared_geometry(frame))
 
