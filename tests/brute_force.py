@@ -45,7 +45,9 @@ def line_coverage(course, width: float, size: int) -> dict[Pixel, float]:
 
 def douglas_peucker(points: list, tolerance: float, first: int, last: int) -> set[int]:
     """Numbers of the vertices that simplification keeps."""
-    distances = {place: distance_to_segment(points[place], points[first], points[last]) for place in range(first + 1, last)}
+    distances = {
+        place: distance_to_segment(points[place], points[first], points[last]) for place in range(first + 1, last)
+    }
     if not distances or distances[farthest := max(distances, key=distances.get)] <= tolerance:
         return {first, last}
     return douglas_peucker(points, tolerance, first, farthest) | douglas_peucker(points, tolerance, farthest, last)
@@ -76,7 +78,9 @@ def dbscan(weights: dict[Pixel, int], distance_squared: int, min_weight: int) ->
     roots = flood_fill(cores, distance_squared)
     clusters = {}
     for pixel, weight in weights.items():
-        by_closeness = sorted((math.dist(pixel, core), north_west_first(core), core) for core in near(pixel, cores, distance_squared))
+        by_closeness = sorted(
+            (math.dist(pixel, core), north_west_first(core), core) for core in near(pixel, cores, distance_squared)
+        )
         clusters[pixel] = (weight, pixel in cores, *(roots[by_closeness[0][2]] if by_closeness else (None, None)))
     return clusters
 

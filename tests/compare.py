@@ -22,7 +22,7 @@ def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names, order and types, and the same rows in any order; floats agree to rounding."""
     found = _normalised(result if isinstance(result, pa.Table) else result.toArrow())
     expected = _normalised(expected)
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
     for name in found.column_names:
         ours, theirs = found[name], expected[name]
@@ -44,7 +44,7 @@ def by_pixel(frame: DataFrame, *values: str) -> dict:
 
 def _normalised(table: pa.Table) -> pa.Table:
     table = pa.table({name: pc.cast(table[name], _plain(table[name].type)) for name in table.column_names})
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]
+    exact = [f.name for f in table.schema if not pa.types.is_floating(f.type) and not pa.types.is_list(f.type)]
     return table.sort_by([(name, "ascending") for name in exact])
 
 

@@ -18,6 +18,7 @@ _VOYAGE = {"vessel_id": LONG, "vessel_group": TEXT, "start_time": TIME, "end_tim
 _HULL = {"length_m": REAL, "beam_m": REAL, "draft_m": REAL, "shape": pa.binary()}
 _BOX = dict.fromkeys(("west", "south", "east", "north"), REAL)
 _HINT = pa.struct(dict.fromkeys(("xmin", "ymin", "xmax", "ymax"), pa.float32()))
+_CELL = dict.fromkeys(("cell_row", "cell_col", "hits"), INT)
 _POSITION = dict.fromkeys(("lon", "lat", "speed_kn", "course_deg"), REAL)
 
 SCHEMAS = {
@@ -33,7 +34,7 @@ SCHEMAS = {
     },
     "report_lines": {"line_id": LONG, "file_name": TEXT, "raw_line": TEXT},
     "vessel_registry": {"entry_id": LONG, "vessel_id": LONG, "valid_from": TIME, "vessel_group": TEXT},
-    "tile_cells": {"run_id": LONG, "tile_name": TEXT, "vessel_group": TEXT, "cell_row": INT, "cell_col": INT, "hits": INT},
+    "tile_cells": {"run_id": LONG, "tile_name": TEXT, "vessel_group": TEXT, **_CELL},
     "render_runs": {"run_id": LONG, "run_dir": TEXT, "run_record": TEXT},
     "tile_log": {"log_id": LONG, "run_id": LONG, "tile_name": TEXT, "status": TEXT, "logged_at": TIME},
     "map_regions": {"region_id": LONG, **_BOX, "zoom": INT},
@@ -163,7 +164,9 @@ def position_reports() -> list[tuple]:
             fixes.append((vessel, time, lon + drift * rng.choice([0.1, 1, 12]), lat + drift / 9, speed))
             time += timedelta(seconds=rng.choice([0.25, 20, 45, 60, 400, 1799, 1800, 1800.000001, 2500]))
     fixes += [(20, START + timedelta(seconds=1700 * step), -74.3 + step / 100, 40.68, 5) for step in range(60)]
-    fixes += [(21, datetime(1969, 12, 31, 23, 50, tzinfo=UTC) + timedelta(minutes=7 * n), -74.05, 40.7, 0) for n in range(4)]
+    fixes += [
+        (21, datetime(1969, 12, 31, 23, 50, tzinfo=UTC) + timedelta(minutes=7 * n), -74.05, 40.7, 0) for n in range(4)
+    ]
     fixes += [(None, START, 1, 1, 0), (22, None, 1, 1, 0), (22, START, 181, 91, 0), (22, START, math.nan, 1, 0)]
     fixes += [(22, START, None, 1, 0), (22, START, 180, -90, 0)]
     fixes += [(vessel, time, lon + 0.01, lat, 3) for vessel, time, lon, lat, _ in fixes[:600:9]]
@@ -177,7 +180,8 @@ def vessel_registry() -> list[tuple]:
     """Entries before, during, exactly at and after the fixes, with ties and nulls."""
     hour = timedelta(hours=1)
     entries = [(0, START - 900 * hour, "Cargo"), (0, START + 5 * hour, "Tanker"), (0, START + 5 * hour, "Towing")]
-    entries += [(1, START, "Pêche"), (1, START + 13.5 * hour, None), (2, None, "Cargo"), (3, START + 999 * hour, "Cargo")]
+    entries += [(1, START, "Pêche"), (1, START + 13.5 * hour, None)]
+    entries += [(2, None, "Cargo"), (3, START + 999 * hour, "Cargo")]
     entries += [(20, START + timedelta(seconds=1700 * step), f"class {step}") for step in (3, 4, 40)]
     return [(number, *entry) for number, entry in enumerate([*entries, (99, START, "")])]
 
@@ -185,9 +189,10 @@ def vessel_registry() -> list[tuple]:
 def report_lines() -> list[str | None]:
     """CSV lines that are sound, or wrong in exactly one field or in their layout."""
     sound = ["5001", "2025-01-31T23:59:00", "40.5", "-74", "7.25", "Name", "Cargo"]
+    days = ["2024-02-29", "2025-02-29", "2025-1-31"]
     variants = [
         ["", "vessel_id", '"vessel_id"', '"17"', "007", "9" * 18, "9" * 19, "-5", " 5", "５", "5\n"],
-        ["", "2024-02-29T00:00:00", "2025-02-29T00:00:00", "2025-01-31T24:00:00", "2025-01-31T23:59:60", "2025-1-31T23:59:00"],
+        ["", *(f"{day}T00:00:00" for day in days), *(f"2025-01-31T{time}" for time in ("24:00:00", "23:59:60"))],
         ["", "90", "-90.0", "90.000001", "+1", ".5", "5.", "1e1", "NaN", "9" * 400],
         ["180", "-180.5", "-", "1d"],
         ["", '""', "-0", "fast", "102.3"],
@@ -205,9 +210,11 @@ def tile_cells() -> list[tuple]:
     for centre_x, centre_y in [(38 * 1024, 49 * 1024), (38590, 49290), (2, 1), (131070, 131069), (32768, 54000)]:
         for _ in range(260):
             gx, gy = (min(max(centre + round(rng.gauss(0, 7)), 0), 131071) for centre in (centre_x, centre_y))
-            key = (rng.randrange(3), f"tile_7_{gx // 1024}_{gy // 1024}", rng.choice(GROUPS), 1023 - gy % 1024, gx % 1024)
+            name = f"tile_7_{gx // 1024}_{gy // 1024}"
+            key = (rng.randrange(3), name, rng.choice(GROUPS), 1023 - gy % 1024, gx % 1024)
             cells[key] = rng.choice([1, 1, 2, 5, 5, 26, 64, 100, 0, -3, None, 2_000_000_000 if gx % 9 == 0 else 7])
-    strays = ["tile_7_1_1.tmp", "TILE_7_1_1", "tile_7_01_1", "tile_07_1_1", "tile_7_128_0", "tile_15_0_0", "tile_7_1_1\n"]
+    strays = ["tile_7_1_1.tmp", "TILE_7_1_1", "tile_7_01_1", "tile_07_1_1"]
+    strays += ["tile_7_128_0", "tile_15_0_0", "tile_7_1_1\n"]
     strays += [" tile_7_1_1", "tile_7_-1_1", "tile_7_1", "tile_7_1_1_1", "", "tile_7_1_99999999999", "tile_39_1_1"]
     for name in [*strays, "tile_0_0_0", "tile_5_9_12", "tile_10_301_385", "tile_14_16383_0"]:
         cells[1, name, "Cargo", 5, 5] = 3

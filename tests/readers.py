@@ -1,9 +1,11 @@
-"""Minimal readers of PNG, GeoTIFF and vector tiles, written from their specifications."""
+"""Minimal readers of PNG, GeoTIFF, Zarr and vector tiles, written from their specifications."""
 
+import json
 import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 from xml.etree import ElementTree
 
 import numpy as np
@@ -39,7 +41,9 @@ def read_geotiff(data: bytes) -> tuple[dict[str, np.ndarray], dict[int, tuple]]:
     assert list(tags) == sorted(tags)
     (size,), (count,), (block,) = tags[256], tags[277], tags[322]
     assert (tags[258], tags[339], tags[259], tags[284]) == ((32,) * count, (3,) * count, (8,), (2,))
-    raw = b"".join(zlib.decompress(data[start : start + length]) for start, length in zip(tags[324], tags[325], strict=True))
+    raw = b"".join(
+        zlib.decompress(data[start : start + length]) for start, length in zip(tags[324], tags[325], strict=True)
+    )
     across = -(-size // block)
     blocks = np.frombuffer(raw, "<f4").reshape(count, across, across, block, block)
     bands = blocks.transpose(0, 1, 3, 2, 4).reshape(count, across * block, -1)[:, :size, :size]
@@ -47,6 +51,18 @@ def read_geotiff(data: bytes) -> tuple[dict[str, np.ndarray], dict[int, tuple]]:
     return {item.text or "": bands[int(item.get("sample"))] for item in items}, tags
 
 
+def read_zarr(array: Path) -> dict:
+    """The non-zero values of a zlib-compressed array by column, row and category."""
+    layout, attributes = (json.loads((array / name).read_text()) for name in (".zarray", ".zattrs"))
+    side, values = layout["chunks"][-1], {}
+    for path in array.glob("[0-9]*"):
+        band, chunk_y, chunk_x = map(int, path.name.split("."))
+        chunk = np.frombuffer(zlib.decompress(path.read_bytes()), layout["dtype"]).reshape(side, side)
+        for row, column in np.argwhere(chunk):
+            values[side * chunk_x + column, side * chunk_y + row, attributes["categories"][band]] = chunk[row, column]
+    return values
+
+
 def read_vector_tile(data: bytes) -> dict[int, dict]:
     """The features of a one-layer tile by id, each with its ``kind``, ``attributes`` and ``paths``."""
     (layer,) = map(_message, _message(data)[3])
@@ -56,7 +72,8 @@ def read_vector_tile(data: bytes) -> dict[int, dict]:
     for feature in map(_message, layer[2]):
         tags = list(_varints(iter(feature[2][0])))
         attributes = {layer[3][key].decode(): values[value] for key, value in zip(tags[::2], tags[1::2], strict=True)}
-        features[_signed(feature[1][0])] = {"kind": feature[3][0], "attributes": attributes, "paths": _paths(feature[4][0])}
+        (identifier,), (kind,), (commands,) = feature[1], feature[3], feature[4]
+        features[_signed(identifier)] = {"kind": kind, "attributes": attributes, "paths": _paths(commands)}
     return features
 
 

@@ -13,7 +13,8 @@ WORLD_M = 2 * math.pi * 6378137
 
 def line(points, order: str = "<") -> bytes:
     """A WKB LineString in the given byte order."""
-    return struct.pack(f"{order}BII", order == "<", 2, len(points)) + b"".join(struct.pack(f"{order}2d", *p) for p in points)
+    header = struct.pack(f"{order}BII", order == "<", 2, len(points))
+    return header + b"".join(struct.pack(f"{order}2d", *place) for place in points)
 
 
 def multi(*members: bytes, order: str = "<") -> bytes:

@@ -19,7 +19,8 @@ def run(spark, capsys):
 
 def test_from_delivery_to_map(run, odd_dir, tmp_path):
     store = tmp_path / "tracks"
-    assert "20 rows quarantined" in run("preprocess", "--input-file", f"{odd_dir}/raw_tracks.parquet", "--output-file", store)
+    report = run("preprocess", "--input-file", f"{odd_dir}/raw_tracks.parquet", "--output-file", store)
+    assert "20 rows quarantined" in report
 
     overrides = ["--input-file", store, "--zoom", 2, "--line-width", 2, "--bbox", -74.05, 40.65, -74.0, 40.7]
     folder = run("render", "--config-file", preset("line_counts"), "--output-dir", tmp_path, *overrides)

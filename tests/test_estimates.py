@@ -8,12 +8,22 @@ import pytest
 from tests.compare import run_sql
 from wakemap.operators.scales import sampled_level_scales, scales
 from wakemap.operators.traffic_maps import in_sample
-from wakemap.queries import geometry, geometry_sql, inputs, levels, levels_sql, preprocessing_sql, rendering, rendering_sql
+from wakemap.queries import (
+    geometry,
+    geometry_sql,
+    inputs,
+    levels,
+    levels_sql,
+    preprocessing_sql,
+    rendering,
+    rendering_sql,
+)
 
 
 def assert_scales_match_their_samples(report, data_dir: str, max_tiles: int, max_values: int) -> None:
     stored = run_sql(levels_sql.STORED_PYRAMID, data_dir).to_pandas()
-    totals = stored.groupby(["zoom", "tx", "ty", "gy", "gx"]).hits.sum().sort_index(ascending=[True] * 3 + [False, True])
+    pixels = stored.groupby(["zoom", "tx", "ty", "gy", "gx"]).hits.sum()
+    totals = pixels.sort_index(ascending=[True, True, True, False, True])
     tiles = {f"tile_{z}_{x}_{y}": list(values) for (z, x, y), values in totals.groupby(level=[0, 1, 2])}
     assert sorted(level.zoom for level in report) == list(range(8))
     for level in report:

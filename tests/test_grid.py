@@ -61,7 +61,9 @@ def test_a_pixel_centre_in_degrees_lies_in_its_pixel(spark):
 def test_known_values(spark):
     quadkey, half_way_around, unknown = (
         spark.range(1)
-        .select(grid.quadkey(grid.morton(3, 5), 4), mercator.great_circle_m(0, 10, 180, -10), mercator.y_of(F.lit(None)))
+        .select(
+            grid.quadkey(grid.morton(3, 5), 4), mercator.great_circle_m(0, 10, 180, -10), mercator.y_of(F.lit(None))
+        )
         .first()
     )
     assert quadkey == "0213"

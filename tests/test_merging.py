@@ -68,7 +68,9 @@ def test_tracks_merged_newest_first_and_twice_give_the_same_store(spark, odd_dir
 
 
 def test_adding_counts_rewrites_no_stored_file(spark, tmp_path):
-    counts = spark.range(3).select((F.col("id") * 1024).alias("gx"), F.col("id").alias("gy"), F.lit(2**31).alias("hits"))
+    counts = spark.range(3).select(
+        (F.col("id") * 1024).alias("gx"), F.col("id").alias("gy"), F.lit(2**31).alias("hits")
+    )
     archive = CountArchive(spark, str(tmp_path))
     archive.merge("archive", counts)
     before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}

@@ -57,7 +57,8 @@ def test_no_class_or_a_single_one_can_be_learnt_from(spark, odd_dir, label, pred
 
 def test_zones_group_pixels_of_similar_mix(spark, data_dir, sample_dir):
     stored = run_sql(levels_sql.STORED_PYRAMID, data_dir).to_pandas()
-    counts = stored[stored.zoom == 3].pivot(index=["gx", "gy"], columns="category", values="hits").fillna(0).sort_index()
+    counts = stored[stored.zoom == 3].pivot(index=["gx", "gy"], columns="category", values="hits")
+    counts = counts.fillna(0).sort_index()
     zones = learning.cluster_traffic_mix(spark, data_dir).toPandas().set_index(["gx", "gy"]).sort_index()
     distance, settled, variance_left = judge_clusters(counts.div(counts.sum(axis=1), axis=0), zones.cluster_no)
 
@@ -94,8 +95,9 @@ def test_clusters_do_not_depend_on_the_order_of_rows(spark, distinct):
 @pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
 def test_the_forecast_covers_every_tile_and_beats_repeating_the_last_week(request, spark, tables):
     folder, (first_day, last_day) = request.getfixturevalue(tables), learning.TRAINING_DAYS
-    daily = {(r["tx"], r["ty"], r["start_date"]): r["departures"] for r in run_sql(learning_sql.DAILY_DEPARTURES, folder).to_pylist()}
-    wanted = {(tx, ty, last_day + timedelta(lead)) for tx, ty, day in daily if first_day <= day <= last_day for lead in range(1, 29)}
+    daily = run_sql(learning_sql.DAILY_DEPARTURES, folder).to_pandas().set_index(["tx", "ty", "start_date"]).departures
+    tiles = {(tx, ty) for tx, ty, day in daily.index if first_day <= day <= last_day}
+    wanted = [(*tile, last_day + timedelta(lead)) for tile in tiles for lead in range(1, 29)]
     rows = learning.forecast_tile_traffic(spark, folder).collect()
 
     assert sorted(row[:4] for row in rows) == sorted((*key, daily.get(key, 0)) for key in wanted)

@@ -48,7 +48,8 @@ def test_components_merge_across_blocks_of_growing_size(spark, share, distance_s
 def test_clusters_have_cores_fringes_and_noise(spark):
     weights = scattered(2, 120, 0.03)
     expected = brute_force.dbscan(weights, 25, 20)
-    assert {(is_core, gx is None) for _, is_core, gx, _ in expected.values()} == {(True, False), (False, False), (False, True)}
+    kinds = {(is_core, gx is None) for _, is_core, gx, _ in expected.values()}
+    assert kinds == {(True, False), (False, False), (False, True)}
     found = density_clusters(frame_of(spark, weights), "n", 25, 20)
     assert by_pixel(found, "n", "is_core", "cluster_gx", "cluster_gy") == expected
 
@@ -77,4 +78,5 @@ def test_sea_routes(spark, data_dir):
 def test_anchorages(spark, data_dir):
     pixels = run_sql(feed_sql.MOTIONLESS_FIXES_PER_PIXEL, data_dir).to_pylist()
     expected = brute_force.dbscan({(pixel["gx"], pixel["gy"]): pixel["fixes"] for pixel in pixels}, 25, 20)
-    assert by_pixel(feed.anchorage_clusters(spark, data_dir), "fixes", "is_core", "cluster_gx", "cluster_gy") == expected
+    found = feed.anchorage_clusters(spark, data_dir)
+    assert by_pixel(found, "fixes", "is_core", "cluster_gx", "cluster_gy") == expected

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import by_pixel, run_sql
-from tests.readers import read_geotiff, read_png, read_vector_tile
+from tests.readers import read_geotiff, read_png, read_vector_tile, read_zarr
 from tests.shapes import WORLD_M, metres, tracks_on_grid
 from wakemap.operators.images import CHANNELS, colour_table
 from wakemap.operators.vector_tiles import vector_tiles
 from wakemap.palettes import PALETTES, Palette
+from wakemap.plans.export_rasters import export_geotiffs, export_zarr
 from wakemap.plans.import_cells import import_cells
-from wakemap.plans.post_process import export_geotiffs, post_process
+from wakemap.plans.post_process import post_process
 from wakemap.queries import levels_sql, preprocessing_sql, publishing
 from wakemap.sources.run_folder import RunFolder
 
@@ -38,7 +39,9 @@ def test_tile_images_show_each_pixel_in_its_colour(spark, data_dir):
     totals = stored[stored.zoom == 7].groupby(["gx", "gy"]).hits.sum()
     index = np.minimum(255, np.floor(256 * np.log1p(totals) / np.log1p(np.percentile(totals, 98)) + 1e-9)).astype(int)
     stops = [(10, 10, 10), (40, 40, 60), (80, 80, 120), (160, 160, 200), (255, 255, 255)]
-    channels = [np.floor(np.interp(index, np.linspace(0, 255, 5), channel) + 1e-9) for channel in zip(*stops, strict=True)]
+    channels = [
+        np.floor(np.interp(index, np.linspace(0, 255, 5), channel) + 1e-9) for channel in zip(*stops, strict=True)
+    ]
 
     shown = {}
     for tile in publishing.encode_png_tiles(spark, data_dir).collect():
@@ -50,7 +53,9 @@ def test_tile_images_show_each_pixel_in_its_colour(spark, data_dir):
 
 @pytest.mark.parametrize("palette", [*PALETTES.values(), Palette(("#FF0000", "#00ff01"), 250, 3)])
 def test_a_palette_gives_the_same_steps_alone_and_in_a_table(spark, palette):
-    table = colour_table(spark.createDataFrame([astuple(palette)], "colours array<string>, min_alpha int, max_alpha int"))
+    table = colour_table(
+        spark.createDataFrame([astuple(palette)], "colours array<string>, min_alpha int, max_alpha int")
+    )
     assert [bytes(row) for row in table.orderBy("colour_index").select(*CHANNELS).collect()] == palette.steps()
 
 
@@ -102,16 +107,36 @@ def test_geotiffs_hold_each_count_at_its_place_and_a_failed_tile_stops_no_other(
     Path(run.path, "tiff/tile_1_0_1.tif/in the way").mkdir(parents=True)
     report = export_geotiffs(run, 1).orderBy("band").collect()
 
-    assert [(row.band, row.category, row.pixels, row.value_sum) for row in report] == [(1, "", 2, 5), (2, "Pêche <&>", 1, 2**31)]
+    summary = [(row.band, row.category, row.pixels, row.value_sum) for row in report]
+    assert summary == [(1, "", 2, 5), (2, "Pêche <&>", 1, 2**31)]
     assert "1 tiles could not be exported" in caplog.text
     bands, tags = read_geotiff(Path(run.path, report[0].path).read_bytes())
     assert tags[33550] == pytest.approx((WORLD_M / 600, WORLD_M / 600, 0))
     assert tags[33922] == pytest.approx((0, 0, 0, *metres(300, 0, 600), 0))
     assert tags[34735][-4:] == (3072, 0, 1, 3857)
-    found = {(name, row, column): band[row, column] for name, band in bands.items() for row, column in np.argwhere(band)}
+    found = {
+        (name, row, column): band[row, column] for name, band in bands.items() for row, column in np.argwhere(band)
+    }
     assert found == {("", 299, 299): 2, ("", 270, 1): 3, ("Pêche <&>", 0, 0): 2**31}
 
 
+def test_the_zarr_cube_reads_back_as_the_stored_counts(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "new_folder", lambda *_: str(tmp_path))
+    chunks = publishing.export_zarr_cube(spark, data_dir).toPandas()
+    stored = run_sql(levels_sql.STORED_PYRAMID, data_dir).to_pandas().query("zoom == 7")
+    (array,) = tmp_path.glob("*/zarr/zoom_7.zarr/counts")
+    assert read_zarr(array) == stored.set_index(["gx", "gy", "category"]).hits.to_dict()
+    assert (chunks.pixels.sum(), chunks.value_sum.sum()) == (len(stored), stored.hits.sum())
+
+
+def test_a_zarr_cube_keeps_fractions_and_is_never_written_over(spark, tmp_path):
+    run = run_with(spark, tmp_path, 1, 5, [(9, 0, 0.25)], "gx long, gy long, coverage double")
+    export_zarr(run, 1, chunk_px=4)
+    assert read_zarr(Path(run.path, "zarr/zoom_1.zarr/counts")) == {(9, 0, "coverage"): 0.25}
+    with pytest.raises(FileExistsError):
+        export_zarr(run, 1)
+
+
 def test_importing_cells_reports_what_it_skips(spark, odd_dir, tmp_path):
     run = import_cells(spark, f"{odd_dir}/tile_cells.parquet", str(tmp_path), 7, other_zooms=True)
     skipped = dict(spark.read.parquet(f"{run.path}/skipped_cells").groupBy("reason").sum("cells").collect())
@@ -123,7 +148,9 @@ def test_importing_cells_reports_what_it_skips(spark, odd_dir, tmp_path):
 def test_vector_tiles_cut_tracks_at_tile_edges_and_keep_tiny_ones_as_points(spark):
     courses = [[(4000, 100), (4192, 200), (4000, 300)], [(50, 60), (50.2, 60.2)]]
     tracks = tracks_on_grid(spark, courses, 8192).withColumn("name", F.expr("if(track_no = 0, 'Pêche', NULL)"))
-    tiles = {(r.zoom, r.tx, r.ty): read_vector_tile(r.mvt) for r in vector_tiles(tracks, 1, "track_no", "name").collect()}
+    tiles = {
+        (r.zoom, r.tx, r.ty): read_vector_tile(r.mvt) for r in vector_tiles(tracks, 1, "track_no", "name").collect()
+    }
 
     def line(*paths):
         return {"kind": 2, "attributes": {"name": "Pêche"}, "paths": list(paths)}
@@ -152,7 +179,9 @@ def test_exported_vector_tiles_hold_every_valid_track_at_every_zoom(spark, data_
     found = {zoom: {} for zoom in range(6)}
     for tile in publishing.export_vector_tiles(spark, data_dir).collect():
         features = read_vector_tile((tmp_path / tile.path).read_bytes())
-        places = [axis for feature in features.values() for path in feature["paths"] for place in path for axis in place]
+        places = [
+            axis for feature in features.values() for path in feature["paths"] for place in path for axis in place
+        ]
         assert len(features) == tile.features
         assert 0 <= min(places) <= max(places) <= 4096
         found[tile.zoom] |= {record_id: feature["attributes"]["track_id"] for record_id, feature in features.items()}

@@ -44,9 +44,16 @@ def test_arguments_override_the_file_and_are_recorded(spark, store, tmp_path):
     (tmp_path / "config.toml").write_text("""
         data.input_file = "elsewhere"
         resources.memory_target = 0.5
-        visualization = {zoom = 5, tile_size = 64, line_width = 1, category_column = "Vessel_Group", bbox = [0, 0, 1, 1]}
+        [visualization]
+        zoom = 5
+        tile_size = 64
+        line_width = 1
+        category_column = "Vessel_Group"
+        bbox = [0, 0, 1, 1]
     """)
-    run = job.render_from_file(spark, str(tmp_path / "config.toml"), str(tmp_path), input_file=store.path, box=COAST, zoom=0)
+    run = job.render_from_file(
+        spark, str(tmp_path / "config.toml"), str(tmp_path), input_file=store.path, box=COAST, zoom=0
+    )
 
     record = json.loads(Path(run.path, "metadata.json").read_text())
     drawing = record["config"]["visualization"]
@@ -55,7 +62,8 @@ def test_arguments_override_the_file_and_are_recorded(spark, store, tmp_path):
     assert (record["input_file"], drawing["zoom"], drawing["bbox"]) == (store.path, 0, [-95, 25, -70, 45])
     counts = run.counts.read_tile(0, 0, 0).toPandas()
     (tile,) = run.finished_tiles().collect()
-    assert (tile.value_sum, tile.value_max, tile.bands) == (counts.hits.sum(), counts.hits.max(), counts.category.nunique())
+    assert (tile.value_sum, tile.value_max) == (counts.hits.sum(), counts.hits.max())
+    assert tile.bands == counts.category.nunique()
     assert (tile.crs, tile.xmax, tile.pixel_m) == ("EPSG:3857", pytest.approx(20037508.34), pytest.approx(626172.136))
 
 
@@ -67,13 +75,17 @@ def test_an_absent_category_column_gives_plain_counts(spark, store, settings, tm
 
 def test_tracks_in_degrees_are_drawn_with_a_warning(spark, odd_dir, settings, caplog):
     unprojected = replace(settings, input_file=f"{odd_dir}/raw_tracks.parquet")
-    assert_same_table(job.draw(spark, unprojected, settings.canvas), job.draw(spark, settings, settings.canvas).toArrow())
+    assert_same_table(
+        job.draw(spark, unprojected, settings.canvas), job.draw(spark, settings, settings.canvas).toArrow()
+    )
     assert "not Web Mercator" in caplog.text
 
 
 def test_strips_leave_no_seams_in_summed_coverage(spark, store, settings, tmp_path):
     run = job.render(spark, replace(settings, line_width=3, combine="sum", strips=3), str(tmp_path))
-    assert_same_table(stored(run), coverage.draw_summed_coverage(store.tracks(), settings.canvas, 3, "record_id").toArrow())
+    assert_same_table(
+        stored(run), coverage.draw_summed_coverage(store.tracks(), settings.canvas, 3, "record_id").toArrow()
+    )
 
 
 def test_long_tracks_of_a_large_store_are_dealt_out_and_drawn_once(spark, store, settings, monkeypatch):
@@ -151,7 +163,8 @@ def test_impossible_settings_are_refused(changes):
 
 def test_palettes_come_by_name_or_as_colours(caplog):
     assert palette_of({"style": {"colormap": "dark"}}) == PALETTES["dark"]
-    assert palette_of({"style": {"colormap": ["#000000", "#FF0000"], "min_alpha": 0}}) == Palette(("#000000", "#FF0000"), 0)
+    colours = ["#000000", "#FF0000"]
+    assert palette_of({"style": {"colormap": colours, "min_alpha": 0}}) == Palette(tuple(colours), 0)
     assert palette_of({"style": {"colormap": "sunset"}}) == DEFAULT_PALETTE
     assert "sunset" in caplog.text
     with pytest.raises(ValueError, match="two or more colours"):

@@ -57,7 +57,9 @@ def feed_roughly(spark, live: LiveTable, source: str, inbox) -> None:
     ids=["density", "lines", "activity", "progress"],
 )
 def test_live_table_survives_disorder_and_a_replay(spark, odd_dir, tmp_path, job, arguments, table, statement):
-    feed_roughly(spark, job(spark, str(tmp_path / "live"), *arguments), f"{odd_dir}/{table}.parquet", tmp_path / "inbox")
+    feed_roughly(
+        spark, job(spark, str(tmp_path / "live"), *arguments), f"{odd_dir}/{table}.parquet", tmp_path / "inbox"
+    )
     assert_same_table(job(spark, str(tmp_path / "live"), *arguments).read(), run_sql(statement, odd_dir))
 
 

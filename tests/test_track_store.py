@@ -9,6 +9,7 @@ from contextlib import closing
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import brute_force, odd_tables
 from tests.compare import assert_same_table, run_sql
@@ -47,6 +48,21 @@ def test_every_row_is_stored_or_quarantined_with_its_bytes_and_a_rerun_changes_n
     assert sum(row.tracks for row in store.extents().collect()) == first.num_rows
 
 
+def test_a_folder_with_other_content_is_left_alone(spark, odd_dir, tmp_path):
+    precious = write_parquet(tmp_path / "rows" / "precious.parquet", {"id": [1]})
+    with pytest.raises(FileExistsError, match="neither empty nor a track store"):
+        preprocess(spark, f"{odd_dir}/raw_tracks.parquet", str(tmp_path))
+    assert pq.read_table(precious).num_rows == 1
+
+
+def test_a_store_whose_write_failed_is_not_read(spark, odd_dir, tmp_path):
+    tracks = read_tracks(spark, f"{odd_dir}/raw_tracks.parquet").selectExpr("*", "int(raise_error('outage')) AS trap")
+    with pytest.raises(PySparkException, match="outage"):
+        TrackStore(spark, str(tmp_path)).write(tracks)
+    with pytest.raises(ValueError, match="has not finished"):
+        TrackStore(spark, str(tmp_path)).tracks()
+
+
 def test_an_area_is_read_from_few_files_and_a_crowded_berth_is_split(spark, tmp_path):
     rng = random.Random(0)
     starts = [(rng.uniform(-170, 170), rng.uniform(-60, 60)) for _ in range(2000)] + [(100, 10)] * 1000
@@ -108,8 +124,10 @@ def test_a_geopackage_is_read_in_ranges_of_rows(spark, tmp_path):
     path = str(tmp_path / "tracks.gpkg")
     with closing(sqlite3.connect(path)) as package, package:
         package.executescript("""
-            CREATE TABLE gpkg_spatial_ref_sys AS SELECT 7 AS srs_id, 'epsg' AS organization, 4269 AS organization_coordsys_id;
-            CREATE TABLE gpkg_geometry_columns AS SELECT 'all tracks' AS table_name, 'Shape' AS column_name, 7 AS srs_id;
+            CREATE TABLE gpkg_spatial_ref_sys
+                AS SELECT 7 AS srs_id, 'epsg' AS organization, 4269 AS organization_coordsys_id;
+            CREATE TABLE gpkg_geometry_columns
+                AS SELECT 'all tracks' AS table_name, 'Shape' AS column_name, 7 AS srs_id;
             CREATE TABLE "all tracks" (fid INTEGER PRIMARY KEY, Shape MULTILINESTRING, Class TEXT(20), Beam REAL)""")
         package.executemany('INSERT INTO "all tracks" VALUES (?, ?, ?, ?)', rows)
 
@@ -123,7 +141,9 @@ def test_degrees_project_back_to_within_a_millimetre(spark, sample_dir):
     tracks = measured(read_tracks(spark, f"{sample_dir}/geo_tracks.parquet")).select("fid", "geometry")
     there_and_back = dict(valid_in(valid_in(tracks, Crs.WGS84)).select("fid", "geometry").collect())
     for fid, shape in tracks.collect():
-        before, after = ([axis for part in lines_of(s) for xy in part for axis in xy] for s in (shape, there_and_back[fid]))
+        before, after = (
+            [axis for part in lines_of(s) for xy in part for axis in xy] for s in (shape, there_and_back[fid])
+        )
         assert after == pytest.approx(before, abs=1e-3)
 
 

@@ -11,7 +11,9 @@ from wakemap.formats import wkb
 
 orders = st.sampled_from("<>")
 lines = st.builds(line, st.lists(st.tuples(st.floats(-180, 180), st.floats(-90, 90)), min_size=2, max_size=5), orders)
-shapes = lines | st.builds(lambda members, order: multi(*members, order=order), st.lists(lines, min_size=1, max_size=4), orders)
+shapes = lines | st.builds(
+    lambda members, order: multi(*members, order=order), st.lists(lines, min_size=1, max_size=4), orders
+)
 
 
 @st.composite

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakemap import queries
 from wakemap.canvas import Box
+from wakemap.functions.mercator import Crs
 from wakemap.plans.import_cells import import_cells
 from wakemap.plans.make_map import make_map
 from wakemap.plans.post_process import SCALES, post_process
@@ -43,9 +44,8 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate, project and spatially order delivered tracks into a track store."""
-    store = preprocess(
-        spark, options.input_file, options.output_file, first_files=options.first_files, file_count=options.file_count
-    )
+    choices = {"assumed_crs": Crs(options.crs), "first_files": options.first_files, "file_count": options.file_count}
+    store = preprocess(spark, options.input_file, options.output_file, **choices)
     print(f"{store.path}: {store.tracks().count()} tracks stored, {store.quarantine().count()} rows quarantined")
 
 
@@ -135,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_preprocess_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input-file", required=True, help="WKB Parquet, GeoParquet or GeoPackage")
     parser.add_argument("--output-file", required=True, help="folder of the track store")
+    systems = [crs.value for crs in Crs]
+    parser.add_argument("--crs", choices=systems, default=systems[0], help="for input that declares none")
     parser.add_argument("--first-files", "--partitions", type=int, help="trial run on this many input files")
     parser.add_argument("--file-count", type=int, help="number of files to write; by default Spark sizes them")
 

@@ -36,7 +36,8 @@ def encode_geometries(starts: np.ndarray, ends: np.ndarray, pieces_per_feature:
 
     data, word_bounds = _varints(words[needed])
     offsets = word_bounds[offsets_of(needed.sum(axis=1))[feature_bounds]].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(pieces_per_feature), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(pieces_per_feature), buffers)
 
 
 def encode_tile(layer: str, features: Iterable[tuple[int, int, bytes, dict]]) -> bytes:

@@ -14,14 +14,16 @@ from wakemap.sources.tables import cached
 ROUTE_ENDS = ("x0", "y0", "x1", "y1")
 
 
-def with_clusters(points: DataFrame, vector: str, clusters: int, name: str, seed: int = 0) -> DataFrame:
-    """Number, from 0, at most ``clusters`` groups of an array column. Equal vectors are trained on once, by weight."""
-    distinct = in_fixed_order(points.groupBy(vector).agg(F.count("*").cast("double").alias("weight")))
-    with cached(distinct.select(array_to_vector(vector).alias("features"), "weight")) as training:
-        if training.count() < 2:
+def with_clusters(points: DataFrame, vector: str, clusters: int, name: str, tries: int = 1) -> DataFrame:
+    """Number, from 0, at most ``clusters`` groups of an array column, by the tightest of several seeded ``tries``."""
+    features = array_to_vector(vector).alias("features")
+    with cached(in_fixed_order(points.select(vector)).select(features)) as training:
+        if not training.count():
             return points.withColumn(name, F.lit(0))
-        model = KMeans(k=clusters, weightCol="weight", predictionCol=name, initSteps=5, maxIter=50, seed=seed).fit(training)
-    return model.transform(points.withColumn("features", array_to_vector(vector))).drop("features")
+        models = [KMeans(k=clusters, predictionCol=name, initSteps=4, seed=seed).fit(training) for seed in range(tries)]
+    # Costs are compared to six digits, so that rounding cannot reorder two tries that found the same clusters.
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
+    return best.transform(points.select("*", features)).drop("features")
 
 
 def route_families(tracks: DataFrame, routes: int, *keep: str) -> DataFrame:
@@ -35,7 +37,8 @@ def route_families(tracks: DataFrame, routes: int, *keep: str) -> DataFrame:
 
 def route_legend(families: DataFrame) -> DataFrame:
     """Each route's mean ends and number of ``tracks``."""
-    return families.groupBy("route_no").agg(F.count("*").alias("tracks"), *(F.avg(end).alias(end) for end in ROUTE_ENDS))
+    mean_ends = (F.avg(end).alias(end) for end in ROUTE_ENDS)
+    return families.groupBy("route_no").agg(F.count("*").alias("tracks"), *mean_ends)
 
 
 def traffic_zones(counts: DataFrame, zones: int) -> tuple[DataFrame, DataFrame]:
@@ -46,20 +49,26 @@ def traffic_zones(counts: DataFrame, zones: int) -> tuple[DataFrame, DataFrame]:
     """
     counts = materialise(counts, "mix-counts")
     bands, dimensions = numbered(counts.select("category").distinct(), "band", "category")
-    pixels = (
-        lookup_join(counts, bands, ["category"])
-        .groupBy("gx", "gy")
-        .agg(F.sum("hits").alias("total"), F.expr("map_from_entries(collect_list(struct(band, hits))) AS hits"))
-        .selectExpr("gx", "gy", "total", f"transform(sequence(1L, {dimensions}), b -> coalesce(hits[b], 0) / total) AS mix")
-    )
-    clustered = with_clusters(materialise(pixels, "pixel-mixes"), "mix", zones, "cluster_no")
+    mixes = materialise(_mixes(lookup_join(counts, bands, ["category"]), dimensions), "pixel-mixes")
+    clustered = with_clusters(mixes, "mix", zones, "cluster_no", tries=3)
+
     shares = clustered.select("cluster_no", F.posexplode("mix").alias("place", "share"))
     means = shares.groupBy("cluster_no", F.expr("place + 1L AS band")).agg(F.avg("share").alias("mean_share"))
     means = materialise(means, "mean-mixes")
-    centres = means.groupBy("cluster_no").agg(F.expr("sort_array(collect_list(struct(band, mean_share))).mean_share AS mean"))
-    distance = "sqrt(aggregate(zip_with(mix, mean, (a, b) -> (a - b) * (a - b)), 0D, (sum, part) -> sum + part))"
-    zoned = clustered.join(F.broadcast(centres), "cluster_no")
-    return (
-        zoned.selectExpr("gx", "gy", "total", "cluster_no", f"{distance} AS mix_distance"),
-        means.join(bands, "band").select("cluster_no", "category", "mean_share"),
-    )
+    legend = means.join(bands, "band").select("cluster_no", "category", "mean_share")
+    return _with_distance_to_mean(clustered, means).select("gx", "gy", "total", "cluster_no", "mix_distance"), legend
+
+
+def _mixes(banded_counts: DataFrame, dimensions: int) -> DataFrame:
+    by_band = F.map_from_entries(F.collect_list(F.struct("band", "hits")))
+    pixels = banded_counts.groupBy("gx", "gy").agg(F.sum("hits").alias("total"), by_band.alias("hits"))
+    mix = f"transform(sequence(1L, {dimensions}), band -> coalesce(hits[band], 0) / total)"
+    return pixels.selectExpr("gx", "gy", "total", f"{mix} AS mix")
+
+
+def _with_distance_to_mean(clustered: DataFrame, means: DataFrame) -> DataFrame:
+    in_band_order = F.sort_array(F.collect_list(F.struct("band", "mean_share")))["mean_share"]
+    one_per_cluster = means.groupBy("cluster_no").agg(in_band_order.alias("mean"))
+    squares = F.zip_with("mix", "mean", lambda own, mean: (own - mean) * (own - mean))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return clustered.join(F.broadcast(one_per_cluster), "cluster_no").withColumn("mix_distance", distance)

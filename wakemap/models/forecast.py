@@ -8,7 +8,7 @@ import math
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions import clock, grid
@@ -18,6 +18,7 @@ HALF_LIFE_DAYS = 120
 # A tile's weekday counts as much as the common pattern once this many departures were expected on it.
 WEEKDAY_PRIOR = 100.0
 
+_WEEK_DAYS = 7
 _YEAR_DAYS = 365.25
 _RIDGE = 1.0
 
@@ -36,38 +37,45 @@ def daily_departures(tracks: DataFrame, zoom: int) -> DataFrame:
 def forecast_departures(daily: DataFrame, first_day: date, last_day: date, days_ahead: int) -> DataFrame:
     """``forecast`` and ``actual`` for the days after ``last_day``, for each tile with a departure in training."""
     training_days = (last_day - first_day).days + 1
-    daily = materialise(daily.where(F.col("start_date").between(first_day, last_day + timedelta(days_ahead))), "departures")
+    in_period = F.col("start_date").between(first_day, last_day + timedelta(days_ahead))
+    daily = materialise(daily.where(in_period), "departures")
     training = daily.withColumn("day", F.datediff("start_date", F.lit(first_day))).where(F.col("day") < training_days)
 
     # One total per calendar day, whatever the number of tracks and tiles.
     day_totals = dict(training.groupBy("day").agg(F.sum("actual")).collect())
     curve = _calendar_curve(np.array([day_totals.get(day, 0) for day in range(training_days)]), days_ahead)
-    days = np.arange(training_days)
-    exposure = np.bincount(days % 7, curve[:training_days] * 0.5 ** ((training_days - days) / HALF_LIFE_DAYS), 7)
-
-    recent = F.col("actual") * F.pow(0.5, (training_days - F.col("day")) / HALF_LIFE_DAYS)
-    by_weekday = F.array(*(F.sum(F.when(F.col("day") % 7 == weekday, recent).otherwise(0)) for weekday in range(7)))
-    tiles = training.groupBy("tx", "ty").agg((F.sum(recent) / float(exposure.sum())).alias("level"), by_weekday.alias("seen"))
+    tiles = _tile_factors(training, curve[:training_days])
 
     ahead = tiles.select("*", F.posexplode(F.lit(curve[training_days:].tolist())).alias("lead", "curve"))
-    weekday = (F.col("lead") + training_days) % 7
-    expected = F.col("level") * F.lit(exposure.tolist())[weekday]
-    own_habit = (F.col("seen")[weekday] + WEEKDAY_PRIOR) / (expected + WEEKDAY_PRIOR)
-    forecasts = ahead.select(
-        "tx",
-        "ty",
-        F.date_add(F.lit(last_day), F.col("lead") + 1).alias("start_date"),
-        (F.col("level") * F.col("curve") * own_habit).alias("forecast"),
+    forecasts = ahead.withColumns(
+        {
+            "start_date": F.date_add(F.lit(last_day), F.col("lead") + 1),
+            "forecast": F.col("curve") * F.col("factors")[(F.col("lead") + training_days) % _WEEK_DAYS],
+        }
     )
     compared = forecasts.join(daily, ["tx", "ty", "start_date"], "left").fillna({"actual": 0})
     return compared.select("tx", "ty", "start_date", "actual", "forecast")
 
 
+def _tile_factors(training: DataFrame, curve: np.ndarray) -> DataFrame:
+    """Per tile, what to multiply the curve by on each day of the week. Recent days count for more."""
+    days = np.arange(len(curve))
+    exposure = np.bincount(days % _WEEK_DAYS, curve * 0.5 ** ((len(curve) - days) / HALF_LIFE_DAYS), _WEEK_DAYS)
+    departures = F.col("actual") * F.pow(0.5, (len(curve) - F.col("day")) / HALF_LIFE_DAYS)
+    level = F.sum(departures) / float(exposure.sum())
+
+    def factor(weekday: int) -> Column:
+        seen = F.sum(F.when(F.col("day") % _WEEK_DAYS == weekday, departures).otherwise(0))
+        return level * (seen + WEEKDAY_PRIOR) / (level * float(exposure[weekday]) + WEEKDAY_PRIOR)
+
+    return training.groupBy("tx", "ty").agg(F.array(*map(factor, range(_WEEK_DAYS))).alias("factors"))
+
+
 def _calendar_curve(totals: np.ndarray, days_ahead: int) -> np.ndarray:
     """Relative traffic on the training days and those ahead, by ridge regression on the logarithm of the totals."""
     days = np.arange(len(totals) + days_ahead)
     angle = 2 * math.pi * days / _YEAR_DAYS
-    terms = np.column_stack([days[:, None] % 7 == np.arange(7), np.cos(angle), np.sin(angle)])
+    terms = np.column_stack([days[:, None] % _WEEK_DAYS == np.arange(_WEEK_DAYS), np.cos(angle), np.sin(angle)])
     known, logs = terms[: len(totals)], np.log1p(totals)
     weights = np.linalg.solve(known.T @ known + _RIDGE * np.eye(terms.shape[1]), known.T @ (logs - logs.mean()))
     return np.exp(terms @ weights)

@@ -1,10 +1,20 @@
 """What makes model training repeatable."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakemap.session import task_count
 
+COPIES_PER_BUNDLE = 10_000
+
 
 def in_fixed_order(rows: DataFrame) -> DataFrame:
-    """Place every row by its content alone. Seeded sampling then draws the same rows in every run and retry."""
-    return rows.repartition(task_count(rows.sparkSession), *rows.columns).sortWithinPartitions(*rows.columns)
+    """Place every row by its content alone. Seeded sampling then draws the same rows in every run and retry.
+
+    Equal rows travel as counted bundles, so that a very common row does not land in a single task.
+    """
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_BUNDLE)))
+    bundles = rows.groupBy(*rows.columns).count().withColumn("first_copy", firsts)
+    placed = bundles.repartition(task_count(rows.sparkSession), *bundles.columns).sortWithinPartitions(*bundles.columns)
+    copies = f"explode(sequence(1, least(count - first_copy, {COPIES_PER_BUNDLE})))"
+    return placed.selectExpr("*", copies).select(*rows.columns)

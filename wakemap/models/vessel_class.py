@@ -38,7 +38,7 @@ def train(tracks: DataFrame, trees: int = 20, depth: int = 7, seed: int = 0) ->
 
 
 def fill_classes(tracks: DataFrame, model: PipelineModel | None, *keep: str) -> DataFrame:
-    """Per measured track: whether it is ``labelled``, its ``predicted`` class, and one of the two as ``filled_group``."""
+    """Per measured track: whether it is ``labelled``, its ``predicted`` class, and the ``filled_group`` to use."""
     features = _features()
     unlabelled = tracks.withColumns(features).select(
         *keep, *features, is_labelled().alias("labelled"), F.col("vessel_group").alias("declared")
@@ -63,6 +63,7 @@ def _features() -> dict[str, Column]:
         "day_of_week": F.weekday(clock.utc_date("start_time")) + 1,
     }
     known = {
-        name: F.when((value > 0) & (value < float("inf")), value).otherwise(_UNKNOWN) for name, value in measurements.items()
+        name: F.when((value > 0) & (value < float("inf")), value).otherwise(_UNKNOWN)
+        for name, value in measurements.items()
     }
     return {**known, "home_x": F.col("start_x"), "home_y": F.col("start_y")}

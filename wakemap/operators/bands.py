@@ -4,7 +4,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakemap.formats import geotiff
@@ -62,24 +62,20 @@ def dense_blocks(counts: DataFrame, side: int = 32, tile_size: int = grid.TILE_S
         values[np.repeat(np.arange(len(cells)), cells.value_lengths()), place] = hits
         return pa.ListArray.from_arrays(np.arange(0, values.size + 1, side * side, np.int32), values.ravel())
 
-    cell = F.expr(f"struct(int(gy % {side} * {side} + gx % {side}) AS place, hits)")
     return (
         counts.withColumns(grid.tile_of_pixel(tile_size))
         .repartition(task_count(counts.sparkSession), "tx", "ty")
         .withColumns({"block_x": grid.block_of("gx", side), "block_y": grid.block_of("gy", side)})
         .groupBy("tx", "ty", "block_x", "block_y", "category")
-        .agg(F.collect_list(cell).alias("cells"))
+        .agg(F.collect_list(F.struct(_place_in_square(side), "hits")).alias("cells"))
         .withColumn("band", F.dense_rank().over(Window.partitionBy("tx", "ty").orderBy("category")))
         .withColumn("cell_values", F.arrow_udf(fill, "array<float>")("cells"))
         .drop("cells")
     )
 
 
-def geotiff_tiles(pixels: DataFrame, zoom: int, tile_size: int = grid.TILE_SIZE, value: str = "hits") -> DataFrame:
-    """One ``tiff`` per tile with a band per category, its georeference, and a summary of its ``bands``.
-
-    Pixels without categories give a single band named after their value.
-    """
+def geotiff_tiles(pixels: DataFrame, zoom: int, tile_size: int = grid.TILE_SIZE) -> DataFrame:
+    """One ``tiff`` per tile with a band of ``value`` per category, its georeference, and a summary of its ``bands``."""
     map_tiles = grid.tiles_across(zoom)
     pixel_m = WORLD_M / (map_tiles * tile_size)
 
@@ -112,19 +108,17 @@ def geotiff_tiles(pixels: DataFrame, zoom: int, tile_size: int = grid.TILE_SIZE,
         bands array<struct<category: string, pixels: bigint, value_sum: double>>, tiff binary"""
     return (
         pixels.withColumns(grid.tile_of_pixel(tile_size))
-        .selectExpr(
-            "tx",
-            "ty",
-            "category" if "category" in pixels.columns else f"'{value}' AS category",
-            f"int(gy % {tile_size} * {tile_size} + gx % {tile_size}) AS place",
-            f"float({value}) AS value",
-        )
+        .select("tx", "ty", "category", _place_in_square(tile_size), F.col("value").cast("float"))
         .repartition(task_count(pixels.sparkSession), "tx", "ty")
         .groupBy("tx", "ty")
         .applyInArrow(pack, schema)
     )
 
 
+def _place_in_square(side: int) -> Column:
+    return F.expr(f"int(gy % {side} * {side} + gx % {side}) AS place")
+
+
 def _dense(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     band = np.zeros(size * size, np.float32)
     band[places] = values

@@ -29,30 +29,16 @@ def connected_pixels(
     between patches of adjacent blocks are merged further. Sizes go through patches too, so a component
     that spans the map is never gathered in one task.
     """
-    halo_px = math.isqrt(distance_squared)
-    onward = [offset for offset in graph.offsets_within(distance_squared) if offset > 0]
-
-    def find_patches(block: pa.Table) -> pa.Table:
-        block = block.sort_by("node")
-        nodes = block["node"].to_numpy()
-        everyone = roots = np.arange(len(nodes))
-        for offset in onward:
-            roots = _united(roots, everyone, graph.neighbour_places(nodes, offset))
-        return block.select(["node", "weight", "is_home"]).append_column("patch", pa.array(nodes[roots]))
-
-    nodes = pixels.select("gx", "gy", graph.node_of().alias("node"), F.col(weight).cast("long").alias("weight"))
-    is_home = F.expr(f"gx div {block_px} = block_x AND gy div {block_px} = block_y")
-    blocks = graph.per_block(graph.in_blocks(nodes, block_px, halo_px).withColumn("is_home", is_home).drop("gx", "gy"))
-    found = materialise(blocks.applyInArrow(find_patches, "node long, weight long, is_home boolean, patch long"), "patches")
-
+    found = materialise(_patches_by_block(pixels, weight, distance_squared, block_px), "patches")
     members = found.where("is_home")
     guests = found.where("NOT is_home").selectExpr("node", "patch AS other")
     links = members.join(guests, "node").select("patch", "other")
+
     patches = members.groupBy("patch").agg(F.count("*").alias("pixels"), F.sum("weight").alias("weight"))
-    patches = _with_roots(patches, links, block_px, max_links)
-    sizes = patches.groupBy("root").agg(F.sum("pixels").alias("component_pixels"), F.sum("weight").alias("component_weight"))
+    rooted = _with_roots(patches, links, block_px, max_links)
+    sizes = rooted.groupBy("root").agg(*(F.sum(name).alias(f"component_{name}") for name in ("pixels", "weight")))
     return (
-        members.join(patches.select("patch", "root").join(sizes, "root"), "patch")
+        members.join(rooted.select("patch", "root").join(sizes, "root"), "patch")
         .withColumns({**graph.pixel_of("node"), **graph.pixel_of("root", "root_")})
         .select("gx", "gy", "root_gx", "root_gy", "component_pixels", "component_weight")
     )
@@ -79,6 +65,24 @@ def density_clusters(pixels: DataFrame, weight: str, distance_squared: int, min_
     return judged.join(clusters, ["gx", "gy"], "left")
 
 
+def _patches_by_block(pixels: DataFrame, weight: str, distance_squared: int, block_px: int) -> DataFrame:
+    """Each pixel with its ``patch`` in every block that sees it: the one where it ``is_home``, and those next door."""
+    onward = [offset for offset in graph.offsets_within(distance_squared) if offset > 0]
+
+    def find_patches(block: pa.Table) -> pa.Table:
+        block = block.sort_by("node")
+        nodes = block["node"].to_numpy()
+        everyone = roots = np.arange(len(nodes))
+        for offset in onward:
+            roots = _united(roots, everyone, graph.neighbour_places(nodes, offset))
+        return block.drop_columns(graph.BLOCK).append_column("patch", pa.array(nodes[roots]))
+
+    copies = graph.in_blocks(pixels.withColumn("node", graph.node_of()), block_px, math.isqrt(distance_squared))
+    is_home = f"gx div {block_px} = block_x AND gy div {block_px} = block_y"
+    rows = copies.selectExpr(*graph.BLOCK, "node", f"bigint({weight}) AS weight", f"{is_home} AS is_home")
+    return graph.per_block(rows).applyInArrow(find_patches, "node long, weight long, is_home boolean, patch long")
+
+
 def _near_pairs(pixels: DataFrame, others: DataFrame, distance_squared: int) -> DataFrame:
     """Distinct pixels with the ``others`` near them, whose columns get the prefix ``near_``.
 

@@ -1,6 +1,6 @@
 """Where vessels come close to each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions import clock, mercator
@@ -14,7 +14,9 @@ _AXES = ("ex", "ey", "ez")
 _ROUNDING_SLACK_M = 0.001
 
 
-def encounters(fixes: DataFrame, max_distance_m: float, zoom: int, vessels_per_salt: int = VESSELS_PER_SALT) -> DataFrame:
+def encounters(
+    fixes: DataFrame, max_distance_m: float, zoom: int, vessels_per_salt: int = VESSELS_PER_SALT
+) -> DataFrame:
     """Pairs of vessels whose first fixes of the same clock minute are at most ``max_distance_m`` apart.
 
     A pair comes once, at the pixel of its smaller ``vessel_id``, with ``other_id`` and ``distance_m``.
@@ -22,20 +24,15 @@ def encounters(fixes: DataFrame, max_distance_m: float, zoom: int, vessels_per_s
     care at the poles or at longitude 180. A crowded cube is dealt over several tasks.
     """
     reach = max_distance_m + _ROUNDING_SLACK_M
-    side = 2 * reach
-    firsts = fixes.groupBy("vessel_id", clock.slot_of("reported_at", clock.MINUTE_S).alias("minute")).agg(
-        *(F.min_by(name, "reported_at").alias(name) for name in ("lon", "lat"))
-    )
-    lon, lat = F.radians("lon"), F.radians("lat")
-    direction = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    in_space = {axis: part * mercator.MEAN_EARTH_RADIUS_M for axis, part in zip(_AXES, direction, strict=True)}
-    points = materialise(with_pixel(firsts, zoom).withColumns(in_space), "minute-fixes")
+    points = materialise(_in_space(with_pixel(_first_of_each_minute(fixes), zoom)), "minute-fixes")
 
-    own = points.withColumns({f"{axis}_cube": F.floor(F.col(axis) / side) for axis in _AXES})
-    others = points.selectExpr("minute", "vessel_id AS other_id", *(f"{c} AS other_{c}" for c in ("lon", "lat", *_AXES)))
+    def cube(axis: str, shift: float = 0) -> Column:
+        return F.floor((F.col(axis) + shift) / (2 * reach))
+
+    own, others = points.withColumns({f"{axis}_cube": cube(axis) for axis in _AXES}), points.drop("gx", "gy")
     for axis in _AXES:
-        ends = (F.floor((F.col(f"other_{axis}") + shift) / side) for shift in (-reach, reach))
-        others = others.withColumn(f"{axis}_cube", F.explode(F.sequence(*ends)))
+        others = others.withColumn(f"{axis}_cube", F.explode(F.sequence(cube(axis, -reach), cube(axis, reach))))
+    others = others.withColumnsRenamed({"vessel_id": "other_id", **{c: f"other_{c}" for c in ("lon", "lat", *_AXES)}})
 
     chord_squared = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in _AXES)
     return (
@@ -54,3 +51,18 @@ def encounter_density(encounters: DataFrame) -> DataFrame:
         F.count_distinct("vessel_id", "other_id").alias("vessel_pairs"),
         F.min("distance_m").alias("min_distance_m"),
     )
+
+
+def _first_of_each_minute(fixes: DataFrame) -> DataFrame:
+    minute = clock.slot_of("reported_at", clock.MINUTE_S).alias("minute")
+    place = (F.min_by(name, "reported_at").alias(name) for name in ("lon", "lat"))
+    return fixes.groupBy("vessel_id", minute).agg(*place)
+
+
+def _in_space(points: DataFrame) -> DataFrame:
+    """Add metres from the centre of the Earth along the three ``_AXES``."""
+    lon, lat = F.radians("lon"), F.radians("lat")
+    direction = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return points.withColumns(
+        {axis: part * mercator.MEAN_EARTH_RADIUS_M for axis, part in zip(_AXES, direction, strict=True)}
+    )

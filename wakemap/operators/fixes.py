@@ -25,7 +25,8 @@ def valid_reports(reports: DataFrame) -> DataFrame:
 def fixes(reports: DataFrame, *values: str, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per vessel and time, with ``lon``, ``lat`` and the other ``values`` of its smallest ``report_id``."""
     firsts = (F.min_by(name, "report_id").alias(name) for name in ("lon", "lat", *values))
-    return valid_reports(reports).groupBy(*per, "vessel_id", "reported_at").agg(F.min("report_id").alias("report_id"), *firsts)
+    heard = valid_reports(reports).groupBy(*per, "vessel_id", "reported_at")
+    return heard.agg(F.min("report_id").alias("report_id"), *firsts)
 
 
 def with_pixel(points: DataFrame, zoom: int, tile_size: int = grid.TILE_SIZE) -> DataFrame:
@@ -101,13 +102,15 @@ def assemble_tracks(fixes: DataFrame, max_line_vertices: int = MAX_LINE_VERTICES
         .withColumn("part", grid.block_of(vertices_before, max_line_vertices))
         .select("vessel_id", "first_time", "start_time", "part")
     )
-    parts = (
+    in_order = F.sort_array(F.collect_list(F.struct("first_time", "lead_in", "points")))
+    return (
         pieces.join(owners.hint("shuffle_hash"), ["vessel_id", "first_time"])
         .groupBy("vessel_id", "start_time", "part")
-        .agg(*_track_statistics(), F.sort_array(F.collect_list(F.struct("first_time", "lead_in", "points"))).alias("pieces"))
-        .withColumn("points", F.expr("concat(pieces[0].lead_in, flatten(pieces.points))"))
+        .agg(*_track_statistics(), in_order.alias("pieces"))
+        .where("n_vertices > 1 OR part > 0")
+        .withColumn("shape", shapes.line_string(F.expr("concat(pieces[0].lead_in, flatten(pieces.points))")))
+        .drop("pieces")
     )
-    return parts.where("size(points) > 1").withColumn("shape", shapes.line_string(F.col("points"))).drop("pieces", "points")
 
 
 def whole_tracks(parts: DataFrame) -> DataFrame:

@@ -20,10 +20,8 @@ def split_at(segments: DataFrame, jumps: DataFrame, track_key: str) -> DataFrame
     and the segments need no shuffle.
     """
     key = [track_key, "line_no", "segment_no"]
-    marks = (
-        jumps.selectExpr(track_key, "line_no", "stack(2, segment_no, true, segment_no + 1, false) AS (segment_no, is_jump)")
-        .groupBy(*key)
-        .agg(F.bool_or("is_jump").alias("is_jump"))
-    )
+    jump_and_successor = "stack(2, segment_no, true, segment_no + 1, false) AS (segment_no, is_jump)"
+    marked = jumps.selectExpr(track_key, "line_no", jump_and_successor)
+    marks = marked.groupBy(*key).agg(F.bool_or("is_jump").alias("is_jump"))
     kept = segments.join(marks, key, "left").where("is_jump IS NOT TRUE")
     return kept.withColumn("opens_line", F.expr("opens_line OR is_jump IS NOT NULL")).drop("is_jump")

@@ -37,7 +37,8 @@ def with_cover(boxes: DataFrame) -> DataFrame:
         "last_tx": grid.cell_x(box.xmax, tiles),
         "last_ty": grid.cell_y(box.ymin, tiles),
     }
-    return boxes.withColumns(sides).selectExpr("*", "(last_tx - first_tx + 1) * (last_ty - first_ty + 1) AS cover_tiles")
+    count = F.expr("(last_tx - first_tx + 1) * (last_ty - first_ty + 1)")
+    return boxes.withColumns(sides).withColumn("cover_tiles", count)
 
 
 def cover_tiles(boxes: DataFrame, *keep: str) -> DataFrame:
@@ -71,7 +72,8 @@ def points_in_regions(points: DataFrame, regions: DataFrame) -> DataFrame:
     )
     cells = {"lon_cell": cell("lon"), "lat_cell": cell("lat")}
     candidates = lookup_join(points.withColumns(cells), boxes, list(cells))
-    return candidates.where("lon BETWEEN west AND east AND lat BETWEEN south AND north").select("region_id", *points.columns)
+    inside = candidates.where("lon BETWEEN west AND east AND lat BETWEEN south AND north")
+    return inside.select("region_id", *points.columns)
 
 
 def draw_regions(segments: DataFrame, regions: DataFrame, tile_size: int = grid.TILE_SIZE) -> DataFrame:

@@ -40,13 +40,14 @@ def distances_to_hubs(pixels: DataFrame, block_px: int = graph.BLOCK_PX, halo_px
         settled = graph.per_block(work).applyInArrow(_settle, "node long, steps long, hub long, by_x long, by_y long")
         news = materialise(settled, "hub-distances")
         known = known.unionByName(news.drop("by_x", "by_y"))
-        stirred = graph.in_blocks(news, block_px, halo_px).where("block_x != by_x OR block_y != by_y")
+        heard = graph.in_blocks(news, block_px, halo_px)
+        stirred = heard.where("block_x != by_x OR block_y != by_y").select(*graph.BLOCK)
         if stirred.isEmpty():
             break
         passes += 1
         if passes % _PASSES_PER_COMPACTION == 0:
             known = materialise(_best(known), "hub-distances")
-        work = graph.in_blocks(known, block_px, halo_px).join(stirred.select(*graph.BLOCK).distinct(), graph.BLOCK, "semi")
+        work = graph.in_blocks(known, block_px, halo_px).join(stirred.distinct(), graph.BLOCK, "semi")
 
     reached = _best(known).withColumn("hub", F.when(F.col("steps") < _UNREACHED, F.col("hub")))
     return reached.withColumns({**graph.pixel_of("node"), **graph.pixel_of("hub", "hub_")}).selectExpr(

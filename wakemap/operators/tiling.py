@@ -72,8 +72,8 @@ def occupancy(segments: DataFrame, box: Box, zooms: Sequence[int], tile_size: in
     """
     covers = [Canvas.covering(box, zoom) for zoom in sorted(zooms)]
     finest = covers[-1].zoom
-    rows = ", ".join(f"struct({c.zoom}, {c.tiles}L, {c.first_tx}, {c.first_ty}, {c.last_tx}, {c.last_ty})" for c in covers)
-    each_cover = f"inline(array({rows})) AS (zoom, cover_tiles, first_tx, first_ty, last_tx, last_ty)"
+    rows = (f"struct({c.zoom}, {c.tiles}L, {c.first_tx}, {c.first_ty}, {c.last_tx}, {c.last_ty})" for c in covers)
+    each_cover = f"inline(array({', '.join(rows)})) AS (zoom, cover_tiles, first_tx, first_ty, last_tx, last_ty)"
     occupied = (
         touched_tiles(segments, covers[0].at_zoom(finest))
         .select("tx", "ty")

@@ -39,6 +39,12 @@ def measured(tracks: DataFrame) -> DataFrame:
     return inspected(tracks).where("reason IS NULL").drop("reason")
 
 
+def invalid_shapes(tracks: DataFrame) -> DataFrame:
+    """The rows that are no valid tracks, with the ``reason`` and their unchanged bytes as ``rejected_shape``."""
+    invalid = inspected(tracks).where("reason IS NOT NULL").drop(*shapes.MEASURES)
+    return invalid.withMetadata(GEOMETRY, {}).withColumnRenamed(GEOMETRY, "rejected_shape")
+
+
 def reprojected(tracks: DataFrame, target: Crs = Crs.MERCATOR) -> DataFrame:
     """Like ``inspected``, with geometry and measures in ``target``. Invalid bytes move to ``rejected_shape``."""
     source = tracks.drop("rejected_shape").withColumnRenamed(GEOMETRY, "rejected_shape")

@@ -21,7 +21,7 @@ def partial_visits(sightings: DataFrame) -> DataFrame:
 
     This leaves even the busiest vessel 48 rows per region and day for ``merge_visits`` to put in order.
     """
-    spans = sightings.withColumns({"first_seen": F.col("reported_at"), "last_seen": F.col("reported_at"), "sightings": F.lit(1)})
+    spans = sightings.selectExpr("*", "reported_at AS first_seen", "reported_at AS last_seen", "1 AS sightings")
     return _summed(spans, clock.slot_of("reported_at", MAX_GAP_S))
 
 

@@ -15,6 +15,6 @@ def make_map(spark: SparkSession, settings: Settings, output_dir: str) -> DataFr
 
     Each stage reads what the one before wrote, so any of them can be rerun alone.
     """
-    store = preprocess(spark, settings.input_file, f"{output_dir}/tracks")
+    store = preprocess(spark, settings.input_file, f"{output_dir}/tracks", assumed_crs=settings.assumed_crs)
     run = render(spark, replace(settings, input_file=store.path), output_dir)
     return post_process(spark, run.path)

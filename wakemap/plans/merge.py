@@ -57,17 +57,19 @@ def add_counts(commit: Commit, counts: DataFrame, tile_size: int = grid.TILE_SIZ
 def upsert_tracks(commit: Commit, tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add a delivery's new and newer tracks to a commit; return them and the stored versions they replace.
 
-    Only the key columns of the store are read to decide, and replaced versions are listed, not rewritten.
+    Only the store's key columns, within the delivery's range of ids, are read to decide. Replaced versions
+    are listed, not rewritten.
     """
     version = F.struct(*VERSION_ORDER)
+    in_range = F.col("track_id").between(*tracks.agg(F.min("track_id"), F.max("track_id")).first())
     with cached(reprojected(tracks)) as checked:
         commit.add("quarantine", checked.where("reason IS NOT NULL").drop(GEOMETRY, *shapes.MEASURES))
         valid = checked.where("reason IS NULL").drop("reason", "rejected_shape")
-        stored = _current_tracks(commit.before, like=valid).join(valid.select("track_id"), "track_id", "semi")
+        stored = _current_tracks(commit.before, like=valid).where(in_range).join(valid, "track_id", "semi")
         rivals = newest_versions(valid).join(stored.select("track_id", version.alias("replaces")), "track_id", "left")
         added = commit.add("tracks", rivals.where(F.isnull("replaces") | (version > F.col("replaces"))))
     replaced = commit.add("replaced", added.where("replaces IS NOT NULL").select("replaces.record_id"))
-    return added, commit.before.rows("tracks", like=added).join(replaced, "record_id", "semi")
+    return added, commit.before.rows("tracks", like=added).where(in_range).join(replaced, "record_id", "semi")
 
 
 def _current_tracks(snapshot: Snapshot, like: DataFrame | None = None) -> DataFrame:

@@ -1,25 +1,21 @@
 """The post-process job: from a run's base zoom to a pyramid of map images and band rasters."""
 
-import logging
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakemap.functions import grid
 from wakemap.operators import pyramid
-from wakemap.operators.bands import geotiff_tiles
 from wakemap.operators.images import tile_images
 from wakemap.operators.scales import with_level_scales
 from wakemap.palettes import Palette
+from wakemap.plans.export_rasters import export_geotiffs
 from wakemap.settings import palette_of
 from wakemap.sources import files
 from wakemap.sources.count_store import CountStore, bands_of, value_of
 from wakemap.sources.file_sink import write_files
 from wakemap.sources.run_folder import RunFolder
 
-log = logging.getLogger(__name__)
-
 SCALES = ("robust_max", "global_max")
 
 
@@ -76,35 +72,5 @@ def write_images(
     scaled = totals.withColumn("scale", F.col(scale).cast("double"))
     images = tile_images(scaled, palette, run.counts.tile_size, log_scale=log_scale)
     path = F.format_string("png/%d/%d/%d.png", "zoom", "tx", "ty")
-    index = write_files(images.withColumn("path", path), "png", run.path, "images")
+    index = write_files(images.withColumn("path", path), "png", run.path, "png_index")
     return index.select("zoom", "tx", "ty", "path", "scale", "pixels", "hits", "alpha_sum")
-
-
-def export_geotiffs(run: RunFolder, zoom: int) -> DataFrame:
-    """Write one GeoTIFF per tile of a level, and return one row per band written.
-
-    A tile that fails keeps its ``error`` in the run's ``rasters`` table and does not stop the others.
-    """
-    pixels = run.counts.read(zoom)
-    rasters = geotiff_tiles(pixels, zoom, run.counts.tile_size, value_of(pixels))
-    path = F.format_string("tiff/%s.tif", grid.tile_name(zoom, "tx", "ty"))
-    index = write_files(rasters.withColumn("path", path), "tiff", run.path, "rasters", keep_going=True)
-    if failed := index.where("error IS NOT NULL").count():
-        log.warning("%d tiles could not be exported; see %s/rasters", failed, run.path)
-    bands = index.where("error IS NULL").select("*", F.posexplode("bands").alias("place", "summary"))
-    return bands.selectExpr("tx", "ty", "place + 1 AS band", "path", "summary.*", "left_m", "top_m", "pixel_m")
-
-
-def inventory(run: RunFolder) -> DataFrame:
-    """What a run folder holds per zoom: ``image_tiles`` on disk, ``count_tiles`` and their ``hits``."""
-    counts = run.counts.read()
-    held = counts.groupBy("zoom", "tx", "ty").agg(F.sum(value_of(counts)).alias("hits"), F.lit(False).alias("is_image"))
-    if files.exists(run.spark, f"{run.path}/png"):
-        pngs = run.spark.read.load(f"{run.path}/png", "binaryFile", pathGlobFilter="*.png", recursiveFileLookup=True)
-        zoom = F.element_at(F.split("path", "/"), -3).cast("int")
-        held = held.unionByName(pngs.select(zoom.alias("zoom"), F.lit(True).alias("is_image")), allowMissingColumns=True)
-    return held.groupBy("zoom").agg(
-        F.count_if("is_image").alias("image_tiles"),
-        F.count_if(~F.col("is_image")).alias("count_tiles"),
-        F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"),
-    )

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
+from wakemap.functions.mercator import Crs
 from wakemap.operators.tracks import crs_of
 from wakemap.sources.track_store import TrackStore
 from wakemap.sources.tracks import read_tracks
@@ -12,14 +13,21 @@ log = logging.getLogger(__name__)
 
 
 def preprocess(
-    spark: SparkSession, source: str, target: str, *, first_files: int | None = None, file_count: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    assumed_crs: Crs = Crs.NAD83,
+    first_files: int | None = None,
+    file_count: int | None = None,
 ) -> TrackStore:
     """Validate, project and spatially order the tracks at ``source`` into a store at ``target``.
 
-    Invalid rows are quarantined with a reason and never stop the job. A rerun replaces the store.
-    ``first_files`` limits a trial run to the first input files; ``file_count`` fixes the number of output files.
+    Invalid rows are quarantined with a reason and never stop the job. A rerun replaces the store, and
+    any other content of ``target`` is refused. ``assumed_crs`` is for input that declares no coordinate
+    system, ``first_files`` limits a trial run, and ``file_count`` fixes the number of output files.
     """
-    tracks = read_tracks(spark, source, first_files)
+    tracks = read_tracks(spark, source, assumed_crs, first_files)
     log.info("preprocessing %s (%s) into %s", source, crs_of(tracks).value, target)
     store = TrackStore(spark, target)
     store.write(tracks, file_count)

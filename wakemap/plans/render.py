@@ -79,7 +79,7 @@ def _tracks_near(spark: SparkSession, settings: Settings, canvas: Canvas) -> Dat
         # Tracks that jump across the ocean share files, and each draws thousands of times the usual pixels.
         is_long = F.col("planar_length") > LONG_TRACK_PX * WORLD_M / canvas.map_pixels
         return spread(store.tracks(near=canvas.in_metres(margin_px=coverage.reach_px(settings.line_width))), is_long)
-    tracks = read_tracks(spark, settings.input_file)
+    tracks = read_tracks(spark, settings.input_file, settings.assumed_crs)
     if (crs := crs_of(tracks)) is not Crs.MERCATOR:
         log.warning("%s is in %s, not Web Mercator; projecting it while drawing", settings.input_file, crs.value)
     return spread(tracks)

@@ -18,7 +18,8 @@ FROM counts WHERE zoom = 7 GROUP BY gx, gy
 
 BUSIEST_PIXELS = f"""
 WITH {CELLS},
-ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY hits DESC, gy, gx) AS place FROM counts WHERE zoom = 7),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY category ORDER BY hits DESC, gy, gx) AS place FROM counts WHERE zoom = 7),
 best_around AS (
     SELECT category, gx + around % 3 - 1 AS gx, gy + around // 3 - 1 AS gy, min(place) AS place
     FROM (SELECT *, unnest(range(9)) AS around FROM ranked) GROUP BY 1, 2, 3)
@@ -43,7 +44,8 @@ inside AS (
     FROM regions LEFT JOIN footprints ON lon BETWEEN west AND east AND lat BETWEEN south AND north),
 leaders AS (
     SELECT region_id, first(category ORDER BY hits DESC, category) AS top_category
-    FROM (SELECT region_id, category, sum(hits) AS hits FROM inside JOIN counts USING (gx, gy) WHERE zoom = 7 GROUP BY ALL)
+    FROM (SELECT region_id, category, sum(hits) AS hits FROM inside JOIN counts USING (gx, gy) WHERE zoom = 7
+        GROUP BY ALL)
     GROUP BY region_id)
 SELECT region_id, count(total) AS pixels, coalesce(sum(total), 0)::BIGINT AS hits, max(total) AS max_total,
     median(total) AS median_total, top_category

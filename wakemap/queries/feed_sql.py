@@ -9,7 +9,8 @@ _DECIMAL = r"'-?[0-9]+(\.[0-9]+)?'"
 INGEST_REPORT_CSV = f"""
 WITH lines AS (SELECT line_id, if(ends_with(raw_line, chr(13)), raw_line[:-2], raw_line) AS line FROM report_lines),
 split AS (
-    SELECT *, [if(starts_with(c, '"'), replace(c[2:-2], '""', '"'), c) FOR c IN [m.a, m.b, m.c, m.d, m.e, m.f, m.g]] AS f
+    SELECT *, [if(starts_with(c, '"'), replace(c[2:-2], '""', '"'), c) FOR c IN [m.a, m.b, m.c, m.d, m.e, m.f, m.g]]
+        AS f
     FROM (SELECT *, regexp_extract(line, '^{_SEVEN_FIELDS}$', ['a', 'b', 'c', 'd', 'e', 'f', 'g']) AS m FROM lines)),
 judged AS MATERIALIZED (
     SELECT line_id, f, CASE
@@ -32,7 +33,8 @@ SELECT * EXCLUDE (f) FROM judged LEFT JOIN typed USING (line_id)
 
 BUILD_TRACKS_FROM_REPORTS = f"""
 WITH {FIXES}
-SELECT vessel_id, make_timestamp(min(micros)) AS start_time, make_timestamp(max(micros)) AS end_time, count(*) AS n_vertices,
+SELECT vessel_id, make_timestamp(min(micros)) AS start_time, make_timestamp(max(micros)) AS end_time,
+    count(*) AS n_vertices,
     sum({great_circle("lon", "lat", "lon1", "lat1")}) FILTER (lon1 IS NOT NULL) AS ground_m,
     min(lon) AS west, min(lat) AS south, max(lon) AS east, max(lat) AS north
 FROM strides GROUP BY vessel_id, line_no HAVING n_vertices > 1
@@ -50,7 +52,8 @@ GROUP BY ALL
 
 VESSEL_TIME_DENSITY = f"""
 WITH {FIXES}
-SELECT {_PIXEL}, count(*) AS fixes, count(DISTINCT vessel_id) AS vessels, coalesce(sum(stride_micros), 0) / 1e6 AS dwell_s,
+SELECT {_PIXEL}, count(*) AS fixes, count(DISTINCT vessel_id) AS vessels,
+    coalesce(sum(stride_micros), 0) / 1e6 AS dwell_s,
     avg(speed_kn) FILTER (speed_kn >= 0 AND speed_kn < 102.3e0) AS mean_speed_kn
 FROM strides GROUP BY ALL
 """
@@ -63,7 +66,8 @@ kept AS (
 pairs AS (
     SELECT a.*, b.vessel_id AS other_id, {great_circle("a.lon", "a.lat", "b.lon", "b.lat")} AS distance
     FROM kept a JOIN kept b ON a.minute_no = b.minute_no AND a.vessel_id < b.vessel_id)
-SELECT gx, gy, count(*) AS encounters, count(DISTINCT (vessel_id, other_id)) AS vessel_pairs, min(distance) AS min_distance_m
+SELECT gx, gy, count(*) AS encounters, count(DISTINCT (vessel_id, other_id)) AS vessel_pairs,
+    min(distance) AS min_distance_m
 FROM pairs WHERE distance <= 300 GROUP BY ALL
 """
 

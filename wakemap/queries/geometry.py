@@ -12,12 +12,11 @@ from wakemap.operators import gates, layout, regions, tiling, tracks
 from wakemap.operators.distinct_vessels import vessels_per_tile
 from wakemap.operators.raster import with_end_pixels
 from wakemap.operators.tiles import with_georeference
-from wakemap.plans.preprocess import preprocess
 from wakemap.queries import inputs
 from wakemap.queries.inputs import ALL_WATERS, HARBOUR
-from wakemap.sources.scratch import new_folder
-from wakemap.sources.tables import read_table, table_path
+from wakemap.sources.tables import read_table
 
+TRACK_TABLES = ("raw_tracks", "geo_tracks")
 SHORTEST_LENGTH_M = 0.01
 
 
@@ -38,19 +37,15 @@ def track_segments(spark: SparkSession, data_dir: str, zoom: int = 10) -> DataFr
 
 def tracks_in_box(spark: SparkSession, data_dir: str, box: Box = HARBOUR) -> DataFrame:
     """The whole tracks that really touch a box, read from only those files of a track store that can hold them."""
-    store = preprocess(spark, table_path(data_dir, "raw_tracks"), new_folder(spark, "track-store"))
-    area = box.in_metres()
+    store, area = inputs.track_store(spark, data_dir, "raw_tracks"), box.in_metres()
     touching = tracks.touching(store.tracks(near=area), area)
     return touching.select("record_id", category_of("vessel_group").alias("category"), "n_vertices", *EXTENT)
 
 
 def total_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent of each track table in metres and degrees, from which to choose the box of a render."""
-    raw, geo = (
-        tracks.total_bounds(inputs.tracks(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
-        for table in ("raw_tracks", "geo_tracks")
-    )
-    return raw.unionByName(geo)
+    bounds = {table: tracks.total_bounds(inputs.tracks(spark, data_dir, table)) for table in TRACK_TABLES}
+    return inputs.stacked(**bounds)
 
 
 def region_extent_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +95,5 @@ def gate_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_vessels_pyramid_approx(spark: SparkSession, data_dir: str, max_zoom: int = 10) -> DataFrame:
     """An estimate of how many different vessels of both years were in each tile, at every zoom."""
-    raw, geo = (tracks.vertices(inputs.tracks(spark, data_dir, table, "vessel_id")) for table in ("raw_tracks", "geo_tracks"))
+    raw, geo = (tracks.vertices(inputs.tracks(spark, data_dir, table, "vessel_id")) for table in TRACK_TABLES)
     return vessels_per_tile(raw.unionByName(geo), max_zoom)

@@ -74,19 +74,22 @@ _BOUNDS = "count(*) AS tracks, min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) A
 TOTAL_BOUNDS = f"""
 WITH RECURSIVE {RAW_TRACKS}, {GEO_TRACKS}
 SELECT *, {lon_of("xmin")} AS west, {lat_of("ymin")} AS south, {lon_of("xmax")} AS east, {lat_of("ymax")} AS north
-FROM (SELECT 'raw_tracks' AS table_name, {_BOUNDS} FROM raw_valid UNION ALL SELECT 'geo_tracks', {_BOUNDS} FROM geo_valid)
+FROM (SELECT 'raw_tracks' AS table_name, {_BOUNDS} FROM raw_valid
+    UNION ALL SELECT 'geo_tracks', {_BOUNDS} FROM geo_valid)
 """
 
 REGION_EXTENT_OVERLAPS = f"""
 WITH RECURSIVE {GEO_TRACKS}, {REGIONS},
-boxes AS (SELECT region_id, {x_of("west")} AS l, {y_of("south")} AS b, {x_of("east")} AS r, {y_of("north")} AS t FROM regions)
+boxes AS (
+    SELECT region_id, {x_of("west")} AS l, {y_of("south")} AS b, {x_of("east")} AS r, {y_of("north")} AS t FROM regions)
 SELECT region_id, fid, xmin >= l AND xmax <= r AND ymin >= b AND ymax <= t AS inside
 FROM geo_valid JOIN boxes ON xmin < r AND xmax > l AND ymin < t AND ymax > b
 """
 
 REGION_TILE_COVER = f"""
 WITH {REGIONS}, requests AS (SELECT * REPLACE (unnest(generate_series(0, zoom))::INT AS zoom) FROM regions)
-SELECT region_id, zoom, tx, ty, 'tile_' || zoom || '_' || tx || '_' || ty AS tile_name, {square("tx", "ty", "(1 << zoom)")}
+SELECT region_id, zoom, tx, ty, 'tile_' || zoom || '_' || tx || '_' || ty AS tile_name,
+    {square("tx", "ty", "(1 << zoom)")}
 FROM {cover_tiles_of("requests")}
 """
 
@@ -114,7 +117,8 @@ FROM (SELECT unnest(generate_series(5, 14))::INT AS zoom) LEFT JOIN occupied USI
 ADAPTIVE_TILE_SPLIT = f"""
 WITH RECURSIVE {RAW_TRACKS},
 tiles AS MATERIALIZED (
-    SELECT zoom, {tx_of("x", "zoom")} AS tx, {ty_of("y", "zoom")} AS ty, count(*) AS vertices, count(DISTINCT id) AS tracks
+    SELECT zoom, {tx_of("x", "zoom")} AS tx, {ty_of("y", "zoom")} AS ty, count(*) AS vertices,
+        count(DISTINCT id) AS tracks
     FROM (SELECT id, x, y, unnest(range(15))::INT AS zoom FROM raw_vertices) GROUP BY ALL),
 tree AS (
     SELECT * FROM tiles WHERE zoom = 0
@@ -129,7 +133,8 @@ GATE_CROSSINGS = f"""
 WITH RECURSIVE {RAW_TRACKS},
 usable_gates AS MATERIALIZED (
     SELECT * FROM count_gates
-    WHERE abs(lon1) <= 180 AND abs(lon2) <= 180 AND abs(lat1) <= 85 AND abs(lat2) <= 85 AND (lon1, lat1) != (lon2, lat2)),
+    WHERE abs(lon1) <= 180 AND abs(lon2) <= 180 AND abs(lat1) <= 85 AND abs(lat2) <= 85
+        AND (lon1, lat1) != (lon2, lat2)),
 gates AS (
     SELECT gate_id, {x_of("lon1")} AS ax, {y_of("lat1")} AS ay, {x_of("lon2")} - ax AS dx, {y_of("lat2")} - ay AS dy
     FROM usable_gates),
@@ -146,6 +151,7 @@ FROM crossings GROUP BY ALL
 EXACT_VESSELS_PER_TILE = f"""
 WITH RECURSIVE {RAW_TRACKS}, {GEO_TRACKS},
 points AS (SELECT vessel_id, x, y FROM raw_vertices UNION ALL SELECT vessel_id, x, y FROM geo_vertices)
-SELECT zoom, {tx_of("x", "zoom")} AS tx, {ty_of("y", "zoom")} AS ty, count(*) AS vertices, count(DISTINCT vessel_id) AS vessels
+SELECT zoom, {tx_of("x", "zoom")} AS tx, {ty_of("y", "zoom")} AS ty, count(*) AS vertices,
+    count(DISTINCT vessel_id) AS vessels
 FROM (SELECT *, unnest(range(11))::INT AS zoom FROM points WHERE vessel_id IS NOT NULL) GROUP BY ALL
 """

@@ -1,36 +1,54 @@
 """The tables and map areas that the ready-made jobs share."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakemap.canvas import Box
 from wakemap.functions.columns import category_of
+from wakemap.functions.mercator import Crs
 from wakemap.operators import pyramid
 from wakemap.operators.regions import valid_regions
 from wakemap.operators.tracks import GEOMETRY
+from wakemap.plans.preprocess import preprocess
 from wakemap.sources.cells import valid_cells
+from wakemap.sources.scratch import new_folder
 from wakemap.sources.tables import read_table, spread, table_path
+from wakemap.sources.track_store import TrackStore
 from wakemap.sources.tracks import read_tracks
 
 ALL_WATERS = Box(-174, 11, -60, 51.5)
 MAINLAND = Box(-125, 24, -66, 49)
 HARBOUR = Box(-74.05, 40.65, -74.00, 40.70)
 
+USUAL_CRS = {"raw_tracks": Crs.NAD83, "geo_tracks": Crs.MERCATOR}
+
 STORED_ZOOM = 7
 STORED_ZOOMS = range(STORED_ZOOM + 1)
 
 
 def tracks(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """A track table's geometry with the given columns, of which ``category`` stands for its ``vessel_group``."""
-    frame = read_tracks(spark, table_path(data_dir, table))
+    frame = tracks_with_attributes(spark, data_dir, table)
     return spread(frame.withColumn("category", category_of("vessel_group")).select(*columns, GEOMETRY))
 
 
 def tracks_with_attributes(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A track table with all its columns."""
-    return read_tracks(spark, table_path(data_dir, table))
+    return read_tracks(spark, table_path(data_dir, table), USUAL_CRS[table])
+
+
+def track_store(spark: SparkSession, data_dir: str, table: str) -> TrackStore:
+    """A track table, freshly preprocessed."""
+    return preprocess(spark, table_path(data_dir, table), new_folder(spark, "tracks"), assumed_crs=USUAL_CRS[table])
+
+
+def stacked(**results: DataFrame) -> DataFrame:
+    """The results for several tables in one frame, each under its ``table_name``."""
+    labelled = (frame.select(F.lit(name).alias("table_name"), "*") for name, frame in results.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,7 +239,8 @@ fixes AS (
     QUALIFY row_number() OVER (PARTITION BY vessel_id, reported_at ORDER BY report_id) = 1),
 lined_fixes AS (
     SELECT *, sum(opens_line::INT) OVER (PARTITION BY vessel_id ORDER BY micros) AS line_no FROM (
-        SELECT *, coalesce(micros - lag(micros) OVER (PARTITION BY vessel_id ORDER BY micros) > 1800e6, true) AS opens_line
+        SELECT *, coalesce(micros - lag(micros) OVER (PARTITION BY vessel_id ORDER BY micros) > 1800e6, true)
+            AS opens_line
         FROM fixes)),
 strides AS (
     SELECT *, x AS x0, y AS y0, lead(x) OVER along AS x1, lead(y) OVER along AS y1, lead(lon) OVER along AS lon1,

@@ -8,7 +8,8 @@ points AS (
     SELECT record_id, category, coalesce(total, 0) AS t, coalesce(hits, 0) AS c
     FROM (SELECT record_id, category, 5 AS zoom, {gx_of("x", 5)} AS gx, {gy_of("y", 5)} AS gy FROM raw_vertices)
     LEFT JOIN totals USING (zoom, gx, gy) LEFT JOIN counts USING (zoom, gx, gy, category))
-SELECT record_id, category, avg(ln((SELECT coalesce(sum(total), 0) + 1 FROM totals WHERE zoom = 5) / (t + 1))) AS place_score,
+SELECT record_id, category,
+    avg(ln((SELECT coalesce(sum(total), 0) + 1 FROM totals WHERE zoom = 5) / (t + 1))) AS place_score,
     avg(ln((t + (SELECT count(DISTINCT category) + 1 FROM counts)) / (c + 1))) AS class_score,
     avg((t = 0)::INT) AS unseen_share
 FROM points GROUP BY record_id, category
@@ -18,7 +19,8 @@ TRACK_ENDS = f"WITH RECURSIVE {GEO_TRACKS} SELECT fid, start_x, start_y, end_x,
 
 DAILY_DEPARTURES = f"""
 WITH RECURSIVE {RAW_TRACKS}
-SELECT {tx_of("start_x", 5)} AS tx, {ty_of("start_y", 5)} AS ty, make_timestamp(epoch_us(start_time))::DATE AS start_date,
+SELECT {tx_of("start_x", 5)} AS tx, {ty_of("start_y", 5)} AS ty,
+    make_timestamp(epoch_us(start_time))::DATE AS start_date,
     count(*) AS departures
 FROM raw_valid WHERE start_time IS NOT NULL GROUP BY ALL
 """

@@ -1,12 +1,10 @@
 """The zoom pyramid of the stored counts: its levels, their tiles and bands, and their colour scales."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakemap.functions.columns import category_of
 from wakemap.operators import bands, pyramid, scales
+from wakemap.plans.audit import reconcile
 from wakemap.queries import inputs
 from wakemap.queries.inputs import STORED_ZOOM, STORED_ZOOMS
 from wakemap.sources.count_store import CountStore
@@ -28,19 +26,7 @@ def store_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CountStore(spark, new_folder(spark, "pyramid"))
     store.write_levels(inputs.stored_count_levels(spark, data_dir))
     store.write_level(pyramid.levels(store.read(1), 1, [0], "category"), 0)
-    read_back = reduce(DataFrame.unionByName, (store.read(zoom) for zoom in STORED_ZOOMS))
-    found = (
-        bands.band_summary(read_back, "zoom", "category")
-        .groupBy("zoom", "category")
-        .agg(F.count("*").alias("tiles"), F.sum("pixels").alias("pixels"), F.sum("hits").alias("hits"))
-    )
-    expected = (
-        inputs.stored_cells(spark, data_dir)
-        .groupBy("category")
-        .agg(F.sum("hits").alias("base_hits"))
-        .withColumn("zoom", F.explode(F.lit(list(STORED_ZOOMS))))
-    )
-    return expected.join(found, ["zoom", "category"], "full").fillna(0).selectExpr("*", "hits = base_hits AS preserved")
+    return reconcile(store, STORED_ZOOMS, inputs.stored_cells(spark, data_dir))
 
 
 def parent_tile_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +46,8 @@ def category_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vessel categories in band order, with their rows in each table, which exposes variant spellings."""
     tables = {"raw_rows": "raw_tracks", "geo_rows": "geo_tracks", "cell_rows": "tile_cells"}
     category = category_of("vessel_group").alias("category")
-    return bands.category_domain(**{name: read_table(spark, data_dir, table).select(category) for name, table in tables.items()})
+    labels = {name: read_table(spark, data_dir, table).select(category) for name, table in tables.items()}
+    return bands.category_domain(**labels)
 
 
 def level_scales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ STORE_ROUND_TRIP_CHECK = f"""
 WITH {CELLS}
 SELECT zoom, category, base_hits, count(DISTINCT (tx, ty)) AS tiles, count(*) AS pixels, sum(hits)::BIGINT AS hits,
     true AS preserved
-FROM counts JOIN (SELECT category, sum(hits)::BIGINT AS base_hits FROM cells WHERE zoom = 7 GROUP BY ALL) USING (category)
+FROM counts JOIN (SELECT category, sum(hits)::BIGINT AS base_hits FROM cells WHERE zoom = 7 GROUP BY ALL)
+USING (category)
 GROUP BY zoom, category, base_hits
 """
 

@@ -19,7 +19,8 @@ from wakemap.queries.inputs_sql import (
 STREAM_PREPROCESS_TRACKS = f"""
 WITH RECURSIVE {RAW_TRACKS}
 SELECT source_file, count(id) AS stored_rows, count(*) - count(id) AS quarantined_rows,
-    coalesce(sum(n_vertices), 0)::BIGINT AS vertices, min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) AS xmax, max(ymax) AS ymax
+    coalesce(sum(n_vertices), 0)::BIGINT AS vertices, min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) AS xmax,
+    max(ymax) AS ymax
 FROM raw_tracks LEFT JOIN raw_valid USING (record_id, source_file) GROUP BY source_file
 """
 
@@ -30,14 +31,17 @@ SELECT gx, gy, category, count(*) AS hits FROM {hits_of("newest", 7)} WHERE {in_
 
 STREAM_PYRAMID_REFRESH = f"""
 WITH {CELLS}
-SELECT * FROM (SELECT zoom, tx, ty, count(*) AS pixels, sum(total)::BIGINT AS hits, max(total) AS max_total FROM totals GROUP BY ALL)
+SELECT * FROM (
+    SELECT zoom, tx, ty, count(*) AS pixels, sum(total)::BIGINT AS hits, max(total) AS max_total
+    FROM totals GROUP BY ALL)
 JOIN (SELECT zoom, tx, ty, count(DISTINCT category)::INT AS categories FROM counts GROUP BY ALL) USING (zoom, tx, ty)
 """
 
 STREAM_HOURLY_TILE_ACTIVITY = f"""
 WITH {FIXES}
 SELECT date_trunc('hour', make_timestamp(epoch_us(reported_at))) AS hour_start,
-    {tx_of(x_of("lon"), 7)} AS tx, {ty_of(y_of("lat"), 7)} AS ty, count(*) AS reports, count(DISTINCT vessel_id) AS vessels,
+    {tx_of(x_of("lon"), 7)} AS tx, {ty_of(y_of("lat"), 7)} AS ty, count(*) AS reports,
+    count(DISTINCT vessel_id) AS vessels,
     count(*) FILTER (epoch_us(received_at) - epoch_us(reported_at) > 600e6) AS late_reports
 FROM (SELECT DISTINCT ON (report_id) * FROM reports) GROUP BY ALL
 """
@@ -49,7 +53,8 @@ seen AS (
     FROM reports JOIN regions ON lon BETWEEN west AND east AND lat BETWEEN south AND north),
 gaps AS (SELECT *, micros - lag(micros) OVER (PARTITION BY region_id, vessel_id ORDER BY micros) AS gap FROM seen),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800e6) OVER (PARTITION BY region_id, vessel_id ORDER BY micros) AS visit FROM gaps)
+    SELECT *, count(*) FILTER (gap > 1800e6) OVER (PARTITION BY region_id, vessel_id ORDER BY micros) AS visit
+    FROM gaps)
 SELECT region_id, vessel_id, make_timestamp(min(micros)) AS first_seen, make_timestamp(max(micros)) AS last_seen,
     count(*) AS sightings
 FROM numbered GROUP BY region_id, vessel_id, visit
@@ -64,7 +69,8 @@ STREAM_RUN_PROGRESS = f"""
 WITH {LAST_ENTRIES}
 SELECT * FROM (
     SELECT run_id, count(*) AS tiles, count(*) FILTER (last_status = 'written') AS tiles_written,
-        count(*) FILTER (last_status = 'failed') AS tiles_failed, count(*) FILTER (last_status = 'started') AS tiles_running
+        count(*) FILTER (last_status = 'failed') AS tiles_failed,
+        count(*) FILTER (last_status = 'started') AS tiles_running
     FROM last_entries GROUP BY run_id)
 JOIN (
     SELECT run_id, count(DISTINCT log_id) FILTER (status = 'failed') AS failures,

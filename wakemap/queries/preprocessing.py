@@ -4,25 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakemap.functions.columns import category_of
-from wakemap.functions.mercator import Crs
 from wakemap.functions.planar import EXTENT
 from wakemap.operators import layout, simplify
-from wakemap.operators.tracks import GEOMETRY, inspected, measured, valid_in
+from wakemap.operators.tracks import invalid_shapes, measured
+from wakemap.plans.export_tracks import write_in_degrees, write_shards
 from wakemap.plans.merge import CurrentTracks
 from wakemap.plans.preprocess import preprocess
 from wakemap.queries import inputs
 from wakemap.sources.deliveries import split_by_name
 from wakemap.sources.scratch import new_folder
-from wakemap.sources.tables import clustered, read_table, table_path, write_table
+from wakemap.sources.tables import clustered, read_table, write_table
 from wakemap.sources.tracks import read_tracks
 
-TRACK_KEYS = {"raw_tracks": "record_id", "geo_tracks": "fid"}
 ZOOM_10_PIXEL_M = 38.0
 
 
 def preprocess_wkb_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocess ``raw_tracks``, WKB in degrees, and list the stored tracks with their extent and start in metres."""
-    store = preprocess(spark, table_path(data_dir, "raw_tracks"), new_folder(spark, "track-store"))
+    store = inputs.track_store(spark, data_dir, "raw_tracks")
     return store.tracks().select(
         "record_id", "track_id", "vessel_group", "n_lines", "n_vertices", *EXTENT, "start_x", "start_y"
     )
@@ -30,7 +29,7 @@ def preprocess_wkb_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_geoparquet_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocess ``geo_tracks``, GeoParquet that is in metres already, and list the stored tracks with their length."""
-    store = preprocess(spark, table_path(data_dir, "geo_tracks"), new_folder(spark, "track-store"))
+    store = inputs.track_store(spark, data_dir, "geo_tracks")
     return store.tracks().selectExpr(
         "fid", "vessel_id", "vessel_group", "n_lines", "n_vertices", *EXTENT, "planar_length AS planar_m"
     )
@@ -46,23 +45,17 @@ def preprocess_first_files(spark: SparkSession, data_dir: str, first_files: int
 
 def validate_track_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows of both track tables that cannot be drawn and why, and keep their bytes for inspection."""
-    raw, geo = (
-        inspected(inputs.tracks(spark, data_dir, table, key)).select(
-            F.lit(table).alias("table_name"), F.col(key).alias("row_id"), "reason", F.col(GEOMETRY).alias("shape", metadata={})
-        )
-        for table, key in TRACK_KEYS.items()
-    )
-    rejected = clustered(raw.unionByName(geo).where("reason IS NOT NULL"), ["table_name", "reason"])
-    written = write_table(rejected, new_folder(spark, "rejected-shapes"))
-    return written.select("table_name", "row_id", "reason", F.length("shape").alias("n_bytes"))
+    raw = inputs.tracks(spark, data_dir, "raw_tracks", "record_id").withColumnRenamed("record_id", "row_id")
+    geo = inputs.tracks(spark, data_dir, "geo_tracks", "fid").withColumnRenamed("fid", "row_id")
+    rejected = inputs.stacked(raw_tracks=invalid_shapes(raw), geo_tracks=invalid_shapes(geo))
+    written = write_table(clustered(rejected, ["table_name", "reason"]), new_folder(spark, "rejected-shapes"))
+    return written.select("table_name", "row_id", "reason", F.length("rejected_shape").alias("n_bytes"))
 
 
 def tracks_to_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``geo_tracks`` as WKB in longitude and latitude for other tools, and list each track's box and end."""
-    names = {"xmin": "west", "ymin": "south", "xmax": "east", "ymax": "north"}
-    names |= {"start_x": "start_lon", "start_y": "start_lat", "end_x": "end_lon", "end_y": "end_lat"}
-    tracks = valid_in(inputs.tracks_with_attributes(spark, data_dir, "geo_tracks"), Crs.WGS84)
-    written = write_table(tracks.withColumnsRenamed(names).drop("planar_length"), new_folder(spark, "tracks-in-degrees"))
+    tracks = inputs.tracks_with_attributes(spark, data_dir, "geo_tracks")
+    written = write_in_degrees(tracks, new_folder(spark, "tracks-in-degrees"))
     return written.select("fid", "n_vertices", "west", "south", "east", "north", "end_lon", "end_lat")
 
 
@@ -79,11 +72,9 @@ def spatial_bucket_extents(spark: SparkSession, data_dir: str, zoom: int = 7) ->
 
 
 def balanced_spatial_layout(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """Write ``raw_tracks`` as spatially ordered shards of equal size with their extents, and list each track's shard."""
-    folder = new_folder(spark, "shards")
-    tracks = valid_in(inputs.tracks_with_attributes(spark, data_dir, "raw_tracks"))
-    written = write_table(layout.balanced_shards(tracks, "record_id", shards), f"{folder}/tracks", "shard")
-    write_table(layout.extents_by(written, "shard"), f"{folder}/extents")
+    """Write ``raw_tracks`` as equally large, spatially ordered shards with their extents; list each track's shard."""
+    tracks = inputs.tracks_with_attributes(spark, data_dir, "raw_tracks")
+    written = write_shards(tracks, "record_id", shards, new_folder(spark, "shards"))
     return written.select("record_id", "quadkey", "shard")
 
 

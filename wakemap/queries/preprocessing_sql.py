@@ -44,7 +44,8 @@ GROUP BY 1
 
 UPSERT_TRACK_STORE = f"""
 WITH RECURSIVE {RAW_TRACKS}
-SELECT track_id, record_id, make_timestamp(epoch_us(received_at)) AS received_at, category, n_vertices, xmin, ymin, xmax, ymax
+SELECT track_id, record_id, make_timestamp(epoch_us(received_at)) AS received_at, category, n_vertices, xmin, ymin,
+    xmax, ymax
 FROM raw_valid WHERE id IN {NEWEST_RECORDS}
 """
 

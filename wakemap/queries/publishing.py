@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from wakemap.functions import colour
 from wakemap.operators import bands, images, scales
-from wakemap.operators.vector_tiles import vector_tiles
 from wakemap.palettes import PALETTES, RAMPS
+from wakemap.plans.audit import inventory
+from wakemap.plans.export_rasters import export_geotiffs, export_zarr
+from wakemap.plans.export_tracks import write_vector_tiles
 from wakemap.plans.import_cells import import_cells
 from wakemap.plans.make_map import make_map
-from wakemap.plans.post_process import export_geotiffs, inventory, post_process
+from wakemap.plans.post_process import post_process
 from wakemap.queries import inputs
 from wakemap.queries.inputs import STORED_ZOOM
 from wakemap.settings import Settings, preset, read_config
-from wakemap.sources.file_sink import write_files
+from wakemap.sources.run_folder import RunFolder
 from wakemap.sources.scratch import new_folder
 from wakemap.sources.tables import read_table, table_path, write_table
 
@@ -25,23 +27,34 @@ def raw_tracks_to_map(spark: SparkSession, data_dir: str, zoom: int = 7) -> Data
     return make_map(spark, settings, new_folder(spark, "map"))
 
 
+def smooth_lines_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with anti-aliased lines, whose fractions are carried down the pyramid; describe each image."""
+    config = read_config(spark, preset("smooth_lines"))
+    settings = Settings.from_config(config, input_file=table_path(data_dir, "raw_tracks"))
+    images = make_map(spark, settings, new_folder(spark, "map"))
+    return images.selectExpr("zoom", "tx", "ty", "path", "pixels", "hits AS coverage")
+
+
 def post_process_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lower zooms and all map images from the stored zoom-7 counts, and describe each image."""
-    run = import_cells(spark, table_path(data_dir, "tile_cells"), new_folder(spark, "map"), STORED_ZOOM)
-    return post_process(spark, run.path, STORED_ZOOM)
+    return post_process(spark, _run_of_stored_cells(spark, data_dir).path, STORED_ZOOM)
 
 
 def post_process_clean_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post-process the stored counts, free the space of the count levels below zoom 7, and report what remains."""
-    run = import_cells(spark, table_path(data_dir, "tile_cells"), new_folder(spark, "map"), STORED_ZOOM, other_zooms=True)
+    run = _run_of_stored_cells(spark, data_dir, other_zooms=True)
     post_process(spark, run.path, STORED_ZOOM, clean_levels=True)
     return inventory(run)
 
 
 def export_geotiff_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each stored zoom-7 tile as a GeoTIFF with a band per category, for GIS tools; describe each band."""
-    run = import_cells(spark, table_path(data_dir, "tile_cells"), new_folder(spark, "rasters"), STORED_ZOOM)
-    return export_geotiffs(run, STORED_ZOOM)
+    return export_geotiffs(_run_of_stored_cells(spark, data_dir), STORED_ZOOM)
+
+
+def export_zarr_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored zoom-7 counts as one chunked array per category, row and column; describe each chunk."""
+    return export_zarr(_run_of_stored_cells(spark, data_dir), STORED_ZOOM)
 
 
 def encode_png_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +73,10 @@ def dense_band_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_vector_tiles(spark: SparkSession, data_dir: str, max_zoom: int = 5) -> DataFrame:
     """Write ``raw_tracks`` as vector tiles of the low zooms, with ids, class and start time; describe each file."""
-    tracks = inputs.tracks(spark, data_dir, "raw_tracks", "record_id", "track_id", "vessel_id", "category", "start_time")
-    tracks = tracks.withColumn("start_time", F.unix_seconds("start_time"))
-    tiles = vector_tiles(tracks, max_zoom, "record_id", "track_id", "vessel_id", "category", "start_time")
-    path = F.expr("format_string('mvt/%d/%d/%d%s.mvt', zoom, tx, ty, if(part = 0, '', concat('-', part)))")
-    described = tiles.withColumns({"path": path, "n_bytes": F.length("mvt")})
-    return write_files(described, "mvt", new_folder(spark, "vector-tiles"), "index").drop("error")
+    attributes = ["track_id", "vessel_id", "category", "start_time"]
+    tracks = inputs.tracks(spark, data_dir, "raw_tracks", "record_id", *attributes)
+    timed = tracks.withColumn("start_time", F.unix_seconds("start_time"))
+    return write_vector_tiles(timed, "record_id", attributes, max_zoom, new_folder(spark, "vector-tiles"))
 
 
 def normalise_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +94,7 @@ def normalise_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 def colourise_with_palettes(spark: SparkSession, data_dir: str, zoom: int = 5) -> DataFrame:
     """The stored density in each valid palette of ``palettes``, fading out toward low traffic."""
     totals = scales.with_scale(inputs.stored_totals(spark, data_dir, zoom))
-    indexed = totals.select("gx", "gy", colour.colour_index(colour.log_share("total", "robust_max")).alias("colour_index"))
+    indexed = totals.withColumn("colour_index", colour.colour_index(colour.log_share("total", "robust_max")))
     coloured = images.colour_with_each(indexed, read_table(spark, data_dir, "palettes"))
     return coloured.select("palette", "gx", "gy", "colour_index", *images.CHANNELS)
 
@@ -92,3 +103,8 @@ def style_ramp_colours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored zoom-7 total in the blue, dark and light map styles, whose range is fixed at 0 to 100."""
     styles = {name: colour.ramp_colour("total", stops) for name, stops in RAMPS.items()}
     return inputs.stored_totals(spark, data_dir).withColumns(styles)
+
+
+def _run_of_stored_cells(spark: SparkSession, data_dir: str, other_zooms: bool = False) -> RunFolder:
+    source = table_path(data_dir, "tile_cells")
+    return import_cells(spark, source, new_folder(spark, "map"), STORED_ZOOM, other_zooms=other_zooms)

@@ -5,6 +5,7 @@ from itertools import pairwise
 from wakemap.palettes import RAMPS
 from wakemap.queries.inputs import ALL_WATERS
 from wakemap.queries.inputs_sql import CELLS, RAW_TRACKS, WORLD, colour_index, hits_of, in_cover
+from wakemap.queries.rendering_sql import RENDER_COVERAGE
 
 _IMAGES_OF_TOTALS = f"""
 SELECT zoom, tx, ty, 'png/' || zoom || '/' || tx || '/' || ty || '.png' AS path, scale, count(*) AS pixels,
@@ -17,7 +18,8 @@ def _ramp(stops: dict[int, str]) -> str:
     spans = []
     for low, high in pairwise(stops):
         start, end = ((*bytes.fromhex(stops[stop][1:]), 255 if stop else 0) for stop in (low, high))
-        channels = (f"floor({a} + ({b} - {a}) * (capped - {low}) / {high - low})::INT" for a, b in zip(start, end, strict=True))
+        pairs = zip(start, end, strict=True)
+        channels = (f"floor({a} + ({b} - {a}) * (capped - {low}) / {high - low})::INT" for a, b in pairs)
         spans.append(f"WHEN capped <= {high} THEN printf('#%02x%02x%02x%02x', {', '.join(channels)})")
     return f"CASE {' '.join(spans)} END"
 
@@ -29,7 +31,8 @@ def _channel(digit: int) -> str:
 
 RAW_TRACKS_TO_MAP = f"""
 WITH RECURSIVE {RAW_TRACKS},
-base AS (SELECT gx, gy, count(*) AS hits FROM {hits_of("raw_segments", 7)} WHERE {in_cover(ALL_WATERS, 7)} GROUP BY ALL),
+base AS (
+    SELECT gx, gy, count(*) AS hits FROM {hits_of("raw_segments", 7)} WHERE {in_cover(ALL_WATERS, 7)} GROUP BY ALL),
 totals AS (
     SELECT *, (gx // 1024)::INT AS tx, (gy // 1024)::INT AS ty FROM (
         SELECT (7 - depth)::INT AS zoom, gx >> depth AS gx, gy >> depth AS gy, sum(hits)::BIGINT AS total
@@ -37,6 +40,16 @@ totals AS (
 {_IMAGES_OF_TOTALS}
 """
 
+SMOOTH_LINES_TO_MAP = f"""
+WITH shares AS (
+    SELECT (7 - depth)::INT AS zoom, gx >> depth AS px, gy >> depth AS py, coverage,
+        (px // 1024)::INT AS tx, (py // 1024)::INT AS ty
+    FROM (SELECT *, unnest(range(8)) AS depth FROM ({RENDER_COVERAGE})))
+SELECT zoom, tx, ty, 'png/' || zoom || '/' || tx || '/' || ty || '.png' AS path,
+    count(DISTINCT (px, py)) AS pixels, sum(coverage) AS coverage
+FROM shares GROUP BY ALL
+"""
+
 POST_PROCESS_RUN = f"WITH {CELLS} {_IMAGES_OF_TOTALS}"
 
 POST_PROCESS_CLEAN_LEVELS = f"""
@@ -50,7 +63,8 @@ USING (zoom)
 EXPORT_GEOTIFF_BANDS = f"""
 WITH {CELLS}
 SELECT tx, ty, row_number() OVER (PARTITION BY tx, ty ORDER BY category)::INT AS band,
-    'tiff/tile_7_' || tx || '_' || ty || '.tif' AS path, category, count(*) AS pixels, sum(hits::FLOAT::DOUBLE) AS value_sum,
+    'tiff/tile_7_' || tx || '_' || ty || '.tif' AS path, category, count(*) AS pixels,
+    sum(hits::FLOAT::DOUBLE) AS value_sum,
     (tx / 128 - 0.5e0) * {WORLD} AS left_m, (0.5e0 - ty / 128) * {WORLD} AS top_m, {WORLD} / (1024 << 7) AS pixel_m
 FROM counts WHERE zoom = 7 GROUP BY tx, ty, category
 """
@@ -72,7 +86,8 @@ NORMALISE_PIXELS = f"""
 WITH {CELLS}
 SELECT gx, gy, total, least(1, ln(1 + total) / ln(1 + s)) AS log_value, least(1, total / s) AS linear_value,
     ln(1 + total) / ln(1 + m) AS global_value
-FROM totals JOIN (SELECT zoom, quantile_cont(total, 0.98e0) AS s, max(total) AS m FROM totals GROUP BY zoom) USING (zoom)
+FROM totals JOIN (SELECT zoom, quantile_cont(total, 0.98e0) AS s, max(total) AS m FROM totals GROUP BY zoom)
+USING (zoom)
 WHERE zoom = 7
 """
 
@@ -87,7 +102,8 @@ steps AS (
         coalesce(colours[place // 255 + 2], low) AS high
     FROM (SELECT *, unnest(range(256))::INT AS colour_index FROM usable)),
 pixels AS (
-    SELECT gx, gy, {colour_index("total", "quantile_cont(total, 0.98e0) OVER ()")} AS colour_index FROM totals WHERE zoom = 5)
+    SELECT gx, gy, {colour_index("total", "quantile_cont(total, 0.98e0) OVER ()")} AS colour_index FROM totals
+    WHERE zoom = 5)
 SELECT palette, gx, gy, colour_index, {_channel(2)} AS red, {_channel(4)} AS green, {_channel(6)} AS blue,
     floor(faintest + (fullest - faintest) * colour_index / 255)::INT AS alpha
 FROM pixels JOIN steps USING (colour_index)

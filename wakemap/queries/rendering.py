@@ -1,37 +1,33 @@
 """Drawing tracks into pixels: whole render runs, and the maps derived in the same way."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakemap.canvas import Canvas
-from wakemap.functions import grid
-from wakemap.operators import coverage, jumps, pyramid, raster, regions, traffic_maps, versions
+from wakemap.operators import coverage, pyramid, raster, traffic_maps
 from wakemap.operators.bands import band_summary
-from wakemap.operators.tracks import GEOMETRY, ground_segments, measured, segments
+from wakemap.operators.versions import VERSION_ORDER
 from wakemap.plans.merge import CountArchive
-from wakemap.plans.preprocess import preprocess
 from wakemap.plans.render import render_from_file
+from wakemap.plans.render_variants import render_cleaned, render_corrections, render_preview, render_regions
 from wakemap.queries import inputs
 from wakemap.queries.inputs import ALL_WATERS, HARBOUR, MAINLAND, STORED_ZOOM
 from wakemap.settings import preset
 from wakemap.sources.cells import as_cells
-from wakemap.sources.count_store import CountStore
 from wakemap.sources.scratch import new_folder
 from wakemap.sources.tables import clustered, read_table, table_path, write_table
 
 
 def render_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocess ``raw_tracks`` and render passages per pixel and category at zoom 10 into a run folder."""
-    folder = new_folder(spark, "render")
-    store = preprocess(spark, table_path(data_dir, "raw_tracks"), f"{folder}/tracks")
+    store, folder = inputs.track_store(spark, data_dir, "raw_tracks"), new_folder(spark, "render")
     run = render_from_file(spark, preset("category_counts"), folder, input_file=store.path)
     return run.counts.read().select("gx", "gy", "category", "hits")
 
 
 def render_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render ``geo_tracks`` at zoom 5 with line width 0: whole counts, the fair basis for analysis."""
-    source = table_path(data_dir, "geo_tracks")
-    run = render_from_file(spark, preset("line_counts"), new_folder(spark, "render"), input_file=source)
+    source = {"input_file": table_path(data_dir, "geo_tracks"), "assumed_crs": inputs.USUAL_CRS["geo_tracks"]}
+    run = render_from_file(spark, preset("line_counts"), new_folder(spark, "render"), **source)
     return run.counts.read().select("gx", "gy", "hits")
 
 
@@ -44,29 +40,22 @@ def render_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_region_override(spark: SparkSession, data_dir: str, zoom: int = 10) -> DataFrame:
     """Render one harbour in detail by overriding an overview's input, box and zoom; return its tile as cells."""
-    folder = new_folder(spark, "render")
-    store = preprocess(spark, table_path(data_dir, "raw_tracks"), f"{folder}/tracks")
+    store, folder = inputs.track_store(spark, data_dir, "raw_tracks"), new_folder(spark, "render")
     run = render_from_file(spark, preset("category_overview"), folder, input_file=store.path, box=HARBOUR, zoom=zoom)
     return as_cells(run.counts.read(zoom), zoom)
 
 
 def render_all_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every map region at its own zoom in one job, list the invalid ones, and summarise each tile."""
-    folder = new_folder(spark, "regions")
-    requests = read_table(spark, data_dir, "map_regions")
-    write_table(requests.where(~regions.is_valid_request()), f"{folder}/invalid_regions")
-    counts = regions.draw_regions(segments(inputs.tracks(spark, data_dir, "raw_tracks")), regions.valid_regions(requests))
-    by_tile = clustered(counts.withColumns(grid.tile_of_pixel()), ["region_id", "tx", "ty"])
-    summary = band_summary(write_table(by_tile, f"{folder}/counts"), "region_id", "zoom")
+    tracks, regions = inputs.tracks(spark, data_dir, "raw_tracks"), read_table(spark, data_dir, "map_regions")
+    summary = band_summary(render_regions(tracks, regions, new_folder(spark, "regions")), "region_id", "zoom")
     return summary.select("region_id", "zoom", "tx", "ty", "pixels", "hits", "max_hits")
 
 
 def render_without_jumps(spark: SparkSession, data_dir: str, zoom: int = 7) -> DataFrame:
     """Counts over the whole map without the false lines of position glitches, which are written aside."""
     tracks = inputs.tracks(spark, data_dir, "raw_tracks", "record_id")
-    found = clustered(jumps.find_jumps(ground_segments(tracks), "record_id"), ["record_id"])
-    removed = write_table(found, new_folder(spark, "removed-segments"))
-    return raster.count_hits(jumps.split_at(segments(tracks), removed, "record_id"), Canvas.world(zoom))
+    return render_cleaned(tracks, "record_id", Canvas.world(zoom), new_folder(spark, "cleaned"))
 
 
 def coverage_fair_width(spark: SparkSession, data_dir: str, zoom: int = 7) -> DataFrame:
@@ -115,25 +104,16 @@ def monthly_density(spark: SparkSession, data_dir: str, zoom: int = 5) -> DataFr
 
 def preview_density_sampled(spark: SparkSession, data_dir: str, zoom: int = 5, one_in: int = 10) -> DataFrame:
     """Estimate the hits per tile from a repeatable random tenth of ``raw_tracks``, for a quick first look."""
-    folder = new_folder(spark, "preview")
-    tracks = inputs.tracks(spark, data_dir, "raw_tracks", "record_id")
-    sample = tracks.where(traffic_maps.in_sample("record_id", 1 / one_in))
-    kept_tracks = write_table(clustered(measured(sample).select("record_id"), ["record_id"]), f"{folder}/kept_tracks").count()
-    store = CountStore(spark, f"{folder}/counts")
-    counts = raster.draw_counts(sample, Canvas.covering(ALL_WATERS, zoom))
-    store.write_level(counts.withColumn("hits", F.col("hits") * one_in), zoom)
-    return band_summary(store.read(zoom)).selectExpr("tx", "ty", "hits AS est_hits", f"{kept_tracks}L AS kept_tracks")
+    tracks, canvas = inputs.tracks(spark, data_dir, "raw_tracks", "record_id"), Canvas.covering(ALL_WATERS, zoom)
+    counts, kept_tracks = render_preview(tracks, "record_id", one_in, canvas, new_folder(spark, "preview"))
+    return band_summary(counts).selectExpr("tx", "ty", "hits AS est_hits", f"{kept_tracks}L AS kept_tracks")
 
 
 def apply_track_corrections(spark: SparkSession, data_dir: str, zoom: int = 10) -> DataFrame:
     """The patch that takes a map of first deliveries to one of corrected tracks, with the tiles to redraw."""
-    folder = new_folder(spark, "corrections")
-    columns = ("track_id", *versions.VERSION_ORDER, "category")
-    tracks = measured(inputs.tracks(spark, data_dir, "raw_tracks", *columns)).select(*columns, GEOMETRY)
-    patch = CountStore(spark, f"{folder}/patch")
-    patch.write_level(versions.correction_hits(tracks, Canvas.covering(ALL_WATERS, zoom), "category"), zoom)
-    write_table(patch.read(zoom).select("zoom", "tx", "ty").distinct(), f"{folder}/tiles_to_redraw")
-    return patch.read(zoom).selectExpr("gx", "gy", "category", "hits AS delta")
+    tracks = inputs.tracks(spark, data_dir, "raw_tracks", "track_id", *VERSION_ORDER, "category")
+    patch = render_corrections(tracks, Canvas.covering(ALL_WATERS, zoom), new_folder(spark, "corrections"), "category")
+    return patch.selectExpr("gx", "gy", "category", "hits AS delta")
 
 
 def merge_counts_into_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from wakemap.queries.inputs_sql import (
 
 RENDER_CATEGORY_COUNTS = f"""
 WITH RECURSIVE {RAW_TRACKS}
-SELECT gx, gy, category, count(*) AS hits FROM {hits_of("raw_segments", 10)} WHERE {in_cover(ALL_WATERS, 10)} GROUP BY ALL
+SELECT gx, gy, category, count(*) AS hits FROM {hits_of("raw_segments", 10)} WHERE {in_cover(ALL_WATERS, 10)}
+GROUP BY ALL
 """
 
 RENDER_LINE_COUNTS = f"""
@@ -46,7 +47,8 @@ _FIRST_TX, _LAST_TX, _FIRST_TY, _LAST_TY = cover(None, "zoom")
 RENDER_ALL_REGIONS = f"""
 WITH RECURSIVE {RAW_TRACKS}, {REGIONS},
 covers AS (
-    SELECT region_id, zoom, {_FIRST_TX} AS first_tx, {_LAST_TX} AS last_tx, {_FIRST_TY} AS first_ty, {_LAST_TY} AS last_ty
+    SELECT region_id, zoom, {_FIRST_TX} AS first_tx, {_LAST_TX} AS last_tx, {_FIRST_TY} AS first_ty,
+        {_LAST_TY} AS last_ty
     FROM regions),
 nearby AS (
     SELECT covers.*, x0, y0, x1, y1, opens_line FROM raw_segments JOIN covers
@@ -64,7 +66,8 @@ RENDER_WITHOUT_JUMPS = f"""
 WITH RECURSIVE {RAW_TRACKS},
 kept AS (
     SELECT x0, y0, x1, y1,
-        lag(segment_no) OVER (PARTITION BY id, line_no ORDER BY segment_no) IS DISTINCT FROM segment_no - 1 AS opens_line
+        lag(segment_no) OVER (PARTITION BY id, line_no ORDER BY segment_no)
+        IS DISTINCT FROM segment_no - 1 AS opens_line
     FROM raw_segments WHERE {great_circle("lon0", "lat0", "lon1", "lat1")} <= 50000 AND abs(lon1 - lon0) <= 180)
 SELECT gx, gy, count(*) AS hits FROM {hits_of("kept", 7)} GROUP BY ALL
 """
@@ -117,8 +120,10 @@ WHERE step > 0 AND {in_cover(ALL_WATERS, 7)} GROUP BY ALL
 
 YEAR_CHANGE_MAP = f"""
 WITH RECURSIVE {RAW_TRACKS}, {GEO_TRACKS},
-last_year AS (SELECT gx, gy, count(*) AS b FROM {hits_of("geo_segments", 7)} WHERE {in_cover(ALL_WATERS, 7)} GROUP BY ALL),
-this_year AS (SELECT gx, gy, count(*) AS a FROM {hits_of("raw_segments", 7)} WHERE {in_cover(ALL_WATERS, 7)} GROUP BY ALL)
+last_year AS (
+    SELECT gx, gy, count(*) AS b FROM {hits_of("geo_segments", 7)} WHERE {in_cover(ALL_WATERS, 7)} GROUP BY ALL),
+this_year AS (
+    SELECT gx, gy, count(*) AS a FROM {hits_of("raw_segments", 7)} WHERE {in_cover(ALL_WATERS, 7)} GROUP BY ALL)
 SELECT gx, gy, coalesce(b, 0) AS hits_before, coalesce(a, 0) AS hits_after,
     (a / sum(a) OVER ()) / (b / sum(b) OVER ()) AS share_ratio,
     CASE WHEN b IS NULL THEN 'new' WHEN a IS NULL THEN 'gone' ELSE 'kept' END AS trend
@@ -128,14 +133,16 @@ FROM last_year FULL JOIN this_year USING (gx, gy)
 MONTHLY_DENSITY = f"""
 WITH RECURSIVE {RAW_TRACKS},
 layers AS (
-    SELECT coalesce(strftime(make_timestamp(epoch_us(start_time)), '%Y-%m'), 'unknown') AS start_month, gx, gy, count(*) AS hits
+    SELECT coalesce(strftime(make_timestamp(epoch_us(start_time)), '%Y-%m'), 'unknown') AS start_month, gx, gy,
+        count(*) AS hits
     FROM {hits_of("raw_segments", 5)} WHERE {in_cover(ALL_WATERS, 5)} GROUP BY ALL)
 SELECT *, least(1, ln(1 + hits) / ln(1 + (SELECT quantile_cont(hits, 0.98e0) FROM layers))) AS shade FROM layers
 """
 
 APPLY_TRACK_CORRECTIONS = f"""
 WITH RECURSIVE {RAW_TRACKS},
-published AS (SELECT id FROM raw_rows QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY received_at, record_id) = 1),
+published AS (
+    SELECT id FROM raw_rows QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY received_at, record_id) = 1),
 weighted AS (SELECT *, (id IN {NEWEST_RECORDS})::INT - (id IN (FROM published))::INT AS weight FROM raw_segments)
 SELECT gx, gy, category, sum(weight)::BIGINT AS delta FROM {hits_of("weighted", 10)}
 WHERE {in_cover(ALL_WATERS, 10)} GROUP BY ALL HAVING delta != 0

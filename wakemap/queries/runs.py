@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakemap.operators import tile_log, tiles
+from wakemap.plans.audit import write_manifest
 from wakemap.sources.cells import stored_tile_statistics, stored_tiles
 from wakemap.sources.run_records import catalogue
 from wakemap.sources.scratch import new_folder
-from wakemap.sources.tables import read_table, write_table
+from wakemap.sources.tables import read_table
 
 
 def run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +30,11 @@ def tile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write which tiles each run has really committed, by holding its log against its stored cells."""
-    return write_table(_manifest(spark, data_dir), new_folder(spark, "manifest"))
+    log, cells = (read_table(spark, data_dir, table) for table in ("tile_log", "tile_cells"))
+    return write_manifest(log, cells, new_folder(spark, "audit"))
 
 
 def pending_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles that a resume of each usable run would still have to draw."""
-    runs = catalogue(read_table(spark, data_dir, "render_runs")).where("usable")
-    return tile_log.pending_tiles(runs, _manifest(spark, data_dir))
-
-
-def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = stored_tiles(read_table(spark, data_dir, "tile_cells"))
-    return tile_log.manifest(read_table(spark, data_dir, "tile_log"), stored)
+    runs, log, cells = (read_table(spark, data_dir, table) for table in ("render_runs", "tile_log", "tile_cells"))
+    return tile_log.pending_tiles(catalogue(runs).where("usable"), tile_log.manifest(log, stored_tiles(cells)))

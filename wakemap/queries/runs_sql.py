@@ -6,7 +6,8 @@ _JSON_TYPES = {"INT": "'BIGINT', 'UBIGINT'", "DOUBLE": "'BIGINT', 'UBIGINT', 'DO
 
 
 def _value(path: str, kind: str) -> str:
-    return f"if(json_type(record, '$.{path}') IN ({_JSON_TYPES[kind]}), try_cast(record ->> '$.{path}' AS {kind}), NULL)"
+    is_of_kind = f"json_type(record, '$.{path}') IN ({_JSON_TYPES[kind]})"
+    return f"if({is_of_kind}, try_cast(record ->> '$.{path}' AS {kind}), NULL)"
 
 
 def _setting(name: str, kind: str) -> str:
@@ -24,7 +25,8 @@ usable_runs AS MATERIALIZED (
 RUN_CATALOG = f"""
 WITH {_USABLE_RUNS},
 entries AS (
-    SELECT run_id, if(regexp_full_match(stamp, '[0-9]{{8}}_[0-9]{{6}}'), try_strptime(stamp, '%Y%m%d_%H%M%S'), NULL) AS started_at,
+    SELECT run_id, if(regexp_full_match(stamp, '[0-9]{{8}}_[0-9]{{6}}'), try_strptime(stamp, '%Y%m%d_%H%M%S'), NULL)
+        AS started_at,
         {_value("input_file", "VARCHAR")} AS input_file, zoom, {_setting("line_width", "DOUBLE")} AS line_width,
         {_setting("category_column", "VARCHAR")} AS category_column,
         coalesce({_setting("batch_size", "INT")}, 20) AS batch_size, {cover_size(None, "zoom")} AS cover_tiles
@@ -52,9 +54,11 @@ GROUP BY ALL
 
 TILE_MANIFEST = f"""
 WITH {CELLS}, {LAST_ENTRIES},
-starts AS (SELECT run_id, tile_name, count(DISTINCT log_id) AS starts FROM tile_log WHERE status = 'started' GROUP BY ALL),
+starts AS (
+    SELECT run_id, tile_name, count(DISTINCT log_id) AS starts FROM tile_log WHERE status = 'started' GROUP BY ALL),
 held AS (SELECT run_id, tile_name, count(*) AS n, sum(hits)::BIGINT AS total FROM cells GROUP BY ALL)
-SELECT run_id, tile_name, last_status, coalesce(starts, 0) AS attempts, coalesce(n, 0) AS cells, coalesce(total, 0) AS hits,
+SELECT run_id, tile_name, last_status, coalesce(starts, 0) AS attempts, coalesce(n, 0) AS cells,
+    coalesce(total, 0) AS hits,
     coalesce(last_status = 'written' AND n > 0, false) AS is_committed
 FROM last_entries LEFT JOIN starts USING (run_id, tile_name) FULL JOIN held USING (run_id, tile_name)
 """
@@ -62,7 +66,8 @@ FROM last_entries LEFT JOIN starts USING (run_id, tile_name) FULL JOIN held USIN
 PENDING_TILES = f"""
 WITH {CELLS}, {LAST_ENTRIES}, {_USABLE_RUNS},
 wanted AS (
-    SELECT run_id, zoom, tx, ty, 'tile_' || zoom || '_' || tx || '_' || ty AS tile_name FROM {cover_tiles_of("usable_runs")}),
+    SELECT run_id, zoom, tx, ty, 'tile_' || zoom || '_' || tx || '_' || ty AS tile_name
+    FROM {cover_tiles_of("usable_runs")}),
 done AS (SELECT * FROM last_entries SEMI JOIN cells USING (run_id, tile_name) WHERE last_status = 'written')
 SELECT run_id, zoom, tx, ty, last_status
 FROM wanted ANTI JOIN done USING (run_id, tile_name) LEFT JOIN last_entries USING (run_id, tile_name)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from wakemap.canvas import Box, Canvas
 from wakemap.functions.grid import TILE_SIZE
+from wakemap.functions.mercator import Crs
 from wakemap.palettes import DEFAULT_PALETTE, PALETTES, Palette
 from wakemap.sources import files
 
@@ -26,7 +27,7 @@ class Settings:
     ``mode`` is ``count`` for whole hits or ``coverage`` for anti-aliased lines; ``auto`` counts if a
     category column is set or the line width is 0. ``combine`` says whether the coverage of several
     tracks takes the ``max`` or the ``sum``. The map is drawn and committed in ``strips`` parts, so an
-    interrupted run loses at most one of them.
+    interrupted run loses at most one of them. ``assumed_crs`` is for input that declares no coordinate system.
     """
 
     input_file: str
@@ -39,6 +40,7 @@ class Settings:
     combine: str = "max"
     strips: int = 1
     palette: Palette = DEFAULT_PALETTE
+    assumed_crs: Crs = Crs.NAD83
 
     def __post_init__(self):
         Canvas.world(self.zoom, self.tile_size)
@@ -52,9 +54,10 @@ class Settings:
     @classmethod
     def from_config(cls, config: dict, **overrides) -> "Settings":
         """Read the tables of a settings file. Any field given as something other than ``None`` overrides them."""
-        drawing = config.get("visualization", {})
+        data, drawing = config.get("data", {}), config.get("visualization", {})
         from_file = {
-            "input_file": config.get("data", {}).get("input_file"),
+            "input_file": data.get("input_file"),
+            "assumed_crs": Crs(data["crs"]) if "crs" in data else None,
             "box": Box(*drawing["bbox"]) if "bbox" in drawing else None,
             "palette": palette_of(config),
             **{key: drawing.get(key) for key in _DRAWING_KEYS},
@@ -68,7 +71,7 @@ class Settings:
         """The effective settings in the layout of a settings file."""
         colours, min_alpha, max_alpha = astuple(self.palette)
         return {
-            "data": {"input_file": self.input_file},
+            "data": {"input_file": self.input_file, "crs": self.assumed_crs.value},
             "visualization": {"bbox": list(astuple(self.box)), **{key: getattr(self, key) for key in _DRAWING_KEYS}},
             "style": {"colormap": list(colours), "min_alpha": min_alpha, "max_alpha": max_alpha},
         }

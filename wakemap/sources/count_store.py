@@ -30,6 +30,13 @@ def bands_of(pixels: DataFrame) -> list[str]:
     return [name for name in pixels.columns if name == "category"]
 
 
+def by_tile(pixels: DataFrame, tile_size: int, *first: str) -> DataFrame:
+    """Add ``tx`` and ``ty``, and arrange pixels for writing by the ``first`` columns and then tile by tile."""
+    tiled = pixels.withColumns(grid.tile_of_pixel(tile_size))
+    # One number per tile, rather than two, lets Spark use its radix sort.
+    return tiled.hint("rebalance", *first, "tx", "ty").sortWithinPartitions(*first, F.expr("shiftleft(tx, 16) + ty"))
+
+
 class CountStore:
     """Pixel values addressable by zoom and tile."""
 
@@ -59,7 +66,7 @@ class CountStore:
 
     def write_level(self, pixels: DataFrame, zoom: int) -> None:
         """Replace one level, leaving the others untouched."""
-        write_table(self._arranged(pixels.drop("zoom")), self.level_folder(zoom))
+        write_table(self._arranged(pixels.drop("zoom")), self.level_folder(zoom), replace=True)
 
     def write_levels(self, pixels: DataFrame) -> None:
         """Replace, in one job, the levels that occur in the frame's ``zoom`` column."""
@@ -73,7 +80,7 @@ class CountStore:
 
     def write_strip(self, pixels: DataFrame, zoom: int, number: int) -> DataFrame:
         """Write part of a level over any unfinished try at it, and return it as written."""
-        return write_table(self._arranged(pixels), self._strip_folder(zoom, number))
+        return write_table(self._arranged(pixels), self._strip_folder(zoom, number), replace=True)
 
     def commit_strip(self, zoom: int, number: int, note: dict) -> None:
         """Make a written strip visible, with a note for ``committed_strips``."""
@@ -98,9 +105,8 @@ class CountStore:
         return [self.level_folder(zoom)] if files.exists(self.spark, self.level_folder(zoom)) else []
 
     def _arranged(self, pixels: DataFrame, *folder_keys: str) -> DataFrame:
-        columns = ["tx", "ty", "gx", "gy", *bands_of(pixels), value_of(pixels)]
-        tiled = pixels.withColumns(grid.tile_of_pixel(self.tile_size)).select(*columns, *folder_keys)
-        self._schema = StructType([*(tiled.schema[name] for name in columns), StructField("zoom", IntegerType())])
-        # A single number as the key lets Spark use its radix sort.
-        tile_by_tile = F.expr("shiftleft(bigint(tx), 32) + ty")
-        return tiled.hint("rebalance", *folder_keys, "tx", "ty").sortWithinPartitions(*folder_keys, tile_by_tile)
+        content = pixels.select("gx", "gy", *bands_of(pixels), value_of(pixels), *folder_keys)
+        arranged = by_tile(content, self.tile_size, *folder_keys)
+        in_files = [field for field in arranged.schema if field.name != "zoom"]
+        self._schema = StructType([*in_files, StructField("zoom", IntegerType())])
+        return arranged

@@ -34,7 +34,7 @@ def write_files(rows: DataFrame, content: str, folder: str, index: str, *, keep_
         return pa.array(errors, pa.string())
 
     outcome = F.arrow_udf(write, "string").asNondeterministic()("path", content)
-    return write_table(rows.withColumn("error", outcome).drop(content), f"{folder}/{index}")
+    return write_table(rows.withColumn("error", outcome).drop(content), f"{folder}/{index}", replace=True)
 
 
 def _write_file(system, path: str, data: pa.Buffer) -> None:

@@ -41,7 +41,8 @@ def read_geopackage(spark: SparkSession, path: str, rows_per_task: int = ROWS_PE
         name, shape, crs = layer
         table = '"' + name.replace('"', '""') + '"'
         columns = package.execute("SELECT name, upper(type) FROM pragma_table_info(?)", [name]).fetchall()
-        first, last = (package.execute(f"SELECT {end}(rowid) FROM {table}").fetchone()[0] or 0 for end in ("min", "max"))
+        ends = (package.execute(f"SELECT coalesce({end}(rowid), 0) FROM {table}") for end in ("min", "max"))
+        first, last = (result.fetchone()[0] for result in ends)
     types = {column: _TYPES.get(kind, pa.string()) for column, kind in columns}
     schema = pa.schema({**types, shape: pa.binary()})
 

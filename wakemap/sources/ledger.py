@@ -77,7 +77,8 @@ class Commit:
     def add(self, table: str, rows: DataFrame) -> DataFrame:
         """Write this commit's rows of a table, and return them as written."""
         self.schemas[table] = rows.schema.jsonValue()
-        return write_table(clustered(rows, self.before.tables[table].order), f"{self.before.path}/parts/{self.id}/{table}")
+        ordered = clustered(rows, self.before.tables[table].order)
+        return write_table(ordered, f"{self.before.path}/parts/{self.id}/{table}")
 
     def as_part(self, tier: int) -> dict:
         return {"id": self.id, "tier": tier, "tables": list(self.schemas)}

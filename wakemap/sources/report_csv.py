@@ -4,7 +4,7 @@ Spark's CSV reader forgives stray quotes and guesses at numbers, so lines are ma
 pattern instead: a line is either fully understood or set aside with the reason.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions.clock import utc_time
@@ -18,6 +18,15 @@ _LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 _VESSEL_ID = r"\A[0-9]{1,18}\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
+_STATUS = """CASE
+    WHEN is_blank THEN 'blank'
+    WHEN cells IS NULL THEN 'bad_layout'
+    WHEN is_header THEN 'header'
+    WHEN vessel_id IS NULL OR reported_at IS NULL OR lat IS NULL OR lon IS NULL THEN 'bad_value'
+    WHEN has_speed AND speed_kn IS NULL THEN 'bad_value'
+    WHEN abs(lat) > 90 OR abs(lon) > 180 THEN 'out_of_range'
+    ELSE 'ok' END"""
+
 
 def parse_report_lines(lines: DataFrame, column: str = "raw_line") -> DataFrame:
     """Add each line's ``status`` and, if that is ``ok``, its typed ``FIELDS``, with empty ones as null.
@@ -25,35 +34,32 @@ def parse_report_lines(lines: DataFrame, column: str = "raw_line") -> DataFrame:
     The status is the first that applies of ``blank``, ``bad_layout``, ``header``, ``bad_value``,
     ``out_of_range`` and ``ok``.
     """
-    text = F.regexp_replace(column, r"\r\z", "")
-    cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    layout = F.struct(
-        (F.coalesce(text, F.lit("")) == "").alias("is_blank"), F.when(text.rlike(_LINE), cells).alias("cells")
+    typed = _with_field_texts(lines, column).withColumns(
+        {
+            "is_header": F.col("vessel_id") == "vessel_id",
+            "has_speed": F.isnotnull("speed_kn"),
+            "vessel_id": _number("vessel_id", _VESSEL_ID, "bigint"),
+            "reported_at": utc_time(F.col("reported_at")),
+            **{name: _number(name, _DECIMAL, "double") for name in ("lat", "lon", "speed_kn")},
+        }
     )
-    texts = {
-        name: F.expr(f"""nullif(if(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell}), '')""")
-        for place, name in enumerate(FIELDS)
-        for cell in [f"cells[{place}]"]
-        for inner in [f"substring({cell}, 2, length({cell}) - 2)"]
-    }
-    split = lines.select("*", evaluated_once(layout)).withColumns(texts)
-
-    values = {
-        "vessel_id": F.when(F.col("vessel_id").rlike(_VESSEL_ID), F.col("vessel_id").try_cast("bigint")),
-        "reported_at": utc_time(F.col("reported_at")),
-        **{
-            name: F.when(F.col(name).rlike(_DECIMAL), F.col(name).try_cast("double"))
-            for name in ("lat", "lon", "speed_kn")
-        },
-    }
-    flags = {"is_header": F.col("vessel_id") == "vessel_id", "has_speed": F.isnotnull("speed_kn")}
-    status = """CASE
-        WHEN is_blank THEN 'blank'
-        WHEN cells IS NULL THEN 'bad_layout'
-        WHEN is_header THEN 'header'
-        WHEN vessel_id IS NULL OR reported_at IS NULL OR lat IS NULL OR lon IS NULL
-            OR (has_speed AND speed_kn IS NULL) THEN 'bad_value'
-        WHEN abs(lat) > 90 OR abs(lon) > 180 THEN 'out_of_range'
-        ELSE 'ok' END"""
-    judged = split.withColumns({**flags, **values}).withColumn("status", F.expr(status))
-    return judged.select(*lines.columns, "status", *(F.expr(f"if(status = 'ok', {name}, NULL) AS {name}") for name in FIELDS))
+    only_if_ok = (F.expr(f"if(status = 'ok', {name}, NULL) AS {name}") for name in FIELDS)
+    return typed.withColumn("status", F.expr(_STATUS)).select(*lines.columns, "status", *only_if_ok)
+
+
+def _with_field_texts(lines: DataFrame, column: str) -> DataFrame:
+    """Add ``is_blank``, the ``cells`` of a line with a sound layout, and each cell's text under its field's name."""
+    text = F.regexp_replace(F.coalesce(column, F.lit("")), r"\r\z", "")
+    cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    layout = F.struct((text == "").alias("is_blank"), F.when(text.rlike(_LINE), cells).alias("cells"))
+    texts = {name: _unquoted(f"cells[{place}]") for place, name in enumerate(FIELDS)}
+    return lines.select("*", evaluated_once(layout)).withColumns(texts)
+
+
+def _unquoted(cell: str) -> Column:
+    inner = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return F.expr(f"""nullif(if(startswith({cell}, '"'), {inner}, {cell}), '')""")
+
+
+def _number(name: str, pattern: str, kind: str) -> Column:
+    return F.when(F.col(name).rlike(pattern), F.col(name).try_cast(kind))

@@ -3,8 +3,9 @@
     metadata.json        when, from what and with which settings the run was made
     counts/              the count store
     tiles/               each finished tile with its statistics and georeference
-    png/Z/X/Y.png        map images, listed in the table images/
-    tiff/tile_Z_X_Y.tif  band rasters, listed in the table rasters/
+    png/Z/X/Y.png        map images, listed in the table png_index/
+    tiff/tile_Z_X_Y.tif  band rasters, listed in the table tiff_index/
+    zarr/zoom_Z.zarr     a level as one chunked array
 """
 
 import itertools
@@ -61,7 +62,7 @@ class RunFolder:
         number, attempt = len(self.finished_areas(canvas.zoom)), self.record["attempt"]
         written = self.counts.write_strip(pixels, canvas.zoom, number)
         tiles = _tile_summary(written).withColumns({"zoom": F.lit(canvas.zoom), "attempt": F.lit(attempt)})
-        write_table(with_georeference(tiles, canvas.tile_size), self._tiles_folder(number))
+        write_table(with_georeference(tiles, canvas.tile_size), self._tiles_folder(number), replace=True)
         self.counts.commit_strip(canvas.zoom, number, {"canvas": asdict(canvas), "attempt": attempt})
 
     def finished_tiles(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Working space in the shared folder named by ``spark.checkpoint.dir``, which outlives any executor."""
 
+import logging
 import tempfile
 import uuid
 
@@ -8,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wakemap.sources import files
 from wakemap.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark).rstrip('/')}/wakemap/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark).rstrip('/')}/wakemap/{purpose}-{uuid.uuid4().hex}"
+    log.info("writing %s", folder)
+    return folder
 
 
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:

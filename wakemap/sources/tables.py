@@ -29,9 +29,13 @@ def read_paths(spark: SparkSession, schema: StructType | str, paths: list[str])
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
 
-def write_table(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Write one of a job's own output tables, replacing an earlier version, and return it as written."""
-    frame.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None, compression=COMPRESSION)
+def write_table(frame: DataFrame, folder: str, *partition_by: str, replace: bool = False) -> DataFrame:
+    """Write a table into a new folder, and return it as written.
+
+    ``replace`` is for a job's rerun over a subfolder that the job itself names, never for a caller's path.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    frame.write.parquet(folder, mode, partitionBy=list(partition_by) or None, compression=COMPRESSION)
     written = read_paths(frame.sparkSession, frame.schema, [folder])
     return written.select(*map(quoted, frame.columns)) if partition_by else written
 

@@ -1,6 +1,6 @@
 """The track store: validated tracks in Web Mercator, with nearby tracks in the same files.
 
-    store.json                   coordinate system and schema
+    store.json                   coordinate system, schema, and whether the last write finished
     rows/outcome=stored/         valid tracks with all attributes and their measures
     rows/outcome=quarantined/    invalid rows with their reason and original bytes
     extents/                     the extent of each file of valid tracks
@@ -48,16 +48,17 @@ class TrackStore:
         keys = {"curve_position": F.when(F.isnull("reason"), curve_position()), "tie_break": F.xxhash64(*attributes)}
         keyed, order = rows.withColumns(keys), ["outcome", *keys]
         ranges = keyed.repartitionByRange(file_count, *order) if file_count else keyed.repartitionByRange(*order)
-        write_table(ranges.sortWithinPartitions(*order).drop(*keys), f"{self.path}/rows", "outcome")
-        self._describe(rows)
-        self.record_extents()
+        self._describe(rows, complete=False)
+        write_table(ranges.sortWithinPartitions(*order).drop(*keys), f"{self.path}/rows", "outcome", replace=True)
+        write_table(self._measure_extents(), f"{self.path}/extents", replace=True)
+        self._describe(rows, complete=True)
 
     def append_stream(self, tracks: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once, to the tracks or to the quarantine."""
         if files.exists(self.spark, f"{self.path}/rows/_SUCCESS"):
             raise ValueError(f"{self.path} was written in one batch; appending a stream would hide those tracks")
         rows = _with_outcome(tracks)
-        self._describe(rows)
+        self._describe(rows, complete=True)
         files.make_folder(self.spark, f"{self.path}/rows")
         options = {"path": f"{self.path}/rows", "checkpointLocation": f"{self.path}/progress"}
         return rows.writeStream.format("parquet").partitionBy("outcome").options(compression=COMPRESSION, **options)
@@ -83,24 +84,25 @@ class TrackStore:
         log.warning("%s records no file extents; working them out", self.path)
         return self._measure_extents()
 
-    def record_extents(self) -> None:
-        """Write the extent of each file, for later jobs to skip files by."""
-        write_table(self._measure_extents(), f"{self.path}/extents")
-
     def _measure_extents(self) -> DataFrame:
         return extents_by(self._rows("stored"), F.col("_metadata.file_name").alias("file"))
 
     def _rows(self, outcome: str) -> DataFrame:
         return read_paths(self.spark, self._schema, [f"{self.path}/rows"]).where(F.col("outcome") == outcome)
 
-    def _describe(self, rows: DataFrame) -> None:
-        description = {"crs": Crs.MERCATOR.value, "encoding": "WKB", "schema": rows.schema.jsonValue()}
+    def _describe(self, rows: DataFrame, complete: bool) -> None:
+        if not self.exists() and files.list_names(self.spark, self.path):
+            raise FileExistsError(f"{self.path} is neither empty nor a track store")
+        description = {"crs": Crs.MERCATOR.value, "complete": complete, "schema": rows.schema.jsonValue()}
         files.write_json(self.spark, f"{self.path}/store.json", description)
         self._schema = rows.schema
 
     @cached_property
     def _schema(self) -> StructType:
-        return StructType.fromJson(files.read_json(self.spark, f"{self.path}/store.json")["schema"])
+        description = files.read_json(self.spark, f"{self.path}/store.json")
+        if not description["complete"]:
+            raise ValueError(f"the preprocess job that writes {self.path} has not finished")
+        return StructType.fromJson(description["schema"])
 
 
 def _with_outcome(tracks: DataFrame) -> DataFrame:

@@ -12,23 +12,27 @@ from wakemap.operators.tracks import GEOMETRY, with_crs
 from wakemap.sources import files
 from wakemap.sources.geopackage import read_geopackage
 
-UNDECLARED_CRS = Crs.NAD83
 SHAPE_COLUMNS = ("shape", GEOMETRY)
 
 
-def read_tracks(spark: SparkSession, path: str, first_files: int | None = None) -> DataFrame:
+def read_tracks(
+    spark: SparkSession, path: str, assumed_crs: Crs = Crs.NAD83, first_files: int | None = None
+) -> DataFrame:
     """A Parquet file or folder, or a ``.gpkg`` file, as a track frame.
 
+    ``assumed_crs`` applies only if the input does not declare its coordinate system.
     For a trial run, ``first_files`` reads only that many of a folder's files or subfolders, by name.
     """
     if path.lower().endswith(".gpkg"):
         frame, column, crs = read_geopackage(spark, path)
         return as_tracks(frame, column, _crs_named_by(crs))
     frame = spark.read.parquet(path) if first_files is None else _read_first(spark, path, first_files)
-    return as_tracks(frame, *_declared_geometry(frame))
+    return as_tracks(frame, *_declared_geometry(frame), assumed_crs)
 
 
-def as_tracks(frame: DataFrame, column: str | None = None, crs: Crs | None = None) -> DataFrame:
+def as_tracks(
+    frame: DataFrame, column: str | None = None, crs: Crs | None = None, assumed_crs: Crs = Crs.NAD83
+) -> DataFrame:
     """Rename the WKB column to ``geometry``, declare its coordinate system and keep all attributes.
 
     A converter's bounding-box column is dropped: extents are always measured from the vertices.
@@ -39,7 +43,7 @@ def as_tracks(frame: DataFrame, column: str | None = None, crs: Crs | None = Non
     if shape is None or not isinstance(shape.dataType, BinaryType):
         raise ValueError(f"tracks need a binary WKB column {' or '.join(wanted)}; found {frame.schema.simpleString()}")
     renamed = frame.drop(f"{shape.name}_bbox").withColumnRenamed(shape.name, GEOMETRY)
-    return with_crs(renamed, crs or Crs(shape.metadata.get("crs", UNDECLARED_CRS.value)))
+    return with_crs(renamed, crs or Crs(shape.metadata.get("crs", assumed_crs.value)))
 
 
 def _read_first(spark: SparkSession, path: str, count: int) -> DataFrame:

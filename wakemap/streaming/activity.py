@@ -6,23 +6,23 @@ from pyspark.sql import functions as F
 from wakemap.functions import clock, grid
 from wakemap.operators.fixes import valid_reports, with_pixel
 from wakemap.sources.ledger import Commit, Table
-from wakemap.streaming.live_table import LiveTable, time_span
+from wakemap.streaming.live_table import BatchTimes, LiveTable
 
 LATE_AFTER_S = 600
 
-_CELL = ["hour_start", "tx", "ty"]
+_PRESENCE = ["hour_start", "tx", "ty", "vessel_id"]
+_HOURLY = Table.of_sums(["hour_start"], "reports", "vessels", "late_reports")
 
 
 class HourlyActivity(LiveTable):
     """``reports``, distinct ``vessels`` and ``late_reports`` per clock hour and tile.
 
     Repeats are dropped by ``report_id``, and a late report corrects its hour whenever it comes. A batch is
-    compared only with the earlier reports of its own hours.
+    compared only with the earlier reports of its own vessels, tiles and hours.
     """
 
     def __init__(self, spark: SparkSession, path: str, zoom: int):
-        hourly = Table.of_sums(["hour_start"], "reports", "vessels", "late_reports")
-        super().__init__(spark, path, seen=Table(["hour_start"]), hourly=hourly)
+        super().__init__(spark, path, seen=Table(["hour_start"]), hourly=_HOURLY)
         self.zoom = zoom
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -31,26 +31,20 @@ class HourlyActivity(LiveTable):
             "is_late": ~clock.within("reported_at", "received_at", LATE_AFTER_S),
         }
         placed = with_pixel(valid_reports(stream), self.zoom).withColumns({**grid.tile_of_pixel(), **timing})
-        return placed.select("report_id", *_CELL, "vessel_id", "is_late")
+        return placed.select("report_id", *_PRESENCE, "is_late")
 
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
-        seen = commit.before.rows("seen", like=batch).where(F.col("hour_start").between(*time_span(batch, "hour_start")))
-        fresh = commit.add("seen", batch.dropDuplicates(["report_id"]).join(seen, "report_id", "anti"))
+        recent = commit.before.rows("seen", like=batch).where(BatchTimes(batch, "hour_start").meet("hour_start"))
+        seen = recent.join(batch.select(*_PRESENCE).distinct(), _PRESENCE, "semi")
+        fresh = commit.add("seen", batch.distinct().join(seen, "report_id", "anti"))
+
         both = fresh.withColumn("is_fresh", F.lit(True)).unionByName(seen.withColumn("is_fresh", F.lit(False)))
-        per_vessel = both.groupBy(*_CELL, "vessel_id").agg(
+        per_vessel = both.groupBy(*_PRESENCE).agg(
             F.count_if("is_fresh").alias("reports"),
-            F.bool_and("is_fresh").alias("is_newcomer"),
+            F.bool_and("is_fresh").cast("long").alias("vessels"),
             F.expr("count_if(is_fresh AND is_late) AS late_reports"),
         )
-        gains = per_vessel.where("reports > 0").groupBy(*_CELL)
-        commit.add(
-            "hourly",
-            gains.agg(
-                F.sum("reports").alias("reports"),
-                F.count_if("is_newcomer").alias("vessels"),
-                F.sum("late_reports").alias("late_reports"),
-            ),
-        )
+        commit.add("hourly", _HOURLY.fold(per_vessel.drop("vessel_id")))
 
     def read(self) -> DataFrame:
         return self.ledger.snapshot().read("hourly")

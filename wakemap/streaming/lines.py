@@ -9,7 +9,7 @@ from wakemap.operators.fixes import MAX_GAP_S, fixes, line_segments, valid_repor
 from wakemap.operators.raster import net_hits
 from wakemap.plans.merge import COUNT_TABLE, add_counts
 from wakemap.sources.ledger import Commit, Table
-from wakemap.streaming.live_table import LiveTable, time_span
+from wakemap.streaming.live_table import BatchTimes, LiveTable
 
 # A new fix changes what its neighbours within one gap draw, and that depends on their own neighbours.
 _CONTEXT_GAPS = 2
@@ -36,7 +36,7 @@ class LiveLines(LiveTable):
         around = F.explode(F.sequence(slot - _CONTEXT_GAPS, slot + _CONTEXT_GAPS)).alias("slot")
         context = (
             commit.before.rows("fixes", like=arrived)
-            .where(F.col("reported_at").between(*time_span(arrived, "reported_at", _CONTEXT_GAPS * MAX_GAP_S)))
+            .where(BatchTimes(arrived, "reported_at", _CONTEXT_GAPS * MAX_GAP_S).meet("reported_at"))
             .withColumn("slot", slot)
             .join(arrived.select("vessel_id", around).distinct(), ["vessel_id", "slot"], "semi")
             .select(*arrived.columns, F.explode(F.lit([-1, 1])).alias("weight"))

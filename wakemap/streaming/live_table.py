@@ -7,13 +7,15 @@ can affect, and commits state and result together under its batch number, so a r
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wakemap.functions.clock import MICROS
+from wakemap.functions import clock
 from wakemap.sources.ledger import Commit, Ledger, Table
 
+MAX_DAYS = 32
+
 
 class LiveTable(ABC):
     """A result that a stream keeps current in a folder."""
@@ -43,11 +45,22 @@ class LiveTable(ABC):
         self.ledger.apply("stream", batch_id, lambda commit: self.update(commit, batch, batch_id))
 
 
-def time_span(batch: DataFrame, column: str, margin_s: int = 0) -> tuple[Column, Column]:
-    """The first and last time of a batch, widened by a margin.
+class BatchTimes:
+    """The stretches of time that a batch touches, as constants, so that files of other state are skipped.
 
-    Both are constants, so a filter on them skips the files of older state by their statistics.
+    There is one stretch per day, so a single report from a wrong clock does not pull in all history.
     """
-    micros, margin = F.unix_micros(column), margin_s * MICROS
-    first, last = batch.agg(F.min(micros) - margin, F.max(micros) + margin).first()
-    return F.timestamp_micros(F.lit(first).cast("long")), F.timestamp_micros(F.lit(last).cast("long"))
+
+    def __init__(self, batch: DataFrame, column: str, margin_s: int = 0):
+        micros, margin = F.unix_micros(column), margin_s * clock.MICROS
+        ends = F.min(micros) - margin, F.max(micros) + margin
+        days = batch.groupBy(clock.slot_of(column, clock.DAY_S).alias("day")).agg(*ends).drop("day").take(MAX_DAYS + 1)
+        self._stretches = days if len(days) <= MAX_DAYS else batch.agg(*ends).collect()
+
+    def meet(self, first: str, last: str | None = None) -> str:
+        """A filter for rows whose time ``first``, or whose span from ``first`` to ``last``, meets a stretch."""
+        tests = (
+            f"({last or first} >= timestamp_micros({start}) AND {first} <= timestamp_micros({end}))"
+            for start, end in self._stretches
+        )
+        return " OR ".join(tests) or "false"

@@ -21,8 +21,10 @@ class RunProgress(LiveTable):
 
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
         arrived = commit.add("entries", decisive_entries(batch))
-        earlier = commit.before.rows("entries", like=arrived).join(arrived.select("run_id").distinct(), "run_id", "semi")
-        commit.add("runs", run_progress(arrived.unionByName(earlier)).withColumn("batch_id", F.lit(batch_id).cast("long")))
+        mentioned = arrived.select("run_id").distinct()
+        earlier = commit.before.rows("entries", like=arrived).join(mentioned, "run_id", "semi")
+        progress = run_progress(arrived.unionByName(earlier))
+        commit.add("runs", progress.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def read(self) -> DataFrame:
         return self.ledger.snapshot().read("runs").drop("batch_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakemap.operators.fixes import MAX_GAP_S, valid_reports
 from wakemap.operators.visits import VISITOR, merge_visits, partial_visits, sightings
 from wakemap.sources.ledger import Commit, Table
-from wakemap.streaming.live_table import LiveTable, time_span
+from wakemap.streaming.live_table import BatchTimes, LiveTable
 
 _VISITS = Table.of_sums(["last_seen"], "weight")
 
@@ -26,13 +26,13 @@ class RegionVisits(LiveTable):
         return valid_reports(stream).select("vessel_id", "reported_at", "lon", "lat")
 
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
-        first, last = time_span(batch, "reported_at", MAX_GAP_S)
+        times = BatchTimes(batch, "reported_at", MAX_GAP_S)
         arrived = sightings(batch, self.regions)
-        seen = commit.before.rows("sightings", like=arrived).where(F.col("reported_at").between(first, last))
+        seen = commit.before.rows("sightings", like=arrived).where(times.meet("reported_at"))
         fresh = commit.add("sightings", arrived.join(seen, arrived.columns, "anti"))
 
         spans = _weighted(partial_visits(fresh), 1)
-        recent = commit.before.rows("visits", like=spans).where((F.col("last_seen") >= first) & (F.col("first_seen") <= last))
+        recent = commit.before.rows("visits", like=spans).where(times.meet("first_seen", "last_seen"))
         affected = _VISITS.fold(recent.join(fresh.select(*VISITOR).distinct(), VISITOR, "semi"))
         merged = merge_visits(spans.unionByName(affected))
         commit.add("visits", _VISITS.fold(_weighted(merged, 1).unionByName(_weighted(affected, -1))))
