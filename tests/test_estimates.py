@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.compare import run_sql
-from wakemap.operators.scales import sampled_level_scales, scales
+from wakemap.operators.scales import sampled_level_scales
 from wakemap.operators.traffic_maps import in_sample
 from wakemap.queries import (
     geometry,
@@ -45,12 +45,6 @@ def test_sampled_scales_stop_at_both_limits_and_repeat(spark, sample_dir):
     assert sorted(first) == sorted(again)
 
 
-def test_the_scale_of_fractions_is_right_to_five_digits(spark):
-    values = np.random.default_rng(0).lognormal(-3, 2, 5000)
-    found = scales(spark.createDataFrame([(float(value),) for value in values], "total double")).first()
-    assert found == (5000, values.max(), pytest.approx(np.percentile(values, 98), rel=5e-5))
-
-
 def test_quantiles_lie_near_their_true_rank(spark, data_dir):
     bands = run_sql(levels_sql.STORED_PYRAMID, data_dir).to_pandas().groupby(["zoom", "category"]).hits
     report = levels.level_quantiles_approx(spark, data_dir).collect()

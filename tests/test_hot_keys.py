@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.shapes import lines_of
 from wakemap.operators import encounters, fixes
 from wakemap.operators.joins import lookup_join, salted_join
 from wakemap.operators.numbering import numbered
+from wakemap.operators.quantiles import distribution
 from wakemap.plans.preprocess import preprocess
 from wakemap.queries import feed_sql
 from wakemap.sources.tables import read_table
@@ -45,6 +47,23 @@ def test_numbering_continues_across_partitions(spark):
     assert ranked.where(F.col("rank") == count - F.col("id")).count() == 400_000
 
 
+@pytest.mark.parametrize("share", [0, 0.5, 0.98, 1])
+def test_quantiles_are_exact_however_values_fall_into_bars(spark, share):
+    rng = np.random.default_rng(0)
+    groups = {
+        "wide": rng.lognormal(-3, 2, 5000),
+        "within one bar": 1 + rng.random(2000) * 1e-7,
+        "across a gap": np.repeat([3.0, 3.0000001, 9e9, 9.0000001e9], 25),
+        "single": np.array([7.0]),
+    }
+    rows = [(name, value) for name, values in groups.items() for value in values.tolist()]
+    frame = spark.createDataFrame(rows, "name string, n double")
+    for name, *found in distribution(frame, "n", share, "name").collect():
+        values = groups.pop(name)
+        assert found == pytest.approx([len(values), values.sum(), values.max(), np.quantile(values, share)], rel=1e-13)
+    assert not groups
+
+
 def test_encounters_are_the_same_when_crowded_cubes_are_split(spark, odd_dir):
     positions = fixes.fixes(read_table(spark, odd_dir, "position_reports"))
     found = encounters.encounter_density(encounters.encounters(positions, 300, 7, vessels_per_salt=1))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_table, run_sql
 from wakemap.plans.merge import CountArchive, CurrentTracks
 from wakemap.queries import inputs, preprocessing_sql
-from wakemap.sources.ledger import Ledger, Table
+from wakemap.sources.ledger import Ledger, Table, ordered_by, sums_of
 
-SUMS = Table.of_sums(["key"], "n")
+SUMS = Table(ordered_by("key"), sums_of("n"))
 
 
 def adding(spark, **amounts):

@@ -62,13 +62,16 @@ def dense_blocks(counts: DataFrame, side: int = 32, tile_size: int = grid.TILE_S
         values[np.repeat(np.arange(len(cells)), cells.value_lengths()), place] = hits
         return pa.ListArray.from_arrays(np.arange(0, values.size + 1, side * side, np.int32), values.ravel())
 
-    return (
-        counts.withColumns(grid.tile_of_pixel(tile_size))
-        .repartition(task_count(counts.sparkSession), "tx", "ty")
-        .withColumns({"block_x": grid.block_of("gx", side), "block_y": grid.block_of("gy", side)})
-        .groupBy("tx", "ty", "block_x", "block_y", "category")
+    position = {"block_x": grid.block_of("gx", side), "block_y": grid.block_of("gy", side)}
+    blocks = (
+        counts.withColumns({**grid.tile_of_pixel(tile_size), **position})
+        .groupBy("tx", "ty", *position, "category")
         .agg(F.collect_list(F.struct(_place_in_square(side), "hits")).alias("cells"))
-        .withColumn("band", F.dense_rank().over(Window.partitionBy("tx", "ty").orderBy("category")))
+    )
+    return (
+        blocks.withColumn("band", F.dense_rank().over(Window.partitionBy("tx", "ty").orderBy("category")))
+        .repartition(task_count(counts.sparkSession), "tx", "block_y")
+        .sortWithinPartitions("tx", "ty")
         .withColumn("cell_values", F.arrow_udf(fill, "array<float>")("cells"))
         .drop("cells")
     )

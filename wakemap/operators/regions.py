@@ -8,6 +8,7 @@ from wakemap.functions.planar import Rectangle, Segment
 from wakemap.operators import raster
 from wakemap.operators.joins import lookup_join, overlap_join
 from wakemap.operators.pyramid import totals
+from wakemap.operators.quantiles import distribution
 from wakemap.operators.tiles import with_footprints
 from wakemap.session import task_count
 
@@ -101,12 +102,8 @@ def draw_regions(segments: DataFrame, regions: DataFrame, tile_size: int = grid.
 def zonal_statistics(counts: DataFrame, zoom: int, regions: DataFrame) -> DataFrame:
     """Per region, over the pixels whose centre it holds: number, sum, maximum, median and busiest category."""
     inside = points_in_regions(with_footprints(counts, zoom).select(*counts.columns, "lon", "lat"), regions)
-    histogram = totals(inside, "region_id").groupBy("region_id", "total").agg(F.count("*").alias("pixels"))
-    spread = histogram.groupBy("region_id").agg(
-        F.sum("pixels").alias("pixels"),
-        F.sum(F.col("total") * F.col("pixels")).alias("hits"),
-        F.max("total").alias("max_total"),
-        F.percentile("total", 0.5, F.col("pixels")).alias("median_total"),
+    spread = distribution(totals(inside, "region_id"), "total", 0.5, "region_id").selectExpr(
+        "region_id", "count AS pixels", "sum AS hits", "max AS max_total", "quantile AS median_total"
     )
     busiest = (
         inside.groupBy("region_id", "category")

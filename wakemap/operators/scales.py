@@ -2,32 +2,23 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from wakemap.functions import grid
+from wakemap.operators.quantiles import distribution
+from wakemap.sources.scratch import materialise
 
 ROBUST_QUANTILE = 0.98
-FRACTION_DIGITS = 5
 EMPTY_SCALE = 1.0
 
+_TILE = ["zoom", "tx", "ty"]
 
-def scales(totals: DataFrame, *by: str, value: str = "total") -> DataFrame:
-    """``pixels``, ``global_max`` and ``robust_max``, the interpolated 98th percentile, of values above 0.
 
-    The percentile is read from a histogram, never from sorted pixels. Counts that add up to H take
-    fewer than sqrt(2H) different values, so theirs is exact and small. Fractions enter it rounded to
-    ``FRACTION_DIGITS`` significant digits, which bounds it likewise.
-    """
-    whole = isinstance(totals.schema[value].dataType, IntegralType)
-    bar = F.col(value) if whole else _significant(F.col(value))
-    histogram = totals.groupBy(*by, bar.alias("bar")).agg(F.count("*").alias("pixels"), F.max(value).alias("top"))
-    return histogram.groupBy(*by).agg(
-        F.sum("pixels").alias("pixels"),
-        F.max("top").alias("global_max"),
-        F.percentile("bar", ROBUST_QUANTILE, F.col("pixels")).alias("robust_max"),
-    )
+def scales(totals: DataFrame, *by: str, value: str = "total") -> DataFrame:
+    """``pixels``, ``global_max`` and ``robust_max``, the exact 98th percentile, of the occupied pixels."""
+    found = distribution(totals, value, ROBUST_QUANTILE, *by)
+    return found.selectExpr(*by, "count AS pixels", "max AS global_max", "quantile AS robust_max")
 
 
 def with_scale(totals: DataFrame, value: str = "total") -> DataFrame:
@@ -53,24 +44,16 @@ def sampled_level_scales(
 
     Tiles are drawn by a hash of their name and read in that order, south row first, up to ``max_values``.
     """
-    tile = ["zoom", "tx", "ty"]
-    pixels = totals.withColumns(grid.tile_of_pixel())
-    tiles = pixels.groupBy(*tile).agg(F.count("total").alias("pixels")).withColumn("name", grid.tile_name(*tile))
+    pixels = materialise(totals, "level-totals").withColumns(grid.tile_of_pixel())
+    tiles = pixels.select(*_TILE).distinct().withColumn("name", grid.tile_name(*_TILE))
     draw = Window.partitionBy("zoom").orderBy(F.xxhash64("name", F.lit(seed)), "name")
-    drawn = (
-        tiles.withColumn("draw_no", F.row_number().over(draw))
-        .where(F.col("draw_no") <= max_tiles)
-        .withColumn("quota", max_values - F.sum("pixels").over(draw) + F.col("pixels"))
-    )
-    sample = (
-        pixels.join(F.broadcast(drawn.select(*tile, "quota").where("quota > 0")), tile)
-        .withColumn("place", F.row_number().over(Window.partitionBy(*tile).orderBy(F.desc("gy"), "gx")))
-        .where("place <= quota")
-    )
+    drawn = tiles.withColumn("draw_no", F.row_number().over(draw)).where(F.col("draw_no") <= max_tiles)
+    sample = _first_pixels(pixels.join(F.broadcast(drawn), _TILE), max_values)
+
     names = F.sort_array(F.collect_list(F.struct("draw_no", "name")))["name"]
     report = (
         tiles.groupBy("zoom")
-        .agg(F.count("pixels").alias("tiles"))
+        .agg(F.count("*").alias("tiles"))
         .join(drawn.groupBy("zoom").agg(names.alias("sample_tiles")), "zoom")
         .join(scales(sample, "zoom").withColumnRenamed("pixels", "sample_size"), "zoom")
     )
@@ -86,9 +69,13 @@ def stretch_limits(pixels: DataFrame, *by: str, value: str = "hits", accuracy: i
     )
 
 
-def _significant(value: Column) -> Column:
-    unit = F.pow(10.0, F.floor(F.log10(value)) - (FRACTION_DIGITS - 1))
-    return F.rint(value / unit) * unit
+def _first_pixels(drawn_pixels: DataFrame, count: int) -> DataFrame:
+    """Each zoom's first ``count`` pixels in the order of the draw. Only the sizes of pixel rows are put in order."""
+    row = ["zoom", "draw_no", "gy"]
+    pixels_before = F.sum("count").over(Window.partitionBy("zoom").orderBy("draw_no", F.desc("gy"))) - F.col("count")
+    quotas = drawn_pixels.groupBy(*row).count().select(*row, (count - pixels_before).alias("quota")).where("quota > 0")
+    place = F.row_number().over(Window.partitionBy(*row).orderBy("gx"))
+    return drawn_pixels.join(quotas.hint("shuffle_hash"), row).withColumn("place", place).where("place <= quota")
 
 
 def _for_every_zoom(report: DataFrame, zooms: Iterable[int], **if_empty) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from wakemap.functions.clock import utc_date
 from wakemap.sources.report_csv import FIELDS, parse_report_lines
-from wakemap.sources.tables import cached, clustered, write_table
+from wakemap.sources.tables import cached, clustered, spread, write_table
 
 
 def ingest_reports(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Write good lines to ``target/reports`` by day and all others to ``target/quarantine``; return both."""
-    with cached(parse_report_lines(lines)) as parsed:
+    with cached(parse_report_lines(spread(lines))) as parsed:
         reports = parsed.where("status = 'ok'").drop("raw_line").withColumn("day", utc_date("reported_at"))
         rejected = parsed.where("status != 'ok'").drop(*FIELDS)
         return (

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from wakemap.functions import grid, shapes
 from wakemap.operators.tracks import GEOMETRY, reprojected
 from wakemap.operators.versions import VERSION_ORDER, newest_versions
-from wakemap.sources.ledger import Commit, Ledger, Snapshot, Table
+from wakemap.sources.count_store import by_tile
+from wakemap.sources.ledger import Commit, Ledger, Snapshot, Table, ordered_by, sums_of
 from wakemap.sources.tables import cached
 
 TRACK_TABLES = {
-    "tracks": Table(["track_id"], newest_versions),
-    "replaced": Table(["record_id"]),
-    "quarantine": Table(["record_id"], lambda rows: rows.dropDuplicates(["record_id"])),
+    "tracks": Table(ordered_by("track_id"), newest_versions),
+    "replaced": Table(ordered_by("record_id")),
+    "quarantine": Table(ordered_by("record_id"), lambda rows: rows.dropDuplicates(["record_id"])),
 }
-COUNT_TABLE = Table.of_sums(["tx", "ty"], "hits")
 
 
 class CurrentTracks:
@@ -37,21 +37,21 @@ class CurrentTracks:
 class CountArchive:
     """Hits per pixel and category, to which further renders are added."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.ledger = Ledger(spark, path, counts=COUNT_TABLE)
+    def __init__(self, spark: SparkSession, path: str, tile_size: int = grid.TILE_SIZE):
+        self.ledger = Ledger(spark, path, counts=count_table(tile_size))
 
     def merge(self, delivery: str, counts: DataFrame) -> bool:
         """Add counts, unless a delivery of that name is already in. Tiles without new hits are not touched."""
-        return self.ledger.apply(delivery, 0, lambda commit: add_counts(commit, counts))
+        return self.ledger.apply(delivery, 0, lambda commit: commit.add("counts", counts))
 
     def counts(self) -> DataFrame:
         """The counts as of now; later merges do not change the frame."""
         return self.ledger.snapshot().read("counts")
 
 
-def add_counts(commit: Commit, counts: DataFrame, tile_size: int = grid.TILE_SIZE) -> DataFrame:
-    """Add hits, which may be negative, to a commit's ``counts`` table."""
-    return commit.add("counts", counts.withColumns(grid.tile_of_pixel(tile_size)))
+def count_table(tile_size: int, *first: str) -> Table:
+    """A ledger table of pixels, kept by tile, whose hits add up; negative ones take earlier hits back."""
+    return Table(lambda pixels: by_tile(pixels, tile_size, *first), sums_of("hits"))
 
 
 def upsert_tracks(commit: Commit, tracks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -49,6 +49,8 @@ def resume(spark: SparkSession, run_dir: str, *, box: Box | None = None) -> RunF
 def draw(spark: SparkSession, settings: Settings, canvas: Canvas) -> DataFrame:
     """The pixels of one part of the map, reading only tracks that can reach it."""
     tracks = _tracks_near(spark, settings, canvas)
+    if (crs := crs_of(tracks)) is not Crs.MERCATOR:
+        log.warning("%s is in %s, not Web Mercator; projecting it while drawing", settings.input_file, crs.value)
     label = next((name for name in tracks.columns if name.lower() == (settings.category_column or "").lower()), None)
     if settings.category_column and not label:
         log.warning("the tracks have no column %r; drawing them as one band", settings.category_column)
@@ -75,11 +77,8 @@ def _draw_unfinished(run: RunFolder, settings: Settings) -> None:
 
 def _tracks_near(spark: SparkSession, settings: Settings, canvas: Canvas) -> DataFrame:
     store = TrackStore(spark, settings.input_file)
-    if store.exists():
-        # Tracks that jump across the ocean share files, and each draws thousands of times the usual pixels.
-        is_long = F.col("planar_length") > LONG_TRACK_PX * WORLD_M / canvas.map_pixels
-        return spread(store.tracks(near=canvas.in_metres(margin_px=coverage.reach_px(settings.line_width))), is_long)
-    tracks = read_tracks(spark, settings.input_file, settings.assumed_crs)
-    if (crs := crs_of(tracks)) is not Crs.MERCATOR:
-        log.warning("%s is in %s, not Web Mercator; projecting it while drawing", settings.input_file, crs.value)
-    return spread(tracks)
+    if not store.exists():
+        return spread(read_tracks(spark, settings.input_file, settings.assumed_crs))
+    # Tracks that jump across the ocean share files, and each draws thousands of times the usual pixels.
+    is_long = F.col("planar_length") > LONG_TRACK_PX * WORLD_M / canvas.map_pixels
+    return spread(store.tracks(near=canvas.in_metres(margin_px=coverage.reach_px(settings.line_width))), is_long)

@@ -32,7 +32,7 @@ def smooth_lines_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     config = read_config(spark, preset("smooth_lines"))
     settings = Settings.from_config(config, input_file=table_path(data_dir, "raw_tracks"))
     images = make_map(spark, settings, new_folder(spark, "map"))
-    return images.selectExpr("zoom", "tx", "ty", "path", "pixels", "hits AS coverage")
+    return images.withColumnRenamed("hits", "coverage")
 
 
 def post_process_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,6 @@ from wakemap.queries.inputs import ALL_WATERS
 from wakemap.queries.inputs_sql import CELLS, RAW_TRACKS, WORLD, colour_index, hits_of, in_cover
 from wakemap.queries.rendering_sql import RENDER_COVERAGE
 
-_IMAGES_OF_TOTALS = f"""
-SELECT zoom, tx, ty, 'png/' || zoom || '/' || tx || '/' || ty || '.png' AS path, scale, count(*) AS pixels,
-    sum(total)::BIGINT AS hits, sum(51 + 4 * {colour_index("total", "scale")} // 5)::BIGINT AS alpha_sum
-FROM totals JOIN (SELECT zoom, quantile_cont(total, 0.98e0) AS scale FROM totals GROUP BY zoom) USING (zoom)
-GROUP BY ALL"""
-
 
 def _ramp(stops: dict[int, str]) -> str:
     spans = []
@@ -29,28 +23,29 @@ def _channel(digit: int) -> str:
     return f"floor({low} + ({high} - {low}) * (place % 255) / 255)::INT"
 
 
-RAW_TRACKS_TO_MAP = f"""
-WITH RECURSIVE {RAW_TRACKS},
-base AS (
-    SELECT gx, gy, count(*) AS hits FROM {hits_of("raw_segments", 7)} WHERE {in_cover(ALL_WATERS, 7)} GROUP BY ALL),
-totals AS (
-    SELECT *, (gx // 1024)::INT AS tx, (gy // 1024)::INT AS ty FROM (
-        SELECT (7 - depth)::INT AS zoom, gx >> depth AS gx, gy >> depth AS gy, sum(hits)::BIGINT AS total
-        FROM (SELECT *, unnest(range(8)) AS depth FROM base) GROUP BY 1, 2, 3))
-{_IMAGES_OF_TOTALS}
-"""
+def _images_of(base: str, value: str, kind: str) -> str:
+    """The images of all levels over a table of zoom-7 pixels."""
+    return f"""
+WITH levels AS (
+    SELECT (7 - depth)::INT AS zoom, gx >> depth AS gx, gy >> depth AS gy, sum({value})::{kind} AS total
+    FROM (SELECT gx, gy, {value}, unnest(range(8)) AS depth FROM ({base})) GROUP BY 1, 2, 3),
+scaled AS (
+    SELECT *, (gx // 1024)::INT AS tx, (gy // 1024)::INT AS ty
+    FROM levels JOIN (SELECT zoom, quantile_cont(total, 0.98e0) AS scale FROM levels GROUP BY zoom) USING (zoom))
+SELECT zoom, tx, ty, 'png/' || zoom || '/' || tx || '/' || ty || '.png' AS path, scale, count(*) AS pixels,
+    sum(total)::{kind} AS {value}, sum(51 + 4 * {colour_index("total", "scale")} // 5)::BIGINT AS alpha_sum
+FROM scaled GROUP BY ALL"""
 
-SMOOTH_LINES_TO_MAP = f"""
-WITH shares AS (
-    SELECT (7 - depth)::INT AS zoom, gx >> depth AS px, gy >> depth AS py, coverage,
-        (px // 1024)::INT AS tx, (py // 1024)::INT AS ty
-    FROM (SELECT *, unnest(range(8)) AS depth FROM ({RENDER_COVERAGE})))
-SELECT zoom, tx, ty, 'png/' || zoom || '/' || tx || '/' || ty || '.png' AS path,
-    count(DISTINCT (px, py)) AS pixels, sum(coverage) AS coverage
-FROM shares GROUP BY ALL
-"""
 
-POST_PROCESS_RUN = f"WITH {CELLS} {_IMAGES_OF_TOTALS}"
+_DRAWN_HITS = f"""
+WITH RECURSIVE {RAW_TRACKS}
+SELECT gx, gy, 1 AS hits FROM {hits_of("raw_segments", 7)} WHERE {in_cover(ALL_WATERS, 7)}"""
+
+RAW_TRACKS_TO_MAP = _images_of(_DRAWN_HITS, "hits", "BIGINT")
+
+SMOOTH_LINES_TO_MAP = _images_of(RENDER_COVERAGE, "coverage", "DOUBLE")
+
+POST_PROCESS_RUN = _images_of(f"WITH {CELLS} SELECT * FROM cells WHERE zoom = 7", "hits", "BIGINT")
 
 POST_PROCESS_CLEAN_LEVELS = f"""
 WITH {CELLS}

@@ -20,9 +20,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process, so that its files and its number of cores can be relied on."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose work is far greater than its input.
+    """Partitions for a stage whose work is far greater than its input: as configured, and at least one per core.
 
     Adaptive execution sizes stages by bytes, and would hand such a stage to a handful of tasks.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(configured))

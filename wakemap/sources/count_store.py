@@ -17,6 +17,8 @@ from wakemap.functions import grid
 from wakemap.sources import files
 from wakemap.sources.tables import COMPRESSION, read_paths, write_table
 
+STRIPE_PX = 128
+
 _MARKER = "_committed.json"
 
 
@@ -31,10 +33,14 @@ def bands_of(pixels: DataFrame) -> list[str]:
 
 
 def by_tile(pixels: DataFrame, tile_size: int, *first: str) -> DataFrame:
-    """Add ``tx`` and ``ty``, and arrange pixels for writing by the ``first`` columns and then tile by tile."""
-    tiled = pixels.withColumns(grid.tile_of_pixel(tile_size))
+    """Add ``tx`` and ``ty``, and arrange pixels for writing by the ``first`` columns and then tile by tile.
+
+    Tiles travel in stripes of rows, so that a full one is shared among several tasks.
+    """
+    stripes = pixels.withColumns({**grid.tile_of_pixel(tile_size), "stripe": grid.block_of("gy", STRIPE_PX)})
     # One number per tile, rather than two, lets Spark use its radix sort.
-    return tiled.hint("rebalance", *first, "tx", "ty").sortWithinPartitions(*first, F.expr("shiftleft(tx, 16) + ty"))
+    tile = F.expr("shiftleft(tx, 16) + ty")
+    return stripes.hint("rebalance", *first, "tx", "stripe").drop("stripe").sortWithinPartitions(*first, tile)
 
 
 class CountStore:
@@ -61,7 +67,7 @@ class CountStore:
         return reader.schema(self._schema).parquet(*folders) if folders else read_paths(self.spark, self._schema, [])
 
     def read_tile(self, zoom: int, tx: int, ty: int) -> DataFrame:
-        """One tile; the files of other tiles are skipped by their statistics."""
+        """One tile; Parquet's statistics let the scan skip the others."""
         return self.read(zoom).where((F.col("tx") == tx) & (F.col("ty") == ty))
 
     def write_level(self, pixels: DataFrame, zoom: int) -> None:

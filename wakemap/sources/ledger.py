@@ -21,24 +21,31 @@ from wakemap.sources.tables import clustered, read_paths, write_table
 
 PARTS_PER_MERGE = 8
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
-    """How a table's files are ordered, and how the rows of several commits ``fold`` into current rows."""
+    """How to ``arrange`` a table's rows for writing, and how to ``fold`` those of several commits into current rows."""
+
+    arrange: Step
+    fold: Step = lambda rows: rows
+
 
-    order: list[str]
-    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+def ordered_by(*keys: str) -> Step:
+    """An arrangement that lets filters on ``keys`` skip most data."""
+    return lambda rows: clustered(rows, list(keys))
 
-    @classmethod
-    def of_sums(cls, order: list[str], *amounts: str) -> "Table":
-        """A table whose ``amounts`` add up over equal values of all other columns, and vanish at 0."""
 
-        def fold(rows: DataFrame) -> DataFrame:
-            keys = [name for name in rows.columns if name not in amounts]
-            sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-            return sums.where(" OR ".join(f"{name} != 0" for name in amounts))
+def sums_of(*amounts: str) -> Step:
+    """A fold in which ``amounts`` add up over equal values of all other columns, and rows vanish at 0."""
 
-        return cls(order, fold)
+    def fold(rows: DataFrame) -> DataFrame:
+        keys = [name for name in rows.columns if name not in amounts]
+        sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+        return sums.where(" OR ".join(f"{name} != 0" for name in amounts))
+
+    return fold
 
 
 class Snapshot:
@@ -76,9 +83,9 @@ class Commit:
 
     def add(self, table: str, rows: DataFrame) -> DataFrame:
         """Write this commit's rows of a table, and return them as written."""
-        self.schemas[table] = rows.schema.jsonValue()
-        ordered = clustered(rows, self.before.tables[table].order)
-        return write_table(ordered, f"{self.before.path}/parts/{self.id}/{table}")
+        arranged = self.before.tables[table].arrange(rows)
+        self.schemas[table] = arranged.schema.jsonValue()
+        return write_table(arranged, f"{self.before.path}/parts/{self.id}/{table}")
 
     def as_part(self, tier: int) -> dict:
         return {"id": self.id, "tier": tier, "tables": list(self.schemas)}
@@ -96,8 +103,7 @@ class Ledger:
 
     def snapshot(self) -> Snapshot:
         """The tables as of the latest commit."""
-        while files.exists(self.spark, self._entry_path(self._version + 1)):
-            self._version += 1
+        self._find_latest_version()
         if not self._version:
             return self._snapshot_of({"parts": [], "schemas": {}, "applied": {}})
         return self._snapshot_of(files.read_json(self.spark, self._entry_path(self._version)))
@@ -121,6 +127,15 @@ class Ledger:
         files.publish_json(self.spark, entry_path, self._compacted(entry))
         return True
 
+    def _find_latest_version(self) -> None:
+        """Versions have no gaps, so the last is found in growing and shrinking strides, without listing the log."""
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._entry_path(self._version + stride)):
+                self._version, stride = self._version + stride, stride * 2
+            else:
+                stride //= 2
+
     def _compacted(self, entry: dict) -> dict:
         """Fold the newest parts into one whenever enough of the same size class have gathered.
 

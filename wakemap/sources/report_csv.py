@@ -18,9 +18,9 @@ _LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 _VESSEL_ID = r"\A[0-9]{1,18}\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
-_STATUS = """CASE
+_STATUS = f"""CASE
     WHEN is_blank THEN 'blank'
-    WHEN cells IS NULL THEN 'bad_layout'
+    WHEN cells IS NULL OR size(cells) != {len(FIELDS)} THEN 'bad_layout'
     WHEN is_header THEN 'header'
     WHEN vessel_id IS NULL OR reported_at IS NULL OR lat IS NULL OR lon IS NULL THEN 'bad_value'
     WHEN has_speed AND speed_kn IS NULL THEN 'bad_value'
@@ -48,11 +48,12 @@ def parse_report_lines(lines: DataFrame, column: str = "raw_line") -> DataFrame:
 
 
 def _with_field_texts(lines: DataFrame, column: str) -> DataFrame:
-    """Add ``is_blank``, the ``cells`` of a line with a sound layout, and each cell's text under its field's name."""
-    text = F.regexp_replace(F.coalesce(column, F.lit("")), r"\r\z", "")
-    cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    layout = F.struct((text == "").alias("is_blank"), F.when(text.rlike(_LINE), cells).alias("cells"))
-    texts = {name: _unquoted(f"cells[{place}]") for place, name in enumerate(FIELDS)}
+    """Add ``is_blank``, the ``cells`` of a line with sound quotes, and each cell's text under its field's name."""
+    text = F.expr(rf"coalesce(if(endswith({column}, '\r'), left({column}, length({column}) - 1), {column}), '')")
+    with_quotes = F.when(text.rlike(_LINE), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),")))
+    cells = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
+    layout = F.struct((text == "").alias("is_blank"), cells.alias("cells"))
+    texts = {name: _unquoted(f"get(cells, {place})") for place, name in enumerate(FIELDS)}
     return lines.select("*", evaluated_once(layout)).withColumns(texts)
 
 

@@ -49,7 +49,7 @@ def clustered(frame: DataFrame, keys: list[str], *then_by: str) -> DataFrame:
 
 
 def spread(frame: DataFrame, heavy: Column | None = None) -> DataFrame:
-    """Even out a scan whose rows are about to unfold into many more.
+    """Even out a scan whose rows cost far more to process than to read.
 
     A scan too small to occupy every core is shared among all of them. Of a larger one, only the rows
     marked ``heavy`` are dealt out, in case they sit together in a few files.

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from wakemap.functions import clock, grid
 from wakemap.operators.fixes import valid_reports, with_pixel
-from wakemap.sources.ledger import Commit, Table
+from wakemap.sources.ledger import Commit, Table, ordered_by, sums_of
 from wakemap.streaming.live_table import BatchTimes, LiveTable
 
 LATE_AFTER_S = 600
 
 _PRESENCE = ["hour_start", "tx", "ty", "vessel_id"]
-_HOURLY = Table.of_sums(["hour_start"], "reports", "vessels", "late_reports")
+_HOURLY = Table(ordered_by("hour_start"), sums_of("reports", "vessels", "late_reports"))
 
 
 class HourlyActivity(LiveTable):
@@ -22,7 +22,7 @@ class HourlyActivity(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, zoom: int):
-        super().__init__(spark, path, seen=Table(["hour_start"]), hourly=_HOURLY)
+        super().__init__(spark, path, seen=Table(ordered_by("hour_start")), hourly=_HOURLY)
         self.zoom = zoom
 
     def prepare(self, stream: DataFrame) -> DataFrame:

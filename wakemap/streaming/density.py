@@ -6,7 +6,7 @@ from wakemap.canvas import Canvas
 from wakemap.functions.columns import category_of
 from wakemap.operators.tracks import GEOMETRY
 from wakemap.operators.versions import VERSION_ORDER, replacement_hits
-from wakemap.plans.merge import COUNT_TABLE, TRACK_TABLES, add_counts, upsert_tracks
+from wakemap.plans.merge import TRACK_TABLES, count_table, upsert_tracks
 from wakemap.sources.ledger import Commit
 from wakemap.sources.tables import spread
 from wakemap.sources.tracks import as_tracks
@@ -20,7 +20,7 @@ class LiveDensity(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, canvas: Canvas, category_column: str = "vessel_group"):
-        super().__init__(spark, path, counts=COUNT_TABLE, **TRACK_TABLES)
+        super().__init__(spark, path, counts=count_table(canvas.tile_size), **TRACK_TABLES)
         self.canvas = canvas
         self.category_column = category_column
 
@@ -30,7 +30,7 @@ class LiveDensity(LiveTable):
 
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
         added, replaced = upsert_tracks(commit, batch)
-        add_counts(commit, replacement_hits(spread(added), replaced, self.canvas, "category"), self.canvas.tile_size)
+        commit.add("counts", replacement_hits(spread(added), replaced, self.canvas, "category"))
 
     def read(self) -> DataFrame:
         return self.ledger.snapshot().read("counts").select("gx", "gy", "category", "hits")

@@ -7,8 +7,8 @@ from wakemap.canvas import Canvas
 from wakemap.functions import clock
 from wakemap.operators.fixes import MAX_GAP_S, fixes, line_segments, valid_reports
 from wakemap.operators.raster import net_hits
-from wakemap.plans.merge import COUNT_TABLE, add_counts
-from wakemap.sources.ledger import Commit, Table
+from wakemap.plans.merge import count_table
+from wakemap.sources.ledger import Commit, Table, ordered_by
 from wakemap.streaming.live_table import BatchTimes, LiveTable
 
 # A new fix changes what its neighbours within one gap draw, and that depends on their own neighbours.
@@ -24,7 +24,8 @@ class LiveLines(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, canvas: Canvas):
-        super().__init__(spark, path, fixes=Table(["reported_at"], fixes), counts=COUNT_TABLE)
+        history = Table(ordered_by("reported_at"), fixes)
+        super().__init__(spark, path, fixes=history, counts=count_table(canvas.tile_size))
         self.canvas = canvas
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ class LiveLines(LiveTable):
             .select(*arrived.columns, F.explode(F.lit([-1, 1])).alias("weight"))
         )
         both_states = fixes(context.unionByName(arrived.withColumn("weight", F.lit(1))), per=("weight",))
-        add_counts(commit, net_hits(line_segments(both_states, per=("weight",)), self.canvas), self.canvas.tile_size)
+        commit.add("counts", net_hits(line_segments(both_states, per=("weight",)), self.canvas))
 
     def read(self) -> DataFrame:
         return self.ledger.snapshot().read("counts").select("gx", "gy", "hits")

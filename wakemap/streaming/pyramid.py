@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakemap.functions.grid import TILE_SIZE
 from wakemap.operators import pyramid
-from wakemap.plans.merge import add_counts
+from wakemap.plans.merge import count_table
 from wakemap.sources.cells import valid_cells
-from wakemap.sources.ledger import Commit, Table
+from wakemap.sources.ledger import Commit, Table, ordered_by
 from wakemap.streaming.live_table import LiveTable
 
 _TILE = ["zoom", "tx", "ty"]
@@ -16,7 +17,8 @@ class LivePyramid(LiveTable):
     """Hits per zoom, pixel and category. Sums can be taken in any order, so a batch just adds its own pyramid."""
 
     def __init__(self, spark: SparkSession, path: str, base_zoom: int):
-        super().__init__(spark, path, counts=Table.of_sums(_TILE, "hits"), changed_tiles=Table(["batch_id"]))
+        changes = Table(ordered_by("batch_id", *_TILE))
+        super().__init__(spark, path, counts=count_table(TILE_SIZE, "zoom"), changed_tiles=changes)
         self.base_zoom = base_zoom
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ class LivePyramid(LiveTable):
 
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
         base = batch.groupBy("gx", "gy", "category").agg(F.sum("hits").alias("hits"))
-        added = add_counts(commit, pyramid.levels(base, self.base_zoom, range(self.base_zoom + 1), "category"))
+        added = commit.add("counts", pyramid.levels(base, self.base_zoom, range(self.base_zoom + 1), "category"))
         commit.add("changed_tiles", added.select(F.lit(batch_id).cast("long").alias("batch_id"), *_TILE).distinct())
 
     def read(self) -> DataFrame:

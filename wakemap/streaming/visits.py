@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from wakemap.operators.fixes import MAX_GAP_S, valid_reports
 from wakemap.operators.visits import VISITOR, merge_visits, partial_visits, sightings
-from wakemap.sources.ledger import Commit, Table
+from wakemap.sources.ledger import Commit, Table, ordered_by, sums_of
 from wakemap.streaming.live_table import BatchTimes, LiveTable
 
-_VISITS = Table.of_sums(["last_seen"], "weight")
+_VISITS = Table(ordered_by("last_seen"), sums_of("weight"))
 
 
 class RegionVisits(LiveTable):
@@ -19,7 +19,7 @@ class RegionVisits(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, regions: DataFrame):
-        super().__init__(spark, path, sightings=Table(["reported_at"]), visits=_VISITS)
+        super().__init__(spark, path, sightings=Table(ordered_by("reported_at")), visits=_VISITS)
         self.regions = regions
 
     def prepare(self, stream: DataFrame) -> DataFrame:
