@@ -15,7 +15,7 @@ from wakemap.operators.images import CHANNELS, colour_table
 from wakemap.operators.vector_tiles import vector_tiles
 from wakemap.palettes import PALETTES, Palette
 from wakemap.plans.export_rasters import export_geotiffs, export_zarr
-from wakemap.plans.import_cells import import_cells
+from wakemap.plans.import_counts import import_cells, import_counts
 from wakemap.plans.post_process import post_process
 from wakemap.queries import levels_sql, preprocessing_sql, publishing
 from wakemap.sources.run_folder import RunFolder
@@ -25,9 +25,7 @@ COUNTS = "gx long, gy long, category string, hits long"
 
 
 def run_with(spark, folder, zoom: int, tile_size: int, rows: list, schema: str = COUNTS) -> RunFolder:
-    run = RunFolder.create(spark, str(folder), "input", {"visualization": {"zoom": zoom, "tile_size": tile_size}})
-    run.counts.write_level(spark.createDataFrame(rows, schema), zoom)
-    return run
+    return import_counts(spark.createDataFrame(rows, schema), zoom, "test rows", str(folder), tile_size)
 
 
 def visible(image: np.ndarray) -> dict:

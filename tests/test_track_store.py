@@ -55,6 +55,13 @@ def test_a_folder_with_other_content_is_left_alone(spark, odd_dir, tmp_path):
     assert pq.read_table(precious).num_rows == 1
 
 
+def test_a_store_can_feed_another_but_not_itself(spark, odd_dir, tmp_path):
+    store = preprocess(spark, f"{odd_dir}/raw_tracks.parquet", str(tmp_path / "a store"))
+    with pytest.raises(ValueError, match="its own files"):
+        preprocess(spark, store.path, f"{store.path}/")
+    assert_same_table(preprocess(spark, store.path, f"{store.path} again").tracks(), store.tracks().toArrow())
+
+
 def test_a_store_whose_write_failed_is_not_read(spark, odd_dir, tmp_path):
     tracks = read_tracks(spark, f"{odd_dir}/raw_tracks.parquet").selectExpr("*", "int(raise_error('outage')) AS trap")
     with pytest.raises(PySparkException, match="outage"):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakemap import queries
 from wakemap.canvas import Box
 from wakemap.functions.mercator import Crs
-from wakemap.plans.import_cells import import_cells
+from wakemap.plans.import_counts import import_cells
 from wakemap.plans.make_map import make_map
 from wakemap.plans.post_process import SCALES, post_process
 from wakemap.plans.preprocess import preprocess
@@ -107,8 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakemap", description="Vessel-track density maps on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *aliases: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, aliases=aliases, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         added.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
         return added
@@ -117,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     rendering = command("render", _render)
     _add_drawing_options(rendering)
     rendering.add_argument("--resume-dir", help="run folder to finish with its recorded settings")
-    _add_post_process_options(command("post-process", _post_process))
+    _add_post_process_options(command("post-process", _post_process, "post_process"))
     _add_drawing_options(command("make-map", _make_map))
 
     importing = command("import-cells", _import_cells)

@@ -2,14 +2,17 @@
 
 import struct
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 from xml.sax.saxutils import escape
 
 import numpy as np
 
 BLOCK = 256
 
+_EMPTY_BLOCK = zlib.compress(bytes(4 * BLOCK * BLOCK))
+
 # Field types of TIFF 6.0, by their letter in the struct module.
 _FIELD_TYPES = {"B": 2, "H": 3, "I": 4, "d": 12}
 
@@ -39,19 +42,18 @@ _DEFLATE, _BLACK_IS_ZERO, _BAND_BY_BAND, _FLOAT = 8, 1, 2, 3
 _GEO_KEYS = (1, 1, 0, 3, 1024, 0, 1, 1, 1025, 0, 1, 1, 3072, 0, 1, 3857)
 
 
-def encode(bands: Iterable[tuple[str, np.ndarray]], size: int, left_m: float, top_m: float, pixel_m: float) -> bytes:
-    """A file of square, north-up bands, each given with its description. One band is held at a time."""
-    empty = zlib.compress(bytes(4 * BLOCK * BLOCK))
-    descriptions, blocks = [], []
-    for description, band in bands:
-        descriptions.append(description)
-        padded = np.pad(band, (0, -size % BLOCK)) if size % BLOCK else band
-        for top in range(0, size, BLOCK):
-            for left in range(0, size, BLOCK):
-                block = padded[top : top + BLOCK, left : left + BLOCK]
-                blocks.append(zlib.compress(block.astype("<f4").tobytes(), 1) if block.any() else empty)
+class Band(NamedTuple):
+    """The cells of one band that are not 0; rows count from the top."""
+
+    description: str
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
 
-    count = len(descriptions)
+def encode(bands: list[Band], size: int, left_m: float, top_m: float, pixel_m: float) -> bytes:
+    """A file of square bands whose north-west corner lies at ``left_m``, ``top_m``."""
+    count, blocks = len(bands), [block for band in bands for block in _blocks(band, size)]
     fields = {
         "ImageWidth": ("I", [size]),
         "ImageLength": ("I", [size]),
@@ -69,12 +71,25 @@ def encode(bands: Iterable[tuple[str, np.ndarray]], size: int, left_m: float, to
         "ModelPixelScale": ("d", [pixel_m, pixel_m, 0]),
         "ModelTiepoint": ("d", [0, 0, 0, left_m, top_m, 0]),
         "GeoKeyDirectory": ("H", _GEO_KEYS),
-        "BandMetadata": ("B", _describe(descriptions)),
+        "BandMetadata": ("B", _describe([band.description for band in bands])),
     }
     fields["TileOffsets"] = ("I", list(accumulate(map(len, blocks[:-1]), initial=len(_header(fields)))))
     return _header(fields) + b"".join(blocks)
 
 
+def _blocks(band: Band, size: int) -> Iterator[bytes]:
+    """The band's compressed blocks, row by row. Only those with a cell are ever made dense."""
+    across = -(-size // BLOCK)
+    block_of_cell = band.rows // BLOCK * across + band.columns // BLOCK
+    for number in range(across * across):
+        if (cells := np.flatnonzero(block_of_cell == number)).size:
+            block = np.zeros((BLOCK, BLOCK), "<f4")
+            block[band.rows[cells] % BLOCK, band.columns[cells] % BLOCK] = band.values[cells]
+            yield zlib.compress(block, 1)
+        else:
+            yield _EMPTY_BLOCK
+
+
 def _describe(descriptions: list[str]) -> bytes:
     items = "".join(
         f'<Item name="DESCRIPTION" sample="{band}" role="description">{escape(text)}</Item>'

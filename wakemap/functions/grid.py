@@ -37,6 +37,11 @@ def v_of(y: Value, cells: Value) -> Column:
     return (0.5 - as_column(y) / WORLD_M) * as_column(cells)
 
 
+def segment_on_grid(cells: Value) -> dict[str, Column]:
+    """A segment's ends ``x0``, ``y0`` and ``x1``, ``y1`` as unrounded grid columns and rows."""
+    return {"u0": u_of("x0", cells), "v0": v_of("y0", cells), "u1": u_of("x1", cells), "v1": v_of("y1", cells)}
+
+
 def cell_x(x: Value, cells: Value) -> Column:
     """Grid column that holds a position in metres."""
     return _on_map(F.floor(u_of(x, cells)), cells)

@@ -20,7 +20,7 @@ def score_tracks(vertices: DataFrame, counts: DataFrame, zoom: int, track_key: s
     across = grid.pixels_across(zoom)
     placed = vertices.withColumns({"gx": grid.cell_x("x", across), "gy": grid.cell_y("y", across)})
     stays = placed.groupBy(track_key, "category", "gx", "gy").agg(F.count("*").alias("vertices"))
-    stays = lookup_join(stays, totals(model), ["gx", "gy"], "left")
+    stays = lookup_join(materialise(stays, "track-pixels"), totals(model), ["gx", "gy"], "left")
     stays = lookup_join(stays, model, ["gx", "gy", "category"], "left").fillna({"total": 0, "hits": 0})
     surprises = {
         "place_score": f"ln({all_hits + 1}D / (total + 1))",

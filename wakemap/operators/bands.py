@@ -4,12 +4,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakemap.formats import geotiff
 from wakemap.functions import grid
-from wakemap.functions.mercator import WORLD_M
 from wakemap.operators.numbering import numbered
 from wakemap.operators.pyramid import siblings
 from wakemap.session import task_count
@@ -62,11 +61,12 @@ def dense_blocks(counts: DataFrame, side: int = 32, tile_size: int = grid.TILE_S
         values[np.repeat(np.arange(len(cells)), cells.value_lengths()), place] = hits
         return pa.ListArray.from_arrays(np.arange(0, values.size + 1, side * side, np.int32), values.ravel())
 
+    place_in_block = F.expr(f"int(gy % {side} * {side} + gx % {side}) AS place")
     position = {"block_x": grid.block_of("gx", side), "block_y": grid.block_of("gy", side)}
     blocks = (
         counts.withColumns({**grid.tile_of_pixel(tile_size), **position})
         .groupBy("tx", "ty", *position, "category")
-        .agg(F.collect_list(F.struct(_place_in_square(side), "hits")).alias("cells"))
+        .agg(F.collect_list(F.struct(place_in_block, "hits")).alias("cells"))
     )
     return (
         blocks.withColumn("band", F.dense_rank().over(Window.partitionBy("tx", "ty").orderBy("category")))
@@ -79,50 +79,34 @@ def dense_blocks(counts: DataFrame, side: int = 32, tile_size: int = grid.TILE_S
 
 def geotiff_tiles(pixels: DataFrame, zoom: int, tile_size: int = grid.TILE_SIZE) -> DataFrame:
     """One ``tiff`` per tile with a band of ``value`` per category, its georeference, and a summary of its ``bands``."""
-    map_tiles = grid.tiles_across(zoom)
-    pixel_m = WORLD_M / (map_tiles * tile_size)
+    place = ["tx", "ty", "left_m", "top_m", "pixel_m"]
 
     def pack(tile: pa.Table) -> pa.Table:
-        tx, ty = tile["tx"][0].as_py(), tile["ty"][0].as_py()
-        left_m, top_m = (tx / map_tiles - 0.5) * WORLD_M, (0.5 - ty / map_tiles) * WORLD_M
-        by_category = tile.group_by("category", use_threads=False).aggregate([("place", "list"), ("value", "list")])
-        cells = [
-            (category.as_py(), places.values.to_numpy(), values.values.to_numpy())
-            for category, places, values in zip(*by_category.sort_by("category").columns, strict=True)
-        ]
-        bands = ((category, _dense(places, values, tile_size)) for category, places, values in cells)
+        bands = _bands_of(tile, tile_size)
+        tiff = geotiff.encode(bands, tile_size, *(tile[name][0].as_py() for name in ("left_m", "top_m", "pixel_m")))
         summary = [
-            {"category": category, "pixels": len(values), "value_sum": values.sum(dtype=np.float64)}
-            for category, _, values in cells
+            {"category": band.description, "pixels": len(band.values), "value_sum": band.values.sum(dtype=np.float64)}
+            for band in bands
         ]
-        return pa.table(
-            {
-                "tx": tile["tx"][:1],
-                "ty": tile["ty"][:1],
-                "left_m": [left_m],
-                "top_m": [top_m],
-                "pixel_m": [pixel_m],
-                "bands": [summary],
-                "tiff": [geotiff.encode(bands, tile_size, left_m, top_m, pixel_m)],
-            }
-        )
+        return pa.table({**{name: tile[name][:1] for name in place}, "bands": [summary], "tiff": [tiff]})
 
     schema = """tx int, ty int, left_m double, top_m double, pixel_m double,
         bands array<struct<category: string, pixels: bigint, value_sum: double>>, tiff binary"""
+    tiles = grid.tiles_across(zoom)
+    corner = {"left_m": grid.x_at("tx", tiles), "top_m": grid.y_at("ty", tiles)}
     return (
-        pixels.withColumns(grid.tile_of_pixel(tile_size))
-        .select("tx", "ty", "category", _place_in_square(tile_size), F.col("value").cast("float"))
+        pixels.withColumns({**grid.tile_of_pixel(tile_size), "value": F.col("value").cast("float")})
         .repartition(task_count(pixels.sparkSession), "tx", "ty")
+        .withColumns({**corner, "pixel_m": grid.pixel_m(zoom, tile_size)})
         .groupBy("tx", "ty")
         .applyInArrow(pack, schema)
     )
 
 
-def _place_in_square(side: int) -> Column:
-    return F.expr(f"int(gy % {side} * {side} + gx % {side}) AS place")
-
-
-def _dense(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    band = np.zeros(size * size, np.float32)
-    band[places] = values
-    return band.reshape(size, size)
+def _bands_of(tile: pa.Table, tile_size: int) -> list[geotiff.Band]:
+    """A tile's pixels by category, in code-point order."""
+    rows, columns = (tile[axis].to_numpy() % tile_size for axis in ("gy", "gx"))
+    values, categories = tile["value"].to_numpy(), tile["category"].combine_chunks().dictionary_encode()
+    codes = categories.indices.to_numpy()
+    cells = {name: np.flatnonzero(codes == code) for code, name in enumerate(categories.dictionary.to_pylist())}
+    return [geotiff.Band(name, rows[own], columns[own], values[own]) for name, own in sorted(cells.items())]

@@ -83,13 +83,8 @@ def shaded_pixels(segments: DataFrame, canvas: Canvas, width: float) -> DataFram
 def _along_longer_axis(segments: DataFrame, canvas: Canvas) -> DataFrame:
     """Segment and canvas in pixels with centres on whole numbers, with the axes swapped for steep segments."""
     left, top, right, bottom = canvas.pixel_window
-    ends = {
-        f"{name}{end}": position(f"{axis}{end}", canvas.map_pixels)
-        for end in "01"
-        for name, axis, position in (("u", "x", grid.u_of), ("v", "y", grid.v_of))
-    }
     return (
-        segments.withColumns(ends)
+        segments.withColumns(grid.segment_on_grid(canvas.map_pixels))
         .selectExpr("*", "abs(v1 - v0) > abs(u1 - u0) AS steep")
         .selectExpr(
             "*",

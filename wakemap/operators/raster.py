@@ -41,9 +41,10 @@ def pixel_hits(segments: DataFrame, canvas: Canvas) -> DataFrame:
 def with_end_pixels(segments: DataFrame, map_pixels: int | str) -> DataFrame:
     """Add the pixels of both ends and ``n_steps``, their distance along the axis on which they differ more."""
     ends = {
-        f"g{axis}{end}": cell(f"{axis}{end}", map_pixels)
-        for end in "01"
-        for axis, cell in (("x", grid.cell_x), ("y", grid.cell_y))
+        "gx0": grid.cell_x("x0", map_pixels),
+        "gy0": grid.cell_y("y0", map_pixels),
+        "gx1": grid.cell_x("x1", map_pixels),
+        "gy1": grid.cell_y("y1", map_pixels),
     }
     return segments.withColumns(ends).selectExpr("*", "greatest(abs(gx1 - gx0), abs(gy1 - gy0)) AS n_steps")
 
@@ -56,14 +57,14 @@ def trace(segments: DataFrame) -> DataFrame:
     takes the one toward its eastern end, or toward its northern end if it is steep, so the direction
     of travel does not change its course.
     """
-    near = with_end_pixels(segments, "map_pixels").selectExpr(
+    oriented = with_end_pixels(segments, "map_pixels").selectExpr(
         "*",
         "n_steps - int(if(abs(gx1 - gx0) >= abs(gy1 - gy0), gx1 < gx0, gy1 > gy0)) AS bias",
         "if(gx1 < gx0, -1, 1) AS gx_sign",
         "if(gy1 < gy0, -1, 1) AS gy_sign",
     )
     (x_first, x_last), (y_first, y_last) = _steps_on_canvas("gx"), _steps_on_canvas("gy")
-    clipped = near.selectExpr(
+    clipped = oriented.selectExpr(
         "*",
         f"greatest(if(opens_line, 0, 1), {x_first}, {y_first}) AS first_step",
         f"least(n_steps, {x_last}, {y_last}) AS last_step",
@@ -73,6 +74,7 @@ def trace(segments: DataFrame) -> DataFrame:
 
 
 def _position(g: str) -> str:
+    """SQL for axis ``g`` at a step: its share of the way, rounded to nearest; ``bias`` decides exact halves."""
     return f"{g}0 + {g}_sign * ((2 * step * abs({g}1 - {g}0) + bias) div (2 * greatest(n_steps, 1))) AS {g}"
 
 

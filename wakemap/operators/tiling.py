@@ -16,13 +16,7 @@ from wakemap.operators.ranges import each_in_short_range
 
 def touched_tiles(segments: DataFrame, canvas: Canvas) -> DataFrame:
     """One row per segment and canvas tile ``tx``, ``ty`` whose square, edges included, holds a point of it."""
-    tiles = grid.tiles_across(canvas.zoom)
-    ends = {
-        f"{name}{end}": position(f"{axis}{end}", tiles)
-        for end in "01"
-        for name, axis, position in (("u", "x", grid.u_of), ("v", "y", grid.v_of))
-    }
-    west_to_east = segments.withColumns(ends).selectExpr(
+    west_to_east = segments.withColumns(grid.segment_on_grid(grid.tiles_across(canvas.zoom))).selectExpr(
         "*",
         "least(u0, u1) AS west_u",
         "greatest(u0, u1) AS east_u",

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakemap.canvas import Canvas
+from wakemap.operators.joins import lookup_join
 from wakemap.operators.raster import net_hits
-from wakemap.operators.tracks import GEOMETRY, crs_of, segments, with_crs
+from wakemap.operators.tracks import GEOMETRY, crs_of, measured, segments, with_crs
+from wakemap.session import task_count
+from wakemap.sources.scratch import materialise
 
 VERSION_ORDER = ("received_at", "record_id")
 
@@ -29,14 +32,20 @@ def replacement_hits(added: DataFrame, removed: DataFrame, canvas: Canvas, *by:
     return net_hits(segments(drawn.unionByName(erased)), canvas, *by)
 
 
-def correction_hits(valid_tracks: DataFrame, canvas: Canvas, *by: str) -> DataFrame:
-    """The change in ``hits`` from each track's first version to its newest. Only tracks that changed are drawn."""
+def correction_hits(tracks: DataFrame, canvas: Canvas, *by: str) -> DataFrame:
+    """The change in ``hits`` from each track's first valid version to its newest.
+
+    Only tracks delivered more than once are decoded, and only those that changed are drawn.
+    """
+    redelivered = materialise(tracks.groupBy("track_id").count().where("count > 1").drop("count"), "redelivered")
     drawing, order = F.struct(GEOMETRY, *by), F.struct(*VERSION_ORDER)
     changed = (
-        valid_tracks.groupBy("track_id")
+        measured(lookup_join(tracks, redelivered, ["track_id"]))
+        .groupBy("track_id")
         .agg(F.min_by(drawing, order).alias("published"), F.max_by(drawing, order).alias("newest"))
         .where("published != newest")
         .selectExpr("stack(2, published, -1, newest, 1) AS (drawing, weight)")
         .select("drawing.*", "weight")
+        .repartition(task_count(tracks.sparkSession))
     )
-    return net_hits(segments(with_crs(changed, crs_of(valid_tracks))), canvas, *by)
+    return net_hits(segments(with_crs(changed, crs_of(tracks))), canvas, *by)

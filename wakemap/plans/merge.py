@@ -28,9 +28,11 @@ class CurrentTracks:
         return self.ledger.apply(delivery, 0, lambda commit: upsert_tracks(commit, tracks))
 
     def tracks(self) -> DataFrame:
+        """The newest valid version of every track."""
         return _current_tracks(self.ledger.snapshot())
 
     def quarantine(self) -> DataFrame:
+        """The invalid rows of all deliveries, with ``reason`` and ``rejected_shape``."""
         return self.ledger.snapshot().read("quarantine")
 
 

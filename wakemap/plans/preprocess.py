@@ -26,8 +26,10 @@ def preprocess(
     Invalid rows are quarantined with a reason and never stop the job. A rerun replaces the store, and
     any other content of ``target`` is refused. ``assumed_crs`` is for input that declares no coordinate
     system, ``first_files`` limits a trial run, and ``file_count`` fixes the number of output files.
+    ``source`` may itself be a store, which is how one that a stream has filled is put in spatial order.
     """
-    tracks = read_tracks(spark, source, assumed_crs, first_files)
+    earlier = TrackStore(spark, source)
+    tracks = earlier.tracks() if earlier.exists() else read_tracks(spark, source, assumed_crs, first_files)
     log.info("preprocessing %s (%s) into %s", source, crs_of(tracks).value, target)
     store = TrackStore(spark, target)
     store.write(tracks, file_count)

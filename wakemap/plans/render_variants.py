@@ -43,7 +43,7 @@ def render_preview(
 
 def render_corrections(tracks: DataFrame, canvas: Canvas, target: str, *by: str) -> DataFrame:
     """Write and return the ``patch`` from first to newest versions of the tracks, and list its ``tiles_to_redraw``."""
-    changes = correction_hits(measured(tracks), canvas, *by)
+    changes = correction_hits(tracks, canvas, *by)
     patch = write_table(by_tile(changes, canvas.tile_size), f"{target}/patch")
     write_table(patch.select(F.lit(canvas.zoom).alias("zoom"), "tx", "ty").distinct(), f"{target}/tiles_to_redraw")
     return patch

@@ -9,7 +9,7 @@ from wakemap.palettes import PALETTES, RAMPS
 from wakemap.plans.audit import inventory
 from wakemap.plans.export_rasters import export_geotiffs, export_zarr
 from wakemap.plans.export_tracks import write_vector_tiles
-from wakemap.plans.import_cells import import_cells
+from wakemap.plans.import_counts import import_cells
 from wakemap.plans.make_map import make_map
 from wakemap.plans.post_process import post_process
 from wakemap.queries import inputs

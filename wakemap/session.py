@@ -6,9 +6,10 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.app.name": "wakemap",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # A batch of shapes grows about tenfold while a task unpacks it.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # Strips and micro-batches generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,7 +20,7 @@ from wakemap.functions.planar import Rectangle
 from wakemap.operators.layout import curve_position, extents_by
 from wakemap.operators.tracks import GEOMETRY, reprojected
 from wakemap.sources import files
-from wakemap.sources.tables import COMPRESSION, quoted, read_paths, write_table
+from wakemap.sources.tables import COMPRESSION, quoted, read_paths, reads_from, write_table
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,7 @@ class TrackStore:
         self.path = path
 
     def exists(self) -> bool:
+        """Whether the folder is a track store, finished or not."""
         return files.exists(self.spark, f"{self.path}/store.json")
 
     def write(self, tracks: DataFrame, file_count: int | None = None) -> None:
@@ -43,6 +44,8 @@ class TrackStore:
         Files are ranges of the Z-order curve, sized by Spark unless ``file_count`` is given. A hash of
         the row breaks ties, so that one crowded berth is divided over several files.
         """
+        if reads_from(tracks, self.path):
+            raise ValueError(f"{self.path} cannot be rewritten from its own files")
         rows = _with_outcome(tracks)
         attributes = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
         keys = {"curve_position": F.when(F.isnull("reason"), curve_position()), "tie_break": F.xxhash64(*attributes)}
