@@ -108,10 +108,11 @@ def test_the_forecast_covers_every_tile_and_beats_repeating_the_last_week(reques
         assert ((actual - [row.forecast for row in rows]) ** 2).sum() < ((actual - last_week) ** 2).sum()
 
 
-def test_the_forecast_follows_a_weekly_pattern_and_ignores_the_future(spark):
+def test_the_forecast_follows_a_weekly_pattern_and_ignores_bursts_and_the_future(spark):
     first_day, last_day = date(2024, 1, 1), date(2024, 10, 6)
     days = [first_day + timedelta(number) for number in range(300)]
     rows = [(1, 1, day, 9999 if day > last_day else 10 if day.weekday() > 4 else 40) for day in days]
+    rows[270] = (1, 1, days[270], 500_000)
     daily = spark.createDataFrame(rows, "tx int, ty int, start_date date, actual long")
     for row in forecast.forecast_departures(daily, first_day, last_day, 14).collect():
         assert row.forecast == pytest.approx(10 if row.start_date.weekday() > 4 else 40, rel=0.05)

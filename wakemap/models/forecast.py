@@ -8,7 +8,7 @@ import math
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakemap.functions import clock, grid
@@ -17,6 +17,8 @@ from wakemap.sources.scratch import materialise
 HALF_LIFE_DAYS = 120
 # A tile's weekday counts as much as the common pattern once this many departures were expected on it.
 WEEKDAY_PRIOR = 100.0
+MAX_BURST_DAYS = 7
+BURST_FACTOR = 2
 
 _WEEK_DAYS = 7
 _YEAR_DAYS = 365.25
@@ -39,7 +41,8 @@ def forecast_departures(daily: DataFrame, first_day: date, last_day: date, days_
     training_days = (last_day - first_day).days + 1
     in_period = F.col("start_date").between(first_day, last_day + timedelta(days_ahead))
     daily = materialise(daily.where(in_period), "departures")
-    training = daily.withColumn("day", F.datediff("start_date", F.lit(first_day))).where(F.col("day") < training_days)
+    numbered_days = daily.withColumn("day", F.datediff("start_date", F.lit(first_day)))
+    training = _without_bursts(numbered_days.where(F.col("day") < training_days))
 
     # One total per calendar day, whatever the number of tracks and tiles.
     day_totals = dict(training.groupBy("day").agg(F.sum("actual")).collect())
@@ -57,6 +60,15 @@ def forecast_departures(daily: DataFrame, first_day: date, last_day: date, days_
     return compared.select("tx", "ty", "start_date", "actual", "forecast")
 
 
+def _without_bursts(training: DataFrame) -> DataFrame:
+    """Damp the few days on which a tile far exceeds all its others: a regatta or a flood of repeats will not recur."""
+    busiest_first = Window.partitionBy("tx", "ty").orderBy(F.desc("actual"))
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    busiest_ordinary_day = F.coalesce(F.nth_value("actual", MAX_BURST_DAYS + 1).over(all_days), F.lit(1))
+    is_burst = F.col("actual") > busiest_ordinary_day * BURST_FACTOR
+    return training.withColumn("actual", F.when(is_burst, busiest_ordinary_day).otherwise(F.col("actual")))
+
+
 def _tile_factors(training: DataFrame, curve: np.ndarray) -> DataFrame:
     """Per tile, what to multiply the curve by on each day of the week. Recent days count for more."""
     days = np.arange(len(curve))
