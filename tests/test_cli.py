@@ -1,10 +1,11 @@
 """The commands, one after the other as a user would run them."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from wakemap.cli import main
+from wakemap.cli import main, ready_made_queries
 from wakemap.settings import preset
 
 
@@ -44,3 +45,8 @@ def test_mistakes_end_in_a_plain_message(run, tmp_path):
         run("render", "--resume-dir", tmp_path, "--zoom", 0)
     with pytest.raises(SystemExit, match="absent.toml"):
         run("render", "--config-file", tmp_path / "absent.toml")
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(ready_made_queries())

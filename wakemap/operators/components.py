@@ -32,13 +32,14 @@ def connected_pixels(
     found = materialise(_patches_by_block(pixels, weight, distance_squared, block_px), "patches")
     members = found.where("is_home")
     guests = found.where("NOT is_home").selectExpr("node", "patch AS other")
-    links = members.join(guests, "node").select("patch", "other")
+    links = members.join(guests.hint("shuffle_hash"), "node").select("patch", "other")
 
     patches = members.groupBy("patch").agg(F.count("*").alias("pixels"), F.sum("weight").alias("weight"))
     rooted = _with_roots(patches, links, block_px, max_links)
     sizes = rooted.groupBy("root").agg(*(F.sum(name).alias(f"component_{name}") for name in ("pixels", "weight")))
+    components = materialise(rooted.select("patch", "root").join(sizes, "root"), "patch-components")
     return (
-        members.join(rooted.select("patch", "root").join(sizes, "root"), "patch")
+        members.join(components, "patch")
         .withColumns({**graph.pixel_of("node"), **graph.pixel_of("root", "root_")})
         .select("gx", "gy", "root_gx", "root_gy", "component_pixels", "component_weight")
     )

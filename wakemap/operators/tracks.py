@@ -2,7 +2,7 @@
 
 A track frame has a WKB column ``geometry`` whose field metadata names its coordinate system, next to
 any attributes. The metadata survives filters, joins and Parquet, so operators accept tracks in degrees
-or metres alike, and invalid shapes simply yield no rows.
+or metres alike, and invalid shapes simply yield no rows. Attributes named like a measure are measured anew.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -28,7 +28,7 @@ def raw_tracks_to_map(spark: SparkSession, data_dir: str, zoom: int = 7) -> Data
 
 
 def smooth_lines_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with anti-aliased lines, whose fractions are carried down the pyramid; describe each image."""
+    """Make a browsable map of anti-aliased lines, whose fractions are carried down the pyramid; list its images."""
     config = read_config(spark, preset("smooth_lines"))
     settings = Settings.from_config(config, input_file=table_path(data_dir, "raw_tracks"))
     images = make_map(spark, settings, new_folder(spark, "map"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakemap.operators.fixes import MAX_GAP_S, valid_reports
-from wakemap.operators.visits import VISITOR, merge_visits, partial_visits, sightings
+from wakemap.operators.visits import merge_visits, partial_visits, sightings
 from wakemap.sources.ledger import Commit, Table, ordered_by, sums_of
 from wakemap.streaming.live_table import BatchTimes, LiveTable
 
+_REPORTS = Table(ordered_by("reported_at"), lambda rows: rows.distinct())
 _VISITS = Table(ordered_by("last_seen"), sums_of("weight"))
 
 
@@ -15,25 +16,26 @@ class RegionVisits(LiveTable):
     """``first_seen``, ``last_seen`` and ``sightings`` of every visit, open ones included.
 
     New sightings are merged with the stored visits that they come near, which are taken back with
-    weight -1. So a late report can extend a visit or join two, without older sightings being read.
+    weight -1. So a late report can extend a visit or join two, and earlier reports only serve to spot repeats.
     """
 
     def __init__(self, spark: SparkSession, path: str, regions: DataFrame):
-        super().__init__(spark, path, sightings=Table(ordered_by("reported_at")), visits=_VISITS)
+        super().__init__(spark, path, reports=_REPORTS, visits=_VISITS)
         self.regions = regions
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_reports(stream).select("vessel_id", "reported_at", "lon", "lat")
 
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
-        times = BatchTimes(batch, "reported_at", MAX_GAP_S)
-        arrived = sightings(batch, self.regions)
-        seen = commit.before.rows("sightings", like=arrived).where(times.meet("reported_at"))
-        fresh = commit.add("sightings", arrived.join(seen, arrived.columns, "anti"))
+        arrived = commit.add("reports", batch)
+        times = BatchTimes(arrived, "reported_at", MAX_GAP_S)
+        earlier = commit.before.rows("reports", like=arrived).where(times.meet("reported_at"))
+        counted = sightings(earlier.join(arrived, ["vessel_id", "reported_at"], "semi"), self.regions)
+        fresh = sightings(arrived, self.regions).join(counted, counted.columns, "anti")
 
         spans = _weighted(partial_visits(fresh), 1)
         recent = commit.before.rows("visits", like=spans).where(times.meet("first_seen", "last_seen"))
-        affected = _VISITS.fold(recent.join(fresh.select(*VISITOR).distinct(), VISITOR, "semi"))
+        affected = _VISITS.fold(recent.join(arrived.select("vessel_id").distinct(), "vessel_id", "semi"))
         merged = merge_visits(spans.unionByName(affected))
         commit.add("visits", _VISITS.fold(_weighted(merged, 1).unionByName(_weighted(affected, -1))))
 
