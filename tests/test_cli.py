@@ -5,8 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.compare import assert_same_table, run_sql
+from wakemap.canvas import Canvas
 from wakemap.cli import main, ready_made_queries
+from wakemap.queries.live_sql import STREAM_LIVE_LINE_COUNTS
 from wakemap.settings import preset
+from wakemap.streaming.lines import LiveLines
 
 
 @pytest.fixture
@@ -38,11 +42,26 @@ def test_a_query_is_shown_or_written(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "bounds")).count() == 2
 
 
+def test_an_inbox_is_taken_in_once_and_on_one_grid(spark, run, odd_dir, tmp_path):
+    spark.read.parquet(f"{odd_dir}/position_reports.parquet").repartition(2).write.parquet(str(tmp_path / "inbox"))
+    follow = ["follow", "lines", "--inbox", tmp_path / "inbox", "--output-dir", tmp_path / "live"]
+    run(*follow, "--files-per-batch", 1)
+    run(*follow)
+    with pytest.raises(SystemExit, match="was started with"):
+        run(*follow, "--zoom", 8)
+
+    lines = LiveLines(spark, str(tmp_path / "live"), Canvas.world(7))
+    assert len(lines.ledger.snapshot().entry["parts"]) == 2
+    assert_same_table(lines.read(), run_sql(STREAM_LIVE_LINE_COUNTS, odd_dir))
+
+
 def test_mistakes_end_in_a_plain_message(run, tmp_path):
     with pytest.raises(SystemExit, match="not a run folder"):
         run("post-process", "--run-dir", tmp_path)
     with pytest.raises(SystemExit, match="keeps its recorded"):
         run("render", "--resume-dir", tmp_path, "--zoom", 0)
+    with pytest.raises(SystemExit, match="needs --regions"):
+        run("follow", "visits", "--inbox", tmp_path, "--output-dir", tmp_path)
     with pytest.raises(SystemExit, match="absent.toml"):
         run("render", "--config-file", tmp_path / "absent.toml")
 

@@ -15,7 +15,7 @@ from wakemap.streaming.lines import LiveLines
 from wakemap.streaming.live_table import LiveTable
 from wakemap.streaming.progress import RunProgress
 from wakemap.streaming.pyramid import LivePyramid
-from wakemap.streaming.replay import arriving_files, catch_up
+from wakemap.streaming.runner import catch_up, keep_up
 from wakemap.streaming.visits import RegionVisits
 
 BATCHES = 3
@@ -35,14 +35,13 @@ def feed_roughly(spark, live: LiveTable, source: str, inbox) -> None:
 
     live.apply_batch, live.ledger.parts_per_merge = apply_then_fail_once, 2
     inbox.mkdir()
-    writer = live.follow(arriving_files(spark, str(inbox), spark.read.parquet(source).schema))
     for number in range(BATCHES):
         pq.write_table(table.take(order[number::BATCHES]), inbox / f"{number}.parquet")
         if number == 1:
             with pytest.raises(StreamingQueryException, match="simulated outage"):
-                catch_up(writer)
+                catch_up(spark, live, str(inbox))
         else:
-            catch_up(writer)
+            catch_up(spark, live, str(inbox))
     assert seen == [0, 1, 1, 2]
 
 
@@ -84,3 +83,18 @@ def test_the_live_pyramid_reaches_zoom_0_from_a_deep_base(spark, odd_dir, tmp_pa
     pyramid.apply_batch(pyramid.prepare(spark.read.parquet(f"{odd_dir}/tile_cells.parquet")), 0)
     expected = [(zoom, 301 >> (10 - zoom), 3) for zoom in range(11)]
     assert sorted(pyramid.read().select("zoom", "tx", "hits").collect()) == expected
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, odd_dir, tmp_path):
+    log, progress = pq.read_table(f"{odd_dir}/tile_log.parquet"), RunProgress(spark, str(tmp_path / "live"))
+    (tmp_path / "inbox").mkdir()
+    running = keep_up(spark, progress, str(tmp_path / "inbox"), "100 milliseconds")
+    try:
+        for number, part in enumerate([log[:0], log[:40], log[40:]]):
+            pq.write_table(part, tmp_path / "upload")
+            (tmp_path / "upload").rename(tmp_path / "inbox" / f"{number}.parquet")
+            running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_table(progress.read(), run_sql(live_sql.STREAM_RUN_PROGRESS, odd_dir))

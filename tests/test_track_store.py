@@ -21,8 +21,9 @@ from wakemap.plans.preprocess import preprocess
 from wakemap.queries import preprocessing, preprocessing_sql
 from wakemap.sources.geopackage import read_geopackage
 from wakemap.sources.track_store import TrackStore
-from wakemap.sources.tracks import as_tracks, read_tracks
-from wakemap.streaming.replay import replay
+from wakemap.sources.tracks import read_tracks
+from wakemap.streaming.runner import backfill
+from wakemap.streaming.tracks import LiveTrackStore
 
 SHORT = line([(10, 50), (11, 51)])
 
@@ -86,10 +87,10 @@ def test_an_area_is_read_from_few_files_and_a_crowded_berth_is_split(spark, tmp_
 
 def test_extents_are_worked_out_for_a_store_that_has_none(spark, odd_dir, tmp_path, caplog):
     source, area = f"{odd_dir}/raw_tracks.parquet", Box(-91, 27, -89, 30).in_metres()
-    streamed = TrackStore(spark, str(tmp_path / "streamed"))
-    replay(spark.read.parquet(source), "received_at", lambda s: streamed.append_stream(as_tracks(s)), str(tmp_path))
+    live = LiveTrackStore(spark, str(tmp_path / "streamed"))
+    backfill(live, spark.read.parquet(source), "received_at", str(tmp_path))
     batched = preprocess(spark, source, str(tmp_path / "batched"))
-    assert_same_table(streamed.tracks(near=area), batched.tracks(near=area).toArrow())
+    assert_same_table(live.store.tracks(near=area), batched.tracks(near=area).toArrow())
     assert "records no file extents" in caplog.text
 
 

@@ -9,8 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wakemap import queries
-from wakemap.canvas import Box
+from wakemap.canvas import Box, Canvas
 from wakemap.functions.mercator import Crs
+from wakemap.operators.regions import valid_regions
 from wakemap.plans.import_counts import import_cells
 from wakemap.plans.make_map import make_map
 from wakemap.plans.post_process import SCALES, post_process
@@ -18,6 +19,19 @@ from wakemap.plans.preprocess import preprocess
 from wakemap.plans.render import render, resume
 from wakemap.session import build_session
 from wakemap.settings import Settings, palette_of, read_config
+from wakemap.streaming.activity import HourlyActivity
+from wakemap.streaming.density import LiveDensity
+from wakemap.streaming.lines import LiveLines
+from wakemap.streaming.live_table import StreamingJob
+from wakemap.streaming.progress import RunProgress
+from wakemap.streaming.pyramid import LivePyramid
+from wakemap.streaming.runner import catch_up, keep_up
+from wakemap.streaming.tracks import LiveTrackStore
+from wakemap.streaming.visits import RegionVisits
+
+STREAMING_JOBS = ("tracks", "density", "lines", "pyramid", "activity", "visits", "progress")
+
+_SIDES = ("WEST", "SOUTH", "EAST", "NORTH")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -85,6 +99,15 @@ def _import_cells(spark: SparkSession, options: argparse.Namespace) -> None:
     print(import_cells(spark, options.input_file, options.output_dir, options.base_zoom).path)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a streaming job up to date with the files in an inbox, once or for good."""
+    job = _streaming_job(spark, options)
+    if options.every:
+        keep_up(spark, job, options.inbox, options.every, options.files_per_batch).awaitTermination()
+    else:
+        catch_up(spark, job, options.inbox, options.files_per_batch)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     result = ready_made_queries()[options.name](spark, options.data_dir)
@@ -103,6 +126,27 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
     return Settings.from_config(read_config(spark, options.config_file), box=_box(options), **overrides)
 
 
+def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> StreamingJob:
+    folder, zoom = options.output_dir, options.zoom
+    canvas = Canvas.covering(_box(options), zoom) if options.bbox else Canvas.world(zoom)
+    match options.job:
+        case "tracks":
+            return LiveTrackStore(spark, folder)
+        case "density":
+            return LiveDensity(spark, folder, canvas)
+        case "lines":
+            return LiveLines(spark, folder, canvas)
+        case "pyramid":
+            return LivePyramid(spark, folder, zoom)
+        case "activity":
+            return HourlyActivity(spark, folder, zoom)
+        case "progress":
+            return RunProgress(spark, folder)
+        case "visits" if options.regions:
+            return RegionVisits(spark, folder, valid_regions(spark.read.parquet(options.regions)))
+    raise ValueError(f"following {options.job} needs --regions")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakemap", description="Vessel-track density maps on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -119,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     rendering.add_argument("--resume-dir", help="run folder to finish with its recorded settings")
     _add_post_process_options(command("post-process", _post_process, "post_process"))
     _add_drawing_options(command("make-map", _make_map))
+    _add_streaming_options(command("follow", _follow))
 
     importing = command("import-cells", _import_cells)
     importing.add_argument("--input-file", required=True, help="Parquet table of cells")
@@ -145,8 +190,7 @@ def _add_drawing_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--config-file", default="config.toml", help="settings file")
     parser.add_argument("--output-dir", default="rendered", help="where the run folder is made")
     parser.add_argument("--input-file", help="overrides the settings file")
-    sides = ("WEST", "SOUTH", "EAST", "NORTH")
-    parser.add_argument("--bbox", nargs=4, type=float, metavar=sides, help="overrides the settings file")
+    parser.add_argument("--bbox", nargs=4, type=float, metavar=_SIDES, help="overrides the settings file")
     parser.add_argument("--zoom", type=int, help="overrides the settings file")
     parser.add_argument("--line-width", type=float, help="overrides the settings file")
 
@@ -161,3 +205,14 @@ def _add_post_process_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--clean-levels", "--clean-intermediate", action="store_true", help="keep no count levels below the base zoom"
     )
+
+
+def _add_streaming_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("job", choices=STREAMING_JOBS)
+    parser.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    parser.add_argument("--output-dir", required=True, help="folder of the job's result, state and progress")
+    parser.add_argument("--zoom", type=int, default=7, help="zoom of the result")
+    parser.add_argument("--bbox", nargs=4, type=float, metavar=_SIDES, help="area to draw; by default the whole map")
+    parser.add_argument("--regions", help="Parquet table of the regions whose visits are followed")
+    parser.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    parser.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

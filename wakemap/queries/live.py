@@ -1,75 +1,72 @@
 """The streaming jobs, backfilled from whole tables: delivery by delivery, with a restart after each."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakemap.canvas import Canvas
-from wakemap.functions.planar import EXTENT
-from wakemap.operators.layout import extents_by
 from wakemap.operators.tiles import tile_statistics
 from wakemap.queries import inputs
 from wakemap.sources.scratch import new_folder
-from wakemap.sources.tables import read_table
-from wakemap.sources.track_store import TrackStore
-from wakemap.sources.tracks import as_tracks
+from wakemap.sources.tables import read_paths, table_path
 from wakemap.streaming.activity import HourlyActivity
 from wakemap.streaming.density import LiveDensity
 from wakemap.streaming.lines import LiveLines
-from wakemap.streaming.live_table import LiveTable
+from wakemap.streaming.live_table import StreamingJob
 from wakemap.streaming.progress import RunProgress
 from wakemap.streaming.pyramid import LivePyramid
-from wakemap.streaming.replay import replay
+from wakemap.streaming.runner import backfill
+from wakemap.streaming.tracks import LiveTrackStore
 from wakemap.streaming.visits import RegionVisits
 
+ARRIVAL_ORDER = {
+    "raw_tracks": "received_at",
+    "position_reports": "received_at",
+    "tile_cells": "run_id",
+    "tile_log": "logged_at",
+}
+
 
 def stream_preprocess_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``raw_tracks`` into a track store and its quarantine, and account for every delivered file."""
-    store = TrackStore(spark, new_folder(spark, "track-store"))
-    table = read_table(spark, data_dir, "raw_tracks")
-    replay(table, "received_at", lambda stream: store.append_stream(as_tracks(stream)), new_folder(spark, "replay"))
-    stored = extents_by(store.tracks(), "source_file").withColumnRenamed("tracks", "stored_rows")
-    quarantined = store.quarantine().groupBy("source_file").agg(F.count("*").alias("quarantined_rows"))
-    counts = ["stored_rows", "quarantined_rows", "vertices"]
-    return stored.join(quarantined, "source_file", "full").fillna(0, counts).select("source_file", *counts, *EXTENT)
+    return _final_result(spark, data_dir, "raw_tracks", LiveTrackStore(spark, new_folder(spark, "live-tracks")))
 
 
 def stream_density_upsert(spark: SparkSession, data_dir: str, zoom: int = 7) -> DataFrame:
     """Stream ``raw_tracks`` into a density map in which each correction takes back the hits it replaces."""
     density = LiveDensity(spark, new_folder(spark, "live-density"), Canvas.covering(inputs.ALL_WATERS, zoom))
-    return _backfill(density, read_table(spark, data_dir, "raw_tracks"), "received_at")
+    return _final_result(spark, data_dir, "raw_tracks", density)
 
 
 def stream_pyramid_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``tile_cells``, run by run, into a pyramid that is usable throughout, and summarise its tiles."""
     pyramid = LivePyramid(spark, new_folder(spark, "live-pyramid"), inputs.STORED_ZOOM)
-    tiles = tile_statistics(_backfill(pyramid, read_table(spark, data_dir, "tile_cells"), "run_id"), "zoom", "tx", "ty")
+    tiles = tile_statistics(_final_result(spark, data_dir, "tile_cells", pyramid), "zoom", "tx", "ty")
     return tiles.select("zoom", "tx", "ty", "pixels", "hits", "max_total", "categories")
 
 
 def stream_hourly_tile_activity(spark: SparkSession, data_dir: str, zoom: int = 7) -> DataFrame:
     """Stream ``position_reports`` into counts per tile and hour, dropping repeats and keeping late reports."""
     activity = HourlyActivity(spark, new_folder(spark, "hourly-activity"), zoom)
-    return _backfill(activity, read_table(spark, data_dir, "position_reports"), "received_at")
+    return _final_result(spark, data_dir, "position_reports", activity)
 
 
 def stream_region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``position_reports`` into a table of each vessel's visits to the map regions."""
     visits = RegionVisits(spark, new_folder(spark, "region-visits"), inputs.regions(spark, data_dir))
-    return _backfill(visits, read_table(spark, data_dir, "position_reports"), "received_at")
+    return _final_result(spark, data_dir, "position_reports", visits)
 
 
 def stream_live_line_counts(spark: SparkSession, data_dir: str, zoom: int = 7) -> DataFrame:
     """Stream ``position_reports`` into a line-density map, continuing each vessel's line from batch to batch."""
     lines = LiveLines(spark, new_folder(spark, "live-lines"), Canvas.world(zoom))
-    return _backfill(lines, read_table(spark, data_dir, "position_reports"), "received_at")
+    return _final_result(spark, data_dir, "position_reports", lines)
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``tile_log`` into a table of each run's written, failed and running tiles."""
-    progress = RunProgress(spark, new_folder(spark, "run-progress"))
-    return _backfill(progress, read_table(spark, data_dir, "tile_log"), "logged_at")
+    return _final_result(spark, data_dir, "tile_log", RunProgress(spark, new_folder(spark, "run-progress")))
 
 
-def _backfill(live: LiveTable, table: DataFrame, arrival: str) -> DataFrame:
-    replay(table, arrival, live.follow, new_folder(table.sparkSession, "replay"))
-    return live.read()
+def _final_result(spark: SparkSession, data_dir: str, table: str, job: StreamingJob) -> DataFrame:
+    rows = read_paths(spark, job.schema, [table_path(data_dir, table)])
+    backfill(job, rows, ARRIVAL_ORDER[table], new_folder(spark, "backfill"))
+    return job.read()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wakemap.functions import clock, grid
 from wakemap.operators.fixes import valid_reports, with_pixel
 from wakemap.sources.ledger import Commit, Table, ordered_by, sums_of
+from wakemap.streaming import schemas
 from wakemap.streaming.live_table import BatchTimes, LiveTable
 
 LATE_AFTER_S = 600
@@ -21,8 +22,10 @@ class HourlyActivity(LiveTable):
     compared only with the earlier reports of its own vessels, tiles and hours.
     """
 
+    schema = schemas.REPORTS
+
     def __init__(self, spark: SparkSession, path: str, zoom: int):
-        super().__init__(spark, path, seen=Table(ordered_by("hour_start")), hourly=_HOURLY)
+        super().__init__(spark, path, {"zoom": zoom}, seen=Table(ordered_by("hour_start")), hourly=_HOURLY)
         self.zoom = zoom
 
     def prepare(self, stream: DataFrame) -> DataFrame:

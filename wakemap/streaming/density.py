@@ -1,5 +1,7 @@
 """A density map that follows arriving tracks and their corrections."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakemap.canvas import Canvas
@@ -10,6 +12,7 @@ from wakemap.plans.merge import TRACK_TABLES, count_table, upsert_tracks
 from wakemap.sources.ledger import Commit
 from wakemap.sources.tables import spread
 from wakemap.sources.tracks import as_tracks
+from wakemap.streaming import schemas
 from wakemap.streaming.live_table import LiveTable
 
 
@@ -19,8 +22,10 @@ class LiveDensity(LiveTable):
     A batch draws its new versions and erases those they replace; no other track is drawn again.
     """
 
+    schema = schemas.TRACKS
+
     def __init__(self, spark: SparkSession, path: str, canvas: Canvas, category_column: str = "vessel_group"):
-        super().__init__(spark, path, counts=count_table(canvas.tile_size), **TRACK_TABLES)
+        super().__init__(spark, path, asdict(canvas), counts=count_table(canvas.tile_size), **TRACK_TABLES)
         self.canvas = canvas
         self.category_column = category_column
 

@@ -1,5 +1,7 @@
 """A line-density map drawn straight from the position feed."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from wakemap.operators.fixes import MAX_GAP_S, fixes, line_segments, valid_repor
 from wakemap.operators.raster import net_hits
 from wakemap.plans.merge import count_table
 from wakemap.sources.ledger import Commit, Table, ordered_by
+from wakemap.streaming import schemas
 from wakemap.streaming.live_table import BatchTimes, LiveTable
 
 # A new fix changes what its neighbours within one gap draw, and that depends on their own neighbours.
@@ -23,9 +26,11 @@ class LiveLines(LiveTable):
     out, and a late fix takes its place in the middle of a line.
     """
 
+    schema = schemas.REPORTS
+
     def __init__(self, spark: SparkSession, path: str, canvas: Canvas):
         history = Table(ordered_by("reported_at"), fixes)
-        super().__init__(spark, path, fixes=history, counts=count_table(canvas.tile_size))
+        super().__init__(spark, path, asdict(canvas), fixes=history, counts=count_table(canvas.tile_size))
         self.canvas = canvas
 
     def prepare(self, stream: DataFrame) -> DataFrame:

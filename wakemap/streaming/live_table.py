@@ -1,4 +1,4 @@
-"""The frame that all stateful streaming jobs share.
+"""The frame that the streaming jobs share.
 
 Reports arrive up to days late and none may be dropped, so no watermark could ever clear Spark's state
 store. The jobs keep their state in ledger tables instead. A micro-batch reads only the state that it
@@ -12,16 +12,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakemap.functions import clock
+from wakemap.sources import files
 from wakemap.sources.ledger import Commit, Ledger, Table
 
 MAX_DAYS = 32
 
 
-class LiveTable(ABC):
-    """A result that a stream keeps current in a folder."""
+class StreamingJob(ABC):
+    """A result that a stream of rows of a declared ``schema`` keeps current in a folder."""
 
-    def __init__(self, spark: SparkSession, path: str, **tables: Table):
+    schema: str
+
+    @abstractmethod
+    def follow(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer that resumes from the folder's saved progress; the caller picks the trigger and starts it."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+
+
+class LiveTable(StreamingJob):
+    """A job whose state and result are ledger tables. Its ``settings`` cannot change once it has started."""
+
+    def __init__(self, spark: SparkSession, path: str, settings: dict | None = None, **tables: Table):
         self.ledger = Ledger(spark, path, **tables)
+        self.settings = {"tables": sorted(tables), **(settings or {})}
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -31,12 +47,8 @@ class LiveTable(ABC):
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
         """Add to the commit what a prepared batch changes."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The result as of the last finished batch."""
-
     def follow(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that resumes from the folder's saved progress; the caller picks the trigger and starts it."""
+        self._hold_to_first_settings()
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.ledger.path}/progress")
         return writer.foreachBatch(self.apply_batch)
 
@@ -44,6 +56,13 @@ class LiveTable(ABC):
         """Commit one prepared batch, unless it is already in."""
         self.ledger.apply("stream", batch_id, lambda commit: self.update(commit, batch, batch_id))
 
+    def _hold_to_first_settings(self) -> None:
+        spark, path = self.ledger.spark, f"{self.ledger.path}/settings.json"
+        if not files.exists(spark, path):
+            files.publish_json(spark, path, self.settings)
+        elif (first := files.read_json(spark, path)) != self.settings:
+            raise ValueError(f"{self.ledger.path} was started with {first} and cannot go on with {self.settings}")
+
 
 class BatchTimes:
     """The stretches of time that a batch touches, as constants, so that files of other state are skipped.

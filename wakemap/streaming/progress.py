@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from wakemap.operators.tile_log import ENTRY, decisive_entries, run_progress
 from wakemap.operators.versions import first_per_key
 from wakemap.sources.ledger import Commit, Table, ordered_by
+from wakemap.streaming import schemas
 from wakemap.streaming.live_table import LiveTable
 
 
 class RunProgress(LiveTable):
     """One row per run. A batch works out anew, and upserts, only the runs that it mentions."""
 
+    schema = schemas.TILE_LOG
+
     def __init__(self, spark: SparkSession, path: str):
         runs = Table(ordered_by("run_id"), lambda rows: first_per_key(rows, ["run_id"], F.desc("batch_id")))
         super().__init__(spark, path, entries=Table(ordered_by("run_id"), decisive_entries), runs=runs)

@@ -8,6 +8,7 @@ from wakemap.operators import pyramid
 from wakemap.plans.merge import count_table
 from wakemap.sources.cells import valid_cells
 from wakemap.sources.ledger import Commit, Table, ordered_by
+from wakemap.streaming import schemas
 from wakemap.streaming.live_table import LiveTable
 
 _TILE = ["zoom", "tx", "ty"]
@@ -16,9 +17,11 @@ _TILE = ["zoom", "tx", "ty"]
 class LivePyramid(LiveTable):
     """Hits per zoom, pixel and category. Sums can be taken in any order, so a batch just adds its own pyramid."""
 
+    schema = schemas.CELLS
+
     def __init__(self, spark: SparkSession, path: str, base_zoom: int):
         changes = Table(ordered_by("batch_id", *_TILE))
-        super().__init__(spark, path, counts=count_table(TILE_SIZE, "zoom"), changed_tiles=changes)
+        super().__init__(spark, path, {"zoom": base_zoom}, counts=count_table(TILE_SIZE, "zoom"), changed_tiles=changes)
         self.base_zoom = base_zoom
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wakemap.operators.fixes import MAX_GAP_S, valid_reports
 from wakemap.operators.visits import merge_visits, partial_visits, sightings
 from wakemap.sources.ledger import Commit, Table, ordered_by, sums_of
+from wakemap.streaming import schemas
 from wakemap.streaming.live_table import BatchTimes, LiveTable
 
 _REPORTS = Table(ordered_by("reported_at"), lambda rows: rows.distinct())
@@ -19,6 +20,8 @@ class RegionVisits(LiveTable):
     weight -1. So a late report can extend a visit or join two, and earlier reports only serve to spot repeats.
     """
 
+    schema = schemas.REPORTS
+
     def __init__(self, spark: SparkSession, path: str, regions: DataFrame):
         super().__init__(spark, path, reports=_REPORTS, visits=_VISITS)
         self.regions = regions
