@@ -42,6 +42,15 @@ def test_of_two_simultaneous_writers_the_slower_one_fails(spark, tmp_path):
     assert content(slow) == {"a": 1}
 
 
+@pytest.mark.parametrize("schema", ["key string, n int", "key string, n long, extra long", "key string"])
+def test_a_delivery_with_other_columns_is_refused(spark, tmp_path, schema):
+    ledger = Ledger(spark, str(tmp_path), sums=SUMS)
+    ledger.apply("january", 0, adding(spark, a=1))
+    with pytest.raises(ValueError, match="columns"):
+        ledger.apply("february", 0, lambda commit: commit.add("sums", spark.createDataFrame([], schema)))
+    assert content(ledger) == {"a": 1}
+
+
 def test_compaction_keeps_parts_few_and_old_snapshots_readable(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), parts_per_merge=2, sums=SUMS)
     ledger.apply("feed", 0, adding(spark, a=1))

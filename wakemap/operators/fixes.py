@@ -2,6 +2,7 @@
 
 One factory-default vessel id may send a large share of all reports, so no window runs over all fixes
 of a vessel. Windows cover one vessel and one slice of time, and what must cross slices is summarised.
+Where a function takes ``per``, rows that differ in those columns are treated as separate feeds.
 """
 
 from pyspark.sql import Column, DataFrame, Window

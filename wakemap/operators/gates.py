@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.functions import mercator
+from wakemap.functions import shapes
+from wakemap.functions.mercator import Crs
 from wakemap.functions.planar import Segment, extent_of, side_of
 from wakemap.operators.joins import overlap_join
+from wakemap.operators.tracks import GEOMETRY, with_crs
+from wakemap.operators.tracks import segments as segments_of
 
 JOIN_ZOOM = 7
 
@@ -24,9 +27,7 @@ def crossings(segments: DataFrame, gates: DataFrame) -> DataFrame:
     Left is as seen from the gate's first end. A vertex on the gate's line counts as left, so a track
     that stops on the line and sails on crosses once.
     """
-    ends = (mercator.x_of("lon1"), mercator.y_of("lat1"), mercator.x_of("lon2"), mercator.y_of("lat2"))
-    lines = gates.select("gate_id", *(end.alias(name) for end, name in zip(ends, _GATE, strict=True)))
-    candidates = overlap_join(segments, extent_of(Segment()), lines, extent_of(_GATE), JOIN_ZOOM)
+    candidates = overlap_join(segments, extent_of(Segment()), _in_metres(gates), extent_of(_GATE), JOIN_ZOOM)
     starts_left, ends_left = side_of(_GATE, "x0", "y0") >= 0, side_of(_GATE, "x1", "y1") >= 0
     posts = side_of(Segment(), _GATE.x0, _GATE.y0), side_of(Segment(), _GATE.x1, _GATE.y1)
     between_posts = (F.least(*posts) <= 0) & (F.greatest(*posts) >= 0)
@@ -45,3 +46,10 @@ def count_crossings(segments: DataFrame, gates: DataFrame, *by: str) -> DataFram
             F.count_distinct("vessel_id").alias("vessels"),
         )
     )
+
+
+def _in_metres(gates: DataFrame) -> DataFrame:
+    """Project gates as two-point tracks. Any other way may round differently, and move a vertex off a gate's line."""
+    ends = F.expr("array(struct(lon1 AS lon, lat1 AS lat), struct(lon2 AS lon, lat2 AS lat))")
+    lines = segments_of(with_crs(gates.select("gate_id", shapes.line_string(ends).alias(GEOMETRY)), Crs.NAD83))
+    return lines.select("gate_id", *Segment()).toDF("gate_id", *_GATE)

@@ -28,6 +28,7 @@ def salted_join(
 
     Keys are counted first. Only those with more than ``rows_per_salt`` facts are split, and only
     their rows of ``other`` are copied. Neither side is broadcast, whatever Spark guesses its size to be.
+    Facts are dealt by a hash of their columns, which a retry repeats; exact copies need an id to be parted.
     """
     counts = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("salts"))
     hot_keys = materialise(counts.where("salts > 1"), "hot-keys")

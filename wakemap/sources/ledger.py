@@ -63,14 +63,17 @@ class Snapshot:
 
     def rows(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """All rows committed to a table, not yet folded. Before its first commit it is empty and looks ``like``."""
+        parts = (part["id"] for part in self.entry["parts"] if table in part["tables"])
+        folders = [f"{self.path}/parts/{part}/{table}" for part in parts]
+        return read_paths(self.spark, self.schema_of(table, like), folders)
+
+    def schema_of(self, table: str, like: DataFrame | None = None) -> StructType:
+        """A table's schema, which its first commit fixes."""
         if table in self.entry["schemas"]:
-            schema = StructType.fromJson(self.entry["schemas"][table])
-        elif like is not None:
-            schema = like.schema
-        else:
+            return StructType.fromJson(self.entry["schemas"][table])
+        if like is None:
             raise FileNotFoundError(f"nothing has been committed to {table} in {self.path}")
-        parts = (part["id"] for part in self.entry["parts"] if table in part["tables"])
-        return read_paths(self.spark, schema, [f"{self.path}/parts/{part}/{table}" for part in parts])
+        return like.schema
 
 
 class Commit:
@@ -84,6 +87,9 @@ class Commit:
     def add(self, table: str, rows: DataFrame) -> DataFrame:
         """Write this commit's rows of a table, and return them as written."""
         arranged = self.before.tables[table].arrange(rows)
+        offered, stored = map(_column_types, (arranged.schema, self.before.schema_of(table, like=arranged)))
+        if offered != stored:
+            raise ValueError(f"{table} in {self.before.path} has the columns {stored}, not {offered}")
         self.schemas[table] = arranged.schema.jsonValue()
         return write_table(arranged, f"{self.before.path}/parts/{self.id}/{table}")
 
@@ -155,3 +161,7 @@ class Ledger:
 
     def _entry_path(self, version: int) -> str:
         return f"{self.path}/log/{version:08}.json"
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
