@@ -75,7 +75,7 @@ def _patches_by_block(pixels: DataFrame, weight: str, distance_squared: int, blo
         nodes = block["node"].to_numpy()
         everyone = roots = np.arange(len(nodes))
         for offset in onward:
-            roots = _united(roots, everyone, graph.neighbour_places(nodes, offset))
+            roots = united(roots, everyone, graph.neighbour_places(nodes, offset))
         return block.drop_columns(graph.BLOCK).append_column("patch", pa.array(nodes[roots]))
 
     copies = graph.in_blocks(pixels.withColumn("node", graph.node_of()), block_px, math.isqrt(distance_squared))
@@ -130,10 +130,10 @@ def _renamed(frame: DataFrame, column: str, renames: DataFrame) -> DataFrame:
 
 def _merge_patches(links: pa.Table) -> pa.Table:
     patches, ends = np.unique([links["patch"].to_numpy(), links["other"].to_numpy()], return_inverse=True)
-    return pa.table({"old": patches, "new": patches[_united(np.arange(len(patches)), *ends.reshape(2, -1))]})
+    return pa.table({"old": patches, "new": patches[united(np.arange(len(patches)), *ends.reshape(2, -1))]})
 
 
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Union-find on whole arrays: each element's smallest fellow, once every ``a[i]`` is joined with ``b[i]``."""
     roots = roots.copy()
     while (apart := roots[a] != roots[b]).any():

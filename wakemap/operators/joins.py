@@ -1,43 +1,62 @@
 """Joins that stay balanced when one harbour holds a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from wakemap.functions import grid
 from wakemap.functions.planar import Rectangle, overlaps
 from wakemap.session import task_count
 from wakemap.sources.scratch import materialise
+from wakemap.sources.tables import quoted, spare_name
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 1_000_000
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Broadcast the lookup if a count shows it to be small, and fall back to ``salted_join`` otherwise."""
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return facts.join(F.broadcast(lookup), on, how)
-    return salted_join(facts, lookup, on, how)
+    """``table_join`` with a lookup that has yet to be computed, which happens once."""
+    return table_join(facts, materialise(lookup, "lookup"), on, how, max_rows)
+
+
+def table_join(
+    facts: DataFrame, table: DataFrame, on: list[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Broadcast a written table if it proves to be small, and fall back to ``salted_join`` otherwise."""
+    if is_broadcastable(table, max_rows):
+        return facts.join(F.broadcast(table), on, how)
+    return salted_join(facts, table, on, how)
+
+
+def is_broadcastable(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a table's rows and bytes, which this counts, are both few enough to send to every executor."""
+    rows, size = table.agg(F.count("*"), F.sum(sum(map(_bytes_of, table.schema)))).first()
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def salted_join(
     facts: DataFrame, other: DataFrame, on: list[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """An inner or left join that deals the facts of each hot key over several tasks.
+    """An inner, left, semi or anti join that deals the facts of each hot key over several tasks.
 
     Keys are counted first. Only those with more than ``rows_per_salt`` facts are split, and only
     their rows of ``other`` are copied. Neither side is broadcast, whatever Spark guesses its size to be.
     Facts are dealt by a hash of their columns, which a retry repeats; exact copies need an id to be parted.
     """
-    counts = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("salts"))
-    hot_keys = materialise(counts.where("salts > 1"), "hot-keys")
-    salts = F.coalesce("salts", F.lit(1))
-    dealt = facts.join(hot_keys, on, "left").withColumn("salt", F.pmod(F.hash(*facts.columns), salts))
-    copied = other.join(hot_keys, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    keys, tasks = [*on, "salt"], task_count(facts.sparkSession)
-    left, right = (side.drop("salts").repartition(tasks, *keys) for side in (dealt, copied))
-    return left.join(right.hint("merge"), keys, how).drop("salt")
+    both = facts.join(other, on)
+    salt, count = spare_name(both, "salt"), spare_name(both, "salts")
+    counts = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias(count))
+    hot_keys = materialise(counts.where(F.col(count) > 1), "hot-keys")
+    salts = F.coalesce(count, F.lit(1))
+    hashable = (quoted(name) for name, kind in facts.dtypes if "map<" not in kind)
+    dealt = facts.join(hot_keys, on, "left").withColumn(salt, F.pmod(F.hash(*hashable), salts))
+    copied = other.join(hot_keys, on, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    keys, tasks = [*on, salt], task_count(facts.sparkSession)
+    left, right = (side.drop(count).repartition(tasks, *keys) for side in (dealt, copied))
+    return left.join(right.hint("merge"), keys, how).drop(salt)
 
 
 def overlap_join(
@@ -57,6 +76,13 @@ def overlap_join(
     )
 
 
+def _bytes_of(field: StructField) -> Column:
+    """Roughly what a value takes in a broadcast row; nested values are measured as text."""
+    if isinstance(field.dataType, NumericType):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0)).cast("long")
+
+
 def _per_tile(frame: DataFrame, extent: Rectangle, zoom: int, side: str) -> DataFrame:
     tiles = grid.tiles_across(zoom)
     first_tx, first_ty = f"{side}_tx", f"{side}_ty"

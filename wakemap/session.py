@@ -1,5 +1,8 @@
 """Spark session defaults, and what jobs need to know about the session they are given."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether everything runs in one process, so that its files and its number of cores can be relied on."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -32,5 +49,5 @@ def task_count(spark: SparkSession) -> int:
     Adaptive execution sizes stages by bytes, and would hand such a stage to a handful of tasks.
     """
     setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
-    return max(spark.sparkContext.defaultParallelism, int(configured))
+    partitions = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(partitions))

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakemap.session import is_local
+from wakemap.session import configured, is_local
 from wakemap.sources import files
 from wakemap.sources.tables import write_table
 
@@ -24,10 +24,12 @@ def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """Cut a frame's lineage by writing it as a table that lasts until the application ends.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns, and tells the planner its
-    true size, so Spark broadcasts it only when it really is small.
+    true size, so Spark broadcasts it only when it really is small. The shuffle files behind it are
+    released at once, so a job of many steps needs the disk of its largest step only.
     """
     folder = new_folder(frame.sparkSession, purpose)
-    written = write_table(frame, folder)
+    with configured(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        written = write_table(frame, folder)
     files.remove_own_folder(frame.sparkSession, folder, at_exit=True)
     return written
 

@@ -63,7 +63,8 @@ def spread(frame: DataFrame, heavy: Column | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    inputs = frame.inputFiles()
+    # The names stay in the JVM, unless there are only a few.
+    inputs = frame._jdf.inputFiles()
     if len(inputs) < cores and sum(files.size_of(spark, unquote(uri)) for uri in inputs) < cores * SPLIT_BYTES:
         return frame.repartition(cores)
     if heavy is None:
@@ -84,3 +85,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def quoted(name: str) -> str:
     """A column name made safe for ``select``, whatever dots or spaces it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def spare_name(frame: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the frame's own columns has."""
+    taken = {name.lower() for name in frame.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
