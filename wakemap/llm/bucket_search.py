@@ -5,7 +5,6 @@ pairs that are already connected, and those that their sizes or parity bitmaps p
 can lose a link.
 """
 
-import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
@@ -23,6 +22,7 @@ from wakemap.session import task_count
 _TILE = ("bucket", "low_block", "high_block")
 _PROPOSAL = pa.schema(dict.fromkeys(("bucket", "owner", "differences", "a", "b"), pa.int64()))
 _PROPOSALS_PER_BATCH = 10_000
+_AFFORDABLE_BLOCKS = 8
 
 
 class _Member(NamedTuple):
@@ -34,58 +34,71 @@ class _Member(NamedTuple):
     bits: int
 
 
-def tiled(members: DataFrame, block_size: int, across_blocks: bool) -> DataFrame:
-    """Each ``id`` of a ``bucket`` with more than one ``component``, once for every tile in which it is looked at.
+def with_layout(members: DataFrame, block_size: int) -> DataFrame:
+    """Each ``id`` of a ``bucket`` with more than one ``component``, with how that bucket is to be searched.
 
-    The largest component of a large bucket has the last blocks to itself, and those never meet each other. So
-    once a huge group of copies is connected, it costs only as much as there are strangers in its buckets.
+    Letting all blocks of a large bucket meet costs the square of its size. So it is only probed, for as long as
+    that halves its ``disorder`` compared with the ``earlier`` pass. Then its search ``is_exhaustive``.
     """
+    affordable = f"strangers <= {_AFFORDABLE_BLOCKS * block_size} OR 2 * disorder > earlier"
     layouts = (
-        members.groupBy("bucket", "component")
+        members.groupBy("bucket", "earlier", "component")
         .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("top"))
-        .where("size > top.count")
-        .selectExpr(
-            "bucket",
-            f"if(size > {block_size}, top.component, NULL) AS largest",
-            f"ceil((size - top.count) / {block_size}) AS mixed_blocks",
-            f"if(size > {block_size}, ceil(top.count / {block_size}), 0) AS own_blocks",
-        )
+        .groupBy("bucket", "earlier")
+        .agg(F.sum("count"), F.count("*"), F.max(F.struct("count", "component")))
+        .toDF("bucket", "earlier", "size", "components", "top")
+        .where("components > 1")
+        .withColumn("strangers", F.expr("size - top.count"))
+        .withColumn("disorder", F.expr("double(components) * strangers"))
+        .withColumn("is_exhaustive", F.expr(f"size <= {block_size} OR (earlier IS NOT NULL AND ({affordable}))"))
+        .selectExpr("bucket", "size", "top.component AS largest", "strangers", "disorder", "is_exhaustive")
     )
-    draw = "xxhash64(bucket, id)"
-    block = f"if(component = largest, mixed_blocks + pmod({draw}, own_blocks), pmod({draw}, mixed_blocks))"
-    placed = lookup_join(members, layouts, ["bucket"]).withColumn("block", F.expr(block))
-    last_partner = "mixed_blocks - 1 + if(block < mixed_blocks, own_blocks, 0)"
-    partners = F.expr(f"explode(sequence(0L, {last_partner}))" if across_blocks else "block")
-    return placed.withColumn("partner", partners).selectExpr(
-        "bucket",
-        "least(block, partner) AS low_block",
-        "greatest(block, partner) AS high_block",
-        f"{across_blocks} OR own_blocks = 0 AS is_exhaustive",
-        "id",
-        "block",
-        "component",
+    return lookup_join(members, layouts, ["bucket"])
+
+
+def tiled(members: DataFrame, block_size: int, seed: int) -> DataFrame:
+    """Members with their layout, once for every tile in which they are looked at.
+
+    In an exhaustive search, the largest component of a large bucket has the last blocks to itself, and those
+    never meet each other. A probe deals a random half of the strangers, and no more of the largest component,
+    into blocks that only meet themselves.
+    """
+    draw = f"xxhash64(bucket, id, {seed})"
+    searched = members.where("is_exhaustive").selectExpr(
+        "*",
+        f"ceil(strangers / {block_size}) AS mixed",
+        f"if(size > {block_size}, ceil((size - strangers) / {block_size}), 0) AS own",
     )
+    block = F.expr(f"if(component = largest AND own > 0, mixed + pmod({draw}, own), pmod({draw}, mixed))")
+    partners = F.expr("explode(sequence(0L, mixed - 1 + if(block < mixed, own, 0)))")
+    searched = searched.withColumn("block", block).withColumn("partner", partners)
+
+    drawn_from = "if(component = largest, greatest(size - strangers, strangers), strangers)"
+    probed = members.where(f"NOT is_exhaustive AND pmod(xxhash64({draw}), 2 * {drawn_from}) < strangers")
+    block = F.expr(f"pmod({draw}, ceil(strangers / {2 * block_size}))")
+    probed = probed.withColumns({"block": block, "partner": block})
+
+    ends = ("least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
+    return searched.drop("mixed", "own").unionByName(probed).selectExpr("bucket", *ends, "id", "block", "component")
 
 
 def propose_pairs(tiles: DataFrame, similarity: Similarity, quota: int) -> DataFrame:
     """Up to ``quota`` pairs ``a``, ``b`` per tile and ``owner``, the greater of the two components they would join.
 
-    Rows of ``tiles`` must have their document's ``n_shingles`` and ``bitmap``. Those with the fewest
-    ``differences`` are taken. Where a ``bucket`` may hold more, that is marked by a row without an owner, which
-    pairs a document with itself.
+    Rows of ``tiles`` must have their document's ``n_shingles`` and ``bitmap``. The pairs with the fewest
+    ``differences`` are taken. Each document of a pair that is held back gets one row without an owner, which
+    pairs it with itself.
     """
 
     def proposals_in(rows: Iterable[dict]) -> Iterator[dict]:
-        for (bucket, low, high, is_exhaustive), tile in groupby(rows, itemgetter(*_TILE, "is_exhaustive")):
-            by_size = sorted(map(_member, tile))
-            pairs_of = _plausible_pairs(by_size, low == high, similarity)
-            for owner, pairs in pairs_of.items():
-                for differences, a, b in heapq.nsmallest(quota, pairs):
+        for (bucket, low, high), tile in groupby(rows, itemgetter(*_TILE)):
+            held_back = set()
+            for owner, pairs in _plausible_pairs(sorted(map(_member, tile)), low == high, similarity).items():
+                pairs.sort()
+                for differences, a, b in pairs[:quota]:
                     yield {"bucket": bucket, "owner": owner, "differences": differences, "a": a, "b": b}
-            if not is_exhaustive or any(len(pairs) > quota for pairs in pairs_of.values()):
-                yield {"bucket": bucket, "a": by_size[0].id, "b": by_size[0].id}
+                held_back.update(end for _, *ends in pairs[quota:] for end in ends)
+            yield from ({"bucket": bucket, "a": end, "b": end} for end in held_back)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

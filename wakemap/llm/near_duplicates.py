@@ -5,9 +5,9 @@ a bucket are never listed. The search goes in passes:
 
 1. Each component proposes its few most promising pairs with other components of its buckets.
 2. Those are confirmed or refuted on the full sets, and confirmed links merge components.
-3. A bucket is finished when it is one component or has no pair left to try.
+3. A document leaves a bucket when that is one component, or holds no untried pair with it.
 
-The first pass stays within blocks of a bucket and allows one pair per component. That already connects a large
+The first pass only probes large buckets and allows one pair per component. That already connects most of a large
 group of copies, at a cost in proportion to its size. Later passes allow ever more, until no candidate is untried.
 """
 
@@ -15,10 +15,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.llm.bucket_search import propose_pairs, tiled
+from wakemap.llm.bucket_search import propose_pairs, tiled, with_layout
 from wakemap.llm.components import connected_components
 from wakemap.llm.shingles import MinMaxHasher, Similarity, parity_bitmap, shingle_sets
 from wakemap.llm.word_arrays import row_slices
@@ -27,7 +27,9 @@ from wakemap.sources.scratch import materialise
 from wakemap.sources.tables import quoted, spare_name
 
 BLOCK_SIZE = 256
-WIDENING = 64
+WIDENING = 32
+
+_BEYOND_ANY_TILE = 2**30
 
 
 def find_near_duplicates(
@@ -96,29 +98,35 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """The ``component`` of each ``id`` that has a link."""
-    members = materialise(_shared_buckets(sketches), "buckets").withColumn("component", F.col("id"))
+    members = materialise(_shared_buckets(sketches), "buckets")
     involved = materialise(members.select("id").distinct(), "candidates")
     texts, bitmaps = (
         materialise(table_join(rows, involved, ["id"], "left_semi"), "candidates")
         for rows in (texts, sketches.select("id", "n_shingles", "bitmap"))
     )
+    members = members.selectExpr("bucket", "id", "id AS component", "double(NULL) AS earlier")
     tried = involved.limit(0).selectExpr("id AS a", "id AS b", "true AS linked")
-    components, quota = members.limit(0).drop("bucket"), 1
-    while True:
-        tiles = tiled(members, block_size, across_blocks=quota > 1).join(bitmaps, "id")
+    components, quota = members.limit(0).select("id", "component"), 1
+    while not members.isEmpty():
+        members = with_layout(members, block_size)
+        tiles = tiled(members, block_size, seed=quota).join(bitmaps, "id")
         proposals = materialise(propose_pairs(tiles, similarity, quota), "proposals")
-        pairs = materialise(_best_pairs(proposals.join(tried, ["a", "b"], "left_anti"), quota), "pairs")
+        pairs = materialise(_best_pairs(proposals.join(tried, ["a", "b"], "left_anti"), quota**2), "pairs")
         if not pairs.isEmpty():
             tried = tried.unionByName(materialise(_confirmed(pairs, texts, similarity), "tried-pairs"))
             components = connected_components(tried.where("linked").select("a", "b"))
+        members = _unfinished(members, proposals.join(tried, ["a", "b"], "left_anti"), components)
+        quota = min(quota * WIDENING, _BEYOND_ANY_TILE)
+    return components
+
 
-        waiting = proposals.join(tried, ["a", "b"], "left_anti")
-        unfinished = materialise(waiting.select("bucket").distinct(), "unfinished-buckets")
-        if unfinished.isEmpty():
-            return components
-        members = table_join(members.drop("component"), unfinished, ["bucket"], "left_semi")
-        members = table_join(members, components, ["id"], "left").withColumn("component", F.coalesce("component", "id"))
-        members, quota = materialise(members, "buckets"), quota * WIDENING
+def _unfinished(members: DataFrame, untried: DataFrame, components: DataFrame) -> DataFrame:
+    """The members that the next pass must look at, with their new components."""
+    waiting = untried.select("bucket", F.explode(F.array_distinct(F.array("a", "b"))).alias("id"))
+    searched = lookup_join(members.where("is_exhaustive"), waiting, ["bucket", "id"], "left_semi")
+    left = searched.unionByName(members.where("NOT is_exhaustive")).selectExpr("bucket", "id", "disorder AS earlier")
+    left = table_join(left, components, ["id"], "left").withColumn("component", F.coalesce("component", "id"))
+    return materialise(left, "buckets")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -130,11 +138,10 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return lookup_join(members, different, ["bucket"], "left_semi")
 
 
-def _best_pairs(proposals: DataFrame, quota: int) -> DataFrame:
-    """The ``quota`` best pairs of each component, from all its buckets and tiles."""
-    rank = F.dense_rank().over(Window.partitionBy("owner").orderBy("differences", "a", "b"))
-    best = proposals.where("owner IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= quota)
-    return best.select("owner", "a", "b").distinct().drop("owner")
+def _best_pairs(proposals: DataFrame, slots: int) -> DataFrame:
+    """Deal each component's pairs, from all its buckets and tiles, into ``slots``, and take the best of each."""
+    dealt = proposals.where("owner IS NOT NULL").groupBy("owner", F.pmod(F.xxhash64("a", "b"), F.lit(slots)))
+    return dealt.agg(F.min(F.struct("differences", "a", "b")).alias("best")).select("best.a", "best.b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
