@@ -12,6 +12,7 @@ from tests.compare import assert_same_table, run_sql
 from wakemap.models import clustering, forecast, vessel_class
 from wakemap.operators.tracks import measured
 from wakemap.queries import inputs, learning, learning_sql, levels_sql, preprocessing_sql
+from wakemap.session import configured
 
 
 def judge_clusters(vectors: pd.DataFrame, clusters: pd.Series) -> tuple[np.ndarray, float, float]:
@@ -116,3 +117,35 @@ def test_the_forecast_follows_a_weekly_pattern_and_ignores_bursts_and_the_future
     daily = spark.createDataFrame(rows, "tx int, ty int, start_date date, actual long")
     for row in forecast.forecast_departures(daily, first_day, last_day, 14).collect():
         assert row.forecast == pytest.approx(10 if row.start_date.weekday() > 4 else 40, rel=0.05)
+
+
+def test_a_tile_that_has_just_opened_or_closed_is_forecast_at_its_new_level(spark):
+    first_day, last_day = learning.TRAINING_DAYS
+    days = [first_day + timedelta(number) for number in range((last_day - first_day).days + 1)]
+    histories = {1: dict.fromkeys(days, 5000), 2: dict.fromkeys(days[-7:], 100), 3: dict.fromkeys(days[:-14], 100)}
+    rows = [(tile, 0, day, count) for tile, counts in histories.items() for day, count in counts.items()]
+    daily = spark.createDataFrame(rows, "tx int, ty int, start_date date, actual long")
+    for row in forecast.forecast_departures(daily, first_day, last_day, 28).collect():
+        assert row.forecast == pytest.approx({1: 5000, 2: 100, 3: 0}[row.tx], rel=0.05, abs=1)
+
+
+@pytest.mark.parametrize("query", [learning.cluster_routes, learning.cluster_traffic_mix, learning.predict_vessel_group])
+def test_models_and_legends_are_the_same_on_a_cluster_of_any_size(spark, sample_dir, query, tmp_path, monkeypatch):
+    results = []
+    for partitions in ("4", "16"):
+        monkeypatch.setattr(learning, "new_folder", lambda *_, name=partitions: str(tmp_path / name))
+        with configured(spark, "spark.sql.shuffle.partitions", partitions):
+            results.append(query(spark, sample_dir).toArrow())
+    assert_same_table(*results)
+
+    rows = results[0].to_pandas()
+    if query is learning.cluster_routes:
+        legend = pd.read_parquet(tmp_path / "4").set_index("route_no").sort_index()
+        ends = list(clustering.ROUTE_ENDS)
+        assert legend.tracks.to_dict() == rows.route_no.value_counts().to_dict()
+        np.testing.assert_allclose(legend[ends], rows.groupby("route_no")[ends].mean())
+    elif query is learning.cluster_traffic_mix:
+        legend = pd.read_parquet(tmp_path / "4").pivot(index="cluster_no", columns="category", values="mean_share")
+        stored = run_sql(levels_sql.STORED_PYRAMID, sample_dir).to_pandas().query("zoom == 3").merge(rows)
+        shares = stored.eval("share = hits / total").pivot(index=["cluster_no", "gx", "gy"], columns="category").share
+        np.testing.assert_allclose(legend, shares.fillna(0).groupby("cluster_no").mean(), atol=1e-12)

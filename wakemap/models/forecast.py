@@ -2,27 +2,33 @@
 
 Most tiles see too few tracks to reveal a pattern of their own. So one calendar curve, weekdays times
 a yearly wave, is fitted to all tiles together, and each tile scales it by its own recent traffic.
+Both are fitted to the real counts under Huber's loss, so that a regatta, which will not recur, has little pull.
 """
 
 import math
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions import clock, grid
 from wakemap.sources.scratch import materialise
 
-HALF_LIFE_DAYS = 120
+# How far a tile may look back. Within each span, a day's weight halves three times.
+MEMORY_DAYS = (7, 28, 365)
 # A tile's weekday counts as much as the common pattern once this many departures were expected on it.
 WEEKDAY_PRIOR = 100.0
-MAX_BURST_DAYS = 7
-BURST_FACTOR = 2
+# Errors beyond this many standard deviations count in proportion to their size, not its square.
+HUBER_LIMIT = 3.0
 
 _WEEK_DAYS = 7
 _YEAR_DAYS = 365.25
 _RIDGE = 1.0
+_REWEIGHTINGS = 30
+# Daily traffic varies by this share of itself, besides the noise of counting.
+_DAILY_SWING = 0.1
 
 
 def daily_departures(tracks: DataFrame, zoom: int) -> DataFrame:
@@ -42,7 +48,7 @@ def forecast_departures(daily: DataFrame, first_day: date, last_day: date, days_
     in_period = F.col("start_date").between(first_day, last_day + timedelta(days_ahead))
     daily = materialise(daily.where(in_period), "departures")
     numbered_days = daily.withColumn("day", F.datediff("start_date", F.lit(first_day)))
-    training = _without_bursts(numbered_days.where(F.col("day") < training_days))
+    training = numbered_days.where(F.col("day") < training_days)
 
     # One total per calendar day, whatever the number of tracks and tiles.
     day_totals = dict(training.groupBy("day").agg(F.sum("actual")).collect())
@@ -60,34 +66,62 @@ def forecast_departures(daily: DataFrame, first_day: date, last_day: date, days_
     return compared.select("tx", "ty", "start_date", "actual", "forecast")
 
 
-def _without_bursts(training: DataFrame) -> DataFrame:
-    """Damp the few days on which a tile far exceeds all its others: a regatta or a flood of repeats will not recur."""
-    busiest_first = Window.partitionBy("tx", "ty").orderBy(F.desc("actual"))
-    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busiest_ordinary_day = F.coalesce(F.nth_value("actual", MAX_BURST_DAYS + 1).over(all_days), F.lit(1))
-    is_burst = F.col("actual") > busiest_ordinary_day * BURST_FACTOR
-    return training.withColumn("actual", F.when(is_burst, busiest_ordinary_day).otherwise(F.col("actual")))
+def _tile_factors(training: DataFrame, curve: np.ndarray) -> DataFrame:
+    """Per tile, what to multiply the curve by on each day of the week. A tile has at most one row per day."""
 
+    @F.arrow_udf("array<double>")
+    def fit(histories: pa.Array) -> pa.Array:
+        counts = np.zeros((len(histories), len(curve)))
+        day, actual = (field.to_numpy() for field in histories.flatten().flatten())
+        counts[np.repeat(np.arange(len(histories)), histories.value_lengths()), day] = actual
+        return pa.array(list(_weekday_factors(counts, curve)))
 
-def _tile_factors(training: DataFrame, curve: np.ndarray) -> DataFrame:
-    """Per tile, what to multiply the curve by on each day of the week. Recent days count for more."""
-    days = np.arange(len(curve))
-    exposure = np.bincount(days % _WEEK_DAYS, curve * 0.5 ** ((len(curve) - days) / HALF_LIFE_DAYS), _WEEK_DAYS)
-    departures = F.col("actual") * F.pow(0.5, (len(curve) - F.col("day")) / HALF_LIFE_DAYS)
-    level = F.sum(departures) / float(exposure.sum())
+    histories = training.groupBy("tx", "ty").agg(F.collect_list(F.struct("day", "actual")).alias("history"))
+    return histories.select("tx", "ty", fit("history").alias("factors"))
 
-    def factor(weekday: int) -> Column:
-        seen = F.sum(F.when(F.col("day") % _WEEK_DAYS == weekday, departures).otherwise(0))
-        return level * (seen + WEEKDAY_PRIOR) / (level * float(exposure[weekday]) + WEEKDAY_PRIOR)
 
-    return training.groupBy("tx", "ty").agg(F.array(*map(factor, range(_WEEK_DAYS))).alias("factors"))
+def _weekday_factors(counts: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    """Each tile uses the longest memory whose level fits its last week, so that it follows a lasting change."""
+    days = np.arange(len(curve))
+    last_week = np.median((counts / curve)[:, -_WEEK_DAYS:], axis=1, keepdims=True)
+    level = weights = None
+    for span in MEMORY_DAYS:
+        age = days[::-1] / span
+        own_level, own_weights = _robust_level(counts, curve, 0.5 ** (3 * age) * (age < 1))
+        fits = np.abs(own_level - last_week) <= HUBER_LIMIT * _deviation(own_level) / 2
+        level = own_level if level is None else np.where(fits, own_level, level)
+        weights = own_weights if weights is None else np.where(fits, own_weights, weights)
+    weekdays = days[:, None] % _WEEK_DAYS == np.arange(_WEEK_DAYS)
+    seen, expected = (weights * counts) @ weekdays, (weights * level * curve) @ weekdays
+    return level * (seen + WEEKDAY_PRIOR) / (expected + WEEKDAY_PRIOR)
+
+
+def _robust_level(counts: np.ndarray, curve: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each tile's multiple of the curve under Huber's loss, and the weight that every day ends up with."""
+    weights = np.broadcast_to(memory, counts.shape)
+    for _ in range(_REWEIGHTINGS):
+        level = (weights * counts).sum(axis=1, keepdims=True) / (weights * curve).sum(axis=1, keepdims=True)
+        weights = memory * _huber_weights(counts - level * curve, _deviation(level * curve))
+    return level, weights
 
 
 def _calendar_curve(totals: np.ndarray, days_ahead: int) -> np.ndarray:
-    """Relative traffic on the training days and those ahead, by ridge regression on the logarithm of the totals."""
+    """Relative traffic on the training days and those ahead, by robust regression on the logarithm of the totals."""
     days = np.arange(len(totals) + days_ahead)
     angle = 2 * math.pi * days / _YEAR_DAYS
     terms = np.column_stack([days[:, None] % _WEEK_DAYS == np.arange(_WEEK_DAYS), np.cos(angle), np.sin(angle)])
-    known, logs = terms[: len(totals)], np.log1p(totals)
-    weights = np.linalg.solve(known.T @ known + _RIDGE * np.eye(terms.shape[1]), known.T @ (logs - logs.mean()))
-    return np.exp(terms @ weights)
+    known, logs, weights = terms[: len(totals)], np.log1p(totals), np.ones(len(totals))
+    for _ in range(_REWEIGHTINGS):
+        centred, weighted = logs - np.average(logs, weights=weights), known.T * weights
+        effects = np.linalg.solve(weighted @ known + _RIDGE * np.eye(terms.shape[1]), weighted @ centred)
+        errors = centred - known @ effects
+        weights = _huber_weights(errors, max(np.median(np.abs(errors)), _DAILY_SWING))
+    return np.exp(terms @ effects)
+
+
+def _deviation(expected: np.ndarray) -> np.ndarray:
+    return np.sqrt(1 + expected + (_DAILY_SWING * expected) ** 2)
+
+
+def _huber_weights(errors: np.ndarray, deviation: np.ndarray | float) -> np.ndarray:
+    return 1 / np.maximum(1, np.abs(errors) / (HUBER_LIMIT * deviation))

@@ -1,20 +1,26 @@
 """What makes model training repeatable."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.session import task_count
+from wakemap.sources.scratch import materialise
 
 COPIES_PER_BUNDLE = 10_000
+ROWS_PER_PARTITION = 500_000
+MIN_PARTITIONS = 8
 
 
 def in_fixed_order(rows: DataFrame) -> DataFrame:
-    """Place every row by its content alone. Seeded sampling then draws the same rows in every run and retry.
+    """Place every row by its content alone, in as many partitions as their number calls for.
 
+    Seeded sampling then draws the same rows in every run and retry, on a cluster of any size.
     Equal rows travel as counted bundles, so that a very common row does not land in a single task.
     """
-    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_BUNDLE)))
-    bundles = rows.groupBy(*rows.columns).count().withColumn("first_copy", firsts)
-    placed = bundles.repartition(task_count(rows.sparkSession), *bundles.columns).sortWithinPartitions(*bundles.columns)
+    counted = materialise(rows.groupBy(*rows.columns).count(), "training-rows")
+    partitions = max(MIN_PARTITIONS, math.ceil((counted.agg(F.sum("count")).first()[0] or 0) / ROWS_PER_PARTITION))
+    bundles = counted.withColumn("first_copy", F.expr(f"explode(sequence(0L, count - 1, {COPIES_PER_BUNDLE}L))"))
+    placed = bundles.repartition(partitions, *bundles.columns).sortWithinPartitions(*bundles.columns)
     copies = f"explode(sequence(1, least(count - first_copy, {COPIES_PER_BUNDLE})))"
     return placed.selectExpr("*", copies).select(*rows.columns)
