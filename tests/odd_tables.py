@@ -32,6 +32,7 @@ SCHEMAS = {
         "station": TEXT,
         "received_at": TIME,
     },
+    "track_packages": {"package_id": LONG, "file_name": TEXT, "content": pa.binary()},
     "report_lines": {"line_id": LONG, "file_name": TEXT, "raw_line": TEXT},
     "vessel_registry": {"entry_id": LONG, "vessel_id": LONG, "valid_from": TIME, "vessel_group": TEXT},
     "tile_cells": {"run_id": LONG, "tile_name": TEXT, "vessel_group": TEXT, **_CELL},

@@ -1,5 +1,6 @@
 """Minimal readers of PNG, GeoTIFF, Zarr and vector tiles, written from their specifications."""
 
+import io
 import json
 import struct
 import zlib
@@ -53,16 +54,30 @@ def read_geotiff(data: bytes) -> tuple[dict[str, np.ndarray], dict[int, tuple]]:
 
 def read_zarr(array: Path) -> dict:
     """The non-zero values of a zlib-compressed array by column, row and category."""
-    layout, attributes = (json.loads((array / name).read_text()) for name in (".zarray", ".zattrs"))
+    layout, names = json.loads((array / ".zarray").read_text()), read_zarr_axis(array.parent / "category")
     side, values = layout["chunks"][-1], {}
     for path in array.glob("[0-9]*"):
         band, chunk_y, chunk_x = map(int, path.name.split("."))
         chunk = np.frombuffer(zlib.decompress(path.read_bytes()), layout["dtype"]).reshape(side, side)
         for row, column in np.argwhere(chunk):
-            values[side * chunk_x + column, side * chunk_y + row, attributes["categories"][band]] = chunk[row, column]
+            values[side * chunk_x + column, side * chunk_y + row, names[band]] = chunk[row, column]
     return values
 
 
+def read_zarr_axis(array: Path) -> list:
+    """A one-dimensional array of numbers, or of texts that are each preceded by their length."""
+    layout, values = json.loads((array / ".zarray").read_text()), []
+    (size,), (per_chunk,) = layout["shape"], layout["chunks"]
+    for number in range(-(-size // per_chunk)):
+        chunk = io.BytesIO(zlib.decompress((array / str(number)).read_bytes()))
+        if layout["filters"] == [{"id": "vlen-utf8"}]:
+            assert int.from_bytes(chunk.read(4), "little") == per_chunk
+            values += [chunk.read(int.from_bytes(chunk.read(4), "little")).decode() for _ in range(per_chunk)]
+        else:
+            values += np.frombuffer(chunk.read(), layout["dtype"]).reshape(per_chunk).tolist()
+    return values[:size]
+
+
 def read_vector_tile(data: bytes) -> dict[int, dict]:
     """The features of a one-layer tile by id, each with its ``kind``, ``attributes`` and ``paths``."""
     (layer,) = map(_message, _message(data)[3])

@@ -39,8 +39,8 @@ def test_sampled_scales_are_exact_for_small_levels(spark, data_dir):
 
 
 def test_sampled_scales_stop_at_both_limits_and_repeat(spark, sample_dir):
-    totals = inputs.stored_total_levels(spark, sample_dir)
-    first, again = (sampled_level_scales(t, range(8), 5, 1500).collect() for t in (totals, totals.repartition(3)))
+    cells = inputs.stored_cells(spark, sample_dir)
+    first, again = (sampled_level_scales(rows, 7, 5, 1500).collect() for rows in (cells, cells.repartition(3)))
     assert_scales_match_their_samples(first, sample_dir, 5, 1500)
     assert sorted(first) == sorted(again)
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_table, run_sql
 from tests.odd_tables import START
 from tests.shapes import lines_of
+from wakemap.canvas import Canvas
 from wakemap.operators import encounters, fixes
 from wakemap.operators.joins import lookup_join, salted_join
 from wakemap.operators.numbering import numbered
 from wakemap.operators.quantiles import distribution
+from wakemap.operators.raster import draw_counts
 from wakemap.plans.preprocess import preprocess
 from wakemap.queries import feed_sql
 from wakemap.sources.tables import read_table
@@ -70,18 +72,14 @@ def test_encounters_are_the_same_when_crowded_cubes_are_split(spark, odd_dir):
     assert_same_table(found, run_sql(feed_sql.ENCOUNTER_DENSITY, odd_dir))
 
 
-def test_an_endless_track_is_written_in_parts_that_join_up(spark, tmp_path):
+def test_an_endless_track_over_many_slices_is_one_line_without_doubled_joints(spark, tmp_path):
     course = [(step / 1000, -step / 500) for step in range(900)]
     rows = [(7, START + timedelta(minutes=5 * step), *place) for step, place in enumerate(course)]
     positions = spark.createDataFrame(rows, "vessel_id long, reported_at timestamp, lon double, lat double")
-    fixes.assemble_tracks(positions, max_line_vertices=200).write.parquet(str(tmp_path / "parts"))
-    parts = spark.read.parquet(str(tmp_path / "parts"))
-
-    first, *others = (lines_of(row.shape)[0] for row in parts.orderBy("part").collect())
-    assert first + [place for points in others for place in points[1:]] == course
-    assert [points[0] for points in others] == [points[-1] for points in (first, *others[:-1])]
-    (whole,) = fixes.assemble_tracks(positions).collect()
-    (summed,) = fixes.whole_tracks(parts).collect()
-    assert lines_of(whole.shape) == [course]
-    assert (summed.n_vertices, summed.ground_m) == (900, pytest.approx(whole.ground_m))
-    assert preprocess(spark, str(tmp_path / "parts"), str(tmp_path / "store")).tracks().count() == 5
+    fixes.assemble_tracks(positions).write.parquet(str(tmp_path / "lines"))
+    (whole,) = spark.read.parquet(str(tmp_path / "lines")).collect()
+    assert (whole.n_vertices, lines_of(whole.shape)) == (900, [course])
+
+    stored = preprocess(spark, str(tmp_path / "lines"), str(tmp_path / "store")).tracks()
+    assert stored.count() == 1
+    assert draw_counts(stored, Canvas.world(10)).agg(F.max("hits")).first()[0] == 1

@@ -62,6 +62,15 @@ def test_compaction_keeps_parts_few_and_old_snapshots_readable(spark, tmp_path):
     assert dict(first.read("sums").collect()) == {"a": 1}
 
 
+def test_a_writer_removes_its_own_merged_away_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wakemap.sources.ledger.RETAINED_COMMITS", 0)
+    ledger = Ledger(spark, str(tmp_path), parts_per_merge=2, sums=SUMS)
+    for batch in range(3):
+        ledger.apply("feed", batch, adding(spark, a=1))
+    assert {path.name for path in tmp_path.glob("parts/*")} == {part["id"] for part in ledger.snapshot().entry["parts"]}
+    assert content(ledger) == {"a": 3}
+
+
 def test_tracks_merged_newest_first_and_twice_give_the_same_store(spark, odd_dir, tmp_path):
     tracks = inputs.tracks_with_attributes(spark, odd_dir, "raw_tracks")
     store = CurrentTracks(spark, str(tmp_path))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from wakemap.canvas import Canvas
 from wakemap.cli import ready_made_queries
+from wakemap.operators.coverage import draw_summed_coverage
 from wakemap.operators.raster import draw_counts
 from wakemap.operators.tracks import measured
 from wakemap.queries import inputs
@@ -53,6 +54,13 @@ def test_drawing_is_one_scan_one_python_step_and_one_shuffle_of_partial_sums(spa
     assert "hashpartitioning(gx" in shuffle
 
 
+def test_summed_coverage_shuffles_whole_tracks_and_pixel_sums_but_no_segments(spark, sample_dir, plan_of):
+    tracks = inputs.tracks_with_attributes(spark, sample_dir, "raw_tracks")
+    by_track, by_pixel = nodes(plan_of(draw_summed_coverage(tracks, Canvas.world(7), 1, "record_id")), "Exchange")
+    assert "xs#" in by_track and "x0#" not in by_track
+    assert "record_id" not in by_pixel
+
+
 def test_shapes_are_decoded_once_and_only_after_attribute_filters(spark, sample_dir, plan_of):
     tracks = measured(inputs.tracks_with_attributes(spark, sample_dir, "raw_tracks"))
     plan = plan_of(tracks.where("vessel_id = 7 AND n_vertices > 9").select("xmin"))

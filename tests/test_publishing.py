@@ -1,7 +1,9 @@
 """Pyramids, images, rasters and vector tiles, checked by reading back what was written."""
 
+import json
 from collections import Counter
 from dataclasses import astuple
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import by_pixel, run_sql
-from tests.readers import read_geotiff, read_png, read_vector_tile, read_zarr
+from tests.readers import read_geotiff, read_png, read_vector_tile, read_zarr, read_zarr_axis
 from tests.shapes import WORLD_M, metres, tracks_on_grid
+from wakemap.formats import geotiff
 from wakemap.operators.images import CHANNELS, colour_table
-from wakemap.operators.vector_tiles import vector_tiles
 from wakemap.palettes import PALETTES, Palette
-from wakemap.plans.export_rasters import export_geotiffs, export_zarr
+from wakemap.plans.audit import inventory
+from wakemap.plans.export_rasters import export_geotiffs
+from wakemap.plans.export_tracks import write_vector_tiles
+from wakemap.plans.export_zarr import export_zarr
 from wakemap.plans.import_counts import import_cells, import_counts
 from wakemap.plans.post_process import post_process
 from wakemap.queries import levels_sql, preprocessing_sql, publishing
@@ -127,12 +132,48 @@ def test_the_zarr_cube_reads_back_as_the_stored_counts(spark, data_dir, tmp_path
     assert (chunks.pixels.sum(), chunks.value_sum.sum()) == (len(stored), stored.hits.sum())
 
 
-def test_a_zarr_cube_keeps_fractions_and_is_never_written_over(spark, tmp_path):
-    run = run_with(spark, tmp_path, 1, 5, [(9, 0, 0.25)], "gx long, gy long, coverage double")
+def test_a_zarr_group_names_its_bands_and_places_its_pixels(spark, tmp_path):
+    rows = [(number % 10, number % 7, f"class é{number}", number + 1) for number in range(1500)]
+    run = run_with(spark, tmp_path, 1, 5, rows)
     export_zarr(run, 1, chunk_px=4)
-    assert read_zarr(Path(run.path, "zarr/zoom_1.zarr/counts")) == {(9, 0, "coverage"): 0.25}
-    with pytest.raises(FileExistsError):
-        export_zarr(run, 1)
+    group = Path(run.path, "zarr/zoom_1.zarr")
+    assert read_zarr(group / "counts") == {row[:3]: row[3] for row in rows}
+    middles = [metres(place + 0.5, place + 0.5, 10) for place in range(10)]
+    np.testing.assert_allclose(np.column_stack([read_zarr_axis(group / axis) for axis in "xy"]), middles)
+    consolidated = json.loads((group / ".zmetadata").read_text())["metadata"]
+    assert all(json.loads((group / name).read_text()) == content for name, content in consolidated.items())
+    assert consolidated["spatial_ref/.zattrs"]["crs_wkt"].endswith('AUTHORITY["EPSG","3857"]]')
+
+
+def test_a_rerun_with_less_traffic_leaves_none_of_the_old_in_any_file(spark, tmp_path):
+    schema = "gx long, gy long, coverage double"
+    run = run_with(spark, tmp_path, 1, 300, [(0, 0, 1.0), (599, 0, 0.5)], schema)
+    post_process(spark, run.path, geotiffs=True, zarr=True)
+    run.counts.write_level(spark.createDataFrame([(599, 0, 0.25)], schema), 1)
+    images = post_process(spark, run.path, geotiffs=True, zarr=True)
+
+    folder = Path(run.path)
+    shown = {str(path.relative_to(folder)): bool(visible(read_png(path.read_bytes()))) for path in folder.rglob("*.png")}
+    blanked = spark.read.parquet(f"{folder}/png_index_blanked")
+    assert shown == {row.path: listed is images for listed in (images, blanked) for row in listed.collect()}
+    assert [path for path, has_traffic in shown.items() if not has_traffic] == ["png/1/0/0.png"]
+    assert dict(inventory(run).select("zoom", "image_tiles").collect()) == {0: 1, 1: 1}
+    assert not read_geotiff((folder / "tiff/tile_1_0_0.tif").read_bytes())[0][""].any()
+    assert read_zarr(folder / "zarr/zoom_1.zarr/counts") == {(599, 0, "coverage"): 0.25}
+
+
+def test_a_tile_that_cannot_be_encoded_stops_no_other_and_any_text_names_a_band(spark, tmp_path, monkeypatch):
+    def fail_on_13(places, values, compress=geotiff.compress):
+        if 13 in values:
+            raise ArithmeticError("simulated fault")
+        return compress(places, values)
+
+    monkeypatch.setattr(geotiff, "compress", fail_on_13)
+    run = run_with(spark, tmp_path, 1, 4, [(0, 0, "a", 13), (0, 0, "b", 1), (4, 0, "bell\x07\r\x00", 2), (4, 0, "b", 3)])
+    assert {row.path for row in export_geotiffs(run, 1).collect()} == {"tiff/tile_1_1_0.tif"}
+    errors = dict(spark.read.parquet(f"{run.path}/tiff_index").select("tx", "error").collect())
+    assert errors == {0: "ArithmeticError: simulated fault", 1: None}
+    assert list(read_geotiff(Path(run.path, "tiff/tile_1_1_0.tif").read_bytes())[0]) == ["b", "bell\\x07\r\\x00"]
 
 
 def test_importing_cells_reports_what_it_skips(spark, odd_dir, tmp_path):
@@ -143,44 +184,48 @@ def test_importing_cells_reports_what_it_skips(spark, odd_dir, tmp_path):
     assert run.counts.zooms() == [0, 5, 7, 10, 14]
 
 
-def test_vector_tiles_cut_tracks_at_tile_edges_and_keep_tiny_ones_as_points(spark):
-    courses = [[(4000, 100), (4192, 200), (4000, 300)], [(50, 60), (50.2, 60.2)]]
-    tracks = tracks_on_grid(spark, courses, 8192).withColumn("name", F.expr("if(track_no = 0, 'Pêche', NULL)"))
-    tiles = {
-        (r.zoom, r.tx, r.ty): read_vector_tile(r.mvt) for r in vector_tiles(tracks, 1, "track_no", "name").collect()
+def edges_in(path: Path) -> dict:
+    """How many tracks a vector tile shows on each edge or point, by category."""
+    return {
+        (feature["attributes"]["category"], *edge): feature["attributes"]["tracks"]
+        for feature in read_vector_tile(path.read_bytes()).values()
+        for course in feature["paths"]
+        for edge in (pairwise(course) if feature["kind"] == 2 else [course])
     }
 
-    def line(*paths):
-        return {"kind": 2, "attributes": {"name": "Pêche"}, "paths": list(paths)}
 
-    def dot(place):
-        return {"kind": 1, "attributes": {}, "paths": [[place]]}
+def test_vector_tiles_merge_equal_edges_share_border_edges_and_keep_tiny_tracks_as_points(spark, tmp_path):
+    there_and_back = [(510.5, 9.5), (512.5, 9.5), (510.5, 9.5)]
+    courses = [*[there_and_back] * 600, [(510.5, 9.5), (511.5, 9.5)], [(50.1, 60.1), (50.2, 60.2)]]
+    tracks = tracks_on_grid(spark, courses, 1024).withColumn("category", F.expr("if(track_no = 0, 'Pêche', '')"))
+    assert write_vector_tiles(tracks, "track_no", 1, str(tmp_path)).count() == 3
 
-    assert tiles == {
-        (0, 0, 0): {0: line([(2000, 50), (2048, 75), (2096, 100), (2048, 125), (2000, 150)]), 1: dot((25, 30))},
-        (1, 0, 0): {0: line([(4000, 100), (4096, 150)], [(4096, 250), (4000, 300)]), 1: dot((50, 60))},
-        (1, 1, 0): {0: line([(0, 150), (96, 200), (0, 250)])},
+    assert edges_in(tmp_path / "mvt/1/0/0.mvt") == {
+        ("", (4084, 76), (4092, 76)): 600,
+        ("", (4092, 76), (4100, 76)): 599,
+        ("Pêche", (4084, 76), (4092, 76)): 1,
+        ("Pêche", (4092, 76), (4100, 76)): 1,
+        ("", (404, 484)): 1,
     }
+    assert edges_in(tmp_path / "mvt/1/1/0.mvt") == {("", (-4, 76), (4, 76)): 599, ("Pêche", (-4, 76), (4, 76)): 1}
+    assert (tmp_path / "mvt/0/0/0.mvt").stat().st_size < 300
 
 
-def test_a_crowded_vector_tile_is_dealt_into_parts_without_losing_a_track(spark):
-    tracks = tracks_on_grid(spark, [[(9, 9), (number, 500)] for number in range(600)], 4096)
-    parts = vector_tiles(tracks, 0, "track_no", part_bytes=2000).collect()
-    assert len(parts) == parts[0].parts > 3
-    assert max(len(part.mvt) for part in parts) < 3000
-    assert sorted(feature for part in parts for feature in read_vector_tile(part.mvt)) == list(range(600))
-
-
-def test_exported_vector_tiles_hold_every_valid_track_at_every_zoom(spark, data_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
+def test_one_vector_file_per_tile_accounts_for_every_valid_track(request, spark, tables, tmp_path, monkeypatch):
     monkeypatch.setattr(publishing, "new_folder", lambda *_: str(tmp_path))
-    tracks = run_sql(preprocessing_sql.PREPROCESS_WKB_TRACKS, data_dir).to_pylist()
-    found = {zoom: {} for zoom in range(6)}
-    for tile in publishing.export_vector_tiles(spark, data_dir).collect():
-        features = read_vector_tile((tmp_path / tile.path).read_bytes())
-        places = [
-            axis for feature in features.values() for path in feature["paths"] for place in path for axis in place
-        ]
-        assert len(features) == tile.features
-        assert 0 <= min(places) <= max(places) <= 4096
-        found[tile.zoom] |= {record_id: feature["attributes"]["track_id"] for record_id, feature in features.items()}
-    assert found == dict.fromkeys(range(6), {track["record_id"]: track["track_id"] for track in tracks})
+    folder = request.getfixturevalue(tables)
+    tiles = publishing.export_vector_tiles(spark, folder).collect()
+    valid = set(run_sql(preprocessing_sql.PREPROCESS_WKB_TRACKS, folder)["record_id"].to_pylist())
+    listed = spark.read.parquet(str(tmp_path / "tile_tracks")).drop("start_time").toPandas()
+    assert listed.groupby("zoom").record_id.agg(set).to_dict() == dict.fromkeys(range(6), valid)
+    assert len(list(tmp_path.rglob("*.mvt"))) == len(tiles)
+
+    expected = listed.assign(marks=listed.edges.clip(lower=1)).groupby(["zoom", "tx", "ty"]).marks.agg(["size", "sum"])
+    found = {}
+    for tile in tiles:
+        path = tmp_path / f"mvt/{tile.zoom}/{tile.tx}/{tile.ty}.mvt"
+        attributes = [feature["attributes"] for feature in read_vector_tile(path.read_bytes()).values()]
+        tracks = sum({own["category"]: own["tile_tracks"] for own in attributes}.values())
+        found[tile.zoom, tile.tx, tile.ty] = {"size": tracks, "sum": sum(edges_in(path).values())}
+    assert found == expected.to_dict("index") and found[0, 0, 0]["size"] == len(valid)

@@ -14,7 +14,7 @@ from wakemap.operators import coverage, raster
 from wakemap.palettes import DEFAULT_PALETTE, PALETTES, Palette
 from wakemap.plans import render as job
 from wakemap.plans.preprocess import preprocess
-from wakemap.settings import Settings, palette_of
+from wakemap.settings import Settings, palette_of, preset
 from wakemap.sources import tables
 from wakemap.sources.count_store import CountStore
 from wakemap.sources.run_folder import RunFolder
@@ -122,6 +122,34 @@ def test_a_run_that_dies_before_a_commit_is_resumed_exactly(spark, store, settin
     assert data_files(folder) == everything
 
 
+def test_a_render_with_the_shipped_settings_keeps_what_it_finished(spark, store, tmp_path, monkeypatch):
+    write_strip = CountStore.write_strip
+
+    def die_in_second_strip(self, pixels, zoom, number):
+        written = write_strip(self, pixels, zoom, number)
+        if number == 1:
+            raise ConnectionError("simulated outage")
+        return written
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(CountStore, "write_strip", die_in_second_strip)
+        job.render_from_file(spark, preset("category_counts"), str(tmp_path), input_file=store.path)
+    (folder,) = map(str, tmp_path.iterdir())
+    finished = {path: written for path, written in data_files(folder).items() if "strip-00001" not in str(path)}
+    assert RunFolder(spark, folder).finished_tiles().count() > 0
+
+    run = job.resume(spark, folder)
+    assert finished.items() <= data_files(folder).items()
+    shipped = Settings.from_config(run.record["config"])
+    assert_same_table(stored(run), job.draw(spark, shipped, shipped.canvas).toArrow())
+
+
+def test_large_input_that_is_no_store_is_put_in_order_first(spark, store, settings, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(job, "MAX_UNORDERED_BYTES", 0)
+    run = job.render(spark, replace(settings, input_file=f"{odd_dir}/raw_tracks.parquet"), str(tmp_path))
+    assert_same_table(stored(run), raster.draw_counts(store.tracks(), settings.canvas).toArrow())
+
+
 def test_a_finished_run_can_be_extended_to_a_wider_box(spark, store, settings, tmp_path):
     run = job.render(spark, replace(settings, box=Box(-95, 25, -85, 45)), str(tmp_path))
     extended = job.resume(spark, run.path, box=COAST)
@@ -154,7 +182,7 @@ def test_what_settings_draw_survives_the_run_record(changes, is_coverage):
 
 
 @pytest.mark.parametrize(
-    "changes", [{"zoom": 15}, {"zoom": None}, {"tile_size": 0}, {"line_width": -1}, {"mode": "blur"}, {"strips": 0}]
+    "changes", [{"zoom": 21}, {"zoom": None}, {"tile_size": 0}, {"line_width": -1}, {"mode": "blur"}, {"strips": 0}]
 )
 def test_impossible_settings_are_refused(changes):
     with pytest.raises(ValueError, match=next(iter(changes))):

@@ -1,15 +1,19 @@
 """The part of the map that a job works on."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 
-from wakemap.functions.grid import MAX_ZOOM, TILE_SIZE
+from wakemap.functions.grid import TILE_SIZE
 from wakemap.functions.mercator import WORLD_M, project
 from wakemap.functions.planar import Rectangle
 
+# Up to here, the products of two pixel numbers that drawing a line needs fit into 64 bits.
+MAX_MAP_PIXELS = 2**30
+
 
 @dataclass(frozen=True)
 class Box:
@@ -42,10 +46,10 @@ class Canvas:
     tile_size: int = TILE_SIZE
 
     def __post_init__(self):
-        if not 0 <= self.zoom <= MAX_ZOOM:
-            raise ValueError(f"zoom must lie in 0..{MAX_ZOOM}, not {self.zoom}")
         if self.tile_size < 1:
             raise ValueError(f"tile_size must be at least 1, not {self.tile_size}")
+        if not 0 <= self.zoom <= (deepest := (MAX_MAP_PIXELS // self.tile_size).bit_length() - 1):
+            raise ValueError(f"zoom must lie in 0..{deepest}, not {self.zoom}")
 
     @classmethod
     def world(cls, zoom: int, tile_size: int = TILE_SIZE) -> "Canvas":
@@ -91,8 +95,13 @@ class Canvas:
     def strips(self, count: int) -> list["Canvas"]:
         """Cut into at most ``count`` north-south strips of about equal width."""
         columns = self.last_tx - self.first_tx + 1
-        cuts = sorted({self.first_tx + columns * strip // count for strip in range(count + 1)})
-        return [replace(self, first_tx=first, last_tx=after - 1) for first, after in pairwise(cuts)]
+        return self.cut("tx", (self.first_tx + columns * strip // count for strip in range(count)))
+
+    def cut(self, axis: str, starts: Iterable[int]) -> list["Canvas"]:
+        """Cut before the given columns (``tx``) or rows (``ty``), which must lie on the canvas."""
+        first, last = f"first_{axis}", f"last_{axis}"
+        edges = sorted({getattr(self, first), *starts, getattr(self, last) + 1})
+        return [replace(self, **{first: start, last: after - 1}) for start, after in pairwise(edges)]
 
     def without(self, other: "Canvas") -> list["Canvas"]:
         """The at most four rectangles that remain once another canvas's tiles are taken away."""

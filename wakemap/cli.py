@@ -15,10 +15,11 @@ from wakemap.operators.regions import valid_regions
 from wakemap.plans.import_counts import import_cells
 from wakemap.plans.make_map import make_map
 from wakemap.plans.post_process import SCALES, post_process
-from wakemap.plans.preprocess import preprocess
+from wakemap.plans.preprocess import preprocess, preprocess_packages, preprocess_together
 from wakemap.plans.render import render, resume
 from wakemap.session import build_session
 from wakemap.settings import Settings, palette_of, read_config
+from wakemap.sources.track_store import TrackStore
 from wakemap.streaming.activity import HourlyActivity
 from wakemap.streaming.density import LiveDensity
 from wakemap.streaming.lines import LiveLines
@@ -59,7 +60,20 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate, project and spatially order delivered tracks into a track store."""
     choices = {"assumed_crs": Crs(options.crs), "first_files": options.first_files, "file_count": options.file_count}
-    store = preprocess(spark, options.input_file, options.output_file, **choices)
+    _report(preprocess(spark, options.input_file, options.output_file, **choices))
+
+
+def _preprocess_packages(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make a track store of a table of whole GeoPackage files."""
+    _report(preprocess_packages(spark, options.input_file, options.output_file))
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish deliveries in different coordinate systems as one GeoParquet data set."""
+    _report(preprocess_together(spark, {path: path for path in options.input_files}, options.output_file))
+
+
+def _report(store: TrackStore) -> None:
     print(f"{store.path}: {store.tracks().count()} tracks stored, {store.quarantine().count()} rows quarantined")
 
 
@@ -84,6 +98,7 @@ def _post_process(spark: SparkSession, options: argparse.Namespace) -> None:
         scale=options.scale,
         log_scale=not options.linear,
         geotiffs=options.geotiffs,
+        zarr=options.zarr,
         clean_levels=options.clean_levels,
     )
     print(f"{options.run_dir}/png: {images.count()} images")
@@ -165,6 +180,14 @@ def _parser() -> argparse.ArgumentParser:
     _add_drawing_options(command("make-map", _make_map))
     _add_streaming_options(command("follow", _follow))
 
+    unpacking = command("preprocess-packages", _preprocess_packages)
+    unpacking.add_argument("--input-file", required=True, help="Parquet table of package_id and content")
+    unpacking.add_argument("--output-file", required=True, help="folder of the track store")
+
+    archiving = command("archive", _archive)
+    archiving.add_argument("--input-files", required=True, nargs="+", help="WKB Parquet, GeoParquet or GeoPackages")
+    archiving.add_argument("--output-file", required=True, help="folder of the track store")
+
     importing = command("import-cells", _import_cells)
     importing.add_argument("--input-file", required=True, help="Parquet table of cells")
     importing.add_argument("--output-dir", default="rendered", help="where the run folder is made")
@@ -202,6 +225,7 @@ def _add_post_process_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--scale", choices=SCALES, default=SCALES[0], help="the total that gets the last colour")
     parser.add_argument("--linear", action="store_true", help="scale linearly instead of logarithmically")
     parser.add_argument("--geotiffs", "--cogs", action="store_true", help="also export the base zoom as GeoTIFFs")
+    parser.add_argument("--zarr", action="store_true", help="also export the base zoom as a Zarr group")
     parser.add_argument(
         "--clean-levels", "--clean-intermediate", action="store_true", help="keep no count levels below the base zoom"
     )

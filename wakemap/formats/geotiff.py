@@ -1,10 +1,9 @@
 """Internally tiled, deflate-compressed float GeoTIFFs in Web Mercator, with the directory ahead of the data."""
 
+import re
 import struct
 import zlib
-from collections.abc import Iterator
 from itertools import accumulate
-from typing import NamedTuple
 from xml.sax.saxutils import escape
 
 import numpy as np
@@ -12,6 +11,7 @@ import numpy as np
 BLOCK = 256
 
 _EMPTY_BLOCK = zlib.compress(bytes(4 * BLOCK * BLOCK))
+_NOT_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 # Field types of TIFF 6.0, by their letter in the struct module.
 _FIELD_TYPES = {"B": 2, "H": 3, "I": 4, "d": 12}
@@ -42,18 +42,25 @@ _DEFLATE, _BLACK_IS_ZERO, _BAND_BY_BAND, _FLOAT = 8, 1, 2, 3
 _GEO_KEYS = (1, 1, 0, 3, 1024, 0, 1, 1, 1025, 0, 1, 1, 3072, 0, 1, 3857)
 
 
-class Band(NamedTuple):
-    """The cells of one band that are not 0; rows count from the top."""
+def blocks_across(size: int) -> int:
+    """Blocks along one side of a band."""
+    return -(-size // BLOCK)
 
-    description: str
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
 
+def compress(places: np.ndarray, values: np.ndarray) -> bytes:
+    """A block with values at the given places, which count row by row from its top, and 0 elsewhere."""
+    block = np.zeros(BLOCK * BLOCK, "<f4")
+    block[places] = values
+    return zlib.compress(block, 1)
 
-def encode(bands: list[Band], size: int, left_m: float, top_m: float, pixel_m: float) -> bytes:
-    """A file of square bands whose north-west corner lies at ``left_m``, ``top_m``."""
-    count, blocks = len(bands), [block for band in bands for block in _blocks(band, size)]
+
+def encode(bands: dict[str, dict[int, bytes]], size: int, left_m: float, top_m: float, pixel_m: float) -> bytes:
+    """A file of square bands whose north-west corner lies at ``left_m``, ``top_m``.
+
+    Each band comes under its description, as its compressed blocks by number. Absent blocks hold zeros.
+    """
+    numbers = range(blocks_across(size) ** 2)
+    count, blocks = len(bands), [band.get(number, _EMPTY_BLOCK) for band in bands.values() for number in numbers]
     fields = {
         "ImageWidth": ("I", [size]),
         "ImageLength": ("I", [size]),
@@ -71,28 +78,20 @@ def encode(bands: list[Band], size: int, left_m: float, top_m: float, pixel_m: f
         "ModelPixelScale": ("d", [pixel_m, pixel_m, 0]),
         "ModelTiepoint": ("d", [0, 0, 0, left_m, top_m, 0]),
         "GeoKeyDirectory": ("H", _GEO_KEYS),
-        "BandMetadata": ("B", _describe([band.description for band in bands])),
+        "BandMetadata": ("B", _describe(list(bands))),
     }
     fields["TileOffsets"] = ("I", list(accumulate(map(len, blocks[:-1]), initial=len(_header(fields)))))
     return _header(fields) + b"".join(blocks)
 
 
-def _blocks(band: Band, size: int) -> Iterator[bytes]:
-    """The band's compressed blocks, row by row. Only those with a cell are ever made dense."""
-    across = -(-size // BLOCK)
-    block_of_cell = band.rows // BLOCK * across + band.columns // BLOCK
-    for number in range(across * across):
-        if (cells := np.flatnonzero(block_of_cell == number)).size:
-            block = np.zeros((BLOCK, BLOCK), "<f4")
-            block[band.rows[cells] % BLOCK, band.columns[cells] % BLOCK] = band.values[cells]
-            yield zlib.compress(block, 1)
-        else:
-            yield _EMPTY_BLOCK
+def _as_xml(text: str) -> str:
+    """Spell out the characters that XML cannot hold, and keep a carriage return from turning into a line feed."""
+    return escape(_NOT_IN_XML.sub(lambda found: ascii(found[0])[1:-1], text), {"\r": "&#13;"})
 
 
 def _describe(descriptions: list[str]) -> bytes:
     items = "".join(
-        f'<Item name="DESCRIPTION" sample="{band}" role="description">{escape(text)}</Item>'
+        f'<Item name="DESCRIPTION" sample="{band}" role="description">{_as_xml(text)}</Item>'
         for band, text in enumerate(descriptions)
     )
     return f"<GDALMetadata>{items}</GDALMetadata>\0".encode()

@@ -21,5 +21,11 @@ def encode(size: int, rows: np.ndarray, columns: np.ndarray, rgba: np.ndarray) -
     return SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", data) + _chunk(b"IEND", b"")
 
 
+def transparent(size: int) -> bytes:
+    """A square image that shows nothing."""
+    nowhere = np.empty(0, np.int64)
+    return encode(size, nowhere, nowhere, np.empty((0, 4), np.uint8))
+
+
 def _chunk(kind: bytes, data: bytes) -> bytes:
     return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))

@@ -4,6 +4,7 @@ Spark has no built-in that reads vertices out of WKB, so these are Arrow UDFs. O
 crosses into Python; attributes stay in the JVM, and column pruning and filter pushdown keep working.
 """
 
+import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -77,15 +78,36 @@ def segments(shape: str, source: Crs, target: Crs) -> Column:
     return F.arrow_udf(shape_segments, f"array<struct<{fields}>>")(shape)
 
 
-def line_string(points: Column) -> Column:
-    """The WKB LineString through an array of structs of two doubles."""
+def course(shape: str, source: Crs, target: Crs) -> Column:
+    """A shape's vertices as two arrays ``xs`` and ``ys``, with NaN before each line; as compact as its WKB."""
+    read = reader(source, target)
+
+    def shape_course(shapes: pa.Array) -> pa.Array:
+        lines, _ = read(shapes)
+        line_starts = wkb.offsets_of(lines.vertices_per_line)[:-1]
+        offsets = (lines.shape_offsets + wkb.offsets_of(lines.lines_per_shape)).astype(np.int32)
+        xs, ys = (pa.ListArray.from_arrays(offsets, np.insert(axis, line_starts, np.nan)) for axis in lines[:2])
+        return struct_array(xs=xs, ys=ys)
+
+    return F.arrow_udf(shape_course, "xs array<double>, ys array<double>")(shape)
+
+
+def vertex_bytes(points: Column) -> Column:
+    """An array of structs of two doubles, as the vertices of little-endian WKB."""
+
+    def write_vertices(lines: pa.Array) -> pa.Array:
+        data = np.column_stack([axis.to_numpy() for axis in lines.flatten().flatten()]).astype("<f8")
+        offsets = (wkb.offsets_of(lines.value_lengths().to_numpy()) * wkb.VERTEX_BYTES).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lines), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    return F.arrow_udf(write_vertices, "binary")(points)
 
-    def write_lines(lines: pa.Array) -> pa.Array:
-        x, y = (axis.to_numpy() for axis in lines.flatten().flatten())
-        one_each = np.ones(len(lines), np.int64)
-        return wkb.encode(wkb.Lines(x, y, lines.value_lengths().to_numpy(), one_each, one_each == 0))
 
-    return F.arrow_udf(write_lines, "binary")(points)
+def line_string(vertices: Column) -> Column:
+    """The WKB LineString through the vertices of one or more joined ``vertex_bytes``."""
+    count = F.lpad(F.hex((F.length(vertices) / wkb.VERTEX_BYTES).cast("int")), 8, "0")
+    little_endian = F.concat(*(F.substring(count, place, 2) for place in (7, 5, 3, 1)))
+    return F.concat(F.lit(struct.pack("<BI", 1, wkb.LINE_STRING)), F.unhex(little_endian), vertices)
 
 
 def reader(source: Crs, target: Crs) -> Reader:

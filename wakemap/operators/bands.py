@@ -4,10 +4,9 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakemap.formats import geotiff
 from wakemap.functions import grid
 from wakemap.operators.numbering import numbered
 from wakemap.operators.pyramid import siblings
@@ -23,13 +22,11 @@ def category_domain(**sources: DataFrame) -> DataFrame:
     return bands.select("category", F.col("band").cast("int"), *sources)
 
 
-def band_summary(pixels: DataFrame, *by: str, tile_size: int = grid.TILE_SIZE) -> DataFrame:
-    """``pixels``, ``hits`` and ``max_hits`` per tile and value of the ``by`` columns."""
-    return (
-        pixels.withColumns(grid.tile_of_pixel(tile_size))
-        .groupBy("tx", "ty", *by)
-        .agg(F.count("*").alias("pixels"), F.sum("hits").alias("hits"), F.max("hits").alias("max_hits"))
-    )
+def band_summary(pixels: DataFrame, *by: str, tile_size: int = grid.TILE_SIZE, **measures: Column) -> DataFrame:
+    """``pixels``, ``hits``, ``max_hits`` and any further aggregates per tile and value of the ``by`` columns."""
+    measures = {"pixels": F.count("*"), "hits": F.sum("hits"), "max_hits": F.max("hits"), **measures}
+    tiles = pixels.withColumns(grid.tile_of_pixel(tile_size)).groupBy("tx", "ty", *by)
+    return tiles.agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
 def aligned_with_siblings(summary: DataFrame) -> DataFrame:
@@ -63,50 +60,13 @@ def dense_blocks(counts: DataFrame, side: int = 32, tile_size: int = grid.TILE_S
 
     place_in_block = F.expr(f"int(gy % {side} * {side} + gx % {side}) AS place")
     position = {"block_x": grid.block_of("gx", side), "block_y": grid.block_of("gy", side)}
-    blocks = (
-        counts.withColumns({**grid.tile_of_pixel(tile_size), **position})
-        .groupBy("tx", "ty", *position, "category")
-        .agg(F.collect_list(F.struct(place_in_block, "hits")).alias("cells"))
-    )
+    placed, band = counts.withColumns({**grid.tile_of_pixel(tile_size), **position}), ["tx", "ty", "category"]
+    blocks = placed.groupBy(*band, *position).agg(F.collect_list(F.struct(place_in_block, "hits")).alias("cells"))
+    in_tile = Window.partitionBy("tx", "ty").orderBy("category")
     return (
-        blocks.withColumn("band", F.dense_rank().over(Window.partitionBy("tx", "ty").orderBy("category")))
+        blocks.join(placed.select(*band).distinct().withColumn("band", F.row_number().over(in_tile)), band)
         .repartition(task_count(counts.sparkSession), "tx", "block_y")
         .sortWithinPartitions("tx", "ty")
         .withColumn("cell_values", F.arrow_udf(fill, "array<float>")("cells"))
         .drop("cells")
     )
-
-
-def geotiff_tiles(pixels: DataFrame, zoom: int, tile_size: int = grid.TILE_SIZE) -> DataFrame:
-    """One ``tiff`` per tile with a band of ``value`` per category, its georeference, and a summary of its ``bands``."""
-    place = ["tx", "ty", "left_m", "top_m", "pixel_m"]
-
-    def pack(tile: pa.Table) -> pa.Table:
-        bands = _bands_of(tile, tile_size)
-        tiff = geotiff.encode(bands, tile_size, *(tile[name][0].as_py() for name in ("left_m", "top_m", "pixel_m")))
-        summary = [
-            {"category": band.description, "pixels": len(band.values), "value_sum": band.values.sum(dtype=np.float64)}
-            for band in bands
-        ]
-        return pa.table({**{name: tile[name][:1] for name in place}, "bands": [summary], "tiff": [tiff]})
-
-    schema = """tx int, ty int, left_m double, top_m double, pixel_m double,
-        bands array<struct<category: string, pixels: bigint, value_sum: double>>, tiff binary"""
-    tiles = grid.tiles_across(zoom)
-    corner = {"left_m": grid.x_at("tx", tiles), "top_m": grid.y_at("ty", tiles)}
-    return (
-        pixels.withColumns({**grid.tile_of_pixel(tile_size), "value": F.col("value").cast("float")})
-        .repartition(task_count(pixels.sparkSession), "tx", "ty")
-        .withColumns({**corner, "pixel_m": grid.pixel_m(zoom, tile_size)})
-        .groupBy("tx", "ty")
-        .applyInArrow(pack, schema)
-    )
-
-
-def _bands_of(tile: pa.Table, tile_size: int) -> list[geotiff.Band]:
-    """A tile's pixels by category, in code-point order."""
-    rows, columns = (tile[axis].to_numpy() % tile_size for axis in ("gy", "gx"))
-    values, categories = tile["value"].to_numpy(), tile["category"].combine_chunks().dictionary_encode()
-    codes = categories.indices.to_numpy()
-    cells = {name: np.flatnonzero(codes == code) for code, name in enumerate(categories.dictionary.to_pylist())}
-    return [geotiff.Band(name, rows[own], columns[own], values[own]) for name, own in sorted(cells.items())]

@@ -11,7 +11,7 @@ from wakemap.canvas import Canvas
 from wakemap.functions import grid
 from wakemap.operators.ranges import each_in_range, each_in_short_range
 from wakemap.operators.tracks import segments as segments_of
-from wakemap.session import task_count
+from wakemap.operators.tracks import segments_by_track
 
 FAINTEST = 1e-6
 
@@ -29,18 +29,16 @@ def draw_coverage(tracks: DataFrame, canvas: Canvas, width: float, *by: str) ->
 
 def draw_summed_coverage(tracks: DataFrame, canvas: Canvas, width: float, track_key: str, *by: str) -> DataFrame:
     """``coverage`` added up over tracks; one track covers a pixel once, however often it passes."""
-    per_track = track_coverage(segments_of(tracks), canvas, width, track_key, *by)
+    per_track = track_coverage(segments_by_track(tracks, track_key), canvas, width, track_key, *by)
     return _visible(per_track.groupBy("gx", "gy", *by).agg(F.sum("coverage").alias("coverage")))
 
 
 def track_coverage(segments: DataFrame, canvas: Canvas, width: float, track_key: str, *by: str) -> DataFrame:
     """``coverage`` per track and pixel.
 
-    Segments are partitioned by track before they unfold, so the far more numerous pairs of track and
-    pixel are reduced in place and never shuffled.
+    With ``segments_by_track``, the many pairs of track and pixel are reduced in place and never shuffled.
     """
-    by_track = segments.repartition(task_count(segments.sparkSession), track_key)
-    shades = shaded_pixels(by_track, canvas, width)
+    shades = shaded_pixels(segments, canvas, width)
     return shades.groupBy(track_key, "gx", "gy", *by).agg(F.max("shade").alias("coverage")).where("coverage > 0")
 
 

@@ -13,7 +13,6 @@ from wakemap.sources.scratch import materialise
 
 MAX_GAP_S = 1800
 SLICE_S = 4 * clock.HOUR_S
-MAX_LINE_VERTICES = 1_000_000
 
 
 def valid_reports(reports: DataFrame) -> DataFrame:
@@ -88,37 +87,25 @@ def time_density(fixes: DataFrame, zoom: int) -> DataFrame:
     return point_density(with_neighbours(fixes), zoom, dwell_s=F.sum(lasts), mean_speed_kn=F.avg(known_speed))
 
 
-def assemble_tracks(fixes: DataFrame, max_line_vertices: int = MAX_LINE_VERTICES) -> DataFrame:
-    """Runs of two or more fixes without a gap, as WKB LineStrings (``shape``) in degrees, with their statistics.
+def assemble_tracks(fixes: DataFrame) -> DataFrame:
+    """Runs of two or more fixes without a gap, each as one WKB LineString (``shape``) in degrees, with statistics.
 
-    A track is identified by ``vessel_id`` and ``start_time``. One that outgrows ``max_line_vertices`` goes on
-    in further rows, numbered by ``part``, each drawn on from the last vertex of the one before.
+    A track is identified by ``vessel_id`` and ``start_time``. Its slices are sorted and encoded side by side, and
+    only their finished bytes are joined.
     """
     pieces = materialise(_pieces(fixes), "track-pieces")
     by_vessel = Window.partitionBy("vessel_id").orderBy("first_time")
-    by_track = Window.partitionBy("vessel_id", "start_time").orderBy("first_time")
-    vertices_before = F.sum("n_vertices").over(by_track) - F.col("n_vertices")
-    owners = (
-        pieces.withColumn("start_time", F.max(F.when(F.col("starts_track"), F.col("first_time"))).over(by_vessel))
-        .withColumn("part", grid.block_of(vertices_before, max_line_vertices))
-        .select("vessel_id", "first_time", "start_time", "part")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("first_time", "lead_in", "points")))
+    start_time = F.max(F.when(F.col("starts_track"), F.col("first_time"))).over(by_vessel)
+    owners = pieces.select("vessel_id", "first_time", start_time.alias("start_time"))
     return (
         pieces.join(owners.hint("shuffle_hash"), ["vessel_id", "first_time"])
-        .groupBy("vessel_id", "start_time", "part")
-        .agg(*_track_statistics(), in_order.alias("pieces"))
-        .where("n_vertices > 1 OR part > 0")
-        .withColumn("shape", shapes.line_string(F.expr("concat(pieces[0].lead_in, flatten(pieces.points))")))
-        .drop("pieces")
+        .groupBy("vessel_id", "start_time")
+        .agg(*_track_statistics(), F.expr("listagg(vertices) WITHIN GROUP (ORDER BY first_time) AS shape"))
+        .where("n_vertices > 1")
+        .withColumn("shape", shapes.line_string(F.col("shape")))
     )
 
 
-def whole_tracks(parts: DataFrame) -> DataFrame:
-    """The statistics of ``assemble_tracks`` over all parts of each track."""
-    return parts.groupBy("vessel_id", "start_time").agg(*_track_statistics())
-
-
 def with_registry_entry(fixes: DataFrame, registry: DataFrame, *values: str) -> DataFrame:
     """Add the ``values`` of the registry entry in force at each fix: an as-of join.
 
@@ -153,7 +140,6 @@ def _pieces(fixes: DataFrame) -> DataFrame:
     """The stretch of each track within each slice. A vessel has at most one per gap length and one per slice."""
     starts_track = F.isnull("previous_reported_at")
     stride = mercator.great_circle_m("previous_lon", "previous_lat", "lon", "lat")
-    came_from = "array_compact(array(if(previous_lon IS NULL, NULL, struct(previous_lon AS lon, previous_lat AS lat))))"
     return (
         with_neighbours(fixes, "lon", "lat")
         .withColumn("piece", F.count_if(starts_track).over(_within_slice().orderBy("reported_at")))
@@ -168,12 +154,10 @@ def _pieces(fixes: DataFrame) -> DataFrame:
             F.min("lat").alias("south"),
             F.max("lon").alias("east"),
             F.max("lat").alias("north"),
-            F.min_by("previous_lon", "reported_at").alias("previous_lon"),
-            F.min_by("previous_lat", "reported_at").alias("previous_lat"),
             F.expr("sort_array(collect_list(struct(reported_at, struct(lon, lat) AS point))).point AS points"),
         )
-        .withColumn("lead_in", F.expr(came_from))
-        .drop("slice", "piece", "previous_lon", "previous_lat")
+        .withColumn("vertices", shapes.vertex_bytes(F.col("points")))
+        .drop("slice", "piece", "points")
     )
 
 

@@ -6,7 +6,7 @@ parent pixel is a bit shift away, and children need no common list of categories
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakemap.functions import grid
@@ -20,7 +20,7 @@ def totals(pixels: DataFrame, *by: str, value: str = "hits") -> DataFrame:
     return pixels.groupBy(*by, "gx", "gy").agg(F.sum(value).alias("total"))
 
 
-def zoomed_out(pixels: DataFrame, depth: int) -> DataFrame:
+def zoomed_out(pixels: DataFrame, depth: Column | int) -> DataFrame:
     """The same rows at the pixels that hold them ``depth`` levels further out, ready to be summed."""
     return pixels.withColumns({axis: grid.ancestor(axis, depth) for axis in ("gx", "gy")})
 

@@ -70,12 +70,17 @@ def trace(segments: DataFrame) -> DataFrame:
         f"least(n_steps, {x_last}, {y_last}) AS last_step",
     )
     steps = each_in_range(clipped, "step", "first_step", "last_step")
-    return steps.selectExpr("*", _position("gx"), _position("gy"))
+    return steps.selectExpr("*", *(f"{_position(g)} AS {g}" for g in ("gx", "gy")))
 
 
-def _position(g: str) -> str:
+def with_previous_pixel(hits: DataFrame) -> DataFrame:
+    """Add to traced hits the pixel that their line came from; at the start of a line, their own."""
+    return hits.selectExpr("*", *(f"{_position(g, 'greatest(step - 1, 0)')} AS previous_{g}" for g in ("gx", "gy")))
+
+
+def _position(g: str, step: str = "step") -> str:
     """SQL for axis ``g`` at a step: its share of the way, rounded to nearest; ``bias`` decides exact halves."""
-    return f"{g}0 + {g}_sign * ((2 * step * abs({g}1 - {g}0) + bias) div (2 * greatest(n_steps, 1))) AS {g}"
+    return f"{g}0 + {g}_sign * ((2 * {step} * abs({g}1 - {g}0) + bias) div (2 * greatest(n_steps, 1)))"
 
 
 def _steps_on_canvas(g: str) -> tuple[str, str]:
@@ -84,7 +89,7 @@ def _steps_on_canvas(g: str) -> tuple[str, str]:
     to_leave = f"(if({g}_sign > 0, last_{g} - {g}0, {g}0 - first_{g}) + 1)"
 
     def step_having_moved(pixels: str) -> str:
-        if_still = f"if({pixels} <= 0, 0, n_steps + 1)"
-        return f"if({g}1 = {g}0, {if_still}, ceil((2 * n_steps * {pixels} - bias) / (2 * abs({g}1 - {g}0))))"
+        rounded_up = f"(2 * n_steps * {pixels} - bias - 1) div (2 * abs({g}1 - {g}0)) + 1"
+        return f"(CASE WHEN {pixels} <= 0 THEN 0 WHEN {g}1 = {g}0 THEN n_steps + 1 ELSE {rounded_up} END)"
 
     return step_having_moved(to_enter), f"{step_having_moved(to_leave)} - 1"

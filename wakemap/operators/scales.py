@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakemap.functions import grid
+from wakemap.operators.pyramid import tile_ancestors, zoomed_out
+from wakemap.operators.pyramid import totals as totals_of
 from wakemap.operators.quantiles import distribution
-from wakemap.sources.scratch import materialise
 
 ROBUST_QUANTILE = 0.98
 EMPTY_SCALE = 1.0
@@ -28,7 +29,7 @@ def with_scale(totals: DataFrame, value: str = "total") -> DataFrame:
 
 
 def with_level_scales(totals: DataFrame) -> DataFrame:
-    """Add to every row the ``robust_max`` and ``global_max`` of its zoom. There are at most 15 zooms to broadcast."""
+    """Add to every row the ``robust_max`` and ``global_max`` of its zoom. One row per zoom is broadcast."""
     return totals.join(F.broadcast(scales(totals, "zoom").drop("pixels")), "zoom")
 
 
@@ -38,25 +39,29 @@ def level_scales(totals: DataFrame, zooms: Iterable[int]) -> DataFrame:
 
 
 def sampled_level_scales(
-    totals: DataFrame, zooms: Iterable[int], max_tiles: int = 200, max_values: int = 1_000_000, seed: int = 0
+    base: DataFrame, base_zoom: int, max_tiles: int = 200, max_values: int = 1_000_000, seed: int = 0
 ) -> DataFrame:
-    """Estimate each zoom's ``robust_max`` from a repeatable random draw of its tiles.
+    """Estimate the ``robust_max`` of every zoom from a repeatable random draw of its tiles.
 
-    Tiles are drawn by a hash of their name and read in that order, south row first, up to ``max_values``.
+    Tiles are drawn first, by a hash of their name, and only the ``hits`` of the base that lie under them are
+    summed. They are read in the order of the draw, south row first, up to ``max_values``.
     """
-    pixels = materialise(totals, "level-totals").withColumns(grid.tile_of_pixel())
-    tiles = pixels.select(*_TILE).distinct().withColumn("name", grid.tile_name(*_TILE))
-    draw = Window.partitionBy("zoom").orderBy(F.xxhash64("name", F.lit(seed)), "name")
-    drawn = tiles.withColumn("draw_no", F.row_number().over(draw)).where(F.col("draw_no") <= max_tiles)
-    sample = _first_pixels(pixels.join(F.broadcast(drawn), _TILE), max_values)
-
-    names = F.sort_array(F.collect_list(F.struct("draw_no", "name")))["name"]
-    report = (
-        tiles.groupBy("zoom")
-        .agg(F.count("*").alias("tiles"))
-        .join(drawn.groupBy("zoom").agg(names.alias("sample_tiles")), "zoom")
-        .join(scales(sample, "zoom").withColumnRenamed("pixels", "sample_size"), "zoom")
+    zooms = range(base_zoom + 1)
+    base_tiles = base.withColumns(grid.tile_of_pixel()).select("tx", "ty").distinct()
+    tiles = tile_ancestors(base_tiles, base_zoom, zooms).distinct().withColumn("name", grid.tile_name(*_TILE))
+    level = Window.partitionBy("zoom")
+    draw_no = F.row_number().over(level.orderBy(F.xxhash64("name", F.lit(seed)), "name"))
+    drawn = tiles.withColumns({"draw_no": draw_no, "tiles": F.count("*").over(level)})
+    drawn = base.sparkSession.createDataFrame(drawn.where(F.col("draw_no") <= max_tiles).toArrow())
+
+    per_zoom = zoomed_out(base.withColumn("zoom", F.explode(F.lit(list(zooms)))), base_zoom - F.col("zoom"))
+    under_drawn = per_zoom.withColumns(grid.tile_of_pixel()).join(F.broadcast(drawn), _TILE)
+    sample = _first_pixels(totals_of(under_drawn, "zoom", "draw_no"), max_values)
+    estimates = sample.groupBy("zoom").agg(
+        F.count("*").alias("sample_size"), F.percentile("total", ROBUST_QUANTILE).alias("robust_max")
     )
+    names = F.sort_array(F.collect_list(F.struct("draw_no", "name")))["name"]
+    report = drawn.groupBy("zoom", "tiles").agg(names.alias("sample_tiles")).join(estimates, "zoom")
     return _for_every_zoom(report, zooms, tiles=0, sample_tiles=[], sample_size=0, robust_max=EMPTY_SCALE)
 
 

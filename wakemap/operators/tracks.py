@@ -12,6 +12,7 @@ from wakemap.functions import mercator, shapes
 from wakemap.functions.columns import evaluated_once
 from wakemap.functions.mercator import Crs
 from wakemap.functions.planar import Rectangle, Segment, joint_extent, touches
+from wakemap.session import task_count
 
 GEOMETRY = "geometry"
 
@@ -29,14 +30,14 @@ def crs_of(tracks: DataFrame) -> Crs:
     return Crs(metadata["crs"])
 
 
-def inspected(tracks: DataFrame) -> DataFrame:
-    """Add to every row the ``reason`` why it is invalid, or else its sizes, extent and ends in metres."""
-    return _with_fields(tracks, shapes.inspect(GEOMETRY, crs_of(tracks), Crs.MERCATOR))
+def inspected(tracks: DataFrame, crs: Crs = Crs.MERCATOR) -> DataFrame:
+    """Add to every row the ``reason`` why it is invalid, or else its sizes, extent and ends, by default in metres."""
+    return _with_fields(tracks, shapes.inspect(GEOMETRY, crs_of(tracks), crs))
 
 
-def measured(tracks: DataFrame) -> DataFrame:
-    """The valid tracks with their sizes, extent and ends in metres."""
-    return inspected(tracks).where("reason IS NULL").drop("reason")
+def measured(tracks: DataFrame, crs: Crs = Crs.MERCATOR) -> DataFrame:
+    """The valid tracks with their sizes, extent and ends, by default in metres."""
+    return inspected(tracks, crs).where("reason IS NULL").drop("reason")
 
 
 def invalid_shapes(tracks: DataFrame) -> DataFrame:
@@ -69,6 +70,16 @@ def segments(tracks: DataFrame, crs: Crs = Crs.MERCATOR) -> DataFrame:
     return unfolded.drop(GEOMETRY).withColumn("opens_line", F.expr("segment_no = 0"))
 
 
+def segments_by_track(tracks: DataFrame, track_key: str) -> DataFrame:
+    """Unnumbered ``segments`` in metres, partitioned by track. Tracks are shuffled whole and unfold afterwards."""
+    courses = tracks.select("*", evaluated_once(shapes.course(GEOMETRY, crs_of(tracks), Crs.MERCATOR))).drop(GEOMETRY)
+    dealt = courses.where("size(xs) > 0").repartition(task_count(tracks.sparkSession), track_key)
+    starts = {"before": "xs, 1", "x0": "xs, 2", "y0": "ys, 2", "x1": "xs, 3", "y1": "ys, 3"}
+    shifted = (F.expr(f"slice({start}, size(xs) - 2)").alias(name) for name, start in starts.items())
+    unfolded = dealt.select("*", F.inline(F.arrays_zip(*shifted))).where("NOT isnan(x0 + x1)")
+    return unfolded.withColumn("opens_line", F.isnan("before")).drop("xs", "ys", "before")
+
+
 def ground_segments(tracks: DataFrame) -> DataFrame:
     """Segments with their ends in degrees as well as metres, and their great-circle length ``ground_m``."""
     degrees = segments(tracks, Crs.NAD83).withColumnsRenamed({"x0": "lon0", "y0": "lat0", "x1": "lon1", "y1": "lat1"})

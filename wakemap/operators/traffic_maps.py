@@ -13,7 +13,7 @@ from wakemap.functions.mercator import WORLD_M
 from wakemap.operators import raster
 from wakemap.operators.coverage import track_coverage
 from wakemap.operators.scales import with_scale
-from wakemap.operators.tracks import segments
+from wakemap.operators.tracks import segments, segments_by_track
 
 FAIR_WIDTH = 1 / math.sqrt(2)
 
@@ -74,7 +74,7 @@ def in_sample(track_key: str, share: float, seed: int = 0) -> Column:
 
 def mass_by_line_width(tracks: DataFrame, canvas: Canvas, track_key: str, by: str) -> DataFrame:
     """How much the tracks of each group deposit at line widths 0, 1 and ``FAIR_WIDTH``, in all and per pixel sailed."""
-    lines = segments(tracks)
+    lines = segments_by_track(tracks, track_key)
     length = F.hypot(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")) * (canvas.map_pixels / WORLD_M)
     # Every step is one hit, so hits over the whole map are counted without being drawn.
     hits = F.col("n_steps") + F.col("opens_line").cast("int")

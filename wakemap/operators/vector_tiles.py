@@ -1,86 +1,95 @@
-"""Tracks as vector tiles, in which each track stays a feature that map users can filter and inspect."""
+"""Tracks as vector tiles whose size follows their area, however many tracks cross it.
+
+Tracks are snapped to a grid of cells, so that each becomes a walk along edges between neighbouring cells. Equal
+edges merge into one with a count of tracks. No track is thinned out, and a tile has at most four edges per cell
+and category. Which tracks those are is kept in a table by tile.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.canvas import Canvas
 from wakemap.formats import mvt
-from wakemap.operators.joins import lookup_join
-from wakemap.operators.pyramid import tile_ancestors
-from wakemap.operators.tiling import tile_pieces
-from wakemap.operators.tracks import segments
+from wakemap.functions import grid
+from wakemap.operators import raster
+from wakemap.operators.tracks import segments_by_track
 from wakemap.session import task_count
-from wakemap.sources.scratch import materialise
 
 LAYER = "tracks"
-PART_BYTES = 500_000
+CELLS = 512
+TILE = ["zoom", "tx", "ty"]
 
-_TILE = ["zoom", "tx", "ty"]
-_ATTRIBUTE_BYTES = 12
+_ENDS = ["u0", "v0", "u1", "v1"]
 
 
-def vector_tiles(
-    tracks: DataFrame, max_zoom: int, track_key: str, *attributes: str, part_bytes: int = PART_BYTES
-) -> DataFrame:
-    """The encoded tiles (``mvt``) of zooms 0 to ``max_zoom``; ``attributes`` are text or whole-number columns.
+def walks(tracks: DataFrame, max_zoom: int, track_key: str, cells: int = CELLS) -> DataFrame:
+    """Each track's attributes with the distinct edges that it takes in each tile, in that tile's units.
 
-    No track is thinned out. A crowded tile is instead dealt into ``parts`` of about ``part_bytes``, each a
-    complete tile that a client lays over the others, so even the zoom-0 tile never meets in one task.
+    An edge across a tile's border is in both tiles. The start of a line is an edge without length.
     """
-    features = materialise(_features(tracks, max_zoom, [track_key, *attributes]), "vector-features")
-    weight = F.length("commands") + _ATTRIBUTE_BYTES * (len(attributes) + 1)
-    sizes = features.groupBy(*_TILE).agg(F.ceil(F.sum(weight) / part_bytes).cast("int").alias("parts"))
-    part = [*_TILE, "part", "parts"]
-
-    def pack(rows: pa.Table) -> pa.Table:
-        content = (
-            (row[track_key], row["kind"], row["commands"], {name: row[name] for name in attributes})
-            for row in rows.drop_columns(part).sort_by(track_key).to_pylist()
-        )
-        encoded = mvt.encode_tile(LAYER, content)
-        return pa.table({**{name: rows[name][:1] for name in part}, "features": [rows.num_rows], "mvt": [encoded]})
+    attributes = tracks.drop("geometry").columns
+    across = grid.pixels_across("zoom", cells)
+    canvas = dict(zip(raster.CANVAS_COLUMNS, (across, F.lit(0), F.lit(0), across - 1, across - 1), strict=True))
+    per_zoom = segments_by_track(tracks, track_key).withColumn("zoom", F.explode(F.lit([*range(max_zoom + 1)])))
+    steps = raster.with_previous_pixel(raster.trace(per_zoom.withColumns(canvas)))
 
-    return (
-        lookup_join(features, sizes, _TILE)
-        .withColumn("part", F.pmod(F.hash(track_key), "parts"))
-        .repartition(task_count(tracks.sparkSession), *part)
-        .groupBy(*part)
-        .applyInArrow(pack, "zoom int, tx int, ty int, part int, parts int, features bigint, mvt binary")
+    ends = "struct(previous_gx AS x, previous_gy AS y), struct(gx AS x, gy AS y)"
+    edges = steps.selectExpr(*attributes, "zoom", f"least({ends}) AS end0", f"greatest({ends}) AS end1")
+    one, other = (f"struct(int(end{n}.x div {cells}) AS tx, int(end{n}.y div {cells}) AS ty)" for n in (0, 1))
+    placed = edges.selectExpr("*", f"inline(if({one} = {other}, array({one}), array({one}, {other})))")
+    middles = (
+        f"int((end{n}.{axis} - t{axis} * {cells} + 0.5D) * {mvt.EXTENT // cells}) AS {unit}{n}"
+        for n in (0, 1)
+        for axis, unit in ("xu", "yv")
     )
+    return placed.selectExpr(*attributes, *TILE, *middles).distinct()
+
 
+def tracks_by_tile(walks: DataFrame) -> DataFrame:
+    """One row per tile and track: its attributes, its ``edges`` there, and their extent in the tile's units."""
+    extent = ("min(u0) AS min_u", "min(least(v0, v1)) AS min_v", "max(u1) AS max_u", "max(greatest(v0, v1)) AS max_v")
+    per_track = walks.groupBy(*TILE, *walks.drop(*TILE, *_ENDS).columns)
+    return per_track.agg(F.expr("count_if(u0 != u1 OR v0 != v1) AS edges"), *map(F.expr, extent))
 
-def _features(tracks: DataFrame, max_zoom: int, columns: list[str]) -> DataFrame:
-    """One row per track and tile, with its course snapped to the tile's grid.
 
-    Tracks are cut once, at the finest zoom, whose tile edges include those of all others. A track that
-    shrinks to a single grid point stays on the map as a point.
+def vector_tiles(walks: DataFrame, by_tile: DataFrame) -> DataFrame:
+    """One encoded tile (``mvt``) per occupied tile, from the ``walks`` and their ``tracks_by_tile``.
+
+    A feature holds the edges of one ``category`` that equally many ``tracks`` take, and says how many tracks of
+    that category the whole tile has (``tile_tracks``). Tracks that stay within one cell are points.
     """
-    pieces = tile_pieces(segments(tracks), Canvas.world(max_zoom)).where("leave > enter")
-    snapped = (
-        f"int(rint(({axis}0 + ({axis}1 - {axis}0) * {along}) * {mvt.EXTENT} / shiftleft(1, {max_zoom} - zoom))"
-        f" - {tile} * {mvt.EXTENT}) AS {axis}_{along}"
-        for along in ("enter", "leave")
-        for axis, tile in (("u", "tx"), ("v", "ty"))
-    )
-    piece = "struct(line_no, segment_no, enter, u_enter, v_enter, u_leave, v_leave)"
-    grouped = (
-        tile_ancestors(pieces, max_zoom, range(max_zoom + 1))
-        .selectExpr("*", *snapped)
-        .selectExpr("*", "u_enter != u_leave OR v_enter != v_leave AS moves")
-        .where("moves OR opens_line")
-        .groupBy(*_TILE, *columns)
-        .agg(F.expr(f"sort_array(collect_list(if(moves, {piece}, NULL))) AS course"), F.expr(f"min({piece}) AS start"))
+    moving = walks.where("u0 != u1 OR v0 != v1").select(*TILE, "category", *_ENDS)
+    resting = by_tile.where("edges = 0").select(*TILE, "category", *["min_u", "min_v"] * 2)
+    merged = moving.union(resting).groupBy(*moving.columns).agg(F.count("*").alias("tracks"))
+    spot = F.expr("if(u0 = u1 AND v0 = v1, struct(u0, v0), NULL) AS spot")
+    features = merged.groupBy(*TILE, "category", "tracks", spot).agg(
+        F.sort_array(F.collect_list(F.struct(*_ENDS))).alias("course")
     )
-    return grouped.select(
-        *_TILE,
-        *columns,
-        F.expr(f"if(size(course) > 0, {mvt.LINE_STRING}, {mvt.POINT}) AS kind"),
-        F.arrow_udf(_commands, "binary")(F.expr("if(size(course) > 0, course, array(start))")).alias("commands"),
+    totals = by_tile.groupBy(*TILE, "category").agg(F.count("*").alias("tile_tracks"))
+    kind = F.expr(f"if(spot IS NULL, {mvt.LINE_STRING}, {mvt.POINT})")
+    return (
+        features.withColumns({"kind": kind, "commands": F.arrow_udf(_commands, "binary")("course")})
+        .drop("spot", "course")
+        .join(totals, [*TILE, "category"])
+        .repartition(task_count(walks.sparkSession), *TILE)
+        .groupBy(*TILE)
+        .applyInArrow(_pack, "zoom int, tx int, ty int, features bigint, tracks bigint, mvt binary")
     )
 
 
 def _commands(courses: pa.Array) -> pa.Array:
-    ends = np.column_stack([field.to_numpy() for field in courses.flatten().flatten()[-4:]])
+    ends = np.column_stack([field.to_numpy() for field in courses.flatten().flatten()])
     return mvt.encode_geometries(ends[:, :2], ends[:, 2:], courses.value_lengths().to_numpy())
+
+
+def _pack(features: pa.Table) -> pa.Table:
+    attributes = ("category", "tracks", "tile_tracks")
+    rows = features.sort_by([(name, "ascending") for name in (*attributes, "commands")]).to_pylist()
+    content = (
+        (number, row["kind"], row["commands"], {name: row[name] for name in attributes})
+        for number, row in enumerate(rows)
+    )
+    tracks = sum({row["category"]: row["tile_tracks"] for row in rows}.values())
+    summary = {"features": [len(rows)], "tracks": [tracks], "mvt": [mvt.encode_tile(LAYER, content)]}
+    return pa.table({**{name: features[name][:1] for name in TILE}, **summary})

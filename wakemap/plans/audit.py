@@ -34,12 +34,14 @@ def reconcile(store: CountStore, zooms: Sequence[int], source: DataFrame) -> Dat
 
 
 def inventory(run: RunFolder) -> DataFrame:
-    """What a run folder holds per zoom: ``image_tiles`` on disk, ``count_tiles`` and their ``hits``."""
+    """What a run folder holds per zoom: ``image_tiles`` on disk that show traffic, ``count_tiles`` and their ``hits``."""
     counts = run.counts.read()
     held = counts.groupBy("zoom", "tx", "ty").agg(F.sum(value_of(counts)).alias("hits"), F.lit(False).alias("is_image"))
     if files.exists(run.spark, f"{run.path}/png"):
         pngs = run.spark.read.load(f"{run.path}/png", "binaryFile", pathGlobFilter="*.png", recursiveFileLookup=True)
-        images = pngs.selectExpr("int(element_at(split(path, '/'), -3)) AS zoom", "true AS is_image")
+        on_disk = pngs.select(F.substring_index("path", "/", -4).alias("path"))
+        images = run.spark.read.parquet(f"{run.path}/png_index").join(on_disk, "path", "semi")
+        images = images.selectExpr("zoom", "true AS is_image")
         held = held.unionByName(images, allowMissingColumns=True)
     return held.groupBy("zoom").agg(
         F.count_if("is_image").alias("image_tiles"),

@@ -1,93 +1,32 @@
-"""Jobs that hand one level of a run on to GIS and array tools."""
+"""Handing one level of a run on to GIS tools, as one GeoTIFF per tile."""
 
 import logging
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions import grid
-from wakemap.functions.mercator import WORLD_M, Crs
-from wakemap.operators.bands import geotiff_tiles
-from wakemap.session import task_count
-from wakemap.sources import files
-from wakemap.sources.count_store import value_of
-from wakemap.sources.file_sink import write_files
+from wakemap.operators.geotiff_tiles import empty_geotiff, geotiff_tiles
+from wakemap.sources.count_store import as_bands
+from wakemap.sources.file_sink import publish_files
 from wakemap.sources.run_folder import RunFolder
 
 log = logging.getLogger(__name__)
 
-ZARR_CHUNK_PX = 256
-MAX_ZARR_BANDS = 1000
-
 
 def export_geotiffs(run: RunFolder, zoom: int) -> DataFrame:
     """Write one GeoTIFF per tile of a level, and return one row per band written.
 
-    A tile that fails keeps its ``error`` in the run's ``tiff_index`` table and does not stop the others.
+    A tile that cannot be encoded or written keeps its ``error`` in the run's ``tiff_index`` table and does not stop
+    the others. A rerun sets the files of this level to 0 whose tiles have lost their traffic.
     """
-    rasters = geotiff_tiles(_banded(run, zoom), zoom, run.counts.tile_size)
+    size = run.counts.tile_size
     path = F.format_string("tiff/%s.tif", grid.tile_name(zoom, "tx", "ty"))
-    index = write_files(rasters.withColumn("path", path), "tiff", run.path, "tiff_index", keep_going=True)
+    rasters = geotiff_tiles(as_bands(run.counts.read(zoom)), zoom, size).withColumn("path", path)
+    tx, ty = (F.regexp_extract("path", rf"^tiff/tile_{zoom}_(\d+)_(\d+)\.tif$", part).try_cast("int") for part in (1, 2))
+    blank = empty_geotiff(zoom, tx, ty, size)
+    index = publish_files(rasters, "tiff", run.path, "tiff", blank, "tiff_index", keep_going=True)
     if failed := index.where("error IS NOT NULL").count():
         log.warning("%d tiles could not be exported; see %s/tiff_index", failed, run.path)
     bands = index.where("error IS NULL").select("*", F.posexplode("bands").alias("place", "summary"))
     return bands.selectExpr("tx", "ty", "place + 1 AS band", "path", "summary.*", "left_m", "top_m", "pixel_m")
-
-
-def export_zarr(run: RunFolder, zoom: int, chunk_px: int = ZARR_CHUNK_PX) -> DataFrame:
-    """Write a level as one Zarr (v2) array of category, row and column, and return one row per chunk written.
-
-    The array spans the whole map, north row first. Chunks without traffic are not written and read as 0.
-    """
-    store = f"zarr/zoom_{zoom}.zarr"
-    if files.exists(run.spark, f"{run.path}/{store}/.zgroup"):
-        raise FileExistsError(f"{run.path}/{store} is already there, and its old chunks would show through")
-    pixels = _banded(run, zoom)
-    categories = sorted(row.category for row in pixels.select("category").distinct().take(MAX_ZARR_BANDS + 1))
-    if len(categories) > MAX_ZARR_BANDS:
-        raise ValueError(f"an array's band axis cannot list more than {MAX_ZARR_BANDS} categories")
-    dtype = "<f8" if dict(pixels.dtypes)["value"] == "double" else "<i8"
-
-    band = F.array_position(F.lit(categories).cast("array<string>"), F.col("category")) - 1
-    path = F.format_string(f"{store}/counts/%d.%d.%d", band, "chunk_y", "chunk_x")
-    index = write_files(_chunks(pixels, chunk_px, dtype).withColumn("path", path), "chunk", run.path, f"{store}_index")
-
-    side = grid.pixels_across(zoom, run.counts.tile_size)
-    layout = {"shape": [len(categories), side, side], "chunks": [1, chunk_px, chunk_px], "dtype": dtype, "order": "C"}
-    coding = {"compressor": {"id": "zlib", "level": 1}, "filters": None, "fill_value": 0}
-    place = {"crs": Crs.MERCATOR.value, "transform": [WORLD_M / side, 0, -WORLD_M / 2, 0, -WORLD_M / side, WORLD_M / 2]}
-    metadata = {
-        "counts/.zarray": {"zarr_format": 2, **layout, **coding},
-        "counts/.zattrs": {"_ARRAY_DIMENSIONS": ["category", "y", "x"], "categories": categories, **place},
-        ".zgroup": {"zarr_format": 2},
-    }
-    for name, content in metadata.items():
-        files.write_json(run.spark, f"{run.path}/{store}/{name}", content)
-    return index.drop("error")
-
-
-def _banded(run: RunFolder, zoom: int) -> DataFrame:
-    """A level as ``category`` and ``value``; one without categories is a single band, named after its value."""
-    pixels = run.counts.read(zoom)
-    category = F.col("category") if "category" in pixels.columns else F.lit(value_of(pixels))
-    return pixels.select("gx", "gy", category.alias("category"), F.col(value_of(pixels)).alias("value"))
-
-
-def _chunks(pixels: DataFrame, side: int, dtype: str) -> DataFrame:
-    key = ["category", "chunk_x", "chunk_y"]
-
-    def pack(rows: pa.Table) -> pa.Table:
-        chunk = np.zeros((side, side), dtype)
-        chunk[rows["gy"].to_numpy() % side, rows["gx"].to_numpy() % side] = rows["value"].to_numpy()
-        summary = {"pixels": [rows.num_rows], "value_sum": [float(chunk.sum())]}
-        return pa.table({**{name: rows[name][:1] for name in key}, **summary, "chunk": [zlib.compress(chunk, 1)]})
-
-    return (
-        pixels.withColumns({"chunk_x": grid.block_of("gx", side), "chunk_y": grid.block_of("gy", side)})
-        .repartition(task_count(pixels.sparkSession), *key)
-        .groupBy(*key)
-        .applyInArrow(pack, "category string, chunk_x int, chunk_y int, pixels bigint, value_sum double, chunk binary")
-    )

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakemap.formats import mvt
 from wakemap.functions.mercator import Crs
 from wakemap.operators.layout import balanced_shards, extents_by
 from wakemap.operators.tracks import valid_in
-from wakemap.operators.vector_tiles import vector_tiles
-from wakemap.sources.file_sink import write_files
-from wakemap.sources.tables import write_table
+from wakemap.operators.vector_tiles import LAYER, TILE, tracks_by_tile, vector_tiles, walks
+from wakemap.sources.file_sink import publish_files
+from wakemap.sources.tables import clustered, write_table
 
 _NAMES_IN_DEGREES = {
     "xmin": "west",
@@ -34,11 +35,14 @@ def write_shards(tracks: DataFrame, track_key: str, shards: int, target: str) ->
     return written
 
 
-def write_vector_tiles(
-    tracks: DataFrame, track_key: str, attributes: list[str], max_zoom: int, target: str
-) -> DataFrame:
-    """Write ``mvt/{zoom}/{tx}/{ty}.mvt``, or ``{ty}-{part}.mvt`` for a tile's further parts; return their index."""
-    tiles = vector_tiles(tracks, max_zoom, track_key, *attributes)
-    path = F.expr("format_string('mvt/%d/%d/%d%s.mvt', zoom, tx, ty, if(part = 0, '', concat('-', part)))")
-    described = tiles.withColumns({"path": path, "n_bytes": F.length("mvt")})
-    return write_files(described, "mvt", target, "mvt_index").drop("error")
+def write_vector_tiles(tracks: DataFrame, track_key: str, max_zoom: int, target: str) -> DataFrame:
+    """Write one complete ``mvt/{zoom}/{tx}/{ty}.mvt`` per tile of tracks with a ``category``; return their index.
+
+    The table ``tile_tracks`` says, by zoom and tile, which tracks are behind the lines and what attributes they have.
+    """
+    edges = walks(tracks, max_zoom, track_key)
+    in_order = clustered(tracks_by_tile(edges), TILE, track_key)
+    tiles = vector_tiles(edges, write_table(in_order, f"{target}/tile_tracks", "zoom", replace=True))
+    described = tiles.withColumns({"path": F.format_string("mvt/%d/%d/%d.mvt", *TILE), "n_bytes": F.length("mvt")})
+    blank = F.when(F.col("path").endswith(".mvt"), F.lit(mvt.encode_tile(LAYER, [])))
+    return publish_files(described, "mvt", target, "mvt", blank, "mvt_index").drop("error")

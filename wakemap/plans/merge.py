@@ -7,13 +7,14 @@ from wakemap.functions import grid, shapes
 from wakemap.operators.tracks import GEOMETRY, reprojected
 from wakemap.operators.versions import VERSION_ORDER, newest_versions
 from wakemap.sources.count_store import by_tile
-from wakemap.sources.ledger import Commit, Ledger, Snapshot, Table, ordered_by, sums_of
+from wakemap.sources.ledger import Commit, Ledger, Table, grouped_by, ordered_by, sums_of
 from wakemap.sources.tables import cached
+from wakemap.sources.touched import touched_keys
 
 TRACK_TABLES = {
     "tracks": Table(ordered_by("track_id"), newest_versions),
-    "replaced": Table(ordered_by("record_id")),
-    "quarantine": Table(ordered_by("record_id"), lambda rows: rows.dropDuplicates(["record_id"])),
+    "replaced": Table(grouped_by("record_id")),
+    "quarantine": Table(grouped_by("record_id"), lambda rows: rows.dropDuplicates(["record_id"])),
 }
 
 
@@ -29,7 +30,8 @@ class CurrentTracks:
 
     def tracks(self) -> DataFrame:
         """The newest valid version of every track."""
-        return _current_tracks(self.ledger.snapshot())
+        snapshot = self.ledger.snapshot()
+        return snapshot.rows("tracks").drop("replaces").join(snapshot.rows("replaced"), "record_id", "anti")
 
     def quarantine(self) -> DataFrame:
         """The invalid rows of all deliveries, with ``reason`` and ``rejected_shape``."""
@@ -59,21 +61,18 @@ def count_table(tile_size: int, *first: str) -> Table:
 def upsert_tracks(commit: Commit, tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add a delivery's new and newer tracks to a commit; return them and the stored versions they replace.
 
-    Only the store's key columns, within the delivery's range of ids, are read to decide. Replaced versions
-    are listed, not rewritten.
+    Only the store's key columns, near the delivery's ids, are read to decide, and its shapes only near the ids
+    that were corrected. Replaced versions are listed, not rewritten.
     """
     version = F.struct(*VERSION_ORDER)
-    in_range = F.col("track_id").between(*tracks.agg(F.min("track_id"), F.max("track_id")).first())
     with cached(reprojected(tracks)) as checked:
         commit.add("quarantine", checked.where("reason IS NOT NULL").drop(GEOMETRY, *shapes.MEASURES))
         valid = checked.where("reason IS NULL").drop("reason", "rejected_shape")
-        stored = _current_tracks(commit.before, like=valid).where(in_range).join(valid, "track_id", "semi")
-        rivals = newest_versions(valid).join(stored.select("track_id", version.alias("replaces")), "track_id", "left")
+        nearby = commit.before.rows("tracks", like=valid).where(touched_keys(valid, "track_id"))
+        current = nearby.groupBy("track_id").agg(F.max(version).alias("replaces"))
+        rivals = newest_versions(valid).join(current, "track_id", "left")
         added = commit.add("tracks", rivals.where(F.isnull("replaces") | (version > F.col("replaces"))))
-    replaced = commit.add("replaced", added.where("replaces IS NOT NULL").select("replaces.record_id"))
-    return added, commit.before.rows("tracks", like=added).where(in_range).join(replaced, "record_id", "semi")
-
-
-def _current_tracks(snapshot: Snapshot, like: DataFrame | None = None) -> DataFrame:
-    versions = snapshot.rows("tracks", like).drop("replaces")
-    return versions.join(snapshot.rows("replaced", like).select("record_id"), "record_id", "anti")
+    corrections = added.where("replaces IS NOT NULL")
+    replaced = commit.add("replaced", corrections.select("replaces.record_id"))
+    nearby = commit.before.rows("tracks", like=added).where(touched_keys(corrections, "track_id"))
+    return added, nearby.join(replaced, "record_id", "semi")

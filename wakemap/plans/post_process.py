@@ -5,15 +5,17 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakemap.formats import png
 from wakemap.operators import pyramid
 from wakemap.operators.images import tile_images
 from wakemap.operators.scales import with_level_scales
 from wakemap.palettes import Palette
 from wakemap.plans.export_rasters import export_geotiffs
+from wakemap.plans.export_zarr import export_zarr
 from wakemap.settings import palette_of
 from wakemap.sources import files
 from wakemap.sources.count_store import CountStore, bands_of, value_of
-from wakemap.sources.file_sink import write_files
+from wakemap.sources.file_sink import publish_files
 from wakemap.sources.run_folder import RunFolder
 
 SCALES = ("robust_max", "global_max")
@@ -28,12 +30,14 @@ def post_process(
     scale: str = "robust_max",
     log_scale: bool = True,
     geotiffs: bool = False,
+    zarr: bool = False,
     clean_levels: bool = False,
 ) -> DataFrame:
     """Build all zooms below the base and one image per occupied tile; return the table of images.
 
-    Base zoom and palette default to the run's own. ``geotiffs`` also exports the base zoom as band
-    rasters. ``clean_levels`` deletes the lower count levels that this job wrote, once their images exist.
+    Base zoom and palette default to the run's own. ``geotiffs`` and ``zarr`` also export the base zoom.
+    ``clean_levels`` deletes the lower count levels that this job wrote, once their images exist. A rerun makes
+    the images of tiles that have lost their traffic fully transparent.
     """
     if scale not in SCALES:
         raise ValueError(f"scale must be one of {SCALES}, not {scale!r}")
@@ -45,6 +49,8 @@ def post_process(
     images = write_images(run, base_zoom, palette or palette_of(config), scale=scale, log_scale=log_scale)
     if geotiffs:
         export_geotiffs(run, base_zoom)
+    if zarr:
+        export_zarr(run, base_zoom)
     if clean_levels:
         for folder in written_levels:
             files.remove_own_folder(spark, folder)
@@ -72,5 +78,6 @@ def write_images(
     scaled = totals.withColumn("scale", F.col(scale).cast("double"))
     images = tile_images(scaled, palette, run.counts.tile_size, log_scale=log_scale)
     path = F.format_string("png/%d/%d/%d.png", "zoom", "tx", "ty")
-    index = write_files(images.withColumn("path", path), "png", run.path, "png_index")
+    blank = F.when(F.col("path").rlike(r"^png/\d+/\d+/\d+\.png$"), F.lit(png.transparent(run.counts.tile_size)))
+    index = publish_files(images.withColumn("path", path), "png", run.path, "png", blank, "png_index")
     return index.select("zoom", "tx", "ty", "path", "scale", "pixels", "hits", "alpha_sum")

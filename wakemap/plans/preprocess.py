@@ -1,13 +1,18 @@
 """The preprocess job: from delivered tracks to a track store."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakemap.functions.mercator import Crs
 from wakemap.operators.tracks import crs_of
+from wakemap.sources import files
+from wakemap.sources.package_table import KNOWN_SYSTEMS, package_features
+from wakemap.sources.scratch import materialise
 from wakemap.sources.track_store import TrackStore
-from wakemap.sources.tracks import read_tracks
+from wakemap.sources.tracks import as_tracks, read_track_sets
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +33,49 @@ def preprocess(
     system, ``first_files`` limits a trial run, and ``file_count`` fixes the number of output files.
     ``source`` may itself be a store, which is how one that a stream has filled is put in spatial order.
     """
-    earlier = TrackStore(spark, source)
-    tracks = earlier.tracks() if earlier.exists() else read_tracks(spark, source, assumed_crs, first_files)
-    log.info("preprocessing %s (%s) into %s", source, crs_of(tracks).value, target)
-    store = TrackStore(spark, target)
-    store.write(tracks, file_count)
+    store = _store_apart_from(spark, target, source)
+    store.write(*_track_sets(spark, source, assumed_crs, first_files), file_count=file_count)
     return store
+
+
+def preprocess_together(
+    spark: SparkSession, sources: Mapping[str, str], target: str, assumed_crs: Mapping[str, Crs] | None = None
+) -> TrackStore:
+    """``preprocess`` several named inputs into one store, which keeps the attributes of all and a ``table_name``.
+
+    Each file is read in the system that it declares. Plain WKB is in degrees, unless ``assumed_crs`` says
+    otherwise for its input.
+    """
+    store, track_sets = _store_apart_from(spark, target, *sources.values()), []
+    for name, path in sources.items():
+        own_sets = _track_sets(spark, path, (assumed_crs or {}).get(name, Crs.NAD83))
+        track_sets += [tracks.withColumn("table_name", F.lit(name)) for tracks in own_sets]
+    store.write(*track_sets)
+    return store
+
+
+def preprocess_packages(spark: SparkSession, source: str, target: str) -> TrackStore:
+    """``preprocess`` a table of whole GeoPackage files. Unusable packages are quarantined as rows without a ``fid``.
+
+    Features are written down before their shapes are decoded, so that those of a huge file are shared among tasks.
+    """
+    store = _store_apart_from(spark, target, source)
+    features = materialise(package_features(spark.read.parquet(source)), "features")
+    sound = features.where("reason IS NULL")
+    track_sets = [as_tracks(sound.where(f"source_epsg = {code}"), crs=Crs(f"EPSG:{code}")) for code in KNOWN_SYSTEMS]
+    store.write(*track_sets, rejected=features.where("reason IS NOT NULL").withColumnRenamed("shape", "rejected_shape"))
+    return store
+
+
+def _track_sets(spark: SparkSession, source: str, assumed_crs: Crs, first_files: int | None = None) -> list[DataFrame]:
+    earlier = TrackStore(spark, source)
+    track_sets = [earlier.tracks()] if earlier.exists() else read_track_sets(spark, source, assumed_crs, first_files)
+    log.info("preprocessing %s (%s)", source, ", ".join(crs_of(tracks).value for tracks in track_sets))
+    return track_sets
+
+
+def _store_apart_from(spark: SparkSession, target: str, *sources: str) -> TrackStore:
+    top, *others = (f"{files.uri_of(spark, path).rstrip('/')}/" for path in (target, *sources))
+    if any(uri.startswith(top) for uri in others):
+        raise ValueError(f"{target} cannot be rewritten from its own files")
+    return TrackStore(spark, target)

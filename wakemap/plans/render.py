@@ -1,18 +1,24 @@
 """The render job: from tracks to the base zoom of a run folder."""
 
 import logging
+import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakemap.canvas import Box, Canvas
+from wakemap.functions import grid
 from wakemap.functions.columns import category_of
 from wakemap.functions.mercator import WORLD_M, Crs
+from wakemap.functions.planar import Rectangle, overlaps
 from wakemap.operators import coverage, raster
 from wakemap.operators.tracks import GEOMETRY, crs_of
+from wakemap.plans.preprocess import preprocess
 from wakemap.settings import Settings, read_config
+from wakemap.sources import files
 from wakemap.sources.run_folder import RunFolder
-from wakemap.sources.scratch import materialise
+from wakemap.sources.scratch import materialise, new_folder
 from wakemap.sources.tables import quoted, spread
 from wakemap.sources.track_store import TrackStore
 from wakemap.sources.tracks import read_tracks
@@ -20,6 +26,10 @@ from wakemap.sources.tracks import read_tracks
 log = logging.getLogger(__name__)
 
 LONG_TRACK_PX = 20_000
+VERTICES_PER_STRIP = 50_000_000
+MIN_STRIPS, MAX_STRIPS = 2, 256
+# Input that is no store is read whole for each strip, which only pays up to this size.
+MAX_UNORDERED_BYTES = 256 << 20
 
 
 def render_from_file(spark: SparkSession, settings_file: str, output_dir: str, **overrides) -> RunFolder:
@@ -30,7 +40,7 @@ def render_from_file(spark: SparkSession, settings_file: str, output_dir: str, *
 def render(spark: SparkSession, settings: Settings, output_dir: str) -> RunFolder:
     """Draw the tiles that cover the settings' box into a new run folder under ``output_dir``."""
     run = RunFolder.create(spark, output_dir, settings.input_file, settings.to_config())
-    _draw_unfinished(run, settings)
+    draw_unfinished(run, settings)
     return run
 
 
@@ -42,7 +52,7 @@ def resume(spark: SparkSession, run_dir: str, *, box: Box | None = None) -> RunF
     run = RunFolder(spark, run_dir)
     settings = Settings.from_config(run.record["config"], box=box)
     run.record_new_attempt(settings.to_config())
-    _draw_unfinished(run, settings)
+    draw_unfinished(run, settings)
     return run
 
 
@@ -66,8 +76,9 @@ def draw(spark: SparkSession, settings: Settings, canvas: Canvas) -> DataFrame:
     return coverage.draw_summed_coverage(keyed, canvas, settings.line_width, "track_no", *bands)
 
 
-def _draw_unfinished(run: RunFolder, settings: Settings) -> None:
-    pending = settings.canvas.strips(settings.strips)
+def draw_unfinished(run: RunFolder, settings: Settings) -> None:
+    """Draw and commit, strip by strip, all of the settings' canvas that the run has not finished."""
+    settings, pending = _planned(run.spark, settings)
     for finished in run.finished_areas(settings.zoom):
         pending = [rest for area in pending for rest in area.without(finished)]
     for place, area in enumerate(pending, start=1):
@@ -75,6 +86,37 @@ def _draw_unfinished(run: RunFolder, settings: Settings) -> None:
         run.finish_area(area, draw(run.spark, settings, area))
 
 
+def _planned(spark: SparkSession, settings: Settings) -> tuple[Settings, list[Canvas]]:
+    """The settings to draw with, and the strips. Large input that is no store becomes one, to be decoded only once."""
+    store = TrackStore(spark, settings.input_file)
+    if not store.exists():
+        if files.size_of(spark, settings.input_file) <= MAX_UNORDERED_BYTES:
+            return settings, settings.canvas.strips(settings.strips or MIN_STRIPS)
+        store = preprocess(spark, settings.input_file, new_folder(spark, "tracks"), assumed_crs=settings.assumed_crs)
+        files.remove_own_folder(spark, store.path, at_exit=True)
+    strips = settings.canvas.strips(settings.strips) if settings.strips else _even_strips(store, settings.canvas)
+    return replace(settings, input_file=store.path), strips
+
+
+def _even_strips(store: TrackStore, canvas: Canvas) -> list[Canvas]:
+    """Strips with about equally many ends of tracks each, so that every one reads its own few files."""
+    ends = store.tracks().where(overlaps(Rectangle(), canvas.in_metres()))
+    ends = ends.selectExpr("n_vertices", "stack(2, start_x, start_y, end_x, end_y) AS (x, y)")
+    across = grid.tiles_across(canvas.zoom)
+    tx, ty = grid.cell_x("x", across), grid.cell_y("y", across)
+    on_canvas = tx.between(canvas.first_tx, canvas.last_tx) & ty.between(canvas.first_ty, canvas.last_ty)
+    shares = F.expr(f"array({', '.join(f'{step / MAX_STRIPS}D' for step in range(MAX_STRIPS + 1))})")
+    quantiles = (F.percentile_approx(F.when(on_canvas, axis), shares) for axis in (tx, ty))
+    vertices, columns, rows = ends.agg(F.sum("n_vertices") / 2, *quantiles).first()
+
+    count = min(max(math.ceil((vertices or 0) / VERTICES_PER_STRIP), MIN_STRIPS), MAX_STRIPS)
+    for axis, places in (("tx", columns), ("ty", rows)):
+        if places and places[0] < places[-1]:
+            starts = (places[MAX_STRIPS * strip // count] for strip in range(1, count))
+            return canvas.cut(axis, (max(start, places[0] + 1) for start in starts))
+    return canvas.strips(count)
+
+
 def _tracks_near(spark: SparkSession, settings: Settings, canvas: Canvas) -> DataFrame:
     store = TrackStore(spark, settings.input_file)
     if not store.exists():

@@ -23,7 +23,7 @@ def ingest_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_tracks_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each vessel's unbroken runs of fixes as lines that the preprocess job reads, and describe each."""
     tracks = fixes.assemble_tracks(_fixes(spark, data_dir))
-    return fixes.whole_tracks(write_table(tracks, new_folder(spark, "assembled-tracks")))
+    return write_table(tracks, new_folder(spark, "assembled-tracks")).drop("shape")
 
 
 def render_reports_by_registry(spark: SparkSession, data_dir: str, zoom: int = 7) -> DataFrame:

@@ -10,8 +10,10 @@ from wakemap.functions.mercator import Crs
 from wakemap.functions.planar import EXTENT
 from wakemap.operators import gates, layout, regions, tiling, tracks
 from wakemap.operators.distinct_vessels import vessels_per_tile
+from wakemap.operators.flows import flow_matrix
 from wakemap.operators.raster import with_end_pixels
 from wakemap.operators.tiles import with_georeference
+from wakemap.operators.versions import VERSION_ORDER
 from wakemap.queries import inputs
 from wakemap.queries.inputs import ALL_WATERS, HARBOUR
 from wakemap.sources.tables import read_table
@@ -87,6 +89,12 @@ def adaptive_tile_split(spark: SparkSession, data_dir: str, max_vertices: int =
     return layout.adaptive_tiles(vertices, "record_id", max_vertices)
 
 
+def region_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, vessels and median duration between each two map regions by category, to show what traffic connects."""
+    columns = ["track_id", *VERSION_ORDER, "vessel_id", "category", "start_time", "end_time"]
+    return flow_matrix(inputs.tracks(spark, data_dir, "raw_tracks", *columns), inputs.regions(spark, data_dir))
+
+
 def gate_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages through each counting gate by category and direction, with the distinct tracks and vessels."""
     segments = tracks.segments(inputs.tracks(spark, data_dir, "raw_tracks", "track_id", "vessel_id", "category"))

@@ -3,6 +3,7 @@
 from wakemap.queries.inputs import ALL_WATERS, HARBOUR
 from wakemap.queries.inputs_sql import (
     GEO_TRACKS,
+    NEWEST_RECORDS,
     RAW_TRACKS,
     REGIONS,
     WORLD,
@@ -155,3 +156,18 @@ SELECT zoom, {tx_of("x", "zoom")} AS tx, {ty_of("y", "zoom")} AS ty, count(*) AS
     count(DISTINCT vessel_id) AS vessels
 FROM (SELECT *, unnest(range(11))::INT AS zoom FROM points WHERE vessel_id IS NOT NULL) GROUP BY ALL
 """
+
+REGION_FLOW_MATRIX = f"""
+WITH RECURSIVE {RAW_TRACKS}, {REGIONS},
+trips AS (
+    SELECT id, vessel_id, category, (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS seconds,
+        first(lon ORDER BY line_no, vertex_no) AS lon0, first(lat ORDER BY line_no, vertex_no) AS lat0,
+        last(lon ORDER BY line_no, vertex_no) AS lon1, last(lat ORDER BY line_no, vertex_no) AS lat1
+    FROM raw_valid_points WHERE id IN {NEWEST_RECORDS} GROUP BY ALL)
+SELECT a.region_id AS origin_id, b.region_id AS destination_id, category, count(*) AS trips,
+    count(DISTINCT vessel_id) AS vessels, quantile_cont(seconds, 0.5) FILTER (seconds >= 0) AS median_seconds
+FROM trips
+JOIN regions AS a ON lon0 BETWEEN a.west AND a.east AND lat0 BETWEEN a.south AND a.north
+JOIN regions AS b ON lon1 BETWEEN b.west AND b.east AND lat1 BETWEEN b.south AND b.north
+GROUP BY ALL
+"""

@@ -57,7 +57,7 @@ def level_scales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_max_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zoom's 98th percentile as estimated from at most 200 random tiles and a million of their pixels."""
-    return scales.sampled_level_scales(inputs.stored_total_levels(spark, data_dir), STORED_ZOOMS)
+    return scales.sampled_level_scales(inputs.stored_cells(spark, data_dir), inputs.STORED_ZOOM)
 
 
 def level_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

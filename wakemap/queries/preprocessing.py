@@ -9,11 +9,11 @@ from wakemap.operators import layout, simplify
 from wakemap.operators.tracks import invalid_shapes, measured
 from wakemap.plans.export_tracks import write_in_degrees, write_shards
 from wakemap.plans.merge import CurrentTracks
-from wakemap.plans.preprocess import preprocess
+from wakemap.plans.preprocess import preprocess, preprocess_packages, preprocess_together
 from wakemap.queries import inputs
 from wakemap.sources.deliveries import split_by_name
 from wakemap.sources.scratch import new_folder
-from wakemap.sources.tables import clustered, read_table, write_table
+from wakemap.sources.tables import clustered, read_table, table_path, write_table
 from wakemap.sources.tracks import read_tracks
 
 ZOOM_10_PIXEL_M = 38.0
@@ -35,6 +35,33 @@ def preprocess_geoparquet_tracks(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def preprocess_geopackage_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preprocess the features of all GeoPackage files in ``track_packages``, and list the stored tracks."""
+    store = preprocess_packages(spark, table_path(data_dir, "track_packages"), new_folder(spark, "tracks"))
+    return store.tracks().select(
+        "package_id", "fid", "source_epsg", "vessel_id", "vessel_group", "start_time", "n_lines", "n_vertices", *EXTENT
+    )
+
+
+def export_geoparquet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both track tables as one GeoParquet data set in metres; list each track with its file's metadata."""
+    sources = {table: table_path(data_dir, table) for table in inputs.USUAL_CRS}
+    store = preprocess_together(spark, sources, new_folder(spark, "archive"), inputs.USUAL_CRS)
+    return store.tracks_with_footers().selectExpr(
+        "table_name",
+        "coalesce(record_id, fid) AS row_id",
+        "vessel_group",
+        "if(substring(geometry, 2, 1) = X'02', 'LineString', 'MultiLineString') AS geometry_type",
+        "n_vertices",
+        *EXTENT,
+        "substring_index(file_path, '/', -1) AS path",
+        "primary_column",
+        "encoding",
+        "int(substring_index(crs, ':', -1)) AS epsg",
+        *(f"bbox[{place}] AS file_{side}" for place, side in enumerate(EXTENT)),
+    )
+
+
 def preprocess_first_files(spark: SparkSession, data_dir: str, first_files: int = 3) -> DataFrame:
     """Try the preprocess job on the first monthly files of ``raw_tracks`` alone, before paying for a full run."""
     folder = new_folder(spark, "trial")

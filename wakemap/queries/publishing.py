@@ -7,8 +7,9 @@ from wakemap.functions import colour
 from wakemap.operators import bands, images, scales
 from wakemap.palettes import PALETTES, RAMPS
 from wakemap.plans.audit import inventory
-from wakemap.plans.export_rasters import export_geotiffs, export_zarr
+from wakemap.plans.export_rasters import export_geotiffs
 from wakemap.plans.export_tracks import write_vector_tiles
+from wakemap.plans.export_zarr import export_zarr
 from wakemap.plans.import_counts import import_cells
 from wakemap.plans.make_map import make_map
 from wakemap.plans.post_process import post_process
@@ -72,11 +73,10 @@ def dense_band_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_vector_tiles(spark: SparkSession, data_dir: str, max_zoom: int = 5) -> DataFrame:
-    """Write ``raw_tracks`` as vector tiles of the low zooms, with ids, class and start time; describe each file."""
+    """Write ``raw_tracks`` as vector tiles of the low zooms with a table of each tile's tracks; describe each file."""
     attributes = ["track_id", "vessel_id", "category", "start_time"]
     tracks = inputs.tracks(spark, data_dir, "raw_tracks", "record_id", *attributes)
-    timed = tracks.withColumn("start_time", F.unix_seconds("start_time"))
-    return write_vector_tiles(timed, "record_id", attributes, max_zoom, new_folder(spark, "vector-tiles"))
+    return write_vector_tiles(tracks, "record_id", max_zoom, new_folder(spark, "vector-tiles"))
 
 
 def normalise_pixels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Drawing tracks into pixels: whole render runs, and the maps derived in the same way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakemap.canvas import Canvas
 from wakemap.operators import coverage, pyramid, raster, traffic_maps
 from wakemap.operators.bands import band_summary
 from wakemap.operators.versions import VERSION_ORDER
 from wakemap.plans.merge import CountArchive
-from wakemap.plans.render import render_from_file
+from wakemap.plans.post_process import write_pyramid
+from wakemap.plans.render import render, render_from_file
 from wakemap.plans.render_variants import render_cleaned, render_corrections, render_preview, render_regions
 from wakemap.queries import inputs
 from wakemap.queries.inputs import ALL_WATERS, HARBOUR, MAINLAND, STORED_ZOOM
-from wakemap.settings import preset
+from wakemap.settings import Settings, preset
 from wakemap.sources.cells import as_cells
 from wakemap.sources.scratch import new_folder
 from wakemap.sources.tables import clustered, read_table, table_path, write_table
@@ -45,6 +47,17 @@ def render_region_override(spark: SparkSession, data_dir: str, zoom: int = 10) -
     return as_cells(run.counts.read(zoom), zoom)
 
 
+def harbour_detail_pyramid(spark: SparkSession, data_dir: str, zoom: int = 16) -> DataFrame:
+    """Render one harbour down to single berths, write every lower level, and give each tile's sums and peak."""
+    store = inputs.track_store(spark, data_dir, "raw_tracks")
+    settings = Settings(store.path, HARBOUR, zoom, category_column="vessel_group")
+    run = render(spark, settings, new_folder(spark, "render"))
+    write_pyramid(run.counts, zoom)
+    peak = F.max(F.struct("hits", -F.col("gy"), -F.col("gx"), "gx", "gy"))
+    summary = band_summary(run.counts.read(), "zoom", "category", peak_gx=peak["gx"], peak_gy=peak["gy"])
+    return summary.select("zoom", "tx", "ty", "category", "pixels", "hits", "max_hits", "peak_gx", "peak_gy")
+
+
 def render_all_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every map region at its own zoom in one job, list the invalid ones, and summarise each tile."""
     tracks, regions = inputs.tracks(spark, data_dir, "raw_tracks"), read_table(spark, data_dir, "map_regions")

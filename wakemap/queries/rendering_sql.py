@@ -16,6 +16,8 @@ from wakemap.queries.inputs_sql import (
     ty_of,
     u_of,
     v_of,
+    x_of,
+    y_of,
 )
 
 RENDER_CATEGORY_COUNTS = f"""
@@ -163,3 +165,22 @@ WITH RECURSIVE {RAW_TRACKS}
 SELECT record_id, (gx // 1024)::INT AS tx, (gy // 1024)::INT AS ty, count(*) AS hits
 FROM {hits_of("raw_segments", 5)} WHERE {in_cover(ALL_WATERS, 5)} GROUP BY ALL
 """
+
+# Only segments whose extent comes within a kilometre of the harbour are drawn.
+_NEAR_HARBOUR = f"""(SELECT * FROM raw_segments
+    WHERE greatest(x0, x1) > {x_of(HARBOUR.west)} - 1000 AND least(x0, x1) < {x_of(HARBOUR.east)} + 1000
+      AND greatest(y0, y1) > {y_of(HARBOUR.south)} - 1000 AND least(y0, y1) < {y_of(HARBOUR.north)} + 1000)"""
+
+HARBOUR_DETAIL_PYRAMID = f"""
+WITH RECURSIVE {RAW_TRACKS},
+base AS (
+    SELECT gx, gy, category, count(*) AS hits FROM {hits_of(_NEAR_HARBOUR, 16)} WHERE {in_cover(HARBOUR, 16)}
+    GROUP BY ALL),
+levels AS (
+    SELECT zoom::INT AS zoom, gx >> (16 - zoom) AS x, gy >> (16 - zoom) AS y, category, sum(hits)::BIGINT AS n
+    FROM base, range(17) AS zooms(zoom) GROUP BY 1, 2, 3, 4)
+SELECT zoom, (x // 1024)::INT AS tx, (y // 1024)::INT AS ty, category,
+    count(*) AS pixels, sum(n)::BIGINT AS hits, max(n) AS max_hits,
+    first(x ORDER BY n DESC, y, x) AS peak_gx, first(y ORDER BY n DESC, y, x) AS peak_gy
+FROM levels GROUP BY ALL
+"""

@@ -27,7 +27,8 @@ class Settings:
     ``mode`` is ``count`` for whole hits or ``coverage`` for anti-aliased lines; ``auto`` counts if a
     category column is set or the line width is 0. ``combine`` says whether the coverage of several
     tracks takes the ``max`` or the ``sum``. The map is drawn and committed in ``strips`` parts, so an
-    interrupted run loses at most one of them. ``assumed_crs`` is for input that declares no coordinate system.
+    interrupted run loses at most one of them; by default their number follows the amount of tracks.
+    ``assumed_crs`` is for input that declares no coordinate system.
     """
 
     input_file: str
@@ -38,7 +39,7 @@ class Settings:
     category_column: str | None = None
     mode: str = "auto"
     combine: str = "max"
-    strips: int = 1
+    strips: int | None = None
     palette: Palette = DEFAULT_PALETTE
     assumed_crs: Crs = Crs.NAD83
 
@@ -48,7 +49,7 @@ class Settings:
             raise ValueError(f"mode must be one of {MODES} and combine one of {COMBINATIONS}")
         if self.line_width < 0 or (self.mode == "coverage" and self.line_width == 0):
             raise ValueError(f"cannot draw {self.mode} with line_width {self.line_width}")
-        if self.strips < 1:
+        if self.strips is not None and self.strips < 1:
             raise ValueError(f"strips must be at least 1, not {self.strips}")
 
     @classmethod

@@ -32,6 +32,12 @@ def bands_of(pixels: DataFrame) -> list[str]:
     return [name for name in pixels.columns if name == "category"]
 
 
+def as_bands(pixels: DataFrame) -> DataFrame:
+    """Pixels as ``category`` and ``value``; those without categories are a single band, named after their value."""
+    category = F.col("category") if "category" in pixels.columns else F.lit(value_of(pixels))
+    return pixels.select("gx", "gy", category.alias("category"), F.col(value_of(pixels)).alias("value"))
+
+
 def by_tile(pixels: DataFrame, tile_size: int, *first: str) -> DataFrame:
     """Add ``tx`` and ``ty``, and arrange pixels for writing by the ``first`` columns and then tile by tile.
 
@@ -39,7 +45,7 @@ def by_tile(pixels: DataFrame, tile_size: int, *first: str) -> DataFrame:
     """
     stripes = pixels.withColumns({**grid.tile_of_pixel(tile_size), "stripe": grid.block_of("gy", STRIPE_PX)})
     # One number per tile, rather than two, lets Spark use its radix sort.
-    tile = F.expr("shiftleft(tx, 16) + ty")
+    tile = F.expr("shiftleft(bigint(tx), 32) + ty")
     return stripes.hint("rebalance", *first, "tx", "stripe").drop("stripe").sortWithinPartitions(*first, tile)
 
 

@@ -1,13 +1,13 @@
 """Writing one file per row, for map tiles that web servers and GIS tools expect at fixed paths."""
 
 import posixpath
-import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.sources import files
+from wakemap.sources.files import arrow_path, whole_file
 from wakemap.sources.tables import write_table
 
 
@@ -16,16 +16,18 @@ def write_files(rows: DataFrame, content: str, folder: str, index: str, *, keep_
 
     Tasks write under a draft name and then rename, so a lost or repeated task leaves no broken file.
     With ``keep_going``, a file that cannot be written gets an ``error`` in the index instead of failing the job.
+    A row that comes with an ``error`` and no content keeps it.
     """
     uri = files.uri_of(rows.sparkSession, folder)
-    arrow_path = files.arrow_path
 
     def write(paths: pa.Array, contents: pa.Array) -> pa.Array:
         system, root = arrow_path(uri)
         errors = []
         for path, data in zip(paths.to_pylist(), contents, strict=True):
             try:
-                _write_file(system, posixpath.join(root, path), data.as_buffer())
+                if data.is_valid:
+                    with whole_file(system, posixpath.join(root, path)) as stream:
+                        stream.write(data.as_buffer())
                 errors.append(None)
             except OSError as error:
                 if not keep_going:
@@ -34,13 +36,25 @@ def write_files(rows: DataFrame, content: str, folder: str, index: str, *, keep_
         return pa.array(errors, pa.string())
 
     outcome = F.arrow_udf(write, "string").asNondeterministic()("path", content)
-    return write_table(rows.withColumn("error", outcome).drop(content), f"{folder}/{index}", replace=True)
+    error = F.coalesce(outcome, "error") if "error" in rows.columns else outcome
+    return write_table(rows.withColumn("error", error).drop(content), f"{folder}/{index}", replace=True)
 
 
-def _write_file(system, path: str, data: pa.Buffer) -> None:
-    folder = posixpath.dirname(path)
-    draft = posixpath.join(folder, f"_draft-{uuid.uuid4().hex}")
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(data)
-    system.move(draft, path)
+def publish_files(
+    rows: DataFrame, content: str, folder: str, subfolder: str, blank: Column, index: str, *, keep_going: bool = False
+) -> DataFrame:
+    """``write_files`` for rows that make up all of a ``subfolder``.
+
+    Files that an earlier job left there and that are not among the rows would show what no longer exists. They
+    are overwritten with ``blank``, and listed in the table ``{index}_blanked``. That is an expression of their
+    ``path``, which is null for files that are to be left alone.
+    """
+    spark = rows.sparkSession
+    is_rerun = files.exists(spark, f"{folder}/{subfolder}")
+    written = write_files(rows, content, folder, index, keep_going=keep_going)
+    if is_rerun:
+        listing = spark.read.load(f"{folder}/{subfolder}", "binaryFile", recursiveFileLookup=True)
+        present = listing.select(F.concat(F.lit(f"{subfolder}/"), F.substring_index("path", f"/{subfolder}/", -1)))
+        stale = present.toDF("path").join(written, "path", "anti").withColumn("blank", blank).dropna()
+        write_files(stale, "blank", folder, f"{index}_blanked", keep_going=keep_going)
+    return written

@@ -1,7 +1,10 @@
 """Small files and folders on any file system that the Spark session can reach."""
 
 import json
+import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -14,9 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size_of(spark: SparkSession, path: str) -> int:
-    """Bytes in a file."""
+    """Bytes in a file, or in all files under a folder or a glob."""
     system, place = _locate(spark, path)
-    return system.getFileStatus(place).getLen()
+    places = [place] if system.exists(place) else [entry.getPath() for entry in system.globStatus(place) or []]
+    return sum(system.getContentSummary(found).getLength() for found in places)
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
@@ -88,6 +92,19 @@ def publish_json(spark: SparkSession, path: str, content: dict) -> None:
     move(spark, draft, path)
 
 
+def replace_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Rewrite a JSON file by a rename, so that a crash leaves the old content or the new, never a part."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_json(spark, draft, content)
+    (system, origin), (_, destination) = _locate(spark, draft), _locate(spark, path)
+    if not system.rename(origin, destination):
+        # Some file systems only rename onto an existing file when asked to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(origin, destination, options)
+
+
 def uri_of(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same outside the JVM and on every machine."""
     system, place = _locate(spark, path)
@@ -99,6 +116,17 @@ def arrow_path(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+@contextmanager
+def whole_file(system: pyarrow.fs.FileSystem, path: str) -> Iterator[pyarrow.NativeFile]:
+    """A stream for a task to write. The file gets its name only once it is complete."""
+    folder = posixpath.dirname(path)
+    draft = posixpath.join(folder, f"_draft-{uuid.uuid4().hex}")
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    system.move(draft, path)
+
+
 def _locate(spark: SparkSession, path: str):
     place = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place

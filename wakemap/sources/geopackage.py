@@ -9,7 +9,7 @@ from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,7 +39,7 @@ def read_geopackage(spark: SparkSession, path: str, rows_per_task: int = ROWS_PE
         if layer is None:
             raise ValueError(f"{path} has no feature layer")
         name, shape, crs = layer
-        table = '"' + name.replace('"', '""') + '"'
+        table = sql_name(name)
         columns = package.execute("SELECT name, upper(type) FROM pragma_table_info(?)", [name]).fetchall()
         ends = (package.execute(f"SELECT coalesce({end}(rowid), 0) FROM {table}") for end in ("min", "max"))
         first, last = (result.fetchone()[0] for result in ends)
@@ -55,7 +55,16 @@ def read_geopackage(spark: SparkSession, path: str, rows_per_task: int = ROWS_PE
 
     starts = spark.range(first, last + 1, rows_per_task, (last - first) // rows_per_task + 1)
     stored = F.col(quoted(shape))
-    envelope = F.shiftright(F.conv(F.hex(F.substring(stored, 4, 1)), 16, 10).cast("int"), 1).bitwiseAND(7)
-    header_bytes = F.coalesce(F.get(F.lit(_HEADER_BYTES), envelope), F.lit(0))
     rows = starts.mapInArrow(read_ranges, from_arrow_schema(schema))
-    return rows.withColumn(shape, F.substr(stored, header_bytes + 1)), shape, crs
+    return rows.withColumn(shape, F.substr(stored, F.coalesce(header_bytes(stored), F.lit(0)) + 1)), shape, crs
+
+
+def header_bytes(geometry: Column) -> Column:
+    """How many bytes of a stored geometry come before its WKB; null if it has no sound header."""
+    envelope = F.shiftright(F.conv(F.hex(F.substring(geometry, 4, 1)), 16, 10).try_cast("int"), 1).bitwiseAND(7)
+    return F.when(F.substring(geometry, 1, 3) == F.lit(b"GP\0"), F.get(F.lit(_HEADER_BYTES), envelope))
+
+
+def sql_name(name: str) -> str:
+    """A table or column name made safe for SQLite."""
+    return '"' + name.replace('"', '""') + '"'

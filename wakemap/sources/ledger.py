@@ -1,7 +1,7 @@
 """Parquet tables that are updated together, one atomic commit at a time.
 
     log/00000007.json     the parts that make up version 7, and the deliveries it contains
-    parts/ID/TABLE/       what one commit added to one table
+    parts/ID/TABLE/       what one commit added to one table, for some tables in one folder per day
 
 A commit writes only its changes, so its cost follows the delivery and not the history. It takes effect
 when its log entry appears: a job that stops halfway leaves the previous version readable, and a
@@ -9,31 +9,46 @@ delivery that the log already lists is not applied again. There is one writer at
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Container, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakemap.functions import clock
 from wakemap.sources import files
 from wakemap.sources.tables import clustered, read_paths, write_table
 
 PARTS_PER_MERGE = 8
+# A merged-away part stays readable for this many further commits.
+RETAINED_COMMITS = 64
+
+# Small pages let a filter on a sorted key skip nearly all rows that it does not ask for.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Table:
-    """How to ``arrange`` a table's rows for writing, and how to ``fold`` those of several commits into current rows."""
+    """How to ``arrange`` a table's rows for writing, and how to ``fold`` those of several commits into current rows.
+
+    Rows can be filed under the UTC day of the time column ``day_of``, so that single days are read alone.
+    """
 
     arrange: Step
     fold: Step = lambda rows: rows
+    day_of: str | None = None
 
 
 def ordered_by(*keys: str) -> Step:
-    """An arrangement that lets filters on ``keys`` skip most data."""
+    """An arrangement in ranges of ``keys``, so that a filter on the first reads few files, and few pages of those."""
+    return lambda rows: rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def grouped_by(*keys: str) -> Step:
+    """An arrangement in evenly sized files that keep equal ``keys`` together."""
     return lambda rows: clustered(rows, list(keys))
 
 
@@ -61,10 +76,16 @@ class Snapshot:
         """A table's current rows."""
         return self.tables[table].fold(self.rows(table))
 
-    def rows(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """All rows committed to a table, not yet folded. Before its first commit it is empty and looks ``like``."""
+    def rows(self, table: str, like: DataFrame | None = None, days: Container[int] | None = None) -> DataFrame:
+        """The rows committed to a table, or to some of its ``days``, not yet folded.
+
+        Before its first commit a table is empty and looks ``like``.
+        """
         parts = (part["id"] for part in self.entry["parts"] if table in part["tables"])
         folders = [f"{self.path}/parts/{part}/{table}" for part in parts]
+        if self.tables[table].day_of:
+            filed = (f"{folder}/{name}" for folder in folders for name in files.list_names(self.spark, folder))
+            folders = [folder for folder in filed if days is None or int(folder.rpartition("=")[2]) in days]
         return read_paths(self.spark, self.schema_of(table, like), folders)
 
     def schema_of(self, table: str, like: DataFrame | None = None) -> StructType:
@@ -91,7 +112,10 @@ class Commit:
         if offered != stored:
             raise ValueError(f"{table} in {self.before.path} has the columns {stored}, not {offered}")
         self.schemas[table] = arranged.schema.jsonValue()
-        return write_table(arranged, f"{self.before.path}/parts/{self.id}/{table}")
+        folder = f"{self.before.path}/parts/{self.id}/{table}"
+        if time := self.before.tables[table].day_of:
+            return write_table(arranged.withColumn("day", clock.slot_of(time, clock.DAY_S)), folder, "day").drop("day")
+        return write_table(arranged, folder, **_SMALL_PAGES)
 
     def as_part(self, tier: int) -> dict:
         return {"id": self.id, "tier": tier, "tables": list(self.schemas)}
@@ -106,6 +130,7 @@ class Ledger:
         self.tables = tables
         self.parts_per_merge = parts_per_merge
         self._version = 0
+        self._last_needed: dict[str, int] = {}
 
     def snapshot(self) -> Snapshot:
         """The tables as of the latest commit."""
@@ -123,16 +148,33 @@ class Ledger:
         entry_path = self._entry_path(self._version + 1)
         if before.entry["applied"].get(source, -1) >= sequence:
             return False
-        commit = Commit(before)
+        commit = self._new_commit(before)
         update(commit)
         entry = {
             "parts": [*before.entry["parts"], commit.as_part(tier=0)],
             "schemas": {**before.entry["schemas"], **commit.schemas},
             "applied": {**before.entry["applied"], source: sequence},
         }
-        files.publish_json(self.spark, entry_path, self._compacted(entry))
+        entry = self._compacted(entry)
+        files.publish_json(self.spark, entry_path, entry)
+        self._remove_unneeded(entry)
         return True
 
+    def _new_commit(self, before: Snapshot) -> Commit:
+        commit = Commit(before)
+        self._last_needed[commit.id] = self._version
+        return commit
+
+    def _remove_unneeded(self, entry: dict) -> None:
+        """Delete the parts that this writer made and that were merged away, or never committed, long enough ago."""
+        in_use = {part["id"] for part in entry["parts"]}
+        for part, version in list(self._last_needed.items()):
+            if part in in_use:
+                self._last_needed[part] = self._version
+            elif version + RETAINED_COMMITS <= self._version:
+                files.remove_own_folder(self.spark, f"{self.path}/parts/{part}")
+                del self._last_needed[part]
+
     def _find_latest_version(self) -> None:
         """Versions have no gaps, so the last is found in growing and shrinking strides, without listing the log."""
         stride = 1
@@ -146,12 +188,11 @@ class Ledger:
         """Fold the newest parts into one whenever enough of the same size class have gathered.
 
         Readers then open a logarithmic number of parts, and a row is rewritten a logarithmic number of times.
-        Replaced parts stay on disk for readers of older snapshots.
         """
         older, newest = entry["parts"][: -self.parts_per_merge], entry["parts"][-self.parts_per_merge :]
         if len(newest) < self.parts_per_merge or newest[0]["tier"] != newest[-1]["tier"]:
             return entry
-        merge = Commit(self._snapshot_of({**entry, "parts": newest}))
+        merge = self._new_commit(self._snapshot_of({**entry, "parts": newest}))
         for table in entry["schemas"]:
             merge.add(table, merge.before.read(table))
         return self._compacted({**entry, "parts": [*older, merge.as_part(newest[0]["tier"] + 1)]})

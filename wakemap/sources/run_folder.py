@@ -51,7 +51,7 @@ class RunFolder:
     def record_new_attempt(self, config: dict) -> None:
         """Rewrite the run record for a resumed run."""
         self.record = _record(self.spark, self.record["input_file"], config, self.record["attempt"] + 1)
-        files.write_json(self.spark, f"{self.path}/metadata.json", self.record)
+        files.replace_json(self.spark, f"{self.path}/metadata.json", self.record)
 
     def finished_areas(self, zoom: int) -> list[Canvas]:
         """The parts of the map that need no more drawing, including their tiles without traffic."""

@@ -1,5 +1,8 @@
 """Reading the JSON records of many runs into a typed catalogue."""
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +12,19 @@ from wakemap.operators.regions import is_valid_request, with_cover
 
 DEFAULT_BATCH_SIZE = 20
 
-# Values are read as variants, which keep their JSON type, so that "7" and 7.0 do not pass for 7.
-_SETTINGS = "zoom: variant, line_width: variant, category_column: variant, batch_size: variant, bbox: variant"
-_RECORD = f"timestamp: variant, input_file: variant, config: struct<visualization: struct<{_SETTINGS}>>"
+_SETTINGS = ("zoom", "line_width", "category_column", "batch_size", "bbox")
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _JSON_TYPES = {"int": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)", "string": "^STRING"}
 
 
 def catalogue(runs: DataFrame) -> DataFrame:
     """Per ``run_id``: whether its ``run_record`` is ``usable`` for a resume, and if so its time, input and settings."""
-    # The parser ignores text after the first value. Inside a wrapper, such text keeps it from reaching the end.
-    wrapped = F.concat(F.lit('{"record":'), "run_record", F.lit(',"reached_end":true}'))
-    parsed = F.from_json(wrapped, f"record struct<{_RECORD}>, reached_end boolean, corrupt string", _STRICT)
-    fields = runs.select("run_id", evaluated_once(parsed)).selectExpr(
-        "run_id",
-        "coalesce(reached_end AND corrupt IS NULL, false) AS well_formed",
-        "record.timestamp",
-        "record.input_file",
-        "record.config.visualization.*",
+    found = F.struct(
+        _is_well_formed(F.col("run_record")).alias("well_formed"),
+        *(_value_at(name).alias(name) for name in ("timestamp", "input_file")),
+        *(_value_at("config", "visualization", name).alias(name) for name in _SETTINGS),
     )
+    fields = runs.select("run_id", evaluated_once(found))
 
     box = F.try_variant_get("bbox", "$", "array<variant>")
     sides = {
@@ -50,5 +47,28 @@ def catalogue(runs: DataFrame) -> DataFrame:
     return covered.selectExpr("run_id", "usable", *values, "if(usable, cover_tiles, NULL) AS cover_tiles")
 
 
+def _is_well_formed(record: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    The parser ignores what follows the first value. But no further text can continue both an object and an array.
+    """
+    in_object = F.concat(F.lit('{"record":'), record, F.lit(',"reached_end":true}'))
+    parsed = F.from_json(in_object, "reached_end boolean, corrupt string", _STRICT)
+    values = F.json_array_length(F.concat(F.lit("["), record, F.lit("]")))
+    return F.coalesce(parsed["reached_end"] & parsed["corrupt"].isNull() & (values == 1), F.lit(False))
+
+
+def _value_at(*keys: str) -> Column:
+    """One value of the record as a variant, which keeps its JSON type, so that "7" and 7.0 do not pass for 7.
+
+    Each is parsed on its own, so that one that no variant can hold is null and spoils no other.
+    """
+    fields = f"{keys[-1]}: variant"
+    for key in reversed(keys[:-1]):
+        fields = f"{key}: struct<{fields}>"
+    parsed = F.from_json("run_record", f"struct<{fields}, corrupt: string>", _STRICT)
+    return F.when(parsed["corrupt"].isNull(), reduce(getitem, keys, parsed))
+
+
 def _typed(value: Column, kind: str) -> Column:
     return F.when(F.schema_of_variant(value).rlike(_JSON_TYPES[kind]), F.try_variant_get(value, "$", kind))

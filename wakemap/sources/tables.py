@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,20 +29,13 @@ def read_paths(spark: SparkSession, schema: StructType | str, paths: list[str])
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
 
-def reads_from(frame: DataFrame, folder: str) -> bool:
-    """Whether any of the frame's input files lies under a folder."""
-    top = urlparse(files.uri_of(frame.sparkSession, folder))
-    inputs = map(urlparse, frame.inputFiles())
-    return any(uri.netloc == top.netloc and unquote(uri.path).startswith(f"{unquote(top.path)}/") for uri in inputs)
-
-
-def write_table(frame: DataFrame, folder: str, *partition_by: str, replace: bool = False) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, *partition_by: str, replace: bool = False, **options: str) -> DataFrame:
     """Write a table into a new folder, and return it as written.
 
     ``replace`` is for a job's rerun over a subfolder that the job itself names, never for a caller's path.
     """
     mode = "overwrite" if replace else "errorifexists"
-    frame.write.parquet(folder, mode, partitionBy=list(partition_by) or None, compression=COMPRESSION)
+    frame.write.options(**options).parquet(folder, mode, partitionBy=list(partition_by) or None, compression=COMPRESSION)
     written = read_paths(frame.sparkSession, frame.schema, [folder])
     return written.select(*map(quoted, frame.columns)) if partition_by else written
 

@@ -1,13 +1,13 @@
 """The track store: validated tracks in Web Mercator, with nearby tracks in the same files.
 
     store.json                   coordinate system, schema, and whether the last write finished
-    rows/outcome=stored/         valid tracks with all attributes and their measures
+    rows/outcome=stored/         valid tracks with all attributes and their measures, as GeoParquet
     rows/outcome=quarantined/    invalid rows with their reason and original bytes
     extents/                     the extent of each file of valid tracks
 """
 
 import logging
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +17,18 @@ from pyspark.sql.types import AtomicType, StructType
 from wakemap.functions import planar, shapes
 from wakemap.functions.mercator import Crs
 from wakemap.functions.planar import Rectangle
+from wakemap.operators.joins import lookup_join
 from wakemap.operators.layout import curve_position, extents_by
 from wakemap.operators.tracks import GEOMETRY, reprojected
 from wakemap.sources import files
-from wakemap.sources.tables import COMPRESSION, quoted, read_paths, reads_from, write_table
+from wakemap.sources.geoparquet import EXTENTS_SCHEMA, declarations, write_partitions
+from wakemap.sources.scratch import materialise
+from wakemap.sources.tables import COMPRESSION, quoted, read_paths, write_table
 
 log = logging.getLogger(__name__)
 
-_EXTENTS_SCHEMA = "file string, tracks bigint, vertices bigint, xmin double, ymin double, xmax double, ymax double"
+# An area that meets more files than this is read from the whole folder, where Parquet's statistics skip the others.
+MAX_NAMED_FILES = 2048
 
 
 class TrackStore:
@@ -33,27 +37,35 @@ class TrackStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.data_set = f"{path}/rows/outcome=stored"
 
     def exists(self) -> bool:
         """Whether the folder is a track store, finished or not."""
         return files.exists(self.spark, f"{self.path}/store.json")
 
-    def write(self, tracks: DataFrame, file_count: int | None = None) -> None:
-        """Validate, project and order a track frame, replacing what the store held.
+    def write(self, *track_sets: DataFrame, file_count: int | None = None, rejected: DataFrame | None = None) -> None:
+        """Validate, project and order track frames in any coordinate systems, replacing what the store held.
 
         Files are ranges of the Z-order curve, sized by Spark unless ``file_count`` is given. A hash of
-        the row breaks ties, so that one crowded berth is divided over several files.
+        the row breaks ties, so that one crowded berth is divided over several files. Rows that were ``rejected``
+        earlier, with a ``reason``, join the quarantine.
         """
-        if reads_from(tracks, self.path):
-            raise ValueError(f"{self.path} cannot be rewritten from its own files")
-        rows = _with_outcome(tracks)
-        attributes = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        keys = {"curve_position": F.when(F.isnull("reason"), curve_position()), "tie_break": F.xxhash64(*attributes)}
-        keyed, order = rows.withColumns(keys), ["outcome", *keys]
-        ranges = keyed.repartitionByRange(file_count, *order) if file_count else keyed.repartitionByRange(*order)
+        checked = [*map(_with_outcome, track_sets)]
+        if rejected is not None:
+            checked.append(rejected.withColumn("outcome", F.lit("quarantined")))
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), checked)
         self._describe(rows, complete=False)
-        write_table(ranges.sortWithinPartitions(*order).drop(*keys), f"{self.path}/rows", "outcome", replace=True)
-        write_table(self._measure_extents(), f"{self.path}/extents", replace=True)
+        # Finding the ranges takes a pass of its own, which must not decode every shape again.
+        rows = materialise(rows, "projected-tracks")
+        write_table(rows.where("outcome = 'quarantined'"), f"{self.path}/rows", "outcome", replace=True)
+
+        valid = _as_tracks(rows.where("outcome = 'stored'"))
+        light = (field for field in valid.drop(GEOMETRY).schema if isinstance(field.dataType, AtomicType))
+        keys = {"curve_position": curve_position(), "tie_break": F.xxhash64(*(quoted(field.name) for field in light))}
+        keyed = valid.withColumns(keys)
+        ranges = keyed.repartitionByRange(file_count, *keys) if file_count else keyed.repartitionByRange(*keys)
+        extents = write_partitions(ranges.sortWithinPartitions(*keys).drop(*keys), self.data_set)
+        write_table(extents, f"{self.path}/extents", replace=True)
         self._describe(rows, complete=True)
 
     def append_stream(self, tracks: DataFrame) -> DataStreamWriter:
@@ -71,11 +83,18 @@ class TrackStore:
         if near is None:
             return _as_tracks(self._rows("stored"))
         overlap = planar.overlaps(Rectangle(), near)
-        # One name per file, which is no more than Spark itself lists to plan a scan.
-        names = [row.file for row in self.extents().where(overlap).select("file").collect()]
-        paths = [f"{self.path}/rows/outcome=stored/{name}" for name in names]
+        names = [row.file for row in self.extents().where(overlap).select("file").take(MAX_NAMED_FILES + 1)]
+        if len(names) > MAX_NAMED_FILES:
+            return self.tracks().where(overlap)
+        paths = [f"{self.data_set}/{name}" for name in names]
         return _as_tracks(read_paths(self.spark, self._schema, paths).where(overlap))
 
+    def tracks_with_footers(self) -> DataFrame:
+        """The stored tracks with their ``file_path`` and what that file's GeoParquet footer declares."""
+        files.make_folder(self.spark, self.data_set)
+        tracks = _as_tracks(self._rows("stored").withColumn("file_path", F.col("_metadata.file_path")))
+        return lookup_join(tracks, declarations(self.spark, [self.data_set]), ["file_path"])
+
     def quarantine(self) -> DataFrame:
         """The invalid rows, with ``reason`` and ``rejected_shape``."""
         return self._rows("quarantined").drop("outcome", GEOMETRY, *shapes.MEASURES)
@@ -83,7 +102,7 @@ class TrackStore:
     def extents(self) -> DataFrame:
         """The extent of each file of tracks, as recorded, or else worked out from the tracks' extent columns."""
         if files.exists(self.spark, f"{self.path}/extents/_SUCCESS"):
-            return read_paths(self.spark, _EXTENTS_SCHEMA, [f"{self.path}/extents"])
+            return read_paths(self.spark, EXTENTS_SCHEMA, [f"{self.path}/extents"])
         log.warning("%s records no file extents; working them out", self.path)
         return self._measure_extents()
 

@@ -1,33 +1,65 @@
 """Reading delivered tracks: plain Parquet with WKB in degrees, GeoParquet or GeoPackage."""
 
-import json
-import re
-
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from wakemap.functions.mercator import Crs
 from wakemap.operators.tracks import GEOMETRY, with_crs
 from wakemap.sources import files
 from wakemap.sources.geopackage import read_geopackage
+from wakemap.sources.geoparquet import declaration_of, declarations
+from wakemap.sources.scratch import materialise
+from wakemap.sources.tables import spare_name
 
 SHAPE_COLUMNS = ("shape", GEOMETRY)
 
+# Up to this many footers are read on the spot, which is quicker than starting tasks.
+FEW_FILES = 16
+
 
 def read_tracks(
     spark: SparkSession, path: str, assumed_crs: Crs = Crs.NAD83, first_files: int | None = None
 ) -> DataFrame:
-    """A Parquet file or folder, or a ``.gpkg`` file, as a track frame.
+    """``read_track_sets`` for input whose files all declare the same, as a single track frame."""
+    tracks, *others = read_track_sets(spark, path, assumed_crs, first_files)
+    if others:
+        raise ValueError(f"the files of {path} declare different coordinate systems or columns; preprocess them first")
+    return tracks
+
+
+def read_track_sets(
+    spark: SparkSession, path: str, assumed_crs: Crs = Crs.NAD83, first_files: int | None = None
+) -> list[DataFrame]:
+    """A Parquet file or folder, or a ``.gpkg`` file, as one track frame per coordinate system that its files declare.
 
-    ``assumed_crs`` applies only if the input does not declare its coordinate system.
+    ``assumed_crs`` applies only to files that declare none.
     For a trial run, ``first_files`` reads only that many of a folder's files or subfolders, by name.
     """
     if path.lower().endswith(".gpkg"):
         frame, column, crs = read_geopackage(spark, path)
-        return as_tracks(frame, column, _crs_named_by(crs))
-    frame = spark.read.parquet(path) if first_files is None else _read_first(spark, path, first_files)
-    return as_tracks(frame, *_declared_geometry(frame), assumed_crs)
+        return [_as_declared(frame, column, "WKB", crs, assumed_crs)]
+    entries = [] if first_files is None else _first_entries(spark, path, first_files)
+    reader, paths = (spark.read.option("basePath", path), entries) if entries else (spark.read, [path])
+    frame = reader.parquet(*paths)
+    names = frame._jdf.inputFiles()
+    if len(names) <= FEW_FILES and len(kinds := {declaration_of(uri)[:3] for uri in names}) == 1:
+        return [_as_declared(frame, *kinds.pop(), assumed_crs)]
+
+    declared = materialise(declarations(spark, paths).drop("bbox"), "footers")
+    kinds = declared.drop("file_path").distinct().collect()
+    if len(kinds) == 1:
+        return [_as_declared(frame, *kinds[0], assumed_crs)]
+    frame = reader.option("mergeSchema", "true").parquet(*paths)
+    origin, sets = spare_name(frame, "file_path"), []
+    for kind in kinds:
+        own_files = declared
+        for name, value in kind.asDict().items():
+            own_files = own_files.where(F.col(name).eqNullSafe(value))
+        rows = frame.withColumn(origin, F.col("_metadata.file_path"))
+        rows = rows.join(own_files.select("file_path").toDF(origin), origin, "semi").drop(origin)
+        sets.append(_as_declared(rows, *kind, assumed_crs))
+    return sets
 
 
 def as_tracks(
@@ -42,44 +74,22 @@ def as_tracks(
     shape = next((fields[name] for name in wanted if name in fields), None)
     if shape is None or not isinstance(shape.dataType, BinaryType):
         raise ValueError(f"tracks need a binary WKB column {' or '.join(wanted)}; found {frame.schema.simpleString()}")
-    renamed = frame.drop(f"{shape.name}_bbox").withColumnRenamed(shape.name, GEOMETRY)
+    displaced = [] if shape.name.lower() == GEOMETRY else [GEOMETRY]
+    renamed = frame.drop(f"{shape.name}_bbox", *displaced).withColumnRenamed(shape.name, GEOMETRY)
     return with_crs(renamed, crs or Crs(shape.metadata.get("crs", assumed_crs.value)))
 
 
-def _read_first(spark: SparkSession, path: str, count: int) -> DataFrame:
+def _first_entries(spark: SparkSession, path: str, count: int) -> list[str]:
     if count < 1:
         raise ValueError(f"a trial run needs at least one file, not {count}")
-    entries = [f"{path}/{name}" for name in files.list_names(spark, path)[:count]]
-    return spark.read.option("basePath", path).parquet(*entries) if entries else spark.read.parquet(path)
-
-
-def _declared_geometry(frame: DataFrame) -> tuple[str | None, Crs | None]:
-    """Geometry column and coordinate system according to the GeoParquet footer of one input file, if it has one."""
-    inputs = frame.inputFiles()
-    if not inputs:
-        return None, None
-    system, first = files.arrow_path(min(inputs))
-    footer = pq.read_metadata(first, filesystem=system).metadata or {}
-    if b"geo" not in footer:
-        return None, None
-    geo = json.loads(footer[b"geo"])
-    column = geo["primary_column"]
-    description = geo["columns"][column]
-    if description["encoding"].upper() != "WKB":
-        raise ValueError(f"only WKB geometry can be read, not {description['encoding']}")
-    return column, _crs_named_by(description.get("crs", Crs.CRS84.value))
-
-
-def _crs_named_by(declaration: dict | str | None) -> Crs | None:
-    """Read PROJJSON, or the code or WKT of older writers, whose last identifier is that of the whole system."""
-    if declaration is None:
-        return None
-    if isinstance(declaration, dict):
-        identifier = declaration.get("id") or declaration.get("ids", [{}])[0]
-        name = f"{identifier.get('authority')}:{identifier.get('code')}"
-    else:
-        identifiers = re.findall(r"(EPSG|OGC)\W+(\w+)", declaration)
-        name = ":".join(identifiers[-1]) if identifiers else declaration
-    if name not in {crs.value for crs in Crs}:
-        raise ValueError(f"tracks in {name} must first be converted to one of {[crs.value for crs in Crs]}")
-    return Crs(name)
+    return [f"{path}/{name}" for name in files.list_names(spark, path)[:count]]
+
+
+def _as_declared(
+    frame: DataFrame, column: str | None, encoding: str | None, crs: str | None, assumed: Crs
+) -> DataFrame:
+    if (encoding or "WKB").upper() != "WKB":
+        raise ValueError(f"only WKB geometry can be read, not {encoding}")
+    if crs not in (None, *(known := [system.value for system in Crs])):
+        raise ValueError(f"tracks in {crs} must first be converted to one of {known}")
+    return as_tracks(frame, column, Crs(crs) if crs else None, assumed)

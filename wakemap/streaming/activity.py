@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from wakemap.functions import clock, grid
 from wakemap.operators.fixes import valid_reports, with_pixel
-from wakemap.sources.ledger import Commit, Table, ordered_by, sums_of
+from wakemap.sources.ledger import Commit, Table, grouped_by, sums_of
+from wakemap.sources.touched import touched_days
 from wakemap.streaming import schemas
-from wakemap.streaming.live_table import BatchTimes, LiveTable
+from wakemap.streaming.live_table import LiveTable
 
 LATE_AFTER_S = 600
 
 _PRESENCE = ["hour_start", "tx", "ty", "vessel_id"]
-_HOURLY = Table(ordered_by("hour_start"), sums_of("reports", "vessels", "late_reports"))
+_SEEN = Table(grouped_by("hour_start"), day_of="hour_start")
+_HOURLY = Table(grouped_by("hour_start"), sums_of("reports", "vessels", "late_reports"))
 
 
 class HourlyActivity(LiveTable):
@@ -25,7 +27,7 @@ class HourlyActivity(LiveTable):
     schema = schemas.REPORTS
 
     def __init__(self, spark: SparkSession, path: str, zoom: int):
-        super().__init__(spark, path, {"zoom": zoom}, seen=Table(ordered_by("hour_start")), hourly=_HOURLY)
+        super().__init__(spark, path, {"zoom": zoom}, seen=_SEEN, hourly=_HOURLY)
         self.zoom = zoom
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ class HourlyActivity(LiveTable):
         return placed.select("report_id", *_PRESENCE, "is_late")
 
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
-        recent = commit.before.rows("seen", like=batch).where(BatchTimes(batch, "hour_start").meet("hour_start"))
+        recent = commit.before.rows("seen", like=batch, days=touched_days(batch, "hour_start"))
         seen = recent.join(batch.select(*_PRESENCE).distinct(), _PRESENCE, "semi")
         fresh = commit.add("seen", batch.distinct().join(seen, "report_id", "anti"))
 

@@ -10,9 +10,10 @@ from wakemap.functions import clock
 from wakemap.operators.fixes import MAX_GAP_S, fixes, line_segments, valid_reports
 from wakemap.operators.raster import net_hits
 from wakemap.plans.merge import count_table
-from wakemap.sources.ledger import Commit, Table, ordered_by
+from wakemap.sources.ledger import Commit, Table, grouped_by
+from wakemap.sources.touched import touched_days
 from wakemap.streaming import schemas
-from wakemap.streaming.live_table import BatchTimes, LiveTable
+from wakemap.streaming.live_table import LiveTable
 
 # A new fix changes what its neighbours within one gap draw, and that depends on their own neighbours.
 _CONTEXT_GAPS = 2
@@ -29,7 +30,7 @@ class LiveLines(LiveTable):
     schema = schemas.REPORTS
 
     def __init__(self, spark: SparkSession, path: str, canvas: Canvas):
-        history = Table(ordered_by("reported_at"), fixes)
+        history = Table(grouped_by("reported_at"), fixes, day_of="reported_at")
         super().__init__(spark, path, asdict(canvas), fixes=history, counts=count_table(canvas.tile_size))
         self.canvas = canvas
 
@@ -40,9 +41,9 @@ class LiveLines(LiveTable):
         arrived = commit.add("fixes", fixes(batch))
         slot = clock.slot_of("reported_at", MAX_GAP_S)
         around = F.explode(F.sequence(slot - _CONTEXT_GAPS, slot + _CONTEXT_GAPS)).alias("slot")
+        days = touched_days(arrived, "reported_at", (_CONTEXT_GAPS + 1) * MAX_GAP_S)
         context = (
-            commit.before.rows("fixes", like=arrived)
-            .where(BatchTimes(arrived, "reported_at", _CONTEXT_GAPS * MAX_GAP_S).meet("reported_at"))
+            commit.before.rows("fixes", like=arrived, days=days)
             .withColumn("slot", slot)
             .join(arrived.select("vessel_id", around).distinct(), ["vessel_id", "slot"], "semi")
             .select(*arrived.columns, F.explode(F.lit([-1, 1])).alias("weight"))

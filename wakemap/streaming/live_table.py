@@ -1,22 +1,18 @@
 """The frame that the streaming jobs share.
 
 Reports arrive up to days late and none may be dropped, so no watermark could ever clear Spark's state
-store. The jobs keep their state in ledger tables instead. A micro-batch reads only the state that it
-can affect, and commits state and result together under its batch number, so a replay changes nothing.
+store. The jobs keep their state in ledger tables instead. A micro-batch reads only the days or key ranges
+that it touches, and commits state and result together under its batch number, so a replay changes nothing.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wakemap.functions import clock
 from wakemap.sources import files
 from wakemap.sources.ledger import Commit, Ledger, Table
 
-MAX_DAYS = 32
-
 
 class StreamingJob(ABC):
     """A result that a stream of rows of a declared ``schema`` keeps current in a folder."""
@@ -62,24 +58,3 @@ class LiveTable(StreamingJob):
             files.publish_json(spark, path, self.settings)
         elif (first := files.read_json(spark, path)) != self.settings:
             raise ValueError(f"{self.ledger.path} was started with {first} and cannot go on with {self.settings}")
-
-
-class BatchTimes:
-    """The stretches of time that a batch touches, as constants, so that files of other state are skipped.
-
-    There is one stretch per day, so a single report from a wrong clock does not pull in all history.
-    """
-
-    def __init__(self, batch: DataFrame, column: str, margin_s: int = 0):
-        micros, margin = F.unix_micros(column), margin_s * clock.MICROS
-        ends = F.min(micros) - margin, F.max(micros) + margin
-        days = batch.groupBy(clock.slot_of(column, clock.DAY_S).alias("day")).agg(*ends).drop("day").take(MAX_DAYS + 1)
-        self._stretches = days if len(days) <= MAX_DAYS else batch.agg(*ends).collect()
-
-    def meet(self, first: str, last: str | None = None) -> str:
-        """A filter for rows whose time ``first``, or whose span from ``first`` to ``last``, meets a stretch."""
-        tests = (
-            f"({last or first} >= timestamp_micros({start}) AND {first} <= timestamp_micros({end}))"
-            for start, end in self._stretches
-        )
-        return " OR ".join(tests) or "false"

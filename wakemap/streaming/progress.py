@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wakemap.operators.tile_log import ENTRY, decisive_entries, run_progress
 from wakemap.operators.versions import first_per_key
-from wakemap.sources.ledger import Commit, Table, ordered_by
+from wakemap.sources.ledger import Commit, Table, grouped_by, ordered_by
+from wakemap.sources.touched import touched_keys
 from wakemap.streaming import schemas
 from wakemap.streaming.live_table import LiveTable
 
@@ -16,8 +17,8 @@ class RunProgress(LiveTable):
     schema = schemas.TILE_LOG
 
     def __init__(self, spark: SparkSession, path: str):
-        runs = Table(ordered_by("run_id"), lambda rows: first_per_key(rows, ["run_id"], F.desc("batch_id")))
-        super().__init__(spark, path, entries=Table(ordered_by("run_id"), decisive_entries), runs=runs)
+        runs = Table(grouped_by("run_id"), lambda rows: first_per_key(rows, ["run_id"], F.desc("batch_id")))
+        super().__init__(spark, path, entries=Table(ordered_by("run_id", "tile_name"), decisive_entries), runs=runs)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*ENTRY)
@@ -25,7 +26,8 @@ class RunProgress(LiveTable):
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
         arrived = commit.add("entries", decisive_entries(batch))
         mentioned = arrived.select("run_id").distinct()
-        earlier = commit.before.rows("entries", like=arrived).join(mentioned, "run_id", "semi")
+        nearby = commit.before.rows("entries", like=arrived).where(touched_keys(arrived, "run_id"))
+        earlier = nearby.join(mentioned, "run_id", "semi")
         progress = run_progress(arrived.unionByName(earlier))
         commit.add("runs", progress.withColumn("batch_id", F.lit(batch_id).cast("long")))
 

@@ -7,7 +7,7 @@ from wakemap.functions.grid import TILE_SIZE
 from wakemap.operators import pyramid
 from wakemap.plans.merge import count_table
 from wakemap.sources.cells import valid_cells
-from wakemap.sources.ledger import Commit, Table, ordered_by
+from wakemap.sources.ledger import Commit, Table, grouped_by
 from wakemap.streaming import schemas
 from wakemap.streaming.live_table import LiveTable
 
@@ -20,7 +20,7 @@ class LivePyramid(LiveTable):
     schema = schemas.CELLS
 
     def __init__(self, spark: SparkSession, path: str, base_zoom: int):
-        changes = Table(ordered_by("batch_id", *_TILE))
+        changes = Table(grouped_by("batch_id", *_TILE))
         super().__init__(spark, path, {"zoom": base_zoom}, counts=count_table(TILE_SIZE, "zoom"), changed_tiles=changes)
         self.base_zoom = base_zoom
 

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakemap.functions import clock
 from wakemap.operators.fixes import MAX_GAP_S, valid_reports
 from wakemap.operators.visits import merge_visits, partial_visits, sightings
-from wakemap.sources.ledger import Commit, Table, ordered_by, sums_of
+from wakemap.sources.ledger import Commit, Table, grouped_by, sums_of
+from wakemap.sources.touched import touched_days
 from wakemap.streaming import schemas
-from wakemap.streaming.live_table import BatchTimes, LiveTable
+from wakemap.streaming.live_table import LiveTable
 
-_REPORTS = Table(ordered_by("reported_at"), lambda rows: rows.distinct())
-_VISITS = Table(ordered_by("last_seen"), sums_of("weight"))
+_REPORTS = Table(grouped_by("reported_at"), lambda rows: rows.distinct(), day_of="reported_at")
+_VISITS = Table(grouped_by("first_day"), sums_of("weight"), day_of="last_seen")
+_END_OF_TIME = 2**31
 
 
 class RegionVisits(LiveTable):
@@ -31,20 +34,23 @@ class RegionVisits(LiveTable):
 
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
         arrived = commit.add("reports", batch)
-        times = BatchTimes(arrived, "reported_at", MAX_GAP_S)
-        earlier = commit.before.rows("reports", like=arrived).where(times.meet("reported_at"))
+        days = touched_days(arrived, "reported_at", MAX_GAP_S)
+        earlier = commit.before.rows("reports", like=arrived, days=days)
         counted = sightings(earlier.join(arrived, ["vessel_id", "reported_at"], "semi"), self.regions)
         fresh = sightings(arrived, self.regions).join(counted, counted.columns, "anti")
 
         spans = _weighted(partial_visits(fresh), 1)
-        recent = commit.before.rows("visits", like=spans).where(times.meet("first_seen", "last_seen"))
+        # A visit is filed under its last day, which may be any after the one that a late report touches.
+        since = range(min(days, default=_END_OF_TIME), _END_OF_TIME)
+        recent = commit.before.rows("visits", like=spans, days=since).where(F.col("first_day") <= max(days, default=0))
         affected = _VISITS.fold(recent.join(arrived.select("vessel_id").distinct(), "vessel_id", "semi"))
         merged = merge_visits(spans.unionByName(affected))
         commit.add("visits", _VISITS.fold(_weighted(merged, 1).unionByName(_weighted(affected, -1))))
 
     def read(self) -> DataFrame:
-        return self.ledger.snapshot().read("visits").drop("weight")
+        return self.ledger.snapshot().read("visits").drop("weight", "first_day")
 
 
 def _weighted(visits: DataFrame, weight: int) -> DataFrame:
-    return visits.withColumn("weight", F.lit(weight).cast("long"))
+    first_day = clock.slot_of("first_seen", clock.DAY_S)
+    return visits.withColumns({"weight": F.lit(weight).cast("long"), "first_day": first_day})
