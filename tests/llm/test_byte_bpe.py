@@ -71,7 +71,8 @@ def test_a_very_long_pre_token(codec, library, unit):
 def test_a_full_memo_forgets_without_changing_results():
     memo = Memo(max_bytes=200)
     for text in (prose(100, seed % 2) for seed in range(4)):
-        ids = memo.encode_lists(segments_of(pa.array([text])), lambda new: pa.array(map(list, new), TOKEN_IDS))
+        segments = segments_of(pa.array([text]))
+        ids = memo.encode_lists(segments, lambda new: pa.array(map(list, new.to_pylist()), TOKEN_IDS))
         assert ids.to_pylist() == [list(text.encode())]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.llm.rank_queue import RankQueue, merge_pairs
-from wakemap.llm.segments import ENCODE_BYTES, SPLIT_PATTERN, TOKEN_IDS, Memo, segments_of
+from wakemap.llm.segments import ENCODE_BYTES, SPLIT_PATTERN, TOKEN_IDS, Memo, in_small_batches, segments_of
 from wakemap.llm.shipping import Shipped
 from wakemap.llm.word_arrays import text_slices
 
@@ -38,14 +38,16 @@ class BytePairCodec:
         tokens = self._tokens.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self._tokens))))
         return pc.binary_join(pa.ListArray.from_arrays(np.array(ids.offsets), tokens, mask=ids.is_null()), b"")
 
-    def _encode_segments(self, segments: list[bytes]) -> pa.ListArray:
-        pre_tokens = [self._pattern.findall(segment.decode(errors="replace")) for segment in segments]
-        return self._pre_tokens.encode_lists(pa.array(pre_tokens, pa.list_(pa.binary())), self._encode_pre_tokens)
+    def _encode_segments(self, segments: pa.BinaryArray) -> pa.ListArray:
+        pre_tokens = in_small_batches(self._split, segments, pa.list_(pa.binary()))
+        return self._pre_tokens.encode_lists(pre_tokens, lambda new: in_small_batches(self._merge, new))
 
-    def _encode_pre_tokens(self, pieces: list[bytes]) -> pa.ListArray:
+    def _split(self, segments: list[bytes]) -> list[list[str]]:
+        return [self._pattern.findall(segment.decode(errors="replace")) for segment in segments]
+
+    def _merge(self, pieces: list[bytes]) -> list[list[int]]:
         ranks, queue = self._ranks, RankQueue(len(self._tokens))
-        ids = [[ranks[piece]] if piece in ranks else merge_pairs(piece, ranks, queue) for piece in pieces]
-        return pa.array(ids, TOKEN_IDS)
+        return [[ranks[piece]] if piece in ranks else merge_pairs(piece, ranks, queue) for piece in pieces]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

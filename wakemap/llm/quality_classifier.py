@@ -67,7 +67,7 @@ def fit_quality_model(
     """Fit on every document whose id has the label 0 or 1. Other labels, null ids and repeated labels are ignored.
 
     Each class's covariance moves toward that of both by ``pooling``, and then toward its diagonal by ``shrinkage``.
-    Tasks sum moments, so only two small matrices are collected. If a class has no documents, the model gives every
+    Spark sums the moments, so only two small matrices are collected. If a class has no documents, the model gives every
     text the same score, the smoothed share of label 1; without any labels that is 0.5.
     """
     if not (0 <= pooling <= 1 and 0 <= shrinkage <= 1):
@@ -85,10 +85,12 @@ def fit_quality_model(
         return (pa.array(list(text_features(texts))) for texts in text_slices(batches))
 
     examples = texts.select("id", features_of("text").alias("features")).join(labels, "id")
-    partial = examples.select("label", "features").mapInArrow(_sum_moments, "cell long, moment double")
-    moments = np.zeros((2, len(FEATURES) + 1, len(FEATURES) + 1))
-    for cell, moment in partial.groupBy("cell").sum("moment").collect():
-        moments.flat[cell] = moment
+    terms = ["1D", *(f"features[{place}]" for place in range(len(FEATURES)))]
+    upper = np.triu_indices(len(terms))
+    sums = (F.expr(f"sum({terms[i]} * {terms[j]})") for i, j in zip(*upper))
+    moments = np.zeros((2, len(terms), len(terms)))
+    for label, *triangle in examples.groupBy("label").agg(*sums).collect():
+        moments[int(label)][upper] = moments[int(label)].T[upper] = triangle
     return model_from_moments(moments, pooling, shrinkage)
 
 
@@ -154,11 +156,3 @@ def _class_counts(words: Words) -> np.ndarray:
     classes = class_of_byte[words.data]
     places = (np.flatnonzero(classes == number) for number in range(len(CHARACTER_CLASSES)))
     return np.diff([np.searchsorted(found, words.offsets) for found in places])
-
-
-def _sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        features = batch["features"].flatten().to_numpy().reshape(-1, len(FEATURES))
-        rows, labels = np.column_stack([np.ones(len(features)), features]), batch["label"].to_numpy()
-        moments = np.stack([rows[labels == label].T @ rows[labels == label] for label in (0, 1)])
-        yield pa.record_batch({"cell": np.arange(moments.size), "moment": moments.ravel()})

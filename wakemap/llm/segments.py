@@ -20,6 +20,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ENCODE_BYTES = 8 << 20
 MEMO_BYTES = 48 << 20
 
+_OBJECTS_AT_ONCE = 4096
+
 # White space beyond ASCII, and the last two bytes of each in UTF-8.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in _WIDE_SPACES]
@@ -35,11 +37,11 @@ class Memo:
         self._strings = pa.array([], pa.binary())
         self._ids = pa.array([], TOKEN_IDS)
 
-    def encode_lists(self, lists: pa.ListArray, encode: Callable[[list[bytes]], pa.ListArray]) -> pa.ListArray:
+    def encode_lists(self, lists: pa.ListArray, encode: Callable[[pa.BinaryArray], pa.ListArray]) -> pa.ListArray:
         """For each list of byte strings, the ids of its strings in a row. Only new strings go to ``encode``."""
         known = len(self._strings)
         numbered = pa.concat_arrays([self._strings, lists.values]).dictionary_encode()
-        new_ids = encode(numbered.dictionary[known:].to_pylist())
+        new_ids = encode(numbered.dictionary[known:])
         self._strings, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
         ids = self._ids.take(numbered.indices[known:])
         self._forget()
@@ -52,6 +54,12 @@ class Memo:
             self._strings, self._ids = self._strings[:kept], self._ids[:kept]
 
 
+def in_small_batches(convert: Callable[[list], list], strings: pa.Array, kind: pa.DataType = TOKEN_IDS) -> pa.Array:
+    """Apply a Python function to byte strings, with only a few thousand of them as Python objects at a time."""
+    batches = (strings[first : first + _OBJECTS_AT_ONCE] for first in range(0, len(strings), _OBJECTS_AT_ONCE))
+    return pa.chunked_array([pa.array(convert(batch.to_pylist()), kind) for batch in batches], kind).combine_chunks()
+
+
 def segments_of(texts: pa.Array) -> pa.ListArray:
     """The segments of each text, as bytes. Null has none."""
     data, offsets = joined_bytes(texts)

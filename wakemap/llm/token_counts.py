@@ -13,7 +13,6 @@ The split pattern starts afresh at such a place, so the tokens between two of th
 import json
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wakemap.llm.columns import byte_count
-from wakemap.llm.segments import ENCODE_BYTES, TOKEN_IDS, Memo, segments_of
+from wakemap.llm.segments import ENCODE_BYTES, Memo, in_small_batches, segments_of
 from wakemap.llm.shipping import Shipped
 from wakemap.llm.word_arrays import row_slices, text_slices
 from wakemap.operators.joins import lookup_join, table_join
@@ -35,7 +34,6 @@ CHUNK_BYTES = 32 << 10
 OVERLAP_BYTES = 128
 WIDENING = 8
 
-_SEGMENTS_PER_CALL = 4096
 # A character after which a pre-token must end: the last of a run of letters or digits, or one before white space.
 _LAST_OF_PRE_TOKEN = regex.compile(r"\p{L}(?=\P{L})|\p{N}(?=\P{N})|\S(?=\s)")
 _BOUNDARIES = pa.map_(pa.int64(), pa.int64())
@@ -59,7 +57,7 @@ class OffsetEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        return self._segments.encode_lists(segments_of(texts), self._encode_segments)
+        return self._segments.encode_lists(segments_of(texts), lambda new: in_small_batches(self._tokenise, new))
 
     def token_ends(self, ids: pa.ListScalar) -> np.ndarray:
         """The byte offset at which each token of one text ends."""
@@ -77,11 +75,9 @@ class OffsetEncoder:
             if ends[tokens - 1] == offset and not any(map(_is_torn, nearby[passed - 1 : passed + 1])):
                 yield offset, tokens
 
-    def _encode_segments(self, segments: list[bytes]) -> pa.ListArray:
-        ids = []
-        for texts in batched(map(bytes.decode, segments), _SEGMENTS_PER_CALL):
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return pa.array(ids, TOKEN_IDS)
+    def _tokenise(self, segments: list[bytes]) -> list[list[int]]:
+        texts = [segment.decode() for segment in segments]
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def count_tokens(

@@ -64,6 +64,8 @@ def text_slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterato
     """The same texts in runs of about ``size`` bytes. No text is cut."""
     for texts in batches:
         yield from (texts[run] for run in _runs(texts, size))
+    # Workers outlive their tasks, and Arrow would keep what it has freed for all that time.
+    pa.default_memory_pool().release_unused()
 
 
 def row_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
