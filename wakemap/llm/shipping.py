@@ -1,5 +1,6 @@
 """Sending a vocabulary or an index to all Python workers."""
 
+import gc
 import pickle
 
 from pyspark import cloudpickle
@@ -20,5 +21,7 @@ class Shipped[T]:
         """The worker's own copy."""
         held = self._broadcast.value
         if "value" not in held:
+            # Earlier jobs' objects sit in reference cycles, and hold far more memory than the collector can see.
+            gc.collect()
             held["value"] = pickle.loads(held.pop("packed"))
         return held["value"]

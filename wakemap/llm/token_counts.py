@@ -11,6 +11,7 @@ The split pattern starts afresh at such a place, so the tokens between two of th
 """
 
 import json
+import os
 from collections.abc import Iterator
 from functools import reduce
 
@@ -76,6 +77,8 @@ class OffsetEncoder:
                 yield offset, tokens
 
     def _tokenise(self, segments: list[bytes]) -> list[list[int]]:
+        # A task has one core, and each of the library's threads would keep a cache and a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         texts = [segment.decode() for segment in segments]
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
