@@ -32,7 +32,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     assert {row.doc_id for row in filtered} & {5000, 5001, 5002} == {5001, 5002} and len(filtered) >= 118
     assert {row.doc_id for row in distinct} & {5001, 5002} == {5002} and set(distinct) <= set(filtered)
     expected = zip(distinct, kept_by_counting_all([row.text for row in distinct], 35))
-    assert [(row.doc_id, " ".join(words_of(row.text))) for row in cut] == [(row.doc_id, kept) for row, (*_, kept) in expected if kept]
+    left = {row.doc_id: kept for row, (*_, kept) in expected if kept}
+    assert {row.doc_id: " ".join(words_of(row.text)) for row in cut} == left and len(cut) == len(left)
     assert third[100:800] not in cut[-1].text and all(row.n_chars == len(row.text) for row in cut)
     assert set(mixed) <= set(cut) and max(Counter(mixed).values()) == 2
     library = library_encoding()

@@ -14,10 +14,13 @@ SIZED = "doc_id long, source string, size long"
 
 def test_weights_follow_code_points_with_null_last(spark):
     docs = spark.createDataFrame([(name,) for name in ["b", None, "", "B", "é", "b", "a10", "a9"]], "source string")
-    assert dict(cyclic_weights(docs, (3, 1, 2)).collect()) == {"": 3, "B": 1, "a10": 2, "a9": 3, "b": 1, "é": 2, None: 3}
+    weights = dict(cyclic_weights(docs, (3, 1, 2)).collect())
+    assert weights == {"": 3, "B": 1, "a10": 2, "a9": 3, "b": 1, "é": 2, None: 3}
 
 
-@pytest.mark.parametrize(("ratio", "targets"), [(0.01, [4, 4, 2, 0, 0]), (1.5, [20, 580, 900, 0, 0]), (9, [20, 580, 1200, 0, 0])])
+@pytest.mark.parametrize(
+    ("ratio", "targets"), [(0.01, [4, 4, 2, 0, 0]), (1.5, [20, 580, 900, 0, 0]), (9, [20, 580, 1200, 0, 0])]
+)
 def test_what_a_cap_frees_is_shared_again(spark, ratio, targets):
     sources = spark.createDataFrame([(10, 2), (290, 2), (600, 1), (100, None), (0, 5)], "source_size long, weight int")
     assert [row.target for row in capped_targets(sources, ratio, max_passes=2).collect()] == pytest.approx(targets)
@@ -29,7 +32,8 @@ def test_thresholds_are_those_that_sorting_finds_and_they_nest(spark):
     sums = [0, *itertools.accumulate(size for *_, size in rows)]
     budgets = [0.25, 17.0, float(sums[100]), sums[-1] / 2, sums[-1] - 0.25]
     sized = spark.createDataFrame(rows, "source string, hash long, size long")
-    found = hash_thresholds(sized, spark.createDataFrame([("a", b) for b in budgets], ["source", "budget"]), bucket_bits=5)
+    wanted = spark.createDataFrame([("a", budget) for budget in budgets], ["source", "budget"])
+    found = hash_thresholds(sized, wanted, bucket_bits=5)
     found = sorted(found.select("budget", "threshold").collect())
     assert [budget for budget, _ in found] == sorted(budgets)
     assert [threshold for _, threshold in found] == sorted(threshold for _, threshold in found)

@@ -64,7 +64,8 @@ def test_groups_are_those_of_all_pairs_even_when_buckets_span_many_blocks(spark)
     chain = [" ".join(words[start : start + 100]) for start in range(0, 300, 12)]
     at_threshold = [" ".join(words[start:stop]) for start, stop in ((450, 494), (450, 484), (500, 545), (500, 534))]
     short = ["Two Words", "two \n words", "two words more", "É", "é"]
-    texts = [*crowd, *chain, *at_threshold, *short, *ODD_TEXTS * 2, *[base.upper()] * 70, prose(9000, 2), prose(8000, 2)]
+    copies, long = [base.upper()] * 70, [prose(9000, 2), prose(8000, 2)]
+    texts = [*crowd, *chain, *at_threshold, *short, *ODD_TEXTS * 2, *copies, *long]
     random.Random(0).shuffle(texts)
 
     sets = list(map(plain_shingles, texts))
@@ -72,7 +73,8 @@ def test_groups_are_those_of_all_pairs_even_when_buckets_span_many_blocks(spark)
     links = [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     expected = [(len(sets[at]), root, at == root) for at, root in enumerate(smallest_reachable(len(texts), links))]
 
-    docs = documents(spark, texts).union(spark.createDataFrame([(None, base), (0, texts[0])], "doc_id long, text string"))
+    odd_rows = spark.createDataFrame([(None, base), (0, texts[0])], "doc_id long, text string")
+    docs = documents(spark, texts).union(odd_rows)
     found = find_near_duplicates(docs.withColumns({"id": F.lit(1), "kept": F.lit(2)}), block_size=8)
     assert by_id(found, "n_shingles", "component_id", "kept") == [expected[0], *expected, (116, None, True)]
 

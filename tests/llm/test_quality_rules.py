@@ -70,6 +70,8 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     np.testing.assert_allclose(covariance_of("constant"), np.eye(2) * 1e-4, atol=1e-12)
 
 
-@pytest.mark.parametrize(("probability", "degrees", "quantile"), [(0.95, 1, 3.841), (0.5, 2, 1.386), (0.999, 5, 20.515)])
+@pytest.mark.parametrize(
+    ("probability", "degrees", "quantile"), [(0.95, 1, 3.841), (0.5, 2, 1.386), (0.999, 5, 20.515)]
+)
 def test_chi_square_quantiles_match_the_printed_tables(probability, degrees, quantile):
     assert chi_square_quantile(probability, degrees) == pytest.approx(quantile, abs=1e-3)

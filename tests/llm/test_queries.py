@@ -27,14 +27,16 @@ def quality(sample_dir) -> dict[int, int]:
 
 @pytest.mark.parametrize("name", ["url_verdicts", "nearest_vectors", "near_duplicate_groups", "passage_removals"])
 def test_a_query_equals_its_sql(spark, sample_dir, name):
-    assert_same_table(getattr(queries, name)(spark, sample_dir), run_sql(getattr(queries_sql, name.upper()), sample_dir))
+    expected = run_sql(getattr(queries_sql, name.upper()), sample_dir)
+    assert_same_table(getattr(queries, name)(spark, sample_dir), expected)
 
 
 def test_bpe_digests_are_those_of_the_library(spark, sample_dir, docs):
     library, expected = library_encoding(), []
     for text in (doc["text"] for doc in docs):
         ids = library.encode_ordinary(text)
-        expected.append((len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))))
+        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        expected.append((len(ids), *digests))
     assert by_id(queries.bpe_round_trip(spark, sample_dir), "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
 
@@ -71,5 +73,6 @@ def test_the_mix_comes_near_its_targets(spark, sample_dir, docs):
 
 def test_shards_hold_every_document_once(spark, sample_dir, docs):
     found = by_id(queries.shuffled_shards(spark, sample_dir), "size", "text_crc32", "shard", "slot")
-    assert [row[:2] for row in found] == [(len(text) + 1, zlib.crc32(text)) for text in (doc["text"].encode() for doc in docs)]
+    texts = [doc["text"].encode() for doc in docs]
+    assert [row[:2] for row in found] == [(len(text) + 1, zlib.crc32(text)) for text in texts]
     assert sorted(row[2:] for row in found) == sorted((at % 8, at // 8) for at in range(len(docs)))

@@ -33,7 +33,8 @@ def test_passages_are_found_at_every_alignment(spark, window, period, partitions
     texts = [*ODD_TEXTS, "echo " * 35, "again " * 36, "tick tock " * 40, prose(5000, 7) + "\n" + prose(50, 7)]
     for seed in range(21 * 21):
         passage = prose(34 + seed % 4, 1000 + seed)
-        texts += [f"{prose(lead, seed + salt)} {passage}\n{prose(seed % 3, -seed - salt)}" for salt, lead in zip((2000, 3000), divmod(seed, 21))]
+        for salt, lead in zip((2000, 3000), divmod(seed, 21)):
+            texts.append(f"{prose(lead, seed + salt)} {passage}\n{prose(seed % 3, -seed - salt)}")
     texts += [f"{prose(seed % 30, 4000 + seed)} {prose(60, 9)}" for seed in range(300)]
     docs = documents(spark, texts).repartition(partitions, "doc_id")
     cut = remove_repeated_passages(docs, window, period).withColumn("kept", single_spaced("kept_text"))
@@ -42,7 +43,8 @@ def test_passages_are_found_at_every_alignment(spark, window, period, partitions
 
 def test_what_stays_keeps_its_layout_and_odd_rows_have_their_stated_results(spark):
     rows = [(0, " A\tb c d\n\nE  f\n"), (1, "b c d"), (2, None), (3, "x y z"), (3, "x y z"), (None, "b c d")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"runs": F.lit(1), "n_words": F.lit("?")})
+    clashing = {"runs": F.lit(1), "n_words": F.lit("?")}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(clashing)
     assert by_id(remove_repeated_passages(docs, window=3), "kept_text", "removed_spans", "n_words", "runs") == [
         (" A\tE  f\n", [(1, 4)], 6, 1),
         ("", [(0, 3)], 3, 1),

@@ -39,7 +39,8 @@ def test_the_shuffle_is_even_and_follows_the_seed_alone(spark):
     def places(table, seed: int) -> np.ndarray:
         return np.array(sorted(assign_shards(table, 4, ["id"], seed, blocks=16).collect()))
 
-    first, again, other = places(spark.range(8000), 0), places(spark.range(8000).repartition(3), 0), places(spark.range(8000), 1)
+    rows = spark.range(8000)
+    first, again, other = places(rows, 0), places(rows.repartition(3), 0), places(rows, 1)
     assert (first == again).all()
     assert np.abs(np.corrcoef(np.column_stack([first, other[:, 1:]]).T) - np.eye(5)).max() < 0.05
     assert np.mean(first[1:, 1] == first[:-1, 1]) == pytest.approx(0.25, abs=0.03)
@@ -50,4 +51,5 @@ def test_no_python_runs_in_tasks_and_parts_are_written_in_order(spark, tmp_path)
     plan = placed._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "ExistingRDD"))
     write_shards(placed, str(tmp_path / "shards"), rows_per_part=20)
-    assert [row.slot for row in spark.read.parquet(str(tmp_path / "shards/shard=1/part=1")).collect()] == [*range(20, 40)]
+    second_part = spark.read.parquet(str(tmp_path / "shards/shard=1/part=1"))
+    assert [row.slot for row in second_part.collect()] == [*range(20, 40)]

@@ -24,7 +24,8 @@ def jumbled(seed: int) -> str:
 
 @pytest.mark.parametrize("sizes", [{}, {"chunk_bytes": 67, "overlap_bytes": 41}])
 def test_the_count_does_not_depend_on_the_chunks(spark, sizes):
-    unbroken = ["a" * 3000, " " * 900 + "x", "語" * 700, "<|endoftext|>" * 99, f"{prose(99, 1)}{'z' * 500}{prose(99, 2)}"]
+    unbroken = ["a" * 3000, " " * 900 + "x", "語" * 700, "<|endoftext|>" * 99]
+    unbroken.append(prose(99, 1) + "z" * 500 + prose(99, 2))
     texts = [*ODD_TEXTS, *unbroken, *map(jumbled, range(150)), prose(15_000, 3), prose(15_000, 3)]
     docs = documents(spark, texts).withColumns({"n_tokens": F.lit("stale"), "digest": F.lit(7)})
     counted = count_tokens(docs.union(docs), vocabulary_path(TOKENIZER_FILE), **sizes)

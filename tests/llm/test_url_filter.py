@@ -50,7 +50,9 @@ def test_a_url_fetches_only_the_rules_filed_under_its_tokens():
 
 
 @given(
-    strategies.lists(strategies.tuples(strategies.text("ab.*", min_size=1, max_size=4), strategies.text("ab/*", max_size=4))),
+    strategies.lists(
+        strategies.tuples(strategies.text("ab.*", min_size=1, max_size=4), strategies.text("ab/*", max_size=4))
+    ),
     strategies.text("ab./", max_size=10),
 )
 def test_the_index_loses_no_rule(patterns, address):

@@ -27,7 +27,8 @@ def test_a_tree_finds_the_best_scores_and_breaks_ties_by_id(width, limit):
 
 def test_clustered_vectors_are_mostly_never_scored():
     random = np.random.default_rng(0)
-    vectors = (random.normal(0, 100, (40, 32))[random.integers(0, 40, 8000)] + random.normal(0, 3, (8000, 32))).astype(int)
+    centres = random.normal(0, 100, (40, 32))[random.integers(0, 40, 8000)]
+    vectors = (centres + random.normal(0, 3, (8000, 32))).astype(int)
     tree = build_tree(np.arange(8000), vectors, page_size=32)
     assert np.mean([tree.search(query, 5)[1] for query in vectors[:50]]) < 8000 / 8
 

@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "word",
     "  leading and trailing  \n",
     "it's we'll don't !!'s 'll''re",
-    "no\xa0break  wide　　 spaces\x85 \x1c next  line",
+    "no\xa0break\u2003 wide\u3000\u3000 spaces\x85 \x1c next\u2028 line",
     "nul\x00byte and \x00",
     "日本語のテキスト、句読点。🙂🙂 emoji é ß İ",
     "a<|endoftext|>b <|endoftext|> <|endof text|>",
@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "\n\n\n  \n x \r\n\r\n",
 ]
 
-_PIECES = [*"ab s't1,é日🙂\n\t\xa0 \x85\x1c", "  ", "'ll", "the", "<|endoftext|>"]
+_PIECES = [*"ab s't1,é日🙂\n\t\xa0\u2003\x85\x1c", "  ", "'ll", "the", "<|endoftext|>"]
 tricky_texts = strategies.lists(strategies.sampled_from(_PIECES), max_size=60).map("".join)
 
 
@@ -32,7 +32,8 @@ def prose(words: int, seed: int) -> str:
     draw = random.Random(seed)
     endings = ["", "", "", "", "", "", "", ",", ".", ".\n"]
     return " ".join("".join(draw.choices("etaoinshré", k=draw.randint(2, 8))) + draw.choice(endings) for _ in range(words))
-
+stems = ("".join(draw.choices("etaoinshré", k=draw.randint(2, 8))) for _ in range(words))
+return " ".join(stem + draw.choice(endings) for stem in stems)
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

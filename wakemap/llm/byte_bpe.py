@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.llm.rank_queue import RankQueue, merge_pairs
-from wakemap.llm.segments import ENCODE_BYTES, SPLIT_PATTERN, TOKEN_IDS, Memo, in_small_batches, segments_of
+from wakemap.llm.segments import ENCODE_BYTES, SPLIT_PATTERN, Memo, in_small_batches, segments_of
 from wakemap.llm.shipping import Shipped
 from wakemap.llm.word_arrays import text_slices
 

@@ -70,7 +70,8 @@ WITH {_WORDS.format(text="text")}, places AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words
 ), windows AS (
     SELECT *,
-           md5(string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING))
+           md5(string_agg(word, ' ')
+               OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING))
                AS passage
     FROM places
 ), repeats AS (
