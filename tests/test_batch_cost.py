@@ -28,7 +28,8 @@ def feed(spark: SparkSession, first: int, stop: int) -> DataFrame:
 def rows_scanned_after(spark: SparkSession, execution: int) -> tuple[int, int]:
     """The output rows of all Parquet scans in later executions, and the number of the last one."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    store, as_java = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     latest = as_java(store.executionsList(max(0, store.executionsCount() - 40), 40))
     numbers, rows = [entry.executionId() for entry in latest], 0
     for number in (number for number in numbers if number > execution):

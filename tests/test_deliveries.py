@@ -47,10 +47,12 @@ def test_every_package_and_feature_is_stored_or_set_aside_with_its_reason(spark,
     sound = package([headed(multi(SHORT, SHORT))], 3857, time="2022-01-31T23:59:00.250Z")
     contents = [package(shapes), sound, package([]), None, b"", sound[:-100], b"no database" * 20]
     contents += [package(shapes, 28992), package(shapes, organisation="NONE"), package(shapes, layers=2)]
-    odd_tables.write_tables(tmp_path, track_packages=[(at, "same.gpkg", content) for at, content in enumerate(contents)])
+    packages = [(number, "same.gpkg", content) for number, content in enumerate(contents)]
+    odd_tables.write_tables(tmp_path, track_packages=packages)
     store = preprocess_packages(spark, str(tmp_path / "track_packages.parquet"), str(tmp_path / "store"))
 
-    found = store.tracks().selectExpr("package_id", "fid", "source_epsg", "xmin", "vessel_id", "unix_millis(start_time)")
+    columns = ["package_id", "fid", "source_epsg", "xmin", "vessel_id", "unix_millis(start_time)"]
+    found = store.tracks().selectExpr(*columns)
     in_degrees = [(0, fid, 4326, pytest.approx(DEGREE_M), None, None) for fid in range(1, 6)]
     assert sorted(map(tuple, found.collect())) == [*in_degrees, (1, 1, 3857, 1.0, None, 1643673540250)]
     assert {(row.package_id, row.fid): row.reason for row in store.quarantine().collect()} == {
@@ -76,8 +78,10 @@ def test_the_sample_packages_give_what_opening_each_file_gives(spark, sample_dir
         for fid, shape, vessel_id, group, start in (values for values in found if (values[1] or b"")[:3] == b"GP\0"):
             own = features["geo" if system == "EPSG3857" else "raw"]
             keys = {"record_id": len(own), "fid": len(own), "package_id": row["package_id"], "feature": fid}
-            voyage = {"vessel_id": vessel_id, "vessel_group": group, "start_time": start and datetime.fromisoformat(start)}
-            own.append({**keys, **voyage, "epsg": int(system[4:]), "shape": shape[[8, 40, 56, 56, 72][shape[3] // 2 % 8] :]})
+            start_time = start and datetime.fromisoformat(start)
+            voyage = {"vessel_id": vessel_id, "vessel_group": group, "start_time": start_time}
+            plain = shape[[8, 40, 56, 56, 72][shape[3] // 2 % 8] :]
+            own.append({**keys, **voyage, "epsg": int(system[4:]), "shape": plain})
     for name, rows in features.items():
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}_tracks.parquet")
 

@@ -129,7 +129,9 @@ def test_a_tile_that_has_just_opened_or_closed_is_forecast_at_its_new_level(spar
         assert row.forecast == pytest.approx({1: 5000, 2: 100, 3: 0}[row.tx], rel=0.05, abs=1)
 
 
-@pytest.mark.parametrize("query", [learning.cluster_routes, learning.cluster_traffic_mix, learning.predict_vessel_group])
+@pytest.mark.parametrize(
+    "query", [learning.cluster_routes, learning.cluster_traffic_mix, learning.predict_vessel_group]
+)
 def test_models_and_legends_are_the_same_on_a_cluster_of_any_size(spark, sample_dir, query, tmp_path, monkeypatch):
     results = []
     for partitions in ("4", "16"):

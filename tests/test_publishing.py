@@ -153,7 +153,8 @@ def test_a_rerun_with_less_traffic_leaves_none_of_the_old_in_any_file(spark, tmp
     images = post_process(spark, run.path, geotiffs=True, zarr=True)
 
     folder = Path(run.path)
-    shown = {str(path.relative_to(folder)): bool(visible(read_png(path.read_bytes()))) for path in folder.rglob("*.png")}
+    on_disk = {str(path.relative_to(folder)): read_png(path.read_bytes()) for path in folder.rglob("*.png")}
+    shown = {path: bool(visible(image)) for path, image in on_disk.items()}
     blanked = spark.read.parquet(f"{folder}/png_index_blanked")
     assert shown == {row.path: listed is images for listed in (images, blanked) for row in listed.collect()}
     assert [path for path, has_traffic in shown.items() if not has_traffic] == ["png/1/0/0.png"]
@@ -169,7 +170,8 @@ def test_a_tile_that_cannot_be_encoded_stops_no_other_and_any_text_names_a_band(
         return compress(places, values)
 
     monkeypatch.setattr(geotiff, "compress", fail_on_13)
-    run = run_with(spark, tmp_path, 1, 4, [(0, 0, "a", 13), (0, 0, "b", 1), (4, 0, "bell\x07\r\x00", 2), (4, 0, "b", 3)])
+    rows = [(0, 0, "a", 13), (0, 0, "b", 1), (4, 0, "bell\x07\r\x00", 2), (4, 0, "b", 3)]
+    run = run_with(spark, tmp_path, 1, 4, rows)
     assert {row.path for row in export_geotiffs(run, 1).collect()} == {"tiff/tile_1_1_0.tif"}
     errors = dict(spark.read.parquet(f"{run.path}/tiff_index").select("tx", "error").collect())
     assert errors == {0: "ArithmeticError: simulated fault", 1: None}

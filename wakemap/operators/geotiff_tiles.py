@@ -59,7 +59,8 @@ def empty_geotiff(zoom: int, tx: Column, ty: Column, tile_size: int) -> Column:
     @F.arrow_udf("binary")
     def encode(lefts: pa.Array, tops: pa.Array, sides: pa.Array) -> pa.Array:
         places = zip(lefts.to_pylist(), tops.to_pylist(), sides.to_pylist(), strict=True)
-        return pa.array([None if None in at else geotiff.encode({"": {}}, tile_size, *at) for at in places], pa.binary())
+        files = [None if None in at else geotiff.encode({"": {}}, tile_size, *at) for at in places]
+        return pa.array(files, pa.binary())
 
     return encode(*_georeference(zoom, tx, ty, tile_size).values())
 

@@ -34,7 +34,7 @@ def reconcile(store: CountStore, zooms: Sequence[int], source: DataFrame) -> Dat
 
 
 def inventory(run: RunFolder) -> DataFrame:
-    """What a run folder holds per zoom: ``image_tiles`` on disk that show traffic, ``count_tiles`` and their ``hits``."""
+    """What a run folder holds per zoom: ``image_tiles`` that show traffic, ``count_tiles`` and their ``hits``."""
     counts = run.counts.read()
     held = counts.groupBy("zoom", "tx", "ty").agg(F.sum(value_of(counts)).alias("hits"), F.lit(False).alias("is_image"))
     if files.exists(run.spark, f"{run.path}/png"):

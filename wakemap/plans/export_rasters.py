@@ -23,7 +23,8 @@ def export_geotiffs(run: RunFolder, zoom: int) -> DataFrame:
     size = run.counts.tile_size
     path = F.format_string("tiff/%s.tif", grid.tile_name(zoom, "tx", "ty"))
     rasters = geotiff_tiles(as_bands(run.counts.read(zoom)), zoom, size).withColumn("path", path)
-    tx, ty = (F.regexp_extract("path", rf"^tiff/tile_{zoom}_(\d+)_(\d+)\.tif$", part).try_cast("int") for part in (1, 2))
+    own_level = rf"^tiff/tile_{zoom}_(\d+)_(\d+)\.tif$"
+    tx, ty = (F.regexp_extract("path", own_level, part).try_cast("int") for part in (1, 2))
     blank = empty_geotiff(zoom, tx, ty, size)
     index = publish_files(rasters, "tiff", run.path, "tiff", blank, "tiff_index", keep_going=True)
     if failed := index.where("error IS NOT NULL").count():

@@ -35,7 +35,8 @@ def write_table(frame: DataFrame, folder: str, *partition_by: str, replace: bool
     ``replace`` is for a job's rerun over a subfolder that the job itself names, never for a caller's path.
     """
     mode = "overwrite" if replace else "errorifexists"
-    frame.write.options(**options).parquet(folder, mode, partitionBy=list(partition_by) or None, compression=COMPRESSION)
+    writer = frame.write.options(**options)
+    writer.parquet(folder, mode, partitionBy=list(partition_by) or None, compression=COMPRESSION)
     written = read_paths(frame.sparkSession, frame.schema, [folder])
     return written.select(*map(quoted, frame.columns)) if partition_by else written
 
