@@ -51,5 +51,6 @@ def count_crossings(segments: DataFrame, gates: DataFrame, *by: str) -> DataFram
 def _in_metres(gates: DataFrame) -> DataFrame:
     """Project gates as two-point tracks. Any other way may round differently, and move a vertex off a gate's line."""
     ends = F.expr("array(struct(lon1 AS lon, lat1 AS lat), struct(lon2 AS lon, lat2 AS lat))")
-    lines = segments_of(with_crs(gates.select("gate_id", shapes.line_string(ends).alias(GEOMETRY)), Crs.NAD83))
+    shape = shapes.line_string(shapes.vertex_bytes(ends))
+    lines = segments_of(with_crs(gates.select("gate_id", shape.alias(GEOMETRY)), Crs.NAD83))
     return lines.select("gate_id", *Segment()).toDF("gate_id", *_GATE)
