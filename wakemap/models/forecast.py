@@ -2,7 +2,7 @@
 
 Most tiles see too few tracks to reveal a pattern of their own. So one calendar curve, weekdays times
 a yearly wave, is fitted to all tiles together, and each tile scales it by its own recent traffic.
-Both are fitted to the real counts under Huber's loss, so that a regatta, which will not recur, has little pull.
+Both are fitted to the real counts under a robust loss, so that a regatta, which will not recur, has little pull.
 """
 
 import math
@@ -20,8 +20,8 @@ from wakemap.sources.scratch import materialise
 MEMORY_DAYS = (7, 28, 365)
 # A tile's weekday counts as much as the common pattern once this many departures were expected on it.
 WEEKDAY_PRIOR = 100.0
-# Errors beyond this many standard deviations count in proportion to their size, not its square.
-HUBER_LIMIT = 3.0
+# Beyond this many standard deviations, the loss grows with the logarithm of an error instead of its square.
+ORDINARY_ERROR = 3.0
 
 _WEEK_DAYS = 7
 _YEAR_DAYS = 365.25
@@ -88,7 +88,7 @@ def _weekday_factors(counts: np.ndarray, curve: np.ndarray) -> np.ndarray:
     for span in MEMORY_DAYS:
         age = days[::-1] / span
         own_level, own_weights = _robust_level(counts, curve, 0.5 ** (3 * age) * (age < 1))
-        fits = np.abs(own_level - last_week) <= HUBER_LIMIT * _deviation(own_level) / 2
+        fits = np.abs(own_level - last_week) <= ORDINARY_ERROR * _deviation(own_level) / 2
         level = own_level if level is None else np.where(fits, own_level, level)
         weights = own_weights if weights is None else np.where(fits, own_weights, weights)
     weekdays = days[:, None] % _WEEK_DAYS == np.arange(_WEEK_DAYS)
@@ -97,11 +97,11 @@ def _weekday_factors(counts: np.ndarray, curve: np.ndarray) -> np.ndarray:
 
 
 def _robust_level(counts: np.ndarray, curve: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each tile's multiple of the curve under Huber's loss, and the weight that every day ends up with."""
+    """Each tile's multiple of the curve under the robust loss, and the weight that every day ends up with."""
     weights = np.broadcast_to(memory, counts.shape)
     for _ in range(_REWEIGHTINGS):
         level = (weights * counts).sum(axis=1, keepdims=True) / (weights * curve).sum(axis=1, keepdims=True)
-        weights = memory * _huber_weights(counts - level * curve, _deviation(level * curve))
+        weights = memory * _robust_weights(counts - level * curve, _deviation(level * curve))
     return level, weights
 
 
@@ -115,7 +115,7 @@ def _calendar_curve(totals: np.ndarray, days_ahead: int) -> np.ndarray:
         centred, weighted = logs - np.average(logs, weights=weights), known.T * weights
         effects = np.linalg.solve(weighted @ known + _RIDGE * np.eye(terms.shape[1]), weighted @ centred)
         errors = centred - known @ effects
-        weights = _huber_weights(errors, max(np.median(np.abs(errors)), _DAILY_SWING))
+        weights = _robust_weights(errors, max(np.median(np.abs(errors)), _DAILY_SWING))
     return np.exp(terms @ effects)
 
 
@@ -123,5 +123,5 @@ def _deviation(expected: np.ndarray) -> np.ndarray:
     return np.sqrt(1 + expected + (_DAILY_SWING * expected) ** 2)
 
 
-def _huber_weights(errors: np.ndarray, deviation: np.ndarray | float) -> np.ndarray:
-    return 1 / np.maximum(1, np.abs(errors) / (HUBER_LIMIT * deviation))
+def _robust_weights(errors: np.ndarray, deviation: np.ndarray | float) -> np.ndarray:
+    return 1 / np.maximum(1, np.abs(errors) / (ORDINARY_ERROR * deviation)) ** 2
