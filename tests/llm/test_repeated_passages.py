@@ -51,8 +51,25 @@ def test_what_stays_keeps_its_layout_and_odd_rows_have_their_stated_results(spar
         (None, [], 0, 1),
         ("", [(0, 3)], 3, 1),
         ("", [(0, 3)], 3, 1),
-        ("b c d", [], 3, 1),
+        ("", [(0, 3)], 3, 1),
+    ]
+
+
+def test_rows_with_a_shared_or_missing_id_are_cut_by_their_own_text(spark):
+    passage, other = prose(40, 1), prose(36, 2)
+    rows = [
+        (7, f"{passage} {prose(20, 3)}"),
+        (7, prose(70, 4)),
+        (None, f"{prose(9, 5)} {passage}"),
+        (None, prose(60, 6)),
+        (None, f"{other} {prose(5, 7)}"),
+        (8, f"{prose(3, 8)} {other}"),
     ]
+    cut = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {row[0]: row[1:] for row in cut.select("text", "n_words", "n_removed", single_spaced("kept_text")).collect()}
+    texts = [text for _, text in rows]
+    assert [found[text] for text in texts] == kept_by_counting_all(texts, 35)
+    assert [found[text][1] for text in texts] == [40, 0, 40, 0, 36, 36]
 
 
 def test_an_empty_table(spark):

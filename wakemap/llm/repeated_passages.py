@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from wakemap.llm.word_arrays import Words, row_slices, scramble, window_hashes
+from wakemap.operators.joins import lookup_join
 from wakemap.sources.scratch import materialise
 from wakemap.sources.tables import spare_name
 
@@ -49,8 +50,8 @@ def remove_repeated_passages(
     document included. Every occurrence goes. Each removed word takes the white space after it along, and all else
     stays as it was. A null text has no words and stays null.
 
-    The integer id names a document. Repeated rows are copies of each other, and rows that share an id share their
-    cuts. A row without an id takes no part and loses nothing.
+    Every row is a document and is cut by its own text, also if its integer id is null or shared with other rows.
+    Repeated rows are copies of each other.
 
     Anchors are ``window - period + 1`` words long. A longer period hashes fewer of them, but shorter ones repeat
     by chance more often. It changes the cost, never the result.
@@ -58,7 +59,9 @@ def remove_repeated_passages(
     period = period or max((size for size in PERFECT_COVERS if 3 * size <= 2 * window), default=1)
     if not 1 <= period <= window:
         raise ValueError("the period must be from 1 to the length of the window")
-    texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("id", "text").dropna()
+    key, runs = spare_name(docs, "key"), spare_name(docs, "runs")
+    keyed = _with_key(docs, key, id_column, text_column)
+    texts = keyed.select(key, text_column).toDF("id", "text").where("text IS NOT NULL")
     anchors = materialise(_repeated(_anchor_sightings(texts, window, period)), "repeated-anchors")
     windows = materialise(_repeated(_window_sightings(texts.join(anchors, "id"), window, period)), "repeated-windows")
 
@@ -69,8 +72,7 @@ def remove_repeated_passages(
             removed = _covered(words, rows["runs"], before=0, after=window)
             yield pa.array([_cut(words, text, removed) for text in range(rows.num_rows)], _RESULT)
 
-    key, runs = spare_name(docs, "key"), spare_name(docs, "runs")
-    marked = docs.join(windows.toDF(key, runs), F.col(id_column) == F.col(key), "left")
+    marked = keyed.join(windows.toDF(key, runs), key, "left")
     result = cut(text_column, runs)
     results = {name: result[name] for name in _RESULT.names}
     results["kept_text"] = F.coalesce(result["kept_text"].cast("string"), text_column)
@@ -84,6 +86,15 @@ def difference_cover(period: int) -> tuple[int, ...]:
     return PERFECT_COVERS.get(period) or tuple(sorted(ruler))
 
 
+def _with_key(docs: DataFrame, key: str, id_column: str, text_column: str) -> DataFrame:
+    """Add a ``key`` that tells texts apart: the id where that is enough, since it shuffles smaller than a hash."""
+    keyed, is_shared = docs.withColumn(key, F.col(id_column).cast("long")), spare_name(docs, "shared")
+    shared_ids = keyed.groupBy(key).count().where("count > 1").select(key, F.lit(True).alias(is_shared))
+    is_unique = F.col(key).isNotNull() & F.col(is_shared).isNull()
+    own_key = F.when(is_unique, F.col(key)).otherwise(F.xxhash64(key, text_column))
+    return lookup_join(keyed, shared_ids, [key], "left").withColumn(key, own_key).drop(is_shared)
+
+
 def _anchor_sightings(texts: DataFrame, window: int, period: int) -> DataFrame:
     length = window - period + 1
     in_cover = np.isin(np.arange(period), difference_cover(period))
@@ -149,7 +160,7 @@ def _repeated(sightings: DataFrame) -> DataFrame:
     repeats = seen.where("id IS NOT NULL AND (last IS NOT NULL OR times > 1)")
     run = F.struct("first", F.coalesce("last", "first").alias("last"))
     # A document's places are scattered over all tasks, so there is nothing to combine before this shuffle.
-    return repeats.select("id", "first", "last").repartition("id").groupBy("id").agg(F.collect_list(run).alias("runs"))
+    return repeats.select("id", "first", "last").repartition("id").groupBy("id").agg(F.collect_set(run).alias("runs"))
 
 
 def _covered(words: Words, runs: pa.ListArray, before: int, after: int) -> np.ndarray:
