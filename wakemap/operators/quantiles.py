@@ -7,13 +7,17 @@ BARS_PER_DOUBLING = 2048
 
 
 def distribution(frame: DataFrame, value: str, share: float, *by: str) -> DataFrame:
-    """``count``, ``sum``, ``max`` and the interpolated ``quantile`` of values above 0 in each group.
+    """``count``, ``sum``, ``max`` and the interpolated ``quantile`` of values above 0 in each group."""
+    return distribution_of_tally(frame.groupBy(*by, F.col(value).alias("value")).count(), share, *by)
+
+
+def distribution_of_tally(counts: DataFrame, share: float, *by: str) -> DataFrame:
+    """``distribution`` from the ``count`` of each distinct ``value``.
 
     Spark's own percentile gathers all distinct values of a group in one task. Here it first runs on a
     logarithmic histogram, to find the bar that holds the quantile. Only the values in and beside that
     bar are then told apart; all below them count as their greatest, and all above as their least.
     """
-    counts = frame.groupBy(*by, F.col(value).alias("value")).count()
     barred = counts.withColumn("bar", F.floor(F.log2("value") * BARS_PER_DOUBLING))
     rough = barred.groupBy(*by).agg(F.percentile("bar", share, F.col("count")).alias("rough"))
     located = barred.join(rough, list(by)) if by else barred.withColumn("rough", rough.scalar())

@@ -7,10 +7,10 @@ from wakemap.functions import grid, mercator, planar
 from wakemap.functions.planar import Rectangle, Segment
 from wakemap.operators import raster
 from wakemap.operators.joins import lookup_join, overlap_join
-from wakemap.operators.pyramid import totals
-from wakemap.operators.quantiles import distribution
+from wakemap.operators.quantiles import distribution_of_tally
 from wakemap.operators.tiles import with_footprints
 from wakemap.session import task_count
+from wakemap.sources.scratch import materialise
 
 JOIN_ZOOM = 6
 JOIN_CELL_DEGREES = 2
@@ -100,17 +100,21 @@ def draw_regions(segments: DataFrame, regions: DataFrame, tile_size: int = grid.
 
 
 def zonal_statistics(counts: DataFrame, zoom: int, regions: DataFrame) -> DataFrame:
-    """Per region, over the pixels whose centre it holds: number, sum, maximum, median and busiest category."""
+    """Per region, over the pixels whose centre it holds: number, sum, maximum, median and busiest category.
+
+    One pass over the counts leaves a tally of each region's pixel totals and category sums, which gives all five.
+    """
     inside = points_in_regions(with_footprints(counts, zoom).select(*counts.columns, "lon", "lat"), regions)
-    spread = distribution(totals(inside, "region_id"), "total", 0.5, "region_id").selectExpr(
-        "region_id", "count AS pixels", "sum AS hits", "max AS max_total", "quantile AS median_total"
+    per_pixel, per_category = ["region_id", "gx", "gy"], ["region_id", "category"]
+    sums = inside.groupingSets([per_pixel, per_category], *per_pixel, "category").agg(
+        F.sum("hits").alias("value"), (F.grouping("category") == 1).alias("is_pixel")
     )
-    busiest = (
-        inside.groupBy("region_id", "category")
-        .agg(F.sum("hits").alias("hits"))
-        .groupBy("region_id")
-        .agg(F.min_by("category", F.struct(-F.col("hits"), "category")).alias("top_category"))
+    tally = materialise(sums.groupBy(*per_category, "is_pixel", "value").count(), "region-tally")
+    spread = distribution_of_tally(tally.where("is_pixel"), 0.5, "region_id").selectExpr(
+        "region_id", "count AS pixels", "sum AS hits", "max AS max_total", "quantile AS median_total"
     )
+    top_category = F.min_by("category", F.struct(-F.col("value"), "category")).alias("top_category")
+    busiest = tally.where("NOT is_pixel").groupBy("region_id").agg(top_category)
     report = regions.select("region_id").join(spread.join(busiest, "region_id"), "region_id", "left")
     return report.fillna({"pixels": 0, "hits": 0})
 
