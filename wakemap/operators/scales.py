@@ -44,19 +44,24 @@ def sampled_level_scales(
     """Estimate the ``robust_max`` of every zoom from a repeatable random draw of its tiles.
 
     Tiles are drawn first, by a hash of their name, and only the ``hits`` of the base that lie under them are
-    summed. They are read in the order of the draw, south row first, up to ``max_values``.
+    summed. They are read in the order of the draw, south row first, up to ``max_values``. Pixels are put in that
+    order only if the drawn tiles rest on enough rows to pass the limit.
     """
     zooms = range(base_zoom + 1)
-    base_tiles = base.withColumns(grid.tile_of_pixel()).select("tx", "ty").distinct()
-    tiles = tile_ancestors(base_tiles, base_zoom, zooms).distinct().withColumn("name", grid.tile_name(*_TILE))
+    base_tiles = base.withColumns(grid.tile_of_pixel()).groupBy("tx", "ty").count()
+    tiles = tile_ancestors(base_tiles, base_zoom, zooms).groupBy(*_TILE).agg(F.sum("count").alias("rows"))
     level = Window.partitionBy("zoom")
     draw_no = F.row_number().over(level.orderBy(F.xxhash64("name", F.lit(seed)), "name"))
-    drawn = tiles.withColumns({"draw_no": draw_no, "tiles": F.count("*").over(level)})
-    drawn = base.sparkSession.createDataFrame(drawn.where(F.col("draw_no") <= max_tiles).toArrow())
+    named = tiles.withColumn("name", grid.tile_name(*_TILE))
+    ranked = named.withColumns({"draw_no": draw_no, "tiles": F.count("*").over(level)})
+    draw = ranked.where(F.col("draw_no") <= max_tiles).toArrow()
+    drawn = base.sparkSession.createDataFrame(draw)
 
     per_zoom = zoomed_out(base.withColumn("zoom", F.explode(F.lit(list(zooms)))), base_zoom - F.col("zoom"))
     under_drawn = per_zoom.withColumns(grid.tile_of_pixel()).join(F.broadcast(drawn), _TILE)
-    sample = _first_pixels(totals_of(under_drawn, "zoom", "draw_no"), max_values)
+    sample = totals_of(under_drawn, "zoom", "draw_no")
+    if max(draw.group_by("zoom").aggregate([("rows", "sum")])["rows_sum"].to_pylist(), default=0) > max_values:
+        sample = _first_pixels(sample, max_values)
     estimates = sample.groupBy("zoom").agg(
         F.count("*").alias("sample_size"), F.percentile("total", ROBUST_QUANTILE).alias("robust_max")
     )
