@@ -66,7 +66,8 @@ def test_rows_with_a_shared_or_missing_id_are_cut_by_their_own_text(spark):
         (8, f"{prose(3, 8)} {other}"),
     ]
     cut = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
-    found = {row[0]: row[1:] for row in cut.select("text", "n_words", "n_removed", single_spaced("kept_text")).collect()}
+    results = cut.select("text", "n_words", "n_removed", single_spaced("kept_text")).collect()
+    found = {row.text: row[1:] for row in results}
     texts = [text for _, text in rows]
     assert [found[text] for text in texts] == kept_by_counting_all(texts, 35)
     assert [found[text][1] for text in texts] == [40, 0, 40, 0, 36, 36]

@@ -31,9 +31,10 @@ PERFECT_COVERS = {7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0,
 # Repeats within so many bytes of text are settled in the task, and send one row per fingerprint to the shuffle.
 COMBINE_BYTES = 4 << 20
 
-_PLACE = pa.int32()
-_SIGHTING = pa.schema({"key": pa.int64(), "check": pa.int32(), "id": pa.int64(), "first": _PLACE, "last": _PLACE})
-_SPANS = pa.list_(pa.struct({"start": _PLACE, "stop": _PLACE}))
+# A run of places is one number: its first place, plus this unit times the distance to its last.
+_RUN_UNIT = 1 << 32
+_SIGHTING = pa.schema({"key": pa.int64(), "check": pa.int32(), "id": pa.int64(), "run": pa.int64()})
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 _RESULT = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "removed_spans": _SPANS, "kept_text": pa.binary()})
 
 
@@ -128,9 +129,9 @@ def _sightings(
 ) -> Iterator[pa.RecordBatch]:
     """What one slice of texts has to say about the fingerprints at ``starts``, in three kinds of rows.
 
-    A fingerprint seen once asks whether there are others, and has its place in ``id`` and ``first``. One seen more
+    A fingerprint seen once asks whether there are others, and has its place in ``id`` and ``run``. One seen more
     often sends a single row without a place, to answer the askers. Its places are known to be repeats, and travel
-    as runs from ``first`` to ``last`` in steps of at most ``reach``, under keys that merely spread them.
+    as runs in steps of at most ``reach``, without a ``check`` and under keys that merely spread them.
     """
     order = np.argsort(keys)
     follows_twin = np.zeros(len(order), bool)
@@ -146,30 +147,29 @@ def _sightings(
         return pa.record_batch(columns, schema=_SIGHTING)
 
     asking, answering, known = ~is_known, order[precedes_twin & ~follows_twin], np.flatnonzero(is_known)
-    yield rows(key=keys[asking], check=checks[asking], id=ids[asking], first=places[asking])
+    yield rows(key=keys[asking], check=checks[asking], id=ids[asking], run=places[asking])
     yield rows(key=keys[answering], check=checks[answering])
     opens_run = (np.diff(texts[known], prepend=-1) != 0) | (np.diff(places[known], prepend=0) > reach)
     first, last = known[opens_run], known[np.roll(opens_run, -1)]
     spread = scramble(scramble(ids[first].view(np.uint64)) + places[first].view(np.uint64)).view(np.int64)
-    yield rows(key=spread, id=ids[first], first=places[first], last=places[last])
+    yield rows(key=spread, id=ids[first], run=places[first] + (places[last] - places[first]) * _RUN_UNIT)
 
 
 def _repeated(sightings: DataFrame) -> DataFrame:
     """For each ``id``, the ``runs`` of places whose fingerprint was seen more than once."""
     seen = sightings.withColumn("times", F.count("*").over(Window.partitionBy("key", "check")))
-    repeats = seen.where("id IS NOT NULL AND (last IS NOT NULL OR times > 1)")
-    run = F.struct("first", F.coalesce("last", "first").alias("last"))
+    repeats = seen.where("id IS NOT NULL AND (`check` IS NULL OR times > 1)")
     # A document's places are scattered over all tasks, so there is nothing to combine before this shuffle.
-    return repeats.select("id", "first", "last").repartition("id").groupBy("id").agg(F.collect_set(run).alias("runs"))
+    return repeats.select("id", "run").repartition("id").groupBy("id").agg(F.collect_set("run").alias("runs"))
 
 
 def _covered(words: Words, runs: pa.ListArray, before: int, after: int) -> np.ndarray:
     """Which words lie from ``before`` places ahead of a run's first to under ``after`` places past its last."""
     texts = np.repeat(np.arange(len(runs)), runs.value_lengths().fill_null(0).to_numpy())
-    first, last = (places.to_numpy() for places in runs.flatten().flatten())
+    distance, first = np.divmod(runs.flatten().to_numpy(), _RUN_UNIT)
     opened, closed = (
         np.bincount(words.firsts[texts] + np.clip(edge, 0, words.counts[texts]), minlength=len(words.starts) + 1)
-        for edge in (first - before, last + after)
+        for edge in (first - before, first + distance + after)
     )
     return np.cumsum(opened - closed)[:-1] > 0
 
