@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, tricky_texts
 from wakemap.llm.byte_bpe import BytePairCodec, decode_ids, encode_texts, read_ranks, round_trip
 from wakemap.llm.queries import RANKS_FILE
-from wakemap.llm.rank_queue import RankQueue, merge_pairs
+from wakemap.llm.rank_queue import PairMerger, RankQueue
 from wakemap.llm.segments import SPLIT_PATTERN, TOKEN_IDS, Memo, segments_of, vocabulary_path
 
 _SHORT_TOKENS = [bytes(token) for size in (2, 3, 4) for token in itertools.product(b"ab", repeat=size)]
@@ -43,15 +43,24 @@ def merged_by_rescanning(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 @given(strategies.lists(strategies.tuples(strategies.integers(0, 299_999), strategies.integers(0, 5))))
 def test_the_queue_gives_entries_in_order(entries):
     queue = RankQueue(300_000)
-    for entry in entries * 2:
-        queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries * 2)
+    for rank, position in entries * 2:
+        queue[rank].append(position)
+    low, high = ([(rank, at) for rank, bucket in queue.drain(limit) for at in bucket] for limit in (5000, 300_000))
+    assert low + high == sorted(entries * 2)
+    assert len(low) == 2 * sum(rank < 5000 for rank, _ in entries)
 
 
-@given(strategies.permutations(_SHORT_TOKENS), strategies.text("ab", min_size=1, max_size=40))
-def test_merges_are_right_even_if_they_create_lower_ranks(tokens, piece):
+@settings(deadline=None)
+@given(strategies.permutations(_SHORT_TOKENS), strategies.lists(strategies.text("ab", max_size=40).map(str.encode)))
+def test_merges_are_right_even_if_they_create_lower_ranks(tokens, pieces):
     ranks = {token: 997 * place for place, token in enumerate([b"a", b"b", *tokens[:18]])}
-    assert merge_pairs(piece.encode(), ranks, RankQueue(20_000)) == merged_by_rescanning(piece.encode(), ranks)
+    expected = [[ranks[piece]] if piece in ranks else merged_by_rescanning(piece, ranks) for piece in pieces]
+    assert PairMerger(ranks).encode(pieces).to_pylist() == expected
+
+
+def test_a_lower_rank_comes_before_the_rest_of_the_bucket_that_made_it():
+    ranks = {b"a": 0, b"b": 1, b"aba": 2, b"ab": 3}
+    assert PairMerger(ranks).encode([b"abab", b"ab", b"abb"]).to_pylist() == [[2, 1], [3], [3, 1]]
 
 
 @settings(deadline=None)

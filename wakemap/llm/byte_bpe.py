@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakemap.llm.rank_queue import RankQueue, merge_pairs
+from wakemap.llm.rank_queue import PairMerger
 from wakemap.llm.segments import ENCODE_BYTES, SPLIT_PATTERN, Memo, in_small_batches, segments_of
 from wakemap.llm.shipping import Shipped
 from wakemap.llm.word_arrays import text_slices
@@ -23,7 +23,7 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         by_rank = {rank: token for token, rank in ranks.items()}
-        self._ranks = ranks
+        self._merger = PairMerger(ranks)
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._pattern = regex.compile(SPLIT_PATTERN)
         self._segments, self._pre_tokens = Memo(), Memo()
@@ -40,15 +40,11 @@ class BytePairCodec:
 
     def _encode_segments(self, segments: pa.BinaryArray) -> pa.ListArray:
         pre_tokens = in_small_batches(self._split, segments, pa.list_(pa.binary()))
-        return self._pre_tokens.encode_lists(pre_tokens, lambda new: in_small_batches(self._merge, new))
+        return self._pre_tokens.encode_lists(pre_tokens, lambda new: in_small_batches(self._merger.encode, new))
 
     def _split(self, segments: list[bytes]) -> list[list[str]]:
         return [self._pattern.findall(segment.decode(errors="replace")) for segment in segments]
 
-    def _merge(self, pieces: list[bytes]) -> list[list[int]]:
-        ranks, queue = self._ranks, RankQueue(len(self._tokens))
-        return [[ranks[piece]] if piece in ranks else merge_pairs(piece, ranks, queue) for piece in pieces]
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a ``.tiktoken`` file, whose lines hold a token in Base64 and its rank."""

@@ -1,91 +1,125 @@
 """Byte-pair merging in close to linear time, however long the pre-token."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 
-class RankQueue:
+
+class RankQueue(dict[int, list[int]]):
     """Positions in one bucket per merge rank, under a three-level bitmap of the buckets in use.
 
     A set bit marks a bucket, or a 64-bit word of the level below, that is not empty. The lowest rank is thus
-    three find-first-set steps away, whatever the number of entries.
+    three find-first-set steps away, whatever the number of entries. ``queue[rank].append(position)`` adds an
+    entry, also while the queue is being drained.
     """
 
     def __init__(self, ranks: int) -> None:
-        self._buckets: dict[int, list[int]] = {}
-        self._unsorted: set[int] = set()
         self._leaves = [0] * ((ranks >> 6) + 1)
         self._branches = [0] * ((ranks >> 12) + 1)
         self._root = 0
 
-    def push(self, rank: int, position: int) -> None:
-        """Add an entry, which is allowed while the queue is being drained."""
-        if rank in self._buckets:
-            self._buckets[rank].append(position)
-            self._unsorted.add(rank)
-        else:
-            self._buckets[rank] = [position]
-            self._leaves[rank >> 6] |= 1 << (rank & 63)
-            self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self._root |= 1 << (rank >> 12)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out entries until none is left: the lowest rank first, and of that the lowest position."""
-        buckets, unsorted, leaves, branches = self._buckets, self._unsorted, self._leaves, self._branches
+    def __missing__(self, rank: int) -> list[int]:
+        self._leaves[rank >> 6] |= 1 << (rank & 63)
+        self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
+        self._root |= 1 << (rank >> 12)
+        return self.setdefault(rank, [])
+
+    def drain(self, below: int) -> Iterator[tuple[int, list[int]]]:
+        """Take out the lowest rank with its positions in order, again and again, while that rank is ``below``."""
+        leaves, branches = self._leaves, self._branches
         while root := self._root:
             branch = (root & -root).bit_length() - 1
             branch_bits = branches[branch]
             leaf = (branch << 6) + (branch_bits & -branch_bits).bit_length() - 1
             leaf_bits = leaves[leaf]
             rank = (leaf << 6) + (leaf_bits & -leaf_bits).bit_length() - 1
+            if rank >= below:
+                return
+
+            leaves[leaf] = leaf_bits = leaf_bits & (leaf_bits - 1)
+            if not leaf_bits:
+                branches[branch] = branch_bits = branch_bits & (branch_bits - 1)
+                if not branch_bits:
+                    self._root = root & (root - 1)
+            yield rank, sorted(self.pop(rank))
 
-            bucket = buckets[rank]
-            if rank in unsorted:
-                unsorted.remove(rank)
-                bucket.sort(reverse=True)
-            position = bucket.pop()
-            if not bucket:
-                del buckets[rank]
-                leaves[leaf] = leaf_bits = leaf_bits & (leaf_bits - 1)
-                if not leaf_bits:
-                    branches[branch] = branch_bits = branch_bits & (branch_bits - 1)
-                    if not branch_bits:
-                        self._root = root & (root - 1)
-            yield rank, position
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The token ids of a pre-token: neighbours are merged by lowest rank, leftmost first, while any pair has one.
-
-    Parts form a linked list over the byte positions at which they start. A merge changes the pairs on both its
-    sides, whose entries stay in the ``queue`` and are skipped as stale when they come up. The queue must be
-    empty, and is left so.
+
+class PairMerger:
+    """Turns pre-tokens into token ids: neighbours are merged by lowest rank, leftmost first, while any pair has one.
+
+    Many pre-tokens share one queue, so that a rank is looked for once for all of them.
     """
-    size = len(piece)
-    rank_of, push = ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pair_rank = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pair_rank):
-        if rank is not None:
-            push(rank, start)
-
-    for rank, start in queue.drain():
-        if pair_rank[start] != rank:
-            continue
-        absorbed = following[start]
-        following[start] = stop = following[absorbed]
-        preceding[stop] = start
-        pair_rank[absorbed] = None
-        pair_rank[start] = rank = rank_of(piece[start : following[stop]]) if stop < size else None
-        if rank is not None:
-            push(rank, start)
-        if start:
-            before = preceding[start]
-            pair_rank[before] = rank = rank_of(piece[before:stop])
-            if rank is not None:
-                push(rank, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._ranks, self._no_rank = ranks, max(ranks.values()) + 1
+        self._byte_ranks = np.array([ranks.get(byte.to_bytes(), self._no_rank) for byte in range(1 << 8)])
+        self._pair_ranks = np.array([ranks.get(pair.to_bytes(2), self._no_rank) for pair in range(1 << 16)])
+
+    def encode(self, pieces: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each pre-token. One that is a token itself is taken whole."""
+        no_rank = self._no_rank
+        whole = np.array([self._ranks.get(piece, no_rank) for piece in pieces], np.int64)
+        # The first byte of a whole token holds its place.
+        pieces = [piece if rank == no_rank else piece[:1] for piece, rank in zip(pieces, whole.tolist())]
+        data, bounds = b"".join(pieces), np.cumsum([0, *map(len, pieces)])
+        ids = np.array(self._merged(data, bounds), np.int32)
+        ids[bounds[:-1][whole < no_rank]] = whole[whole < no_rank]
+        starts = np.flatnonzero(ids < no_rank)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), ids[starts])
+
+    def _merged(self, data: bytes, bounds: np.ndarray) -> list[int]:
+        """For each byte, the rank of the token that starts there, if one does. No token crosses the ``bounds``.
+
+        Parts form a linked list over the byte positions at which they start. A merge changes the pairs on both its
+        sides, whose entries stay in the queue and are skipped as stale when they come up.
+        """
+        rank_of, no_rank, size = self._ranks.get, self._no_rank, len(data)
+        codes, at_bound = np.frombuffer(data, np.uint8).astype(np.intp), np.zeros(size + 1, bool)
+        at_bound[bounds] = True
+        first_pairs = np.where(at_bound[1:], no_rank, self._pair_ranks[codes << 8 | np.roll(codes, -1)])
+        queue, pair_rank, is_bound = self._queue_of(first_pairs), first_pairs.tolist(), at_bound.tolist()
+        part_rank = self._byte_ranks[codes].tolist()
+        following, preceding = list(range(1, size + 1)), list(range(-1, size))
+
+        def merge_below(limit: int) -> Iterator[int]:
+            """Make the merges of ranks under ``limit``. Pauses with its current rank when a lower one turns up."""
+            for rank, starts in queue.drain(limit):
+                for start in starts:
+                    if pair_rank[start] != rank:
+                        continue
+                    absorbed = following[start]
+                    following[start] = stop = following[absorbed]
+                    preceding[stop] = start
+                    part_rank[start] = rank
+                    part_rank[absorbed] = pair_rank[absorbed] = pair_rank[start] = left = right = no_rank
+                    if not is_bound[stop]:
+                        pair_rank[start] = right = rank_of(data[start : following[stop]], no_rank)
+                        if right < no_rank:
+                            queue[right].append(start)
+                    if not is_bound[start]:
+                        before = preceding[start]
+                        pair_rank[before] = left = rank_of(data[before:stop], no_rank)
+                        if left < no_rank:
+                            queue[left].append(before)
+                    if left < rank or right < rank:
+                        yield rank
+
+        # A new pair may outrank the merge that made it, and then comes before the rest of that bucket.
+        passes = [merge_below(no_rank)]
+        while passes:
+            if (outranked := next(passes[-1], None)) is None:
+                passes.pop()
+            else:
+                passes.append(merge_below(outranked))
+        return part_rank
+
+    def _queue_of(self, pair_ranks: np.ndarray) -> RankQueue:
+        queue, order = RankQueue(self._no_rank), np.argsort(pair_ranks, kind="stable")
+        order = order[: np.count_nonzero(pair_ranks < self._no_rank)]
+        ranks, firsts = np.unique(pair_ranks[order], return_index=True)
+        positions = order.tolist()
+        for rank, (first, stop) in zip(ranks.tolist(), pairwise([*firsts.tolist(), len(order)])):
+            queue[rank].extend(positions[first:stop])
+        return queue

@@ -54,7 +54,9 @@ class Memo:
             self._strings, self._ids = self._strings[:kept], self._ids[:kept]
 
 
-def in_small_batches(convert: Callable[[list], list], strings: pa.Array, kind: pa.DataType = TOKEN_IDS) -> pa.Array:
+def in_small_batches(
+    convert: Callable[[list], list | pa.Array], strings: pa.Array, kind: pa.DataType = TOKEN_IDS
+) -> pa.Array:
     """Apply a Python function to byte strings, with only a few thousand of them as Python objects at a time."""
     batches = (strings[first : first + _OBJECTS_AT_ONCE] for first in range(0, len(strings), _OBJECTS_AT_ONCE))
     return pa.chunked_array([pa.array(convert(batch.to_pylist()), kind) for batch in batches], kind).combine_chunks()
