@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library, and back to the very bytes."""
 
 import itertools
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, tricky_texts
-from wakemap.llm.byte_bpe import BytePairCodec, decode_ids, encode_texts, read_ranks, round_trip
+from wakemap.llm.byte_bpe import MERGE_BYTES, BytePairCodec, decode_ids, encode_texts, read_ranks, round_trip
 from wakemap.llm.queries import RANKS_FILE
 from wakemap.llm.rank_queue import PairMerger, RankQueue
 from wakemap.llm.segments import SPLIT_PATTERN, TOKEN_IDS, Memo, segments_of, vocabulary_path
@@ -77,6 +78,13 @@ def test_a_very_long_pre_token(codec, library, unit):
     assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
 
 
+def test_many_long_pre_tokens_are_merged_a_few_at_a_time(codec, library):
+    text = " ".join("日本" * length for length in range(200, 300))
+    with mock.patch.object(PairMerger, "encode", autospec=True, side_effect=PairMerger.encode) as merge:
+        assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
+    assert max(len(b"".join(call.args[1])) for call in merge.call_args_list) < MERGE_BYTES + 2000 < len(text)
+
+
 def test_a_full_memo_forgets_without_changing_results():
     memo = Memo(max_bytes=200)
     for text in (prose(100, seed % 2) for seed in range(4)):

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.llm.rank_queue import PairMerger
-from wakemap.llm.segments import ENCODE_BYTES, SPLIT_PATTERN, Memo, in_small_batches, segments_of
+from wakemap.llm.segments import ENCODE_BYTES, SPLIT_PATTERN, TOKEN_IDS, Memo, in_small_batches, segments_of
 from wakemap.llm.shipping import Shipped
-from wakemap.llm.word_arrays import text_slices
+from wakemap.llm.word_arrays import byte_runs, text_slices
+
+# Merging takes some two hundred times the bytes of its pre-tokens, so this many share a queue.
+MERGE_BYTES = 32 << 10
 
 
 class BytePairCodec:
@@ -40,11 +43,15 @@ class BytePairCodec:
 
     def _encode_segments(self, segments: pa.BinaryArray) -> pa.ListArray:
         pre_tokens = in_small_batches(self._split, segments, pa.list_(pa.binary()))
-        return self._pre_tokens.encode_lists(pre_tokens, lambda new: in_small_batches(self._merger.encode, new))
+        return self._pre_tokens.encode_lists(pre_tokens, self._merge)
 
     def _split(self, segments: list[bytes]) -> list[list[str]]:
         return [self._pattern.findall(segment.decode(errors="replace")) for segment in segments]
 
+    def _merge(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        merged = [self._merger.encode(pieces[run].to_pylist()) for run in byte_runs(pieces, MERGE_BYTES)]
+        return pa.chunked_array(merged, TOKEN_IDS).combine_chunks()
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a ``.tiktoken`` file, whose lines hold a token in Base64 and its rank."""

@@ -63,7 +63,7 @@ def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, length: int, seed
 def text_slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The same texts in runs of about ``size`` bytes. No text is cut."""
     for texts in batches:
-        yield from (texts[run] for run in _runs(texts, size))
+        yield from (texts[run] for run in byte_runs(texts, size))
     # Workers outlive their tasks, and Arrow would keep what it has freed for all that time.
     pa.default_memory_pool().release_unused()
 
@@ -71,7 +71,14 @@ def text_slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterato
 def row_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in runs that hold about ``size`` bytes in the text ``column``."""
     for batch in batches:
-        yield from (batch[run] for run in _runs(batch[column], size))
+        yield from (batch[run] for run in byte_runs(batch[column], size))
+
+
+def byte_runs(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Runs of neighbouring texts, each of which holds under ``size`` bytes before its last text."""
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    _, firsts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
+    return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,9 +105,3 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * _MIXERS[0]
     values = (values ^ (values >> 27)) * _MIXERS[1]
     return values ^ (values >> 31)
-
-
-def _runs(texts: pa.Array, size: int) -> Iterator[slice]:
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    _, firsts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
-    return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(texts)]))
