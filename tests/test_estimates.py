@@ -45,6 +45,10 @@ def test_sampled_scales_stop_at_both_limits_and_repeat(spark, sample_dir):
     assert sorted(first) == sorted(again)
 
 
+def test_sampled_scales_of_a_map_without_traffic(spark, empty_dir):
+    assert sorted(levels.robust_max_sampled(spark, empty_dir).collect()) == [(zoom, 0, [], 0, 1) for zoom in range(8)]
+
+
 def test_quantiles_lie_near_their_true_rank(spark, data_dir):
     bands = run_sql(levels_sql.STORED_PYRAMID, data_dir).to_pandas().groupby(["zoom", "category"]).hits
     report = levels.level_quantiles_approx(spark, data_dir).collect()

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakemap.functions import grid
@@ -47,27 +49,29 @@ def sampled_level_scales(
     summed. They are read in the order of the draw, south row first, up to ``max_values``. Pixels are put in that
     order only if the drawn tiles rest on enough rows to pass the limit.
     """
-    zooms = range(base_zoom + 1)
-    base_tiles = base.withColumns(grid.tile_of_pixel()).groupBy("tx", "ty").count()
-    tiles = tile_ancestors(base_tiles, base_zoom, zooms).groupBy(*_TILE).agg(F.sum("count").alias("rows"))
-    level = Window.partitionBy("zoom")
-    draw_no = F.row_number().over(level.orderBy(F.xxhash64("name", F.lit(seed)), "name"))
-    named = tiles.withColumn("name", grid.tile_name(*_TILE))
-    ranked = named.withColumns({"draw_no": draw_no, "tiles": F.count("*").over(level)})
-    draw = ranked.where(F.col("draw_no") <= max_tiles).toArrow()
-    drawn = base.sparkSession.createDataFrame(draw)
-
-    per_zoom = zoomed_out(base.withColumn("zoom", F.explode(F.lit(list(zooms)))), base_zoom - F.col("zoom"))
+    spark, zooms = base.sparkSession, range(base_zoom + 1)
+    draw = _drawn_tiles(base, base_zoom, max_tiles, seed).toArrow().sort_by("draw_no")
+    by_zoom = [draw.filter(pc.field("zoom") == zoom).to_pydict() for zoom in zooms]
+
+    # A row is summed once, in the finest drawn tile above it. Coarser levels are then made of those sums.
+    finest = base.withColumn("finest", _finest_drawn_zoom(by_zoom)).where("finest IS NOT NULL")
+    sums = totals_of(zoomed_out(finest, base_zoom - F.col("finest")), "finest")
+    per_zoom = zoomed_out(sums.withColumn("zoom", F.expr("explode(sequence(0, finest))")), F.expr("finest - zoom"))
+    drawn = spark.createDataFrame(draw.select([*_TILE, "draw_no"]))
     under_drawn = per_zoom.withColumns(grid.tile_of_pixel()).join(F.broadcast(drawn), _TILE)
-    sample = totals_of(under_drawn, "zoom", "draw_no")
-    if max(draw.group_by("zoom").aggregate([("rows", "sum")])["rows_sum"].to_pylist(), default=0) > max_values:
+    sample = totals_of(under_drawn, "zoom", "draw_no", value="total")
+    if any(sum(level["rows"]) > max_values for level in by_zoom):
         sample = _first_pixels(sample, max_values)
     estimates = sample.groupBy("zoom").agg(
         F.count("*").alias("sample_size"), F.percentile("total", ROBUST_QUANTILE).alias("robust_max")
     )
-    names = F.sort_array(F.collect_list(F.struct("draw_no", "name")))["name"]
-    report = drawn.groupBy("zoom", "tiles").agg(names.alias("sample_tiles")).join(estimates, "zoom")
-    return _for_every_zoom(report, zooms, tiles=0, sample_tiles=[], sample_size=0, robust_max=EMPTY_SCALE)
+    listed = {
+        "zoom": pa.array(zooms, pa.int32()),
+        "tiles": pa.array([max(level["tiles"], default=0) for level in by_zoom], pa.int64()),
+        "sample_tiles": pa.array([level["name"] for level in by_zoom], pa.list_(pa.string())),
+    }
+    report = spark.createDataFrame(pa.table(listed)).join(F.broadcast(estimates), "zoom", "left")
+    return report.fillna({"sample_size": 0, "robust_max": EMPTY_SCALE})
 
 
 def stretch_limits(pixels: DataFrame, *by: str, value: str = "hits", accuracy: int = 2000) -> DataFrame:
@@ -79,6 +83,27 @@ def stretch_limits(pixels: DataFrame, *by: str, value: str = "hits", accuracy: i
     )
 
 
+def _drawn_tiles(base: DataFrame, base_zoom: int, max_tiles: int, seed: int) -> DataFrame:
+    """Up to ``max_tiles`` per zoom, with their ``draw_no``, the base ``rows`` under them and their zoom's ``tiles``."""
+    base_tiles = base.withColumns(grid.tile_of_pixel()).groupBy("tx", "ty").count()
+    tiles = tile_ancestors(base_tiles, base_zoom, range(base_zoom + 1))
+    tiles = tiles.groupBy(*_TILE).agg(F.sum("count").alias("rows")).withColumn("name", grid.tile_name(*_TILE))
+    level = Window.partitionBy("zoom")
+    draw_no = F.row_number().over(level.orderBy(F.xxhash64("name", F.lit(seed)), "name"))
+    ranked = tiles.withColumns({"draw_no": draw_no, "tiles": F.count("*").over(level)})
+    return ranked.where(F.col("draw_no") <= max_tiles)
+
+
+def _finest_drawn_zoom(by_zoom: list[dict[str, list]]) -> Column:
+    """The greatest zoom whose drawn ``tx`` and ``ty`` hold a pixel of the last zoom; null if there is none."""
+    cases = []
+    for depth, (zoom, level) in enumerate(reversed(list(enumerate(by_zoom)))):
+        side = grid.TILE_SIZE << depth
+        numbers = ", ".join(f"{(tx << zoom) + ty}L" for tx, ty in zip(level["tx"], level["ty"]))
+        cases.append(f"WHEN shiftleft(gx div {side}, {zoom}) + gy div {side} IN ({numbers or 'NULL'}) THEN {zoom}")
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
 def _first_pixels(drawn_pixels: DataFrame, count: int) -> DataFrame:
     """Each zoom's first ``count`` pixels in the order of the draw. Only the sizes of pixel rows are put in order."""
     row = ["zoom", "draw_no", "gy"]
