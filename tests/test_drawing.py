@@ -67,11 +67,12 @@ def test_hits_on_any_canvas_are_those_of_the_whole_line(spark, canvas):
     assert {(row.track_no, row.gx, row.gy): row.hits for row in drawn} == expected
 
 
-def test_a_line_across_the_world_at_zoom_14_is_exact_on_a_single_tile(spark):
-    canvas = Canvas(14, 9000, 4500, 9000, 4500)
+@pytest.mark.parametrize(("zoom", "tx"), [(14, 9000), (20, 1_000_000)])
+def test_a_line_across_the_world_at_a_deep_zoom_is_exact_on_a_single_tile(spark, zoom, tx):
+    canvas = Canvas(zoom, tx, tx // 2, tx, tx // 2)
     course = centres([(0, 0), (canvas.map_pixels - 2, canvas.map_pixels // 2 - 1)])
     hits = by_pixel(draw_counts(tracks_on_grid(spark, [course, course[::-1]], canvas.map_pixels), canvas), "hits")
-    assert hits == {(gx, (gx + 1) // 2): 2 for gx in range(9000 * 1024, 9001 * 1024)}
+    assert hits == {(gx, (gx + 1) // 2): 2 for gx in range(tx * 1024, (tx + 1) * 1024)}
 
 
 @pytest.mark.parametrize("width", [0.5, 1, 2, 3.5])

@@ -61,6 +61,13 @@ def test_summed_coverage_shuffles_whole_tracks_and_pixel_sums_but_no_segments(sp
     assert "record_id" not in by_pixel
 
 
+def test_both_measures_of_line_mass_share_one_scan_and_one_decoding(spark, odd_dir, plan_of):
+    report = ready_made_queries()["line_width_mass_report"](spark, odd_dir)
+    report.collect()
+    executed = plan_of(report).partition("== Initial Plan ==")[0]
+    assert [executed.count(kind) for kind in ("Scan parquet", "ArrowEvalPython", "ReusedExchange")] == [1, 1, 1]
+
+
 def test_shapes_are_decoded_once_and_only_after_attribute_filters(spark, sample_dir, plan_of):
     tracks = measured(inputs.tracks_with_attributes(spark, sample_dir, "raw_tracks"))
     plan = plan_of(tracks.where("vessel_id = 7 AND n_vertices > 9").select("xmin"))
