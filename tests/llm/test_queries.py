@@ -9,6 +9,7 @@ import pytest
 from tests.compare import assert_same_table, run_sql
 from tests.llm.test_byte_bpe import library_encoding
 from tests.llm.test_quality_rules import plain_statistics
+from tests.llm.test_sentence_pieces import library_processor
 from tests.llm.test_token_counts import library_counts
 from tests.llm.texts import by_id, words_of
 from wakemap.llm import queries, queries_sql
@@ -25,7 +26,9 @@ def quality(sample_dir) -> dict[int, int]:
     return {row["doc_id"]: row["quality"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "nearest_vectors", "near_duplicate_groups", "passage_removals"])
+@pytest.mark.parametrize(
+    "name", ["url_verdicts", "nearest_vectors", "near_duplicate_groups", "passage_removals", "benchmark_matches"]
+)
 def test_a_query_equals_its_sql(spark, sample_dir, name):
     expected = run_sql(getattr(queries_sql, name.upper()), sample_dir)
     assert_same_table(getattr(queries, name)(spark, sample_dir), expected)
@@ -40,6 +43,14 @@ def test_bpe_digests_are_those_of_the_library(spark, sample_dir, docs):
     assert by_id(queries.bpe_round_trip(spark, sample_dir), "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
 
+def test_piece_digests_are_those_of_the_library(spark, sample_dir, docs):
+    library, expected = library_processor(), []
+    for ids in library.encode([doc["text"] for doc in docs]):
+        parts = ",".join(map(str, ids)), library.decode(ids)
+        expected.append((len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in parts)))
+    assert by_id(queries.piece_round_trip(spark, sample_dir), "n_tokens", "ids_sha256", "decoded_sha256") == expected
+
+
 def test_token_counts_are_those_of_the_library(spark, sample_dir, docs):
     texts = [doc["text"] for doc in docs]
     expected = [(len(text.encode()), count, count > 512) for text, count in zip(texts, library_counts(texts))]

@@ -1,9 +1,10 @@
-"""The corpus operators wired to a folder with the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+"""The corpus operators wired to a folder's ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakemap.llm import byte_bpe, columns, mixing, vector_search
+from wakemap.llm import byte_bpe, columns, mixing, sentence_pieces, vector_search
+from wakemap.llm.lexical_search import search_documents
 from wakemap.llm.near_duplicates import find_near_duplicates
 from wakemap.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from wakemap.llm.quality_rules import judge_quality
@@ -24,6 +25,7 @@ URL_RULES = (
 )
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARDS = 8
@@ -37,13 +39,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests by which both directions can be audited."""
-    coded = byte_bpe.round_trip(_documents(spark, data_dir), vocabulary_path(RANKS_FILE))
-    return coded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return _digests(byte_bpe.round_trip(_documents(spark, data_dir), vocabulary_path(RANKS_FILE)))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +93,16 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode those again, with a digest of either result."""
+    return _digests(sentence_pieces.round_trip(_documents(spark, data_dir), vocabulary_path(PIECES_FILE)))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that BM25 ranks highest: where to look for contamination first."""
+    return search_documents(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), k=10)
+
+
 def corpus_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier that the folder's labels give, without those that are held out."""
     return fit_quality_model(_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~is_held_out()))
@@ -119,3 +125,12 @@ def weighted_mix(docs: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
+
+
+def _digests(coded: DataFrame) -> DataFrame:
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

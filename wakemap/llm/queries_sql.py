@@ -84,3 +84,28 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWER.format('text')}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id
+), corpus AS (
+    SELECT count(*) AS documents, sum(n) AS terms FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, documents
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(w * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * documents // terms))))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), corpus
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
