@@ -32,10 +32,11 @@ def read_paths(spark: SparkSession, schema: StructType | str, paths: list[str])
 def write_table(frame: DataFrame, folder: str, *partition_by: str, replace: bool = False, **options: str) -> DataFrame:
     """Write a table into a new folder, and return it as written.
 
-    ``replace`` is for a job's rerun over a subfolder that the job itself names, never for a caller's path.
+    ``replace`` is for a job's rerun over a subfolder that the job itself names, never for a caller's path. It replaces
+    all partitions, also in a session that is set to overwrite only those that get new rows.
     """
     mode = "overwrite" if replace else "errorifexists"
-    writer = frame.write.options(**options)
+    writer = frame.write.options(partitionOverwriteMode="static", **options)
     writer.parquet(folder, mode, partitionBy=list(partition_by) or None, compression=COMPRESSION)
     written = read_paths(frame.sparkSession, frame.schema, [folder])
     return written.select(*map(quoted, frame.columns)) if partition_by else written
