@@ -42,6 +42,11 @@ def by_pixel(frame: DataFrame, *values: str) -> dict:
     return pixels
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _normalised(table: pa.Table) -> pa.Table:
     table = pa.table({name: pc.cast(table[name], _plain(table[name].type)) for name in table.column_names})
     exact = [f.name for f in table.schema if not pa.types.is_floating(f.type) and not pa.types.is_list(f.type)]

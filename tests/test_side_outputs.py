@@ -58,7 +58,7 @@ def test_each_shard_has_an_extent_around_its_tracks(spark, tracks, tmp_path):
 def test_tracks_in_degrees_say_so_and_keep_their_attributes(spark, odd_dir, tmp_path):
     write_in_degrees(inputs.tracks_with_attributes(spark, odd_dir, "geo_tracks"), f"{tmp_path}/out")
     written = read_tracks(spark, f"{tmp_path}/out", assumed_crs=Crs.MERCATOR)
-    assert crs_of(written) is Crs.WGS84
+    assert crs_of(written) == Crs.WGS84
     assert set(written.columns) > set(odd_tables.SCHEMAS["geo_tracks"]) - {"shape", "shape_bbox"}
 
 

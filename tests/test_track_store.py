@@ -17,8 +17,10 @@ from tests.shapes import line, lines_of, multi
 from wakemap.canvas import Box
 from wakemap.functions.mercator import Crs
 from wakemap.operators.tracks import crs_of, measured, valid_in
+from wakemap.plans.export_tracks import write_vector_tiles
 from wakemap.plans.preprocess import preprocess
 from wakemap.queries import preprocessing, preprocessing_sql
+from wakemap.session import configured
 from wakemap.sources.geopackage import read_geopackage
 from wakemap.sources.track_store import TrackStore
 from wakemap.sources.tracks import read_tracks
@@ -41,7 +43,7 @@ def test_every_row_is_stored_or_quarantined_with_its_bytes_and_a_rerun_changes_n
 
     store = TrackStore(spark, str(tmp_path))
     assert_same_table(store.tracks(), first)
-    assert crs_of(store.tracks()) is Crs.MERCATOR
+    assert crs_of(store.tracks()) == Crs.MERCATOR
     assert set(first.column_names) >= set(odd_tables.SCHEMAS["raw_tracks"]) - {"shape"}
     rejected = store.quarantine().collect()
     assert sorted(first["record_id"].to_pylist() + [row.record_id for row in rejected]) == sorted(delivered)
@@ -49,6 +51,18 @@ def test_every_row_is_stored_or_quarantined_with_its_bytes_and_a_rerun_changes_n
     assert sum(row.tracks for row in store.extents().collect()) == first.num_rows
 
 
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_a_rerun_with_less_leaves_exactly_the_new_rows_in_any_session(spark, tmp_path, mode):
+    columns = {"id": range(40), "category": ["Cargo"] * 40, "shape": [line([(at, 1), (at, 2)]) for at in range(40)]}
+    source, target = write_parquet(tmp_path / "in.parquet", columns), str(tmp_path / "store")
+    with configured(spark, "spark.sql.sources.partitionOverwriteMode", mode):
+        for file_count, max_zoom in ((4, 1), (2, 0)):
+            store = preprocess(spark, source, target, file_count=file_count)
+            write_vector_tiles(read_tracks(spark, source), "id", max_zoom, str(tmp_path / "tiles"))
+    assert sorted(row.id for row in store.tracks().collect()) == list(range(40))
+    assert [path.name for path in (tmp_path / "tiles" / "tile_tracks").glob("zoom=*")] == ["zoom=0"]
+
+
 def test_a_folder_with_other_content_is_left_alone(spark, odd_dir, tmp_path):
     precious = write_parquet(tmp_path / "rows" / "precious.parquet", {"id": [1]})
     with pytest.raises(FileExistsError, match="neither empty nor a track store"):

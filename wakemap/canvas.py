@@ -28,6 +28,10 @@ class Box:
         if not (-180 <= self.west < self.east <= 180 and -90 <= self.south < self.north <= 90):
             raise ValueError(f"{self} needs west < east within ±180 and south < north within ±90")
 
+    def in_degrees(self) -> Rectangle:
+        """The box as a rectangle."""
+        return Rectangle(float(self.west), float(self.south), float(self.east), float(self.north))
+
     def in_metres(self) -> Rectangle:
         """The box projected in the same way as track vertices, so that a vertex on its edge stays there."""
         x, y = project(np.array([self.west, self.east], float), np.array([self.south, self.north], float))

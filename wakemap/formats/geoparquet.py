@@ -3,71 +3,126 @@
 import json
 import re
 from collections.abc import Iterable
+from typing import NamedTuple
 
+from wakemap.functions import systems
 from wakemap.functions.mercator import Crs
+from wakemap.functions.planar import EXTENT
+from wakemap.functions.projections import Conic, TransverseMercator
 
-# The names of the WKB types that tracks have.
+WKB = "WKB"
+# The names of the WKB types that tracks have, and the type that each native encoding holds.
 GEOMETRY_TYPES = {2: "LineString", 5: "MultiLineString"}
+NATIVE_TYPES = {"linestring": 2, "multilinestring": 5}
 
+# Names, codes and units of the parameters of projections, as in the EPSG registry.
+_CYLINDER_PARAMETERS = {
+    "origin_lat": ("Latitude of natural origin", 8801, "degree"),
+    "origin_lon": ("Longitude of natural origin", 8802, "degree"),
+    "scale": ("Scale factor at natural origin", 8805, "unity"),
+    "false_easting": ("False easting", 8806, "metre"),
+    "false_northing": ("False northing", 8807, "metre"),
+}
+_CONE_PARAMETERS = {
+    "origin_lat": ("Latitude of false origin", 8821, "degree"),
+    "origin_lon": ("Longitude of false origin", 8822, "degree"),
+    "first_parallel": ("Latitude of 1st standard parallel", 8823, "degree"),
+    "second_parallel": ("Latitude of 2nd standard parallel", 8824, "degree"),
+    "false_easting": ("Easting at false origin", 8826, "metre"),
+    "false_northing": ("Northing at false origin", 8827, "metre"),
+}
 
-def _epsg(code: int) -> dict:
-    return {"authority": "EPSG", "code": code}
 
+class Declaration(NamedTuple):
+    """What a file says of its geometry; all ``None`` for plain Parquet. ``covering`` names a column of extents."""
 
-def _axes(unit: str, *axes: tuple[str, str, str]) -> list[dict]:
-    return [{"name": name, "abbreviation": short, "direction": way, "unit": unit} for name, short, way in axes]
+    primary_column: str | None = None
+    encoding: str | None = None
+    crs: str | None = None
+    covering: str | None = None
+    bbox: list[float] | None = None
 
 
-# The EPSG definition of Web Mercator, as PROJJSON.
-_WEB_MERCATOR = {
-    "type": "ProjectedCRS",
-    "name": "WGS 84 / Pseudo-Mercator",
-    "base_crs": {
-        "name": "WGS 84",
-        "datum": {
-            "type": "GeodeticReferenceFrame",
-            "name": "World Geodetic System 1984",
-            "ellipsoid": {"name": "WGS 84", "semi_major_axis": 6378137, "inverse_flattening": 298.257223563},
-        },
-        "coordinate_system": {
-            "subtype": "ellipsoidal",
-            "axis": _axes("degree", ("Geodetic latitude", "Lat", "north"), ("Geodetic longitude", "Lon", "east")),
-        },
-        "id": _epsg(4326),
-    },
-    "conversion": {
-        "name": "Popular Visualisation Pseudo-Mercator",
-        "method": {"name": "Popular Visualisation Pseudo Mercator", "id": _epsg(1024)},
-        "parameters": [
-            {"name": "Latitude of natural origin", "value": 0, "unit": "degree", "id": _epsg(8801)},
-            {"name": "Longitude of natural origin", "value": 0, "unit": "degree", "id": _epsg(8802)},
-            {"name": "False easting", "value": 0, "unit": "metre", "id": _epsg(8806)},
-            {"name": "False northing", "value": 0, "unit": "metre", "id": _epsg(8807)},
-        ],
-    },
-    "coordinate_system": {
-        "subtype": "Cartesian",
-        "axis": _axes("metre", ("Easting", "X", "east"), ("Northing", "Y", "north")),
-    },
-    "id": _epsg(3857),
-}
+def column_entry(encoding: str, crs: Crs, covering: str | None = None) -> dict:
+    """What all files of a data set say alike of their geometry column."""
+    sides = {"covering": {"bbox": {side: [covering, side] for side in EXTENT}}} if covering else {}
+    return {"encoding": encoding, "crs": _definition(crs), **sides}
 
 
-def describe(column: str, wkb_types: Iterable[int], extent: Iterable[float]) -> str:
-    """The entry for a file whose WKB ``column`` is in Web Mercator."""
+def describe(column: str, entry: dict, wkb_types: Iterable[int], extent: Iterable[float]) -> str:
+    """The whole entry of a file, from its ``column_entry`` and the types and extent of its shapes."""
     types = sorted(GEOMETRY_TYPES[kind] for kind in wkb_types)
-    description = {"encoding": "WKB", "geometry_types": types, "crs": _WEB_MERCATOR, "bbox": list(extent)}
+    description = {**entry, "geometry_types": types, "bbox": list(extent)}
     return json.dumps({"version": "1.1.0", "primary_column": column, "columns": {column: description}})
 
 
-def declaration(entry: bytes | None) -> tuple[str | None, str | None, str | None, list[float] | None]:
-    """The primary column, its encoding, the name of its coordinate system and its extent, as far as stated."""
+def declaration(entry: bytes | None) -> Declaration:
+    """Read the entry of a file, if it has one."""
     if entry is None:
-        return None, None, None, None
+        return Declaration()
     geo = json.loads(entry)
     description = geo["columns"][geo["primary_column"]]
     system = _system_name(description.get("crs", Crs.CRS84.value))
-    return geo["primary_column"], description["encoding"], system, description.get("bbox")
+    covering, *_ = description.get("covering", {}).get("bbox", {}).get("xmin", [None])
+    return Declaration(geo["primary_column"], description["encoding"], system, covering, description.get("bbox"))
+
+
+def _definition(crs: Crs) -> dict:
+    """A coordinate system as PROJJSON."""
+    if crs.in_degrees:
+        return _geographic(systems.NAD83 if crs == Crs.NAD83 else systems.WGS84)
+    name, datum, projection = crs.projected or ("Pseudo-Mercator", systems.WGS84, None)
+    return {
+        "type": "ProjectedCRS",
+        "name": f"{datum.name} / {name}",
+        "base_crs": _geographic(datum),
+        "conversion": {"name": name, **_conversion(projection)},
+        "coordinate_system": {
+            "subtype": "Cartesian",
+            "axis": _axes("metre", ("Easting", "X", "east"), ("Northing", "Y", "north")),
+        },
+        "id": _epsg(int(crs.value.removeprefix("EPSG:"))),
+    }
+
+
+def _geographic(datum: systems.Datum) -> dict:
+    return {
+        "type": "GeographicCRS",
+        "name": datum.name,
+        "datum": {"type": "GeodeticReferenceFrame", "name": datum.full_name, "ellipsoid": datum.ellipsoid._asdict()},
+        "coordinate_system": {
+            "subtype": "ellipsoidal",
+            "axis": _axes("degree", ("Geodetic latitude", "Lat", "north"), ("Geodetic longitude", "Lon", "east")),
+        },
+        "id": _epsg(datum.code),
+    }
+
+
+def _conversion(projection: TransverseMercator | Conic | None) -> dict:
+    """The method and parameters of a projection; ``None`` is Web Mercator."""
+    match projection:
+        case Conic(equal_area=True):
+            method, code, known = "Albers Equal Area", 9822, _CONE_PARAMETERS
+        case Conic():
+            method, code, known = "Lambert Conic Conformal (2SP)", 9802, _CONE_PARAMETERS
+        case TransverseMercator():
+            method, code, known = "Transverse Mercator", 9807, _CYLINDER_PARAMETERS
+        case _:
+            method, code = "Popular Visualisation Pseudo Mercator", 1024
+            known = {key: entry for key, entry in _CYLINDER_PARAMETERS.items() if key != "scale"}
+    parameters = [
+        {"name": name, "value": getattr(projection, key, 0), "unit": unit, "id": _epsg(number)}
+        for key, (name, number, unit) in known.items()
+    ]
+    return {"method": {"name": method, "id": _epsg(code)}, "parameters": parameters}
+
+
+def _epsg(code: int) -> dict:
+    return {"authority": "EPSG", "code": code}
+
+
+def _axes(unit: str, *axes: tuple[str, str, str]) -> list[dict]:
+    return [{"name": name, "abbreviation": short, "direction": way, "unit": unit} for name, short, way in axes]
 
 
 def _system_name(definition: dict | str | None) -> str | None:

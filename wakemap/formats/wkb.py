@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 LINE_STRING = 2
 MULTI_LINE_STRING = 5
@@ -95,6 +96,33 @@ def encode(lines: Lines) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lines.lines_per_shape), buffers).cast(pa.binary())
 
 
+def without_unplaced(lines: Lines, reasons: pa.Array) -> tuple[Lines, pa.Array]:
+    """Reject the shapes with a vertex that is no longer finite, as one outside the domain of a projection is."""
+    shape_of_line = np.repeat(np.arange(len(reasons)), lines.lines_per_shape)
+    shape_of_vertex = np.repeat(shape_of_line, lines.vertices_per_line)
+    placed = np.ones(len(reasons), bool)
+    placed[shape_of_vertex[~(np.isfinite(lines.x) & np.isfinite(lines.y))]] = False
+    kept, sizes = placed[shape_of_vertex], lines.vertices_per_line[placed[shape_of_line]]
+    rest = Lines(lines.x[kept], lines.y[kept], sizes, lines.lines_per_shape * placed, lines.is_multi & placed)
+    return rest, pc.if_else(placed, reasons, REASONS[-1])
+
+
+def as_lists(lines: Lines) -> pa.Array:
+    """Shapes as lists of lines of vertices with ``x`` and ``y``; a shape without lines becomes null."""
+    points = pa.StructArray.from_arrays([lines.x, lines.y], ["x", "y"])
+    each_line = pa.ListArray.from_arrays(offsets_of(lines.vertices_per_line).astype(np.int32), points)
+    is_null = pa.array(lines.lines_per_shape == 0)
+    return pa.ListArray.from_arrays(offsets_of(lines.lines_per_shape).astype(np.int32), each_line, mask=is_null)
+
+
+def from_lists(shapes: pa.Array, is_multi: pa.Array) -> Lines:
+    """The inverse of ``as_lists``, for shapes that are valid or null."""
+    each_line, counts = shapes.flatten(), shapes.value_lengths().fill_null(0).to_numpy()
+    x, y = (axis.to_numpy() for axis in each_line.flatten().flatten())
+    multi = is_multi.fill_null(False).to_numpy(zero_copy_only=False) & (counts > 0)
+    return Lines(x, y, each_line.value_lengths().to_numpy(), counts, multi)
+
+
 def _locate_lines(raw, cursor, end, members, candidates) -> tuple[np.ndarray, np.ndarray]:
     """Step through the members of all candidate shapes at once.
 

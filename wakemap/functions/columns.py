@@ -1,5 +1,7 @@
 """Argument handling shared by the column functions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,19 @@ def evaluated_once(struct: Column) -> Column:
     Spark copies an ordinary expression into every filter on its result, but moves none past a generator.
     """
     return F.inline(F.array(struct))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often and inside however many lambdas it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def struct_of(**fields: Column) -> Column:
+    """A struct of named columns."""
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+
+def little_endian(number: Column, size: int) -> Column:
+    """A whole number that is not below 0, as ``size`` bytes with the lowest first."""
+    digits = F.lpad(F.hex(number), 2 * size, "0")
+    return F.unhex(F.concat(*(F.substring(digits, place, 2) for place in range(2 * size - 1, 0, -2))))

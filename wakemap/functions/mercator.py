@@ -4,36 +4,74 @@ Degrees in NAD83 and WGS84 are treated alike: the shift between them is far belo
 """
 
 import math
-from enum import Enum
+from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wakemap.functions.columns import Value, as_column
+from wakemap.functions.projections import Step
+from wakemap.functions.systems import PROJECTED_SYSTEMS, ProjectedSystem
 
 MAP_RADIUS_M = 6378137.0
 MEAN_EARTH_RADIUS_M = 6371000.0
 WORLD_M = 2 * math.pi * MAP_RADIUS_M
 MAX_LATITUDE = 85.0511287798
 
+# The EPSG definition of Web Mercator, as well-known text.
+WEB_MERCATOR_WKT = (
+    'PROJCS["WGS 84 / Pseudo-Mercator",GEOGCS["WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]],'
+    'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433]],PROJECTION["Popular_Visualisation_Pseudo_Mercator"],'
+    'PARAMETER["central_meridian",0],PARAMETER["false_easting",0],PARAMETER["false_northing",0],'
+    'UNIT["metre",1],AXIS["Easting",EAST],AXIS["Northing",NORTH],AUTHORITY["EPSG","3857"]]'
+)
 
-class Crs(Enum):
-    """The coordinate systems that tracks may come in."""
+_IN_DEGREES = ("EPSG:4269", "EPSG:4326", "OGC:CRS84")
+_WEB_MERCATOR = "EPSG:3857"
 
-    NAD83 = "EPSG:4269"
-    WGS84 = "EPSG:4326"
-    CRS84 = "OGC:CRS84"
-    MERCATOR = "EPSG:3857"
+
+@dataclass(frozen=True)
+class Crs:
+    """A coordinate system that tracks may come in: degrees, Web Mercator, or one of ``PROJECTED_SYSTEMS``."""
+
+    NAD83: ClassVar["Crs"]
+    WGS84: ClassVar["Crs"]
+    CRS84: ClassVar["Crs"]
+    MERCATOR: ClassVar["Crs"]
+
+    value: str
+
+    def __post_init__(self):
+        if not (self.in_degrees or self.projected or self.value == _WEB_MERCATOR):
+            raise ValueError(f"{self.value} is not in degrees, Web Mercator, a UTM zone or a known conic projection")
 
     @property
     def in_degrees(self) -> bool:
-        return self is not Crs.MERCATOR
+        return self.value in _IN_DEGREES
+
+    @property
+    def projected(self) -> ProjectedSystem | None:
+        """The definition of a system on the ellipsoid, which covers only a part of the Earth."""
+        return PROJECTED_SYSTEMS.get(self.value)
 
     @property
     def limits(self) -> tuple[float, float]:
         """The greatest absolute x and y of a valid vertex."""
-        return (180.0, 90.0) if self.in_degrees else (20037508.35, 20037508.35)
+        side = WORLD_M if self.projected else 20037508.35
+        return (180.0, 90.0) if self.in_degrees else (side, side)
+
+    def steps_to(self, target: "Crs") -> list[Step]:
+        """The conversion of coordinates into another system, by way of degrees."""
+        if self == target:
+            return []
+        inverse = self.projected.projection.inverse() if self.projected else [_from_map] * (not self.in_degrees)
+        forward = target.projected.projection.forward() if target.projected else [_onto_map] * (not target.in_degrees)
+        return inverse + forward
+
+
+Crs.NAD83, Crs.WGS84, Crs.CRS84, Crs.MERCATOR = map(Crs, (*_IN_DEGREES, _WEB_MERCATOR))
 
 
 def x_of(lon: Value) -> Column:
@@ -75,3 +113,11 @@ def project(lon: np.ndarray, lat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def unproject(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``lon_of`` and ``lat_of`` for coordinates that are already in arrays."""
     return np.degrees(x / MAP_RADIUS_M), np.degrees(np.arctan(np.exp(y / MAP_RADIUS_M)) * 2 - math.pi / 2)
+
+
+def _onto_map(m, lon, lat):
+    return project(lon, lat) if m is np else (x_of(lon), y_of(lat))
+
+
+def _from_map(m, x, y):
+    return unproject(x, y) if m is np else (lon_of(x), lat_of(y))

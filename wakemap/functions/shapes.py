@@ -13,8 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wakemap.formats import wkb
-from wakemap.functions import mercator
+from wakemap.functions.columns import little_endian
 from wakemap.functions.mercator import Crs
+from wakemap.functions.projections import convert_arrays
+
+LINE = "array<struct<x:double,y:double>>"
+LINES = f"array<{LINE}>"
 
 # What ``inspect`` measures of a shape, in the units of the target coordinate system.
 MEASURES = {
@@ -34,17 +38,18 @@ MEASURES = {
 Reader = Callable[[pa.Array], tuple[wkb.Lines, pa.Array]]
 
 
-def inspect(shape: str, source: Crs, target: Crs, *, rewrite: bool = False) -> Column:
+def inspect(shape: str, source: Crs, target: Crs, *, rewrite: bool = False, as_lists: bool = False) -> Column:
     """A struct with the ``reason`` why a shape is invalid, or else its ``MEASURES``.
 
-    With ``rewrite`` it also holds the shape itself in the target system, as ``geometry``.
+    With ``rewrite`` it also holds the shape itself in the target system, as ``geometry``: WKB, or ``as_lists``.
     """
     read = reader(source, target)
-    types = {"reason": "string", **MEASURES, **({"geometry": "binary"} if rewrite else {})}
+    write, written = (wkb.as_lists, LINES) if as_lists else (wkb.encode, "binary")
+    types = {"reason": "string", **MEASURES, **({"geometry": written} if rewrite else {})}
 
     def inspect_shapes(shapes: pa.Array) -> pa.Array:
         lines, reasons = read(shapes)
-        return struct_array(reason=reasons, **_measure(lines), **({"geometry": wkb.encode(lines)} if rewrite else {}))
+        return struct_array(reason=reasons, **_measure(lines), **({"geometry": write(lines)} if rewrite else {}))
 
     return F.arrow_udf(inspect_shapes, ", ".join(f"{name} {kind}" for name, kind in types.items()))(shape)
 
@@ -92,6 +97,15 @@ def course(shape: str, source: Crs, target: Crs) -> Column:
     return F.arrow_udf(shape_course, "xs array<double>, ys array<double>")(shape)
 
 
+def packed(lines: str, is_multi: Column) -> Column:
+    """Valid lists of lines as WKB."""
+
+    def pack_shapes(shapes: pa.Array, are_multi: pa.Array) -> pa.Array:
+        return wkb.encode(wkb.from_lists(shapes, are_multi))
+
+    return F.arrow_udf(pack_shapes, "binary")(lines, is_multi)
+
+
 def vertex_bytes(points: Column) -> Column:
     """An array of structs of two doubles, as the vertices of little-endian WKB."""
 
@@ -105,21 +119,20 @@ def vertex_bytes(points: Column) -> Column:
 
 def line_string(vertices: Column) -> Column:
     """The WKB LineString through the vertices of one or more joined ``vertex_bytes``."""
-    count = F.lpad(F.hex((F.length(vertices) / wkb.VERTEX_BYTES).cast("int")), 8, "0")
-    little_endian = F.concat(*(F.substring(count, place, 2) for place in (7, 5, 3, 1)))
-    return F.concat(F.lit(struct.pack("<BI", 1, wkb.LINE_STRING)), F.unhex(little_endian), vertices)
+    count = little_endian((F.length(vertices) / wkb.VERTEX_BYTES).cast("int"), 4)
+    return F.concat(F.lit(struct.pack("<BI", 1, wkb.LINE_STRING)), count, vertices)
 
 
 def reader(source: Crs, target: Crs) -> Reader:
     """A task-side function that validates shapes in ``source`` and returns their lines in ``target``."""
-    limits = source.limits
-    same_units = source.in_degrees == target.in_degrees
-    convert = mercator.project if source.in_degrees else mercator.unproject
+    limits, steps = source.limits, source.steps_to(target)
+    has_domain = bool(source.projected or target.projected)
 
     def read(shapes: pa.Array) -> tuple[wkb.Lines, pa.Array]:
         lines, reasons = wkb.decode(shapes, *limits)
-        x, y = (lines.x, lines.y) if same_units else convert(lines.x, lines.y)
-        return lines._replace(x=x, y=y), reasons
+        x, y = convert_arrays(lines.x, lines.y, steps)
+        lines = lines._replace(x=x, y=y)
+        return wkb.without_unplaced(lines, reasons) if has_domain else (lines, reasons)
 
     return read
 

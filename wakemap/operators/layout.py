@@ -2,11 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from wakemap.functions import grid
 from wakemap.functions.planar import joint_extent
 from wakemap.operators.numbering import numbered
 from wakemap.operators.pyramid import siblings, tile_ancestors
+from wakemap.operators.tracks import GEOMETRY
+from wakemap.sources.tables import quoted, spare_name
 
 
 def curve_position(zoom: int = grid.MAX_ZOOM) -> Column:
@@ -15,6 +18,19 @@ def curve_position(zoom: int = grid.MAX_ZOOM) -> Column:
     return grid.morton(grid.cell_x(F.expr("(xmin + xmax) / 2"), tiles), grid.cell_y(F.expr("(ymin + ymax) / 2"), tiles))
 
 
+def along_curve(tracks: DataFrame, position: Column, file_count: int | None = None) -> DataFrame:
+    """Arrange tracks for writing, in sorted ranges of their ``position`` that Spark sizes unless told their number.
+
+    A hash of the row breaks ties, so that one crowded berth is divided over several ranges.
+    """
+    light = (field for field in tracks.drop(GEOMETRY).schema if isinstance(field.dataType, AtomicType))
+    tie_break = F.xxhash64(*(quoted(field.name) for field in light))
+    keys = {spare_name(tracks, "curve_position"): position, spare_name(tracks, "tie_break"): tie_break}
+    keyed = tracks.withColumns(keys)
+    ranges = keyed.repartitionByRange(file_count, *keys) if file_count else keyed.repartitionByRange(*keys)
+    return ranges.sortWithinPartitions(*keys).drop(*keys)
+
+
 def extents_by(tracks: DataFrame, group: Column | str) -> DataFrame:
     """``tracks``, ``vertices`` and the joint extent of each group of measured tracks."""
     return tracks.groupBy(group).agg(

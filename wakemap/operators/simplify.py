@@ -9,7 +9,7 @@ from wakemap.formats import wkb
 from wakemap.functions import shapes
 from wakemap.functions.columns import evaluated_once
 from wakemap.functions.mercator import Crs
-from wakemap.operators.tracks import GEOMETRY, crs_of, with_crs
+from wakemap.operators.tracks import GEOMETRY, as_wkb, crs_of, with_crs
 
 
 def simplified(tracks: DataFrame, tolerance_m: float) -> DataFrame:
@@ -18,6 +18,7 @@ def simplified(tracks: DataFrame, tolerance_m: float) -> DataFrame:
     ``kept_vertex_nos`` tells which vertex of its original line each remaining one was. A track is
     simplified within its own row, so nothing is shuffled.
     """
+    tracks = as_wkb(tracks)
     read = shapes.reader(crs_of(tracks), Crs.MERCATOR)
 
     def simplify_shapes(geometry: pa.Array) -> pa.Array:

@@ -1,25 +1,43 @@
 """Track frames and their unfolding into measures, vertices and segments.
 
-A track frame has a WKB column ``geometry`` whose field metadata names its coordinate system, next to
-any attributes. The metadata survives filters, joins and Parquet, so operators accept tracks in degrees
-or metres alike, and invalid shapes simply yield no rows. Attributes named like a measure are measured anew.
+A track frame has a column ``geometry`` whose field metadata names its coordinate system and encoding, next to any
+attributes. Shapes are WKB, or else lists of lines, which never leave the JVM. The metadata survives filters, joins and
+Parquet, so operators accept all systems and encodings alike, and invalid shapes simply yield no rows. Attributes named
+like a measure are measured anew.
 """
 
+from types import ModuleType
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from wakemap.functions import mercator, shapes
+from wakemap.canvas import Box
+from wakemap.formats.geoparquet import WKB
+from wakemap.functions import line_lists, mercator, shapes
 from wakemap.functions.columns import evaluated_once
 from wakemap.functions.mercator import Crs
-from wakemap.functions.planar import Rectangle, Segment, joint_extent, touches
+from wakemap.functions.planar import Rectangle, Segment, joint_extent, overlaps, touches
 from wakemap.session import task_count
 
 GEOMETRY = "geometry"
 
 
-def with_crs(tracks: DataFrame, crs: Crs) -> DataFrame:
-    """Declare which coordinate system the geometry is in."""
-    return tracks.withMetadata(GEOMETRY, {"encoding": "WKB", "crs": crs.value})
+def with_crs(tracks: DataFrame, crs: Crs, encoding: str = WKB) -> DataFrame:
+    """Declare which coordinate system the geometry is in. A ``linestring`` is a list of one line."""
+    return tracks.withMetadata(GEOMETRY, {"encoding": encoding, "crs": crs.value})
+
+
+def encoding_of(tracks: DataFrame) -> str:
+    """``WKB``, ``linestring`` or ``multilinestring``."""
+    return tracks.schema[GEOMETRY].metadata.get("encoding", WKB)
+
+
+def is_multi(tracks: DataFrame) -> Column:
+    """Whether a valid track is a MultiLineString, even if of a single line."""
+    if (encoding := encoding_of(tracks)) != WKB:
+        return F.lit(encoding == "multilinestring")
+    return F.expr(f"substring({GEOMETRY}, 2, 4) IN (X'05000000', X'00000005')")
 
 
 def crs_of(tracks: DataFrame) -> Crs:
@@ -32,7 +50,7 @@ def crs_of(tracks: DataFrame) -> Crs:
 
 def inspected(tracks: DataFrame, crs: Crs = Crs.MERCATOR) -> DataFrame:
     """Add to every row the ``reason`` why it is invalid, or else its sizes, extent and ends, by default in metres."""
-    return _with_fields(tracks, shapes.inspect(GEOMETRY, crs_of(tracks), crs))
+    return _with_fields(tracks, _functions(tracks).inspect(GEOMETRY, crs_of(tracks), crs))
 
 
 def measured(tracks: DataFrame, crs: Crs = Crs.MERCATOR) -> DataFrame:
@@ -40,40 +58,71 @@ def measured(tracks: DataFrame, crs: Crs = Crs.MERCATOR) -> DataFrame:
     return inspected(tracks, crs).where("reason IS NULL").drop("reason")
 
 
+def not_outside(tracks: DataFrame, box: Box) -> DataFrame:
+    """The whole tracks whose extent in degrees meets a box, edges included, and the invalid rows, which have none."""
+    stays = F.col("reason").isNotNull() | overlaps(Rectangle(), box.in_degrees())
+    return inspected(tracks, Crs.WGS84).where(stays).drop("reason", *shapes.MEASURES)
+
+
 def invalid_shapes(tracks: DataFrame) -> DataFrame:
-    """The rows that are no valid tracks, with the ``reason`` and their unchanged bytes as ``rejected_shape``."""
-    invalid = inspected(tracks).where("reason IS NOT NULL").drop(*shapes.MEASURES)
-    return invalid.withMetadata(GEOMETRY, {}).withColumnRenamed(GEOMETRY, "rejected_shape")
+    """The rows that are no valid tracks, with the ``reason`` and their ``rejected_shape``."""
+    return as_rejected(inspected(tracks).where("reason IS NOT NULL").drop(*shapes.MEASURES))
+
+
+def as_rejected(rows: DataFrame) -> DataFrame:
+    """Turn the geometry into ``rejected_shape``: its unchanged bytes, or the JSON of nested lists."""
+    plain = rows.drop("rejected_shape").withColumn(GEOMETRY, _bytes_of(rows, GEOMETRY)).withMetadata(GEOMETRY, {})
+    return plain.withColumnRenamed(GEOMETRY, "rejected_shape")
 
 
-def reprojected(tracks: DataFrame, target: Crs = Crs.MERCATOR) -> DataFrame:
-    """Like ``inspected``, with geometry and measures in ``target``. Invalid bytes move to ``rejected_shape``."""
-    source = tracks.drop("rejected_shape").withColumnRenamed(GEOMETRY, "rejected_shape")
-    converted = _with_fields(source, shapes.inspect("rejected_shape", crs_of(tracks), target, rewrite=True))
-    rejected_shape = F.when(F.col("reason").isNotNull(), F.col("rejected_shape"))
-    return with_crs(converted.withColumn("rejected_shape", rejected_shape), target)
+def reprojected(tracks: DataFrame, target: Crs = Crs.MERCATOR, *, as_lists: bool = False) -> DataFrame:
+    """Like ``inspected``, with geometry and measures in ``target``. Invalid shapes move to ``rejected_shape``.
 
+    The encoding stays, unless WKB is to be unpacked ``as_lists``, after which no operator needs Python for it.
+    """
+    source, encoding = tracks.drop("rejected_shape").withColumnRenamed(GEOMETRY, "rejected_shape"), encoding_of(tracks)
+    if encoding == WKB:
+        findings = shapes.inspect("rejected_shape", crs_of(tracks), target, rewrite=True, as_lists=as_lists)
+        encoding = "multilinestring" if as_lists else WKB
+    else:
+        findings = line_lists.inspect("rejected_shape", crs_of(tracks), target, rewrite=True)
+    rejected_shape = F.when(F.col("reason").isNotNull(), _bytes_of(source, "rejected_shape"))
+    return with_crs(_with_fields(source, findings).withColumn("rejected_shape", rejected_shape), target, encoding)
 
-def valid_in(tracks: DataFrame, target: Crs = Crs.MERCATOR) -> DataFrame:
+
+def valid_in(tracks: DataFrame, target: Crs = Crs.MERCATOR, *, as_lists: bool = False) -> DataFrame:
     """The valid tracks with geometry and measures in ``target``."""
-    return reprojected(tracks, target).where("reason IS NULL").drop("reason", "rejected_shape")
+    return reprojected(tracks, target, as_lists=as_lists).where("reason IS NULL").drop("reason", "rejected_shape")
+
+
+def as_wkb(tracks: DataFrame) -> DataFrame:
+    """WKB as it is, or else the valid tracks packed into it."""
+    if encoding_of(tracks) == WKB:
+        return tracks
+    valid = measured(tracks, crs_of(tracks)).drop(*shapes.MEASURES)
+    return with_crs(valid.withColumn(GEOMETRY, shapes.packed(GEOMETRY, is_multi(tracks))), crs_of(tracks))
 
 
 def vertices(tracks: DataFrame, crs: Crs = Crs.MERCATOR) -> DataFrame:
     """One row per vertex: the track's attributes, ``line_no``, ``vertex_no``, ``x`` and ``y``."""
-    return tracks.select("*", F.inline(shapes.vertices(GEOMETRY, crs_of(tracks), crs))).drop(GEOMETRY)
+    return tracks.select("*", F.inline(_functions(tracks).vertices(GEOMETRY, crs_of(tracks), crs))).drop(GEOMETRY)
 
 
 def segments(tracks: DataFrame, crs: Crs = Crs.MERCATOR) -> DataFrame:
     """One row per segment: the track's attributes, ``line_no``, ``segment_no``, both ends and ``opens_line``."""
-    unfolded = tracks.select("*", F.inline(shapes.segments(GEOMETRY, crs_of(tracks), crs)))
+    unfolded = tracks.select("*", F.inline(_functions(tracks).segments(GEOMETRY, crs_of(tracks), crs)))
     return unfolded.drop(GEOMETRY).withColumn("opens_line", F.expr("segment_no = 0"))
 
 
+def courses(tracks: DataFrame) -> DataFrame:
+    """The valid tracks with their vertices in metres as the arrays ``xs`` and ``ys``, with NaN before each line."""
+    course = _functions(tracks).course(GEOMETRY, crs_of(tracks), Crs.MERCATOR)
+    return tracks.select("*", evaluated_once(course)).drop(GEOMETRY).where("size(xs) > 0")
+
+
 def segments_by_track(tracks: DataFrame, track_key: str) -> DataFrame:
     """Unnumbered ``segments`` in metres, partitioned by track. Tracks are shuffled whole and unfold afterwards."""
-    courses = tracks.select("*", evaluated_once(shapes.course(GEOMETRY, crs_of(tracks), Crs.MERCATOR))).drop(GEOMETRY)
-    dealt = courses.where("size(xs) > 0").repartition(task_count(tracks.sparkSession), track_key)
+    dealt = courses(tracks).repartition(task_count(tracks.sparkSession), track_key)
     starts = {"before": "xs, 1", "x0": "xs, 2", "y0": "ys, 2", "x1": "xs, 3", "y1": "ys, 3"}
     shifted = (F.expr(f"slice({start}, size(xs) - 2)").alias(name) for name, start in starts.items())
     unfolded = dealt.select("*", F.inline(F.arrays_zip(*shifted))).where("NOT isnan(x0 + x1)")
@@ -97,7 +146,7 @@ def ground_segments(tracks: DataFrame) -> DataFrame:
 def touching(tracks: DataFrame, area: Rectangle) -> DataFrame:
     """The whole tracks with a point of a segment in an area given in metres, edges included."""
     meets = F.exists(
-        shapes.segments(GEOMETRY, crs_of(tracks), Crs.MERCATOR),
+        _functions(tracks).segments(GEOMETRY, crs_of(tracks), Crs.MERCATOR),
         lambda segment: touches(Segment(*(segment[end] for end in Segment())), area),
     )
     return tracks.where(meets)
@@ -116,5 +165,13 @@ def total_bounds(tracks: DataFrame) -> DataFrame:
     )
 
 
+def _functions(tracks: DataFrame) -> ModuleType:
+    return shapes if encoding_of(tracks) == WKB else line_lists
+
+
+def _bytes_of(rows: DataFrame, name: str) -> Column:
+    return (F.col(name) if isinstance(rows.schema[name].dataType, AtomicType) else F.to_json(name)).cast("binary")
+
+
 def _with_fields(tracks: DataFrame, findings: Column) -> DataFrame:
     return tracks.drop("reason", *shapes.MEASURES).select("*", evaluated_once(findings))

@@ -1,15 +1,21 @@
 """Jobs that hand tracks on to other tools."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.formats import mvt
+from wakemap.functions import shapes
 from wakemap.functions.mercator import Crs
-from wakemap.operators.layout import balanced_shards, extents_by
-from wakemap.operators.tracks import valid_in
+from wakemap.operators.layout import along_curve, balanced_shards, curve_position, extents_by
+from wakemap.operators.tracks import GEOMETRY, as_wkb, is_multi, measured, reprojected, valid_in, with_crs
 from wakemap.operators.vector_tiles import LAYER, TILE, tracks_by_tile, vector_tiles, walks
+from wakemap.sources import files
 from wakemap.sources.file_sink import publish_files
-from wakemap.sources.tables import clustered, write_table
+from wakemap.sources.geoparquet import EXTENTS_SCHEMA, UNPACKED, bound_for_wkb, write_partitions
+from wakemap.sources.scratch import materialise
+from wakemap.sources.tables import clustered, read_paths, spare_name, write_table
 
 _NAMES_IN_DEGREES = {
     "xmin": "west",
@@ -25,7 +31,39 @@ _NAMES_IN_DEGREES = {
 
 def write_in_degrees(tracks: DataFrame, target: str) -> DataFrame:
     """Write and return the valid tracks as WKB in longitude and latitude, with their attributes, box and ends."""
-    return write_table(valid_in(tracks, Crs.WGS84).withColumnsRenamed(_NAMES_IN_DEGREES).drop("planar_length"), target)
+    in_degrees = valid_in(as_wkb(tracks), Crs.WGS84)
+    return write_table(in_degrees.withColumnsRenamed(_NAMES_IN_DEGREES).drop("planar_length"), target)
+
+
+def export_geoparquet(tracks: DataFrame, target: str, crs: Crs | Column, *, native: bool = False) -> DataFrame:
+    """Write the valid tracks into a new folder as GeoParquet 1.1, and return the name and extent of each file.
+
+    ``crs`` is one system, or a column that names each track's own, such as its UTM zone; every file holds a single
+    one. Shapes are WKB, or with ``native`` coordinate lists, in which case the two types of shapes get files of their
+    own. Nearby tracks share row groups, which readers can skip by the covering column ``geometry_bbox``. A track that
+    lies outside the domain of its system stops the job.
+    """
+    spark = tracks.sparkSession
+    if files.list_names(spark, target):
+        raise FileExistsError(f"{target} is not empty")
+    system, multi, position = (spare_name(tracks, name) for name in ("system", "multi", "position"))
+    kind = {system: F.lit(crs.value) if isinstance(crs, Crs) else crs, multi: is_multi(tracks) & F.lit(native)}
+    valid = measured(tracks.withColumns(kind)).withColumn(position, curve_position()).drop(*shapes.MEASURES)
+    valid = materialise(valid.hint("rebalance", *kind), "exported-tracks", *kind)
+
+    kinds, written = valid.select(*kind).distinct().collect(), [read_paths(spark, EXTENTS_SCHEMA, [])]
+    if not kinds:
+        # Without tracks, one empty file still tells readers the columns.
+        bound_for_wkb(valid).drop(*kind, position, UNPACKED).write.parquet(target, mode="append")
+    for name, are_multi in kinds:
+        own = valid.where((F.col(system) == name) & (F.col(multi) == are_multi)).drop(*kind)
+        converted = reprojected(along_curve(own, F.col(position)).drop(position), Crs(name), as_lists=native)
+        is_placed = F.assert_true(F.col("reason").isNull(), f"a track lies outside the domain of {name}").isNull()
+        converted = converted.where(is_placed).drop("reason", "rejected_shape")
+        encoding = "multilinestring" if are_multi else "linestring"
+        encoded = with_crs(converted, Crs(name), encoding) if native else bound_for_wkb(converted)
+        written.append(write_partitions(encoded, target, f"{GEOMETRY}_bbox", stem=f"set-{len(written):03}"))
+    return materialise(reduce(DataFrame.union, written), "exported-files")
 
 
 def write_shards(tracks: DataFrame, track_key: str, shards: int, target: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakemap.functions import grid
-from wakemap.functions.mercator import WORLD_M
+from wakemap.functions.mercator import WEB_MERCATOR_WKT, WORLD_M
 from wakemap.operators.joins import table_join
 from wakemap.operators.numbering import numbered
 from wakemap.session import task_count
@@ -30,14 +30,6 @@ CHUNK_PX = 256
 NAMES_PER_CHUNK = 1024
 COORDINATES_PER_CHUNK = 65_536
 
-# The EPSG definition of Web Mercator, as well-known text.
-_WEB_MERCATOR = (
-    'PROJCS["WGS 84 / Pseudo-Mercator",GEOGCS["WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]],'
-    'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433]],PROJECTION["Popular_Visualisation_Pseudo_Mercator"],'
-    'PARAMETER["central_meridian",0],PARAMETER["false_easting",0],PARAMETER["false_northing",0],'
-    'UNIT["metre",1],AXIS["Easting",EAST],AXIS["Northing",NORTH],AUTHORITY["EPSG","3857"]]'
-)
-
 
 def export_zarr(run: RunFolder, zoom: int, chunk_px: int = CHUNK_PX) -> DataFrame:
     """Write a level to ``zarr/zoom_Z.zarr`` in its run folder, and return one row per chunk of values.
@@ -120,5 +112,5 @@ def _metadata(bands: int, side: int, chunk_px: int, dtype: str) -> dict[str, dic
         meaning = {"standard_name": f"projection_{axis}_coordinate", "units": "m"}
         add(axis, {axis: (side, min(side, COORDINATES_PER_CHUNK))}, "<f8", meaning)
     transform = " ".join(map(str, (-WORLD_M / 2, WORLD_M / side, 0, WORLD_M / 2, 0, -WORLD_M / side)))
-    add("spatial_ref", {}, "<i8", {"crs_wkt": _WEB_MERCATOR, "GeoTransform": transform}, fill_value=0)
+    add("spatial_ref", {}, "<i8", {"crs_wkt": WEB_MERCATOR_WKT, "GeoTransform": transform}, fill_value=0)
     return metadata

@@ -6,13 +6,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakemap.canvas import Box
 from wakemap.functions.mercator import Crs
 from wakemap.operators.tracks import crs_of
 from wakemap.sources import files
 from wakemap.sources.package_table import KNOWN_SYSTEMS, package_features
 from wakemap.sources.scratch import materialise
 from wakemap.sources.track_store import TrackStore
-from wakemap.sources.tracks import as_tracks, read_track_sets
+from wakemap.sources.tracks import Delivery, as_tracks, read_delivery
 
 log = logging.getLogger(__name__)
 
@@ -22,19 +23,24 @@ def preprocess(
     source: str,
     target: str,
     *,
+    box: Box | None = None,
     assumed_crs: Crs = Crs.NAD83,
     first_files: int | None = None,
     file_count: int | None = None,
 ) -> TrackStore:
     """Validate, project and spatially order the tracks at ``source`` into a store at ``target``.
 
-    Invalid rows are quarantined with a reason and never stop the job. A rerun replaces the store, and
-    any other content of ``target`` is refused. ``assumed_crs`` is for input that declares no coordinate
-    system, ``first_files`` limits a trial run, and ``file_count`` fixes the number of output files.
+    Every file is read in the encoding and coordinate system that it declares. Invalid rows, and all rows of files in
+    unknown systems, are quarantined with a reason and never stop the job. A rerun replaces the store, and any other
+    content of ``target`` is refused.
+
+    With a ``box``, only tracks whose extent meets it are kept, and those whole. ``assumed_crs`` is for input that
+    declares no system, ``first_files`` limits a trial run, and ``file_count`` fixes the number of output files.
     ``source`` may itself be a store, which is how one that a stream has filled is put in spatial order.
     """
     store = _store_apart_from(spark, target, source)
-    store.write(*_track_sets(spark, source, assumed_crs, first_files), file_count=file_count)
+    track_sets, rejected = _delivery(spark, source, assumed_crs, first_files, box)
+    store.write(*track_sets, file_count=file_count, rejected=rejected)
     return store
 
 
@@ -46,11 +52,11 @@ def preprocess_together(
     Each file is read in the system that it declares. Plain WKB is in degrees, unless ``assumed_crs`` says
     otherwise for its input.
     """
-    store, track_sets = _store_apart_from(spark, target, *sources.values()), []
+    store, together = _store_apart_from(spark, target, *sources.values()), Delivery([], [])
     for name, path in sources.items():
-        own_sets = _track_sets(spark, path, (assumed_crs or {}).get(name, Crs.NAD83))
-        track_sets += [tracks.withColumn("table_name", F.lit(name)) for tracks in own_sets]
-    store.write(*track_sets)
+        for frames, own in zip(together, _delivery(spark, path, (assumed_crs or {}).get(name, Crs.NAD83)), strict=True):
+            frames.extend(rows.withColumn("table_name", F.lit(name)) for rows in own)
+    store.write(*together.track_sets, rejected=together.rejected)
     return store
 
 
@@ -63,15 +69,21 @@ def preprocess_packages(spark: SparkSession, source: str, target: str) -> TrackS
     features = materialise(package_features(spark.read.parquet(source)), "features")
     sound = features.where("reason IS NULL")
     track_sets = [as_tracks(sound.where(f"source_epsg = {code}"), crs=Crs(f"EPSG:{code}")) for code in KNOWN_SYSTEMS]
-    store.write(*track_sets, rejected=features.where("reason IS NOT NULL").withColumnRenamed("shape", "rejected_shape"))
+    rejected = features.where("reason IS NOT NULL").withColumnRenamed("shape", "rejected_shape")
+    store.write(*track_sets, rejected=[rejected])
     return store
 
 
-def _track_sets(spark: SparkSession, source: str, assumed_crs: Crs, first_files: int | None = None) -> list[DataFrame]:
-    earlier = TrackStore(spark, source)
-    track_sets = [earlier.tracks()] if earlier.exists() else read_track_sets(spark, source, assumed_crs, first_files)
-    log.info("preprocessing %s (%s)", source, ", ".join(crs_of(tracks).value for tracks in track_sets))
-    return track_sets
+def _delivery(
+    spark: SparkSession, source: str, assumed_crs: Crs, first_files: int | None = None, box: Box | None = None
+) -> Delivery:
+    if (earlier := TrackStore(spark, source)).exists():
+        return Delivery([earlier.tracks(near=box.in_metres() if box else None)], [])
+    delivery = read_delivery(spark, source, assumed_crs, first_files, box)
+    log.info("preprocessing %s (%s)", source, ", ".join(crs_of(tracks).value for tracks in delivery.track_sets))
+    if delivery.rejected:
+        log.warning("some files of %s are in unknown systems or hold no lines; see the quarantine", source)
+    return delivery
 
 
 def _store_apart_from(spark: SparkSession, target: str, *sources: str) -> TrackStore:

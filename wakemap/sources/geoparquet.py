@@ -11,66 +11,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wakemap.formats.geoparquet import declaration, describe
-from wakemap.functions.columns import evaluated_once
+from wakemap.formats import wkb
+from wakemap.formats.geoparquet import NATIVE_TYPES, WKB, Declaration, column_entry, declaration, describe
+from wakemap.functions import shapes
+from wakemap.functions.columns import evaluated_once, struct_of
 from wakemap.functions.planar import EXTENT
-from wakemap.operators.tracks import GEOMETRY
+from wakemap.operators.tracks import GEOMETRY, crs_of, encoding_of, is_multi, with_crs
 from wakemap.sources import files
 from wakemap.sources.files import arrow_path, whole_file
 from wakemap.sources.tables import COMPRESSION
 
 EXTENTS_SCHEMA = "file string, tracks bigint, vertices bigint, xmin double, ymin double, xmax double, ymax double"
+UNPACKED = "unpacked_geometry"
 
-_TEXT = pa.string()
-_DECLARATION = pa.struct({"primary_column": _TEXT, "encoding": _TEXT, "crs": _TEXT, "bbox": pa.list_(pa.float64())})
+_DECLARATION = pa.struct(dict.fromkeys(Declaration._fields, pa.string()) | {"bbox": pa.list_(pa.float64())})
+_COMBINE = {"tracks": "sum", "vertices": "sum", "xmin": "min", "ymin": "min", "xmax": "max", "ymax": "max"}
 
 
-def declaration_of(uri: str) -> tuple:
-    """What the footer of one Parquet file declares; all ``None`` for plain Parquet."""
+def declaration_of(uri: str) -> Declaration:
+    """What the footer of one Parquet file declares."""
     system, path = arrow_path(uri)
     return declaration((pq.read_metadata(path, filesystem=system).metadata or {}).get(b"geo"))
 
 
 def declarations(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``primary_column``, ``encoding``, ``crs`` and ``bbox`` that each ``file_path`` under the paths declares."""
+    """Each ``file_path`` under the paths with the fields of its ``Declaration``."""
 
     @F.arrow_udf(from_arrow_type(_DECLARATION))
     def read_footers(uris: pa.Array) -> pa.Array:
-        return pa.array(list(map(declaration_of, uris.to_pylist())), _DECLARATION)
+        return pa.array([declaration_of(uri)._asdict() for uri in uris.to_pylist()], _DECLARATION)
 
     listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
     return listing.select("file_path", evaluated_once(read_footers("file_path")))
 
 
-def write_partitions(tracks: DataFrame, folder: str) -> DataFrame:
-    """One row with the extent of each partition of valid, projected tracks, whose evaluation writes it as a file.
+def bound_for_wkb(tracks: DataFrame) -> DataFrame:
+    """Rows that ``write_partitions`` stores as WKB. Nested lists wait in ``UNPACKED`` until the writer packs them."""
+    if encoding_of(tracks) == WKB:
+        return tracks
+    waiting = tracks.withColumn(UNPACKED, struct_of(lines=F.col(GEOMETRY), is_multi=is_multi(tracks)))
+    return with_crs(waiting.withColumn(GEOMETRY, F.lit(None).cast("binary")), crs_of(tracks))
 
-    A file is named after its partition and appears by a rename, so a repeated task only replaces it.
-    """
-    uri, names = files.uri_of(tracks.sparkSession, folder), tracks.columns
-    combine = {"tracks": "sum", "vertices": "sum", "xmin": "min", "ymin": "min", "xmax": "max", "ymax": "max"}
 
-    def summed(rows: pa.Table) -> dict:
-        return {name: pc.call_function(function, [rows[name]]).as_py() for name, function in combine.items()}
+def write_partitions(tracks: DataFrame, folder: str, covering: str | None = None, stem: str = "part") -> DataFrame:
+    """One row with the extent of each partition of valid, measured tracks, whose evaluation writes it as a file.
+
+    Files have the tracks' own coordinate system and encoding. With a ``covering``, a column of that name holds each
+    extent in place of the measures. A file is named after its partition and appears by a rename, so a repeated task
+    only replaces it.
+    """
+    encoding = encoding_of(tracks)
+    entry = column_entry(encoding, crs_of(tracks), covering)
+    rows = tracks.withColumn(covering, F.struct(*EXTENT)) if covering else tracks
+    rows = rows.withColumn(GEOMETRY, F.col(GEOMETRY)[0]) if encoding == "linestring" else rows
+    uri, names = files.uri_of(rows.sparkSession, folder), rows.columns
+    stored = rows.drop(UNPACKED, *(shapes.MEASURES if covering else ())).columns
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = (batch.rename_columns(names) for batch in batches if batch.num_rows)
+        batches = (_packed(batch.rename_columns(names)) for batch in batches if batch.num_rows)
         if (first := next(batches, None)) is None:
             return
         system, root = arrow_path(uri)
-        file, parts, types = f"part-{TaskContext.get().partitionId():06}.parquet", [], set()
+        file, parts, types = f"{stem}-{TaskContext.get().partitionId():06}.parquet", [], set()
         with (
             whole_file(system, f"{root}/{file}") as stream,
-            pq.ParquetWriter(stream, first.schema, compression=COMPRESSION, store_schema=False) as writer,
+            pq.ParquetWriter(stream, first.select(stored).schema, compression=COMPRESSION, store_schema=False) as out,
         ):
             for batch in itertools.chain([first], batches):
-                writer.write_batch(batch)
+                out.write_batch(batch.select(stored))
                 sizes = {"tracks": pa.repeat(1, batch.num_rows), "vertices": batch["n_vertices"]}
-                parts.append(summed(pa.table(sizes | {side: batch[side] for side in EXTENT})))
-                types.update(map(ord, pc.binary_slice(batch[GEOMETRY], 1, 2).unique().to_pylist()))
-            whole = summed(pa.Table.from_pylist(parts))
-            writer.add_key_value_metadata({"geo": describe(GEOMETRY, types, map(whole.get, EXTENT))})
+                parts.append(_summed(pa.table(sizes | {side: batch[side] for side in EXTENT})))
+                types.update(_types_of(batch[GEOMETRY], encoding))
+            whole = _summed(pa.Table.from_pylist(parts))
+            out.add_key_value_metadata({"geo": describe(GEOMETRY, entry, types, map(whole.get, EXTENT))})
         yield pa.RecordBatch.from_pylist([{"file": file, **whole}])
 
     # Spark cannot hand columns with a dot in their name to Python.
-    return tracks.toDF(*(f"column_{place}" for place in range(len(names)))).mapInArrow(write, EXTENTS_SCHEMA)
+    return rows.toDF(*(f"column_{place}" for place in range(len(names)))).mapInArrow(write, EXTENTS_SCHEMA)
+
+
+def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    if UNPACKED not in batch.column_names:
+        return batch
+    packed = wkb.encode(wkb.from_lists(*batch[UNPACKED].flatten()))
+    return batch.set_column(batch.column_names.index(GEOMETRY), GEOMETRY, pc.coalesce(batch[GEOMETRY], packed))
+
+
+def _types_of(geometry: pa.Array, encoding: str) -> list[int]:
+    if encoding != WKB:
+        return [NATIVE_TYPES[encoding]]
+    return [ord(kind) for kind in pc.binary_slice(geometry, 1, 2).unique().to_pylist()]
+
+
+def _summed(rows: pa.Table) -> dict:
+    return {name: pc.call_function(function, [rows[name]]).as_py() for name, function in _COMBINE.items()}

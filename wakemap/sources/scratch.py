@@ -20,7 +20,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialise(frame: DataFrame, purpose: str) -> DataFrame:
+def materialise(frame: DataFrame, purpose: str, *partition_by: str, **options: str) -> DataFrame:
     """Cut a frame's lineage by writing it as a table that lasts until the application ends.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns, and tells the planner its
@@ -29,7 +29,7 @@ def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """
     folder = new_folder(frame.sparkSession, purpose)
     with configured(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        written = write_table(frame, folder)
+        written = write_table(frame, folder, *partition_by, **options)
     files.remove_own_folder(frame.sparkSession, folder, at_exit=True)
     return written
 

@@ -7,23 +7,24 @@
 """
 
 import logging
+from collections.abc import Iterable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import StructType
 
 from wakemap.functions import planar, shapes
 from wakemap.functions.mercator import Crs
 from wakemap.functions.planar import Rectangle
 from wakemap.operators.joins import lookup_join
-from wakemap.operators.layout import curve_position, extents_by
-from wakemap.operators.tracks import GEOMETRY, reprojected
+from wakemap.operators.layout import along_curve, curve_position, extents_by
+from wakemap.operators.tracks import GEOMETRY, reprojected, with_crs
 from wakemap.sources import files
-from wakemap.sources.geoparquet import EXTENTS_SCHEMA, declarations, write_partitions
+from wakemap.sources.geoparquet import EXTENTS_SCHEMA, UNPACKED, bound_for_wkb, declarations, write_partitions
 from wakemap.sources.scratch import materialise
-from wakemap.sources.tables import COMPRESSION, quoted, read_paths, write_table
+from wakemap.sources.tables import COMPRESSION, read_paths, write_table
 
 log = logging.getLogger(__name__)
 
@@ -43,30 +44,24 @@ class TrackStore:
         """Whether the folder is a track store, finished or not."""
         return files.exists(self.spark, f"{self.path}/store.json")
 
-    def write(self, *track_sets: DataFrame, file_count: int | None = None, rejected: DataFrame | None = None) -> None:
-        """Validate, project and order track frames in any coordinate systems, replacing what the store held.
+    def write(self, *track_sets: DataFrame, file_count: int | None = None, rejected: Iterable[DataFrame] = ()) -> None:
+        """Validate, project and order track frames in any systems and encodings, replacing what the store held.
 
-        Files are ranges of the Z-order curve, sized by Spark unless ``file_count`` is given. A hash of
-        the row breaks ties, so that one crowded berth is divided over several files. Rows that were ``rejected``
-        earlier, with a ``reason``, join the quarantine.
+        Files are ranges of the Z-order curve, sized by Spark unless ``file_count`` is given. Rows that were
+        ``rejected`` earlier, with a ``reason``, join the quarantine.
         """
+        track_sets = track_sets or [with_crs(read_paths(self.spark, f"{GEOMETRY} binary", []), Crs.MERCATOR)]
         checked = [*map(_with_outcome, track_sets)]
-        if rejected is not None:
-            checked.append(rejected.withColumn("outcome", F.lit("quarantined")))
+        checked += [rows.drop(*shapes.MEASURES).withColumn("outcome", F.lit("quarantined")) for rows in rejected]
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), checked)
-        self._describe(rows, complete=False)
+        self._describe(rows.drop(UNPACKED), complete=False)
         # Finding the ranges takes a pass of its own, which must not decode every shape again.
         rows = materialise(rows, "projected-tracks")
-        write_table(rows.where("outcome = 'quarantined'"), f"{self.path}/rows", "outcome", replace=True)
-
-        valid = _as_tracks(rows.where("outcome = 'stored'"))
-        light = (field for field in valid.drop(GEOMETRY).schema if isinstance(field.dataType, AtomicType))
-        keys = {"curve_position": curve_position(), "tie_break": F.xxhash64(*(quoted(field.name) for field in light))}
-        keyed = valid.withColumns(keys)
-        ranges = keyed.repartitionByRange(file_count, *keys) if file_count else keyed.repartitionByRange(*keys)
-        extents = write_partitions(ranges.sortWithinPartitions(*keys).drop(*keys), self.data_set)
-        write_table(extents, f"{self.path}/extents", replace=True)
-        self._describe(rows, complete=True)
+        write_table(rows.where("outcome = 'quarantined'").drop(UNPACKED), f"{self.path}/rows", "outcome", replace=True)
+
+        ordered = along_curve(_as_tracks(rows.where("outcome = 'stored'")), curve_position(), file_count)
+        write_table(write_partitions(ordered, self.data_set), f"{self.path}/extents", replace=True)
+        self._describe(rows.drop(UNPACKED), complete=True)
 
     def append_stream(self, tracks: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once, to the tracks or to the quarantine."""
@@ -128,7 +123,8 @@ class TrackStore:
 
 
 def _with_outcome(tracks: DataFrame) -> DataFrame:
-    return reprojected(tracks).withColumn("outcome", F.expr("if(reason IS NULL, 'stored', 'quarantined')"))
+    outcome = F.expr("if(reason IS NULL, 'stored', 'quarantined')")
+    return bound_for_wkb(reprojected(tracks)).withColumn("outcome", outcome)
 
 
 def _as_tracks(rows: DataFrame) -> DataFrame:

@@ -1,21 +1,40 @@
-"""Reading delivered tracks: plain Parquet with WKB in degrees, GeoParquet or GeoPackage."""
+"""Reading delivered tracks: plain Parquet with WKB, GeoParquet with WKB or native coordinate lists, or GeoPackage."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructField
 
+from wakemap.canvas import Box
+from wakemap.formats.geoparquet import WKB
 from wakemap.functions.mercator import Crs
-from wakemap.operators.tracks import GEOMETRY, with_crs
-from wakemap.sources import files
-from wakemap.sources.geopackage import read_geopackage
-from wakemap.sources.geoparquet import declaration_of, declarations
-from wakemap.sources.scratch import materialise
-from wakemap.sources.tables import spare_name
+from wakemap.functions.planar import EXTENT
+from wakemap.functions.shapes import LINE, LINES
+from wakemap.operators.tracks import GEOMETRY, as_rejected, not_outside, with_crs
+from wakemap.sources.file_sets import FileSet, file_sets
+from wakemap.sources.tables import quoted
 
 SHAPE_COLUMNS = ("shape", GEOMETRY)
 
-# Up to this many footers are read on the spot, which is quicker than starting tasks.
-FEW_FILES = 16
+_COLUMN_TYPES = {WKB: "binary", "linestring": LINE, "multilinestring": LINES}
+# Allows for the rounding of whoever projected a delivery.
+_COVERING_MARGIN_M = 1.0
+
+
+class Delivery(NamedTuple):
+    """A track frame per kind of readable file, and the rows of other files with ``reason`` and ``rejected_shape``."""
+
+    track_sets: list[DataFrame]
+    rejected: list[DataFrame]
+
+
+class UnreadableFiles(ValueError):
+    """Files whose footers declare what no track can be read from."""
+
+    def __init__(self, reason: str, message: str):
+        super().__init__(message)
+        self.reason = reason
 
 
 def read_tracks(
@@ -31,65 +50,89 @@ def read_tracks(
 def read_track_sets(
     spark: SparkSession, path: str, assumed_crs: Crs = Crs.NAD83, first_files: int | None = None
 ) -> list[DataFrame]:
-    """A Parquet file or folder, or a ``.gpkg`` file, as one track frame per coordinate system that its files declare.
+    """A Parquet file or folder, or a ``.gpkg`` file, as one track frame per system and encoding that its files declare.
 
-    ``assumed_crs`` applies only to files that declare none.
+    ``assumed_crs`` applies only to files that declare none. Files of unknown systems or other shapes are refused.
     For a trial run, ``first_files`` reads only that many of a folder's files or subfolders, by name.
     """
-    if path.lower().endswith(".gpkg"):
-        frame, column, crs = read_geopackage(spark, path)
-        return [_as_declared(frame, column, "WKB", crs, assumed_crs)]
-    entries = [] if first_files is None else _first_entries(spark, path, first_files)
-    reader, paths = (spark.read.option("basePath", path), entries) if entries else (spark.read, [path])
-    frame = reader.parquet(*paths)
-    names = frame._jdf.inputFiles()
-    if len(names) <= FEW_FILES and len(kinds := {declaration_of(uri)[:3] for uri in names}) == 1:
-        return [_as_declared(frame, *kinds.pop(), assumed_crs)]
-
-    declared = materialise(declarations(spark, paths).drop("bbox"), "footers")
-    kinds = declared.drop("file_path").distinct().collect()
-    if len(kinds) == 1:
-        return [_as_declared(frame, *kinds[0], assumed_crs)]
-    frame = reader.option("mergeSchema", "true").parquet(*paths)
-    origin, sets = spare_name(frame, "file_path"), []
-    for kind in kinds:
-        own_files = declared
-        for name, value in kind.asDict().items():
-            own_files = own_files.where(F.col(name).eqNullSafe(value))
-        rows = frame.withColumn(origin, F.col("_metadata.file_path"))
-        rows = rows.join(own_files.select("file_path").toDF(origin), origin, "semi").drop(origin)
-        sets.append(_as_declared(rows, *kind, assumed_crs))
-    return sets
+    return [_as_declared(file_set, assumed_crs) for file_set in file_sets(spark, path, first_files)]
+
+
+def read_delivery(
+    spark: SparkSession, path: str, assumed_crs: Crs = Crs.NAD83, first_files: int | None = None, box: Box | None = None
+) -> Delivery:
+    """``read_track_sets`` that sets unreadable files aside, and can leave out tracks whose extent misses a ``box``.
+
+    Where files in degrees or Web Mercator have a covering column, Parquet skips the row groups that it puts outside
+    the box. Invalid rows are kept, unless their covering puts them outside as well.
+    """
+    delivery = Delivery([], [])
+    for file_set in file_sets(spark, path, first_files):
+        try:
+            delivery.track_sets.append(_as_declared(file_set, assumed_crs, box))
+        except UnreadableFiles as refusal:
+            rows, declared = file_set
+            named = _with_geometry(rows.drop(declared.covering or ""), _shape_field(rows, declared.primary_column))
+            delivery.rejected.append(as_rejected(named).withColumn("reason", F.lit(refusal.reason)))
+    return delivery
 
 
 def as_tracks(
-    frame: DataFrame, column: str | None = None, crs: Crs | None = None, assumed_crs: Crs = Crs.NAD83
+    frame: DataFrame,
+    column: str | None = None,
+    crs: Crs | None = None,
+    assumed_crs: Crs = Crs.NAD83,
+    encoding: str = WKB,
 ) -> DataFrame:
-    """Rename the WKB column to ``geometry``, declare its coordinate system and keep all attributes.
+    """Rename the column of shapes to ``geometry``, declare its coordinate system and keep all attributes.
 
     A converter's bounding-box column is dropped: extents are always measured from the vertices.
     """
+    shape = _shape_field(frame, column)
+    if encoding == WKB and not isinstance(shape.dataType, BinaryType):
+        raise ValueError(f"tracks need a binary WKB column {shape.name}; found {frame.schema.simpleString()}")
+    if (found := shape.dataType.simpleString()) != _COLUMN_TYPES.get(encoding):
+        raise UnreadableFiles("other_type", f"tracks are two-dimensional lines, not {encoding} of type {found}")
+    tracks = _with_geometry(frame, shape)
+    if encoding == "linestring":
+        tracks = tracks.withColumn(GEOMETRY, F.when(F.col(GEOMETRY).isNotNull(), F.array(GEOMETRY)))
+    return with_crs(tracks, crs or Crs(shape.metadata.get("crs", assumed_crs.value)), encoding)
+
+
+def _shape_field(frame: DataFrame, column: str | None) -> StructField:
     fields = {field.name.lower(): field for field in frame.schema}
     wanted = (column.lower(),) if column else SHAPE_COLUMNS
-    shape = next((fields[name] for name in wanted if name in fields), None)
-    if shape is None or not isinstance(shape.dataType, BinaryType):
-        raise ValueError(f"tracks need a binary WKB column {' or '.join(wanted)}; found {frame.schema.simpleString()}")
-    displaced = [] if shape.name.lower() == GEOMETRY else [GEOMETRY]
-    renamed = frame.drop(f"{shape.name}_bbox", *displaced).withColumnRenamed(shape.name, GEOMETRY)
-    return with_crs(renamed, crs or Crs(shape.metadata.get("crs", assumed_crs.value)))
+    if shape := next((fields[name] for name in wanted if name in fields), None):
+        return shape
+    raise ValueError(f"tracks need a binary WKB column {' or '.join(wanted)}; found {frame.schema.simpleString()}")
 
 
-def _first_entries(spark: SparkSession, path: str, count: int) -> list[str]:
-    if count < 1:
-        raise ValueError(f"a trial run needs at least one file, not {count}")
-    return [f"{path}/{name}" for name in files.list_names(spark, path)[:count]]
-
-
-def _as_declared(
-    frame: DataFrame, column: str | None, encoding: str | None, crs: str | None, assumed: Crs
-) -> DataFrame:
-    if (encoding or "WKB").upper() != "WKB":
-        raise ValueError(f"only WKB geometry can be read, not {encoding}")
-    if crs not in (None, *(known := [system.value for system in Crs])):
-        raise ValueError(f"tracks in {crs} must first be converted to one of {known}")
-    return as_tracks(frame, column, Crs(crs) if crs else None, assumed)
+def _with_geometry(frame: DataFrame, shape: StructField) -> DataFrame:
+    displaced = [] if shape.name.lower() == GEOMETRY else [GEOMETRY]
+    return frame.drop(f"{shape.name}_bbox", *displaced).withColumnRenamed(shape.name, GEOMETRY)
+
+
+def _as_declared(file_set: FileSet, assumed: Crs, box: Box | None = None) -> DataFrame:
+    rows, (column, encoding, system, covering, _) = file_set
+    try:
+        crs = Crs(system) if system else None
+    except ValueError as unknown:
+        raise UnreadableFiles("unknown_system", str(unknown)) from unknown
+    if covering and box and crs and not crs.projected:
+        rows = rows.where(_may_meet(F.col(quoted(covering)), box, crs))
+    encoding = WKB if (encoding or WKB).upper() == WKB else encoding
+    tracks = as_tracks(rows.drop(covering) if covering else rows, column, crs, assumed, encoding)
+    return not_outside(tracks, box) if box else tracks
+
+
+def _may_meet(covering: Column, box: Box, crs: Crs) -> Column:
+    """A filter that Parquet can answer from its statistics. A side that is not given rules nothing out."""
+    area = box.in_degrees() if crs.in_degrees else box.in_metres()
+    margin = 0.0 if crs.in_degrees else _COVERING_MARGIN_M
+    xmin, ymin, xmax, ymax = (covering[side] for side in EXTENT)
+    return (
+        (xmin.isNull() | (xmin <= area.xmax + margin))
+        & (ymin.isNull() | (ymin <= area.ymax + margin))
+        & (xmax.isNull() | (xmax >= area.xmin - margin))
+        & (ymax.isNull() | (ymax >= area.ymin - margin))
+    )
