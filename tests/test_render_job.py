@@ -2,22 +2,27 @@
 
 import json
 import re
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, plan_of
 from wakemap.canvas import Box
+from wakemap.functions.mercator import Crs
 from wakemap.operators import coverage, raster
+from wakemap.operators.tracks import touching
 from wakemap.palettes import DEFAULT_PALETTE, PALETTES, Palette
 from wakemap.plans import render as job
+from wakemap.plans.export_tracks import export_geoparquet
 from wakemap.plans.preprocess import preprocess
 from wakemap.settings import Settings, palette_of, preset
 from wakemap.sources import tables
 from wakemap.sources.count_store import CountStore
 from wakemap.sources.run_folder import RunFolder
+from wakemap.sources.tracks import read_tracks
 
 COAST = Box(-95, 25, -70, 45)
 
@@ -144,10 +149,22 @@ def test_a_render_with_the_shipped_settings_keeps_what_it_finished(spark, store,
     assert_same_table(stored(run), job.draw(spark, shipped, shipped.canvas).toArrow())
 
 
-def test_large_input_that_is_no_store_is_put_in_order_first(spark, store, settings, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(job, "MAX_UNORDERED_BYTES", 0)
-    run = job.render(spark, replace(settings, input_file=f"{odd_dir}/raw_tracks.parquet"), str(tmp_path))
+def test_input_that_is_no_store_is_decoded_once_and_drawn_without_python(spark, store, settings, odd_dir, tmp_path):
+    plain = replace(settings, input_file=f"{odd_dir}/raw_tracks.parquet")
+    run = job.render(spark, plain, str(tmp_path))
     assert_same_table(stored(run), raster.draw_counts(store.tracks(), settings.canvas).toArrow())
+    assert not re.search("Python|Arrow", plan_of(job.draw(spark, plain, plain.canvas)))
+
+
+def test_a_small_folder_of_mixed_systems_and_encodings_renders_like_its_store(spark, settings, odd_dir, tmp_path):
+    folder, raw = tmp_path / "mixed", read_tracks(spark, f"{odd_dir}/raw_tracks.parquet")
+    export_geoparquet(touching(raw, Box(-75, 40, -73, 41).in_metres()), str(folder), Crs("EPSG:32618"), native=True)
+    for name in ("raw_tracks", "geo_tracks"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", folder)
+    mixed = replace(settings, input_file=str(folder), category_column="vessel_group")
+    ordered = replace(mixed, input_file=preprocess(spark, str(folder), str(tmp_path / "store")).path)
+    run = job.render(spark, mixed, str(tmp_path))
+    assert_same_table(stored(run), job.draw(spark, ordered, ordered.canvas).toArrow())
 
 
 def test_a_finished_run_can_be_extended_to_a_wider_box(spark, store, settings, tmp_path):

@@ -2,8 +2,12 @@
 
 import logging
 import math
-from dataclasses import replace
+from collections import deque
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,23 +17,27 @@ from wakemap.functions.columns import category_of
 from wakemap.functions.mercator import WORLD_M, Crs
 from wakemap.functions.planar import Rectangle, overlaps
 from wakemap.operators import coverage, raster
-from wakemap.operators.tracks import GEOMETRY, crs_of
-from wakemap.plans.preprocess import preprocess
+from wakemap.operators.layout import curve_position
+from wakemap.operators.tracks import GEOMETRY, crs_of, valid_in
 from wakemap.settings import Settings, read_config
-from wakemap.sources import files
+from wakemap.sources.hull_store import HullStore
 from wakemap.sources.run_folder import RunFolder
-from wakemap.sources.scratch import materialise, new_folder
+from wakemap.sources.scratch import materialise
 from wakemap.sources.tables import quoted, spread
 from wakemap.sources.track_store import TrackStore
-from wakemap.sources.tracks import read_tracks
+from wakemap.sources.tracks import read_track_sets
 
 log = logging.getLogger(__name__)
 
 LONG_TRACK_PX = 20_000
 VERTICES_PER_STRIP = 50_000_000
 MIN_STRIPS, MAX_STRIPS = 2, 256
-# Input that is no store is read whole for each strip, which only pays up to this size.
-MAX_UNORDERED_BYTES = 256 << 20
+# The next strip fills the cores that the last tasks of this one leave idle.
+STRIPS_AT_ONCE = 2
+TRACKS_PER_PAGE = 1000
+
+# Gives all valid, projected and measured tracks, or those whose extent meets a rectangle.
+TrackSource = Callable[[Rectangle | None], DataFrame]
 
 
 def render_from_file(spark: SparkSession, settings_file: str, output_dir: str, **overrides) -> RunFolder:
@@ -56,12 +64,13 @@ def resume(spark: SparkSession, run_dir: str, *, box: Box | None = None) -> RunF
     return run
 
 
-def draw(spark: SparkSession, settings: Settings, canvas: Canvas) -> DataFrame:
+def draw(spark: SparkSession, settings: Settings, canvas: Canvas, source: TrackSource | None = None) -> DataFrame:
     """The pixels of one part of the map, reading only tracks that can reach it."""
-    tracks = _tracks_near(spark, settings, canvas)
-    if (crs := crs_of(tracks)) is not Crs.MERCATOR:
-        log.warning("%s is in %s, not Web Mercator; projecting it while drawing", settings.input_file, crs.value)
-    label = next((name for name in tracks.columns if name.lower() == (settings.category_column or "").lower()), None)
+    source = source or track_source(spark, settings)
+    # Tracks that jump across the ocean share files, and each draws thousands of times the usual pixels.
+    is_long = F.col("planar_length") > LONG_TRACK_PX * WORLD_M / canvas.map_pixels
+    tracks = spread(source(canvas.in_metres(margin_px=coverage.reach_px(settings.line_width))), is_long)
+    label = _label_of(tracks, settings)
     if settings.category_column and not label:
         log.warning("the tracks have no column %r; drawing them as one band", settings.category_column)
     bands = {"category": category_of(quoted(label))} if label else {}
@@ -76,31 +85,59 @@ def draw(spark: SparkSession, settings: Settings, canvas: Canvas) -> DataFrame:
     return coverage.draw_summed_coverage(keyed, canvas, settings.line_width, "track_no", *bands)
 
 
+def track_source(spark: SparkSession, settings: Settings) -> TrackSource:
+    """The tracks of the settings' input.
+
+    Input that is no store is decoded and projected once, whatever its size, systems and encodings. Each task sorts its
+    own tracks along the Z-order curve, so that a strip skips most pages of the result.
+    """
+    for store in (TrackStore(spark, settings.input_file), HullStore(spark, settings.input_file)):
+        if store.exists():
+            return store.tracks
+    decoded = []
+    for tracks in read_track_sets(spark, settings.input_file, settings.assumed_crs):
+        if (crs := crs_of(tracks)) != Crs.MERCATOR:
+            log.warning("%s is in %s, not Web Mercator; projecting it first", settings.input_file, crs.value)
+        labels = [F.col(quoted(label)).cast("string").alias(label)] if (label := _label_of(tracks, settings)) else []
+        decoded.append(valid_in(tracks.select(GEOMETRY, *labels), as_lists=True))
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), decoded)
+    small_pages = {"parquet.page.row.count.limit": str(TRACKS_PER_PAGE)}
+    table = materialise(together.sortWithinPartitions(curve_position()), "decoded-tracks", **small_pages)
+    return lambda near: table if near is None else table.where(overlaps(Rectangle(), near))
+
+
 def draw_unfinished(run: RunFolder, settings: Settings) -> None:
-    """Draw and commit, strip by strip, all of the settings' canvas that the run has not finished."""
-    settings, pending = _planned(run.spark, settings)
-    for finished in run.finished_areas(settings.zoom):
-        pending = [rest for area in pending for rest in area.without(finished)]
-    for place, area in enumerate(pending, start=1):
-        log.info("%s: drawing part %d of %d, %d tiles", run.path, place, len(pending), area.tiles)
-        run.finish_area(area, draw(run.spark, settings, area))
-
-
-def _planned(spark: SparkSession, settings: Settings) -> tuple[Settings, list[Canvas]]:
-    """The settings to draw with, and the strips. Large input that is no store becomes one, to be decoded only once."""
-    store = TrackStore(spark, settings.input_file)
-    if not store.exists():
-        if files.size_of(spark, settings.input_file) <= MAX_UNORDERED_BYTES:
-            return settings, settings.canvas.strips(settings.strips or MIN_STRIPS)
-        store = preprocess(spark, settings.input_file, new_folder(spark, "tracks"), assumed_crs=settings.assumed_crs)
-        files.remove_own_folder(spark, store.path, at_exit=True)
-    strips = settings.canvas.strips(settings.strips) if settings.strips else _even_strips(store, settings.canvas)
-    return replace(settings, input_file=store.path), strips
-
-
-def _even_strips(store: TrackStore, canvas: Canvas) -> list[Canvas]:
+    """Draw all of the settings' canvas that the run has not finished, and commit it strip by strip."""
+    spark, canvas = run.spark, settings.canvas
+    source, finished = track_source(spark, settings), run.finished_areas(settings.zoom)
+    pending = canvas.strips(settings.strips) if settings.strips else _even_strips(source(None), canvas)
+    for done in finished:
+        pending = [rest for area in pending for rest in area.without(done)]
+
+    def commit_first(under_way: deque) -> None:
+        writing, area, number = under_way.popleft()
+        writing.result()
+        run.commit_area(area, number)
+
+    with ThreadPoolExecutor(STRIPS_AT_ONCE) as pool:
+        under_way = deque()
+        for number, area in enumerate(pending, start=len(finished)):
+            log.info("%s: drawing part %d of %d, %d tiles", run.path, number + 1, len(finished + pending), area.tiles)
+            write = inheritable_thread_target(spark)(run.write_area)
+            under_way.append((pool.submit(write, area, number, draw(spark, settings, area, source)), area, number))
+            if len(under_way) == STRIPS_AT_ONCE:
+                commit_first(under_way)
+        while under_way:
+            commit_first(under_way)
+
+
+def _label_of(tracks: DataFrame, settings: Settings) -> str | None:
+    return next((name for name in tracks.columns if name.lower() == (settings.category_column or "").lower()), None)
+
+
+def _even_strips(tracks: DataFrame, canvas: Canvas) -> list[Canvas]:
     """Strips with about equally many ends of tracks each, so that every one reads its own few files."""
-    ends = store.tracks().where(overlaps(Rectangle(), canvas.in_metres()))
+    ends = tracks.where(overlaps(Rectangle(), canvas.in_metres()))
     ends = ends.selectExpr("n_vertices", "stack(2, start_x, start_y, end_x, end_y) AS (x, y)")
     across = grid.tiles_across(canvas.zoom)
     tx, ty = grid.cell_x("x", across), grid.cell_y("y", across)
@@ -115,12 +152,3 @@ def _even_strips(store: TrackStore, canvas: Canvas) -> list[Canvas]:
             starts = (places[MAX_STRIPS * strip // count] for strip in range(1, count))
             return canvas.cut(axis, (max(start, places[0] + 1) for start in starts))
     return canvas.strips(count)
-
-
-def _tracks_near(spark: SparkSession, settings: Settings, canvas: Canvas) -> DataFrame:
-    store = TrackStore(spark, settings.input_file)
-    if not store.exists():
-        return spread(read_tracks(spark, settings.input_file, settings.assumed_crs))
-    # Tracks that jump across the ocean share files, and each draws thousands of times the usual pixels.
-    is_long = F.col("planar_length") > LONG_TRACK_PX * WORLD_M / canvas.map_pixels
-    return spread(store.tracks(near=canvas.in_metres(margin_px=coverage.reach_px(settings.line_width))), is_long)

@@ -3,6 +3,7 @@
     zoom=6/part-*.parquet                a level written in one go
     zoom=7/strip-00000/part-*.parquet    a rendered level, strip by strip
     zoom=7/strip-00000/_committed.json   written last; a strip without it is not read
+    _pending.json                        levels whose sums have yet to be confirmed, and that are not read either
 
 Empty pixels and tiles take no space, and counts are 64-bit so that sums down to zoom 0 fit.
 """
@@ -20,6 +21,7 @@ from wakemap.sources.tables import COMPRESSION, read_paths, write_table
 STRIPE_PX = 128
 
 _MARKER = "_committed.json"
+_PENDING = "_pending.json"
 
 
 def value_of(pixels: DataFrame) -> str:
@@ -32,10 +34,10 @@ def bands_of(pixels: DataFrame) -> list[str]:
     return [name for name in pixels.columns if name == "category"]
 
 
-def as_bands(pixels: DataFrame) -> DataFrame:
+def as_bands(pixels: DataFrame, *kept: str) -> DataFrame:
     """Pixels as ``category`` and ``value``; those without categories are a single band, named after their value."""
     category = F.col("category") if "category" in pixels.columns else F.lit(value_of(pixels))
-    return pixels.select("gx", "gy", category.alias("category"), F.col(value_of(pixels)).alias("value"))
+    return pixels.select(*kept, "gx", "gy", category.alias("category"), F.col(value_of(pixels)).alias("value"))
 
 
 def by_tile(pixels: DataFrame, tile_size: int, *first: str) -> DataFrame:
@@ -60,11 +62,18 @@ class CountStore:
 
     def zooms(self) -> list[int]:
         """The levels that the store holds."""
-        return sorted(int(name.removeprefix("zoom=")) for name in files.list_names(self.spark, self.path, "zoom=*"))
-
-    def read(self, *zooms: int) -> DataFrame:
-        """The given levels, or all of them, without listing or opening any other."""
-        folders = [folder for zoom in zooms or self.zooms() for folder in self._readable_folders(zoom)]
+        written = {int(name.removeprefix("zoom=")) for name in files.list_names(self.spark, self.path, "zoom=*")}
+        return sorted(written - self._pending())
+
+    @property
+    def schema(self) -> StructType:
+        """The columns that ``read`` gives."""
+        return self._schema or self.read().schema
+
+    def read(self, *zooms: int, pending: bool = False) -> DataFrame:
+        """The given levels, or all of them, without listing or opening any other; ``pending`` ones only if asked."""
+        wanted = sorted(set(zooms or self.zooms()) - (set() if pending else self._pending()))
+        folders = [folder for zoom in wanted for folder in self._readable_folders(zoom)]
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is None and not folders:
             raise FileNotFoundError(f"{self.path} holds no finished counts of zoom {zooms}")
@@ -79,12 +88,22 @@ class CountStore:
     def write_level(self, pixels: DataFrame, zoom: int) -> None:
         """Replace one level, leaving the others untouched."""
         write_table(self._arranged(pixels.drop("zoom")), self.level_folder(zoom), replace=True)
+        self.commit_levels([zoom])
 
     def write_levels(self, pixels: DataFrame) -> None:
         """Replace, in one job, the levels that occur in the frame's ``zoom`` column."""
         writer = self._arranged(pixels, "zoom").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="zoom", compression=COMPRESSION)
 
+    def hold_levels(self, zooms: Iterable[int]) -> None:
+        """Keep levels from being read until they are committed."""
+        files.replace_json(self.spark, f"{self.path}/{_PENDING}", {"zooms": sorted(self._pending().union(zooms))})
+
+    def commit_levels(self, zooms: Iterable[int]) -> None:
+        """Make held levels visible."""
+        if (rest := (pending := self._pending()).difference(zooms)) != pending:
+            files.replace_json(self.spark, f"{self.path}/{_PENDING}", {"zooms": sorted(rest)})
+
     def write_empty_levels(self, like: DataFrame, zooms: Iterable[int]) -> None:
         """Replace levels by ones without pixels, which ``write_levels`` would not notice."""
         for zoom in zooms:
@@ -108,11 +127,15 @@ class CountStore:
     def level_folder(self, zoom: int) -> str:
         return f"{self.path}/zoom={zoom}"
 
+    def _pending(self) -> set[int]:
+        path = f"{self.path}/{_PENDING}"
+        return set(files.read_json(self.spark, path)["zooms"] if files.exists(self.spark, path) else ())
+
     def _strip_folder(self, zoom: int, number: int) -> str:
         return f"{self.level_folder(zoom)}/strip-{number:05}"
 
     def _readable_folders(self, zoom: int) -> list[str]:
-        if files.exists(self.spark, self._strip_folder(zoom, 0)):
+        if files.list_names(self.spark, self.level_folder(zoom), "strip-*"):
             return [self._strip_folder(zoom, number) for number in range(len(self.committed_strips(zoom)))]
         return [self.level_folder(zoom)] if files.exists(self.spark, self.level_folder(zoom)) else []
 

@@ -6,6 +6,8 @@
     png/Z/X/Y.png        map images, listed in the table png_index/
     tiff/tile_Z_X_Y.tif  band rasters, listed in the table tiff_index/
     zarr/zoom_Z.zarr     a level as one chunked array
+    mosaic.tif           all levels as one Cloud Optimized GeoTIFF
+    editions/            what each delivery has changed since the run was published
 """
 
 import itertools
@@ -50,6 +52,7 @@ class RunFolder:
 
     def record_new_attempt(self, config: dict) -> None:
         """Rewrite the run record for a resumed run."""
+        self.refuse_if_published()
         self.record = _record(self.spark, self.record["input_file"], config, self.record["attempt"] + 1)
         files.replace_json(self.spark, f"{self.path}/metadata.json", self.record)
 
@@ -57,19 +60,34 @@ class RunFolder:
         """The parts of the map that need no more drawing, including their tiles without traffic."""
         return [Canvas(**note["canvas"]) for note in self.counts.committed_strips(zoom)]
 
-    def finish_area(self, canvas: Canvas, pixels: DataFrame) -> None:
-        """Store the pixels of one part of the map. It counts as finished only once everything is written."""
-        number, attempt = len(self.finished_areas(canvas.zoom)), self.record["attempt"]
+    def write_area(self, canvas: Canvas, number: int, pixels: DataFrame) -> None:
+        """Write the pixels and the tile statistics of one part of the map, over any unfinished try at that number."""
         written = self.counts.write_strip(pixels, canvas.zoom, number)
-        tiles = _tile_summary(written).withColumns({"zoom": F.lit(canvas.zoom), "attempt": F.lit(attempt)})
-        write_table(with_georeference(tiles, canvas.tile_size), self._tiles_folder(number), replace=True)
-        self.counts.commit_strip(canvas.zoom, number, {"canvas": asdict(canvas), "attempt": attempt})
+        origin = {"zoom": F.lit(canvas.zoom), "attempt": F.lit(self.record["attempt"])}
+        tiles = with_georeference(_tile_summary(written).withColumns(origin), canvas.tile_size)
+        write_table(tiles, self._tiles_folder(number), replace=True)
+
+    def commit_area(self, canvas: Canvas, number: int) -> None:
+        """Count a written part as finished. Parts are committed in the order of their numbers."""
+        self.counts.commit_strip(canvas.zoom, number, {"canvas": asdict(canvas), "attempt": self.record["attempt"]})
 
     def finished_tiles(self) -> DataFrame:
         """The run's manifest: every finished tile that holds traffic."""
         strips = len(self.finished_areas(self.record["config"]["visualization"]["zoom"]))
         return self.spark.read.parquet(*map(self._tiles_folder, range(strips)))
 
+    def edition_folder(self, number: int) -> str:
+        return f"{self.path}/editions/{number:05}"
+
+    def is_published(self, edition: int = 0) -> bool:
+        """Whether the run has an edition of that number."""
+        return files.exists(self.spark, f"{self.edition_folder(edition)}/_applied.json")
+
+    def refuse_if_published(self) -> None:
+        """Editions point into the run's own counts, which must therefore stay as they are."""
+        if self.is_published():
+            raise ValueError(f"{self.path} is published; republish it, or import its edition's counts into a new run")
+
     def _tiles_folder(self, strip: int) -> str:
         return f"{self.path}/tiles/strip-{strip:05}"
 
