@@ -13,16 +13,18 @@ BLOCK = 256
 _EMPTY_BLOCK = zlib.compress(bytes(4 * BLOCK * BLOCK))
 _NOT_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
-# Field types of TIFF 6.0, by their letter in the struct module.
-_FIELD_TYPES = {"B": 2, "H": 3, "I": 4, "d": 12}
+# Field types of TIFF 6.0 and BigTIFF, by their letter in the struct module.
+FIELD_TYPES = {"B": 2, "H": 3, "I": 4, "d": 12, "Q": 16}
 
 # Tag numbers of TIFF 6.0 and GeoTIFF 1.1, and the tag in which GIS tools look for band descriptions.
-_TAGS = {
+TAGS = {
+    "NewSubfileType": 254,
     "ImageWidth": 256,
     "ImageLength": 257,
     "BitsPerSample": 258,
     "Compression": 259,
     "PhotometricInterpretation": 262,
+    "ImageDescription": 270,
     "SamplesPerPixel": 277,
     "PlanarConfiguration": 284,
     "TileWidth": 322,
@@ -47,9 +49,9 @@ def blocks_across(size: int) -> int:
     return -(-size // BLOCK)
 
 
-def compress(places: np.ndarray, values: np.ndarray) -> bytes:
+def compress(places: np.ndarray, values: np.ndarray, side: int = BLOCK) -> bytes:
     """A block with values at the given places, which count row by row from its top, and 0 elsewhere."""
-    block = np.zeros(BLOCK * BLOCK, "<f4")
+    block = np.zeros(side * side, "<f4")
     block[places] = values
     return zlib.compress(block, 1)
 
@@ -60,8 +62,20 @@ def encode(bands: dict[str, dict[int, bytes]], size: int, left_m: float, top_m:
     Each band comes under its description, as its compressed blocks by number. Absent blocks hold zeros.
     """
     numbers = range(blocks_across(size) ** 2)
-    count, blocks = len(bands), [band.get(number, _EMPTY_BLOCK) for band in bands.values() for number in numbers]
+    blocks = [band.get(number, _EMPTY_BLOCK) for band in bands.values() for number in numbers]
     fields = {
+        **band_fields(len(bands), size, BLOCK),
+        "TileOffsets": ("I", [0] * len(blocks)),
+        "TileByteCounts": ("I", [len(block) for block in blocks]),
+        **georeference_fields(list(bands), left_m, top_m, pixel_m),
+    }
+    fields["TileOffsets"] = ("I", list(accumulate(map(len, blocks[:-1]), initial=len(_header(fields)))))
+    return _header(fields) + b"".join(blocks)
+
+
+def band_fields(count: int, size: int, block: int) -> dict:
+    """The type and values of each field that describes square float bands in deflated blocks."""
+    return {
         "ImageWidth": ("I", [size]),
         "ImageLength": ("I", [size]),
         "BitsPerSample": ("H", [32] * count),
@@ -69,19 +83,21 @@ def encode(bands: dict[str, dict[int, bytes]], size: int, left_m: float, top_m:
         "PhotometricInterpretation": ("H", [_BLACK_IS_ZERO]),
         "SamplesPerPixel": ("H", [count]),
         "PlanarConfiguration": ("H", [_BAND_BY_BAND]),
-        "TileWidth": ("H", [BLOCK]),
-        "TileLength": ("H", [BLOCK]),
-        "TileOffsets": ("I", [0] * len(blocks)),
-        "TileByteCounts": ("I", [len(block) for block in blocks]),
+        "TileWidth": ("H", [block]),
+        "TileLength": ("H", [block]),
         "ExtraSamples": ("H", [0] * (count - 1)),
         "SampleFormat": ("H", [_FLOAT] * count),
+    }
+
+
+def georeference_fields(descriptions: list[str], left_m: float, top_m: float, pixel_m: float) -> dict:
+    """The fields that place an image on the map and name its bands."""
+    return {
         "ModelPixelScale": ("d", [pixel_m, pixel_m, 0]),
         "ModelTiepoint": ("d", [0, 0, 0, left_m, top_m, 0]),
         "GeoKeyDirectory": ("H", _GEO_KEYS),
-        "BandMetadata": ("B", _describe(list(bands))),
+        "BandMetadata": ("B", _describe(descriptions)),
     }
-    fields["TileOffsets"] = ("I", list(accumulate(map(len, blocks[:-1]), initial=len(_header(fields)))))
-    return _header(fields) + b"".join(blocks)
 
 
 def _as_xml(text: str) -> str:
@@ -99,7 +115,7 @@ def _describe(descriptions: list[str]) -> bytes:
 
 def _header(fields: dict) -> bytes:
     """The file header, its one directory, and the values that are too long to sit in their entries."""
-    fields = {name: field for name, field in fields.items() if field[1]}
+    fields = {name: fields[name] for name in sorted(fields, key=TAGS.get) if fields[name][1]}
     long_values_at = 8 + 2 + 12 * len(fields) + 4
     entries, long_values = b"", b""
     for name, (letter, values) in fields.items():
@@ -107,5 +123,5 @@ def _header(fields: dict) -> bytes:
         inline = data if len(data) <= 4 else struct.pack("<I", long_values_at + len(long_values))
         if len(data) > 4:
             long_values += data + bytes(len(data) % 2)
-        entries += struct.pack("<HHI4s", _TAGS[name], _FIELD_TYPES[letter], len(values), inline)
+        entries += struct.pack("<HHI4s", TAGS[name], FIELD_TYPES[letter], len(values), inline)
     return struct.pack("<2sHIH", b"II", 42, 8, len(fields)) + entries + bytes(4) + long_values

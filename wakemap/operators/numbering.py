@@ -1,8 +1,8 @@
-"""Numbering rows in a global order without a global window, which would pass them all through one task."""
+"""Numbers and running sums in a global order without a global window, which would pass all rows through one task."""
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakemap.sources.scratch import materialise
@@ -24,3 +24,16 @@ def numbered(frame: DataFrame, name: str, *order: Column | str) -> tuple[DataFra
     before = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
     rows_before = F.expr(f"array({', '.join(f'{rows}L' for rows in before)})")[partition]
     return placed.withColumn(name, rows_before + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1) + 1), before[-1]
+
+
+def with_running_sum(frame: DataFrame, name: str, value: str, *order: str) -> tuple[DataFrame, int]:
+    """Return the rows with the sum of a whole ``value`` over all before them in an order without ties, and its total.
+
+    As in ``numbered``, only one sum per range is collected. The frame is read twice, so a costly one should be written.
+    """
+    ranges = materialise(frame.repartitionByRange(*order).withColumn(name, F.spark_partition_id()), "ranges")
+    sums = dict(ranges.groupBy(name).sum(value).collect())
+    before = list(accumulate((sums.get(index, 0) for index in range(max(sums, default=0) + 1)), initial=0))
+    earlier_ranges = F.expr(f"array({', '.join(f'{total}L' for total in before)})")[F.col(name)]
+    own_range = F.sum(value).over(Window.partitionBy(name).orderBy(*order)) - F.col(value)
+    return ranges.withColumn(name, earlier_ranges + own_range), before[-1]
