@@ -2,14 +2,15 @@
 
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakemap.formats import png
-from wakemap.operators import pyramid
+from wakemap.operators import level_sums, pyramid
 from wakemap.operators.images import tile_images
 from wakemap.operators.scales import with_level_scales
 from wakemap.palettes import Palette
+from wakemap.plans.export_mosaic import export_mosaic
 from wakemap.plans.export_rasters import export_geotiffs
 from wakemap.plans.export_zarr import export_zarr
 from wakemap.settings import palette_of
@@ -19,6 +20,7 @@ from wakemap.sources.file_sink import publish_files
 from wakemap.sources.run_folder import RunFolder
 
 SCALES = ("robust_max", "global_max")
+IMAGE_COLUMNS = ("zoom", "tx", "ty", "path", "scale", "pixels", "hits", "alpha_sum")
 
 
 def post_process(
@@ -31,53 +33,86 @@ def post_process(
     log_scale: bool = True,
     geotiffs: bool = False,
     zarr: bool = False,
+    mosaic: bool = False,
     clean_levels: bool = False,
 ) -> DataFrame:
     """Build all zooms below the base and one image per occupied tile; return the table of images.
 
-    Base zoom and palette default to the run's own. ``geotiffs`` and ``zarr`` also export the base zoom.
-    ``clean_levels`` deletes the lower count levels that this job wrote, once their images exist. A rerun makes
-    the images of tiles that have lost their traffic fully transparent.
+    Base zoom and palette default to the run's own. ``geotiffs`` and ``zarr`` also export the base zoom, and
+    ``mosaic`` all levels. ``clean_levels`` deletes the lower count levels that this job wrote, once their images
+    exist. A rerun makes the images of tiles that have lost their traffic fully transparent.
     """
     if scale not in SCALES:
         raise ValueError(f"scale must be one of {SCALES}, not {scale!r}")
     run = RunFolder(spark, run_dir)
+    run.refuse_if_published()
     config = run.record["config"]
     base_zoom = config["visualization"]["zoom"] if base_zoom is None else base_zoom
 
-    written_levels = write_pyramid(run.counts, base_zoom)
-    images = write_images(run, base_zoom, palette or palette_of(config), scale=scale, log_scale=log_scale)
+    write_pyramid(run.counts, base_zoom)
+    style = {"palette": palette or palette_of(config), "scale": scale, "log_scale": log_scale}
+    images = write_images(run.counts, run.path, base_zoom, **style)
     if geotiffs:
         export_geotiffs(run, base_zoom)
     if zarr:
         export_zarr(run, base_zoom)
+    if mosaic:
+        export_mosaic(run.counts, base_zoom, f"{run.path}/mosaic.tif")
     if clean_levels:
-        for folder in written_levels:
-            files.remove_own_folder(spark, folder)
+        for zoom in range(base_zoom):
+            files.remove_own_folder(spark, run.counts.level_folder(zoom))
     return images
 
 
-def write_pyramid(store: CountStore, base_zoom: int) -> list[str]:
-    """Replace every level below ``base_zoom`` by sums of the base, and return the folders written."""
+def write_pyramid(store: CountStore, base_zoom: int) -> level_sums.Sums:
+    """Replace every level below ``base_zoom`` by sums of the base, and return the sum of each level and of the base.
+
+    The sums are observed while the levels are written. A level is committed only if it has that of its base.
+    """
+    sums = {}
     for zooms in batched(reversed(range(base_zoom)), pyramid.MAX_DEPTH):
-        finer_zoom = zooms[0] + 1
-        finer = store.read(finer_zoom)
-        if finer.isEmpty():
-            store.write_empty_levels(finer, zooms)
-        else:
-            store.write_levels(pyramid.levels(finer, finer_zoom, zooms, *bands_of(finer), value=value_of(finer)))
-    return [store.level_folder(zoom) for zoom in range(base_zoom)]
+        sums |= _write_checked_levels(store, zooms[0] + 1, zooms)
+    return sums
 
 
 def write_images(
-    run: RunFolder, base_zoom: int, palette: Palette, *, scale: str = "robust_max", log_scale: bool = True
+    store: CountStore,
+    folder: str,
+    base_zoom: int,
+    palette: Palette,
+    *,
+    scale: str = "robust_max",
+    log_scale: bool = True,
 ) -> DataFrame:
     """Write ``png/{zoom}/{tx}/{ty}.png`` for all levels up to the base in one job, each level on its own scale."""
-    counts = run.counts.read(*range(base_zoom + 1))
+    counts = store.read(*range(base_zoom + 1))
     totals = with_level_scales(pyramid.totals(counts, "zoom", value=value_of(counts)))
     scaled = totals.withColumn("scale", F.col(scale).cast("double"))
-    images = tile_images(scaled, palette, run.counts.tile_size, log_scale=log_scale)
-    path = F.format_string("png/%d/%d/%d.png", "zoom", "tx", "ty")
-    blank = F.when(F.col("path").rlike(r"^png/\d+/\d+/\d+\.png$"), F.lit(png.transparent(run.counts.tile_size)))
-    index = publish_files(images.withColumn("path", path), "png", run.path, "png", blank, "png_index")
-    return index.select("zoom", "tx", "ty", "path", "scale", "pixels", "hits", "alpha_sum")
+    images = tile_images(scaled, palette, store.tile_size, log_scale=log_scale).withColumn("path", image_path())
+    blank = F.when(F.col("path").rlike(r"^png/\d+/\d+/\d+\.png$"), F.lit(png.transparent(store.tile_size)))
+    return publish_files(images, "png", folder, "png", blank, "png_index").select(*IMAGE_COLUMNS)
+
+
+def image_path() -> Column:
+    """Where a tile's image lies in its run folder."""
+    return F.format_string("png/%d/%d/%d.png", "zoom", "tx", "ty")
+
+
+def _write_checked_levels(store: CountStore, base_zoom: int, zooms: tuple[int, ...]) -> level_sums.Sums:
+    base, every_zoom = store.read(base_zoom), (base_zoom, *zooms)
+    if base.isEmpty():
+        store.write_empty_levels(base, zooms)
+        return dict.fromkeys(every_zoom, 0)
+    value = value_of(base)
+    base, base_sum = level_sums.watched(base, value, [base_zoom])
+    levels = pyramid.levels(base, base_zoom, zooms, *bands_of(base), value=value)
+    levels, own_sums = level_sums.watched(levels, value, zooms)
+    store.hold_levels(zooms)
+    store.write_levels(levels)
+    if level_sums.differing(sums := base_sum() | own_sums(), base_zoom):
+        sums = level_sums.counted(store.read(*every_zoom, pending=True), value, every_zoom)
+    faulty = level_sums.differing(sums, base_zoom)
+    store.commit_levels(set(zooms) - faulty)
+    if faulty:
+        raise level_sums.SumMismatch(faulty)
+    return sums
