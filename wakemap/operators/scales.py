@@ -1,6 +1,6 @@
 """Colour scales: one per zoom level, shared by all its tiles, so that equal traffic looks the same everywhere."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +11,8 @@ from wakemap.functions import grid
 from wakemap.operators.pyramid import tile_ancestors, zoomed_out
 from wakemap.operators.pyramid import totals as totals_of
 from wakemap.operators.quantiles import distribution
+from wakemap.sources.count_store import value_of
+from wakemap.sources.tile_directory import TileDirectory
 
 ROBUST_QUANTILE = 0.98
 EMPTY_SCALE = 1.0
@@ -49,17 +51,55 @@ def sampled_level_scales(
     summed. They are read in the order of the draw, south row first, up to ``max_values``. Pixels are put in that
     order only if the drawn tiles rest on enough rows to pass the limit.
     """
-    spark, zooms = base.sparkSession, range(base_zoom + 1)
-    draw = _drawn_tiles(base, base_zoom, max_tiles, seed).toArrow().sort_by("draw_no")
-    by_zoom = [draw.filter(pc.field("zoom") == zoom).to_pydict() for zoom in zooms]
+    zooms = range(base_zoom + 1)
+    base_tiles = base.withColumns(grid.tile_of_pixel()).groupBy("tx", "ty").count()
+    tiles = tile_ancestors(base_tiles, base_zoom, zooms).groupBy(*_TILE).agg(F.sum("count").alias("rows"))
+    draw = _drawn_tiles(tiles, max_tiles, seed)
 
     # A row is summed once, in the finest drawn tile above it. Coarser levels are then made of those sums.
-    finest = base.withColumn("finest", _finest_drawn_zoom(by_zoom)).where("finest IS NOT NULL")
+    finest = base.withColumn("finest", _finest_drawn_zoom(_by_zoom(draw, zooms))).where("finest IS NOT NULL")
     sums = totals_of(zoomed_out(finest, base_zoom - F.col("finest")), "finest")
     per_zoom = zoomed_out(sums.withColumn("zoom", F.expr("explode(sequence(0, finest))")), F.expr("finest - zoom"))
+    return _sample_report(draw, per_zoom.withColumns(grid.tile_of_pixel()), "total", zooms, max_values)
+
+
+def stored_sample_scales(
+    directory: TileDirectory, zooms: Sequence[int], max_tiles: int = 200, max_values: int = 1_000_000, seed: int = 0
+) -> DataFrame:
+    """``sampled_level_scales`` of a written pyramid, with the same draw. Only the drawn tiles are read."""
+    draw = _drawn_tiles(directory.entries.where(F.col("zoom").isin(*zooms)), max_tiles, seed)
+    pixels = directory.read(directory.entries.sparkSession.createDataFrame(draw))
+    return _sample_report(draw, pixels, value_of(pixels), zooms, max_values)
+
+
+def stretch_limits(pixels: DataFrame, *by: str, value: str = "hits", accuracy: int = 2000) -> DataFrame:
+    """``pixels`` and the quantiles ``p02``, ``p50`` and ``p98``, each within 1/``accuracy`` of its true rank."""
+    quantiles = {"p02": 1 - ROBUST_QUANTILE, "p50": 0.5, "p98": ROBUST_QUANTILE}
+    sketch = F.percentile_approx(value, list(quantiles.values()), accuracy)
+    return pixels.groupBy(*by).agg(
+        F.count("*").alias("pixels"), *(sketch[place].alias(name) for place, name in enumerate(quantiles))
+    )
+
+
+def _drawn_tiles(tiles: DataFrame, max_tiles: int, seed: int) -> pa.Table:
+    """Up to ``max_tiles`` per zoom, with their ``name``, their ``draw_no`` and the number of their zoom's ``tiles``.
+
+    The count is kept out of the window, so that each task passes on only its own first tiles.
+    """
+    draw_no = F.row_number().over(Window.partitionBy("zoom").orderBy(F.xxhash64("name", F.lit(seed)), "name"))
+    ranked = tiles.withColumn("name", grid.tile_name(*_TILE)).withColumn("draw_no", draw_no)
+    sizes = tiles.groupBy("zoom").agg(F.count("rows").alias("tiles"))
+    return ranked.where(F.col("draw_no") <= max_tiles).join(F.broadcast(sizes), "zoom").toArrow().sort_by("draw_no")
+
+
+def _by_zoom(draw: pa.Table, zooms: Iterable[int]) -> list[dict[str, list]]:
+    return [draw.filter(pc.field("zoom") == zoom).to_pydict() for zoom in zooms]
+
+
+def _sample_report(draw: pa.Table, pixels: DataFrame, value: str, zooms: Sequence[int], max_values: int) -> DataFrame:
+    spark, by_zoom = pixels.sparkSession, _by_zoom(draw, zooms)
     drawn = spark.createDataFrame(draw.select([*_TILE, "draw_no"]))
-    under_drawn = per_zoom.withColumns(grid.tile_of_pixel()).join(F.broadcast(drawn), _TILE)
-    sample = totals_of(under_drawn, "zoom", "draw_no", value="total")
+    sample = totals_of(pixels.join(F.broadcast(drawn), _TILE), "zoom", "draw_no", value=value)
     if any(sum(level["rows"]) > max_values for level in by_zoom):
         sample = _first_pixels(sample, max_values)
     estimates = sample.groupBy("zoom").agg(
@@ -74,26 +114,6 @@ def sampled_level_scales(
     return report.fillna({"sample_size": 0, "robust_max": EMPTY_SCALE})
 
 
-def stretch_limits(pixels: DataFrame, *by: str, value: str = "hits", accuracy: int = 2000) -> DataFrame:
-    """``pixels`` and the quantiles ``p02``, ``p50`` and ``p98``, each within 1/``accuracy`` of its true rank."""
-    quantiles = {"p02": 1 - ROBUST_QUANTILE, "p50": 0.5, "p98": ROBUST_QUANTILE}
-    sketch = F.percentile_approx(value, list(quantiles.values()), accuracy)
-    return pixels.groupBy(*by).agg(
-        F.count("*").alias("pixels"), *(sketch[place].alias(name) for place, name in enumerate(quantiles))
-    )
-
-
-def _drawn_tiles(base: DataFrame, base_zoom: int, max_tiles: int, seed: int) -> DataFrame:
-    """Up to ``max_tiles`` per zoom, with their ``draw_no``, the base ``rows`` under them and their zoom's ``tiles``."""
-    base_tiles = base.withColumns(grid.tile_of_pixel()).groupBy("tx", "ty").count()
-    tiles = tile_ancestors(base_tiles, base_zoom, range(base_zoom + 1))
-    tiles = tiles.groupBy(*_TILE).agg(F.sum("count").alias("rows")).withColumn("name", grid.tile_name(*_TILE))
-    level = Window.partitionBy("zoom")
-    draw_no = F.row_number().over(level.orderBy(F.xxhash64("name", F.lit(seed)), "name"))
-    ranked = tiles.withColumns({"draw_no": draw_no, "tiles": F.count("*").over(level)})
-    return ranked.where(F.col("draw_no") <= max_tiles)
-
-
 def _finest_drawn_zoom(by_zoom: list[dict[str, list]]) -> Column:
     """The greatest zoom whose drawn ``tx`` and ``ty`` hold a pixel of the last zoom; null if there is none."""
     cases = []
