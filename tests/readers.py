@@ -52,6 +52,25 @@ def read_geotiff(data: bytes) -> tuple[dict[str, np.ndarray], dict[int, tuple]]:
     return {item.text or "": bands[int(item.get("sample"))] for item in items}, tags
 
 
+def read_bigtiff(data: bytes) -> list[tuple[dict[int, np.ndarray], int]]:
+    """The tags of each directory of a little-endian BigTIFF, with the last byte that it or its values take."""
+    order, magic, offset_size, _, directory = struct.unpack_from("<2sHHHQ", data)
+    assert (order, magic, offset_size) == (b"II", 43, 8)
+    directories = []
+    while directory:
+        tags, end = {}, directory + 8 + 20 * struct.unpack_from("<Q", data, directory)[0]
+        reach = end + 8
+        for position in range(directory + 8, end, 20):
+            tag, kind, count, offset = struct.unpack_from("<HHQQ", data, position)
+            dtype = np.dtype({2: "u1", 3: "<u2", 4: "<u4", 12: "<f8", 16: "<u8"}[kind])
+            start = position + 12 if count * dtype.itemsize <= 8 else offset
+            tags[tag], reach = np.frombuffer(data, dtype, count, start), max(reach, start + count * dtype.itemsize)
+        assert list(tags) == sorted(tags)
+        directories.append((tags, reach))
+        (directory,) = struct.unpack_from("<Q", data, end)
+    return directories
+
+
 def read_zarr(array: Path) -> dict:
     """The non-zero values of a zlib-compressed array by column, row and category."""
     layout, names = json.loads((array / ".zarray").read_text()), read_zarr_axis(array.parent / "category")

@@ -41,4 +41,5 @@ def test_query_matches_its_statement(request, results, name, tables):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_query_without_statement_copes_with_empty_tables(results, name, tables):
-    assert results[name, tables].result().num_rows == (8 if name == "robust_max_sampled" else 0)
+    lists_every_zoom = name in ("robust_max_sampled", "stored_scales_sampled")
+    assert results[name, tables].result().num_rows == (8 if lists_every_zoom else 0)

@@ -12,14 +12,21 @@ from wakemap import queries
 from wakemap.canvas import Box, Canvas
 from wakemap.functions.mercator import Crs
 from wakemap.operators.regions import valid_regions
+from wakemap.plans.export_tracks import export_geoparquet
 from wakemap.plans.import_counts import import_cells
 from wakemap.plans.make_map import make_map
 from wakemap.plans.post_process import SCALES, post_process
+from wakemap.plans.post_process_zarr import post_process_zarr
 from wakemap.plans.preprocess import preprocess, preprocess_packages, preprocess_together
 from wakemap.plans.render import render, resume
+from wakemap.plans.republish import Edition, publish, republish
 from wakemap.session import build_session
 from wakemap.settings import Settings, palette_of, read_config
+from wakemap.sources import files
+from wakemap.sources.hull_store import HullStore
+from wakemap.sources.run_folder import RunFolder
 from wakemap.sources.track_store import TrackStore
+from wakemap.sources.tracks import read_tracks
 from wakemap.streaming.activity import HourlyActivity
 from wakemap.streaming.density import LiveDensity
 from wakemap.streaming.lines import LiveLines
@@ -60,7 +67,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate, project and spatially order delivered tracks into a track store."""
     choices = {"assumed_crs": Crs(options.crs), "first_files": options.first_files, "file_count": options.file_count}
-    _report(preprocess(spark, options.input_file, options.output_file, **choices))
+    _report(preprocess(spark, options.input_file, options.output_file, box=_box(options), **choices))
 
 
 def _preprocess_packages(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,6 +80,24 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(preprocess_together(spark, {path: path for path in options.input_files}, options.output_file))
 
 
+def _export_tracks(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write tracks as GeoParquet in another coordinate system, as WKB or as native coordinate lists."""
+    written = export_geoparquet(_tracks(spark, options), options.output_file, Crs(options.crs), native=options.native)
+    print(f"{options.output_file}: {written.count()} files")
+
+
+def _index_hulls(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store tracks in buckets that are indexed by their convex hulls, as input for renders of small areas."""
+    store = HullStore(spark, options.output_file)
+    store.write(_tracks(spark, options), options.zoom)
+    print(f"{store.path}: {store.hulls().count()} buckets")
+
+
+def _tracks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = TrackStore(spark, options.input_file)
+    return store.tracks() if store.exists() else read_tracks(spark, options.input_file)
+
+
 def _report(store: TrackStore) -> None:
     print(f"{store.path}: {store.tracks().count()} tracks stored, {store.quarantine().count()} rows quarantined")
 
@@ -90,20 +115,41 @@ def _render(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _post_process(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a run's lower zooms, map images and band rasters."""
-    images = post_process(
-        spark,
-        options.run_dir,
-        options.base_zoom,
-        palette=palette_of(read_config(spark, options.config_file)) if options.config_file else None,
-        scale=options.scale,
-        log_scale=not options.linear,
-        geotiffs=options.geotiffs,
-        zarr=options.zarr,
-        clean_levels=options.clean_levels,
-    )
+    exports = {name: getattr(options, name) for name in ("geotiffs", "zarr", "mosaic", "clean_levels")}
+    images = post_process(spark, options.run_dir, options.base_zoom, **_style(spark, options), **exports)
     print(f"{options.run_dir}/png: {images.count()} images")
 
 
+def _post_process_zarr(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the lower zooms and map images of a run that is kept as one Zarr store per tile."""
+    images = post_process_zarr(spark, options.run_dir, options.base_zoom, **_style(spark, options))
+    print(f"{options.run_dir}/png: {images.count()} images")
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Post-process a run of counts so that later runs can be added to it."""
+    _report_edition(publish(spark, options.run_dir))
+
+
+def _republish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the counts of another run to a published one, redrawing only the images that change."""
+    published, delivery = Edition.latest(RunFolder(spark, options.run_dir)), RunFolder(spark, options.delivery_dir)
+    if delivery.counts.tile_size != published.run.counts.tile_size:
+        raise ValueError("the delivery has another tile size than the published run")
+    counts = delivery.counts.read(published.base_zoom)
+    _report_edition(republish(spark, options.run_dir, options.name or files.uri_of(spark, delivery.path), counts))
+
+
+def _report_edition(edition: Edition) -> None:
+    actions = edition.tiles().groupBy("action").count().orderBy("action").collect()
+    print(f"{edition.path}: {', '.join(f'{count} {action}' for action, count in actions)}")
+
+
+def _style(spark: SparkSession, options: argparse.Namespace) -> dict:
+    palette = palette_of(read_config(spark, options.config_file)) if options.config_file else None
+    return {"palette": palette, "scale": options.scale, "log_scale": not options.linear}
+
+
 def _make_map(spark: SparkSession, options: argparse.Namespace) -> None:
     """Preprocess, render and post-process in one go."""
     print(f"{options.output_dir}: {make_map(spark, _settings(spark, options), options.output_dir).count()} images")
@@ -180,6 +226,22 @@ def _parser() -> argparse.ArgumentParser:
     _add_drawing_options(command("make-map", _make_map))
     _add_streaming_options(command("follow", _follow))
 
+    _add_image_options(command("post-process-zarr", _post_process_zarr), needs_zoom=True)
+    command("publish", _publish).add_argument("--run-dir", required=True, help="run folder")
+
+    republishing = command("republish", _republish)
+    republishing.add_argument("--run-dir", required=True, help="published run folder")
+    republishing.add_argument("--delivery-dir", required=True, help="run folder with the counts to add")
+    republishing.add_argument("--name", help="what tells this delivery from all others; by default its folder")
+
+    exporting, indexing = command("export-tracks", _export_tracks), command("index-hulls", _index_hulls)
+    for added in (exporting, indexing):
+        added.add_argument("--input-file", required=True, help="track store, or a delivery in one coordinate system")
+        added.add_argument("--output-file", required=True, help="folder to write")
+    exporting.add_argument("--crs", default=Crs.WGS84.value, help="system to write, such as EPSG:32618")
+    exporting.add_argument("--native", action="store_true", help="write coordinate lists instead of WKB")
+    indexing.add_argument("--zoom", type=int, default=7, help="zoom of the tiles that are the buckets")
+
     unpacking = command("preprocess-packages", _preprocess_packages)
     unpacking.add_argument("--input-file", required=True, help="Parquet table of package_id and content")
     unpacking.add_argument("--output-file", required=True, help="folder of the track store")
@@ -203,8 +265,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_preprocess_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input-file", required=True, help="WKB Parquet, GeoParquet or GeoPackage")
     parser.add_argument("--output-file", required=True, help="folder of the track store")
-    systems = [crs.value for crs in Crs]
-    parser.add_argument("--crs", choices=systems, default=systems[0], help="for input that declares none")
+    parser.add_argument("--crs", default=Crs.NAD83.value, help="for input that declares none, such as EPSG:32618")
+    parser.add_argument("--bbox", nargs=4, type=float, metavar=_SIDES, help="keep only tracks whose extent meets it")
     parser.add_argument("--first-files", "--partitions", type=int, help="trial run on this many input files")
     parser.add_argument("--file-count", type=int, help="number of files to write; by default Spark sizes them")
 
@@ -218,12 +280,17 @@ def _add_drawing_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--line-width", type=float, help="overrides the settings file")
 
 
-def _add_post_process_options(parser: argparse.ArgumentParser) -> None:
+def _add_image_options(parser: argparse.ArgumentParser, needs_zoom: bool = False) -> None:
     parser.add_argument("--run-dir", required=True, help="run folder")
-    parser.add_argument("--base-zoom", type=int, help="by default the zoom that the run was rendered at")
+    parser.add_argument("--base-zoom", type=int, required=needs_zoom, help="the zoom that the run was rendered at")
     parser.add_argument("--config-file", help="settings file whose [style] replaces the run's own")
     parser.add_argument("--scale", choices=SCALES, default=SCALES[0], help="the total that gets the last colour")
     parser.add_argument("--linear", action="store_true", help="scale linearly instead of logarithmically")
+
+
+def _add_post_process_options(parser: argparse.ArgumentParser) -> None:
+    _add_image_options(parser)
+    parser.add_argument("--mosaic", action="store_true", help="also export all zooms as one Cloud Optimized GeoTIFF")
     parser.add_argument("--geotiffs", "--cogs", action="store_true", help="also export the base zoom as GeoTIFFs")
     parser.add_argument("--zarr", action="store_true", help="also export the base zoom as a Zarr group")
     parser.add_argument(

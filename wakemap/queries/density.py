@@ -5,12 +5,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakemap.operators import density, routes
+from wakemap.functions.mercator import Crs
+from wakemap.operators import contours, density, routes
 from wakemap.operators.components import connected_pixels
 from wakemap.operators.regions import zonal_statistics
 from wakemap.operators.tiles import with_footprints
+from wakemap.plans.export_tracks import export_geoparquet
 from wakemap.queries import inputs
 from wakemap.queries.inputs import STORED_ZOOM
+from wakemap.sources.scratch import materialise, new_folder
+
+CONTOUR_LEVELS = (1, 5, 25, 100)
 
 HUB_SHARE = Fraction(1, 50)
 
@@ -48,6 +53,14 @@ def traffic_lane_components(spark: SparkSession, data_dir: str, min_total: int =
     )
 
 
+def density_contours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the outlines of travelled and of heavily used waters as rings, and write them as lines for GIS tools."""
+    rings = contours.contour_rings(inputs.stored_totals(spark, data_dir), CONTOUR_LEVELS)
+    rings = materialise(rings, "contour-rings")
+    export_geoparquet(contours.rings_as_lines(rings, STORED_ZOOM), new_folder(spark, "contours"), Crs.MERCATOR)
+    return rings
+
+
 def sea_route_distances(spark: SparkSession, data_dir: str, zoom: int = 4) -> DataFrame:
     """How far each travelled pixel is from the nearest of the busiest 2 %, going only where vessels have gone."""
     return routes.distances_to_hubs(routes.with_hubs(inputs.stored_totals(spark, data_dir, zoom), HUB_SHARE))

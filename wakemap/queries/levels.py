@@ -1,15 +1,19 @@
 """The zoom pyramid of the stored counts: its levels, their tiles and bands, and their colour scales."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakemap.functions.columns import category_of
 from wakemap.operators import bands, pyramid, scales
 from wakemap.plans.audit import reconcile
+from wakemap.plans.post_process import write_pyramid
 from wakemap.queries import inputs
 from wakemap.queries.inputs import STORED_ZOOM, STORED_ZOOMS
+from wakemap.sources.bucketed_counts import BucketedCounts
 from wakemap.sources.count_store import CountStore
 from wakemap.sources.scratch import new_folder
 from wakemap.sources.tables import read_table
+from wakemap.sources.tile_directory import write_directory
 
 ZOOMS_WITH_PARENTS = STORED_ZOOMS[1:]
 
@@ -21,6 +25,23 @@ def pyramid_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("zoom", "gx", "gy", "category", "hits")
 
 
+def bucketed_pyramid_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pyramid_levels`` from counts that are bucketed by quadtree prefix, so that no level needs a shuffle."""
+    store = BucketedCounts(spark, new_folder(spark, "bucketed-pyramid"))
+    store.write_base(inputs.stored_cells(spark, data_dir), STORED_ZOOM)
+    return store.write_levels(range(STORED_ZOOM)).select("zoom", "gx", "gy", "category", "hits")
+
+
+def checked_pyramid_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pyramid, committing each level only if it keeps the base's sum; list what was observed and written."""
+    store = CountStore(spark, new_folder(spark, "pyramid"))
+    store.write_level(inputs.stored_counts(spark, data_dir), STORED_ZOOM)
+    sums = write_pyramid(store, STORED_ZOOM)
+    observed = F.lit([sums[zoom] for zoom in STORED_ZOOMS]).cast("array<long>")[F.col("zoom")]
+    written = store.read().groupBy("zoom").agg(F.count("*").alias("cells"), F.sum("hits").alias("hits"))
+    return written.withColumn("observed_hits", observed)
+
+
 def store_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pyramid, rewrite one level, read every level back alone, and compare its sums with the input's."""
     store = CountStore(spark, new_folder(spark, "pyramid"))
@@ -60,6 +81,13 @@ def robust_max_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     return scales.sampled_level_scales(inputs.stored_cells(spark, data_dir), inputs.STORED_ZOOM)
 
 
+def stored_scales_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``robust_max_sampled`` of a written pyramid, whose tile directory lets the sample read the drawn tiles alone."""
+    store = CountStore(spark, new_folder(spark, "pyramid"))
+    store.write_levels(inputs.stored_count_levels(spark, data_dir))
+    return scales.stored_sample_scales(write_directory(store), STORED_ZOOMS)
+
+
 def level_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contrast-stretch limits and the median of every zoom and category, from sketches instead of a sort."""
     return scales.stretch_limits(inputs.stored_count_levels(spark, data_dir), "zoom", "category")

@@ -52,3 +52,10 @@ FROM (SELECT unnest(range(8))::INT AS zoom) LEFT JOIN totals USING (zoom) GROUP
 
 # The whole pyramid, against which the sampled and sketched figures are judged.
 STORED_PYRAMID = f"WITH {CELLS} SELECT zoom, tx, ty, gx, gy, category, hits FROM counts"
+
+BUCKETED_PYRAMID_LEVELS = PYRAMID_LEVELS
+
+CHECKED_PYRAMID_SUMS = f"""
+WITH {CELLS}
+SELECT zoom, count(*) AS cells, sum(hits)::BIGINT AS hits, sum(hits)::BIGINT AS observed_hits FROM counts GROUP BY zoom
+"""

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakemap.canvas import Canvas
 from wakemap.functions.columns import category_of
 from wakemap.functions.planar import EXTENT
-from wakemap.operators import layout, simplify
+from wakemap.operators import hulls, layout, simplify
 from wakemap.operators.tracks import invalid_shapes, measured
 from wakemap.plans.export_tracks import write_in_degrees, write_shards
 from wakemap.plans.merge import CurrentTracks
 from wakemap.plans.preprocess import preprocess, preprocess_packages, preprocess_together
 from wakemap.queries import inputs
 from wakemap.sources.deliveries import split_by_name
+from wakemap.sources.hull_store import HullStore
 from wakemap.sources.scratch import new_folder
 from wakemap.sources.tables import clustered, read_table, table_path, write_table
 from wakemap.sources.tracks import read_tracks
@@ -98,6 +100,14 @@ def spatial_bucket_extents(spark: SparkSession, data_dir: str, zoom: int = 7) ->
     return write_table(extents, new_folder(spark, "bucket-extents"))
 
 
+def bucket_hull_index(spark: SparkSession, data_dir: str, zoom: int = 7, render_zoom: int = 10) -> DataFrame:
+    """Write ``geo_tracks`` by bucket with an index of convex hulls; per bucket, the tiles its box and its hull meet."""
+    store = HullStore(spark, new_folder(spark, "hull-store"))
+    store.write(inputs.tracks_with_attributes(spark, data_dir, "geo_tracks"), zoom)
+    index = hulls.tiles_met(store.hulls(), "bucket", Canvas.covering(inputs.ALL_WATERS, render_zoom))
+    return index.select("tx", "ty", "tracks", "hull_x", "hull_y", "box_tiles", "hull_tiles")
+
+
 def balanced_spatial_layout(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Write ``raw_tracks`` as equally large, spatially ordered shards with their extents; list each track's shard."""
     tracks = inputs.tracks_with_attributes(spark, data_dir, "raw_tracks")

@@ -1,5 +1,7 @@
 """From counts to things that can be looked at: colours, map images, band rasters and vector tiles."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,19 @@ from wakemap.functions import colour
 from wakemap.operators import bands, images, scales
 from wakemap.palettes import PALETTES, RAMPS
 from wakemap.plans.audit import inventory
+from wakemap.plans.export_mosaic import export_mosaic
 from wakemap.plans.export_rasters import export_geotiffs
 from wakemap.plans.export_tracks import write_vector_tiles
 from wakemap.plans.export_zarr import export_zarr
-from wakemap.plans.import_counts import import_cells
+from wakemap.plans.import_counts import import_cells, import_counts
 from wakemap.plans.make_map import make_map
-from wakemap.plans.post_process import post_process
+from wakemap.plans.post_process import IMAGE_COLUMNS, post_process
+from wakemap.plans.republish import publish, republish
 from wakemap.queries import inputs
 from wakemap.queries.inputs import STORED_ZOOM
 from wakemap.settings import Settings, preset, read_config
+from wakemap.sources.count_store import CountStore
+from wakemap.sources.mosaic import read_blocks, with_block_sums
 from wakemap.sources.run_folder import RunFolder
 from wakemap.sources.scratch import new_folder
 from wakemap.sources.tables import read_table, table_path, write_table
@@ -48,6 +54,32 @@ def post_process_clean_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(run)
 
 
+def republish_changed_tiles(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Publish the stored counts without the latest runs, add those one by one, and say what each did to every image."""
+    cells = inputs.stored_cells(spark, data_dir)
+    latest = sorted(run for (run,) in cells.select("run_id").distinct().orderBy(F.desc("run_id")).take(deliveries))
+    earlier = cells.where(~F.col("run_id").isin(latest)).groupBy("gx", "gy", "category")
+    earlier = earlier.agg(F.sum("hits").alias("hits"))
+    run = import_counts(earlier, STORED_ZOOM, table_path(data_dir, "tile_cells"), new_folder(spark, "map"))
+    reports = [publish(spark, run.path).tiles().limit(0).withColumn("run_id", F.lit(0).cast("long"))]
+    for run_id in latest:
+        edition = republish(spark, run.path, f"run {run_id}", cells.where(F.col("run_id") == run_id))
+        reports.append(edition.tiles().withColumn("run_id", F.lit(run_id)))
+    return reduce(DataFrame.union, reports).select("run_id", *IMAGE_COLUMNS[:3], "action", *IMAGE_COLUMNS[3:])
+
+
+def export_cog_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored pyramid as one Cloud Optimized GeoTIFF, and list its blocks as fetched by their byte ranges."""
+    folder = new_folder(spark, "mosaic")
+    store = CountStore(spark, f"{folder}/counts")
+    store.write_levels(inputs.stored_count_levels(spark, data_dir))
+    export_mosaic(store, STORED_ZOOM, f"{folder}/mosaic.tif")
+    return with_block_sums(read_blocks(spark, f"{folder}/mosaic.tif")).select(
+        *("zoom", "band", "block_x", "block_y", "category", "pixels", "value_sum", "left_m", "top_m"),
+        *("byte_offset", "byte_count", "block_bytes"),
+    )
+
+
 def export_geotiff_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each stored zoom-7 tile as a GeoTIFF with a band per category, for GIS tools; describe each band."""
     return export_geotiffs(_run_of_stored_cells(spark, data_dir), STORED_ZOOM)

@@ -109,3 +109,40 @@ WITH {CELLS}
 SELECT gx, gy, total, {_ramp(RAMPS["blue"])} AS blue, {_ramp(RAMPS["dark"])} AS dark, {_ramp(RAMPS["light"])} AS light
 FROM (SELECT *, least(total, 100) AS capped FROM totals WHERE zoom = 7)
 """
+
+# Fifty times the 98th percentile of a sorted list, which is a whole number.
+_EXACT_SCALE = """50 * ranked[49 * (len(ranked) - 1) // 50 + 1]::HUGEINT + 49 * (len(ranked) - 1) % 50
+    * coalesce(ranked[49 * (len(ranked) - 1) // 50 + 2] - ranked[49 * (len(ranked) - 1) // 50 + 1], 0)"""
+
+REPUBLISH_CHANGED_TILES = f"""
+WITH {CELLS}, deliveries AS (SELECT DISTINCT run_id AS delivery FROM cells WHERE zoom = 7 ORDER BY run_id DESC LIMIT 3),
+states AS MATERIALIZED (
+    SELECT delivery AS run_id, (7 - depth)::INT AS zoom, gx >> depth AS gx, gy >> depth AS gy,
+        sum(hits)::BIGINT AS total, (sum(hits) FILTER (run_id < delivery))::BIGINT AS earlier
+    FROM (SELECT *, unnest(range(8)) AS depth FROM cells WHERE zoom = 7) JOIN deliveries ON run_id <= delivery
+    GROUP BY 1, 2, 3, 4),
+scales AS (
+    SELECT run_id, zoom, side, {_EXACT_SCALE} AS fiftieths FROM (
+        SELECT run_id, zoom, side, list(n ORDER BY n) AS ranked
+        FROM (UNPIVOT states ON total, earlier INTO NAME side VALUE n) GROUP BY ALL)),
+levels AS (
+    SELECT run_id, zoom, max(fiftieths) FILTER (side = 'total') / 50 AS scale,
+        count(*) = 1 OR min(fiftieths) < max(fiftieths) AS has_moved
+    FROM scales GROUP BY ALL)
+SELECT run_id, zoom, tx, ty,
+    CASE WHEN count(earlier) = 0 THEN 'new' WHEN sum(total) > sum(earlier) THEN 'changed'
+        WHEN has_moved THEN 'rescaled' ELSE 'kept' END AS action,
+    'png/' || zoom || '/' || tx || '/' || ty || '.png' AS path, scale, count(*) AS pixels, sum(total)::BIGINT AS hits,
+    sum(51 + 4 * {colour_index("total", "scale")} // 5)::BIGINT AS alpha_sum
+FROM (SELECT *, (gx // 1024)::INT AS tx, (gy // 1024)::INT AS ty FROM states JOIN levels USING (run_id, zoom))
+GROUP BY run_id, zoom, tx, ty, scale, has_moved
+"""
+
+# The blocks of ``export_cog_mosaic`` without their bytes and byte ranges.
+MOSAIC_BLOCKS = f"""
+WITH {CELLS}
+SELECT zoom, dense_rank() OVER (ORDER BY category)::INT AS band, block_x, block_y, category, pixels, value_sum,
+    (block_x / (2 << zoom) - 0.5e0) * {WORLD} AS left_m, (0.5e0 - block_y / (2 << zoom)) * {WORLD} AS top_m
+FROM (SELECT zoom, (gx // 512)::INT AS block_x, (gy // 512)::INT AS block_y, category, count(*) AS pixels,
+          sum(hits::FLOAT::DOUBLE) AS value_sum FROM counts GROUP BY ALL)
+"""
