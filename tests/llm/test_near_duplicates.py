@@ -10,8 +10,10 @@ from hypothesis import given, strategies
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, tricky_texts
+from wakemap.llm import near_duplicates
 from wakemap.llm.components import connected_components
 from wakemap.llm.near_duplicates import find_near_duplicates
+from wakemap.llm.prefix_filter import rare_shingle_buckets
 from wakemap.llm.shingles import MinMaxHasher, Similarity, least_differences, parity_bitmap, shingle_sets
 from wakemap.llm.word_arrays import scramble
 
@@ -79,6 +81,48 @@ def test_groups_are_those_of_all_pairs_even_when_buckets_span_many_blocks(spark)
     assert by_id(found, "n_shingles", "component_id", "kept") == [expected[0], *expected, (116, None, True)]
 
 
+def test_ten_thousand_copies_of_two_similar_rows_confirm_one_pair(spark, monkeypatch):
+    confirmed, confirmations = near_duplicates._confirmed, []
+
+    def counting(*arguments):
+        confirmations.append(confirmed(*arguments).count())
+        return confirmed(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    two_rows = documents(spark, [prose(100, 0), edited(prose(100, 0), 1, 1)])
+    found = find_near_duplicates(two_rows.withColumn("copy", F.expr("explode(sequence(1, 10000))")))
+    assert sorted(found.groupBy("doc_id", "component_id").count().collect()) == [(0, 0, 10_000), (1, 0, 10_000)]
+    assert confirmations == [1]
+
+
+def test_twice_the_pages_around_one_template_take_twice_the_comparisons_and_lose_no_link(spark, monkeypatch):
+    propose_pairs, comparisons = near_duplicates.propose_pairs, []
+
+    def counting(tiles, *arguments):
+        sizes = tiles.groupBy("bucket", "low_block", "high_block").count().collect()
+        comparisons[-1] += sum(tile["count"] ** 2 for tile in sizes)
+        return propose_pairs(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "propose_pairs", counting)
+    for pages in (600, 1200):
+        texts = [f"{prose(100, 0)} {prose(40, page + 1)}" for page in range(pages)]
+        comparisons.append(0)
+        found = find_near_duplicates(documents(spark, texts + [f"{text} more" for text in texts[:20]]), block_size=32)
+        assert by_id(found, "component_id") == [*range(pages), *range(20)]
+    assert comparisons[1] < 2.5 * comparisons[0]
+
+
+def test_linked_sets_always_share_a_bucket_of_their_rarest_shingles(spark):
+    draw = random.Random(3)
+    sets = [set(draw.sample("abcdefghijkl", draw.randint(0, 12))) for _ in range(300)]
+    texts = documents(spark, [" ".join(own) for own in sets]).toDF("id", "text")
+    buckets = [set() for _ in sets]
+    for bucket, member in rare_shingle_buckets(texts, Similarity(shingle_words=1)).collect():
+        buckets[member].add(bucket)
+    for (a, in_a), (b, in_b) in itertools.combinations(zip(sets, buckets), 2):
+        assert in_a & in_b or not a or 4 * len(a & b) < 3 * len(a | b)
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 

@@ -9,10 +9,13 @@ a bucket are never listed. The search goes in passes:
 
 The first pass only probes large buckets and allows one pair per component. That already connects most of a large
 group of copies, at a cost in proportion to its size. Later passes allow ever more, until no candidate is untried.
+Documents that are still strangers in a large bucket by then are searched again in buckets of their rarest shingles.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wakemap.llm.bucket_search import propose_pairs, tiled, with_layout
 from wakemap.llm.components import connected_components
+from wakemap.llm.prefix_filter import rare_shingle_buckets
 from wakemap.llm.shingles import MinMaxHasher, Similarity, parity_bitmap, shingle_sets
 from wakemap.llm.word_arrays import row_slices
 from wakemap.operators.joins import lookup_join, table_join
@@ -43,7 +47,7 @@ def find_near_duplicates(
 
     The component is the smallest id that chains of links reach, and the document with that id is the one kept.
     A text without words, null included, is linked with nothing. So is a row without an id, which has a null
-    component and is kept. Rows that share an id are one node of the graph.
+    component and is kept. Rows that share an id are one node of the graph, and a repeated row is searched once.
     """
     if not 0 < similarity.percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
@@ -96,28 +100,55 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "id long, n_shingles long, digest binary, buckets array<long>, bitmap binary")
 
 
+class _LinkSearch:
+    """The pairs that have been tried among some candidates, and the ``components`` that their links make."""
+
+    def __init__(self, texts: DataFrame, bitmaps: DataFrame, similarity: Similarity, block_size: int) -> None:
+        self._texts, self._bitmaps, self._similarity, self._block_size = texts, bitmaps, similarity, block_size
+        self._tried = texts.limit(0).selectExpr("id AS a", "id AS b", "true AS linked")
+        self.components = texts.limit(0).selectExpr("id", "id AS component")
+
+    def connect(self, members: DataFrame, max_strangers: float) -> list[DataFrame]:
+        """Search the ``bucket``, ``id`` and ``component`` of some members to the end.
+
+        Buckets that probing leaves with over ``max_strangers`` outside their largest component are not searched
+        further. The ids in them are returned.
+        """
+        members, quota, crowded = members.withColumn("earlier", F.lit(None).cast("double")), 1, []
+        is_crowded = F.col("is_exhaustive") & (F.col("strangers") > max_strangers)
+        while not members.isEmpty():
+            members = with_layout(members, self._block_size)
+            if quota > 1 and not members.where(is_crowded).isEmpty():
+                crowded.append(members.where(is_crowded).select("id"))
+            members = self._pass_over(members.where(~is_crowded), quota)
+            quota = min(quota * WIDENING, _BEYOND_ANY_TILE)
+        return crowded
+
+    def _pass_over(self, members: DataFrame, quota: int) -> DataFrame:
+        tiles = tiled(members, self._block_size, seed=quota).join(self._bitmaps, "id")
+        proposals = materialise(propose_pairs(tiles, self._similarity, quota), "proposals")
+        pairs = materialise(_best_pairs(proposals.join(self._tried, ["a", "b"], "left_anti"), quota**2), "pairs")
+        if not pairs.isEmpty():
+            confirmed = materialise(_confirmed(pairs, self._texts, self._similarity), "tried-pairs")
+            self._tried = self._tried.unionByName(confirmed)
+            self.components = connected_components(self._tried.where("linked").select("a", "b"))
+        return _unfinished(members, proposals.join(self._tried, ["a", "b"], "left_anti"), self.components)
+
+
 def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """The ``component`` of each ``id`` that has a link."""
-    members = materialise(_shared_buckets(sketches), "buckets")
+    members = materialise(_shared_buckets(sketches.select(F.explode("buckets").alias("bucket"), "id")), "buckets")
     involved = materialise(members.select("id").distinct(), "candidates")
     texts, bitmaps = (
-        materialise(table_join(rows, involved, ["id"], "left_semi"), "candidates")
+        materialise(table_join(rows, involved, ["id"], "left_semi").distinct(), "candidates")
         for rows in (texts, sketches.select("id", "n_shingles", "bitmap"))
     )
-    members = members.selectExpr("bucket", "id", "id AS component", "double(NULL) AS earlier")
-    tried = involved.limit(0).selectExpr("id AS a", "id AS b", "true AS linked")
-    components, quota = members.limit(0).select("id", "component"), 1
-    while not members.isEmpty():
-        members = with_layout(members, block_size)
-        tiles = tiled(members, block_size, seed=quota).join(bitmaps, "id")
-        proposals = materialise(propose_pairs(tiles, similarity, quota), "proposals")
-        pairs = materialise(_best_pairs(proposals.join(tried, ["a", "b"], "left_anti"), quota**2), "pairs")
-        if not pairs.isEmpty():
-            tried = tried.unionByName(materialise(_confirmed(pairs, texts, similarity), "tried-pairs"))
-            components = connected_components(tried.where("linked").select("a", "b"))
-        members = _unfinished(members, proposals.join(tried, ["a", "b"], "left_anti"), components)
-        quota = min(quota * WIDENING, _BEYOND_ANY_TILE)
-    return components
+    search = _LinkSearch(texts, bitmaps, similarity, block_size)
+    if crowded := search.connect(members.withColumn("component", F.col("id")), max_strangers=block_size):
+        strangers = lookup_join(texts, reduce(DataFrame.union, crowded).distinct(), ["id"], "left_semi")
+        members = _shared_buckets(rare_shingle_buckets(strangers, similarity))
+        search.connect(_with_components(members, search.components), max_strangers=math.inf)
+    return search.components
 
 
 def _unfinished(members: DataFrame, untried: DataFrame, components: DataFrame) -> DataFrame:
@@ -125,17 +156,20 @@ def _unfinished(members: DataFrame, untried: DataFrame, components: DataFrame) -
     waiting = untried.select("bucket", F.explode(F.array_distinct(F.array("a", "b"))).alias("id"))
     searched = lookup_join(members.where("is_exhaustive"), waiting, ["bucket", "id"], "left_semi")
     left = searched.unionByName(members.where("NOT is_exhaustive")).selectExpr("bucket", "id", "disorder AS earlier")
-    left = table_join(left, components, ["id"], "left").withColumn("component", F.coalesce("component", "id"))
-    return materialise(left, "buckets")
+    return _with_components(left, components)
+
+
+def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    placed = table_join(members, components, ["id"], "left")
+    return materialise(placed.withColumn("component", F.coalesce("component", "id")), "buckets")
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
+def _shared_buckets(members: DataFrame) -> DataFrame:
     """The ``bucket`` and ``id`` of documents that share one. Of buckets with the same members, one is enough."""
-    members = sketches.select(F.explode("buckets").alias("bucket"), "id")
     roll = F.struct(F.count("*").alias("size"), F.min("id").alias("first"), F.sum(F.hash("id")).alias("checksum"))
-    shared = members.groupBy("bucket").agg(roll.alias("roll")).where("roll.size > 1")
+    shared = members.groupBy("bucket").agg(roll.alias("roll"), F.max("id").alias("last")).where("roll.first < last")
     different = shared.groupBy("roll").agg(F.min("bucket").alias("bucket")).select("bucket")
-    return lookup_join(members, different, ["bucket"], "left_semi")
+    return lookup_join(members, different, ["bucket"], "left_semi").distinct()
 
 
 def _best_pairs(proposals: DataFrame, slots: int) -> DataFrame:
