@@ -1,14 +1,19 @@
 """Text statistics against plain Python, and robust estimates against known distributions."""
 
+import functools
+import unicodedata
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, words_of
-from wakemap.llm.quality_rules import STATISTICS, judge_quality
-from wakemap.llm.robust_covariance import chi_square_quantile, fit_groups
+from wakemap.llm.quality_rules import LEAST_SPREAD, STATISTICS, judge_quality
+from wakemap.llm.robust_covariance import chi_square_probability, chi_square_quantile, fit_groups
+
+RIDGE = np.eye(5) * LEAST_SPREAD**2
 
 
 def plain_statistics(text: str | None) -> tuple[int, int, int, int, int, bool]:
@@ -22,13 +27,73 @@ def plain_statistics(text: str | None) -> tuple[int, int, int, int, int, bool]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def test_a_small_corpus_is_judged_by_the_base_rules_alone(spark):
+def plain_features(text: str) -> list[float]:
+    words, lines = words_of(text), {line for line in text.split("\n") if words_of(line)}
+    marks = sum(unicodedata.category(sign)[0] not in "LM" for sign in "".join(words))
+    size, characters, distinct = np.log([len(words), len("".join(words)), len(set(words))])
+    return [size, characters - size, np.log(marks + 1) - size, distinct / size, size - np.log(len(lines))]
+
+
+def mahalanobis(points: np.ndarray, centre: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    return np.sqrt(((points - centre) @ np.linalg.inv(covariance) * (points - centre)).sum(axis=1))
+
+
+def plain_estimate(points: np.ndarray, prior: tuple) -> tuple:
+    """Concentration steps on exactly sorted distances, from the prior and from the quartiles."""
+    weight, inflation = len(points) / (len(points) + 10), 0.75 / chi_square_probability(chi_square_quantile(0.75, 5), 7)
+
+    def blended(centre: np.ndarray, covariance: np.ndarray) -> tuple:
+        return weight * centre + (1 - weight) * prior[0], weight * covariance + (1 - weight) * prior[1] + RIDGE
+
+    low, middle, high = np.percentile(points, [25, 50, 75], axis=0)
+    reached = []
+    for estimate in (prior, blended(middle, np.diag((high - low) / 1.349) ** 2)):
+        for _ in range(20):
+            subset = points[np.argsort(mahalanobis(points, *estimate))[: max(len(points) * 3 // 4, 1)]]
+            spread = (subset - subset.mean(axis=0)).T @ (subset - subset.mean(axis=0)) / len(subset)
+            reached.append(estimate := blended(subset.mean(axis=0), inflation * spread))
+    return min(reached, key=lambda found: np.linalg.det(found[1]))
+
+
+def test_every_language_and_source_is_judged_like_by_a_plain_estimate_of_its_own(spark, sample_dir):
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")
+    judged = [doc for doc in docs.to_pylist() if not plain_statistics(doc["text"])[-1]]
+    rows = [((doc["lang"], doc["source"]), tuple(plain_features(doc["text"]))) for doc in judged]
+
+    @functools.cache
+    def estimate_of(group: tuple) -> tuple:
+        points = np.array([features for path, features in set(rows) if path[: len(group)] == group])
+        plain = points.mean(axis=0), np.cov(points.T, bias=True) + RIDGE
+        return plain_estimate(points, estimate_of(group[:-1]) if group else plain)
+
+    expected = np.concatenate([mahalanobis(np.array([features]), *estimate_of(path)) for path, features in rows])
+    verdicts = judge_quality(spark.createDataFrame(docs)).where("NOT base_failed")
+    distances, kept = np.transpose(by_id(verdicts, "distance", "kept"))
+    assert np.median(np.abs(distances / expected - 1)) < 0.02
+    is_clear = np.abs(expected - 8) > 1
+    assert is_clear.mean() > 0.98 and np.array_equal(kept[is_clear], expected[is_clear] <= 8)
+
+
+def test_one_more_document_hardly_changes_the_distances_in_a_source_and_copies_change_none(spark):
+    tables = [prose(80 + seed, seed).replace(" ", "| ") for seed in range(50)]
+    rows = [(1000 + seed, prose(80 + seed, seed), "news") for seed in range(500)]
+    rows += [(at, tables[at], source) for source, size in (("49", 49), ("50", 50), ("copies", 50)) for at in range(size)]
+    docs = spark.createDataFrame(rows + [rows[-1]] * 300, "number long, text string, source string")
+    named = docs.withColumn("doc_id", F.concat_ws(" ", "source", "number"))
+    found = {row.doc_id: row for row in judge_quality(named, ["source"]).collect()}
+    for at in range(49):
+        assert found[f"49 {at}"].kept and found[f"50 {at}"].kept
+        assert found[f"49 {at}"].distance == pytest.approx(found[f"50 {at}"].distance, rel=0.1)
+        assert found[f"copies {at}"].distance == pytest.approx(found[f"50 {at}"].distance)
+
+
+def test_odd_and_very_long_texts_are_counted_exactly_and_so_few_are_no_outliers(spark):
     half = f"{prose(25, 1)} {prose(50, 2)} {prose(25, 1)}"
     repeats = ["a a a", "a a a a", "a b c x a b c", "a b a b a", "x\nx\n \n \nx\r\nx\ny", half, f"{half} a a a a"]
     texts = [*ODD_TEXTS, *repeats, prose(49, 3), prose(50, 3), prose(50, 3), prose(60_000, 4) + prose(99, 4)]
     docs = documents(spark, texts).withColumns(dict.fromkeys(["lang", "source", "kept", "path", "id"], F.lit(None)))
-    expected = [(*counts, not counts[-1], None) for counts in map(plain_statistics, texts)]
-    assert by_id(judge_quality(docs), *STATISTICS, "base_failed", "kept", "distance") == expected
+    expected = [(*counts, not counts[-1], counts[-1]) for counts in map(plain_statistics, texts)]
+    assert by_id(judge_quality(docs), *STATISTICS, "base_failed", "kept", F.isnull("distance")) == expected
 
 
 def test_an_empty_table(spark):

@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakemap.functions.columns import let, struct_of
 from wakemap.llm import columns
-from wakemap.llm.robust_covariance import chi_square_quantile, fit_groups, squared_distance
-from wakemap.operators.joins import lookup_join, table_join
+from wakemap.llm.robust_covariance import fit_groups, squared_distance
+from wakemap.operators.joins import table_join
 from wakemap.sources.scratch import materialise
 
 MIN_WORDS = 50
@@ -18,81 +19,100 @@ MAX_REPEAT_PERCENT = 50
 SYMBOL = "[#*$%&|<>]"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# What is compared: logarithms of sizes and roots of rates, which are closer to normal than the counts. Each comes
-# with the spread it is always granted, because most documents have no symbols or repeats at all, and a few of
-# either must not make an outlier.
+# What is compared: logarithms of rates that vary among clean texts too, so that their spread can be estimated. Symbols
+# count among the marks, repeats lower the variety, and repeated lines add words without adding lines.
 FEATURES = {
-    "length": ("ln(n_words)", 0.5),
-    "word_length": ("ln(word_chars / n_words)", 0.08),
-    "symbols": ("sqrt(n_symbols / n_words)", 0.06),
-    "dup_lines": ("sqrt(n_dup_lines / n_words)", 0.05),
-    "repeats": ("sqrt(n_repeat_words / n_words)", 0.15),
+    "length": "ln(n_words)",
+    "word_length": "ln(word_chars / n_words)",
+    "marks": "ln((n_marks + 1) / n_words)",
+    "variety": "ln(n_distinct_words) / ln(n_words)",
+    "line_length": "ln(n_words / n_distinct_lines)",
 }
+# The spread that is left where all documents agree in a feature.
+LEAST_SPREAD = 0.002
+
+_LETTERS_AND_SPACE = r"[\p{L}\p{M}\x20\x09-\x0D]+"
 
 
 def judge_quality(
     docs: DataFrame,
     group_columns: Sequence[str] = ("lang", "source"),
     support: float = 0.75,
-    confidence: float = 0.9999,
-    min_group_rows: int = 50,
+    max_distance: float = 8.0,
+    prior_rows: int = 10,
     text_column: str = "text",
     id_column: str = "doc_id",
 ) -> DataFrame:
     """Each document's id, its ``STATISTICS``, and ``base_failed``, ``kept`` and ``distance``.
 
     A document fails the base rules if it has fewer than ``MIN_WORDS`` words, as null and empty texts do, or if
-    over ``MAX_REPEAT_PERCENT`` of its words are in repeats. All the others enter the minimum-covariance-determinant
-    estimate of their group, which rests on its most ordinary share ``support``. They are kept if their
-    Mahalanobis ``distance`` is one that a normal distribution stays within with probability ``confidence``.
+    over ``MAX_REPEAT_PERCENT`` of its words are in repeats; its distance is then null. All the others enter the
+    minimum-covariance-determinant estimate of their group, which rests on its most ordinary share ``support``. They are
+    kept up to a Mahalanobis ``distance`` of ``max_distance``, which allows for tails far heavier than normal ones.
 
-    Null is a value of its own in a group column. A group of under ``min_group_rows`` is judged as part of the one
-    without its last column: by default its language, and then the corpus. If that is too small as well, the
-    distance is null and the base rules decide alone.
+    Every group, however small, has an estimate of its own. It is blended with that of its parent, the group without
+    its last column, which weighs as much as ``prior_rows`` documents. Null is a value of its own in a group column.
+    Copies and repeated rows get the same verdict and count once in a group's estimate, so they cannot become its norm.
     """
-    if not 0.5 <= support <= 1 or not 0 < confidence < 1:
-        raise ValueError("support must be from 0.5 to 1, and confidence between 0 and 1")
+    if not 0.5 <= support <= 1 or max_distance <= 0 or prior_rows < 0:
+        raise ValueError("support must be from 0.5 to 1, the distance above 0, and the prior's rows at least 0")
     path = F.array(*(F.col(name).cast("string") for name in group_columns)).cast("array<string>")
     measured = docs.select(id_column, path, text_statistics(text_column)).toDF("id", "path", "statistics")
     measured = materialise(measured, "text-statistics").select("id", "path", "statistics.*")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
-    features = {name: F.when(~F.col("base_failed"), F.expr(formula)) for name, (formula, _) in FEATURES.items()}
-    judged = measured.withColumns({**features, "estimate": F.lit(None)})
-
-    groups = [F.to_json(F.slice("path", 1, depth)) for depth in range(len(group_columns), -1, -1)]
-    points = judged.where("NOT base_failed").select(F.explode(F.array(*groups)).alias("group"), *FEATURES)
-    large_groups = points.groupBy("group").count().where(F.col("count") >= min_group_rows).select("group")
-    points = materialise(lookup_join(points, large_groups, ["group"], "left_semi"), "quality-features")
-    estimates = fit_groups(points, {name: floor for name, (_, floor) in FEATURES.items()}, support)
-    estimates = materialise(estimates.select("group", F.struct("centre", "factor").alias("found")), "estimates")
-    for group in groups:
-        judged = table_join(judged.withColumn("group", group), estimates, ["group"], "left")
-        judged = judged.withColumn("estimate", F.coalesce("estimate", "found")).drop("found")
-
-    squared = squared_distance([F.col(name) for name in FEATURES], F.col("estimate.centre"), F.col("estimate.factor"))
-    limit = chi_square_quantile(confidence, len(FEATURES)) ** 0.5
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
+    features = {name: F.when(~F.col("base_failed"), F.expr(formula)) for name, formula in FEATURES.items()}
+    judged = measured.withColumns({**features, "group": _group(len(group_columns))})
+
+    points = materialise(judged.where("NOT base_failed").select("path", *FEATURES).distinct(), "quality-features")
+    judged = table_join(judged, _nested_estimates(points, len(group_columns), support, prior_rows), ["group"], "left")
+    squared = squared_distance([F.col(name) for name in FEATURES], F.col("centre"), F.col("factor"))
+    kept = ~F.col("base_failed") & (F.col("distance") <= max_distance)
     judged = judged.withColumn("distance", F.sqrt(squared))
     return judged.select(F.col("id").alias(id_column), *STATISTICS, "base_failed", kept.alias("kept"), "distance")
 
 
 def text_statistics(text: Column | str) -> Column:
-    """A struct of five counts over the whole text.
+    """A struct of counts over the whole text.
 
-    They are its words, the code points in them, its ``SYMBOL`` characters, its lines that hold a word and equal an
-    earlier line, and its words inside any run of three that occurs more than once.
+    The ``STATISTICS`` are its words, the code points in them, its ``SYMBOL`` characters, its lines that hold a word and
+    equal an earlier line, and its words inside any run of three that occurs more than once. Then come its marks, which
+    are all characters but letters and white space, its distinct words, and its distinct lines that hold a word.
     """
     text = columns.or_empty(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(columns.WORD))
-    dup_lines = _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    parts = struct_of(words=columns.words(text), lines=lines, marks=F.regexp_replace(text, _LETTERS_AND_SPACE, ""))
+
+    def statistics(own: Column) -> Column:
+        words, distinct_lines = own["words"], F.size(F.array_distinct(own["lines"]))
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": F.regexp_count(own["marks"], F.lit(SYMBOL)),
+            "n_dup_lines": F.size(own["lines"]) - distinct_lines,
+            "n_repeat_words": _repeat_words(words),
+            "n_marks": F.length(own["marks"]),
+            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_distinct_lines": distinct_lines,
+        }
+        return struct_of(**{name: count.cast("long") for name, count in counts.items()})
+
+    return let(parts, statistics)
 
-    def statistics(words: Column) -> Column:
-        word_chars, symbols = F.length(F.concat_ws("", words)), F.regexp_count(text, F.lit(SYMBOL))
-        counts = (F.size(words), word_chars, symbols, dup_lines, _repeat_words(words))
-        return F.struct(*(count.cast("long").alias(name) for name, count in zip(STATISTICS, counts)))
 
-    return _let(columns.words(text), statistics)
+def _nested_estimates(points: DataFrame, depth: int, support: float, prior_rows: int) -> DataFrame:
+    """The estimates of the groups of the first ``depth`` columns, each blended with that of its parent."""
+    priors = None
+    if depth > 0:
+        parents = _nested_estimates(points, depth - 1, support, prior_rows).withColumnRenamed("group", "parent")
+        families = points.select(_group(depth).alias("group"), _group(depth - 1).alias("parent")).distinct()
+        priors = table_join(families, parents, ["parent"])
+    grouped, floors = points.withColumn("group", _group(depth)), dict.fromkeys(FEATURES, LEAST_SPREAD)
+    return materialise(fit_groups(grouped, floors, support, priors, prior_rows), "estimates")
+
+
+def _group(depth: int) -> Column:
+    return F.to_json(F.slice("path", 1, depth))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -112,7 +132,7 @@ def _repeat_words(words: Column) -> Column:
         own_words = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(3)))
         return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
-    return F.when(F.size(words) > 3, _let(repeated, covered)).otherwise(0)
+    return F.when(F.size(words) > 3, let(repeated, covered)).otherwise(0)
 
 
 def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
@@ -124,9 +144,4 @@ def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    return _let(F.sort_array(entries), twins)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would compute it again for each element inside a lambda."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.sort_array(entries), twins)

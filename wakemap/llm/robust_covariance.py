@@ -4,6 +4,9 @@ The estimate is the mean and covariance of the subset, of a fixed share of a gro
 least determinant. It is approached by concentration steps (Rousseeuw and Van Driessen, 1999): keep the rows nearest
 to the present estimate, and estimate again from them. Each step is one aggregate over all rows, so no group is
 sorted or gathered, and the estimates stay a table.
+
+A small group says little about its own spread, so every step blends its estimate with a prior one, as in the
+regularised form of the method (Boudt et al., 2020).
 """
 
 import math
@@ -14,7 +17,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakemap.operators.joins import table_join
+from wakemap.operators.joins import is_broadcastable, salted_join
 from wakemap.sources.scratch import materialise
 
 # A step that lowers the logarithm of a determinant by less than this ends the search for that estimate.
@@ -28,12 +31,15 @@ _GRAIN = 2.0**-9
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 
 
-def fit_groups(points: DataFrame, floors: Mapping[str, float], support: float) -> DataFrame:
+def fit_groups(
+    points: DataFrame, floors: Mapping[str, float], support: float, priors: DataFrame | None = None, prior_rows: int = 0
+) -> DataFrame:
     """For each ``group`` of ``points``, the ``centre`` and Cholesky ``factor`` of the share ``support`` of its rows.
 
-    ``floors`` names the coordinates, each with a standard deviation that is added to the estimate. That keeps it
-    invertible where most rows agree in a coordinate. The search starts both from the plain covariance and from
-    medians and quartiles, and the lower ``log_determinant`` wins.
+    ``floors`` names the coordinates, each with a standard deviation that is added to the estimate, to keep it
+    invertible where all rows agree. A group of n rows has the weight n / (n + ``prior_rows``) against its row of
+    ``priors``, which by default is the plain mean and covariance of all its rows. The search starts both from the prior
+    and from medians and quartiles, and the lower ``log_determinant`` wins.
     """
     axes = range(len(floors))
     rounded = (F.rint(F.col(name) / _GRAIN) * _GRAIN for name in floors)
@@ -42,13 +48,28 @@ def fit_groups(points: DataFrame, floors: Mapping[str, float], support: float) -
     # The central rows of a normal distribution are less spread than all of them, by this factor.
     inflation = support / chi_square_probability(chi_square_quantile(support, len(axes)), len(axes) + 2)
 
-    plain = _from_moments(points.groupBy("group", F.lit("plain").alias("start")).agg(*_moments(axes)), axes, 1.0)
-    moving = materialise(_factorised(plain.unionByName(_from_quartiles(points, axes)), variances), "estimates")
+    if priors is None:
+        priors = _factorised(_from_moments(points.groupBy("group").agg(*_moments(axes)), axes, 1.0), variances)
+    weights = points.groupBy("group").agg((F.count("*") / (F.count("*") + prior_rows)).alias("weight"))
+    targets = priors.select("group", F.struct("centre", "factor").alias("prior")).join(weights, "group")
+    targets = materialise(targets, "priors")
+    # There are never more estimates than two for each prior, so one count settles how all of them are joined.
+    are_few = is_broadcastable(targets.union(targets))
+
+    def joined(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(table), "group") if are_few else salted_join(rows, table, ["group"])
+
+    def regularised(estimates: DataFrame) -> DataFrame:
+        with_priors = estimates.join(F.broadcast(targets) if are_few else targets, "group")
+        return _factorised(_blended(with_priors, axes), variances)
+
+    starts = targets.select("group", F.lit("prior").alias("start"), "prior.*")
+    starts = starts.unionByName(regularised(_from_quartiles(points, axes)).drop("log_determinant"))
     # The starts are no subsets of the rows, so any subset counts as progress on them.
-    moving, reached = moving.withColumn("log_determinant", F.lit(math.inf)), []
+    moving, reached = materialise(starts, "estimates").withColumn("log_determinant", F.lit(math.inf)), []
     while not (reached and moving.isEmpty()):
-        moments = _central_moments(table_join(points, moving, ["group"]), axes, support)
-        reached.append(materialise(_factorised(_from_moments(moments, axes, inflation), variances), "estimates"))
+        moments = _central_moments(joined(points, moving), axes, support)
+        reached.append(materialise(regularised(_from_moments(moments, axes, inflation)), "estimates"))
         moving = reached[-1].where(F.expr("earlier - log_determinant") > TOLERANCE).drop("earlier")
     best = F.min(F.struct("log_determinant", "centre", "factor")).alias("best")
     return reduce(DataFrame.unionByName, reached).groupBy("group").agg(best).select("group", "best.*")
@@ -86,7 +107,7 @@ def _central_moments(points: DataFrame, axes: range, support: float) -> DataFram
     rings = rings.groupBy(*keys, F.floor(F.log1p(distance) * _RINGS).alias("ring")).agg(*_moments(axes))
     estimate = Window.partitionBy("group", "start")
     nearer = F.sum("rows").over(estimate.orderBy("ring")) - F.col("rows")
-    missing = F.ceil(F.sum("rows").over(estimate) * support) - nearer
+    missing = F.greatest(F.floor(F.sum("rows").over(estimate) * support), F.lit(1)) - nearer
     inner = rings.withColumn("share", F.least(missing / F.col("rows"), F.lit(1.0))).where("share > 0")
     sums = (F.expr(f"sum(share * {name}) AS {name}") for name in rings.drop(*keys, "ring").columns)
     return inner.groupBy(*keys).agg(*sums)
@@ -117,6 +138,16 @@ def _from_quartiles(points: DataFrame, axes: range) -> DataFrame:
     return quartiles.selectExpr("`group`", "'quartiles' AS start", f"array({centre}) AS centre", *covariance)
 
 
+def _blended(estimates: DataFrame, axes: range) -> DataFrame:
+    """Move a centre and covariance toward the ``prior``, until they have only their ``weight``."""
+    centre = ", ".join(f"weight * centre[{i}] + (1 - weight) * prior.centre[{i}]" for i in axes)
+    blends = {"centre": F.expr(f"array({centre})")}
+    for j, i in combinations_with_replacement(axes, 2):
+        prior = " + ".join(f"prior.factor[{i}][{k}] * prior.factor[{j}][{k}]" for k in range(j + 1))
+        blends[f"c{i}_{j}"] = F.expr(f"weight * c{i}_{j} + (1 - weight) * ({prior})")
+    return estimates.withColumns(blends).drop("weight", "prior")
+
+
 def _factorised(estimates: DataFrame, added_variances: list[float]) -> DataFrame:
     """Replace a covariance by its Cholesky ``factor``, row by row of the lower triangle, and ``log_determinant``."""
     axes = range(len(added_variances))
