@@ -1,12 +1,17 @@
 """URL rules, and the token index in front of them."""
 
+import random
+
 import pytest
 from hypothesis import given, strategies
 from pyspark.sql import functions as F
 
+from wakemap.llm import url_filter
 from wakemap.llm.queries import URL_RULES
 from wakemap.llm.url_filter import Rule, RuleIndex, judge_urls
+from wakemap.operators import joins
 
+RULE = "verdict string, host string, path string"
 CASES = {
     None: ("", "", None, "allow"),
     "": ("", "", None, "allow"),
@@ -25,7 +30,9 @@ CASES = {
 }
 
 
-def test_the_longest_fitting_rule_decides_every_row(spark):
+@pytest.mark.parametrize("broadcast_characters", [url_filter.MAX_RULE_CHARACTERS, 0])
+def test_the_longest_fitting_rule_decides_every_row(spark, monkeypatch, broadcast_characters):
+    monkeypatch.setattr(url_filter, "MAX_RULE_CHARACTERS", broadcast_characters)
     pages = spark.createDataFrame([(url,) for url in CASES] * 2, "url string")
     judged = judge_urls(pages.withColumns({"verdict": F.lit(1), "token": F.lit(2)}), URL_RULES).collect()
     assert len(judged) == 2 * len(CASES)
@@ -39,6 +46,27 @@ def test_no_rules_and_no_pages(spark):
     assert judge_urls(pages.limit(0), URL_RULES).collect() == []
 
 
+def test_a_rule_table_too_large_to_broadcast_gives_the_verdicts_of_trying_every_rule(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    draw = random.Random(0)
+
+    def text(parts: list[str], least: int) -> str:
+        return "".join(draw.choices(parts, k=draw.randint(least, 4)))
+
+    names, steps = ["a", "b", "c.", ".", "é", "a-"], ["a", "b/", "/", "(", "\\", "$", "\n"]
+    patterns = [(text([*names, "*"], 2), draw.choice(["", "/" + text([*steps, "*"], 0)])) for _ in range(300)]
+    rules = [Rule(draw.choice(["allow", "block"]), *pattern) for pattern in patterns if pattern[0].strip("*")]
+    addresses = [f"{text(names, 1)}/{text(steps, 0)}" for _ in range(1500)]
+    pages = spark.createDataFrame([(f"http://{address}",) for address in addresses], "url string")
+    judged = judge_urls(pages, spark.createDataFrame(rules * 2, RULE)).collect()
+
+    strongest_first = [(rule.expression(), (rule.pattern, rule.verdict)) for rule in RuleIndex(rules, {}).rules]
+    assert len(judged) == len(addresses) and len({row.rule for row in judged}) > 50
+    for row in judged:
+        fitting = (decision for expression, decision in strongest_first if expression.match(row.host + row.path))
+        assert (row.rule, row.verdict) == next(fitting, (None, "allow"))
+
+
 def test_a_block_wins_a_tie():
     assert RuleIndex([Rule("allow", "a.org"), Rule("block", "*.org")], {}).strongest("a.org/").verdict == "block"
 
@@ -64,3 +92,5 @@ def test_the_index_loses_no_rule(patterns, address):
 def test_malformed_rules_are_refused(spark, rule):
     with pytest.raises(ValueError):
         judge_urls(spark.range(1), [rule])
+    with pytest.raises(ValueError, match="needs one of"):
+        judge_urls(spark.sql("SELECT '' AS url"), spark.createDataFrame([rule], RULE))

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from wakemap.llm.columns import or_empty
 from wakemap.llm.shipping import Shipped
+from wakemap.operators.joins import lookup_join
+from wakemap.sources.scratch import materialise
 
 VERDICTS = ("allow", "block")
+# A list of rules up to this size is sent to every task. Any other rules are joined.
 MAX_RULE_CHARACTERS = 32 << 20
 
 _TOKEN = re.compile("[A-Za-z0-9]+")
@@ -79,7 +82,9 @@ class RuleIndex:
         return None
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow", url_column: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Iterable[Rule] | DataFrame, default: str = "allow", url_column: str = "url"
+) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that fits it, if any, and the ``verdict``.
 
     The longest fitting rule wins; among equally long ones a block, and then the first by code point. Without a
@@ -87,13 +92,24 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow",
     ``#``, with A to Z in lower case, and the path from there to ``?`` or ``#``. A null URL, or one without
     ``://``, has an empty host and path.
 
-    One pass counts the URLs that hold each of the rules' tokens, to know which are rare. Judging then needs no
-    shuffle. What is collected and broadcast follows from the rules alone, whose size is checked.
+    ``rules`` are a list, or a table of any size with ``verdict``, ``host`` and ``path``, where a null path is empty.
+    One pass counts the URLs that hold each of the rules' tokens, to know which are rare. A short list then judges
+    without a shuffle. Other rules stay a table that is joined on the token, with the same verdicts.
     """
-    rules = _checked(rules, default)
+    if default not in VERDICTS:
+        raise ValueError(f"the default verdict must be one of {VERDICTS}")
     host, path = (F.regexp_extract(or_empty(url_column), _HOST_AND_PATH, group) for group in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    host = _lowered(host)
     address = F.concat(host, path)
+    if not isinstance(rules, DataFrame):
+        rules = set(map(_checked, rules))
+        if sum(len(rule.pattern) for rule in rules) > MAX_RULE_CHARACTERS:
+            rules = pages.sparkSession.createDataFrame(pa.table(list(map(list, zip(*rules))), Rule._fields))
+    if isinstance(rules, DataFrame):
+        parsed = pages.withColumns({"host": host, "path": path}).drop("rule", "verdict")
+        judged = lookup_join(parsed, _joined_verdicts(parsed, _checked_table(rules)), ["host", "path"], "left")
+        return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
     index = Shipped(pages.sparkSession, RuleIndex(rules, _urls_with_token(pages, address, rules)))
 
     @F.arrow_udf("rule string, verdict string")
@@ -106,21 +122,58 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow",
     return pages.withColumns({"host": host, "path": path, "rule": decision["rule"], "verdict": decision["verdict"]})
 
 
-def _checked(rules: Iterable[Rule], default: str) -> set[Rule]:
-    rules = {rule._replace(host=rule.host.translate(_LOWER_CASE)) for rule in rules}
-    if default not in VERDICTS:
-        raise ValueError(f"the default verdict must be one of {VERDICTS}")
-    for rule in rules:
-        if rule.verdict not in VERDICTS or not rule.host or "/" in rule.host or rule.path[:1] not in ("", "/"):
-            raise ValueError(f"{rule} needs one of {VERDICTS}, a host without '/', and no path or one from '/'")
-    if sum(len(rule.pattern) for rule in rules) > MAX_RULE_CHARACTERS:
-        raise ValueError(f"rules of over {MAX_RULE_CHARACTERS} characters are too large to send to every task")
-    return rules
+def _checked(rule: Rule) -> Rule:
+    if rule.verdict not in VERDICTS or not rule.host or "/" in rule.host or rule.path[:1] not in ("", "/"):
+        raise ValueError(f"{rule} needs one of {VERDICTS}, a host without '/', and no path or one from '/'")
+    return rule._replace(host=rule.host.translate(_LOWER_CASE))
+
+
+def _checked_table(rules: DataFrame) -> DataFrame:
+    """Each rule's ``verdict``, its name as ``rule``, and what the methods of ``Rule`` give, from SQL functions."""
+    rules = rules.select("verdict", _lowered(or_empty("host")), or_empty("path")).toDF(*Rule._fields)
+    is_sound = or_empty("verdict").isin(*VERDICTS) & F.expr("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
+    for faulty in rules.where(~is_sound).take(1):
+        _checked(Rule(*faulty))
+    host, path = (F.regexp_replace(part, r"[\p{Punct}&&[^*]]", r"\\$0") for part in ("host", "path"))
+    host, path = F.regexp_replace(host, r"\*", "[^/]*"), F.regexp_replace(path, r"\*([^*]*)", "(?>.*?$1)")
+    open_ended = F.expr("host || if(path = '', '/', path) || '*'")
+    return rules.select(
+        "verdict",
+        F.concat("host", "path").alias("rule"),
+        F.format_string(r"(?s)\A(?:[^/]*\.)?%s(?![^/])%s", host, path).alias("expression"),
+        _tokens(open_ended, _TOKEN_CLEAR_OF_WILDCARDS).alias("tokens"),
+    )
+
+
+def _joined_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The strongest ``rule`` and its ``verdict`` for each distinct ``host`` and ``path`` that one fits."""
+    address = F.concat("host", "path")
+    addresses = materialise(urls.select("host", "path").distinct(), "addresses")
+    held = addresses.withColumn("token", F.explode(F.array_append(_tokens(address), "")))
+    options = rules.select("verdict", "rule", "expression", F.explode_outer("tokens").alias("token"))
+    options = materialise(options.fillna("", "token"), "rule-tokens")
+
+    uses = held.selectExpr("token", "1 AS urls", "0 AS rules").union(options.selectExpr("token", "0", "1"))
+    commonness = uses.groupBy("token").agg(F.sum("urls").alias("urls"), F.sum("rules").alias("rules"))
+    rated = lookup_join(options, commonness.where("rules > 0"), ["token"]).groupBy("verdict", "rule", "expression")
+    filed = rated.agg(F.min(F.struct("urls", "rules", "token")).alias("rarest")).where("rarest.urls > 0")
+
+    candidates = lookup_join(held, filed.select("rarest.token", "verdict", "rule", "expression"), ["token"])
+    strongest = F.min(F.struct(-F.length("rule"), F.col("verdict") != "block", "rule", "verdict")).alias("strongest")
+    fitting = candidates.where(F.regexp_like(address, "expression")).groupBy("host", "path")
+    return fitting.agg(strongest).select("host", "path", "strongest.rule", "strongest.verdict")
 
 
 def _urls_with_token(pages: DataFrame, address: Column, rules: set[Rule]) -> dict[str, int]:
     wanted = pa.table({"token": pa.array(set().union(*map(Rule.tokens, rules)), pa.string())})
-    tokens = F.array_distinct(F.regexp_extract_all(address, F.lit(_TOKEN.pattern), 0))
-    found = pages.select(F.explode(tokens).alias("token"))
+    found = pages.select(F.explode(_tokens(address)).alias("token"))
     found = found.join(F.broadcast(pages.sparkSession.createDataFrame(wanted)), "token", "left_semi")
     return dict(found.groupBy("token").count().collect())
+
+
+def _tokens(text: Column, token: re.Pattern = _TOKEN) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(token.pattern), 0))
+
+
+def _lowered(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
