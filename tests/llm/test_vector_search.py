@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wakemap.llm.m_tree import build_tree
-from wakemap.llm.vector_search import build_index, quantise, search_index
+from wakemap.llm.vector_search import build_index, plan_search, quantise, search_index
 from wakemap.sources.scratch import materialise
 
 EMBEDDING = "vec_id long, embedding array<float>, vector string"
@@ -52,6 +53,22 @@ def test_many_trees_and_odd_rows_give_the_exact_answer(spark):
     ]
 
 
+def test_tree_visits_per_query_stay_level_as_clustered_data_grows_tenfold(spark):
+    random, visits_per_query = np.random.default_rng(2), []
+    for clusters in (10, 100):
+        centres = random.normal(0, 100, (clusters, 32)).repeat(100, axis=0)
+        dense = (centres + random.normal(0, 3, centres.shape)).astype(int)
+        vectors = spark.createDataFrame(pa.table({"vec_id": range(len(dense)), "vector": list(dense)}))
+        index, queries = materialise(build_index(vectors, tree_size=150), "index"), vectors.where("vec_id % 50 = 0")
+        visits_per_query.append(1 + plan_search(index, queries, 5)[1].count() / (2 * clusters))
+    assert max(visits_per_query) < 2.5
+
+    scores = {query: (dense @ dense[query]).tolist() for query in range(0, len(dense), 50)}
+    best = {query: sorted(set(range(len(dense))) - {query}, key=lambda at: -own[at]) for query, own in scores.items()}
+    expected = [(query, rank, at, scores[query][at]) for query in best for rank, at in enumerate(best[query][:5], 1)]
+    assert sorted(search_index(index, queries, 5).collect()) == expected
+
+
 @pytest.mark.parametrize(("rows", "expected"), [(0, []), (2, [(0, 1, 1, 1), (1, 1, 0, 1)])])
 def test_fewer_vectors_than_asked_for(spark, rows, expected):
     vectors = quantise(spark.range(rows).selectExpr("id AS vec_id", "array(1.0) AS embedding"), 1)

@@ -38,12 +38,14 @@ class MTree(NamedTuple):
     reach: float
     pages: list[Page]
 
-    def search(self, query: np.ndarray, k: int, excluded: int | None = None) -> tuple[list[tuple[int, int]], int]:
+    def search(
+        self, query: np.ndarray, k: int, excluded: int | None = None, least_score: int | None = None
+    ) -> tuple[list[tuple[int, int]], int]:
         """The ``k`` best ``(id, score)``, ties to the smaller id, and how many inner products it took to find them.
 
         Pages are opened in order of the least distance that anything in them can have, until that exceeds the
         distance of the k-th best vector so far. Within a page, the stored distances and the triangle inequality
-        rule entries out before their vectors are touched.
+        rule entries out before their vectors are touched. A ``least_score`` from other trees prunes from the start.
         """
         length = math.hypot(*query.tolist())
         width = self.pages[-1].vectors.shape[1]
@@ -54,12 +56,13 @@ class MTree(NamedTuple):
             return math.sqrt(max(0.0, lengths_squared - 2 * score))
 
         best: list[tuple[int, int]] = []
-        radius, least_score, computed = math.inf, None, 0
-        frontier = [(0.0, len(self.pages) - 1, 0.0)]
+        radius, computed = math.inf if least_score is None else distance(least_score) + slack, 0
+        # The root has no parent, and no comparison with NaN rules anything out.
+        frontier = [(0.0, len(self.pages) - 1, math.nan)]
         while frontier and frontier[0][0] <= radius:
             _, number, to_parent = heapq.heappop(frontier)
             page = self.pages[number]
-            live = np.flatnonzero(np.abs(page.parent_distances - to_parent) - page.radii <= radius)
+            live = np.flatnonzero(~(np.abs(page.parent_distances - to_parent) - page.radii > radius))
             scores = page.vectors[live] @ query
             computed += len(live)
             if not page.is_leaf:

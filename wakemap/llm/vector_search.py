@@ -1,4 +1,8 @@
-"""Exact top-k search by inner product, over a forest of M-trees that is stored as a table of pages."""
+"""Exact top-k search by inner product, over a forest of M-trees that is stored as a table of pages.
+
+Vectors are placed in cells around pivots, and each cell has one tree or several. A query first searches one tree of
+its most promising cell. The k-th score found there then rules out every cell that lies too far away to match it.
+"""
 
 import math
 
@@ -8,18 +12,28 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wakemap.llm.m_tree import MTree, Page, build_tree
+from wakemap.llm.routing import Cells, choose_pivots, fitted, nearest_pivots
+from wakemap.llm.shipping import Shipped
 from wakemap.llm.word_arrays import unfold
+from wakemap.operators.joins import lookup_join, table_join
 from wakemap.session import task_count
+from wakemap.sources.scratch import materialise
 
 TREE_SIZE = 8000
 PAGE_SIZE = 256
-QUERIES_PER_TASK = 512
+QUERIES_PER_TASK = 4096
+# These bound the sample from which pivots are chosen, and so all that is collected or broadcast.
+MAX_CELLS = 4096
+MAX_SAMPLE_VALUES = 1 << 22
+SAMPLE_PER_CELL = 32
 
 _LEAST_LONG, _GREATEST_LONG = -(2**63), 2**63 - 1
 _PAGE_SCHEMA = (
     "tree long, page long, reach double, is_leaf boolean, entries array<long>, vectors array<long>, "
-    "radii array<double>, parent_distances array<double>"
+    "radii array<double>, parent_distances array<double>, pivot array<double>, cover double"
 )
+_FOUND = ("query_id", "vec_id", "score", "least_score")
+_VECTORS_AT_ONCE = 512
 
 
 def quantise(rows: DataFrame, scale: float, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -37,13 +51,23 @@ def quantise(rows: DataFrame, scale: float, id_column: str = "vec_id", vector_co
 def build_index(vectors: DataFrame, tree_size: int = TREE_SIZE, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per page of the trees over all quantised ``vectors``. Write it, to search it any number of times.
 
-    Vectors are dealt to trees of about ``tree_size`` by a hash of their id, so equal vectors crowd no task.
-    Vectors of different lengths are padded with zeros.
+    Pivots come from a bounded sample, but every vector is indexed. A cell's vectors are dealt to trees of up to about
+    ``tree_size`` by a hash of their id, so equal vectors crowd no task. A root page also has its cell's ``pivot`` and
+    the ``cover`` of its tree around it. Vectors of different lengths are padded with zeros.
     """
+    pivots = Shipped(vectors.sparkSession, _sampled_pivots(vectors, tree_size))
+
+    @F.arrow_udf("long")
+    def cell_of(batch: pa.Array) -> pa.Array:
+        parts = (_padded(batch[first : first + _VECTORS_AT_ONCE]) for first in range(0, len(batch), _VECTORS_AT_ONCE))
+        return pa.chunked_array([nearest_pivots(part, pivots.value) for part in parts], pa.int64()).combine_chunks()
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        tree = build_tree(rows["vec_id"].to_numpy(), _padded(rows["vector"].combine_chunks()), page_size)
+        own, pivot = _padded(rows["vector"].combine_chunks()), pivots.value[rows["tree"][0].as_py() % MAX_CELLS]
+        tree, width = build_tree(rows["vec_id"].to_numpy(), own, page_size), max(own.shape[1], len(pivot))
+        cover = np.linalg.norm(fitted(own, width) - fitted(pivot, width), axis=1).max()
+        below_root = [None] * (len(tree.pages) - 1)
         is_leaf, entries, page_vectors, radii, parent_distances = zip(*tree.pages)
         return pa.table(
             {
@@ -55,10 +79,14 @@ def build_index(vectors: DataFrame, tree_size: int = TREE_SIZE, page_size: int =
                 "vectors": [matrix.ravel() for matrix in page_vectors],
                 "radii": radii,
                 "parent_distances": parent_distances,
+                "pivot": [*below_root, pivot],
+                "cover": [*below_root, cover],
             }
         )
 
-    dealt = vectors.select("vec_id", "vector", _dealt(_parts(vectors, tree_size)).alias("tree"))
+    placed = materialise(vectors.select("vec_id", "vector", cell_of("vector").alias("cell")), "placed-vectors")
+    dealt = placed.join(F.broadcast(_parts(placed, "cell", tree_size)), "cell")
+    dealt = dealt.select("vec_id", "vector", (F.col("cell") + MAX_CELLS * _own_part()).alias("tree"))
     return _in_own_tasks(dealt, "tree").applyInArrow(build, _PAGE_SCHEMA)
 
 
@@ -70,38 +98,82 @@ def search_index(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id. With
     ``exclude_self`` a query does not find vectors of its own id. A repeated vector can be found once per row, and
     a repeated query is answered once. A score beyond the range of a long becomes its limit.
-
-    Each task searches one tree for one block of queries and returns ``k`` rows per query.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-
-    def search(pages: pa.Table, block: pa.Table) -> pa.Table:
-        found = []
-        if pages.num_rows:
-            tree = _tree_of(pages)
-            for query_id, query in zip(block["vec_id"].to_pylist(), block["vector"]):
-                best, _ = tree.search(query.values.to_numpy(), k, query_id if exclude_self else None)
-                found += [(query_id, vec_id, min(max(score, _LEAST_LONG), _GREATEST_LONG)) for vec_id, score in best]
-        return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
-
-    queries = queries.select("vec_id", "vector")
-    blocks, last_tree = _parts(queries, queries_per_task), index.agg(F.max("tree")).first()[0] or 0
-    pages = index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-    asked = queries.distinct().withColumn("block", _dealt(blocks))
-    asked = asked.withColumn("tree", F.expr(f"explode(sequence(0L, {last_tree}L))"))
-    meetings = _in_own_tasks(pages, "tree", "block").cogroup(_in_own_tasks(asked, "tree", "block"))
-    found = meetings.applyInArrow(search, "query_id long, vec_id long, score long")
+    first, visits = plan_search(index, queries, k, exclude_self, queries_per_task)
+    found = first.unionByName(_searched(index, visits, k, exclude_self, queries_per_task))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _parts(rows: DataFrame, size: int) -> int:
-    return max(1, math.ceil(rows.count() / size))
+def plan_search(
+    index: DataFrame, queries: DataFrame, k: int, exclude_self: bool = True, queries_per_task: int = QUERIES_PER_TASK
+) -> tuple[DataFrame, DataFrame]:
+    """What each query finds in its first tree, and one row for each other ``tree`` that it must still visit."""
+    roots = index.where("cover IS NOT NULL").withColumn("cell", F.col("tree") % MAX_CELLS)
+    listed = roots.groupBy("cell").agg(F.first("pivot"), F.max("cover"), F.max("reach")).toArrow().sort_by("cell")
+    numbers, pivots, covers, reaches = (column.combine_chunks() for column in listed.columns)
+    cells = Cells(numbers.to_numpy(), _padded(pivots), covers.to_numpy(), reaches.to_numpy())
+    shipped = Shipped(index.sparkSession, cells)
+
+    @F.arrow_udf("long")
+    def first_cell(batch: pa.Array) -> pa.Array:
+        return pa.array([shipped.value.most_promising(query.values.to_numpy()) for query in batch], pa.int64())
+
+    @F.arrow_udf("array<long>")
+    def open_cells(batch: pa.Array, scores: pa.Array) -> pa.Array:
+        own = map(shipped.value.able_to_reach, (query.values.to_numpy() for query in batch), scores.to_pylist())
+        return pa.array(list(own), pa.list_(pa.int64()))
+
+    queries = queries.select("vec_id", "vector").where(F.lit(listed.num_rows > 0)).distinct()
+    first_trees = roots.groupBy("cell").agg(F.min("tree").alias("tree"))
+    homed = queries.withColumn("cell", first_cell("vector")).join(F.broadcast(first_trees), "cell").drop("cell")
+    homed = materialise(homed, "queries")
+    unbounded = homed.withColumn("least_score", F.lit(None).cast("long"))
+    first = materialise(_searched(index, unbounded, k, exclude_self, queries_per_task), "first-results")
+
+    floors = first.groupBy("query_id").agg(F.max("least_score")).toDF("vec_id", "least_score")
+    bounded = homed.withColumnRenamed("tree", "searched").join(floors, "vec_id", "left")
+    reaching = bounded.withColumn("cell", F.explode(open_cells("vector", "least_score")))
+    visits = lookup_join(reaching, roots.select("cell", "tree"), ["cell"]).where("tree != searched")
+    return first, materialise(visits.select(unbounded.columns), "tree-visits")
+
+
+def _sampled_pivots(vectors: DataFrame, tree_size: int) -> np.ndarray:
+    """Two pivots for each full tree, so that few cells have to be split."""
+    total, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    cells = min(math.ceil(2 * total / tree_size), MAX_CELLS)
+    size = min(SAMPLE_PER_CELL * cells, max(MAX_SAMPLE_VALUES // (width or 1), 1))
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
+    return choose_pivots(_padded(sample["vector"].combine_chunks()), cells)
+
+
+def _searched(index: DataFrame, visits: DataFrame, k: int, exclude_self: bool, queries_per_task: int) -> DataFrame:
+    """Up to ``k`` rows for each visit. A tree travels once for every block of the queries that visit it."""
+
+    def search(pages: pa.Table, block: pa.Table) -> pa.Table:
+        tree, found = _tree_of(pages), []
+        for query_id, query, least in zip(block["vec_id"].to_pylist(), block["vector"], block["least_score"]):
+            best, _ = tree.search(query.values.to_numpy(), k, query_id if exclude_self else None, least.as_py())
+            scores = [min(max(score, _LEAST_LONG), _GREATEST_LONG) for _, score in best]
+            floor = scores[-1] if len(best) == k and scores[-1] > _LEAST_LONG else None
+            found += [(query_id, vec_id, score, floor) for (vec_id, _), score in zip(best, scores)]
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(dict.fromkeys(_FOUND, pa.int64()))))
+
+    blocks = materialise(_parts(visits, "tree", queries_per_task), "query-blocks")
+    pages = table_join(index, blocks, ["tree"]).withColumn("block", F.expr("explode(sequence(0L, parts - 1))"))
+    asked = table_join(visits, blocks, ["tree"]).withColumn("block", _own_part())
+    meetings = _in_own_tasks(pages.drop("parts"), "tree", "block").cogroup(_in_own_tasks(asked, "tree", "block"))
+    return meetings.applyInArrow(search, ", ".join(f"{name} long" for name in _FOUND))
+
+
+def _parts(rows: DataFrame, group: str, size: int) -> DataFrame:
+    return rows.groupBy(group).agg(F.ceil(F.count("*") / size).alias("parts"))
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("vec_id"), "parts")
 
 
 def _in_own_tasks(frame: DataFrame, *keys: str) -> GroupedData:
@@ -110,9 +182,9 @@ def _in_own_tasks(frame: DataFrame, *keys: str) -> GroupedData:
 
 
 def _padded(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
-    matrix[unfold(lengths)] = vectors.flatten().to_numpy()
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)), values.dtype)
+    matrix[unfold(lengths)] = values
     return matrix
 
 
