@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, tricky_texts
+from tests.llm.texts import ODD_TEXTS, by_id, documents, every_code_point, prose, tricky_texts
 from wakemap.llm.byte_bpe import MERGE_BYTES, BytePairCodec, decode_ids, encode_texts, read_ranks, round_trip
 from wakemap.llm.queries import RANKS_FILE
 from wakemap.llm.rank_queue import PairMerger, RankQueue
@@ -105,3 +105,9 @@ def test_odd_and_repeated_rows_go_there_and_back(spark, library):
 def test_unknown_ids_decode_to_null(codec):
     ids = pa.array([[64], None, [], [64, None], [-1], [10**7], [64, 65]], TOKEN_IDS)
     assert codec.decode(ids[1:]).to_pylist() == [None, b"", None, None, None, b"ab"]
+
+
+def test_every_code_point_gets_the_ids_of_the_library(spark, library):
+    texts = every_code_point()
+    found = encode_texts(documents(spark, texts), vocabulary_path(RANKS_FILE)).drop("text").toArrow().sort_by("doc_id")
+    assert found["token_ids"].to_pylist() == library.encode_ordinary_batch(texts)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
+from tests.llm.texts import ODD_TEXTS, by_id, documents, every_code_point, prose
 from wakemap.llm.queries import TOKENIZER_FILE
 from wakemap.llm.segments import vocabulary_path
 from wakemap.llm.token_counts import count_tokens
@@ -32,6 +32,12 @@ def test_the_count_does_not_depend_on_the_chunks(spark, sizes):
     assert by_id(counted, "n_tokens", "digest") == [(count, 7) for count in library_counts(texts) for _ in range(2)]
 
 
+def test_every_code_point_is_counted_as_by_the_library(spark):
+    texts = every_code_point()
+    counted = count_tokens(documents(spark, texts), vocabulary_path(TOKENIZER_FILE), chunk_bytes=1000)
+    assert by_id(counted, "n_tokens") == library_counts(texts)
+
+
 def test_an_empty_table(spark):
     assert count_tokens(documents(spark, []), vocabulary_path(TOKENIZER_FILE)).collect() == []
 

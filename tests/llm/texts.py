@@ -1,5 +1,6 @@
 """Texts that are made up for the tests, ordinary and odd."""
 
+import itertools
 import random
 import re
 
@@ -48,3 +49,9 @@ def by_id(frame: DataFrame, *columns: str) -> list:
     """The value, or tuple of values, of each row in order of ``doc_id``."""
     rows = sorted(frame.select("doc_id", *columns).collect(), key=lambda row: (row[0] is None, row[0]))
     return [row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows]
+
+
+def every_code_point() -> list[str]:
+    """Texts that set each character of Unicode where its class decides how the text is split."""
+    signs = (chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    return ["".join(f" {sign}'s" for sign in some) for some in itertools.batched(signs, 8192)]

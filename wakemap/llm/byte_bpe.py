@@ -1,17 +1,18 @@
 """Byte-level BPE from a file of merge ranks: texts to token ids and back."""
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakemap.llm.character_classes import split_pattern
 from wakemap.llm.rank_queue import PairMerger
-from wakemap.llm.segments import ENCODE_BYTES, SPLIT_PATTERN, TOKEN_IDS, Memo, in_small_batches, segments_of
+from wakemap.llm.segments import ENCODE_BYTES, TOKEN_IDS, Memo, in_small_batches, segments_of
 from wakemap.llm.shipping import Shipped
 from wakemap.llm.word_arrays import byte_runs, text_slices
 
@@ -28,7 +29,7 @@ class BytePairCodec:
         by_rank = {rank: token for token, rank in ranks.items()}
         self._merger = PairMerger(ranks)
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._pattern = re.compile(split_pattern())
         self._segments, self._pre_tokens = Memo(), Memo()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakemap.sources.tables import spare_name
+
 ROWS_PER_BLOCK = 100_000
 MIN_BLOCKS = 1024
 
@@ -55,10 +57,14 @@ def assign_shards(rows: DataFrame, shards: int, keys: list[str], seed: int = 0,
 
 
 def write_shards(assigned: DataFrame, folder: str, rows_per_part: int = ROWS_PER_BLOCK) -> None:
-    """Write a new folder of ``shard=S/part=P`` tables. Reading a shard's parts by number gives its slots in order."""
-    parts = assigned.withColumn("part", F.expr(f"slot div {rows_per_part}"))
-    in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    in_order.write.partitionBy("shard", "part").parquet(folder)
+    """Write a new folder of ``shard=S/part=P`` tables. Reading a shard's parts by number gives its slots in order.
+
+    If the rows have a column ``part`` of their own, it is kept, and the folders are named ``part_=P``.
+    """
+    part = spare_name(assigned, "part")
+    parts = assigned.withColumn(part, F.expr(f"slot div {rows_per_part}"))
+    in_order = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    in_order.write.partitionBy("shard", part).parquet(folder)
 
 
 def communication_matrix(sent: np.ndarray, received: np.ndarray, random: np.random.Generator) -> np.ndarray:
