@@ -49,7 +49,7 @@ def export_geoparquet(tracks: DataFrame, target: str, crs: Crs | Column, *, nati
     system, multi, position = (spare_name(tracks, name) for name in ("system", "multi", "position"))
     kind = {system: F.lit(crs.value) if isinstance(crs, Crs) else crs, multi: is_multi(tracks) & F.lit(native)}
     valid = measured(tracks.withColumns(kind)).withColumn(position, curve_position()).drop(*shapes.MEASURES)
-    valid = materialise(valid.hint("rebalance", *kind), "exported-tracks", *kind)
+    valid = materialise(along_curve(valid, F.struct(*kind, position)), "exported-tracks", *kind)
 
     kinds, written = valid.select(*kind).distinct().collect(), [read_paths(spark, EXTENTS_SCHEMA, [])]
     if not kinds:
@@ -57,7 +57,7 @@ def export_geoparquet(tracks: DataFrame, target: str, crs: Crs | Column, *, nati
         bound_for_wkb(valid).drop(*kind, position, UNPACKED).write.parquet(target, mode="append")
     for name, are_multi in kinds:
         own = valid.where((F.col(system) == name) & (F.col(multi) == are_multi)).drop(*kind)
-        converted = reprojected(along_curve(own, F.col(position)).drop(position), Crs(name), as_lists=native)
+        converted = reprojected(own.sortWithinPartitions(position).drop(position), Crs(name), as_lists=native)
         is_placed = F.assert_true(F.col("reason").isNull(), f"a track lies outside the domain of {name}").isNull()
         converted = converted.where(is_placed).drop("reason", "rejected_shape")
         encoding = "multilinestring" if are_multi else "linestring"
