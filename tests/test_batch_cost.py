@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.shapes import line
 from wakemap.canvas import Canvas
+from wakemap.plans.merge import CurrentTracks
+from wakemap.sources import touched
+from wakemap.sources.tracks import as_tracks
 from wakemap.streaming.activity import HourlyActivity
 from wakemap.streaming.density import LiveDensity
 from wakemap.streaming.lines import LiveLines
@@ -45,22 +48,44 @@ def visits(spark: SparkSession, folder: str) -> RegionVisits:
 
 
 @pytest.mark.parametrize(
-    ("job", "arguments", "old_rows"),
+    ("job", "arguments"),
     [
-        (HourlyActivity, [7], 1),
-        (LiveLines, [Canvas.world(0)], 1),
-        (visits, [], 0),
-        (LiveDensity, [Canvas.world(0)], 1),
-        (RunProgress, [], 1),
+        (HourlyActivity, [7]),
+        (LiveLines, [Canvas.world(0)]),
+        (visits, []),
+        (LiveDensity, [Canvas.world(0)]),
+        (RunProgress, []),
     ],
 )
-def test_ten_times_the_history_scans_no_more_rows(spark, tmp_path, job, arguments, old_rows):
+def test_ten_times_the_history_scans_no_more_rows(spark, tmp_path, job, arguments):
     scanned = []
     for history in (3 * PER_DAY, 30 * PER_DAY):
         live = job(spark, str(tmp_path / str(history)), *arguments)
         live.apply_batch(live.prepare(feed(spark, 0, history)), 0)
         _, before = rows_scanned_after(spark, 2**62)
-        correction = feed(spark, 500, 500 + old_rows).replace(500, 10**9, ["record_id"])
+        correction = feed(spark, 500, 501).replace(500, 10**9, ["record_id"])
         live.apply_batch(live.prepare(feed(spark, history - 50, history + 50).union(correction)), 1)
         scanned.append(rows_scanned_after(spark, before)[0])
     assert 0 < scanned[1] <= 1.5 * scanned[0]
+
+
+def test_a_thousand_scattered_corrections_scan_only_their_own_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(touched, "ROWS_PER_GROUP", 4)
+    scanned = []
+    for history in (4000, 24_000):
+        tracks = as_tracks(feed(spark, 0, history).select("track_id", "record_id", "received_at", "shape"))
+        store = CurrentTracks(spark, str(tmp_path / str(history)))
+        store.merge("history", tracks)
+        _, before = rows_scanned_after(spark, 2**62)
+        corrections = tracks.where(f"track_id % {history // 1000} = 0")
+        store.merge("corrections", corrections.withColumn("record_id", corrections.record_id + history))
+        scanned.append(rows_scanned_after(spark, before)[0])
+        assert store.ledger.snapshot().rows("replaced").count() == 1000
+    assert 0 < scanned[1] <= 1.1 * scanned[0]
+
+
+@pytest.mark.parametrize("listed_keys", [10, 1000])
+def test_a_filter_passes_all_touched_keys_whether_or_not_it_lists_them(spark, monkeypatch, listed_keys):
+    monkeypatch.setattr(touched, "MAX_LISTED_KEYS", listed_keys)
+    batch = spark.range(-100, 100).selectExpr("if(id = 0, NULL, id * id * id) AS key")
+    assert batch.where(touched.touched_keys(batch, "key")).count() == 199

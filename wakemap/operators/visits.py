@@ -25,18 +25,18 @@ def partial_visits(sightings: DataFrame) -> DataFrame:
     return _summed(spans, clock.slot_of("reported_at", MAX_GAP_S))
 
 
-def merge_visits(spans: DataFrame) -> DataFrame:
-    """Join whole or partial visits that overlap or lie at most ``MAX_GAP_S`` apart."""
-    in_order = Window.partitionBy(*VISITOR).orderBy("first_seen")
+def merge_visits(spans: DataFrame, *within: str) -> DataFrame:
+    """Join whole or partial visits that overlap or lie at most ``MAX_GAP_S`` apart, and agree ``within`` columns."""
+    in_order = Window.partitionBy(*VISITOR, *within).orderBy("first_seen")
     seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     flagged = spans.withColumn("is_arrival", ~clock.within(seen_until, "first_seen", MAX_GAP_S))
-    return _summed(flagged, F.count_if("is_arrival").over(in_order))
+    return _summed(flagged, F.count_if("is_arrival").over(in_order), *within)
 
 
-def _summed(spans: DataFrame, visit: Column) -> DataFrame:
+def _summed(spans: DataFrame, visit: Column, *within: str) -> DataFrame:
     return (
         spans.withColumn("visit", visit)
-        .groupBy(*VISITOR, "visit")
+        .groupBy(*VISITOR, *within, "visit")
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),

@@ -12,7 +12,7 @@ from wakemap.sources.tables import cached
 from wakemap.sources.touched import touched_keys
 
 TRACK_TABLES = {
-    "tracks": Table(ordered_by("track_id"), newest_versions),
+    "tracks": Table(ordered_by("track_id"), newest_versions, key="track_id"),
     "replaced": Table(grouped_by("record_id")),
     "quarantine": Table(grouped_by("record_id"), lambda rows: rows.dropDuplicates(["record_id"])),
 }

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from wakemap.functions import clock
 from wakemap.sources import files
 from wakemap.sources.tables import clustered, read_paths, write_table
+from wakemap.sources.touched import findable_by
 
 PARTS_PER_MERGE = 8
 # A merged-away part stays readable for this many further commits.
@@ -34,12 +35,14 @@ Step = Callable[[DataFrame], DataFrame]
 class Table:
     """How to ``arrange`` a table's rows for writing, and how to ``fold`` those of several commits into current rows.
 
-    Rows can be filed under the UTC day of the time column ``day_of``, so that single days are read alone.
+    Rows can be filed under the UTC day of the time column ``day_of``, so that single days are read alone, or be
+    made findable by a ``key``.
     """
 
     arrange: Step
     fold: Step = lambda rows: rows
     day_of: str | None = None
+    key: str | None = None
 
 
 def ordered_by(*keys: str) -> Step:
@@ -115,7 +118,8 @@ class Commit:
         folder = f"{self.before.path}/parts/{self.id}/{table}"
         if time := self.before.tables[table].day_of:
             return write_table(arranged.withColumn("day", clock.slot_of(time, clock.DAY_S)), folder, "day").drop("day")
-        return write_table(arranged, folder, **_SMALL_PAGES)
+        key = self.before.tables[table].key
+        return write_table(arranged, folder, **(findable_by(key) if key else _SMALL_PAGES))
 
     def as_part(self, tier: int) -> dict:
         return {"id": self.id, "tier": tier, "tables": list(self.schemas)}

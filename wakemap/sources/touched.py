@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from wakemap.functions import clock
 
 MAX_RANGES = 64
+MAX_LISTED_KEYS = 20_000
+ROWS_PER_GROUP = 1000
 
 _CELL_BITS = 14
 
@@ -16,16 +18,33 @@ def touched_days(batch: DataFrame, time: str, margin_s: int = 0) -> set[int]:
     return {day for (day,) in batch.select(F.explode(reach)).distinct().collect()}
 
 
+def findable_by(key: str) -> dict[str, str]:
+    """Parquet options for small row groups with a Bloom filter of the key, which is fine enough for many look-ups."""
+    bloom = {"enabled": "true", "expected.ndv": str(ROWS_PER_GROUP), "fpp": "1e-9"}
+    options = {f"parquet.bloom.filter.{name}#{key}": value for name, value in bloom.items()}
+    return {**options, "parquet.block.row.count.limit": str(ROWS_PER_GROUP)}
+
+
 def touched_keys(batch: DataFrame, key: str) -> Column:
     """A filter that passes all of the batch's integer keys, and few others.
 
-    Their range is cut at its widest gaps, so a few old keys among the new ones do not pull in all between them.
+    Their range is cut at its widest gaps, so a few old keys among the new ones do not pull in all between them. Up to
+    ``MAX_LISTED_KEYS`` are also named. However they are scattered, a table that is ``findable_by`` them is then read
+    only in the row groups that hold one.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
+    keys = batch.select(key).dropna().distinct()
+    listed = sorted(value for (value,) in keys.take(MAX_LISTED_KEYS + 1))
+    if not listed:
         return F.lit(False)
+    if len(listed) <= MAX_LISTED_KEYS:
+        named = F.expr(f"{key} IN ({', '.join(f'{value}L' for value in listed)})")
+        return _in_ranges(key, list(zip(listed, listed))) & named
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
     cell = F.shiftright(key, max(0, (highest - lowest).bit_length() - _CELL_BITS)).alias("cell")
-    cells = sorted(batch.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).drop("cell").collect())
+    return _in_ranges(key, sorted(keys.groupBy(cell).agg(F.min(key), F.max(key)).drop("cell").collect()))
+
+
+def _in_ranges(key: str, cells: list[tuple[int, int]]) -> Column:
     by_gap = sorted(range(1, len(cells)), key=lambda place: cells[place - 1][1] - cells[place][0])
     starts = [0, *sorted(by_gap[: MAX_RANGES - 1])]
     ranges = ((cells[start][0], cells[after - 1][1]) for start, after in zip(starts, [*starts[1:], len(cells)]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakemap.functions import clock
-from wakemap.operators.fixes import MAX_GAP_S, valid_reports
+from wakemap.operators.fixes import valid_reports
 from wakemap.operators.visits import merge_visits, partial_visits, sightings
 from wakemap.sources.ledger import Commit, Table, grouped_by, sums_of
 from wakemap.sources.touched import touched_days
@@ -13,14 +13,14 @@ from wakemap.streaming.live_table import LiveTable
 
 _REPORTS = Table(grouped_by("reported_at"), lambda rows: rows.distinct(), day_of="reported_at")
 _VISITS = Table(grouped_by("first_day"), sums_of("weight"), day_of="last_seen")
-_END_OF_TIME = 2**31
 
 
 class RegionVisits(LiveTable):
     """``first_seen``, ``last_seen`` and ``sightings`` of every visit, open ones included.
 
-    New sightings are merged with the stored visits that they come near, which are taken back with
-    weight -1. So a late report can extend a visit or join two, and earlier reports only serve to spot repeats.
+    A visit is stored as one piece for each day that it spans, and its pieces are joined when it is read. New sightings
+    are merged with the pieces of their own day, which are taken back with weight -1. So a report can extend a visit or
+    join two, and however late it is, no later day is opened. Earlier reports only serve to spot repeats.
     """
 
     schema = schemas.REPORTS
@@ -34,21 +34,19 @@ class RegionVisits(LiveTable):
 
     def update(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
         arrived = commit.add("reports", batch)
-        days = touched_days(arrived, "reported_at", MAX_GAP_S)
+        days = touched_days(arrived, "reported_at")
         earlier = commit.before.rows("reports", like=arrived, days=days)
         counted = sightings(earlier.join(arrived, ["vessel_id", "reported_at"], "semi"), self.regions)
         fresh = sightings(arrived, self.regions).join(counted, counted.columns, "anti")
 
         spans = _weighted(partial_visits(fresh), 1)
-        # A visit is filed under its last day, which may be any after the one that a late report touches.
-        since = range(min(days, default=_END_OF_TIME), _END_OF_TIME)
-        recent = commit.before.rows("visits", like=spans, days=since).where(F.col("first_day") <= max(days, default=0))
-        affected = _VISITS.fold(recent.join(arrived.select("vessel_id").distinct(), "vessel_id", "semi"))
-        merged = merge_visits(spans.unionByName(affected))
+        pieces = commit.before.rows("visits", like=spans, days=days)
+        affected = _VISITS.fold(pieces.join(arrived.select("vessel_id").distinct(), "vessel_id", "semi"))
+        merged = merge_visits(spans.unionByName(affected), "first_day")
         commit.add("visits", _VISITS.fold(_weighted(merged, 1).unionByName(_weighted(affected, -1))))
 
     def read(self) -> DataFrame:
-        return self.ledger.snapshot().read("visits").drop("weight", "first_day")
+        return merge_visits(self.ledger.snapshot().read("visits"))
 
 
 def _weighted(visits: DataFrame, weight: int) -> DataFrame:
