@@ -73,7 +73,8 @@ def test_only_changed_images_are_rewritten_unless_the_scale_moves(spark, tmp_pat
 
     current = images_in(run)
     assert job.republish(spark, run.path, "small", spark.createDataFrame(SMALL_DELIVERY, PIXELS)).number == 1
-    assert set(actions_of(job.republish(spark, run.path, "none", spark.createDataFrame([], PIXELS))).values()) == {"kept"}
+    after_nothing = job.republish(spark, run.path, "empty", spark.createDataFrame([], PIXELS))
+    assert set(actions_of(after_nothing).values()) == {"kept"}
     assert images_in(run) == current
     with pytest.raises(ValueError, match="is published"):
         post_process(spark, run.path)

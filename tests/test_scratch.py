@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from wakemap.sources.scratch import materialise, new_folder
+from wakemap.sources import files
+from wakemap.sources.scratch import materialise, materialise_step, new_folder, short_lived_tables
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
@@ -12,6 +13,21 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in written
 
 
+def test_a_step_frees_its_own_tables_and_no_others(spark):
+    def is_there(table) -> bool:
+        return files.exists(spark, table.inputFiles()[0])
+
+    def step():
+        on_the_way.append(materialise(earlier, "on-the-way"))
+        return on_the_way[0]
+
+    earlier, on_the_way = materialise(spark.range(3), "earlier"), []
+    with short_lived_tables(spark):
+        result = materialise_step(spark, step, "result")
+        assert result.count() == 3 and not is_there(on_the_way[0])
+    assert is_there(earlier) and not is_there(result)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

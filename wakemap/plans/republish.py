@@ -25,7 +25,7 @@ from wakemap.sources import files
 from wakemap.sources.count_store import CountStore, bands_of, value_of
 from wakemap.sources.file_sink import write_files
 from wakemap.sources.run_folder import RunFolder
-from wakemap.sources.scratch import materialise
+from wakemap.sources.scratch import materialise, short_lived_tables
 from wakemap.sources.tables import read_paths, write_table
 from wakemap.sources.tile_directory import ENTRY_SCHEMA, TILE, TileDirectory, entries_of
 
@@ -94,10 +94,16 @@ def republish(spark: SparkSession, run_dir: str, delivery: str, pixels: DataFram
     if delivery in before.deliveries:
         return Edition(run, before.deliveries.index(delivery) + 1)
     number = before.number + 1
-    folder = _claim(run, number, delivery)
+    with short_lived_tables(spark):
+        scales = _write_edition(before, pixels, _claim(run, number, delivery))
+    return _finish(run, number, [*before.deliveries, delivery], before.base_zoom, before.palette, scales)
+
 
+def _write_edition(before: Edition, pixels: DataFrame, folder: str) -> dict[int, Fraction]:
+    """Write all that a delivery changes, and return the new scales."""
+    run = before.run
     changed = materialise(_changed_tiles(before, pixels), "changed-tiles")
-    store = CountStore(spark, f"{folder}/counts", run.counts.tile_size)
+    store = CountStore(run.spark, f"{folder}/counts", run.counts.tile_size)
     store.write_levels(changed)
     entries = materialise(entries_of(store, prefix=store.path.removeprefix(f"{run.path}/")), "changed-entries")
     totals = changed.groupBy("zoom", "gx", "gy").agg(F.sum("hits").alias("total"), F.sum("earlier").alias("earlier"))
@@ -116,7 +122,7 @@ def republish(spark: SparkSession, run_dir: str, delivery: str, pixels: DataFram
     rescaled = untouched.where(has_moved).withColumn("action", F.lit("rescaled")).select(redrawn.columns)
     kept = untouched.where(~has_moved).withColumn("action", F.lit("kept"))
     write_table(redrawn.union(rescaled).join(images, TILE).unionByName(kept), f"{folder}/tiles", replace=True)
-    return _finish(run, number, [*before.deliveries, delivery], before.base_zoom, before.palette, scales)
+    return scales
 
 
 def _changed_tiles(before: Edition, pixels: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from wakemap.functions import clock
 from wakemap.sources import files
+from wakemap.sources.scratch import short_lived_tables
 from wakemap.sources.tables import clustered, read_paths, write_table
 from wakemap.sources.touched import findable_by
 
@@ -153,7 +154,8 @@ class Ledger:
         if before.entry["applied"].get(source, -1) >= sequence:
             return False
         commit = self._new_commit(before)
-        update(commit)
+        with short_lived_tables(self.spark):
+            update(commit)
         entry = {
             "parts": [*before.entry["parts"], commit.as_part(tier=0)],
             "schemas": {**before.entry["schemas"], **commit.schemas},

@@ -3,6 +3,9 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from wakemap.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used yet."""
@@ -21,7 +26,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialise(frame: DataFrame, purpose: str, *partition_by: str, **options: str) -> DataFrame:
-    """Cut a frame's lineage by writing it as a table that lasts until the application ends.
+    """Cut a frame's lineage by writing it as a table that lasts until the application, or ``short_lived_tables``, ends.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns, and tells the planner its
     true size, so Spark broadcasts it only when it really is small. The shuffle files behind it are
@@ -31,9 +36,31 @@ def materialise(frame: DataFrame, purpose: str, *partition_by: str, **options: s
     with configured(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         written = write_table(frame, folder, *partition_by, **options)
     files.remove_own_folder(frame.sparkSession, folder, at_exit=True)
+    _SHORT_LIVED.get([]).append(folder)
     return written
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that this thread has materialised within a block when it ends. Yields their folders."""
+    token = _SHORT_LIVED.set(folders := [])
+    try:
+        yield folders
+    finally:
+        _SHORT_LIVED.reset(token)
+        for folder in folders:
+            files.remove_own_folder(spark, folder)
+
+
+def materialise_step(spark: SparkSession, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``materialise`` what a step returns, and then remove the tables that it needed on its way."""
+    with short_lived_tables(spark) as folders:
+        result = materialise(step(), purpose)
+        kept = folders.pop()
+    _SHORT_LIVED.get([]).append(kept)
+    return result
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
