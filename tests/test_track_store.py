@@ -2,9 +2,11 @@
 
 import json
 import random
+import shutil
 import sqlite3
 import struct
 from contextlib import closing
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -100,12 +102,29 @@ def test_an_area_is_read_from_few_files_and_a_crowded_berth_is_split(spark, tmp_
 
 
 def test_extents_are_worked_out_for_a_store_that_has_none(spark, odd_dir, tmp_path, caplog):
+    store, area = preprocess(spark, f"{odd_dir}/raw_tracks.parquet", str(tmp_path)), Box(-91, 27, -89, 30).in_metres()
+    by_recorded_extents = store.tracks(near=area).toArrow()
+    shutil.rmtree(tmp_path / "extents")
+    assert_same_table(store.tracks(near=area), by_recorded_extents)
+    assert "records no file extents" in caplog.text
+
+
+def test_a_streamed_store_is_geoparquet_and_takes_an_interrupted_batch_once(spark, odd_dir, tmp_path):
     source, area = f"{odd_dir}/raw_tracks.parquet", Box(-91, 27, -89, 30).in_metres()
-    live = LiveTrackStore(spark, str(tmp_path / "streamed"))
+    batched, live = preprocess(spark, source, str(tmp_path / "batched")), LiveTrackStore(spark, str(tmp_path / "live"))
+    (tmp_path / "inbox").mkdir()
+    live.follow(spark.readStream.schema(live.schema).parquet(str(tmp_path / "inbox")))
+    # Made up for the test: a file that an earlier try at the second batch has left behind.
+    (leftovers := Path(live.store.data_set, "batch-00000001")).mkdir(parents=True)
+    shutil.copy(next(Path(batched.data_set).glob("*.parquet")), leftovers / "part-000099.parquet")
+    assert live.store.tracks().isEmpty()
+
     backfill(live, spark.read.parquet(source), "received_at", str(tmp_path))
-    batched = preprocess(spark, source, str(tmp_path / "batched"))
+    assert_same_table(live.store.tracks(), batched.tracks().toArrow())
     assert_same_table(live.store.tracks(near=area), batched.tracks(near=area).toArrow())
-    assert "records no file extents" in caplog.text
+    assert {row.crs for row in live.store.tracks_with_footers().collect()} == {"EPSG:3857"}
+    with pytest.raises(ValueError, match="written in one batch"):
+        batched.append_stream(read_tracks(spark, source))
 
 
 def test_a_trial_run_opens_no_other_file(spark, tmp_path):

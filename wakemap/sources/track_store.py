@@ -4,11 +4,13 @@
     rows/outcome=stored/         valid tracks with all attributes and their measures, as GeoParquet
     rows/outcome=quarantined/    invalid rows with their reason and original bytes
     extents/                     the extent of each file of valid tracks
+
+A stream adds one subfolder batch-N to each of the three, and store.json counts the batches that are finished.
 """
 
 import logging
 from collections.abc import Iterable
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ from wakemap.operators.layout import along_curve, curve_position, extents_by
 from wakemap.operators.tracks import GEOMETRY, reprojected, with_crs
 from wakemap.sources import files
 from wakemap.sources.geoparquet import EXTENTS_SCHEMA, UNPACKED, bound_for_wkb, declarations, write_partitions
-from wakemap.sources.scratch import materialise
-from wakemap.sources.tables import COMPRESSION, read_paths, write_table
+from wakemap.sources.scratch import materialise, short_lived_tables
+from wakemap.sources.tables import read_paths, write_table
 
 log = logging.getLogger(__name__)
 
@@ -65,13 +67,12 @@ class TrackStore:
 
     def append_stream(self, tracks: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once, to the tracks or to the quarantine."""
-        if files.exists(self.spark, f"{self.path}/rows/_SUCCESS"):
-            raise ValueError(f"{self.path} was written in one batch; appending a stream would hide those tracks")
         rows = _with_outcome(tracks)
-        self._describe(rows, complete=True)
-        files.make_folder(self.spark, f"{self.path}/rows")
-        options = {"path": f"{self.path}/rows", "checkpointLocation": f"{self.path}/progress"}
-        return rows.writeStream.format("parquet").partitionBy("outcome").options(compression=COMPRESSION, **options)
+        if not self.exists():
+            self._describe(rows.drop(UNPACKED), complete=True, batches=0)
+        elif "batches" not in self._description():
+            raise ValueError(f"{self.path} was written in one batch; appending a stream would hide those tracks")
+        return rows.writeStream.option("checkpointLocation", f"{self.path}/progress").foreachBatch(self._append)
 
     def tracks(self, near: Rectangle | None = None) -> DataFrame:
         """The stored tracks, or those whose extent meets ``near``, opening only files whose own extent does."""
@@ -82,7 +83,7 @@ class TrackStore:
         if len(names) > MAX_NAMED_FILES:
             return self.tracks().where(overlap)
         paths = [f"{self.data_set}/{name}" for name in names]
-        return _as_tracks(read_paths(self.spark, self._schema, paths).where(overlap))
+        return _as_tracks(read_paths(self.spark, self._schema(), paths).where(overlap))
 
     def tracks_with_footers(self) -> DataFrame:
         """The stored tracks with their ``file_path`` and what that file's GeoParquet footer declares."""
@@ -96,30 +97,58 @@ class TrackStore:
 
     def extents(self) -> DataFrame:
         """The extent of each file of tracks, as recorded, or else worked out from the tracks' extent columns."""
-        if files.exists(self.spark, f"{self.path}/extents/_SUCCESS"):
-            return read_paths(self.spark, EXTENTS_SCHEMA, [f"{self.path}/extents"])
+        if "batches" in self._description() or files.exists(self.spark, f"{self.path}/extents/_SUCCESS"):
+            return read_paths(self.spark, EXTENTS_SCHEMA, self._finished_parts(f"{self.path}/extents"))
         log.warning("%s records no file extents; working them out", self.path)
         return self._measure_extents()
 
     def _measure_extents(self) -> DataFrame:
         return extents_by(self._rows("stored"), F.col("_metadata.file_name").alias("file"))
 
+    def _append(self, rows: DataFrame, number: int) -> None:
+        if number < self._description()["batches"]:
+            return
+        batch = _batch_name(number)
+        with short_lived_tables(self.spark):
+            rows = materialise(rows, "projected-tracks")
+            invalid = rows.where("outcome = 'quarantined'").drop("outcome", UNPACKED)
+            write_table(invalid, f"{self.path}/rows/outcome=quarantined/{batch}", replace=True)
+            if files.exists(self.spark, f"{self.data_set}/{batch}"):
+                # A table without any partition takes the place of an interrupted try.
+                write_table(rows.limit(0), f"{self.data_set}/{batch}", "outcome", replace=True)
+            ordered = along_curve(_as_tracks(rows.where("outcome = 'stored'")), curve_position())
+            extents = write_partitions(ordered, self.data_set, stem=f"{batch}/part")
+            write_table(extents, f"{self.path}/extents/{batch}", replace=True)
+        files.make_folder(self.spark, f"{self.data_set}/{batch}")
+        self._describe(rows.drop(UNPACKED), complete=True, batches=number + 1)
+
     def _rows(self, outcome: str) -> DataFrame:
-        return read_paths(self.spark, self._schema, [f"{self.path}/rows"]).where(F.col("outcome") == outcome)
+        if "batches" not in self._description():
+            return read_paths(self.spark, self._schema(), [f"{self.path}/rows"]).where(F.col("outcome") == outcome)
+        return read_paths(self.spark, self._schema(), self._finished_parts(f"{self.path}/rows/outcome={outcome}"))
+
+    def _finished_parts(self, folder: str) -> list[str]:
+        batches = self._description().get("batches")
+        return [folder] if batches is None else [f"{folder}/{_batch_name(number)}" for number in range(batches)]
 
-    def _describe(self, rows: DataFrame, complete: bool) -> None:
+    def _describe(self, rows: DataFrame, **state: bool | int) -> None:
         if not self.exists() and files.list_names(self.spark, self.path):
             raise FileExistsError(f"{self.path} is neither empty nor a track store")
-        description = {"crs": Crs.MERCATOR.value, "complete": complete, "schema": rows.schema.jsonValue()}
-        files.write_json(self.spark, f"{self.path}/store.json", description)
-        self._schema = rows.schema
+        description = {"crs": Crs.MERCATOR.value, **state, "schema": rows.schema.jsonValue()}
+        files.replace_json(self.spark, f"{self.path}/store.json", description)
 
-    @cached_property
-    def _schema(self) -> StructType:
+    def _description(self) -> dict:
         description = files.read_json(self.spark, f"{self.path}/store.json")
         if not description["complete"]:
             raise ValueError(f"the preprocess job that writes {self.path} has not finished")
-        return StructType.fromJson(description["schema"])
+        return description
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._description()["schema"])
+
+
+def _batch_name(number: int) -> str:
+    return f"batch-{number:08}"
 
 
 def _with_outcome(tracks: DataFrame) -> DataFrame:
