@@ -19,7 +19,8 @@ TOTALS = "gx long, gy long, total long"
 def walked_rings(totals: dict[tuple[int, int], int], level: int) -> list[tuple]:
     busy, leaving, rings = {pixel for pixel, total in totals.items() if total >= level}, defaultdict(set), []
     for x, y in busy:
-        for corner, (dx, dy) in {(x, y): (1, 0), (x + 1, y): (0, 1), (x + 1, y + 1): (-1, 0), (x, y + 1): (0, -1)}.items():
+        sides = {(x, y): (1, 0), (x + 1, y): (0, 1), (x + 1, y + 1): (-1, 0), (x, y + 1): (0, -1)}
+        for corner, (dx, dy) in sides.items():
             if (x + dy, y - dx) not in busy:
                 leaving[corner].add((dx, dy))
     walked = set()

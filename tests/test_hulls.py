@@ -80,7 +80,8 @@ def test_the_index_equals_brute_force(spark, data_dir):
 def test_hulls_merge_across_batches_and_tasks_and_tiles_that_they_only_touch_count(spark):
     courses = (np.random.default_rng(0).integers(0, 33, (600, 2, 2)) / 2).tolist()
     courses += [[[4, 4], [4, 4]], [[2, 5], [9, 5]], [[6, 1], [6, 15]], [[0, 0], [16, 16]], [[0.5, 0.5], [1, 0.5]]]
-    tracks = tracks_on_grid(spark, courses, 16).selectExpr("if(track_no < 400, track_no % 2 * track_no % 90, track_no) AS lane", "geometry")
+    crowded_or_alone = "if(track_no < 400, track_no % 2 * track_no % 90, track_no) AS lane"
+    tracks = tracks_on_grid(spark, courses, 16).selectExpr(crowded_or_alone, "geometry")
     points, canvas = defaultdict(list), Canvas(4, 2, 3, 13, 12)
     for lane, shape in tracks.collect():
         points[lane] += lines_of(shape)[0]
@@ -94,7 +95,8 @@ def test_hulls_merge_across_batches_and_tasks_and_tiles_that_they_only_touch_cou
 
 
 def test_diagonal_lanes_open_fewer_files_than_boxes_do_for_the_same_rows(spark, tmp_path):
-    lanes = [[(10 + 2 * lane + ship / 50, 20), (50 + 2 * lane + ship / 50, 60)] for lane in range(12) for ship in range(9)]
+    starts = (10 + 2 * lane + ship / 50 for lane in range(12) for ship in range(9))
+    lanes = [[(start, 20), (start + 40, 60)] for start in starts]
     boxes, hulls = TrackStore(spark, str(tmp_path / "boxes")), HullStore(spark, str(tmp_path / "hulls"))
     boxes.write(tracks_on_grid(spark, lanes, 128).withColumnRenamed("track_no", "bucket"), file_count=12)
     main(["index-hulls", "--input-file", boxes.path, "--output-file", hulls.path], spark)

@@ -177,10 +177,10 @@ def test_a_rerun_overwrites_lower_levels_and_leaves_all_other_stores_alone(spark
     assert (folder / "tile_0_0_0.zarr/.zmetadata").exists() == (version == 2)
     assert contents(folder, "tile_[12]_*/**/*") == others
     assert spark.read.parquet(f"{run_dir}/skipped_stores").collect() == [("tile_1_0_0.zarr", "no_data_array")]
-    assert sorted(str(path.relative_to(run_dir)) for path in run_dir.rglob("*.png")) == ["png/0/0/0.png", "png/1/1/0.png"]
+    assert sorted(run_dir.rglob("*.png")) == [run_dir / "png/0/0/0.png", run_dir / "png/1/1/0.png"]
 
 
-def test_a_level_that_lost_counts_is_not_written_and_a_tile_that_lost_its_traffic_is_emptied(spark, run_dir, monkeypatch):
+def test_a_level_that_lost_counts_is_not_written_and_a_tile_without_traffic_is_emptied(spark, run_dir, monkeypatch):
     for name in ("2_0_0", "1_1_1"):
         write_foreign(run_dir / f"zarr/tile_{name}.zarr", 2, counts=(["band", "y", "x"], traffic(0)))
     packed = TileStores.packed

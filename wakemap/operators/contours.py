@@ -81,8 +81,8 @@ def _stretches(totals: DataFrame, levels: list[int], block_px: int) -> DataFrame
     def trace(block: tuple, pixels: pa.Table) -> pa.Table:
         gx, gy, total = (pixels[name].to_numpy() for name in ("gx", "gy", "total"))
         west, north = (number.as_py() * block_px for number in block)
-        reached = ((level, total >= level) for level in levels if level <= total.max())
-        return pa.concat_tables(_traced(level, *_visits(gx[on], gy[on], west, north, block_px)) for level, on in reached)
+        visits = {level: _visits(gx[total >= level], gy[total >= level], west, north, block_px) for level in levels}
+        return pa.concat_tables(_traced(level, *own) for level, own in visits.items())
 
     busy = totals.where(F.col("total") >= levels[0])
     for axis in ("gx", "gy"):

@@ -79,7 +79,7 @@ class BucketedCounts:
 
     @contextmanager
     def _passing_name(self) -> Iterator[str]:
-        """Spark only buckets named tables. Dropping one that has a path of its own leaves its files and frames alone."""
+        """Spark only buckets named tables. Dropping one with a path of its own leaves its files and frames alone."""
         name = f"wakemap_{uuid.uuid4().hex}"
         try:
             yield name

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,12 @@ from wakemap.sources import files
 from wakemap.sources.files import arrow_path
 
 _RANGES = "zoom int, band int, block_x int, block_y int, byte_offset bigint, byte_count bigint"
+_BLOCKS_AT_ONCE = 64
 
 
-def read_blocks(spark: SparkSession, path: str, zooms: Iterable[int] | None = None, box: Box | None = None) -> DataFrame:
+def read_blocks(
+    spark: SparkSession, path: str, zooms: Iterable[int] | None = None, box: Box | None = None
+) -> DataFrame:
     """The written blocks of some zooms that meet a box; by default all. No other block or index row is fetched.
 
     Each has its ``zoom``, ``band`` from 1, ``category``, place, north-west corner, byte range and ``block_bytes``.
@@ -38,9 +42,11 @@ def read_blocks(spark: SparkSession, path: str, zooms: Iterable[int] | None = No
                 yield from _written_in(file, by_zoom[row["zoom"]], **row)
 
     @F.arrow_udf("binary")
-    def fetch(offsets: pa.Array, sizes: pa.Array) -> pa.Array:
+    def fetch(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         with _opened(uri) as file:
-            return pa.array(map(file.read_at, sizes.to_pylist(), offsets.to_pylist()), pa.binary())
+            for offsets, sizes in batches:
+                blocks = map(file.read_at, sizes.to_pylist(), offsets.to_pylist())
+                yield from (pa.array(some, pa.binary()) for some in batched(blocks, _BLOCKS_AT_ONCE))
 
     rows = reduce(DataFrame.union, (_index_rows(spark, by_zoom[zoom], len(categories), box) for zoom in wanted))
     ranges = rows.repartition(task_count(spark)).mapInArrow(look_up, _RANGES)

@@ -25,7 +25,8 @@ def write_pieces(pieces: DataFrame, path: str, size: int) -> None:
     writes the same bytes again. Others only allow appending, so there one task streams the finished pieces in order.
     """
     uri = files.uri_of(pieces.sparkSession, path)
-    (_write_regions if allows_positioned_writes(uri) else _write_in_order)(pieces.select("position", "piece"), uri, size)
+    write = _write_regions if allows_positioned_writes(uri) else _write_in_order
+    write(pieces.select("position", "piece"), uri, size)
 
 
 def allows_positioned_writes(uri: str) -> bool:
