@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but the last return
-the columns they were given. An empty table passes through every stage.
+the columns they were given, whatever their names. Texts of any length are processed whole, and an empty table passes
+through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +15,32 @@ from wakemap.llm.near_duplicates import drop_near_duplicates
 from wakemap.llm.quality_classifier import score_quality
 from wakemap.llm.repeated_passages import remove_repeated_passages
 from wakemap.llm.segments import vocabulary_path
-from wakemap.sources.scratch import materialise
+from wakemap.sources.scratch import materialise_step
 from wakemap.sources.tables import read_table, spread
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the folder's documents and labels."""
+    """Drop what the quality classifier rejects. It learns from the folder's documents and labels.
+
+    A null text is scored like an empty one, a score of exactly 0.5 is kept, and repeated rows stay or go together.
+    """
     scored = score_quality(_carried(spread(docs), "text"), queries.corpus_quality_model(spark, data_dir))
     return scored.where("predicted = 1").select("doc.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id. Texts without words all stay."""
+    """Of each group of near duplicates, keep the document with the smallest id. Of repeated rows, one stays.
+
+    Texts without words, null included, and rows without an id are duplicates of nothing.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out repeated passages, count ``n_chars`` anew where the text changed, and drop what loses every word."""
+    """Cut out repeated passages, count ``n_chars`` anew where the text changed, and drop what loses every word.
+
+    Repeated rows repeat each other's passages. A null text, or one that is shorter than a passage, stays as it is.
+    """
     others = F.struct("*").withField("text", F.lit(""))
     cut = remove_repeated_passages(spread(docs).select("doc_id", "text", others.alias("doc")))
     n_chars = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("doc.n_chars"))
@@ -39,13 +49,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: each document appears not at all, once or twice."""
+    """Bring the sources to their target weights: each document appears not at all, once or twice.
+
+    Null is a source of its own, a null text has no words, and rows that share an id are taken equally often.
+    """
     mixed = queries.weighted_mix(queries.sized(_carried(docs, "doc_id", "source", "text")).drop("text"))
     return repeat_copies(mixed).select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number ``n_tokens``. A null text has none."""
+    """Replace each text by its ``token_ids`` and their number ``n_tokens``. A null text has none.
+
+    Input columns with those two names are replaced. Repeated rows are each encoded.
+    """
     encoded = encode_texts(spread(docs), vocabulary_path(queries.RANKS_FILE))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
@@ -60,11 +76,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written as Parquet and read by the next. Once that is written too, the earlier one is removed.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return materialise_step(spark, lambda: stage(spark, result_of(earlier), sf_dir), name)
+
+    return result_of(STAGES)
 
 
 def _carried(docs: DataFrame, *needed: str) -> DataFrame:
