@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.test_byte_bpe import library_encoding
 from tests.llm.test_repeated_passages import kept_by_counting_all
-from tests.llm.texts import DOCUMENT, ODD_TEXTS, words_of
+from tests.llm.texts import DOCUMENT, ODD_TEXTS, prose, words_of
 from wakemap.sources.scratch import materialise
 
 CLASHING = ["score", "predicted", "kept", "stays", "doc", "size", "copies", "copy", "n_words", "kept_text", "key", "id"]
@@ -41,7 +41,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
 
 
 def test_every_stage_takes_odd_rows_and_keeps_other_columns(spark, sample_dir):
-    rows = [(at, text, None, None, None) for at, text in enumerate(ODD_TEXTS)]
+    rows = [(at, text, None, None, None) for at, text in enumerate([*ODD_TEXTS, prose(150_000, 0)])]
     docs = spark.createDataFrame([*rows, rows[3], (None, "no id", "en", "a", 5)], DOCUMENT)
     docs = materialise(docs.withColumns(dict.fromkeys(CLASHING, F.lit("own"))), "odd")
     results = {name: stage(spark, docs, sample_dir) for name, stage in corpus_pipeline.STAGES}

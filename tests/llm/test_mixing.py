@@ -7,7 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.texts import documents
 from wakemap.llm.mixing import HASH_BITS, capped_targets, cyclic_weights, hash_thresholds, mix_sources, repeat_copies
+from wakemap.llm.queries import sized
 
 SIZED = "doc_id long, source string, size long"
 
@@ -64,3 +66,10 @@ def test_a_mix_of_odd_rows_meets_its_targets_however_it_is_partitioned(spark):
 def test_an_empty_table(spark):
     docs = spark.createDataFrame([], SIZED)
     assert mix_sources(docs, cyclic_weights(docs, (1,))).collect() == []
+
+
+@pytest.mark.parametrize(("ratio", "copies"), [(0.49, 0), (0.5, 1), (1.5, 2)])
+def test_a_very_long_document_that_fits_by_half_is_taken(spark, ratio, copies):
+    docs = sized(documents(spark, ["word " * 1_000_000]).withColumn("source", F.lit("a")))
+    (mixed,) = mix_sources(docs, cyclic_weights(docs, (1,)), ratio, max_passes=2).select("size", "copies").collect()
+    assert mixed == (1_000_000, copies)

@@ -44,9 +44,17 @@ def test_scores_are_those_of_two_shrunk_normal_distributions(spark):
     assert list(predicted) == (expected >= 0.5).tolist()
 
 
+def test_repeated_documents_count_each_time_and_an_id_with_both_labels_for_both_classes(spark):
+    docs = documents(spark, [prose(60, 0)] * 2)
+    docs = docs.union(docs.where("doc_id = 1"))
+    model = fit_quality_model(docs, spark.createDataFrame([(0, 0), (0, 1), (1, 1), (1, 1)], LABEL))
+    assert by_id(score_quality(docs, model), "score") == pytest.approx([(3 + 1) / (4 + 2)] * 3)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(3, 1), (4, 1)], 0.75), ([(0, 0)], 1 / 3)])
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     docs = documents(spark, ODD_TEXTS)
     model = fit_quality_model(docs, spark.createDataFrame(labels, LABEL))
     assert by_id(score_quality(docs, model), "score") == pytest.approx([score] * len(ODD_TEXTS))
+    assert set(by_id(score_quality(docs, model), "predicted")) == {int(score >= 0.5)}
     assert score_quality(docs.limit(0), model).collect() == []

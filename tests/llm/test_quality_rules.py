@@ -77,7 +77,7 @@ def test_every_language_and_source_is_judged_like_by_a_plain_estimate_of_its_own
 def test_one_more_document_hardly_changes_the_distances_in_a_source_and_copies_change_none(spark):
     tables = [prose(80 + seed, seed).replace(" ", "| ") for seed in range(50)]
     rows = [(1000 + seed, prose(80 + seed, seed), "news") for seed in range(500)]
-    rows += [(at, tables[at], source) for source, size in (("49", 49), ("50", 50), ("copies", 50)) for at in range(size)]
+    rows += [(at, tables[at], name) for name, size in (("49", 49), ("50", 50), ("copies", 50)) for at in range(size)]
     docs = spark.createDataFrame(rows + [rows[-1]] * 300, "number long, text string, source string")
     named = docs.withColumn("doc_id", F.concat_ws(" ", "source", "number"))
     found = {row.doc_id: row for row in judge_quality(named, ["source"]).collect()}

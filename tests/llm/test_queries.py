@@ -1,10 +1,14 @@
 """The ready-made corpus queries over the sample tables."""
 
 import hashlib
+import itertools
+import shutil
 import zlib
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, run_sql
 from tests.llm.test_byte_bpe import library_encoding
@@ -73,12 +77,34 @@ def test_the_classifier_is_accurate_on_held_out_labels(spark, sample_dir, qualit
         assert predicted.count(label) > 0.93 * len(predicted)
 
 
+def test_held_out_labels_move_no_score(spark, sample_dir, tmp_path):
+    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    flipped = labels.withColumn("quality", F.when(queries.is_held_out(), 1 - labels.quality).otherwise(labels.quality))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    assert_same_table(queries.quality_scores(spark, str(tmp_path)), queries.quality_scores(spark, sample_dir).toArrow())
+
+
+def reshared_targets(docs: list[dict]) -> dict[str, float]:
+    """Share the budget by weight, stop the targets that pass twice their size, and share the rest again."""
+    sizes = Counter()
+    for doc in docs:
+        sizes[doc["source"]] += len(words_of(doc["text"]))
+    weights, stopped = dict(zip(sorted(sizes), itertools.cycle((3, 1, 2)))), {}
+    while True:
+        share = (1.5 * sizes.total() - sum(stopped.values())) / sum(weights.values())
+        if not (over := [source for source, weight in weights.items() if share * weight > 2 * sizes[source]]):
+            return stopped | {source: share * weight for source, weight in weights.items()}
+        stopped |= {source: 2 * sizes[source] for source in over}
+        weights = {source: weight for source, weight in weights.items() if source not in over}
+
+
 def test_the_mix_comes_near_its_targets(spark, sample_dir, docs):
     found = by_id(queries.source_mix(spark, sample_dir), "size", "source_size", "target", "taken")
     assert [size for size, *_ in found] == [len(words_of(doc["text"])) for doc in docs]
-    for source in {doc["source"] for doc in docs}:
+    for source, target in reshared_targets(docs).items():
         sizes, source_sizes, targets, taken = zip(*(row for doc, row in zip(docs, found) if doc["source"] == source))
-        assert set(source_sizes) == {sum(sizes)} and len(set(targets)) == 1
+        assert set(source_sizes) == {sum(sizes)} and len(set(targets)) == 1 and targets[0] == pytest.approx(target)
         assert abs(sum(taken) - targets[0]) <= max(sizes) / 2 and targets[0] <= 2 * sum(sizes)
 
 

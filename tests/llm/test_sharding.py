@@ -1,12 +1,17 @@
 """Exact shard sizes, and a shuffle that is uniform."""
 
+import itertools
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.texts import ODD_TEXTS, by_id, documents
+from wakemap.llm.queries import shuffled_shards
+from wakemap.llm.robust_covariance import chi_square_quantile
 from wakemap.llm.sharding import assign_shards, communication_matrix, hypergeometric, write_shards
 
 
@@ -53,3 +58,24 @@ def test_no_python_runs_in_tasks_and_parts_are_written_in_order(spark, tmp_path)
     write_shards(placed, str(tmp_path / "shards"), rows_per_part=20)
     second_part = spark.read.parquet(str(tmp_path / "shards/shard=1/part=1"))
     assert [row.slot for row in second_part.collect()] == [*range(20, 40)]
+
+
+def test_all_orders_of_four_neighbouring_rows_are_equally_likely(spark):
+    places = [(shard, slot) for _, shard, slot in sorted(assign_shards(spark.range(24_000), 3, ["id"]).collect())]
+    orders = Counter(tuple(sorted(range(4), key=four.__getitem__)) for four in itertools.batched(places, 4))
+    deviation = sum((orders[order] - 250) ** 2 / 250 for order in itertools.permutations(range(4)))
+    assert deviation < chi_square_quantile(0.999, 23)
+
+
+def test_a_column_named_part_is_written_as_it_is(spark, tmp_path):
+    rows = spark.range(5).withColumn("part", F.lit("chapter one"))
+    write_shards(assign_shards(rows, 2, ["id"]), str(tmp_path / "shards"))
+    assert [row.part for row in spark.read.parquet(str(tmp_path / "shards")).collect()] == ["chapter one"] * 5
+
+
+def test_null_and_very_long_texts_are_sized_and_placed(spark, tmp_path):
+    texts = [*ODD_TEXTS, "long é " * 500_000]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    encoded = [(text or "").encode() for text in texts]
+    found = by_id(shuffled_shards(spark, str(tmp_path)), "size", "text_crc32")
+    assert found == [(len(text) + 1, zlib.crc32(text)) for text in encoded]

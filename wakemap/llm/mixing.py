@@ -33,7 +33,8 @@ def mix_sources(
 
     The sources share ``budget_ratio`` times the size of all documents by ``weights``, a table of ``source`` and
     ``weight``. No target exceeds ``max_passes`` times its source's size, and what that frees is shared among the
-    others. Documents are taken whole, so a source misses its target by at most half of one document.
+    others. Documents are taken whole, so a source misses its target by at most half of one document; one that fits
+    exactly by half is taken.
 
     Null is a source of its own. A source without a weight, or without any size, gives nothing. A null or negative
     size counts as 0. Rows that share an id, or have none, count as one document, and get the same copies.

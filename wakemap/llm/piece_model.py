@@ -38,7 +38,8 @@ def read_model(path: str) -> PieceModel:
     """Read a BPE model with byte fallback that keeps texts as they are. Any other is refused, never approximated."""
     with open(path, "rb") as file:
         model = _fields(file.read())
-    trainer, normaliser, denormaliser = (_last(b"".join(model[part])) for part in (_TRAINER, _NORMALISER, _DENORMALISER))
+    parts = (b"".join(model[number]) for number in (_TRAINER, _NORMALISER, _DENORMALISER))
+    trainer, normaliser, denormaliser = map(_last, parts)
     pieces = [
         Piece(entry[_TEXT].decode(), *struct.unpack("<f", entry.get(_SCORE, bytes(4))), entry.get(_KIND, NORMAL))
         for entry in map(_last, model[_PIECES])

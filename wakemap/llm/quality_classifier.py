@@ -64,7 +64,9 @@ def fit_quality_model(
     text_column: str = "text",
     id_column: str = "doc_id",
 ) -> QualityModel:
-    """Fit on every document whose id has the label 0 or 1. Other labels, null ids and repeated labels are ignored.
+    """Fit on every document whose id has the label 0 or 1. Other labels and null ids are ignored.
+
+    A repeated label counts once and a repeated document each time. An id with both labels is an example of both.
 
     Each class's covariance moves toward that of both by ``pooling``, and then toward its diagonal by ``shrinkage``.
     Spark sums the moments, so only two small matrices are collected. If a class has no documents, the model gives every
