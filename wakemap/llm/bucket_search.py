@@ -39,7 +39,11 @@ def with_layout(members: DataFrame, block_size: int) -> DataFrame:
 
     Letting all blocks of a large bucket meet costs the square of its size. So it is only probed, for as long as
     that halves its ``disorder`` compared with the ``earlier`` pass. Then its search ``is_exhaustive``.
+
+    It also ``is_crowded`` if that would be dear: its strangers fill many blocks, or over one block although probing has
+    joined hardly any of them, which is the mark of a shared template.
     """
+    dear = f"strangers > {block_size} * if(4 * components > 3 * size, 1, {_AFFORDABLE_BLOCKS})"
     affordable = f"strangers <= {_AFFORDABLE_BLOCKS * block_size} OR 2 * disorder > earlier"
     layouts = (
         members.groupBy("bucket", "earlier", "component")
@@ -51,7 +55,8 @@ def with_layout(members: DataFrame, block_size: int) -> DataFrame:
         .withColumn("strangers", F.expr("size - top.count"))
         .withColumn("disorder", F.expr("double(components) * strangers"))
         .withColumn("is_exhaustive", F.expr(f"size <= {block_size} OR (earlier IS NOT NULL AND ({affordable}))"))
-        .selectExpr("bucket", "size", "top.component AS largest", "strangers", "disorder", "is_exhaustive")
+        .withColumns({"largest": F.col("top.component"), "is_crowded": F.expr(f"is_exhaustive AND {dear}")})
+        .drop("earlier", "components", "top")
     )
     return lookup_join(members, layouts, ["bucket"])
 

@@ -13,7 +13,6 @@ Documents that are still strangers in a large bucket by then are searched again
 """
 
 import hashlib
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -108,19 +107,18 @@ class _LinkSearch:
         self._tried = texts.limit(0).selectExpr("id AS a", "id AS b", "true AS linked")
         self.components = texts.limit(0).selectExpr("id", "id AS component")
 
-    def connect(self, members: DataFrame, max_strangers: float) -> list[DataFrame]:
+    def connect(self, members: DataFrame, leave_crowded: bool) -> list[DataFrame]:
         """Search the ``bucket``, ``id`` and ``component`` of some members to the end.
 
-        Buckets that probing leaves with over ``max_strangers`` outside their largest component are not searched
-        further. The ids in them are returned.
+        With ``leave_crowded``, crowded buckets are only probed, and the ids in them are returned.
         """
         members, quota, crowded = members.withColumn("earlier", F.lit(None).cast("double")), 1, []
-        is_crowded = F.col("is_exhaustive") & (F.col("strangers") > max_strangers)
         while not members.isEmpty():
             members = with_layout(members, self._block_size)
-            if quota > 1 and not members.where(is_crowded).isEmpty():
-                crowded.append(members.where(is_crowded).select("id"))
-            members = self._pass_over(members.where(~is_crowded), quota)
+            if leave_crowded and quota > 1 and not members.where("is_crowded").isEmpty():
+                crowded.append(members.where("is_crowded").select("id"))
+                members = members.where("NOT is_crowded")
+            members = self._pass_over(members, quota)
             quota = min(quota * WIDENING, _BEYOND_ANY_TILE)
         return crowded
 
@@ -144,10 +142,10 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity, b
         for rows in (texts, sketches.select("id", "n_shingles", "bitmap"))
     )
     search = _LinkSearch(texts, bitmaps, similarity, block_size)
-    if crowded := search.connect(members.withColumn("component", F.col("id")), max_strangers=block_size):
+    if crowded := search.connect(members.withColumn("component", F.col("id")), leave_crowded=True):
         strangers = lookup_join(texts, reduce(DataFrame.union, crowded).distinct(), ["id"], "left_semi")
         members = _shared_buckets(rare_shingle_buckets(strangers, similarity))
-        search.connect(_with_components(members, search.components), max_strangers=math.inf)
+        search.connect(_with_components(members, search.components), leave_crowded=False)
     return search.components
 
 
