@@ -116,15 +116,27 @@ def _write_edition(before: Edition, pixels: DataFrame, folder: str) -> dict[int,
     drawn = tile_images(to_draw.withColumn("scale", _scale_of(scales)), before.palette, store.tile_size)
     index = f"{folder.removeprefix(f'{run.path}/')}/images"
     images = write_files(drawn.withColumn("path", image_path()), "png", run.path, index).select(*IMAGE_COLUMNS)
-
-    known = before.tiles().select(*TILE, F.lit("changed").alias("action"))
-    redrawn = entries.join(known, TILE, "left").fillna({"action": "new"})
-    rescaled = untouched.where(has_moved).withColumn("action", F.lit("rescaled")).select(redrawn.columns)
-    kept = untouched.where(~has_moved).withColumn("action", F.lit("kept"))
-    write_table(redrawn.union(rescaled).join(images, TILE).unionByName(kept), f"{folder}/tiles", replace=True)
+    write_table(_updated_tiles(before.tiles(), entries, images), f"{folder}/tiles", replace=True)
     return scales
 
 
+def _updated_tiles(tiles: DataFrame, entries: DataFrame, images: DataFrame) -> DataFrame:
+    """An edition's ``tiles`` with the ``entries`` of rewritten counts and the redrawn ``images`` put in."""
+
+    def as_struct(like: DataFrame, name: str) -> Column:
+        return F.struct(*like.drop(*TILE).columns).alias(name)
+
+    action = """CASE WHEN old_entry IS NULL THEN 'new' WHEN entry IS NOT NULL THEN 'changed'
+        WHEN image IS NOT NULL THEN 'rescaled' ELSE 'kept' END AS action"""
+    return (
+        tiles.select(*TILE, as_struct(entries, "old_entry"), as_struct(images, "old_image"))
+        .join(entries.select(*TILE, as_struct(entries, "entry")), TILE, "full")
+        .join(images.select(*TILE, as_struct(images, "image")), TILE, "left")
+        .selectExpr(*TILE, action, "coalesce(entry, old_entry) AS entry", "coalesce(image, old_image) AS image")
+        .select(*TILE, "action", "entry.*", "image.*")
+    )
+
+
 def _changed_tiles(before: Edition, pixels: DataFrame) -> DataFrame:
     """All pixels of the tiles, on every level, that get new hits: their ``hits`` now, and the ``earlier`` ones."""
     counts, zooms = before.run.counts, range(before.base_zoom + 1)

@@ -4,8 +4,9 @@ An entry has ``zoom``, ``tx``, ``ty``, the tile's ``rows`` and its ``files``, wh
 """
 
 import posixpath
-from collections import defaultdict
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,21 +34,17 @@ class TileDirectory(NamedTuple):
 
     def read(self, chosen: DataFrame) -> DataFrame:
         """The pixels of some of the entries. Only their files are opened, and Parquet skips the other tiles' pages."""
-        places = chosen.select(*TILE, F.explode("files").alias("file")).withColumn("file", _within_store("file"))
-        named = chosen.select(*TILE, "files").take(MAX_NAMED_TILES + 1)
-        if not named:
-            return read_paths(chosen.sparkSession, self.schema, [])
-        if len(named) > MAX_NAMED_TILES:
+        spark, keys = chosen.sparkSession, ["tx", "ty", "file"]
+        named = chosen.select(*TILE, "files").limit(MAX_NAMED_TILES + 1).toArrow()
+        if not named.num_rows:
+            return read_paths(spark, self.schema, [])
+        if named.num_rows > MAX_NAMED_TILES:
             folders = chosen.select(F.explode("files")).select(F.regexp_replace("col", "/[^/]*$", "")).distinct()
-            rows = lookup_join(self._scan({folder for (folder,) in folders.collect()}), places, ["tx", "ty", "file"])
-            return rows.select(self.schema.names)
-
-        by_zoom = defaultdict(list)
-        for entry in named:
-            by_zoom[entry.zoom].append(entry)
-        levels = by_zoom.values()
-        scans = (self._scan({file for tile in tiles for file in tile.files}).where(_among(tiles)) for tiles in levels)
-        rows = reduce(DataFrame.union, scans).join(F.broadcast(places), ["tx", "ty", "file"])
+            rows = lookup_join(self._scan({folder for (folder,) in folders.collect()}), _places(chosen), keys)
+        else:
+            shares = _whole_zooms(named.sort_by("zoom").to_pylist())
+            scans = (self._scan({file for tile in own for file in tile["files"]}).where(_among(own)) for own in shares)
+            rows = reduce(DataFrame.union, scans).join(F.broadcast(_places(spark.createDataFrame(named))), keys)
         return rows.select(self.schema.names)
 
     def _scan(self, paths: set[str]) -> DataFrame:
@@ -81,8 +78,24 @@ def _within_store(path: str) -> Column:
     return F.substring_index(path, "zoom=", -1)
 
 
-def _among(tiles: list) -> Column:
+def _places(entries: DataFrame) -> DataFrame:
+    """A file may also hold an outdated copy of a chosen tile, so rows are matched by tile and file."""
+    return entries.select(*TILE, F.explode("files").alias("file")).withColumn("file", _within_store("file"))
+
+
+def _whole_zooms(tiles: list[dict]) -> list[list[dict]]:
+    """Tiles in order of zoom, cut into as few scans as leave each a filter that can be pushed."""
+    shares = []
+    for level in (list(own) for _, own in groupby(tiles, itemgetter("zoom"))):
+        if shares and len(shares[-1]) + len(level) <= MAX_PUSHED_TILES:
+            shares[-1] += level
+        else:
+            shares.append(level)
+    return shares
+
+
+def _among(tiles: list[dict]) -> Column:
     """Single comparisons, since of a list of values Parquet's page index only uses the least and the greatest."""
     if len(tiles) > MAX_PUSHED_TILES:
         return F.lit(True)
-    return F.expr(" OR ".join(f"(tx = {tile.tx} AND ty = {tile.ty})" for tile in tiles))
+    return F.expr(" OR ".join(f"(tx = {tile['tx']} AND ty = {tile['ty']})" for tile in tiles))
