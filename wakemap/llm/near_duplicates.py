@@ -138,9 +138,12 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity, b
     members = materialise(_shared_buckets(sketches.select(F.explode("buckets").alias("bucket"), "id")), "buckets")
     involved = materialise(members.select("id").distinct(), "candidates")
     texts, bitmaps = (
-        materialise(table_join(rows, involved, ["id"], "left_semi").distinct(), "candidates")
+        materialise(table_join(rows, involved, ["id"], "left_semi"), "candidates")
         for rows in (texts, sketches.select("id", "n_shingles", "bitmap"))
     )
+    # Repeated rows would multiply in every join. Two counts tell whether there are any, without shuffling a text.
+    if texts.count() > involved.count():
+        members, texts, bitmaps = (materialise(rows.distinct(), "candidates") for rows in (members, texts, bitmaps))
     search = _LinkSearch(texts, bitmaps, similarity, block_size)
     if crowded := search.connect(members.withColumn("component", F.col("id")), leave_crowded=True):
         strangers = lookup_join(texts, reduce(DataFrame.union, crowded).distinct(), ["id"], "left_semi")
@@ -167,7 +170,7 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     roll = F.struct(F.count("*").alias("size"), F.min("id").alias("first"), F.sum(F.hash("id")).alias("checksum"))
     shared = members.groupBy("bucket").agg(roll.alias("roll"), F.max("id").alias("last")).where("roll.first < last")
     different = shared.groupBy("roll").agg(F.min("bucket").alias("bucket")).select("bucket")
-    return lookup_join(members, different, ["bucket"], "left_semi").distinct()
+    return lookup_join(members, different, ["bucket"], "left_semi")
 
 
 def _best_pairs(proposals: DataFrame, slots: int) -> DataFrame:
