@@ -6,6 +6,9 @@ positions only. Two equal windows therefore hold an equal anchor at the same off
 
 Every repeated anchor is then extended to the windows around it, and only those windows are compared, by 96-bit
 fingerprints. Extending each occurrence by itself means that a passage of a million copies forms no pairs.
+
+The places of a fingerprint are never gathered. A count finds the fingerprints that occur once, and what lies between
+their places in a document is repeated. So the commonest passage costs one row per task, like any other.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from wakemap.llm.word_arrays import Words, row_slices, scramble, window_hashes
+from wakemap.llm.word_arrays import Words, row_slices, window_hashes
 from wakemap.operators.joins import lookup_join
 from wakemap.sources.scratch import materialise
 from wakemap.sources.tables import spare_name
@@ -31,9 +34,8 @@ PERFECT_COVERS = {7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0,
 # Repeats within so many bytes of text are settled in the task, and send one row per fingerprint to the shuffle.
 COMBINE_BYTES = 4 << 20
 
-# A run of places is one number: its first place, plus this unit times the distance to its last.
-_RUN_UNIT = 1 << 32
-_SIGHTING = pa.schema({"key": pa.int64(), "check": pa.int32(), "id": pa.int64(), "run": pa.int64()})
+_FINGERPRINT = {"edge": pa.bool_(), "key": pa.int64(), "check": pa.int32()}
+_SIGHTING = pa.schema({**_FINGERPRINT, "id": pa.int64(), "mark": pa.int32()})
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 _RESULT = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "removed_spans": _SPANS, "kept_text": pa.binary()})
 
@@ -70,7 +72,8 @@ def remove_repeated_passages(
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for rows in row_slices((pa.record_batch(list(batch), ["text", "runs"]) for batch in batches), "text"):
             words = Words(rows["text"])
-            removed = _covered(words, rows["runs"], before=0, after=window)
+            owners, first, last = _unpacked(rows["runs"])
+            removed = _covered(words, owners, first, last + window)
             yield pa.array([_cut(words, text, removed) for text in range(rows.num_rows)], _RESULT)
 
     marked = keyed.join(windows.toDF(key, runs), key, "left")
@@ -97,79 +100,92 @@ def _with_key(docs: DataFrame, key: str, id_column: str, text_column: str) -> Da
 
 
 def _anchor_sightings(texts: DataFrame, window: int, period: int) -> DataFrame:
-    length = window - period + 1
-    in_cover = np.isin(np.arange(period), difference_cover(period))
+    """The anchors of all texts. An anchor's place is its number among those of its text."""
+    length, cover = window - period + 1, np.array(difference_cover(period))
+    in_cover = np.isin(np.arange(period), cover)
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text", COMBINE_BYTES):
             words = Words(rows["text"])
             has_window = (words.counts >= window)[words.text_of]
             starts = np.flatnonzero(in_cover[words.place_of % period] & words.fits(length) & has_window)
+            periods, residues = np.divmod(words.place_of[starts], period)
+            places = periods * len(cover) + np.searchsorted(cover, residues)
             # Anchors that collide only cause some needless extending, so they do without the second hash.
             keys, checks = window_hashes(words.hashes(), starts, length), np.zeros(len(starts), np.int32)
-            yield from _sightings(words, rows["id"], starts, keys, checks, period)
+            yield from _sightings(rows["id"].to_numpy()[words.text_of[starts]], places, keys, checks)
 
     return texts.mapInArrow(sight, from_arrow_schema(_SIGHTING))
 
 
 def _window_sightings(anchored: DataFrame, window: int, period: int) -> DataFrame:
+    """The windows that hold a repeated anchor. A window's place is that of its first word."""
+    cover = np.array(difference_cover(period))
+
+    def word_of(anchor: np.ndarray) -> np.ndarray:
+        return anchor // len(cover) * period + cover[anchor % len(cover)]
+
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text", COMBINE_BYTES):
             words = Words(rows["text"])
-            starts = np.flatnonzero(_covered(words, rows["runs"], before=period - 1, after=1) & words.fits(window))
-            word_hashes = words.hashes()
+            owners, first, last = _unpacked(rows["runs"])
+            holds_anchor = _covered(words, owners, word_of(first) - period + 1, word_of(last) + 1)
+            starts, word_hashes = np.flatnonzero(holds_anchor & words.fits(window)), words.hashes()
             keys, checks = (window_hashes(word_hashes, starts, window, seed) for seed in (0, 1))
-            yield from _sightings(words, rows["id"], starts, keys, checks.astype(np.int32), window)
+            ids = rows["id"].to_numpy()[words.text_of[starts]]
+            yield from _sightings(ids, words.place_of[starts], keys, checks.astype(np.int32))
 
     return anchored.mapInArrow(sight, from_arrow_schema(_SIGHTING))
 
 
-def _sightings(
-    words: Words, ids: pa.Array, starts: np.ndarray, keys: np.ndarray, checks: np.ndarray, reach: int
-) -> Iterator[pa.RecordBatch]:
-    """What one slice of texts has to say about the fingerprints at ``starts``, in three kinds of rows.
+def _sightings(ids: np.ndarray, places: np.ndarray, keys: np.ndarray, checks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each distinct fingerprint of a slice of texts, and one for each ``edge`` of a stretch of places.
 
-    A fingerprint seen once asks whether there are others, and has its place in ``id`` and ``run``. One seen more
-    often sends a single row without a place, to answer the askers. Its places are known to be repeats, and travel
-    as runs in steps of at most ``reach``, without a ``check`` and under keys that merely spread them.
+    Only a fingerprint that is seen once says where, in ``id`` and ``mark``. A mark is twice a place that is no repeat,
+    plus 1 if repeats may follow. The edges are the places just outside a stretch, and are their own fingerprints.
     """
-    order = np.argsort(keys)
-    follows_twin = np.zeros(len(order), bool)
-    follows_twin[1:] = (np.diff(keys[order]) == 0) & (np.diff(checks[order]) == 0)
-    precedes_twin = np.roll(follows_twin, -1)
-    is_known = np.zeros(len(order), bool)
-    is_known[order] = follows_twin | precedes_twin
-    texts, places = words.text_of[starts], words.place_of[starts]
-    ids, keys = ids.to_numpy()[texts], keys.view(np.int64)
-
-    def rows(**given: np.ndarray) -> pa.RecordBatch:
+    keys, marks, order = keys.view(np.int64), (2 * places + 1).astype(np.int32), np.argsort(keys)
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (np.diff(keys[order]) != 0) | (np.diff(checks[order]) != 0)
+    is_last = np.roll(is_new, -1)
+    once, often = order[is_new & is_last], order[is_new & ~is_last]
+    opens = np.ones(len(places), bool)
+    opens[1:] = (np.diff(ids) != 0) | (np.diff(places) != 1)
+    closes = np.roll(opens, -1)
+
+    def rows(edge: bool, **given: np.ndarray) -> pa.RecordBatch:
+        given["edge"] = np.full(len(given["key"]), edge)
         columns = [given.get(field.name, pa.nulls(len(given["key"]), field.type)) for field in _SIGHTING]
         return pa.record_batch(columns, schema=_SIGHTING)
 
-    asking, answering, known = ~is_known, order[precedes_twin & ~follows_twin], np.flatnonzero(is_known)
-    yield rows(key=keys[asking], check=checks[asking], id=ids[asking], run=places[asking])
-    yield rows(key=keys[answering], check=checks[answering])
-    opens_run = (np.diff(texts[known], prepend=-1) != 0) | (np.diff(places[known], prepend=0) > reach)
-    first, last = known[opens_run], known[np.roll(opens_run, -1)]
-    spread = scramble(scramble(ids[first].view(np.uint64)) + places[first].view(np.uint64)).view(np.int64)
-    yield rows(key=spread, id=ids[first], run=places[first] + (places[last] - places[first]) * _RUN_UNIT)
+    yield rows(False, key=keys[once], check=checks[once], id=ids[once], mark=marks[once])
+    yield rows(False, key=keys[often], check=checks[often])
+    for owners, edges in ((ids[opens], marks[opens] - 2), (ids[closes], marks[closes] + 1)):
+        yield rows(True, key=owners, check=edges, id=owners, mark=edges)
 
 
 def _repeated(sightings: DataFrame) -> DataFrame:
-    """For each ``id``, the ``runs`` of places whose fingerprint was seen more than once."""
-    seen = sightings.withColumn("times", F.count("*").over(Window.partitionBy("key", "check")))
-    repeats = seen.where("id IS NOT NULL AND (`check` IS NULL OR times > 1)")
-    # A document's places are scattered over all tasks, so there is nothing to combine before this shuffle.
-    return repeats.select("id", "run").repartition("id").groupBy("id").agg(F.collect_set("run").alias("runs"))
+    """For each ``id``, the ``runs`` of places whose fingerprints were seen more than once: the gaps between marks."""
+    counted = sightings.groupBy(*_FINGERPRINT).agg(
+        F.count("*").alias("times"), F.max("id").alias("id"), F.max("mark").alias("mark")
+    )
+    marks = counted.where("edge OR (times = 1 AND id IS NOT NULL)")
+    gaps = marks.withColumn("previous", F.lag("mark").over(Window.partitionBy("id").orderBy("mark")))
+    run = F.expr("struct(shiftright(previous, 1) + 1 AS first, shiftright(mark, 1) - 1 AS last)")
+    return gaps.where("previous & 1 = 1 AND mark > previous + 2").groupBy("id").agg(F.collect_list(run).alias("runs"))
+
+
+def _unpacked(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of a slice, the number of its text, its first place and its last."""
+    first, last = (side.to_numpy() for side in runs.flatten().flatten())
+    return np.repeat(np.arange(len(runs)), runs.value_lengths().fill_null(0).to_numpy()), first, last
 
 
-def _covered(words: Words, runs: pa.ListArray, before: int, after: int) -> np.ndarray:
-    """Which words lie from ``before`` places ahead of a run's first to under ``after`` places past its last."""
-    texts = np.repeat(np.arange(len(runs)), runs.value_lengths().fill_null(0).to_numpy())
-    distance, first = np.divmod(runs.flatten().to_numpy(), _RUN_UNIT)
+def _covered(words: Words, texts: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Which words lie in any of the given spans of their texts."""
     opened, closed = (
         np.bincount(words.firsts[texts] + np.clip(edge, 0, words.counts[texts]), minlength=len(words.starts) + 1)
-        for edge in (first - before, first + distance + after)
+        for edge in (starts, stops)
     )
     return np.cumsum(opened - closed)[:-1] > 0
 
