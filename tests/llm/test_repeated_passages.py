@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, words_of
 from wakemap.llm.columns import single_spaced
 from wakemap.llm.repeated_passages import difference_cover, remove_repeated_passages
-from wakemap.session import configured
 
 
 def kept_by_counting_all(texts: list[str | None], window: int) -> list[tuple[int, int, str]]:
@@ -75,12 +74,12 @@ def test_rows_with_a_shared_or_missing_id_are_cut_by_their_own_text(spark):
     assert [found[text][1] for text in texts] == [40, 0, 40, 0, 36, 36]
 
 
-def test_a_passage_that_every_task_sees_once_is_found_without_broadcasts(spark):
+def test_a_passage_that_every_task_sees_once_is_found_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr("wakemap.operators.joins.MAX_BROADCAST_BYTES", 0)
     texts = [f"{prose(seed, seed + 100)} {prose(40, 1)} {prose(40, seed + 200)}" for seed in range(16)]
     docs = documents(spark, texts).repartitionByRange(16, "doc_id")
-    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        cut = remove_repeated_passages(docs).withColumn("kept", single_spaced("kept_text"))
-        assert by_id(cut, "n_words", "n_removed", "kept") == kept_by_counting_all(texts, 35)
+    cut = remove_repeated_passages(docs).withColumn("kept", single_spaced("kept_text"))
+    assert by_id(cut, "n_words", "n_removed", "kept") == kept_by_counting_all(texts, 35)
 
 
 def test_repeats_that_start_and_stop_every_few_words(spark):

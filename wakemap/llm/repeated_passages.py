@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from wakemap.llm.word_arrays import Words, row_slices, window_hashes
-from wakemap.operators.joins import lookup_join
+from wakemap.operators.joins import lookup_join, table_join
 from wakemap.sources.scratch import materialise
 from wakemap.sources.tables import spare_name
 
@@ -34,6 +34,8 @@ PERFECT_COVERS = {7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0,
 # Repeats within so many bytes of text are settled in the task, and send one row per fingerprint to the shuffle.
 COMBINE_BYTES = 4 << 20
 
+# A run of places is one number: its first place, plus this unit times its last.
+_RUN_UNIT = 1 << 32
 _FINGERPRINT = {"edge": pa.bool_(), "key": pa.int64(), "check": pa.int32()}
 _SIGHTING = pa.schema({**_FINGERPRINT, "id": pa.int64(), "mark": pa.int32()})
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
@@ -66,7 +68,8 @@ def remove_repeated_passages(
     keyed = _with_key(docs, key, id_column, text_column)
     texts = keyed.select(key, text_column).toDF("id", "text").where("text IS NOT NULL")
     anchors = materialise(_repeated(_anchor_sightings(texts, window, period)), "repeated-anchors")
-    windows = materialise(_repeated(_window_sightings(texts.join(anchors, "id"), window, period)), "repeated-windows")
+    anchored = table_join(texts, anchors, ["id"])
+    windows = materialise(_repeated(_window_sightings(anchored, window, period)), "repeated-windows")
 
     @F.arrow_udf(from_arrow_type(_RESULT))
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -76,7 +79,7 @@ def remove_repeated_passages(
             removed = _covered(words, owners, first, last + window)
             yield pa.array([_cut(words, text, removed) for text in range(rows.num_rows)], _RESULT)
 
-    marked = keyed.join(windows.toDF(key, runs), key, "left")
+    marked = table_join(keyed, windows.toDF(key, runs), [key], "left")
     result = cut(text_column, runs)
     results = {name: result[name] for name in _RESULT.names}
     results["kept_text"] = F.coalesce(result["kept_text"].cast("string"), text_column)
@@ -171,13 +174,13 @@ def _repeated(sightings: DataFrame) -> DataFrame:
     )
     marks = counted.where("edge OR (times = 1 AND id IS NOT NULL)")
     gaps = marks.withColumn("previous", F.lag("mark").over(Window.partitionBy("id").orderBy("mark")))
-    run = F.expr("struct(shiftright(previous, 1) + 1 AS first, shiftright(mark, 1) - 1 AS last)")
+    run = F.shiftright("previous", 1) + 1 + (F.shiftright("mark", 1) - 1) * _RUN_UNIT
     return gaps.where("previous & 1 = 1 AND mark > previous + 2").groupBy("id").agg(F.collect_list(run).alias("runs"))
 
 
 def _unpacked(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each run of a slice, the number of its text, its first place and its last."""
-    first, last = (side.to_numpy() for side in runs.flatten().flatten())
+    last, first = np.divmod(runs.flatten().to_numpy(), _RUN_UNIT)
     return np.repeat(np.arange(len(runs)), runs.value_lengths().fill_null(0).to_numpy()), first, last
 
 
