@@ -3,6 +3,7 @@
 import io
 import struct
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,29 @@ _DECODERS = {
     "zstd": lambda data: pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(),
 }
 _SERIALISERS = ("bytes", "transpose", "vlen-utf8")
+_SHARDING = "sharding_indexed"
+# The offset of a chunk that a shard does not hold.
+_ABSENT = 2**64 - 1
+
+
+class Shards(NamedTuple):
+    """Files of a ``shape`` that hold many chunks, with an index of each one's offset and length at one end."""
+
+    shape: tuple[int, ...]
+    index_type: np.dtype
+    index_first: bool
+    checksum_bytes: int
+
+    def split(self, data: bytes, chunks: tuple[int, ...]) -> Iterator[tuple[np.ndarray, bytes]]:
+        """The chunks of a file, each with the position of its first element there."""
+        grid = np.floor_divide(self.shape, chunks)
+        start = 0 if self.index_first else len(data) - self.checksum_bytes - 16 * grid.prod()
+        index = np.frombuffer(data, self.index_type, 2 * grid.prod(), start).reshape(*grid, 2)
+        for place in np.argwhere(index[..., 0] != _ABSENT):
+            offset, length = index[*place].tolist()
+            if offset + length > len(data):
+                raise ValueError("the index of a Zarr shard points past its end")
+            yield place * chunks, data[offset : offset + length]
 
 
 class Array(NamedTuple):
@@ -33,6 +57,14 @@ class Array(NamedTuple):
     attributes: dict
     order: tuple[int, ...] | None = None
     codecs: tuple[str, ...] = ("gzip",)
+    shards: Shards | None = None
+
+    def chunks_of(self, index: tuple[int, ...], data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first element's position and the values of each chunk in the file at ``index``, cut to the shape."""
+        corner = np.multiply(index, self.shards.shape if self.shards else self.chunks)
+        for place, packed in self.shards.split(data, self.chunks) if self.shards else [(0, data)]:
+            if ((origin := corner + place) < self.shape).all():
+                yield origin, self.unpack(packed)[tuple(map(slice, self.shape - origin))]
 
     def unpack(self, data: bytes) -> np.ndarray:
         """The values of a stored chunk, with the padding that it may have at the array's edge."""
@@ -55,6 +87,8 @@ def parse_array(description: dict, attributes: dict) -> Array:
         dims, dtype = tuple(attributes.get("_ARRAY_DIMENSIONS", ())), np.dtype(description["dtype"])
         return Array(dims, shape, tuple(description["chunks"]), dtype, attributes, order, codecs)
     steps = {step["name"].removeprefix("numcodecs."): step.get("configuration", {}) for step in description["codecs"]}
+    if list(steps) == [_SHARDING]:
+        return _sharded(description, steps[_SHARDING])
     return Array(
         tuple(description.get("dimension_names") or ()),
         shape,
@@ -93,6 +127,16 @@ def describe_group(arrays: dict[str, Array], version: int) -> dict[str, dict]:
     return {**members, ".zmetadata": {"zarr_consolidated_format": 1, "metadata": members}}
 
 
+def _sharded(description: dict, setup: dict) -> Array:
+    inner = parse_array({**description, "chunk_grid": {"configuration": setup}, "codecs": setup["codecs"]}, {})
+    index_steps = {step["name"]: step.get("configuration", {}) for step in setup["index_codecs"]}
+    if inner.shards or index_steps.keys() - {"bytes", "crc32c"}:
+        raise ValueError("nested Zarr shards and transposed indexes cannot be read")
+    shape = tuple(description["chunk_grid"]["configuration"]["chunk_shape"])
+    index_first, checksum_bytes = setup.get("index_location") == "start", 4 * ("crc32c" in index_steps)
+    return inner._replace(shards=Shards(shape, _dtype("uint64", index_steps), index_first, checksum_bytes))
+
+
 def _version_2(array: Array) -> dict:
     return {
         "zarr_format": 2,

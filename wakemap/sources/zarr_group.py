@@ -38,8 +38,8 @@ class ZarrGroup:
     def chunks(self, name: str, array: zarr.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The first element's position and the values of each chunk that is stored, cut to the array's shape."""
         for key, index in self._chunk_keys(name).items():
-            if len(index) == len(array.shape) and ((origin := np.multiply(index, array.chunks)) < array.shape).all():
-                yield origin, array.unpack(self._bytes(key))[tuple(map(slice, array.shape - origin))]
+            if len(index) == len(array.shape):
+                yield from array.chunks_of(index, self._bytes(key))
 
     def labels(self, name: str, array: zarr.Array) -> list[str]:
         """A one-dimensional array as texts."""
