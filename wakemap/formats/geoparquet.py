@@ -3,35 +3,18 @@
 import json
 import re
 from collections.abc import Iterable
+from contextlib import suppress
 from typing import NamedTuple
 
-from wakemap.functions import systems
+from wakemap.formats import projjson
 from wakemap.functions.mercator import Crs
 from wakemap.functions.planar import EXTENT
-from wakemap.functions.projections import Conic, TransverseMercator
 
 WKB = "WKB"
 # The names of the WKB types that tracks have, and the type that each native encoding holds.
 GEOMETRY_TYPES = {2: "LineString", 5: "MultiLineString"}
 NATIVE_TYPES = {"linestring": 2, "multilinestring": 5}
 
-# Names, codes and units of the parameters of projections, as in the EPSG registry.
-_CYLINDER_PARAMETERS = {
-    "origin_lat": ("Latitude of natural origin", 8801, "degree"),
-    "origin_lon": ("Longitude of natural origin", 8802, "degree"),
-    "scale": ("Scale factor at natural origin", 8805, "unity"),
-    "false_easting": ("False easting", 8806, "metre"),
-    "false_northing": ("False northing", 8807, "metre"),
-}
-_CONE_PARAMETERS = {
-    "origin_lat": ("Latitude of false origin", 8821, "degree"),
-    "origin_lon": ("Longitude of false origin", 8822, "degree"),
-    "first_parallel": ("Latitude of 1st standard parallel", 8823, "degree"),
-    "second_parallel": ("Latitude of 2nd standard parallel", 8824, "degree"),
-    "false_easting": ("Easting at false origin", 8826, "metre"),
-    "false_northing": ("Northing at false origin", 8827, "metre"),
-}
-
 
 class Declaration(NamedTuple):
     """What a file says of its geometry; all ``None`` for plain Parquet. ``covering`` names a column of extents."""
@@ -69,66 +52,22 @@ def declaration(entry: bytes | None) -> Declaration:
 
 def _definition(crs: Crs) -> dict:
     """A coordinate system as PROJJSON."""
-    if crs.in_degrees:
-        return _geographic(systems.NAD83 if crs == Crs.NAD83 else systems.WGS84)
-    name, datum, projection = crs.projected or ("Pseudo-Mercator", systems.WGS84, None)
-    return {
-        "type": "ProjectedCRS",
-        "name": f"{datum.name} / {name}",
-        "base_crs": _geographic(datum),
-        "conversion": {"name": name, **_conversion(projection)},
-        "coordinate_system": {
-            "subtype": "Cartesian",
-            "axis": _axes("metre", ("Easting", "X", "east"), ("Northing", "Y", "north")),
-        },
-        "id": _epsg(int(crs.value.removeprefix("EPSG:"))),
-    }
-
-
-def _geographic(datum: systems.Datum) -> dict:
-    return {
-        "type": "GeographicCRS",
-        "name": datum.name,
-        "datum": {"type": "GeodeticReferenceFrame", "name": datum.full_name, "ellipsoid": datum.ellipsoid._asdict()},
-        "coordinate_system": {
-            "subtype": "ellipsoidal",
-            "axis": _axes("degree", ("Geodetic latitude", "Lat", "north"), ("Geodetic longitude", "Lon", "east")),
-        },
-        "id": _epsg(datum.code),
-    }
-
-
-def _conversion(projection: TransverseMercator | Conic | None) -> dict:
-    """The method and parameters of a projection; ``None`` is Web Mercator."""
-    match projection:
-        case Conic(equal_area=True):
-            method, code, known = "Albers Equal Area", 9822, _CONE_PARAMETERS
-        case Conic():
-            method, code, known = "Lambert Conic Conformal (2SP)", 9802, _CONE_PARAMETERS
-        case TransverseMercator():
-            method, code, known = "Transverse Mercator", 9807, _CYLINDER_PARAMETERS
-        case _:
-            method, code = "Popular Visualisation Pseudo Mercator", 1024
-            known = {key: entry for key, entry in _CYLINDER_PARAMETERS.items() if key != "scale"}
-    parameters = [
-        {"name": name, "value": getattr(projection, key, 0), "unit": unit, "id": _epsg(number)}
-        for key, (name, number, unit) in known.items()
-    ]
-    return {"method": {"name": method, "id": _epsg(code)}, "parameters": parameters}
-
-
-def _epsg(code: int) -> dict:
-    return {"authority": "EPSG", "code": code}
-
-
-def _axes(unit: str, *axes: tuple[str, str, str]) -> list[dict]:
-    return [{"name": name, "abbreviation": short, "direction": way, "unit": unit} for name, short, way in axes]
+    if crs.is_spelt_out:
+        return json.loads(crs.value)
+    if crs.projected:
+        return projjson.describe(crs.projected, int(crs.value.removeprefix("EPSG:")))
+    return projjson.geographic(crs.datum) if crs.in_degrees else projjson.web_mercator()
 
 
 def _system_name(definition: dict | str | None) -> str | None:
-    """Read PROJJSON, or the code or WKT of older writers, whose last identifier is that of the whole system."""
+    """Read PROJJSON, or the code or WKT of older writers, whose last identifier is that of the whole system.
+
+    A system whose code is unknown but whose definition is understood goes by that definition.
+    """
     if isinstance(definition, dict):
-        identifier = definition.get("id") or definition.get("ids", [{}])[0]
-        return f"{identifier.get('authority')}:{identifier.get('code')}"
+        for name in (projjson.identifier(definition), json.dumps(definition, sort_keys=True)):
+            with suppress(ValueError):
+                return Crs(name).value
+        return projjson.identifier(definition)
     identifiers = re.findall(r"(EPSG|OGC)\W+(\w+)", definition or "")
     return ":".join(identifiers[-1]) if identifiers else definition

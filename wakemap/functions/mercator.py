@@ -3,6 +3,7 @@
 Degrees in NAD83 and WGS84 are treated alike: the shift between them is far below a pixel.
 """
 
+import json
 import math
 from dataclasses import dataclass
 from typing import ClassVar
@@ -11,7 +12,9 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wakemap.formats import projjson
 from wakemap.functions.columns import Value, as_column
+from wakemap.functions.datums import DATUMS, WGS84, Datum
 from wakemap.functions.projections import Step
 from wakemap.functions.systems import PROJECTED_SYSTEMS, ProjectedSystem
 
@@ -34,7 +37,7 @@ _WEB_MERCATOR = "EPSG:3857"
 
 @dataclass(frozen=True)
 class Crs:
-    """A coordinate system that tracks may come in: degrees, Web Mercator, or one of ``PROJECTED_SYSTEMS``."""
+    """A system that tracks may come in: Web Mercator, one of ``DATUMS`` or ``PROJECTED_SYSTEMS``, or PROJJSON."""
 
     NAD83: ClassVar["Crs"]
     WGS84: ClassVar["Crs"]
@@ -44,31 +47,46 @@ class Crs:
     value: str
 
     def __post_init__(self):
-        if not (self.in_degrees or self.projected or self.value == _WEB_MERCATOR):
-            raise ValueError(f"{self.value} is not in degrees, Web Mercator, a UTM zone or a known conic projection")
+        if not (self._system or self.value == _WEB_MERCATOR):
+            raise ValueError(f"{self.value} is no known coordinate system, and comes without a usable definition")
+
+    @property
+    def is_spelt_out(self) -> bool:
+        """Whether the value is a whole definition and not a code."""
+        return self.value.startswith("{")
 
     @property
     def in_degrees(self) -> bool:
-        return self.value in _IN_DEGREES
+        return isinstance(self._system, Datum)
 
     @property
     def projected(self) -> ProjectedSystem | None:
         """The definition of a system on the ellipsoid, which covers only a part of the Earth."""
-        return PROJECTED_SYSTEMS.get(self.value)
+        return None if self.in_degrees else self._system
+
+    @property
+    def datum(self) -> Datum:
+        return self.projected.datum if self.projected else self._system or WGS84
 
     @property
     def limits(self) -> tuple[float, float]:
         """The greatest absolute x and y of a valid vertex."""
-        side = WORLD_M if self.projected else 20037508.35
+        side = WORLD_M / self.projected.unit if self.projected else 20037508.35
         return (180.0, 90.0) if self.in_degrees else (side, side)
 
     def steps_to(self, target: "Crs") -> list[Step]:
-        """The conversion of coordinates into another system, by way of degrees."""
+        """The conversion of coordinates into another system, by way of degrees on both datums."""
         if self == target:
             return []
-        inverse = self.projected.projection.inverse() if self.projected else [_from_map] * (not self.in_degrees)
-        forward = target.projected.projection.forward() if target.projected else [_onto_map] * (not target.in_degrees)
-        return inverse + forward
+        inverse = self.projected.inverse() if self.projected else [_from_map] * (not self.in_degrees)
+        forward = target.projected.forward() if target.projected else [_onto_map] * (not target.in_degrees)
+        return inverse + self.datum.steps_to(target.datum) + forward
+
+    @property
+    def _system(self) -> ProjectedSystem | Datum | None:
+        if self.is_spelt_out:
+            return projjson.parse(json.loads(self.value))
+        return DATUMS.get(self.value) or PROJECTED_SYSTEMS.get(self.value)
 
 
 Crs.NAD83, Crs.WGS84, Crs.CRS84, Crs.MERCATOR = map(Crs, (*_IN_DEGREES, _WEB_MERCATOR))

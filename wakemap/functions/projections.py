@@ -1,4 +1,4 @@
-"""Transverse Mercator and the two conic projections on the ellipsoid, in which ports and countries keep their data.
+"""Cylindrical, conic and azimuthal projections on the ellipsoid, in which ports and countries keep their data.
 
 A conversion is a list of steps from one pair of numbers to the next. Each step is written once, over the functions
 that ``numpy`` and ``pyspark.sql.functions`` share, and runs on arrays or on columns. Spark evaluates step after step,
@@ -59,6 +59,10 @@ class Ellipsoid(NamedTuple):
     semi_major_axis: float
     inverse_flattening: float
 
+    @property
+    def semi_minor_axis(self) -> float:
+        return self.semi_major_axis * (1 - 1 / self.inverse_flattening)
+
     @property
     def third_flattening(self) -> float:
         return 1 / (2 * self.inverse_flattening - 1)
@@ -76,6 +80,10 @@ class Ellipsoid(NamedTuple):
         """Metres from the axis."""
         return self.semi_major_axis * math.cos(latitude) / math.sqrt(1 - (self.eccentricity * math.sin(latitude)) ** 2)
 
+    def normal_radius(self, m: ModuleType, sine: Numbers) -> Numbers:
+        """Metres straight down to the axis, at the latitude with this sine."""
+        return self.semi_major_axis / m.sqrt(1 - (sine * self.eccentricity) ** 2)
+
     def isometric(self, m: ModuleType, latitude: Numbers) -> Numbers:
         """The latitude that grows as fast as the longitude along a course to the north-east."""
         return m.asinh(m.tan(latitude)) - m.atanh(m.sin(latitude) * self.eccentricity) * self.eccentricity
@@ -218,6 +226,130 @@ class Conic(NamedTuple):
         return opening, self.false_northing + radius_at(math, math.radians(self.origin_lat)), radius_at, auxiliary_at
 
 
+class Mercator(NamedTuple):
+    """The projection of nautical charts. Unlike Web Mercator, it keeps angles on the ellipsoid."""
+
+    ellipsoid: Ellipsoid
+    origin_lon: float
+    scale: float = 1.0
+    false_easting: float = 0.0
+    false_northing: float = 0.0
+
+    def forward(self) -> list[Step]:
+        """From longitude and latitude to easting and northing."""
+        radius = self.ellipsoid.semi_major_axis * self.scale
+
+        def in_metres(m, east, latitude):
+            north = self.ellipsoid.isometric(m, latitude)
+            return east * radius + self.false_easting, north * radius + self.false_northing
+
+        return [_radians_from(self.origin_lon), in_metres]
+
+    def inverse(self) -> list[Step]:
+        """From easting and northing to longitude and latitude."""
+        radius = self.ellipsoid.semi_major_axis * self.scale
+
+        def unrolled(m, x, y):
+            east = _within(m, (x - self.false_easting) / radius, math.pi + 1e-9)
+            return east, m.atan(m.sinh((y - self.false_northing) / radius))
+
+        return [unrolled, self.ellipsoid.degrees_from(_CONFORMAL_TO_GEODETIC, self.origin_lon)]
+
+
+class PolarStereographic(NamedTuple):
+    """The projection of ice charts, around the pole that is nearer to the ``true_parallel``."""
+
+    ellipsoid: Ellipsoid
+    true_parallel: float
+    origin_lon: float
+    false_easting: float = 0.0
+    false_northing: float = 0.0
+
+    def forward(self) -> list[Step]:
+        """From longitude and latitude to easting and northing."""
+        pole, equator = self._pole_and_equator()
+
+        def polar(m, east, latitude):
+            return east, m.exp(self.ellipsoid.isometric(m, latitude) * -pole) * equator
+
+        def in_metres(m, east, radius):
+            return radius * m.sin(east) + self.false_easting, radius * m.cos(east) * -pole + self.false_northing
+
+        return [_radians_from(self.origin_lon), polar, in_metres]
+
+    def inverse(self) -> list[Step]:
+        """From easting and northing to longitude and latitude."""
+        pole, equator = self._pole_and_equator()
+
+        def on_sphere(m, x, y):
+            east, outward = x - self.false_easting, (y - self.false_northing) * -pole
+            return m.atan2(east, outward), (math.pi / 2 - m.atan(m.hypot(east, outward) / equator) * 2) * pole
+
+        return [on_sphere, self.ellipsoid.degrees_from(_CONFORMAL_TO_GEODETIC, self.origin_lon)]
+
+    def _pole_and_equator(self) -> tuple[float, float]:
+        """1 for the north pole or -1 for the south pole, and the equator's distance from it on the map."""
+        earth, parallel = self.ellipsoid, math.radians(abs(self.true_parallel))
+        equator = earth.parallel_radius(parallel) * math.exp(earth.isometric(math, parallel))
+        return math.copysign(1, self.true_parallel), equator
+
+
+class Azimuthal(NamedTuple):
+    """Lambert's azimuthal projection around any point, which keeps areas and so carries statistical grids."""
+
+    ellipsoid: Ellipsoid
+    origin_lat: float
+    origin_lon: float
+    false_easting: float = 0.0
+    false_northing: float = 0.0
+
+    def forward(self) -> list[Step]:
+        """From longitude and latitude to easting and northing."""
+        hemisphere, origin_sine, origin_cosine, x_radius, y_radius = self._sphere()
+
+        def on_sphere(m, east, latitude):
+            return east, self.ellipsoid.belt_area(m, latitude) / hemisphere
+
+        def in_metres(m, east, sine):
+            cosine = m.sqrt(m.abs(1 - sine * sine))
+            ahead = cosine * m.cos(east)
+            stretch = ((sine * origin_sine + ahead * origin_cosine + 1) / 2) ** -0.5
+            x, y = cosine * m.sin(east), sine * origin_cosine - ahead * origin_sine
+            return x * stretch * x_radius + self.false_easting, y * stretch * y_radius + self.false_northing
+
+        return [_radians_from(self.origin_lon), on_sphere, in_metres]
+
+    def inverse(self) -> list[Step]:
+        """From easting and northing to longitude and latitude."""
+        _, origin_sine, origin_cosine, x_radius, y_radius = self._sphere()
+
+        def in_radii(m, x, y):
+            return (x - self.false_easting) / x_radius, (y - self.false_northing) / y_radius
+
+        def on_sphere(m, x, y):
+            up = 1 - (x * x + y * y) / 2
+            east, north = (side * m.sqrt((up + 1) / 2) for side in (x, y))
+            ahead = up * origin_cosine - north * origin_sine
+            return m.atan2(east, ahead), m.atan2(up * origin_sine + north * origin_cosine, m.hypot(east, ahead))
+
+        return [in_radii, on_sphere, self.ellipsoid.degrees_from(_AUTHALIC_TO_GEODETIC, self.origin_lon)]
+
+    def _sphere(self) -> tuple[float, float, float, float, float]:
+        """A hemisphere's ``belt_area``, the sine and cosine of the origin on a sphere of that area, and two radii.
+
+        The radii along x and y differ just so that shapes are true at the origin.
+        """
+        earth, origin = self.ellipsoid, math.radians(self.origin_lat)
+        hemisphere = earth.belt_area(math, math.pi / 2)
+        radius, sine = math.sqrt(hemisphere / 2), earth.belt_area(math, origin) / hemisphere
+        cosine = math.sqrt(1 - sine * sine)
+        x_radius = earth.parallel_radius(origin) / cosine if cosine else radius
+        return hemisphere, sine, cosine, x_radius, radius * radius / x_radius
+
+
+Projection = TransverseMercator | Conic | Mercator | PolarStereographic | Azimuthal
+
+
 def convert_arrays(x: np.ndarray, y: np.ndarray, steps: Iterable[Step]) -> tuple[np.ndarray, np.ndarray]:
     """Apply a conversion inside a task."""
     with np.errstate(all="ignore"):

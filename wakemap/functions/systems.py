@@ -1,41 +1,45 @@
-"""The projected coordinate systems that tracks may come in, by EPSG code.
-
-Their datums all lie within about two metres of WGS 84, and no shift is applied. Systems on older datums, which would
-be off by up to hundreds of metres, are left out on purpose.
-"""
+"""The projected coordinate systems that are known by their EPSG code alone, with the parameters of that registry."""
 
 from typing import NamedTuple
 
-from wakemap.functions.projections import Conic, Ellipsoid, TransverseMercator
-
-
-class Datum(NamedTuple):
-    """A geodetic datum with the name and EPSG code of its system in degrees."""
-
-    name: str
-    code: int
-    full_name: str
-    ellipsoid: Ellipsoid
+from wakemap.functions.datums import AIRY, ED50, ETRS89, GDA94, GRS80, NAD27, NAD83, OSGB36, WGS84, Datum
+from wakemap.functions.projections import (
+    Azimuthal,
+    Conic,
+    Mercator,
+    PolarStereographic,
+    Projection,
+    Step,
+    TransverseMercator,
+)
 
 
 class ProjectedSystem(NamedTuple):
-    """A projection of a datum, in metres."""
+    """A projection of a datum, whose coordinates count in a ``unit`` of so many metres."""
 
     name: str
     datum: Datum
-    projection: TransverseMercator | Conic
+    projection: Projection
+    unit: float = 1.0
 
+    @property
+    def keeps_areas(self) -> bool:
+        return isinstance(self.projection, Azimuthal) or getattr(self.projection, "equal_area", False)
+
+    def forward(self) -> list[Step]:
+        """From degrees on the system's own datum to its coordinates."""
+        return self.projection.forward() + _scaled(1 / self.unit)
+
+    def inverse(self) -> list[Step]:
+        """From the system's coordinates to degrees on its own datum."""
+        return _scaled(self.unit) + self.projection.inverse()
 
-# Names, codes and parameters are those of the EPSG registry.
-GRS80 = Ellipsoid("GRS 1980", 6378137.0, 298.257222101)
-WGS84 = Datum("WGS 84", 4326, "World Geodetic System 1984", Ellipsoid("WGS 84", 6378137.0, 298.257223563))
-NAD83 = Datum("NAD83", 4269, "North American Datum 1983", GRS80)
-ETRS89 = Datum("ETRS89", 4258, "European Terrestrial Reference System 1989", GRS80)
-GDA94 = Datum("GDA94", 4283, "Geocentric Datum of Australia 1994", GRS80)
 
 # The code before that of zone 1, the datum, the zones and the hemisphere.
 _UTM_FAMILIES = (
+    (23000, ED50, range(28, 39), "N"),
     (25800, ETRS89, range(28, 38), "N"),
+    (26700, NAD27, range(1, 23), "N"),
     (26900, NAD83, range(1, 24), "N"),
     (32600, WGS84, range(1, 61), "N"),
     (32700, WGS84, range(1, 61), "S"),
@@ -50,6 +54,21 @@ _CONES = {
     3978: (NAD83, "Canada Atlas Lambert", False, 49, -95, 49, 77, 0, 0),
     5070: (NAD83, "Conus Albers", True, 23, -96, 29.5, 45.5, 0, 0),
 }
+_OTHERS = {
+    3031: ("Antarctic Polar Stereographic", WGS84, PolarStereographic(WGS84.ellipsoid, -71, 0)),
+    3035: ("LAEA Europe", ETRS89, Azimuthal(GRS80, 52, 10, 4_321_000, 3_210_000)),
+    3395: ("World Mercator", WGS84, Mercator(WGS84.ellipsoid, 0)),
+    3413: ("NSIDC Sea Ice Polar Stereographic North", WGS84, PolarStereographic(WGS84.ellipsoid, 70, -45)),
+    3832: ("PDC Mercator", WGS84, Mercator(WGS84.ellipsoid, 150)),
+    3995: ("Arctic Polar Stereographic", WGS84, PolarStereographic(WGS84.ellipsoid, 71, 0)),
+    6931: ("NSIDC EASE-Grid 2.0 North", WGS84, Azimuthal(WGS84.ellipsoid, 90, 0)),
+    6932: ("NSIDC EASE-Grid 2.0 South", WGS84, Azimuthal(WGS84.ellipsoid, -90, 0)),
+    27700: ("British National Grid", OSGB36, TransverseMercator(AIRY, 49, -2, 0.9996012717, 400_000, -100_000)),
+}
+
+
+def _scaled(factor: float) -> list[Step]:
+    return [] if factor == 1 else [lambda m, x, y: (x * factor, y * factor)]
 
 
 def _utm(datum: Datum, zone: int, hemisphere: str) -> ProjectedSystem:
@@ -66,3 +85,4 @@ PROJECTED_SYSTEMS = {
     for before, datum, zones, hemisphere in _UTM_FAMILIES
     for zone in zones
 }
+PROJECTED_SYSTEMS |= {f"EPSG:{code}": ProjectedSystem(*parts) for code, parts in _OTHERS.items()}

@@ -118,7 +118,7 @@ def _as_declared(file_set: FileSet, assumed: Crs, box: Box | None = None) -> Dat
         crs = Crs(system) if system else None
     except ValueError as unknown:
         raise UnreadableFiles("unknown_system", str(unknown)) from unknown
-    if covering and box and crs and not crs.projected:
+    if covering and box and crs and not (crs.projected or crs.datum.shift):
         rows = rows.where(_may_meet(F.col(quoted(covering)), box, crs))
     encoding = WKB if (encoding or WKB).upper() == WKB else encoding
     tracks = as_tracks(rows.drop(covering) if covering else rows, column, crs, assumed, encoding)
