@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_same_table, run_sql
 from wakemap.canvas import Canvas
 from wakemap.cli import main, ready_made_queries
+from wakemap.queries.geometry_sql import EQUAL_AREA_DENSITY
 from wakemap.queries.live_sql import STREAM_LIVE_LINE_COUNTS
 from wakemap.settings import preset
 from wakemap.streaming.lines import LiveLines
@@ -69,3 +70,10 @@ def test_mistakes_end_in_a_plain_message(run, tmp_path):
 def test_every_query_is_documented():
     catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(ready_made_queries())
+
+
+def test_densities_on_an_equal_area_grid(spark, run, odd_dir, tmp_path):
+    files = ["--input-file", f"{odd_dir}/raw_tracks.parquet", "--output-file", tmp_path / "cells"]
+    run("area-density", *files, "--crs", "EPSG:6931", "--cell-m", 50_000)
+    sailed = sum(run_sql(EQUAL_AREA_DENSITY, odd_dir)["km"].to_pylist())
+    assert sum(cell.km for cell in spark.read.parquet(str(tmp_path / "cells")).collect()) == pytest.approx(sailed)

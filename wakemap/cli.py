@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakemap import queries
 from wakemap.canvas import Box, Canvas
 from wakemap.functions.mercator import Crs
+from wakemap.operators.area_grid import distance_per_cell
 from wakemap.operators.regions import valid_regions
 from wakemap.plans.export_tracks import export_geoparquet
 from wakemap.plans.import_counts import import_cells
@@ -86,6 +87,12 @@ def _export_tracks(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{options.output_file}: {written.count()} files")
 
 
+def _area_density(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a new table of the kilometres sailed per square kilometre, on an equal-area grid."""
+    cells = distance_per_cell(_tracks(spark, options), Crs(options.crs), options.cell_m, *options.by)
+    cells.write.parquet(options.output_file)
+
+
 def _index_hulls(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store tracks in buckets that are indexed by their convex hulls, as input for renders of small areas."""
     store = HullStore(spark, options.output_file)
@@ -235,11 +242,15 @@ def _parser() -> argparse.ArgumentParser:
     republishing.add_argument("--name", help="what tells this delivery from all others; by default its folder")
 
     exporting, indexing = command("export-tracks", _export_tracks), command("index-hulls", _index_hulls)
-    for added in (exporting, indexing):
+    gridding = command("area-density", _area_density)
+    for added in (exporting, indexing, gridding):
         added.add_argument("--input-file", required=True, help="track store, or a delivery in one coordinate system")
         added.add_argument("--output-file", required=True, help="folder to write")
     exporting.add_argument("--crs", default=Crs.WGS84.value, help="system to write, such as EPSG:32618")
     exporting.add_argument("--native", action="store_true", help="write coordinate lists instead of WKB")
+    gridding.add_argument("--crs", required=True, help="equal-area system, such as EPSG:3035")
+    gridding.add_argument("--cell-m", type=float, default=1000, help="side of a cell in metres")
+    gridding.add_argument("--by", nargs="*", default=[], help="columns to keep apart, such as the vessel class")
     indexing.add_argument("--zoom", type=int, default=7, help="zoom of the tiles that are the buckets")
 
     unpacking = command("preprocess-packages", _preprocess_packages)

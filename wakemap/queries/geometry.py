@@ -8,7 +8,7 @@ from wakemap.functions import grid, mercator
 from wakemap.functions.columns import category_of
 from wakemap.functions.mercator import Crs
 from wakemap.functions.planar import EXTENT
-from wakemap.operators import gates, layout, regions, tiling, tracks
+from wakemap.operators import area_grid, gates, layout, regions, tiling, tracks
 from wakemap.operators.distinct_vessels import vessels_per_tile
 from wakemap.operators.flows import flow_matrix
 from wakemap.operators.raster import with_end_pixels
@@ -20,6 +20,7 @@ from wakemap.sources.tables import read_table
 
 TRACK_TABLES = ("raw_tracks", "geo_tracks")
 SHORTEST_LENGTH_M = 0.01
+NORTHERN_EQUAL_AREA = Crs("EPSG:6931")
 
 
 def track_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,12 @@ def track_length_by_tile(spark: SparkSession, data_dir: str, zoom: int = 10) ->
     return lengths.where(F.col("planar_m") >= SHORTEST_LENGTH_M)
 
 
+def equal_area_density(spark: SparkSession, data_dir: str, cell_m: float = 25_000) -> DataFrame:
+    """Kilometres sailed per square kilometre and category on an equal-area grid, comparable from tropics to pole."""
+    sailed = inputs.tracks(spark, data_dir, "raw_tracks", "category")
+    return area_grid.distance_per_cell(sailed, NORTHERN_EQUAL_AREA, cell_m, "category")
+
+
 def occupancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For zooms 5 to 14, how many tiles a render would cover and how many hold traffic, to size it beforehand."""
     segments = tracks.segments(inputs.tracks(spark, data_dir, "raw_tracks"))

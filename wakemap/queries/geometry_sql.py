@@ -60,6 +60,28 @@ SELECT record_id, line_no, segment_no, {gx_of("x0", 10)} AS gx0, {gy_of("y0", 10
 FROM raw_segments
 """
 
+EQUAL_AREA_DENSITY = f"""
+WITH RECURSIVE {RAW_TRACKS},
+placed AS (
+    SELECT id, {great_circle("lon0", "lat0", "lon1", "lat1")} / 1000 AS whole_km,
+        sqrt(2 * 298.257223563e0 - 1) / 298.257223563e0 AS e,
+        [(1 - e * e) * (s / (1 - pow(e * s, 2)) + atanh(e * s) / e)
+            FOR s IN [sin(radians(lat0)), sin(radians(lat1)), 1e0]] AS belts,
+        [6378137 * sqrt(abs(belts[3] - belt)) / 25000 FOR belt IN belts] AS radii,
+        radii[1] * sin(radians(lon0)) AS u0, -radii[1] * cos(radians(lon0)) AS v0,
+        radii[2] * sin(radians(lon1)) AS u1, -radii[2] * cos(radians(lon1)) AS v1
+    FROM raw_segments WHERE least(lat0, lat1) > -90),
+crossings AS (
+    SELECT *, list_sort([0e0, 1e0]
+        || [(k - u0) / (u1 - u0) FOR k IN range(floor(least(u0, u1))::INT + 1, ceil(greatest(u0, u1))::INT)]
+        || [(k - v0) / (v1 - v0) FOR k IN range(floor(least(v0, v1))::INT + 1, ceil(greatest(v0, v1))::INT)]) AS cuts
+    FROM placed),
+pieces AS (SELECT * EXCLUDE (cuts), unnest(cuts[:-2]) AS t0, unnest(cuts[2:]) AS t1 FROM crossings)
+SELECT floor(u0 + (u1 - u0) * (t0 + t1) / 2)::BIGINT AS cell_x, floor(v0 + (v1 - v0) * (t0 + t1) / 2)::BIGINT AS cell_y,
+    coalesce(vessel_group, 'unknown') AS category, sum(whole_km * (t1 - t0)) AS km, km / 625 AS km_per_km2
+FROM pieces JOIN raw_valid USING (id) WHERE whole_km * (t1 - t0) > 1e-6 GROUP BY 1, 2, 3
+"""
+
 TRACKS_IN_BOX = f"""
 WITH RECURSIVE {RAW_TRACKS},
 boxed AS (
