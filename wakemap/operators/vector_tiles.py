@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 from wakemap.formats import mvt
 from wakemap.functions import grid
 from wakemap.operators import raster
+from wakemap.operators.batches import portions
 from wakemap.operators.tracks import segments_by_track
 from wakemap.session import task_count
 
 LAYER = "tracks"
 CELLS = 512
 TILE = ["zoom", "tx", "ty"]
+# Encoding takes hundreds of bytes for each edge and feature in hand, and a batch can hold millions of edges.
+EDGES_AT_ONCE = 1 << 14
+FEATURES_AT_ONCE = 256
 
 _ENDS = ["u0", "v0", "u1", "v1"]
+# Where each of them lies in an edge that is packed into one number, which sorts as they do.
+_END_BITS = [48, 32, 16, 0]
 
 
 def walks(tracks: DataFrame, max_zoom: int, track_key: str, cells: int = CELLS) -> DataFrame:
@@ -63,8 +69,9 @@ def vector_tiles(walks: DataFrame, by_tile: DataFrame) -> DataFrame:
     resting = by_tile.where("edges = 0").select(*TILE, "category", *["min_u", "min_v"] * 2)
     merged = moving.union(resting).groupBy(*moving.columns).agg(F.count("*").alias("tracks"))
     spot = F.expr("if(u0 = u1 AND v0 = v1, struct(u0, v0), NULL) AS spot")
+    ends = (f"shiftleft({end} + {mvt.EXTENT}L, {bits})" for end, bits in zip(_ENDS, _END_BITS, strict=True))
     features = merged.groupBy(*TILE, "category", "tracks", spot).agg(
-        F.sort_array(F.collect_list(F.struct(*_ENDS))).alias("course")
+        F.sort_array(F.collect_list(F.expr(" + ".join(ends)))).alias("course")
     )
     totals = by_tile.groupBy(*TILE, "category").agg(F.count("*").alias("tile_tracks"))
     kind = F.expr(f"if(spot IS NULL, {mvt.LINE_STRING}, {mvt.POINT})")
@@ -79,17 +86,22 @@ def vector_tiles(walks: DataFrame, by_tile: DataFrame) -> DataFrame:
 
 
 def _commands(courses: pa.Array) -> pa.Array:
-    ends = np.column_stack([field.to_numpy() for field in courses.flatten().flatten()])
-    return mvt.encode_geometries(ends[:, :2], ends[:, 2:], courses.value_lengths().to_numpy())
+    lengths, encoded = courses.value_lengths().to_numpy(), []
+    for portion in portions(lengths, EDGES_AT_ONCE):
+        ends = (courses[portion].flatten().to_numpy()[:, None] >> np.array(_END_BITS) & 0xFFFF) - mvt.EXTENT
+        encoded.append(mvt.encode_geometries(ends[:, :2], ends[:, 2:], lengths[portion]))
+    return pa.chunked_array(encoded, pa.binary()).combine_chunks()
 
 
 def _pack(features: pa.Table) -> pa.Table:
     attributes = ("category", "tracks", "tile_tracks")
-    rows = features.sort_by([(name, "ascending") for name in (*attributes, "commands")]).to_pylist()
+    in_order = features.sort_by([(name, "ascending") for name in (*attributes, "commands")])
+    rows = (row for batch in in_order.to_batches(FEATURES_AT_ONCE) for row in batch.to_pylist())
     content = (
         (number, row["kind"], row["commands"], {name: row[name] for name in attributes})
         for number, row in enumerate(rows)
     )
-    tracks = sum({row["category"]: row["tile_tracks"] for row in rows}.values())
-    summary = {"features": [len(rows)], "tracks": [tracks], "mvt": [mvt.encode_tile(LAYER, content)]}
+    totals = zip(features["category"], features["tile_tracks"], strict=True)
+    tracks = sum({category.as_py(): total.as_py() for category, total in totals}.values())
+    summary = {"features": [len(features)], "tracks": [tracks], "mvt": [mvt.encode_tile(LAYER, content)]}
     return pa.table({**{name: features[name][:1] for name in TILE}, **summary})
