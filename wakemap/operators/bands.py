@@ -29,6 +29,22 @@ def band_summary(pixels: DataFrame, *by: str, tile_size: int = grid.TILE_SIZE, *
     return tiles.agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
+def band_peaks(pixels: DataFrame, *by: str, tile_size: int = grid.TILE_SIZE) -> DataFrame:
+    """``band_summary`` with the pixel of ``max_hits``: of several, that of the least ``peak_gy``, then ``peak_gx``.
+
+    Pixels of equal hits are summarised first, in plain numbers: the greatest of a struct would make Spark sort them.
+    """
+    first = F.min(F.expr("shiftleft(bigint(gy), 32) + gx"))
+    heights = band_summary(pixels.withColumn("height", F.col("hits")), *by, "height", tile_size=tile_size, first=first)
+    peak = F.max_by("first", "height")
+    return heights.groupBy("tx", "ty", *by).agg(
+        *(F.sum(name).alias(name) for name in ("pixels", "hits")),
+        F.max("max_hits").alias("max_hits"),
+        peak.bitwiseAND(0xFFFFFFFF).alias("peak_gx"),
+        F.shiftright(peak, 32).alias("peak_gy"),
+    )
+
+
 def aligned_with_siblings(summary: DataFrame) -> DataFrame:
     """Give the occupied children of each parent the same numbered bands, with zeros for those they lack."""
     tile = F.struct("tx", "ty")

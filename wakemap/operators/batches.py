@@ -1,9 +1,10 @@
 """Working through a task's Arrow batches in portions, so that its memory does not follow the size of its rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -11,3 +12,25 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     portion_no = (np.cumsum(weights) - weights) // limit
     starts = np.flatnonzero(np.diff(portion_no, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(weights)]))
+
+
+def runs(keys: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The first row of each run of equal rows, and the number of every row's run. Nulls are equal."""
+    starts = np.zeros(len(keys), bool)
+    for column in keys.columns:
+        starts |= np.diff(column.dictionary_encode("encode").indices.to_numpy(), prepend=-1) != 0
+    return keys.filter(starts), np.cumsum(starts) - 1
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of batches that are not empty, regrouped so that no run of equal ``keys`` is split."""
+    held = []
+    for batch in batches:
+        _, run_no = runs(batch.select(keys))
+        last_start = int(np.searchsorted(run_no, run_no[-1]))
+        if last_start or (held and not held[0][:1].select(keys).equals(batch[:1].select(keys))):
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)

@@ -4,15 +4,23 @@ Pixel frames are sparse: ``gx``, ``gy``, optionally ``category``, and a value; a
 parent pixel is a bit shift away, and children need no common list of categories to be added up.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakemap.functions import grid
+from wakemap.operators.batches import portions, runs, whole_runs
 from wakemap.session import task_count
 
 MAX_DEPTH = 7
+PIXELS_PER_PACK = 256
+PIXELS_AT_ONCE = 1 << 16
+
+_SIDE = 1 << MAX_DEPTH
 
 
 def totals(pixels: DataFrame, *by: str, value: str = "hits") -> DataFrame:
@@ -25,20 +33,28 @@ def zoomed_out(pixels: DataFrame, depth: Column | int) -> DataFrame:
     return pixels.withColumns({axis: grid.ancestor(axis, depth) for axis in ("gx", "gy")})
 
 
-def levels(base: DataFrame, base_zoom: int, zooms: Iterable[int], *by: str, value: str = "hits") -> DataFrame:
+def levels(
+    base: DataFrame, base_zoom: int, zooms: Iterable[int], *by: str, value: str = "hits", packed: bool = False
+) -> DataFrame:
     """The sums of ``value`` per ``zoom``, pixel and ``by`` columns, for any zooms up to that of the base.
 
     A pixel's next ``MAX_DEPTH`` ancestors all lie in its own block of 128 by 128 base pixels. One shuffle
     by block therefore serves all those levels, and a block's size is bounded however busy it is.
+
+    ``packed`` is for a base whose neighbouring pixels come together, as those of a stored level do. They then travel
+    as arrays, each level is summed from the one before, and every task gives its sums along the Z-order curve.
     """
     zooms, reach = list(zooms), base_zoom - MAX_DEPTH
     if not 0 <= min(zooms) <= max(zooms) <= base_zoom:
         raise ValueError(f"zooms {zooms} must lie between 0 and {base_zoom}")
     if further := [zoom for zoom in zooms if zoom < reach]:
-        rest = levels(levels(base, base_zoom, [reach], *by, value=value), reach, further, *by, value=value)
+        options = {"value": value, "packed": packed}
+        rest = levels(levels(base, base_zoom, [reach], *by, **options), reach, further, *by, **options)
         nearer = [zoom for zoom in zooms if zoom >= reach]
-        return levels(base, base_zoom, nearer, *by, value=value).unionByName(rest) if nearer else rest
+        return levels(base, base_zoom, nearer, *by, **options).unionByName(rest) if nearer else rest
     block = {"block_x": grid.ancestor("gx", MAX_DEPTH), "block_y": grid.ancestor("gy", MAX_DEPTH)}
+    if packed:
+        return _packed_levels(base.withColumns(block), base_zoom, zooms, by, value)
     depth = base_zoom - F.col("zoom")
     return (
         base.withColumns(block)
@@ -74,3 +90,63 @@ def place_in_parent(tiles: DataFrame, tile_size: int = grid.TILE_SIZE) -> DataFr
             "children": F.count("*").over(siblings()).cast("int"),
         }
     )
+
+
+def _packed_levels(base: DataFrame, base_zoom: int, zooms: list[int], by: tuple[str, ...], value: str) -> DataFrame:
+    """``levels`` of pixels that know their block. A pixel's ``spot`` in it is counted row by row."""
+    keys = ["block_x", "block_y", *by]
+    spot = F.expr(f"smallint(nvl(gy & {_SIDE - 1}, 0) * {_SIDE} + nvl(gx & {_SIDE - 1}, 0)) AS spot")
+    amount = F.col(value).cast(base.select(F.sum(value)).schema[0].dataType)
+    cells = base.select(*keys, spot, amount.alias("amount"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = pa.table(batch).group_by(keys, use_threads=False).aggregate([("spot", "list"), ("amount", "list")])
+            yield from (_in_short_packs(part, keys) for part in blocks.to_batches())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sized = ((batch, batch["spot_list"].value_lengths().to_numpy()) for batch in batches)
+        parts = (batch[part] for batch, sizes in sized for part in portions(sizes, PIXELS_AT_ONCE))
+        for packs in whole_runs(parts, keys):
+            yield from _sums_of_blocks(packs, base_zoom, zooms, by, value)
+
+    pack_schema = cells.select(*keys, F.array("spot").alias("spot_list"), F.array("amount").alias("amount_list")).schema
+    level_schema = base.select(F.lit(base_zoom).alias("zoom"), "gx", "gy", *by, amount.alias(value)).schema
+    return (
+        cells.mapInArrow(pack, pack_schema.toNullable())
+        .repartition("block_x", "block_y")
+        .withColumn("position", grid.morton("block_x", "block_y"))
+        .sortWithinPartitions("position", *keys)
+        .mapInArrow(add_up, level_schema.toNullable())
+    )
+
+
+def _in_short_packs(blocks: pa.RecordBatch, keys: list[str]) -> pa.RecordBatch:
+    """Cut the arrays of blocks to ``PIXELS_PER_PACK``, so that the number of rows bounds the size of a batch."""
+    ends = np.cumsum(blocks["spot_list"].value_lengths().to_numpy())
+    cuts = np.union1d(ends, np.arange(0, ends[-1], PIXELS_PER_PACK)).astype(np.int32)
+    packs = blocks.select(keys).take(np.searchsorted(ends, cuts[1:]))
+    for name in ("spot_list", "amount_list"):
+        packs = packs.append_column(name, pa.ListArray.from_arrays(cuts, blocks[name].flatten()))
+    return packs
+
+
+def _sums_of_blocks(
+    packs: pa.RecordBatch, base_zoom: int, zooms: list[int], by: tuple[str, ...], value: str
+) -> Iterator[pa.RecordBatch]:
+    """The levels of whole blocks. On its way, each sum stays at the spot of its north-western base pixel."""
+    blocks, block_no = runs(packs.select(["block_x", "block_y", *by]))
+    spots, amounts = packs["spot_list"], packs["amount_list"].flatten()
+    places = (block_no * _SIDE**2).repeat(spots.value_lengths().to_numpy()) + spots.flatten().to_numpy()
+    for zoom in sorted(set(zooms), reverse=True):
+        depth = base_zoom - zoom
+        children = pa.table({"place": places & ~((2**depth - 1) * (_SIDE + 1)), "amount": amounts})
+        sums = children.group_by("place", use_threads=False).aggregate([("amount", "sum")]).sort_by("place")
+        places, amounts = sums["place"].to_numpy(), sums["amount_sum"].combine_chunks()
+        own = blocks.take(places // _SIDE**2)
+        gx, gy = (
+            pc.add(pc.multiply(block, _SIDE >> depth), (within & _SIDE - 1) >> depth).cast(block.type)
+            for block, within in ((own["block_x"], places), (own["block_y"], places // _SIDE))
+        )
+        columns = [pa.repeat(pa.scalar(zoom, pa.int32()), len(own)), gx, gy, *own.columns[2:], amounts]
+        yield pa.record_batch(columns, ["zoom", "gx", "gy", *by, value])

@@ -34,8 +34,23 @@ def net_hits(segments: DataFrame, canvas: Canvas, *by: str) -> DataFrame:
 
 def pixel_hits(segments: DataFrame, canvas: Canvas) -> DataFrame:
     """One row per hit on the canvas: the segment's columns and the pixel ``gx``, ``gy``."""
-    sides = map(F.lit, (canvas.map_pixels, *canvas.pixel_window))
-    return trace(segments.withColumns(dict(zip(CANVAS_COLUMNS, sides, strict=True))))
+    return trace(_with_canvas(segments, canvas))
+
+
+def pieces_in_blocks(segments: DataFrame, canvas: Canvas, size: int) -> DataFrame:
+    """One row per segment and square of ``size`` pixels, ``block_x`` and ``block_y``, in which it hits the canvas.
+
+    Those hits are its steps from ``first_step``, which is at the pixel ``gx``, ``gy``, to ``last_step``.
+    """
+    pieces = _clipped(_with_canvas(segments, canvas))
+    for g, block in (("gx", "block_x"), ("gy", "block_y")):
+        first, last = (f"({_position(g, step)}) div {size}" for step in ("first_step", "last_step"))
+        crossed = F.expr(f"explode(if(first_step <= last_step, sequence({first}, {last}), NULL))")
+        sides = {f"first_{g}": F.col(block) * size, f"last_{g}": (F.col(block) + 1) * size - 1}
+        enters, leaves = map(F.expr, _steps_on_canvas(g))
+        steps = {"first_step": F.greatest("first_step", enters), "last_step": F.least("last_step", leaves)}
+        pieces = pieces.withColumn(block, crossed).withColumns(sides).withColumns(steps)
+    return pieces.selectExpr("*", *(f"{_position(g, 'first_step')} AS {g}" for g in ("gx", "gy")))
 
 
 def with_end_pixels(segments: DataFrame, map_pixels: int | str) -> DataFrame:
@@ -57,6 +72,22 @@ def trace(segments: DataFrame) -> DataFrame:
     takes the one toward its eastern end, or toward its northern end if it is steep, so the direction
     of travel does not change its course.
     """
+    steps = each_in_range(_clipped(segments), "step", "first_step", "last_step")
+    return steps.selectExpr("*", *(f"{_position(g)} AS {g}" for g in ("gx", "gy")))
+
+
+def with_previous_pixel(hits: DataFrame) -> DataFrame:
+    """Add to traced hits the pixel that their line came from; at the start of a line, their own."""
+    return hits.selectExpr("*", *(f"{_position(g, 'greatest(step - 1, 0)')} AS previous_{g}" for g in ("gx", "gy")))
+
+
+def _with_canvas(segments: DataFrame, canvas: Canvas) -> DataFrame:
+    sides = map(F.lit, (canvas.map_pixels, *canvas.pixel_window))
+    return segments.withColumns(dict(zip(CANVAS_COLUMNS, sides, strict=True)))
+
+
+def _clipped(segments: DataFrame) -> DataFrame:
+    """Add what ``_position`` needs, and the ``first_step`` and ``last_step`` that hit the segment's canvas."""
     oriented = with_end_pixels(segments, "map_pixels").selectExpr(
         "*",
         "n_steps - int(if(abs(gx1 - gx0) >= abs(gy1 - gy0), gx1 < gx0, gy1 > gy0)) AS bias",
@@ -64,18 +95,11 @@ def trace(segments: DataFrame) -> DataFrame:
         "if(gy1 < gy0, -1, 1) AS gy_sign",
     )
     (x_first, x_last), (y_first, y_last) = _steps_on_canvas("gx"), _steps_on_canvas("gy")
-    clipped = oriented.selectExpr(
+    return oriented.selectExpr(
         "*",
         f"greatest(if(opens_line, 0, 1), {x_first}, {y_first}) AS first_step",
         f"least(n_steps, {x_last}, {y_last}) AS last_step",
     )
-    steps = each_in_range(clipped, "step", "first_step", "last_step")
-    return steps.selectExpr("*", *(f"{_position(g)} AS {g}" for g in ("gx", "gy")))
-
-
-def with_previous_pixel(hits: DataFrame) -> DataFrame:
-    """Add to traced hits the pixel that their line came from; at the start of a line, their own."""
-    return hits.selectExpr("*", *(f"{_position(g, 'greatest(step - 1, 0)')} AS previous_{g}" for g in ("gx", "gy")))
 
 
 def _position(g: str, step: str = "step") -> str:

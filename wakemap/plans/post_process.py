@@ -13,9 +13,10 @@ from wakemap.palettes import Palette
 from wakemap.plans.export_mosaic import export_mosaic
 from wakemap.plans.export_rasters import export_geotiffs
 from wakemap.plans.export_zarr import export_zarr
+from wakemap.session import unweighed_batches
 from wakemap.settings import palette_of
 from wakemap.sources import files
-from wakemap.sources.count_store import CountStore, bands_of, value_of
+from wakemap.sources.count_store import CountStore, already_clustered, bands_of, value_of
 from wakemap.sources.file_sink import publish_files
 from wakemap.sources.run_folder import RunFolder
 
@@ -105,10 +106,11 @@ def _write_checked_levels(store: CountStore, base_zoom: int, zooms: tuple[int, .
         return dict.fromkeys(every_zoom, 0)
     value = value_of(base)
     base, base_sum = level_sums.watched(base, value, [base_zoom])
-    levels = pyramid.levels(base, base_zoom, zooms, *bands_of(base), value=value)
+    levels = pyramid.levels(base, base_zoom, zooms, *bands_of(base), value=value, packed=True)
     levels, own_sums = level_sums.watched(levels, value, zooms)
     store.hold_levels(zooms)
-    store.write_levels(levels)
+    with unweighed_batches(store.spark):
+        store.write_levels(already_clustered(levels))
     if level_sums.differing(sums := base_sum() | own_sums(), base_zoom):
         sums = level_sums.counted(store.read(*every_zoom, pending=True), value, every_zoom)
     faulty = level_sums.differing(sums, base_zoom)

@@ -16,10 +16,11 @@ from wakemap.functions import grid
 from wakemap.functions.columns import category_of
 from wakemap.functions.mercator import WORLD_M, Crs
 from wakemap.functions.planar import Rectangle, overlaps
-from wakemap.operators import coverage, raster
+from wakemap.operators import block_raster, coverage, raster
 from wakemap.operators.layout import curve_position
 from wakemap.operators.tracks import GEOMETRY, crs_of, valid_in
 from wakemap.settings import Settings, read_config
+from wakemap.sources.count_store import already_clustered
 from wakemap.sources.hull_store import HullStore
 from wakemap.sources.run_folder import RunFolder
 from wakemap.sources.scratch import materialise
@@ -30,6 +31,8 @@ from wakemap.sources.tracks import read_track_sets
 log = logging.getLogger(__name__)
 
 LONG_TRACK_PX = 20_000
+# On a map of more pixels across, segments are so long that it is cheaper to shuffle them than their pixels.
+COARSE_MAP_PX = grid.pixels_across(grid.MAX_ZOOM)
 VERTICES_PER_STRIP = 50_000_000
 MIN_STRIPS, MAX_STRIPS = 2, 256
 # The next strip fills the cores that the last tasks of this one leave idle.
@@ -77,6 +80,8 @@ def draw(spark: SparkSession, settings: Settings, canvas: Canvas, source: TrackS
     tracks = tracks.withColumns(bands).select(GEOMETRY, *bands)
 
     if not settings.draws_coverage:
+        if canvas.map_pixels > COARSE_MAP_PX:
+            return already_clustered(block_raster.draw_counts(tracks, canvas, *bands))
         return raster.draw_counts(tracks, canvas, *bands)
     if settings.combine == "max":
         return coverage.draw_coverage(tracks, canvas, settings.line_width, *bands)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakemap.canvas import Canvas
 from wakemap.operators import coverage, pyramid, raster, traffic_maps
-from wakemap.operators.bands import band_summary
+from wakemap.operators.bands import band_peaks, band_summary
 from wakemap.operators.versions import VERSION_ORDER
 from wakemap.plans.merge import CountArchive
 from wakemap.plans.post_process import write_pyramid
@@ -53,8 +53,7 @@ def harbour_detail_pyramid(spark: SparkSession, data_dir: str, zoom: int = 16) -
     settings = Settings(store.path, HARBOUR, zoom, category_column="vessel_group")
     run = render(spark, settings, new_folder(spark, "render"))
     write_pyramid(run.counts, zoom)
-    peak = F.max(F.struct("hits", -F.col("gy"), -F.col("gx"), "gx", "gy"))
-    summary = band_summary(run.counts.read(), "zoom", "category", peak_gx=peak["gx"], peak_gy=peak["gy"])
+    summary = band_peaks(run.counts.read(), "zoom", "category")
     return summary.select("zoom", "tx", "ty", "category", "pixels", "hits", "max_hits", "peak_gx", "peak_gy")
 
 

@@ -1,7 +1,7 @@
 """Spark session defaults, and what jobs need to know about the session they are given."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -38,6 +38,11 @@ def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
             spark.conf.set(setting, before)
 
 
+def unweighed_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Limit Arrow batches by rows only, for a block: weighing one after each small row costs more than the row."""
+    return configured(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether everything runs in one process, so that its files and its number of cores can be relied on."""
     return spark.sparkContext.master.partition("[")[0] == "local"

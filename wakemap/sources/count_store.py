@@ -22,6 +22,7 @@ STRIPE_PX = 128
 
 _MARKER = "_committed.json"
 _PENDING = "_pending.json"
+_CLUSTERED = {"clustered": True}
 
 
 def value_of(pixels: DataFrame) -> str:
@@ -51,6 +52,11 @@ def by_tile(pixels: DataFrame, tile_size: int, *first: str) -> DataFrame:
     return stripes.hint("rebalance", *first, "tx", "stripe").drop("stripe").sortWithinPartitions(*first, tile)
 
 
+def already_clustered(pixels: DataFrame) -> DataFrame:
+    """Declare that each task gives nearby pixels together, so that a store writes them without shuffling them."""
+    return pixels.withMetadata("gx", _CLUSTERED)
+
+
 class CountStore:
     """Pixel values addressable by zoom and tile."""
 
@@ -141,7 +147,10 @@ class CountStore:
 
     def _arranged(self, pixels: DataFrame, *folder_keys: str) -> DataFrame:
         content = pixels.select("gx", "gy", *bands_of(pixels), value_of(pixels), *folder_keys)
-        arranged = by_tile(content, self.tile_size, *folder_keys)
+        if content.schema["gx"].metadata == _CLUSTERED:
+            arranged = content.withMetadata("gx", {}).withColumns(grid.tile_of_pixel(self.tile_size))
+        else:
+            arranged = by_tile(content, self.tile_size, *folder_keys)
         in_files = [field for field in arranged.schema if field.name != "zoom"]
         self._schema = StructType([*in_files, StructField("zoom", IntegerType())])
         return arranged
