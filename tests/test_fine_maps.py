@@ -38,6 +38,13 @@ def test_a_harbour_is_drawn_summed_and_summarised_without_moving_single_pixels(s
     assert "Sort" not in plan_of(summary)
 
 
+def test_the_shipped_category_render_shuffles_pieces_of_segments_and_no_pixels(spark, odd_dir, written_plans):
+    counts = rendering.render_category_counts(spark, odd_dir)
+    assert written_plans and all("hashpartitioning(block#" in plan for plan in written_plans)
+    assert not re.search(PIXEL_SHUFFLE, "".join(written_plans))
+    assert not counts.schema["gx"].metadata
+
+
 @pytest.mark.parametrize(
     ("canvas", "batch_rows"), [(Canvas(6, 7, 9, 21, 20, 100), 7), (Canvas(20, 500_000, 9, 500_001, 10), 10_000)]
 )

@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 LONG_TRACK_PX = 20_000
 # On a map of more pixels across, segments are so long that it is cheaper to shuffle them than their pixels.
-COARSE_MAP_PX = grid.pixels_across(grid.MAX_ZOOM)
+COARSE_MAP_PX = grid.pixels_across(7)
 VERTICES_PER_STRIP = 50_000_000
 MIN_STRIPS, MAX_STRIPS = 2, 256
 # The next strip fills the cores that the last tasks of this one leave idle.
