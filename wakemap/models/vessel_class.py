@@ -34,7 +34,8 @@ def train(tracks: DataFrame, trees: int = 20, depth: int = 7, seed: int = 0) ->
             RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
         ]
-        return Pipeline(stages=stages).fit(training)
+        # A copy has no training summary. That of up to two classes holds the session, which cannot be sent to tasks.
+        return Pipeline(stages=stages).fit(training).copy()
 
 
 def fill_classes(tracks: DataFrame, model: PipelineModel | None, *keep: str) -> DataFrame:
